@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,12 @@ def one_of(expression: str, values: Iterable[str]) -> str:
     return f"{expression} IN ({listed})" if listed else "false"
 
 
+def looked_up(expression: str, values: Mapping[str, str]) -> str:
+    """The SQL that ``values`` holds for the string ``expression``, which is evaluated only once."""
+    entries = ", ".join(f"{text(key)}, {sql}" for key, sql in values.items())
+    return f"try_element_at(map({entries}), {expression})"
+
+
 def all_present(columns: Iterable[str]) -> str:
     """Whether none of the columns is null. A key with a null part matches nothing."""
     return "(" + " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns) + ")"

@@ -9,8 +9,8 @@ GIGABYTE = 1024**3
 def ratio(numerator: str, denominator: str | int, places: int) -> str:
     """The quotient rounded half away from zero; null unless the denominator is positive.
 
-    Decimal division rounds its own result, and rounding that again can move the last digit, so
-    the quotient is taken by integer division instead.
+    A decimal quotient is already rounded, and rounding it again can move the last digit, so the
+    quotient is taken by integer division instead.
     """
     scale = 10**places
     doubled = f"abs({numerator}) * {2 * scale}BD + ({denominator})"

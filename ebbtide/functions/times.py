@@ -11,6 +11,9 @@ from datetime import date, datetime, time, timedelta
 SECOND_MICROS = 1_000_000
 DAY_MICROS = 86_400 * SECOND_MICROS
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def as_datetime(moment: date) -> datetime:
     """A date as its midnight; a datetime as it is."""
@@ -34,12 +37,22 @@ def interval(span: timedelta) -> str:
 
 def micros_between(start: str, end: str) -> str:
     """Microseconds from ``start`` to ``end``."""
-    return f"((({end}) - ({start})) DIV INTERVAL '0.000001' SECOND)"
+    return f"((({end}) - ({start})) DIV {_MICROSECOND})"
+
+
+def epoch_micros(moment: str) -> str:
+    """Microseconds since the start of 1970."""
+    return micros_between(_EPOCH, moment)
+
+
+def from_epoch_micros(micros: str) -> str:
+    """The inverse of ``epoch_micros``."""
+    return f"({_EPOCH} + ({micros}) * {_MICROSECOND})"
 
 
 def time_slot(moment: str, width_micros: int) -> str:
     """The number of the fixed-width slot, counted from 1970, that holds ``moment``."""
-    micros = micros_between(timestamp(date(1970, 1, 1)), moment)
+    micros = epoch_micros(moment)
     return f"(({micros} - pmod({micros}, {width_micros})) DIV {width_micros})"
 
 

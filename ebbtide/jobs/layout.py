@@ -10,17 +10,18 @@ import logging
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.expressions import quoted
-from ebbtide.jobs.reclaim import TARGET_FILE_BYTES, compact_table, files_needed
+from ebbtide.jobs.reclaim import compact_table, files_needed
 from ebbtide.jobs.recovery import take_fingerprints
-from ebbtide.jobs.staging import VerificationError, measure_files
+from ebbtide.jobs.staging import VerificationError
 from ebbtide.operators.frames import local_frame
 from ebbtide.plans.policy import Policy
+from ebbtide.sources.footprint import Footprint, footprints
 from ebbtide.sources.layout import Layout, PartsBy
 from ebbtide.sources.store import Version
 from ebbtide.sources.warehouse import Warehouse
@@ -48,7 +49,7 @@ def cluster_for_purge(
     warehouse: Warehouse,
     policy: Policy,
     dated_by: PartsBy = PartsBy.MONTH,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_bytes: int | None = None,
     again: bool = False,
 ) -> DataFrame:
     """Lay out the policy's tables, and report each as ``LAID_OUT``, ``UNCHANGED`` or ``MISSING``.
@@ -83,15 +84,15 @@ def _rewrite(
     tables: Mapping[str, DataFrame],
     bases: Mapping[str, Version],
     dated_by: PartsBy,
-    target_file_bytes: int,
+    target_file_bytes: int | None,
 ) -> None:
-    store, sizes = warehouse.store, measure_files(tables)
+    store, sizes = warehouse.store, footprints(tables)
 
-    def layout_of(name: str, size: Row) -> Layout:
+    def layout_of(name: str, size: Footprint) -> Layout:
         column = purge_column(policy, name)
         if policy.table(name).date_column:
             return Layout(dated_by, column)
-        parts = min(files_needed(size.file_bytes, target_file_bytes), MAX_KEY_PARTS)
+        parts = min(files_needed(store.spark, size.file_bytes, target_file_bytes), MAX_KEY_PARTS)
         return _key_layout(tables[name], column, parts)
 
     def write(name: str) -> Version:

@@ -146,7 +146,7 @@ def _statement(
     cutoffs = [as_datetime(settings.cutoff)] * guards[0].count("?")
     if unit.action is Action.DELETE:
         change, empties = f"DELETE FROM {name}", []
-        for link in policy.links:
+        for link in unit.links:
             if link.parent == name and not link.is_reversed:
                 children = f"SELECT 1 FROM {link.child} c WHERE {_on(link, 'c', name)}"
                 guards.append(f"NOT EXISTS ({children})")

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ebbtide.jobs.purge import PurgeResult, run_purge
-from ebbtide.jobs.reclaim import TARGET_FILE_BYTES, ReclaimResult, reclaim
+from ebbtide.jobs.reclaim import ReclaimResult, reclaim
 from ebbtide.operators.run_reports import final_summary, is_operation, of_run
-from ebbtide.operators.sizing import footprints, table_sizes
+from ebbtide.operators.sizing import table_sizes
 from ebbtide.operators.snapshots import compare_snapshots
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.settings import PurgeSettings
+from ebbtide.sources.footprint import data_files
 from ebbtide.sources.snapshot_history import AFTER, Capture
 from ebbtide.sources.store import Leftover
 from ebbtide.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def run_maintenance(
     warehouse: Warehouse,
     policy: Policy,
     settings: PurgeSettings | None = None,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_bytes: int | None = None,
     erase: bool = False,
 ) -> MaintenanceResult:
     """Purge, then reclaim the selected tables under the same run id. A dry run only counts.
@@ -76,9 +77,9 @@ def retake_after_snapshot(
         return None
     tables = warehouse.read(policy.names)
     if logical:
-        sizes = table_sizes(tables, policy).select("table_name", "size_bytes")
+        sizes = dict(table_sizes(tables, policy).select("table_name", "size_bytes").collect())
     else:
-        sizes = footprints(tables).select("table_name", "file_bytes")
-    if not warehouse.snapshots.record(run_id, policy, Capture(AFTER, dict(sizes.collect()))):
+        sizes = {name: data_files(rows)[1] for name, rows in tables.items()}
+    if not warehouse.snapshots.record(run_id, policy, Capture(AFTER, sizes)):
         raise RuntimeError(f"could not store the snapshot of run {run_id}")
     return Refresh(run_id, compare_snapshots(warehouse.snapshots.read(), policy, run_id))

@@ -178,8 +178,7 @@ class _Run:
     def _stage(self, unit: UnitPlan) -> StagedUnit:
         if self._unit_record(unit).exists():
             return StagedUnit.from_dict(self._unit_record(unit).read_json())
-        store, dry_run = self.warehouse.store, self.settings.dry_run
-        return stage_unit(unit, self.plan.tables, self.bases, store, dry_run)
+        return stage_unit(unit, self.bases, self.warehouse.store, self.settings.dry_run)
 
     def _finish(self, unit: UnitPlan, staging: Future[StagedUnit]) -> list[TableReport]:
         operation = log_operation(unit.action, self.settings.dry_run)

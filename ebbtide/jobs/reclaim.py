@@ -8,23 +8,24 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.numbers import GIGABYTE, MEGABYTE
 from ebbtide.jobs.recovery import ReclaimRecord, take_fingerprints
-from ebbtide.jobs.staging import VerificationError, measure_files
+from ebbtide.jobs.staging import VerificationError
 from ebbtide.operators.frames import local_frame, session_of
 from ebbtide.operators.integrity import check_foreign_keys, check_unique_keys
 from ebbtide.operators.run_reports import latest_run
 from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.sources.files import OwnFolder
+from ebbtide.sources.footprint import Footprint, footprints
 from ebbtide.sources.run_log import RECLAIM, Journal, new_run_id
 from ebbtide.sources.snapshot_history import AFTER, BEFORE, Capture
 from ebbtide.sources.store import TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 
-TARGET_FILE_BYTES = 128 * MEGABYTE
+MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEGABYTE, 128 * MEGABYTE
 # How far a file may overshoot the target before its writer starts another.
 FILE_SIZE_SLACK = 1.5
 
@@ -37,7 +38,15 @@ class ReclaimResult:
     tables: DataFrame
 
 
-def files_needed(file_bytes: int, target_file_bytes: int) -> int:
+def files_needed(spark: SparkSession, file_bytes: int, target_file_bytes: int | None) -> int:
+    """How many files a table should have.
+
+    Without a target they are of 128 MB, or as small as 4 MB where that is what it takes to give
+    each core of the cluster a file to write and to read.
+    """
+    if target_file_bytes is None:
+        per_core = math.ceil(file_bytes / spark.sparkContext.defaultParallelism)
+        target_file_bytes = min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
     if target_file_bytes < 1:
         raise ValueError("the target file size must be positive")
     return max(1, math.ceil(file_bytes / target_file_bytes))
@@ -47,8 +56,8 @@ def compact_table(
     store: TableStore,
     base: Version,
     rows: DataFrame,
-    size: Row,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    size: Footprint,
+    target_file_bytes: int | None = None,
     folder: OwnFolder | None = None,
 ) -> Version:
     """Stage the same rows in files near the target size. ``size`` is their footprint now.
@@ -59,7 +68,7 @@ def compact_table(
     """
     if not size.file_bytes:
         return store.stage(base, base.layout.arrange(rows) if base.layout else rows, folder=folder)
-    files = files_needed(size.file_bytes, target_file_bytes)
+    files = files_needed(store.spark, size.file_bytes, target_file_bytes)
     rows_per_file = math.ceil(size.row_count / files * FILE_SIZE_SLACK)
     dealt = base.layout.arrange(rows, files) if base.layout else rows.coalesce(files)
     return store.stage(base, dealt, rows_per_file=rows_per_file, folder=folder)
@@ -68,7 +77,7 @@ def compact_table(
 def reclaim(
     warehouse: Warehouse,
     policy: Policy,
-    target_file_bytes: int = TARGET_FILE_BYTES,
+    target_file_bytes: int | None = None,
     run_id: str | None = None,
 ) -> ReclaimResult:
     """Compact those tables of the policy that exist. None is published unless all verify.
@@ -101,7 +110,7 @@ def _phase(journal: Journal, title: str) -> Iterator[None]:
     journal.add(RECLAIM, "PHASE_END", message=f"{title}: done")
 
 
-def _gigabytes(sizes: Mapping[str, Row]) -> str:
+def _gigabytes(sizes: Mapping[str, Footprint]) -> str:
     return f"{sum(size.file_bytes for size in sizes.values()) / GIGABYTE:.6f}"
 
 
@@ -110,11 +119,11 @@ def _reclaim(
     policy: Policy,
     tables: Mapping[str, DataFrame],
     bases: Mapping[str, Version],
-    target_file_bytes: int,
+    target_file_bytes: int | None,
     journal: Journal,
 ) -> ReclaimResult:
     spark, store, run_id, started = warehouse.spark, warehouse.store, journal.run_id, datetime.now()
-    before = measure_files(tables)
+    before = footprints(tables)
     journal.add(RECLAIM, "RECLAIM_START", message=f"Reclaim started (used={_gigabytes(before)}GB)")
 
     with _phase(journal, "Record contents"):
@@ -141,7 +150,7 @@ def _reclaim(
             spark,
             lambda: take_fingerprints(written),
             lambda: _key_findings(written, policy),
-            lambda: measure_files(written),
+            lambda: footprints(written),
         )
         if unlike := [name for name in tables if contents[name] != record.tables[name].fingerprint]:
             raise VerificationError(f"the rows of {', '.join(unlike)} changed in the rewrite")
@@ -151,6 +160,7 @@ def _reclaim(
     with _phase(journal, "Publish tables"):
         for name in policy.leaf_first():
             store.publish(versions[name])
+        record.release(warehouse)
 
     captures = [Capture(AFTER, {name: size.file_bytes for name, size in after.items()})]
     if not has_before:

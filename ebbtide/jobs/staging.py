@@ -6,17 +6,19 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 
 from ebbtide.concurrency import run_each, run_together
+from ebbtide.functions.expressions import named, total
 from ebbtide.operators.integrity import check_written_purge
-from ebbtide.operators.preview import payload_impact, preview
-from ebbtide.operators.sizing import footprints
+from ebbtide.operators.payloads import clear_payloads
+from ebbtide.operators.preview import clearing_measures, payload_impact, preview
 from ebbtide.plans.policy import LinkKind
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
+from ebbtide.sources.footprint import Footprint, footprints
 from ebbtide.sources.store import TableStore, Version
 
 
@@ -27,7 +29,7 @@ class VerificationError(RuntimeError):
 class Outcome(StrEnum):
     PURGED = "PURGED"
     PREVIEWED = "PREVIEWED"  # Counted by a dry run.
-    SKIPPED = "SKIPPED"  # Exists, but cannot be purged without a table that does not.
+    SKIPPED = "SKIPPED"  # Exists, but no root leads to it, or it needs a table that is missing.
     MISSING = "MISSING"
     FAILED = "FAILED"  # Left as it was, because its unit failed.
 
@@ -46,7 +48,7 @@ class TableReport:
     file_bytes_before: int | None = None
     file_bytes_after: int | None = None
     payload_cells: int | None = None
-    cleared: Sequence[Mapping[str, Any]] = ()
+    cleared: Sequence[Mapping[str, Any]] = field(default_factory=list)
 
 
 REPORT_SCHEMA = (
@@ -78,27 +80,18 @@ class StagedUnit:
         return cls(**{**data, "reports": reports, "versions": versions})
 
 
-def measure_files(tables: Mapping[str, DataFrame]) -> dict[str, Row]:
-    """The ``footprints`` of some tables, by name."""
-    return {row.table_name: row for row in footprints(tables).collect()} if tables else {}
-
-
 def stage_unit(
-    unit: UnitPlan,
-    tables: Mapping[str, DataFrame],
-    bases: Mapping[str, Version],
-    store: TableStore,
-    dry_run: bool,
+    unit: UnitPlan, bases: Mapping[str, Version], store: TableStore, dry_run: bool
 ) -> StagedUnit:
-    """Carry out the plan for a unit on top of the ``bases`` that its ``tables`` were read at."""
+    """Carry out the plan for a unit, on top of the ``bases`` that its tables were read at."""
     started = time.monotonic()
     if not unit.cascade.tables:
         staged = StagedUnit([])
     elif dry_run:
-        staged = _count(unit)
+        staged = _count(unit, store)
     else:
         staged = _rewrite(unit, bases, store)
-    skipped = measure_files({name: tables[name] for name in unit.skipped})
+    skipped = footprints({name: unit.tables[name] for name in unit.skipped})
     others = [
         *(_compared(name, Outcome.SKIPPED, size, size) for name, size in skipped.items()),
         *(TableReport(name, Outcome.MISSING) for name in unit.missing),
@@ -106,7 +99,7 @@ def stage_unit(
     return replace(staged, reports=[*staged.reports, *others], seconds=time.monotonic() - started)
 
 
-def _compared(name: str, outcome: Outcome, before: Row, after: Row) -> TableReport:
+def _compared(name: str, outcome: Outcome, before: Footprint, after: Footprint) -> TableReport:
     return TableReport(
         name,
         outcome,
@@ -118,8 +111,12 @@ def _compared(name: str, outcome: Outcome, before: Row, after: Row) -> TableRepo
     )
 
 
-def _count(unit: UnitPlan) -> StagedUnit:
-    counts = {row.table_name: row for row in preview(unit.cascade).collect()}
+def _count(unit: UnitPlan, store: TableStore) -> StagedUnit:
+    counts, columns = run_together(
+        store.spark,
+        lambda: {row.table_name: row for row in preview(unit.cascade).collect()},
+        lambda: payload_impact(unit.cascade).collect() if unit.action is Action.CLEAR else [],
+    )
     return StagedUnit(
         [
             TableReport(
@@ -130,6 +127,7 @@ def _count(unit: UnitPlan) -> StagedUnit:
                 rows_deleted=0,
                 rows_after=counts[name].total_rows,
                 payload_cells=counts[name].payload_cells,
+                cleared=[row.asDict() for row in columns if row.table_name == name],
             )
             for name in unit.cascade.policy.leaf_first()
         ]
@@ -138,16 +136,15 @@ def _count(unit: UnitPlan) -> StagedUnit:
 
 def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) -> StagedUnit:
     spark, tables, clearing = store.spark, unit.cascade.tables, unit.action is Action.CLEAR
-    versions, before, cleared = run_together(
+    writes, before = run_together(
         spark,
         lambda: run_each(spark, lambda name: _write(unit, bases[name], store), unit.changed),
-        lambda: measure_files(tables),
-        lambda: payload_impact(unit.cascade).collect() if clearing else [],
+        lambda: footprints(tables),
     )
-    written = {**tables, **{name: store.read(version) for name, version in versions.items()}}
+    written = {name: write.rows for name, write in writes.items()}
     after, dangling = run_together(
         spark,
-        lambda: measure_files(written),
+        lambda: before | footprints(written),
         lambda: {} if clearing else _verify_links(unit, written),
     )
 
@@ -157,34 +154,59 @@ def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) ->
         if report.rows_deleted < 0 or (clearing and report.rows_deleted):
             raise VerificationError(f"{name} went from {report.rows_before} to {report.rows_after}")
         if clearing:
-            columns = [row.asDict() for row in cleared if row.table_name == name]
+            columns = writes[name].cleared if name in writes else []
             cells = sum(column["payload_cells"] for column in columns)
             reports.append(replace(report, payload_cells=cells, cleared=columns))
         else:
             reports.append(replace(report, rows_expired=report.rows_deleted))
-    return StagedUnit(reports, versions, dangling)
+    return StagedUnit(reports, {name: write.version for name, write in writes.items()}, dangling)
 
 
-def _write(unit: UnitPlan, base: Version, store: TableStore) -> Version:
-    """Stage one table. If it is stored in parts, only those with an expired row are rewritten.
+class _Write(NamedTuple):
+    version: Version
+    rows: DataFrame
+    cleared: list[dict[str, Any]]
+
+
+def _write(unit: UnitPlan, base: Version, store: TableStore) -> _Write:
+    """Stage one table. If it is stored in parts, only those with a row to alter are rewritten.
 
     A part that has expired entirely yields no rows, and so simply drops out of the table.
     """
-    name = base.table
-    if not base.layout:
-        return store.stage(base, unit.result(name))
-    touched = base.layout.parts_of(unit.affected(name))
-    rows = unit.result(name, store.read(base, touched))
-    return store.stage(base, rows, keep=base.folders_outside(touched))
+    name, rows, keep = base.table, None, ()
+    if base.layout:
+        touched = base.layout.parts_of(unit.affected(name))
+        rows, keep = store.read(base, touched), base.folders_outside(touched)
+    split = unit.cascade.split(name, rows)
+    if unit.action is Action.DELETE:
+        version = store.stage(base, split.retained, keep)
+        return _Write(version, store.read(version), [])
+
+    # The payloads are measured as they pass, in the writing stage, whose tasks each count once.
+    measures = {column: clearing_measures(column) for column in unit.payloads(name)}
+    sums = {
+        f"{column} {kind}": total(sql, where=split.is_expired)
+        for column, kinds in measures.items()
+        for kind, sql in kinds.items()
+    }
+    seen = Observation()
+    watched = replace(split, rows=split.rows.observe(seen, *named(**sums)))
+    version = store.stage(base, clear_payloads(watched, list(measures)), keep)
+    found = seen.get
+    cleared = [
+        {"column_name": column, **{kind: found.get(f"{column} {kind}", 0) for kind in kinds}}
+        for column, kinds in measures.items()
+    ]
+    return _Write(version, store.read(version), cleared)
 
 
 def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:
     """Fail if a retained row has lost its parent, except where the policy asks for just that."""
-    links = {(link.child, link.label, link.parent): link for link in unit.cascade.policy.links}
+    links = {(link.child, link.label, link.parent): link for link in unit.links}
     if not links:
         return {}
     dangling = {}
-    for row in check_written_purge(unit.cascade.tables, written, links.values()).collect():
+    for row in check_written_purge(unit.tables, {**unit.tables, **written}, unit.links).collect():
         link = links[row.child_table, row.child_column, row.parent_table]
         if row.new_orphans and link.kind is not LinkKind.ANY_REFERRER:
             raise VerificationError(f"{row.new_orphans} rows would lose their parent in {link}")

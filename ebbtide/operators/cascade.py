@@ -94,9 +94,22 @@ class Cascade:
         links = self.policy.links_into(name)
         return cascade_any(rows, [(self._keys(link), link.target_columns) for link in links])
 
-    def measured(self, name: str, **measures: str) -> Split:
-        """Divide a table with measures added first, so that joins carry them and not payloads."""
-        return self.split(name, self.tables[name].select("*", *named(**measures)))
+    def summed(self, name: str, **measures: str) -> Split:
+        """Divide a table for a report that only adds up ``_rows`` and other measures.
+
+        A table with one link is first summed per key. That shrinks a hot key to one row before the
+        join, and costs no further shuffle.
+        """
+        return self.split(name, self.presummed(name, **measures))
+
+    def presummed(self, name: str, **measures: str) -> DataFrame:
+        """The rows that ``summed`` divides."""
+        rows, links = self.tables[name], self.policy.links_into(name)
+        measures = {"_rows": "1L", **measures}
+        if len(links) != 1 or name in self._roots:
+            return rows.select("*", *named(**measures))
+        sums = {measure: f"sum({sql})" for measure, sql in measures.items()}
+        return rows.groupBy(*map(quoted, links[0].target_columns)).agg(*named(**sums))
 
     def _keys(self, link: Link) -> DataFrame:
         collect = Split.released_keys if link.kind is LinkKind.LAST_REFERRER else Split.expired_keys

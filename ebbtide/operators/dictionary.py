@@ -20,22 +20,13 @@ SYSTEM_PREFIXES = ("BIN$", "SYS_")
 LISTED_DATE_COLUMNS = 5
 
 
-def foreign_key_edges(dictionary: DataFrame) -> DataFrame:
-    """Each ``child`` and ``parent`` once, leaving out parents that the dictionary lacks."""
-    declared = dictionary.selectExpr(
-        "qualified_name AS child",
-        "table_name AS child_name",
-        "explode(array_distinct(foreign_keys.parent)) AS parent",
-    )
-    return declared.join(dictionary.selectExpr("qualified_name AS parent"), "parent", "left_semi")
-
-
-def _upward(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("child AS source", "parent AS target")
-
-
-def _by_name(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumnRenamed("node", "qualified_name")
+def _key_graph(dictionary: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The tables as nodes with the given columns, and one edge from each to each known parent."""
+    parents = "array_distinct(foreign_keys.parent) AS parents"
+    nodes = graphs.number_nodes(dictionary.selectExpr("qualified_name", parents, *columns))
+    declared = nodes.selectExpr("node AS source", "* EXCEPT (node)", "explode(parents) AS parent")
+    edges = declared.join(nodes.selectExpr("qualified_name AS parent", "node AS target"), "parent")
+    return nodes.drop("parents"), edges
 
 
 def fk_coverage(dictionary: DataFrame, policy: Policy, max_depth: int = 10) -> DataFrame:
@@ -45,21 +36,19 @@ def fk_coverage(dictionary: DataFrame, policy: Policy, max_depth: int = 10) -> D
     their rows; ``fk_path`` shows the way. The rest are ``STANDALONE``, and their ``date_columns``
     suggest what could make them roots.
     """
-    tables = dictionary.where(one_of("owner", policy.owners))
+    is_date = f"each.column_name IS NOT NULL AND {one_of('each.data_type', DATE_TYPE_NAMES)}"
+    dates = f"slice(filter(column_list, each -> {is_date}).column_name, 1, {LISTED_DATE_COLUMNS})"
+    own = dictionary.where(one_of("owner", policy.owners))
+    tables, edges = _key_graph(own, "table_name", "size_bytes", f"{dates} AS dates")
     covered = one_of("qualified_name", (policy.qualified(name).upper() for name in policy.names))
     reached = graphs.shortest_paths(
-        foreign_key_edges(tables).selectExpr(
-            "parent AS source", "child AS target", "child_name AS name"
-        ),
-        tables.where(covered).selectExpr("qualified_name AS node", "table_name AS name"),
+        edges.selectExpr("target AS source", "source AS target", "table_name AS name"),
+        tables.where(covered).selectExpr("node", "table_name AS name"),
         max_depth,
     )
     is_system = " OR ".join(f"startswith(table_name, {text(each)})" for each in SYSTEM_PREFIXES)
-    is_date = f"each.column_name IS NOT NULL AND {one_of('each.data_type', DATE_TYPE_NAMES)}"
-    dates = f"slice(filter(column_list, each -> {is_date}).column_name, 1, {LISTED_DATE_COLUMNS})"
     return (
-        tables.selectExpr("qualified_name", "table_name", "size_bytes", f"{dates} AS dates")
-        .join(_by_name(reached), "qualified_name", "left")
+        tables.join(reached, "node", "left")
         .where(f"depth IS NOT NULL OR NOT ({is_system})")
         .selectExpr(
             "qualified_name",
@@ -86,12 +75,11 @@ def delete_order(dictionary: DataFrame) -> DataFrame:
     The wave is null where a cycle among the table's descendants blocks it. A key from a table to
     itself is no obstacle.
     """
-    edges = foreign_key_edges(dictionary).where("child <> parent")
-    children = edges.groupBy(*named(qualified_name="parent")).count()
+    tables, edges = _key_graph(dictionary)
+    edges = edges.select("source", "target").where("source <> target")
     return (
-        dictionary.select("qualified_name")
-        .join(children, "qualified_name", "left")
-        .join(_by_name(graphs.longest_chains(_upward(edges))), "qualified_name", "left")
+        tables.join(edges.groupBy(*named(node="target")).count(), "node", "left")
+        .join(graphs.longest_chains(edges), "node", "left")
         .selectExpr(
             "qualified_name",
             "coalesce(count, 0) AS child_tables",
@@ -100,37 +88,33 @@ def delete_order(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _with_group(members: DataFrame, **measures: str) -> DataFrame:
+def _grouped(tables: DataFrame, components: DataFrame, **measures: str) -> DataFrame:
+    """Add measures of each table's component. A table without one is a component of its own."""
+    members = tables.join(components, "node", "left").selectExpr(
+        "* EXCEPT (component)", "coalesce(component, node) AS component"
+    )
     members = pin(members)
     return members.join(one_row_per(members, ["component"], *named(**measures)), "component")
 
 
 def fk_cycles(dictionary: DataFrame) -> DataFrame:
     """The tables that lie on a cycle of keys, grouped with those that they share cycles with."""
-    edges = foreign_key_edges(dictionary)
-    loops = edges.where("child = parent").selectExpr("child AS node", "true AS looped")
-    members = (
-        graphs.strong_components(_upward(edges))
-        .join(loops, "node", "full")
-        .selectExpr("node", "coalesce(component, node) AS component", "looped IS TRUE AS looped")
-    )
+    looped = "array_contains(foreign_keys.parent, qualified_name) IS TRUE AS references_itself"
+    tables, edges = _key_graph(dictionary, looped)
+    components = graphs.strong_components(edges.select("source", "target"))
     return (
-        _with_group(members, cycle_group="min(node)", group_tables="count(*)")
-        .where("group_tables > 1 OR looped")
-        .selectExpr(
-            "node AS qualified_name", "cycle_group", "group_tables", "looped AS references_itself"
-        )
+        _grouped(tables, components, cycle_group="min(qualified_name)", group_tables="count(*)")
+        .where("group_tables > 1 OR references_itself")
+        .select("qualified_name", "cycle_group", "group_tables", "references_itself")
     )
 
 
 def fk_table_groups(dictionary: DataFrame) -> DataFrame:
-    """Every table with the group that keys tie it to, in either direction, and that group's size."""
-    components = graphs.connected_components(_upward(foreign_key_edges(dictionary)))
-    members = dictionary.join(_by_name(components), "qualified_name", "left").selectExpr(
-        "qualified_name", "size_bytes", "coalesce(component, qualified_name) AS component"
-    )
-    return _with_group(
-        members,
+    """Every table with the group that keys tie it to, in either direction, and the group's size."""
+    tables, edges = _key_graph(dictionary, "size_bytes")
+    return _grouped(
+        tables,
+        graphs.connected_components(edges.select("source", "target")),
         group_name="min(qualified_name)",
         group_tables="count(*)",
         group_bytes=total("size_bytes"),

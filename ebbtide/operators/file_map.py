@@ -22,12 +22,13 @@ def file_layout(tables: Mapping[str, DataFrame], policy: Policy, cutoff: date) -
     cascade = Cascade.by_age(tables, policy, cutoff)
     placed = {}
     for table in policy.tables:
-        split = cascade.measured(
-            table.name,
+        rows = cascade.tables[table.name]
+        located = named(
             _path="_metadata.file_path",
             _file_bytes="_metadata.file_size",
-            _bytes=logical_bytes(cascade.tables[table.name].schema),
+            _bytes=logical_bytes(rows.schema),
         )
+        split = cascade.split(table.name, rows.select("*", *located))
         dated = quoted(table.date_column) if table.date_column else "NULL"
         placed[table.name] = split.rows.selectExpr(
             "_path AS file_path",
@@ -52,7 +53,7 @@ def file_layout(tables: Mapping[str, DataFrame], policy: Policy, cutoff: date) -
 
 
 def folder_layout(files: DataFrame) -> DataFrame:
-    """``file_layout`` summed per folder and ranked within its table, older folders first on ties."""
+    """``file_layout`` summed per folder and ranked within its table; ties go to the older one."""
     by_gain = "PARTITION BY table_name ORDER BY reclaimable_bytes DESC, oldest NULLS LAST, folder"
     return (
         files.groupBy("table_name", *named(folder="regexp_replace(file_path, '/[^/]*$', '')"))

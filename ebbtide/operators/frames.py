@@ -66,6 +66,15 @@ def sum_by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def aggregate_rows(rows: DataFrame, reports: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Compute several sets of like-named aggregates in one scan, and give each set its own row."""
+    structs = (
+        f"struct({', '.join(f'{sql} AS {quoted(name)}' for name, sql in report.items())})"
+        for report in reports
+    )
+    return rows.agg(*named(reports=f"array({', '.join(structs)})")).selectExpr("inline(reports)")
+
+
 def with_facts(rows: DataFrame, facts: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Add what the policy or the schemas say about each row's table or column.
 

@@ -1,15 +1,13 @@
 """Graph algorithms as repeated joins, for graphs of any size and depth.
 
-Edges are DataFrames of ``source`` and ``target``. One *step* sends a value along every edge and
-aggregates what arrives, so a node with millions of neighbours is never gathered in one place.
-Several steps make a *pass*, whose result is pinned: that keeps plans short, and a lost executor
-costs one pass at most.
+Edges are DataFrames of ``source`` and ``target``, which hold node ids from ``number_nodes``. One
+*step* sends a value along every edge and aggregates what arrives, so a node with millions of
+neighbours is never gathered in one place. Several steps make a *pass*, whose result is pinned: that
+keeps plans short, and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, text
@@ -20,19 +18,26 @@ from ebbtide.sources.scratch import pin
 STEPS_PER_PASS = 5
 
 
+def number_nodes(nodes: DataFrame) -> DataFrame:
+    """Give every row a ``node`` id, which is far cheaper to join and compare than a name.
+
+    Hashing a 64-bit number permutes it. So the ids are unique, and in a random order that keeps any
+    order of the input from being a slow case for the searches by least id.
+    """
+    return pin(nodes.selectExpr("xxhash64(monotonically_increasing_id()) AS node", "*"))
+
+
 def _step(edges: DataFrame, values: DataFrame, **arrivals: str) -> DataFrame:
     """Join the values of each ``node`` to the edges that leave it, and aggregate by target."""
     sent = edges.join(values.withColumnRenamed("node", "source"), "source")
     return one_row_per(sent, ["target"], *named(**arrivals)).withColumnRenamed("target", "node")
 
 
-def _endpoints(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("explode(array(source, target)) AS node").distinct()
-
-
 def _with_loops(edges: DataFrame) -> DataFrame:
-    """Add an edge from each endpoint to itself, along which it keeps its own value in a step."""
-    return edges.union(_endpoints(edges).select("node", "node"))
+    """Give each endpoint one edge to itself, along which it keeps its own value in a step."""
+    loops = edges.selectExpr("explode(array(source, target)) AS source").distinct()
+    loops = loops.selectExpr("source", "source AS target")
+    return edges.where("source <> target").unionByName(loops, allowMissingColumns=True)
 
 
 def _looped_nodes(edges: DataFrame, *columns: str) -> DataFrame:
@@ -54,16 +59,17 @@ def shortest_paths(
     ``starts`` holds ``node`` and ``name``, and ``edges`` also the ``name`` of their target. A path
     lists the names along a shortest way, and is the least as text if there are several.
     """
-    edges = pin(edges)
-    frontier = starts.selectExpr("node", "name AS path")
-    layers = [frontier.selectExpr("node", "0 AS depth", "path")]
+    own = starts.selectExpr("node AS source", "node AS target", "name")
+    edges = pin(_with_loops(edges.unionByName(own)))
+    ways = starts.selectExpr("node", "struct(0 AS depth, name AS path) AS way")
     for depth in range(1, max_depth + 1):
-        arrived = _step(edges, frontier, path=f"min(concat(path, {text(separator)}, name))")
-        frontier = pin(arrived.join(stack(layers), "node", "left_anti"))
-        layers.append(frontier.selectExpr("node", f"{depth} AS depth", "path"))
-        if depth % STEPS_PER_PASS == 0 and frontier.isEmpty():
-            break
-    return stack(layers)
+        onward = f"struct(way.depth + 1 AS depth, way.path || {text(separator)} || name AS path)"
+        ways = _step(edges, ways, way=f"min(IF(source = target, way, {onward}))")
+        if depth % STEPS_PER_PASS == 0 and depth < max_depth:
+            ways = pin(ways)
+            if ways.where(f"way.depth = {depth}").isEmpty():
+                break
+    return ways.select("node", "way.*")
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 
     The length is null where a cycle leads to the node. Loops are ignored.
     """
-    edges = pin(_with_loops(edges.where("source <> target")))
+    edges = pin(_with_loops(edges))
     lengths, steps = _looped_nodes(edges, "1 AS length"), 0
     while True:
         for _ in range(STEPS_PER_PASS):
@@ -83,44 +89,29 @@ def longest_chains(edges: DataFrame) -> DataFrame:
             return lengths.selectExpr("node", f"IF(length < {steps}, length, NULL) AS length")
 
 
-def _spread_least(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One pass in which each node takes the least ``label`` that reaches it.
-
-    ``changed`` tells whether the last step still lowered it.
-    """
-    for _ in range(STEPS_PER_PASS):
-        labels = _step(
-            edges,
-            labels.select("node", "label"),
-            label="min(label)",
-            changed="min(label) < min(IF(source = target, label, NULL))",
-        )
-    return pin(labels)
-
-
-def _random_label(node: str, attempt: int) -> str:
-    """Labels in hash order, so that no naming of the nodes makes for a slow case."""
-    return f"struct(xxhash64({node}, {attempt}) AS rank, {node} AS node) AS label"
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge, its reverse and a loop at each end; ``forward`` is true, false and null."""
+    rows = "source, target, true, target, source, false, source, source, NULL, target, target, NULL"
+    real = edges.where("source <> target")
+    return real.selectExpr(f"stack(4, {rows}) AS (source, target, forward)")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` linked to another: the same member for all its nodes.
 
-    Each pass merges every node into the least-labelled node near it, and goes on with the graph of
-    the merged nodes. That graph shrinks geometrically, so even long chains take few passes.
+    Each pass merges every node into the least one near it, and goes on with the graph of the merged
+    nodes. That graph shrinks geometrically, so even long chains take few passes.
     """
     merges = []
-    for attempt in count():
-        both_ways = edges.where("source <> target").selectExpr(
-            "stack(4, source, target, target, source, source, source, target, target)"
-            " AS (source, target)"
-        )
-        edges = pin(both_ways.distinct())
+    while True:
+        edges = pin(_both_ways(edges).drop("forward").distinct())
         if merges and edges.isEmpty():
             break
-        labels = _spread_least(edges, _looped_nodes(edges, _random_label("source", attempt)))
-        merges.append(labels.selectExpr("node", "label.node AS label"))
-        edges = _relabel(edges, merges[-1]).selectExpr(
+        labels = _looped_nodes(edges, "source AS label")
+        for _ in range(STEPS_PER_PASS):
+            labels = _step(edges, labels, label="min(label)")
+        merges.append(pin(labels))
+        edges = _relabel(edges.where("source < target"), merges[-1]).selectExpr(
             "source_label AS source", "target_label AS target"
         )
 
@@ -131,38 +122,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _search_both_ways(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """One pass of two searches, over edges that go ``_both_ways``.
+
+    ``above`` is the least node found to reach a node, and ``below`` the least that it reaches.
+    ``fed`` and ``feeds`` say whether a walk as long as the search so far ends, or starts, in it;
+    on a cycle both stay true. ``changed`` says whether the last step still found a lesser node.
+    """
+    if nodes is None:
+        start = "source AS above", "source AS below", "true AS fed", "true AS feeds"
+        nodes = _looped_nodes(edges, *start)
+    above = "min(IF(forward IS NOT FALSE, above, NULL))"
+    below = "min(IF(forward IS NOT TRUE, below, NULL))"
+    own = "min(IF(source = target, {}, NULL))".format
+    for _ in range(STEPS_PER_PASS):
+        nodes = _step(
+            edges,
+            nodes,
+            above=above,
+            below=below,
+            fed="bool_or(forward IS TRUE AND fed)",
+            feeds="bool_or(forward IS FALSE AND feeds)",
+            changed=f"{above} < {own('above')} OR {below} < {own('below')}",
+        )
+    return pin(nodes)
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``: the same member for nodes that all reach each other.
 
     Every node on a cycle of two or more is listed; others may be, each as its own component.
 
-    Each node finds the least label among those that reach it and among those that it reaches. If
-    the two are equal, it shares a component with that label's node. Otherwise the pair still tells
-    components apart, so edges between different pairs are dropped before the next attempt.
+    A first pass sheds the nodes that are plainly on no cycle. Then each node finds the least one
+    that reaches it and the least that it reaches. If those are the same, it is in that node's
+    component. Otherwise the pair still tells components apart, so only edges between equal pairs
+    go into the next attempt.
     """
-    edges, found = pin(edges.where("source <> target")), []
-    for attempt in count():
-        # Both searches run as one, over the graph and a reversed copy of it.
-        doubled = pin(
-            _with_loops(edges).selectExpr(
-                "inline(array("
-                "struct(struct(true AS forward, source AS id) AS source,"
-                " struct(true AS forward, target AS id) AS target),"
-                "struct(struct(false AS forward, target AS id) AS source,"
-                " struct(false AS forward, source AS id) AS target)))"
-            )
-        )
-        if found and doubled.isEmpty():
-            break
-        labels = _spread_least(doubled, _looped_nodes(doubled, _random_label("source.id", attempt)))
-        while not labels.where("changed").isEmpty():
-            labels = _spread_least(doubled, labels)
-        pairs = one_row_per(
-            labels.selectExpr("node.id AS node", "node.forward", "label.node AS least"),
-            ["node"],
-            *named(label="array(max_by(least, forward), min_by(least, forward))"),
-        )
-        found.append(pairs.where("label[0] = label[1]").selectExpr("node", "label[0] AS component"))
-        undecided = _relabel(edges, pairs.where("label[0] <> label[1]"))
-        edges = pin(undecided.where("source_label = target_label").select("source", "target"))
+
+    def among(edges: DataFrame, labels: DataFrame) -> DataFrame:
+        alike = _relabel(edges.where("forward"), labels).where("source_label = target_label")
+        return pin(_both_ways(alike).distinct())
+
+    edges = pin(_both_ways(edges).distinct())
+    found = [_looped_nodes(edges, "source AS component").limit(0)]
+    candidates = _search_both_ways(edges).where("fed AND feeds")
+    edges = among(edges, candidates.selectExpr("node", "0 AS label"))
+    while not edges.isEmpty():
+        nodes = _search_both_ways(edges)
+        while not nodes.where("changed").isEmpty():
+            nodes = _search_both_ways(edges, nodes)
+        nodes = nodes.where("fed AND feeds")
+        found.append(nodes.where("above = below").selectExpr("node", "above AS component"))
+        undecided = nodes.where("above <> below").selectExpr("node", "array(above, below) AS label")
+        edges = among(edges, undecided)
     return stack(found)

@@ -6,77 +6,102 @@ third of a table has shrunk to one row per task before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, quoted, text, total
 from ebbtide.functions.values import comparable, logical_bytes, row_checksum
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.frames import stack, stack_tables, sum_by_table
+from ebbtide.operators.frames import aggregate_rows, stack, stack_tables, sum_by_table
 from ebbtide.plans.policy import Link, Policy, Table
 
 
-def _tally(*sides: tuple[DataFrame, Sequence[str], Mapping[str, str]]) -> DataFrame:
-    """Count rows per key value across several tables.
+class _Side(NamedTuple):
+    """A table in a tally: SQL for its key, and for the named amounts that each of its rows adds."""
 
-    Each side is a table, SQL for its key, and named conditions to count its rows by. The result has
-    a column for every name, and ``has_key``, which is false where any part of the key is null.
-    """
-    counters = [name for _, _, conditions in sides for name in conditions]
-    parts = [f"key_{place}" for place in range(len(sides[0][1]))]
+    rows: DataFrame
+    key: Sequence[str]
+    amounts: Mapping[str, str]
+
+
+def _side(rows: DataFrame, columns: Iterable[str], **amounts: str) -> _Side:
+    return _Side(rows, [quoted(column) for column in columns], amounts)
+
+
+def _tally(*sides: _Side) -> DataFrame:
+    """Sum every amount per key value. ``has_key`` is false where any part of the key is null."""
+    names = [name for side in sides for name in side.amounts]
+    parts = [f"key_{place}" for place in range(len(sides[0].key))]
     stacked = stack(
-        rows.selectExpr(
-            *(f"{sql} AS {part}" for sql, part in zip(key, parts, strict=True)),
-            *(f"IF({conditions.get(name, 'false')}, 1, 0) AS {name}" for name in counters),
+        side.rows.selectExpr(
+            *(f"{sql} AS {part}" for sql, part in zip(side.key, parts, strict=True)),
+            *(f"BIGINT({side.amounts.get(name, 0)}) AS {name}" for name in names),
         )
-        for rows, key, conditions in sides
+        for side in sides
     )
     has_key = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-    return stacked.groupBy(*parts).agg(
-        *named(has_key=has_key, **{name: f"sum({name})" for name in counters})
-    )
+    return stacked.groupBy(*parts).agg(*named(has_key=has_key, **{n: f"sum({n})" for n in names}))
 
 
-def _key(columns: Iterable[str]) -> list[str]:
-    return [quoted(column) for column in columns]
+def _check_links(
+    links: Iterable[Link],
+    parents: Callable[[Link], Sequence[_Side]],
+    children: Callable[[Link, str], _Side],
+    findings: Callable[[str], Mapping[str, str]],
+) -> DataFrame:
+    """One row of ``findings`` per link. Links to the same key share a tally, and a parent scan.
 
+    ``children`` and ``findings`` are given the name under which a link's rows are tallied.
+    """
+    by_parent: dict[tuple, dict[str, Link]] = {}
+    for place, link in enumerate(links):
+        by_parent.setdefault((link.parent, link.parent_columns), {})[f"link_{place}"] = link
+
+    def check(group: Mapping[str, Link]) -> DataFrame:
+        sides = (children(link, counted) for counted, link in group.items())
+        reports = (
+            {
+                "child_table": text(link.child),
+                "child_column": text(link.label),
+                "parent_table": text(link.parent),
+                **findings(counted),
+            }
+            for counted, link in group.items()
+        )
+        return aggregate_rows(_tally(*parents(next(iter(group.values()))), *sides), reports)
 
-def _link_names(link: Link) -> dict[str, str]:
-    return {
-        "child_table": text(link.child),
-        "child_column": text(link.label),
-        "parent_table": text(link.parent),
-    }
+    return stack(map(check, by_parent.values()))
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], links: Iterable[Link]) -> DataFrame:
     """Per link: its rows, those with a null key, which are valid, and those without a parent."""
-    is_orphan = "has_key AND parents = 0"
-    return stack(
-        _tally(
-            (tables[link.child], _key(link.child_columns), {"children": "true"}),
-            (tables[link.parent], _key(link.parent_columns), {"parents": "true"}),
-        ).agg(
-            *named(
-                **_link_names(link),
-                child_rows=total("children"),
-                null_rows=total("children", where="NOT has_key"),
-                orphan_rows=total("children", where=is_orphan),
-                orphan_keys=f"count_if({is_orphan})",
-                is_valid=f"count_if({is_orphan}) = 0",
-            )
-        )
-        for link in links
+
+    def findings(counted: str) -> dict[str, str]:
+        is_orphan = f"has_key AND parents = 0 AND {counted} > 0"
+        return {
+            "child_rows": total(counted),
+            "null_rows": total(counted, where="NOT has_key"),
+            "orphan_rows": total(counted, where=is_orphan),
+            "orphan_keys": f"count_if({is_orphan})",
+            "is_valid": f"count_if({is_orphan}) = 0",
+        }
+
+    return _check_links(
+        links,
+        lambda link: [_side(tables[link.parent], link.parent_columns, parents="1")],
+        lambda link, counted: _side(tables[link.child], link.child_columns, **{counted: "1"}),
+        findings,
     )
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     """Per declared key: rows with a null in it, values that repeat, and their surplus rows."""
     return stack(
-        _tally((tables[table.name], _key(key), {"holders": "true"})).agg(
+        _tally(_side(tables[table.name], key, holders="1")).agg(
             *named(
                 table_name=text(table.name),
                 key_columns=text(",".join(key)),
@@ -91,50 +116,49 @@ def check_unique_keys(tables: Mapping[str, DataFrame], policy: Policy) -> DataFr
     )
 
 
-def _orphan_report(link: Link, tally: DataFrame, **more: str) -> DataFrame:
+def _orphans_after(counted: str) -> dict[str, str]:
     bereft = "has_key AND parents_after = 0"
-    new_orphans = total("children_after", where=f"{bereft} AND parents_before > 0")
-    return tally.agg(
-        *named(
-            **_link_names(link),
-            **more,
-            orphans_after=total("children_after", where=bereft),
-            new_orphans=new_orphans,
-            is_safe=f"{new_orphans} = 0",
-        )
-    )
+    new_orphans = total(counted, where=f"{bereft} AND parents_before > 0")
+    return {
+        "orphans_after": total(counted, where=bereft),
+        "new_orphans": new_orphans,
+        "is_safe": f"{new_orphans} = 0",
+    }
 
 
 def check_planned_purge(cascade: Cascade) -> DataFrame:
     """Per link: orphans now, orphans after the planned deletion, and those it would newly make."""
-    reports = []
-    for link in cascade.policy.links:
-        child, parent = cascade.split(link.child), cascade.split(link.parent)
-        children = {"children_before": "true", "children_after": child.is_retained}
-        parents = {"parents_before": "true", "parents_after": parent.is_retained}
-        tally = _tally(
-            (child.rows, _key(link.child_columns), children),
-            (parent.rows, _key(link.parent_columns), parents),
-        )
-        already = total("children_before", where="has_key AND parents_before = 0")
-        reports.append(_orphan_report(link, tally, orphans_before=already))
-    return stack(reports)
+
+    def side(name: str, columns: Sequence[str], before: str, after: str) -> _Side:
+        decides = [link.target_columns for link in cascade.policy.links_into(name)] == [columns]
+        split, rows = (cascade.summed(name), "_rows") if decides else (cascade.split(name), "1")
+        amounts = {before: rows, after: f"IF({split.is_retained}, {rows}, 0)"}
+        return _side(split.rows, columns, **amounts)
+
+    def findings(counted: str) -> dict[str, str]:
+        already = total(f"{counted}_before", where="has_key AND parents_before = 0")
+        return {"orphans_before": already, **_orphans_after(counted)}
+
+    return _check_links(
+        cascade.policy.links,
+        lambda link: [side(link.parent, link.parent_columns, "parents_before", "parents_after")],
+        lambda link, counted: side(link.child, link.child_columns, f"{counted}_before", counted),
+        findings,
+    )
 
 
 def check_written_purge(
     before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], links: Iterable[Link]
 ) -> DataFrame:
     """Per link: the orphans in the written tables, and those that had a parent before."""
-    return stack(
-        _orphan_report(
-            link,
-            _tally(
-                (after[link.child], _key(link.child_columns), {"children_after": "true"}),
-                (before[link.parent], _key(link.parent_columns), {"parents_before": "true"}),
-                (after[link.parent], _key(link.parent_columns), {"parents_after": "true"}),
-            ),
-        )
-        for link in links
+    return _check_links(
+        links,
+        lambda link: [
+            _side(before[link.parent], link.parent_columns, parents_before="1"),
+            _side(after[link.parent], link.parent_columns, parents_after="1"),
+        ],
+        lambda link, counted: _side(after[link.child], link.child_columns, **{counted: "1"}),
+        _orphans_after,
     )
 
 
@@ -157,13 +181,13 @@ def stranded_rows(
     cascade = Cascade.by_age(tables, completed, cutoff)
     counted = {}
     for name in uncovered:
-        split = cascade.split(name)
+        split = cascade.summed(name)
         paths = zip(split.paths, completed.links_into(name))
         direct = [path for path, link in paths if link.source in policy.names]
         counted[name] = split.rows.selectExpr(
-            "1L AS total_rows",
-            f"IF({' OR '.join(direct) or 'false'}, 1L, 0L) AS direct_rows",
-            f"IF({split.is_expired}, 1L, 0L) AS stranded_rows",
+            "_rows AS total_rows",
+            f"IF({' OR '.join(direct) or 'false'}, _rows, 0L) AS direct_rows",
+            f"IF({split.is_expired}, _rows, 0L) AS stranded_rows",
         )
     return sum_by_table(counted)
 
@@ -180,7 +204,7 @@ def reconcile(expected: Mapping[str, DataFrame], actual: Mapping[str, DataFrame]
         if sorted(found.dtypes) != sorted(rows.dtypes):
             raise ValueError(f"{name} has the columns {found.dtypes}, not {rows.dtypes}")
         row = [comparable(field) for field in rows.schema]
-        tally = _tally((rows, row, {"wanted": "true"}), (found, row, {"found": "true"}))
+        tally = _tally(_Side(rows, row, {"wanted": "1"}), _Side(found, row, {"found": "1"}))
         reports[name] = tally.agg(
             *named(
                 expected_rows=total("wanted"),

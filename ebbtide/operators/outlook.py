@@ -31,12 +31,12 @@ def _histogram(cascade: Cascade, step: str, steps: Iterable[int], weighed: bool)
     dated = {}
     for name, rows in cascade.tables.items():
         size = logical_bytes(rows.schema if weighed else [])
-        split = cascade.measured(name, _bytes=size)
+        split = cascade.summed(name, _bytes=size)
         dated[name] = split.rows.selectExpr(
-            f"CAST({split.mark_if_expired} AS DATE) AS dated", "_bytes"
+            f"CAST({split.mark_if_expired} AS DATE) AS dated", "_rows", "_bytes"
         )
     counted = stack_tables(dated).selectExpr(
-        "table_name", f"CASE WHEN dated IS NOT NULL THEN {step} END", "1L", "_bytes"
+        "table_name", f"CASE WHEN dated IS NOT NULL THEN {step} END", "_rows", "_bytes"
     )
     every_step = local_frame(
         session_of(cascade.tables),
@@ -156,12 +156,12 @@ def monthly_volume(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame
 
     cascade = Cascade(tables, policy, {root.name: by_month(root) for root in policy.roots})
     months = (
-        split.rows.where(split.is_expired).selectExpr(f"{split.mark} AS month")
-        for split in map(cascade.split, policy.names)
+        split.rows.where(split.is_expired).selectExpr(f"{split.mark} AS month", "_rows")
+        for split in map(cascade.summed, policy.names)
     )
     return (
         stack(months)
         .groupBy("month")
-        .count()
-        .selectExpr(f"{month_label(f'nullif(month, {undated})')} AS month", "count AS total_rows")
+        .agg(*named(total_rows="sum(_rows)"))
+        .select(*named(month=month_label(f"nullif(month, {undated})")), "total_rows")
     )

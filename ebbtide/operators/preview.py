@@ -23,42 +23,46 @@ def preview(cascade: Cascade) -> DataFrame:
     counted = {}
     for name, rows in cascade.tables.items():
         cells = present_cells(cascade.policy.payload_columns(name, rows))
-        split = cascade.measured(name, _cells=cells)
+        split = cascade.summed(name, _cells=cells)
         counted[name] = split.rows.selectExpr(
-            "1L AS total_rows",
-            f"IF({split.is_expired}, 1L, 0L) AS expired_rows",
-            f"IF({split.is_expired}, 0L, 1L) AS retained_rows",
+            "_rows AS total_rows",
+            f"IF({split.is_expired}, _rows, 0L) AS expired_rows",
+            f"IF({split.is_expired}, 0L, _rows) AS retained_rows",
             f"IF({split.is_expired}, _cells, 0L) AS payload_cells",
         )
     return sum_by_table(counted)
 
 
-def payload_impact(cascade: Cascade) -> DataFrame:
-    """Per table and payload column, what clearing would do to the expired rows.
+def clearing_measures(column: str) -> dict[str, str]:
+    """For clearing one payload value: whether it exists, whether it is not empty, and its size."""
+    size = f"octet_length({quoted(column)})"
+    return {
+        "payload_cells": f"IF({size} >= 0, 1L, 0L)",
+        "changed_cells": f"IF({size} > 0, 1L, 0L)",
+        "bytes_freed": f"coalesce({size}, 0L)",
+    }
 
-    ``payload_cells`` are not null, ``changed_cells`` are not yet empty, and they hold
-    ``bytes_freed``.
-    """
-    sizes, every_column = {}, []
+
+def payload_impact(cascade: Cascade) -> DataFrame:
+    """Per table and payload column, the ``clearing_measures`` summed over the expired rows."""
+    kinds = list(clearing_measures(""))
+    expired, every_column = {}, []
     for name, rows in cascade.tables.items():
+        measures, stacked = {}, []
         columns = cascade.policy.payload_columns(name, rows)
+        for place, column in enumerate(columns):
+            own = {f"_{kind}_{place}": sql for kind, sql in clearing_measures(column).items()}
+            measures |= own
+            stacked += [text(column), *own]
+            every_column.append((name, column, *[0] * len(kinds)))
         if columns:
-            pairs = ", ".join(f"{text(each)}, octet_length({quoted(each)})" for each in columns)
-            expired = cascade.measured(name, _sizes=f"map({pairs})").expired
-            sizes[name] = expired.selectExpr("explode(_sizes) AS (column_name, size)")
-            every_column += [(name, column, None) for column in columns]
-    cells = local_frame(
-        session_of(cascade.tables), every_column, "table_name string, column_name string, size int"
-    )
-    if sizes:
-        cells = cells.unionByName(stack_tables(sizes))
-    return cells.groupBy("table_name", "column_name").agg(
-        *named(
-            payload_cells="count(size)",
-            changed_cells="count_if(size > 0)",
-            bytes_freed=total("size"),
-        )
-    )
+            unpivot = f"stack({len(columns)}, {', '.join(stacked)})"
+            expired[name] = cascade.summed(name, **measures).expired.selectExpr(unpivot)
+    schema = ", ".join(["table_name string, column_name string", *(f"{k} long" for k in kinds)])
+    cells = local_frame(session_of(cascade.tables), every_column, schema)
+    if expired:
+        cells = cells.union(stack_tables(expired))
+    return cells.groupBy("table_name", "column_name").agg(*named(**{k: total(k) for k in kinds}))
 
 
 def batch_plan(
@@ -85,15 +89,15 @@ def batch_plan(
     root_key = key[0] if len(key) == 1 else f"struct({', '.join(key)})"
     members = {}
     for name in policy.names:
-        split = cascade.split(name)
-        members[name] = split.rows.where(split.is_expired).selectExpr(
-            f"{split.mark} AS batch_number", f"{root_key if name == root.name else 'NULL'} AS key"
+        split = cascade.summed(name)
+        members[name] = split.rows.where(split.is_expired).select(
+            "_rows", *named(batch_number=split.mark, key=root_key if name == root.name else "NULL")
         )
-    counts = {f"{name}_rows": f"count_if(table_name = {text(name)})" for name in policy.names}
+    counts = {f"{name}_rows": total("_rows", f"table_name = {text(name)}") for name in members}
     sized = (
         stack_tables(members)
         .groupBy("batch_number")
-        .agg(*named(first_key="min(key)", last_key="max(key)", **counts, _rows="count(*)"))
+        .agg(*named(first_key="min(key)", last_key="max(key)", **counts, _rows="sum(_rows)"))
     )
     return running_total(sized, "rows_so_far", F.col("_rows"), ["batch_number"]).drop("_rows")
 
@@ -120,19 +124,18 @@ def never_expiring(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame
     for table in policy.tables:
         links = policy.links_into(table.name)
         if table.date_column:
-            stuck = cascade.split(table.name).retained
+            stuck = cascade.summed(table.name).retained
             reason = f"IF({quoted(table.date_column)} IS NULL, 'NULL_DATE', 'NO_CHILD')"
         elif not links:
-            stuck, reason = cascade.tables[table.name], "'NO_RULE'"
+            stuck, reason = cascade.presummed(table.name), "'NO_RULE'"
         else:
             # A row is caught if it has any linked row; its mark says whether they all hold it.
-            linked = cascade_any(
-                cascade.tables[table.name], [(holds(link), link.target_columns) for link in links]
-            )
+            holders = [(holds(link), link.target_columns) for link in links]
+            linked = cascade_any(cascade.presummed(table.name), holders)
             stuck = linked.rows.where(f"{linked.mark} IS NOT FALSE")
             reason = f"IF({linked.is_expired}, 'HELD', {_unlinked_reason(links)})"
-        reasons[table.name] = stuck.selectExpr(f"{reason} AS reason")
-    return stack_tables(reasons).groupBy("table_name", "reason").agg(*named(row_count="count(*)"))
+        reasons[table.name] = stuck.selectExpr(f"{reason} AS reason", "_rows")
+    return stack_tables(reasons).groupBy("table_name", "reason").agg(*named(row_count="sum(_rows)"))
 
 
 def _unlinked_reason(links: list[Link]) -> str:

@@ -290,7 +290,8 @@ def final_summary(
             reclaim=_event("max", ["RECLAIM_END"], "run_id", "message", "elapsed_seconds"),
         )
     )
-    roles = ends.selectExpr("stack(2, true, purge.run_id, false, reclaim.run_id) AS (purged, run_id)")
+    both = "stack(2, true, purge.run_id, false, reclaim.run_id)"
+    roles = ends.selectExpr(f"{both} AS (purged, run_id)")
     sized_run = ends.selectExpr("coalesce(purge.run_id, reclaim.run_id) AS run_id")
     facts = (
         log.drop("message", "error_message")

@@ -1,7 +1,7 @@
 """How large tables are, and how much of that the policy covers.
 
-Sizes are logical bytes (see ``ebbtide.functions.values``) unless a name says ``file``. The two
-measures are never mixed in one ratio. Every report scans each table once.
+Sizes are logical bytes (see ``ebbtide.functions.values``), and every report scans each table once.
+For bytes on disk, which cost no scan, see ``ebbtide.sources.footprint``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
@@ -17,13 +16,7 @@ from ebbtide.functions.expressions import named, text, total
 from ebbtide.functions.numbers import MEGABYTE, megabytes, percent, ratio
 from ebbtide.functions.values import logical_bytes
 from ebbtide.operators.expiry import expire_by_age
-from ebbtide.operators.frames import (
-    local_frame,
-    session_of,
-    stack_tables,
-    sum_by_table,
-    with_facts,
-)
+from ebbtide.operators.frames import sum_by_table, with_facts
 from ebbtide.plans.policy import Policy
 
 ROW_DATA = "ROW_DATA"
@@ -85,35 +78,6 @@ def component_sizes(tables: Mapping[str, DataFrame], policy: Policy) -> DataFram
     )
 
 
-def footprints(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: ``row_count``, and the ``files`` that hold rows with their ``file_bytes``.
-
-    No column is read. A table that does not come straight from files has none.
-    """
-
-    def by_file(rows: DataFrame) -> DataFrame:
-        try:
-            source = rows.select(rows.metadataColumn("_metadata").alias("source"))
-            return source.selectExpr("source.file_path", "source.file_size", "1L AS row_count")
-        except AnalysisException:
-            return rows.selectExpr("NULL AS file_path", "0L AS file_size", "1L AS row_count")
-
-    every_table = local_frame(
-        session_of(tables),
-        [(name, None, 0, 0) for name in tables],
-        "table_name string, file_path string, file_size long, row_count long",
-    )
-    rows_summed = named(row_count=total("row_count"))
-    return (
-        stack_tables({name: by_file(rows) for name, rows in tables.items()})
-        .unionByName(every_table)
-        .groupBy("table_name", "file_path", "file_size")
-        .agg(*rows_summed)
-        .groupBy("table_name")
-        .agg(*rows_summed, *named(files="count(file_path)", file_bytes=total("file_size")))
-    )
-
-
 def module_sizes(sizes: DataFrame) -> DataFrame:
     """From ``table_sizes``: each module's bytes, its share of all, and its payload share."""
     return (

@@ -7,21 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.expressions import quoted
+from ebbtide.functions.expressions import named, quoted
 from ebbtide.sources.scratch import pin
 
 
 def one_row_per(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate to one row per key, for use as the lookup side of a join on that key.
 
-    Being unique, the result never multiplies rows. It is also deliberately *not* partitioned by
-    the key alone: adaptive execution splits a hot key of the other side only if both sides come
-    straight from a shuffle, and it would otherwise reuse the aggregate's. The extra shuffle moves
-    one narrow row per key, and is skipped when the result is small enough to broadcast.
+    Being unique, the result never multiplies rows. It also hides from the planner that it is
+    partitioned by the key: adaptive execution splits a hot key of the other side only if both sides
+    come straight from a shuffle, and it would otherwise reuse the aggregate's. The extra shuffle
+    moves one narrow row per key, and is skipped when the result is small enough to broadcast.
     """
-    columns = [quoted(column) for column in key]
-    spread = F.expr(f"xxhash64({', '.join(columns)}) AS _spread")
-    return rows.groupBy(*columns, spread).agg(*measures).drop("_spread")
+    grouped = {f"_key_{place}": quoted(column) for place, column in enumerate(key)}
+    veiled = {column: f"IF(count(*) > 0, {quoted(column)}, NULL)" for column in key}
+    return rows.groupBy(*named(**grouped)).agg(*named(**veiled), *measures).drop(*grouped)
 
 
 def running_total(

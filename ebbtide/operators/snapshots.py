@@ -11,9 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ebbtide.functions.expressions import named, one_of, text, total
+from ebbtide.functions.expressions import looked_up, named, one_of, text, total
 from ebbtide.functions.numbers import MEGABYTE, percent
-from ebbtide.functions.times import DAY_MICROS, micros_between, timestamp
+from ebbtide.functions.times import DAY_MICROS, epoch_micros, micros_between, timestamp
 from ebbtide.operators.skew import one_row_per
 from ebbtide.plans.policy import OTHER_MODULE, Policy
 
@@ -23,14 +23,13 @@ def classify_segments(snapshots: DataFrame, policy: Policy) -> DataFrame:
 
     A table that the policy places under an owner of its own matches under that owner only.
     """
-    cases = []
-    for table in policy.tables:
-        fits = f"upper(parent_table) = {text(table.name.upper())}"
-        if table.owner:
-            fits += f" AND upper(owner) = {text(table.owner.upper())}"
-        cases.append(f"WHEN {fits} THEN {text(table.module)}")
-    module = f"CASE {' '.join(cases)} ELSE {text(OTHER_MODULE)} END"
-    return snapshots.selectExpr("*", f"{module} AS module")
+    modules = {table.name.upper(): text(table.module) for table in policy.tables}
+    owners = {table.name.upper(): text((table.owner or "").upper()) for table in policy.tables}
+    owner = looked_up("_parent", owners)
+    is_known = f"{owner} = '' OR {owner} = upper(owner)"
+    module = f"IF({is_known}, {looked_up('_parent', modules)}, {text(OTHER_MODULE)})"
+    named_rows = snapshots.selectExpr("*", "upper(parent_table) AS _parent")
+    return named_rows.selectExpr("* EXCEPT (_parent)", f"{module} AS module")
 
 
 def _chosen_capture(snapshots: DataFrame, choose: str, rank: str) -> DataFrame:
@@ -46,7 +45,7 @@ def first_before(snapshots: DataFrame) -> DataFrame:
 
 def last_capture(snapshots: DataFrame) -> DataFrame:
     """The rows of each run's latest capture; AFTER wins if both phases share that time."""
-    taken = micros_between(timestamp(date(1970, 1, 1)), "snapshot_timestamp")
+    taken = epoch_micros("snapshot_timestamp")
     return _chosen_capture(snapshots, "max", f"{taken} * 2 + IF(snapshot_phase = 'AFTER', 1, 0)")
 
 
@@ -59,13 +58,10 @@ def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None =
     """
     if run_id is not None:
         snapshots = snapshots.where(f"run_id = {text(run_id)}")
-    known = " ".join(
-        f"WHEN upper(parent_table) = {text(name.upper())} "
-        f"AND owner = {text(policy.owner_of(name))} THEN {place}"
-        for place, name in enumerate(policy.names)
-    )
+    places = {name.upper(): str(place) for place, name in enumerate(policy.names)}
     by_table = {
-        name: total("size_mb", where=f"place = {place}") for place, name in enumerate(policy.names)
+        name: total("size_mb", where=f"place = {place} AND owner = {text(policy.owner_of(name))}")
+        for place, name in enumerate(policy.names)
     }
 
     def of_tables(names: Iterable[str]) -> str:
@@ -83,7 +79,7 @@ def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None =
         return f"{choose}(sizes, snapshot_timestamp) FILTER (WHERE snapshot_phase = '{phase}')"
 
     return (
-        snapshots.selectExpr("*", f"CASE {known} END AS place")
+        snapshots.selectExpr("*", f"{looked_up('upper(parent_table)', places)} AS place")
         .groupBy("run_id", "snapshot_phase", "snapshot_timestamp")
         .agg(*named(sizes=f"array({sizes})"))
         .groupBy("run_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
@@ -12,8 +12,22 @@ from pyspark.sql.types import IntegralType, StructField
 
 from ebbtide.functions.expressions import all_present, named, quoted, text, total
 from ebbtide.functions.numbers import ratio
-from ebbtide.functions.times import DAY_MICROS, as_datetime, micros_between, timestamp
-from ebbtide.operators.frames import stack, stack_tables
+from ebbtide.functions.times import (
+    DAY_MICROS,
+    as_datetime,
+    epoch_micros,
+    from_epoch_micros,
+    micros_between,
+    timestamp,
+)
+from ebbtide.operators.frames import (
+    aggregate_rows,
+    local_frame,
+    session_of,
+    stack,
+    stack_tables,
+    with_facts,
+)
 from ebbtide.operators.skew import number_rows
 from ebbtide.plans.policy import DATE_TYPES, Policy
 
@@ -25,15 +39,11 @@ PERCENTILE_ACCURACY = 10_000
 MIN_HEAVY_SHARE = 0.0002
 
 
-def _per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Compute the aggregates of all columns in one scan, and return a row for each column."""
-    structs = (
-        f"named_struct('column_name', {text(column)}, "
-        + ", ".join(f"{text(name)}, {sql}" for name, sql in aggregates.items())
-        + ")"
-        for column, aggregates in measures.items()
-    )
-    return rows.agg(*named(profile=f"array({', '.join(structs)})")).selectExpr("inline(profile)")
+def _per_column(
+    rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, str]]
+) -> DataFrame:
+    reports = ({"column_name": text(column), **measures(quoted(column))} for column in columns)
+    return aggregate_rows(rows, reports)
 
 
 def key_and_date_fields(rows: DataFrame) -> list[StructField]:
@@ -49,42 +59,55 @@ def key_and_date_fields(rows: DataFrame) -> list[StructField]:
 def profile_tables(tables: Mapping[str, DataFrame], as_of: date) -> DataFrame:
     """Exact counts and extremes of every key and date column.
 
-    All columns of all tables are counted value by value in one aggregation, which shrinks
-    repeated values before the shuffle and spreads distinct ones over the cluster.
+    Every value becomes a pair of whole numbers, its column's and its own, and all pairs are counted
+    in one aggregation. That shrinks repeated values before the shuffle and spreads distinct ones
+    over the cluster.
     """
-
-    def values(rows: DataFrame) -> DataFrame:
-        cells, blanks = [], []
+    columns, values = [], []
+    for name, rows in tables.items():
+        pairs = []
         for field in key_and_date_fields(rows):
-            column = quoted(field.name)
-            id_value, time_value = ("NULL", column)
-            if isinstance(field.dataType, IntegralType):
-                id_value, time_value = time_value, id_value
-            cell = "struct({} AS column_name, BIGINT({}) AS id, CAST({} AS TIMESTAMP_NTZ) AS time)"
-            cells.append(cell.format(text(field.name), id_value, time_value))
-            blanks.append(cell.format(text(field.name), "NULL", "NULL"))
-        found = rows.selectExpr(f"inline(array({', '.join(cells)}))", "1L AS weight")
-        return found.union(rows.sparkSession.sql(f"SELECT inline(array({', '.join(blanks)})), 0L"))
-
-    is_null = "id IS NULL AND time IS NULL"
-    return (
-        stack_tables({name: values(rows) for name, rows in tables.items()})
-        .groupBy("table_name", "column_name", "id", "time")
+            column, is_id = quoted(field.name), isinstance(field.dataType, IntegralType)
+            value = column if is_id else epoch_micros(f"CAST({column} AS TIMESTAMP_NTZ)")
+            pairs.append(f"{len(columns)}, BIGINT({value})")
+            columns.append((len(columns), name, field.name, is_id))
+        if pairs:
+            values.append(rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)})", "1L"))
+    every_column = local_frame(
+        session_of(tables),
+        [(place, None, 0) for place in range(len(columns))],
+        "place int, value long, weight long",
+    )
+    profiles = (
+        stack(each.toDF(*every_column.columns) for each in [every_column, *values])
+        .groupBy("place", "value")
         .agg(*named(weight="sum(weight)"))
-        .groupBy("table_name", "column_name")
+        .groupBy("place")
         .agg(
             *named(
                 row_count=total("weight"),
-                null_count=total("weight", where=is_null),
-                distinct_count=f"count_if(NOT ({is_null}))",
-                min_id="min(id)",
-                max_id="max(id)",
-                min_time="min(time)",
-                max_time="max(time)",
-                profiled_at=timestamp(as_of),
+                null_count=total("weight", where="value IS NULL"),
+                distinct_count="count(value)",
+                least="min(value)",
+                greatest="max(value)",
             )
         )
     )
+    schema = "place int, table_name string, column_name string, is_id boolean"
+    return with_facts(profiles, columns, schema).select(
+        "table_name",
+        "column_name",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        *named(
+            min_id="IF(is_id, least, NULL)",
+            max_id="IF(is_id, greatest, NULL)",
+            min_time=from_epoch_micros("IF(is_id, NULL, least)"),
+            max_time=from_epoch_micros("IF(is_id, NULL, greatest)"),
+            profiled_at=timestamp(as_of),
+        ),
+    )
 
 
 def sketch_columns(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
@@ -105,7 +128,7 @@ def sketch_columns(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame
     for name, rows in tables.items():
         payloads = policy.payload_columns(name, rows)
         if columns := [column for column in rows.columns if column not in payloads]:
-            sketched[name] = _per_column(rows, {each: measures(quoted(each)) for each in columns})
+            sketched[name] = _per_column(rows, columns, measures)
     return stack_tables(sketched)
 
 
@@ -127,11 +150,13 @@ def payload_percentiles(
     sketched = {}
     for name, rows in tables.items():
         if columns := policy.payload_columns(name, rows):
-            sketched[name] = _per_column(rows, {each: measures(quoted(each)) for each in columns})
+            sketched[name] = _per_column(rows, columns, measures)
     return stack_tables(sketched)
 
 
-def heavy_parents(tables: Mapping[str, DataFrame], policy: Policy, share: float = 0.01) -> DataFrame:
+def heavy_parents(
+    tables: Mapping[str, DataFrame], policy: Policy, share: float = 0.01
+) -> DataFrame:
     """The parent keys that own at least ``share`` of the rows referring through a link.
 
     A frequent-items sketch names at most ``2 / share`` candidates and misses no heavy key. A second
@@ -143,8 +168,8 @@ def heavy_parents(tables: Mapping[str, DataFrame], policy: Policy, share: float
     wanted, whole = Fraction(str(share)).as_integer_ratio()
     tagged = []
     for link in policy.links:
-        key = ", ".join(map(quoted, link.child_columns))
-        keys = tables[link.child].where(all_present(link.child_columns)).selectExpr(f"({key}) AS id")
+        key = f"({', '.join(map(quoted, link.child_columns))}) AS id"
+        keys = tables[link.child].where(all_present(link.child_columns)).selectExpr(key)
         candidates = keys.freqItems(["id"], share / 2).selectExpr("explode(id_freqItems) AS hit")
         tagged.append(
             keys.join(F.broadcast(candidates), F.expr("id = hit"), "left").selectExpr(
@@ -166,11 +191,13 @@ def heavy_parents(tables: Mapping[str, DataFrame], policy: Policy, share: float
     )
 
 
-def latest_profiles(statistics: DataFrame) -> DataFrame:
-    """A history of ``profile_tables`` results as the input that ``stale_profiles`` takes."""
-    return statistics.groupBy(*named(qualified_name="table_name")).agg(
+def latest_profiles(statistics: DataFrame, names: Iterable[str]) -> DataFrame:
+    """From a history of ``profile_tables`` results, the input of ``stale_profiles`` for tables."""
+    latest = statistics.groupBy(*named(qualified_name="table_name")).agg(
         *named(num_rows="max_by(row_count, profiled_at)", last_analyzed="max(profiled_at)")
     )
+    wanted = local_frame(statistics.sparkSession, zip(names), "qualified_name string")
+    return wanted.join(latest, "qualified_name", "left")
 
 
 def stale_profiles(profiles: DataFrame, as_of: date, days: int = 30) -> DataFrame:

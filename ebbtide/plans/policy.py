@@ -162,6 +162,9 @@ class Policy:
         for table in self.roots:
             if self.links_into(table.name):
                 raise PolicyError(f"{table.name} cannot expire both by date and through a key")
+        for link in self.links:
+            if link.kind is LinkKind.LAST_REFERRER and len(self.links_into(link.parent)) > 1:
+                raise PolicyError(f"{link} cannot protect rows that also expire by another key")
 
     @classmethod
     def from_dict(cls, data: Mapping[str, Any]) -> Policy:

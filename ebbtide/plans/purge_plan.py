@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.values import logical_bytes
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.payloads import clear_payloads
-from ebbtide.plans.policy import Policy, PolicyError
+from ebbtide.plans.policy import Link, Policy, PolicyError
 from ebbtide.plans.settings import Action, PurgeSettings
 
 
@@ -19,16 +19,31 @@ class UnitPlan:
     """What a run does to one unit.
 
     Attributes:
-        cascade: the expired rows of the tables that can be purged.
-        missing: tables of the unit that do not exist.
-        skipped: tables that exist but cannot be purged without a missing one.
+        policy: the unit's part of the policy.
+        tables: those of its tables that exist.
+        cascade: the expired rows of those that can be purged.
     """
 
     name: str
     action: Action
+    policy: Policy
+    tables: Mapping[str, DataFrame]
     cascade: Cascade
-    missing: tuple[str, ...]
-    skipped: tuple[str, ...]
+
+    @property
+    def missing(self) -> list[str]:
+        return [name for name in self.policy.names if name not in self.tables]
+
+    @property
+    def skipped(self) -> list[str]:
+        """The tables that exist but cannot be purged; see ``Policy.reachable``."""
+        return [name for name in self.tables if name not in self.cascade.tables]
+
+    @property
+    def links(self) -> list[Link]:
+        """The foreign keys that a deletion could break, those of skipped tables included."""
+        installed = self.policy.only(self.tables)
+        return [link for link in installed.links if link.parent in self.cascade.tables]
 
     @property
     def gaps(self) -> str:
@@ -52,9 +67,9 @@ class UnitPlan:
             return expired
         return expired.where(f"{logical_bytes(expired.schema[c] for c in self.payloads(name))} > 0")
 
-    def result(self, name: str, rows: DataFrame | None = None) -> DataFrame:
-        """What the action leaves of a table, or of some ``rows`` of it."""
-        split = self.cascade.split(name, rows)
+    def result(self, name: str) -> DataFrame:
+        """What the action leaves of a table."""
+        split = self.cascade.split(name)
         if self.action is Action.DELETE:
             return split.retained
         return clear_payloads(split, self.payloads(name))
@@ -82,9 +97,6 @@ def plan_purge(
     ``Cascade``.
     """
     actions = settings.actions(policy)
-    if settings.protect_shared:
-        policy = policy.protecting_shared()
-
     units = []
     for name in policy.units:
         unit = policy.for_units(name)
@@ -93,14 +105,9 @@ def plan_purge(
         action = actions[unit.names[0]]
         if action is Action.KEEP:
             continue
-        if settings.require_all_tables:
-            unit.check(tables)
-        present = [table for table in unit.names if table in tables]
-        reachable = unit.reachable(present)
-        if settings.purge_childless:
-            reachable = reachable.including_childless()
-        cascade = Cascade.by_age(tables, reachable, settings.cutoff, settings.batch_size, pin_keys)
-        missing = tuple(table for table in unit.names if table not in present)
-        skipped = tuple(table for table in present if table not in reachable.names)
-        units.append(UnitPlan(name, action, cascade, missing, skipped))
+        present = {table: tables[table] for table in unit.names if table in tables}
+        (unit if settings.require_all_tables else unit.only(present)).check(present)
+        reachable = settings.adjust(unit.reachable(present))
+        cascade = Cascade.by_age(present, reachable, settings.cutoff, settings.batch_size, pin_keys)
+        units.append(UnitPlan(name, action, unit, present, cascade))
     return PurgePlan(tables, tuple(units))

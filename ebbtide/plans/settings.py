@@ -147,6 +147,11 @@ class PurgeSettings:
             raise SettingsError(f"unknown module {', '.join(sorted(unknown))}; choose from {known}")
         return {table.name: self._action(table.module, policy) for table in policy.tables}
 
+    def adjust(self, policy: Policy) -> Policy:
+        """The policy with the rules that these settings override."""
+        policy = policy.protecting_shared() if self.protect_shared else policy
+        return policy.including_childless() if self.purge_childless else policy
+
     def selected(self, policy: Policy) -> list[str]:
         """The tables that the run deletes from or clears."""
         return [name for name, action in self.actions(policy).items() if action is not Action.KEEP]

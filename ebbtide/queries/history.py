@@ -134,7 +134,8 @@ WITH starts AS (
     FROM purge_log WHERE operation = 'RUN_START'
     QUALIFY row_number() OVER (PARTITION BY run_id {_NEWEST}) = 1),
 recent AS (
-    SELECT run_id, (row_number() OVER ({_NEWEST}))::INT AS recency FROM starts QUALIFY recency <= 10)
+    SELECT run_id, (row_number() OVER ({_NEWEST}))::INT AS recency
+    FROM starts QUALIFY recency <= 10)
 SELECT run_id, recency, min(log_timestamp) AS started_at, max(log_timestamp) AS finished_at,
        {sql.rounded("coalesce(sum(elapsed_seconds), 0) * 1000", "60000", 1)} AS total_minutes,
        {sql.total("rows_affected", "operation = 'DELETE'")} AS rows_deleted,

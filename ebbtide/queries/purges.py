@@ -100,7 +100,7 @@ FROM expiry"""
 
 
 def purge_selected_modules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unattended purge of two modules at 90 days, with settings as an operator would type them."""
+    """An unattended purge of two modules at 90 days, with settings as a person would type them."""
     settings = PurgeSettings.load(
         as_of="2025-07-01", retention_days="90", depth=" logs, Bank_Statements", mode="full"
     )

@@ -241,8 +241,8 @@ segments AS (
     SELECT run_id, owner, segment_name, segment_type, sum(size_bytes)::BIGINT AS size_bytes
     FROM last_capture GROUP BY ALL)
 SELECT run_id,
-       (row_number() OVER (PARTITION BY run_id
-           ORDER BY size_bytes DESC, owner, segment_name, segment_type NULLS LAST))::INT AS size_rank,
+       (row_number() OVER (PARTITION BY run_id ORDER BY size_bytes DESC,
+                           owner, segment_name, segment_type NULLS LAST))::INT AS size_rank,
        owner, segment_name, segment_type, size_bytes
 FROM segments QUALIFY size_rank <= 20"""
 

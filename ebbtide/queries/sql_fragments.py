@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # For each table: its 8-byte columns, its other text columns, and its payload columns.
 _COLUMNS = {
-    "bulk_payment": ("bulk_payment_id value_date created_at", "company_code payment_type status", ""),
+    "bulk_payment": (
+        "bulk_payment_id value_date created_at",
+        "company_code payment_type status",
+        "",
+    ),
     "payment": (
         "payment_id bulk_payment_id amount created_at",
         "payment_ref beneficiary_name currency",
@@ -12,10 +18,18 @@ _COLUMNS = {
     ),
     "payment_audit": ("bulk_payment_id payment_id audit_date", "audit_action user_login", "detail"),
     "file_integration": ("integration_date", "file_name channel status", "content signature"),
-    "audit_trail": ("audit_id audit_timestamp audit_archive_id", "user_login entity_type", "detail"),
+    "audit_trail": (
+        "audit_id audit_timestamp audit_archive_id",
+        "user_login entity_type",
+        "detail",
+    ),
     "audit_archive": ("audit_archive_id archived_at", "", "content"),
     "spec_trt_log": ("dtlog", "job_name severity", "detail"),
-    "file_dispatching": ("file_dispatching_id date_reception", "bank_code file_name", "file_content"),
+    "file_dispatching": (
+        "file_dispatching_id date_reception",
+        "bank_code file_name",
+        "file_content",
+    ),
     "directory_dispatching": (
         "directory_dispatching_id file_dispatching_id",
         "directory_name",
@@ -64,7 +78,7 @@ KEYS_AND_DATES = tuple(
 )
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 
 
@@ -76,6 +90,10 @@ def _lengths(columns: str) -> str:
     return " + ".join(["0", *(f"coalesce({length_of(each)}, 0)" for each in columns.split())])
 
 
+def _cells(columns: str) -> str:
+    return " + ".join(["0", *(f"({each} IS NOT NULL)::INT" for each in columns.split())])
+
+
 def row_bytes(table: str) -> str:
     fixed, texts, payloads = _COLUMNS[table]
     eights = " + ".join(f"if({column} IS NULL, 0, 8)" for column in fixed.split())
@@ -133,8 +151,8 @@ _EXPIRY_RULES = {
 def expiry_ctes(cutoffs: str = "SELECT TIMESTAMP '2025-06-01' AS cutoff") -> str:
     """Judge every row under each cutoff.
 
-    ``judged_<table>`` adds ``cutoff`` and ``expired`` to a table's rows, and ``expiry`` sums them up
-    per cutoff and table.
+    ``judged_<table>`` adds ``cutoff`` and ``expired`` to a table's rows, and ``expiry`` sums them
+    up per cutoff and table.
     """
     judged = (
         f"""judged_{table} AS (
@@ -143,8 +161,7 @@ def expiry_ctes(cutoffs: str = "SELECT TIMESTAMP '2025-06-01' AS cutoff") -> str
     )
     all_rows = union_all(
         f"""SELECT '{table}' AS table_name, cutoff, expired, {row_bytes(table)} AS bytes,
-                   {_lengths(_COLUMNS[table][2])} AS payload,
-                   0 {"".join(f"+ ({c} IS NOT NULL)::INT" for t, c in PAYLOADS if t == table)} AS cells
+                   {_lengths(_COLUMNS[table][2])} AS payload, {_cells(_COLUMNS[table][2])} AS cells
             FROM judged_{table}"""
         for table in PLACES
     )

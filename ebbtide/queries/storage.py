@@ -15,10 +15,11 @@ from ebbtide.jobs.purge import run_purge
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.operators.file_map import file_layout, folder_layout
 from ebbtide.operators.frames import local_frame, stack_tables, with_facts
-from ebbtide.operators.sizing import footprints, table_sizes
+from ebbtide.operators.sizing import table_sizes
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
 from ebbtide.queries.extract import CUTOFF, SETTINGS, new_warehouse, read_tables
+from ebbtide.sources.footprint import data_files
 from ebbtide.sources.layout import NULL_PART, PartsBy
 from ebbtide.sources.store import part_name
 
@@ -84,9 +85,10 @@ def remove_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "table_name string, folder string, size_bytes long, erased boolean",
     )
     return (
-        footprints(warehouse.read(CORE_POLICY.names))
+        table_sizes(warehouse.read(CORE_POLICY.names), CORE_POLICY)
+        .select("table_name", "row_count")
         .join(folders, "table_name", "left")
-        .groupBy("table_name", "row_count", "file_bytes")
+        .groupBy("table_name", "row_count")
         .agg(
             *named(
                 folders_erased="count_if(erased)",
@@ -120,11 +122,13 @@ def layout_for_purge(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "value")
         .count()
         .groupBy("table_name")
-        .agg(*named(value_groups="count(*)", largest_group_rows="max(count)"))
+        .agg(
+            *named(row_count="sum(count)", value_groups="count(*)", largest_group_rows="max(count)")
+        )
     )
-    shown = "table_name", "layout_column", "row_count", *groups.columns[1:], "files"
-    measured = footprints(stored).join(groups, "table_name", "left").fillna(0)
-    return measured.join(laid_out, "table_name").select(*shown)
+    files = [(name, data_files(rows)[0]) for name, rows in stored.items()]
+    measured = laid_out.drop("outcome").join(groups, "table_name", "left").fillna(0)
+    return with_facts(measured, files, "table_name string, files long")
 
 
 _LAYOUT_COLUMNS = {

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every adaptive re-plan renders the plan as text, even with the web page off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles several stages for each table, far more than the default cache holds.

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ebbtide.functions.expressions import quoted
-from ebbtide.operators.frames import local_frame
 from ebbtide.sources.files import Location, OwnFolder
 from ebbtide.sources.layout import Layout
 
@@ -110,8 +109,6 @@ class TableStore(Mapping[str, DataFrame]):
         """The rows of a version, published or not. Given ``parts``, no other folder is opened."""
         schema = StructType.fromJson(version.schema)
         folders = version.folders if parts is None else version.folders_of(parts)
-        if not folders:
-            return local_frame(self.spark, [], schema)
         data = self._data(version.table)
         return self.spark.read.schema(schema).parquet(*((data / name).uri for name in folders))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.concurrency import run_together
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.expiry import Split
 from ebbtide.operators.frames import local_frame
 from ebbtide.sources.store import KEPT_STREAM_VERSIONS, TableStore, Version
 from ebbtide.streaming.sources import checkpointed
@@ -34,36 +34,34 @@ class LateRowFilter:
         return writer.foreachBatch(self.apply).start()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        split = self._cascade.split(self._table, batch)
-        run_together(
-            self._store.spark,
-            lambda: self._append(split.retained, batch_id),
-            lambda: self._count(split, batch_id),
-        )
+        base = self._store.current(self._table)
+        if not _is_new(base, batch_id):
+            return
+        added = self._store.stage(base, self._cascade.split(self._table, batch).retained)
+        self._count(batch, self._store.read(added), batch_id)
+        grown = replace(added, folders=base.folders + added.folders)
+        self._store.publish(grown.noting(**{_BATCH_NOTE: batch_id}))
 
     def tally(self) -> DataFrame:
         """``kept_rows`` and ``dropped_rows`` so far, per ``day``."""
         nothing = local_frame(self._store.spark, [], "day date, kept_rows long, dropped_rows long")
         return self._state.get("tally", nothing)
 
-    def _append(self, kept: DataFrame, batch_id: int) -> None:
-        base = self._store.current(self._table)
-        if _is_new(base, batch_id):
-            grown = self._store.stage(base, kept, keep=base.folders)
-            self._store.publish(grown.noting(**{_BATCH_NOTE: batch_id}))
-
-    def _count(self, split: Split, batch_id: int) -> None:
+    def _count(self, arrived: DataFrame, kept: DataFrame, batch_id: int) -> None:
+        """Add a batch to the tally. What was dropped is what arrived less what was written."""
         base = self._state.current("tally")
-        if _is_new(base, batch_id):
-            verdicts = split.rows.selectExpr(
-                f"CAST({quoted(self._day_column)} AS DATE) AS day",
-                f"IF({split.is_expired}, 0L, 1L) AS kept_rows",
-                f"IF({split.is_expired}, 1L, 0L) AS dropped_rows",
-            )
-            sums = named(kept_rows="sum(kept_rows)", dropped_rows="sum(dropped_rows)")
-            days = verdicts.unionByName(self.tally()).groupBy("day").agg(*sums)
-            self._state.publish(self._state.stage(base, days).noting(**{_BATCH_NOTE: batch_id}))
-            self._state.remove_superseded(KEPT_STREAM_VERSIONS)
+        if not _is_new(base, batch_id):
+            return
+        day = f"CAST({quoted(self._day_column)} AS DATE)"
+        days = (
+            self.tally()
+            .union(arrived.selectExpr(day, "0L", "1L"))
+            .union(kept.selectExpr(day, "1L", "-1L"))
+            .groupBy("day")
+            .agg(*named(kept_rows="sum(kept_rows)", dropped_rows="sum(dropped_rows)"))
+        )
+        self._state.publish(self._state.stage(base, days).noting(**{_BATCH_NOTE: batch_id}))
+        self._state.remove_superseded(KEPT_STREAM_VERSIONS)
 
 
 def _is_new(version: Version, batch_id: int) -> bool:

@@ -25,10 +25,28 @@ from ebbtide.streaming import views
 from ebbtide.streaming.sources import checkpointed
 
 
-class EventFeed:
+class Monitor(ABC):
+    """A live view of the run log. ``recency`` is the column that tells its newest rows."""
+
+    name: ClassVar[str]
+    recency: ClassVar[str]
+
+    @abstractmethod
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log events."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The view as it stands."""
+
+    def newest_first(self) -> DataFrame:
+        return self.read().orderBy(self.recency, ascending=False)
+
+
+class EventFeed(Monitor):
     """Appends each new event once, classed for display, to a folder of Parquet files."""
 
-    name = "event_feed"
+    name, recency = "events", "log_id"
 
     def __init__(
         self, root: Location, since: datetime | None = None, run_id: str | None = None
@@ -47,14 +65,13 @@ class EventFeed:
         return spark.read.schema(nothing.schema).parquet(data.uri) if data.exists() else nothing
 
 
-class TableMonitor(ABC):
+class TableMonitor(Monitor):
     """Upserts the rows that each micro-batch changes.
 
     The batch's id is published together with its rows, so a batch that is replayed after a stop is
     recognised and skipped.
     """
 
-    name: ClassVar[str]
     key: ClassVar[tuple[str, ...]] = ("run_id",)
     output_mode: ClassVar[str] = "append"
 
@@ -68,6 +85,8 @@ class TableMonitor(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.current().notes.get("batch_id", -1) >= batch_id:
+            # Spark saves the state of a streaming aggregate only when its output is consumed.
+            batch.write.format("noop").mode("append").save()
             return
         with temporary_pins():
             self.table.upsert(pin(self.changes(batch), self._root.spark), batch_id=batch_id)
@@ -94,7 +113,7 @@ class TableMonitor(ABC):
 class ProgressBoard(TableMonitor):
     """Rows so far, errors, last batch and last activity for each run and module."""
 
-    name = "progress"
+    name, recency = "progress", "last_activity"
     key = ("run_id", "module")
     output_mode = "update"
 
@@ -114,7 +133,7 @@ class RunStates(_IdleMonitor):
     The table itself is the state, so a run that has timed out comes back to life if it logs again.
     """
 
-    name = "run_states"
+    name, recency = "states", "last_activity"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return views.milestones(events)
@@ -136,7 +155,7 @@ class RunStates(_IdleMonitor):
 class ActivitySessions(_IdleMonitor):
     """Each run's working sessions. A late event that bridges two sessions merges them."""
 
-    name = "sessions"
+    name, recency = "sessions", "session_end"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.select("run_id", "log_timestamp", "status")
@@ -152,7 +171,7 @@ class ActivitySessions(_IdleMonitor):
 class PhaseTimings(TableMonitor):
     """Which reclaim phases are open, finished or abandoned, and how long the finished ones took."""
 
-    name = "phases"
+    name, recency = "phases", "log_id"
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(IS_PHASE_MARK).select(*PHASE_MARK_COLUMNS)
@@ -167,4 +186,7 @@ class PhaseTimings(TableMonitor):
         return starts.selectExpr("log_id", "run_id", "message AS phase", "state", "seconds")
 
 
-MONITORS = (EventFeed, ProgressBoard, RunStates, ActivitySessions, PhaseTimings)
+MONITORS = {
+    monitor.name: monitor
+    for monitor in (EventFeed, ProgressBoard, RunStates, ActivitySessions, PhaseTimings)
+}

@@ -11,7 +11,7 @@ from ebbtide.sources.run_log import LOG_SCHEMA
 
 
 def stream_files(source: Location, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The rows of a folder's files as they arrive, ``max_files`` at a time. A lone file works too."""
+    """The rows of one file, or of a folder's files as they arrive, ``max_files`` at a time."""
     reader = source.spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
