@@ -17,13 +17,16 @@ MAX_CONCURRENT_JOBS = 12
 
 
 def attempt_each(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> dict[Item, Future[Result]]:
     """Run ``action`` on every item and return the finished futures, failed ones included.
 
     The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return {
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
@@ -31,10 +34,14 @@ def attempt_each(
 
 
 def run_each(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> dict[Item, Result]:
     """Map every item to ``action(item)``; the first failure is raised once all have ended."""
-    return {item: done.result() for item, done in attempt_each(spark, action, items).items()}
+    attempts = attempt_each(spark, action, items, at_once)
+    return {item: attempt.result() for item, attempt in attempts.items()}
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -79,7 +79,7 @@ def retake_after_snapshot(
     if logical:
         sizes = dict(table_sizes(tables, policy).select("table_name", "size_bytes").collect())
     else:
-        sizes = {name: data_files(rows)[1] for name, rows in tables.items()}
+        sizes = {name: data_files(rows).size_bytes for name, rows in tables.items()}
     if not warehouse.snapshots.record(run_id, policy, Capture(AFTER, sizes)):
         raise RuntimeError(f"could not store the snapshot of run {run_id}")
     return Refresh(run_id, compare_snapshots(warehouse.snapshots.read(), policy, run_id))

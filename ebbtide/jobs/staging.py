@@ -6,15 +6,14 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from ebbtide.concurrency import run_each, run_together
-from ebbtide.functions.expressions import named, total
+from ebbtide.jobs.rewrite import Rewrite, write_retained
 from ebbtide.operators.integrity import check_written_purge
-from ebbtide.operators.payloads import clear_payloads
-from ebbtide.operators.preview import clearing_measures, payload_impact, preview
+from ebbtide.operators.preview import payload_impact, preview
 from ebbtide.plans.policy import LinkKind
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
@@ -136,12 +135,14 @@ def _count(unit: UnitPlan, store: TableStore) -> StagedUnit:
 
 def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) -> StagedUnit:
     spark, tables, clearing = store.spark, unit.cascade.tables, unit.action is Action.CLEAR
+
+    def write(name: str) -> Rewrite:
+        return write_retained(unit, bases[name], store)
+
     writes, before = run_together(
-        spark,
-        lambda: run_each(spark, lambda name: _write(unit, bases[name], store), unit.changed),
-        lambda: footprints(tables),
+        spark, lambda: run_each(spark, write, unit.changed), lambda: footprints(tables)
     )
-    written = {name: write.rows for name, write in writes.items()}
+    written = {name: each.rows for name, each in writes.items()}
     after, dangling = run_together(
         spark,
         lambda: before | footprints(written),
@@ -151,7 +152,8 @@ def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) ->
     reports = []
     for name in unit.cascade.policy.leaf_first():
         report = _compared(name, Outcome.PURGED, before[name], after[name])
-        if report.rows_deleted < 0 or (clearing and report.rows_deleted):
+        foreseen = 0 if clearing else writes[name].expired_rows
+        if report.rows_deleted < 0 or foreseen not in (None, report.rows_deleted):
             raise VerificationError(f"{name} went from {report.rows_before} to {report.rows_after}")
         if clearing:
             columns = writes[name].cleared if name in writes else []
@@ -159,45 +161,7 @@ def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) ->
             reports.append(replace(report, payload_cells=cells, cleared=columns))
         else:
             reports.append(replace(report, rows_expired=report.rows_deleted))
-    return StagedUnit(reports, {name: write.version for name, write in writes.items()}, dangling)
-
-
-class _Write(NamedTuple):
-    version: Version
-    rows: DataFrame
-    cleared: list[dict[str, Any]]
-
-
-def _write(unit: UnitPlan, base: Version, store: TableStore) -> _Write:
-    """Stage one table. If it is stored in parts, only those with a row to alter are rewritten.
-
-    A part that has expired entirely yields no rows, and so simply drops out of the table.
-    """
-    name, rows, keep = base.table, None, ()
-    if base.layout:
-        touched = base.layout.parts_of(unit.affected(name))
-        rows, keep = store.read(base, touched), base.folders_outside(touched)
-    split = unit.cascade.split(name, rows)
-    if unit.action is Action.DELETE:
-        version = store.stage(base, split.retained, keep)
-        return _Write(version, store.read(version), [])
-
-    # The payloads are measured as they pass, in the writing stage, whose tasks each count once.
-    measures = {column: clearing_measures(column) for column in unit.payloads(name)}
-    sums = {
-        f"{column} {kind}": total(sql, where=split.is_expired)
-        for column, kinds in measures.items()
-        for kind, sql in kinds.items()
-    }
-    seen = Observation()
-    watched = replace(split, rows=split.rows.observe(seen, *named(**sums)))
-    version = store.stage(base, clear_payloads(watched, list(measures)), keep)
-    found = seen.get
-    cleared = [
-        {"column_name": column, **{kind: found.get(f"{column} {kind}", 0) for kind in kinds}}
-        for column, kinds in measures.items()
-    ]
-    return _Write(version, store.read(version), cleared)
+    return StagedUnit(reports, {name: each.version for name, each in writes.items()}, dangling)
 
 
 def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:

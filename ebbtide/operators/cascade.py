@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.expiry import (
+    Rule,
     Split,
     cascade_any,
     childless_keys,
@@ -21,8 +22,6 @@ from ebbtide.operators.expiry import (
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
 
-Rule = Callable[[DataFrame], Split]
-
 
 class _KeySets:
     """Builds each key set once, however many tables and threads ask for it."""

@@ -9,7 +9,7 @@ A *key set* is a DataFrame with one row per non-null key: the key's columns, the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -35,6 +35,7 @@ class Split:
         is_retained: the complement, spelled out so that it can be pushed down to the files.
         mark: the mark of an expired row.
         paths: for a row that can expire through several keys, whether each of them applies.
+        key_sets: those that ``rows`` is joined to.
     """
 
     rows: DataFrame
@@ -43,6 +44,7 @@ class Split:
     is_retained: str
     mark: str
     paths: Sequence[str] = ()
+    key_sets: Sequence[DataFrame] = ()
 
     @property
     def expired(self) -> DataFrame:
@@ -67,6 +69,9 @@ class Split:
         return keys.where(f"{MARK} IS NOT NULL")
 
 
+Rule = Callable[[DataFrame], Split]
+
+
 def key_set(rows: DataFrame, key: Sequence[str], mark: str = "true") -> DataFrame:
     """The non-null values of ``key``, each once, with the least ``mark`` of the rows holding it."""
     return one_row_per(rows.where(all_present(key)), key, *named(**{MARK: f"min({mark})"}))
@@ -112,6 +117,7 @@ def cascade_any(rows: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[str
         is_retained=f"({' AND '.join(f'{mark} IS NULL' for mark in marks)})",
         mark=marks[0] if len(marks) == 1 else f"least({', '.join(marks)})",
         paths=paths,
+        key_sets=[keys for keys, _ in parents],
     )
 
 
@@ -147,6 +153,7 @@ def spare_childless(parents: Split, key: Sequence[str], childless: DataFrame) ->
         rows=parents.rows.where(safe).unionByName(reviewed, allowMissingColumns=True),
         is_expired=f"({doomed} AND _spared IS NULL)",
         is_retained=f"({safe} OR _spared IS NOT NULL)",
+        key_sets=[*parents.key_sets, childless],
     )
 
 

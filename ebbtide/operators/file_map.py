@@ -7,33 +7,33 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ebbtide.functions.expressions import named, quoted, total
+from ebbtide.functions.expressions import named, quoted, text, total
 from ebbtide.functions.values import logical_bytes
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.frames import stack_tables
-from ebbtide.plans.policy import Policy
+from ebbtide.operators.frames import stack_tables, with_facts
+from ebbtide.plans.policy import OTHER_MODULE, Policy
 
 
 def file_layout(tables: Mapping[str, DataFrame], policy: Policy, cutoff: date) -> DataFrame:
     """Per data file: its size, rows, date range, expired share and reclaimable logical bytes.
 
-    The tables must be read straight from files. Only a root has a date range.
+    The tables must be read straight from files. Only a root has a date range, and nothing expires
+    in a table outside the policy.
     """
     cascade = Cascade.by_age(tables, policy, cutoff)
+    date_columns = {root.name: quoted(root.date_column) for root in policy.roots}
     placed = {}
-    for table in policy.tables:
-        rows = cascade.tables[table.name]
+    for name, rows in tables.items():
         located = named(
             _path="_metadata.file_path",
             _file_bytes="_metadata.file_size",
             _bytes=logical_bytes(rows.schema),
         )
-        split = cascade.split(table.name, rows.select("*", *located))
-        dated = quoted(table.date_column) if table.date_column else "NULL"
-        placed[table.name] = split.rows.selectExpr(
+        split = cascade.split(name, rows.select("*", *located))
+        placed[name] = split.rows.selectExpr(
             "_path AS file_path",
             "_file_bytes AS file_bytes",
-            f"CAST({dated} AS TIMESTAMP_NTZ) AS dated",
+            f"CAST({date_columns.get(name, 'NULL')} AS TIMESTAMP_NTZ) AS dated",
             f"CASE WHEN {split.is_expired} THEN _bytes END AS expired_bytes",
         )
     return (
@@ -70,3 +70,27 @@ def folder_layout(files: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"row_number() OVER ({by_gain}) AS reclaim_rank")
     )
+
+
+def layout_summary(files: DataFrame, policy: Policy) -> DataFrame:
+    """``file_layout`` summed three ways: by owner, by module, and covered against uncovered."""
+    facts = [(name, policy.owner_of(name), policy.module_of(name)) for name in policy.names]
+    labels = (
+        f"'OWNER', coalesce(owner, {text(policy.owner)}),"
+        f" 'MODULE', coalesce(module, {text(OTHER_MODULE)}),"
+        " 'COVERAGE', IF(module IS NULL, 'UNCOVERED', 'COVERED')"
+    )
+    return (
+        with_facts(files, facts, "table_name string, owner string, module string")
+        .selectExpr("*", f"stack(3, {labels}) AS (dimension, label)")
+        .groupBy("dimension", "label")
+        .agg(
+            *named(
+                table_count="count(DISTINCT table_name)",
+                row_count=total("row_count"),
+                reclaimable_bytes=total("reclaimable_bytes"),
+                files="count(*)",
+                file_bytes=total("file_bytes"),
+            )
+        )
+    )

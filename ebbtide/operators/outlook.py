@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.expressions import named, quoted, total
 from ebbtide.functions.times import as_datetime, cutoff_for, month_label, month_start
 from ebbtide.functions.values import logical_bytes
-from ebbtide.operators.cascade import Cascade, Rule
-from ebbtide.operators.expiry import Split
+from ebbtide.operators.cascade import Cascade
+from ebbtide.operators.expiry import Rule, Split
 from ebbtide.operators.frames import local_frame, session_of, stack, stack_tables, with_facts
 from ebbtide.plans.policy import Policy, Table
 

@@ -17,6 +17,13 @@ from ebbtide.operators.skew import number_rows, one_row_per, running_total
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError
 from ebbtide.sources.scratch import pin
 
+# What clearing comes to: values that are not null, those that are not yet empty, and their bytes.
+CLEARING_MEASURES = {
+    "payload_cells": "IF({size} >= 0, 1L, 0L)",
+    "changed_cells": "IF({size} > 0, 1L, 0L)",
+    "bytes_freed": "coalesce({size}, 0L)",
+}
+
 
 def preview(cascade: Cascade) -> DataFrame:
     """Per table: total, expired and retained rows, and the non-null payloads of expired rows."""
@@ -34,18 +41,14 @@ def preview(cascade: Cascade) -> DataFrame:
 
 
 def clearing_measures(column: str) -> dict[str, str]:
-    """For clearing one payload value: whether it exists, whether it is not empty, and its size."""
+    """SQL for the ``CLEARING_MEASURES`` of one payload value."""
     size = f"octet_length({quoted(column)})"
-    return {
-        "payload_cells": f"IF({size} >= 0, 1L, 0L)",
-        "changed_cells": f"IF({size} > 0, 1L, 0L)",
-        "bytes_freed": f"coalesce({size}, 0L)",
-    }
+    return {kind: sql.format(size=size) for kind, sql in CLEARING_MEASURES.items()}
 
 
 def payload_impact(cascade: Cascade) -> DataFrame:
-    """Per table and payload column, the ``clearing_measures`` summed over the expired rows."""
-    kinds = list(clearing_measures(""))
+    """Per table and payload column, the ``CLEARING_MEASURES`` summed over the expired rows."""
+    kinds = list(CLEARING_MEASURES)
     expired, every_column = {}, []
     for name, rows in cascade.tables.items():
         measures, stacked = {}, []

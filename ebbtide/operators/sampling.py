@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from ebbtide.functions.expressions import quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.expiry import Split, cascade_any
 from ebbtide.operators.frames import session_of, sum_by_table, with_facts
+from ebbtide.operators.positions import has_positions
 from ebbtide.plans.policy import LinkKind, Policy
 from ebbtide.sources.scratch import pin
 
@@ -28,12 +28,10 @@ def _with_ticket(rows: DataFrame, seed: int) -> DataFrame:
     For Parquet tables it is drawn from the row's place in its file, so the sample does not change
     with the way that the scan is split into tasks.
     """
-    try:
-        source = rows.metadataColumn("_metadata")
-        drawn = F.xxhash64(F.lit(seed), source.file_name, source.file_size, source.row_index)
-        return rows.withColumn("_ticket", F.shiftrightunsigned(drawn, 11) / 2.0**53)
-    except AnalysisException:
+    if not has_positions(rows):
         return rows.withColumn("_ticket", F.rand(seed))
+    drawn = f"xxhash64({seed}, _metadata.file_name, _metadata.file_size, _metadata.row_index)"
+    return rows.selectExpr("*", f"shiftrightunsigned({drawn}, 11) / pow(2, 53) AS _ticket")
 
 
 def sample_rows(rows: DataFrame, size: int, total_rows: int, seed: int) -> DataFrame:

@@ -17,6 +17,7 @@ from ebbtide.sources.warehouse import Warehouse
 AS_OF = datetime(2025, 7, 1)
 SETTINGS = PurgeSettings(as_of=AS_OF)
 CUTOFF = SETTINGS.cutoff
+AUDITED_TABLES = [*CORE_POLICY.names, "purge_log", "space_snapshot"]
 PAYLOAD_TABLES = [name for name in CORE_POLICY.names if name not in ("bulk_payment", "payment")]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.operators import outlook, preview
+from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.sampling import sampled_expiry
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
@@ -123,6 +124,19 @@ SELECT module, total_bytes, max(r) FILTER (2 * freed >= total_bytes) AS retentio
 FROM tried GROUP BY module, total_bytes"""
 
 
+def payload_clearing_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact cells and bytes that clearing payloads would empty, per column."""
+    return preview.payload_impact(Cascade.by_age(read_tables(spark, data_dir), CORE_POLICY, CUTOFF))
+
+
+PAYLOAD_CLEARING_PREVIEW_SQL = f"WITH {sql.EXPIRY_CTES}\n" + sql.union_all(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(size) AS payload_cells,
+               count(*) FILTER (size > 0) AS changed_cells, {sql.total("size")} AS bytes_freed
+        FROM (SELECT {sql.length_of(column)} AS size FROM judged_{table} WHERE expired)"""
+    for table, column in sql.PAYLOADS
+)
+
+
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expired bulk payments in batches of 1,000, with the dependent rows that each takes along."""
     tables = read_tables(spark, data_dir, _PAYMENTS.names)

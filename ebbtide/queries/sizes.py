@@ -14,6 +14,7 @@ from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
 from ebbtide.queries.extract import (
     AS_OF,
+    AUDITED_TABLES,
     CUTOFF,
     PAYLOAD_TABLES,
     new_warehouse,
@@ -28,8 +29,7 @@ _MB = "1048576"
 
 
 def _all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = [*CORE_POLICY.names, "purge_log", "space_snapshot"]
-    return sizing.table_sizes(read_tables(spark, data_dir, names), CORE_POLICY)
+    return sizing.table_sizes(read_tables(spark, data_dir, AUDITED_TABLES), CORE_POLICY)
 
 
 def module_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

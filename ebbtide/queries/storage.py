@@ -13,12 +13,12 @@ from ebbtide.jobs.layout import cluster_for_purge, purge_column
 from ebbtide.jobs.maintenance import run_maintenance
 from ebbtide.jobs.purge import run_purge
 from ebbtide.jobs.reclaim import reclaim
-from ebbtide.operators.file_map import file_layout, folder_layout
+from ebbtide.operators.file_map import file_layout, folder_layout, layout_summary
 from ebbtide.operators.frames import local_frame, stack_tables, with_facts
 from ebbtide.operators.sizing import table_sizes
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
-from ebbtide.queries.extract import CUTOFF, SETTINGS, new_warehouse, read_tables
+from ebbtide.queries.extract import AUDITED_TABLES, CUTOFF, SETTINGS, new_warehouse, read_tables
 from ebbtide.sources.footprint import data_files
 from ebbtide.sources.layout import NULL_PART, PartsBy
 from ebbtide.sources.store import part_name
@@ -126,7 +126,7 @@ def layout_for_purge(spark: SparkSession, data_dir: str) -> DataFrame:
             *named(row_count="sum(count)", value_groups="count(*)", largest_group_rows="max(count)")
         )
     )
-    files = [(name, data_files(rows)[0]) for name, rows in stored.items()]
+    files = [(name, data_files(rows).files) for name, rows in stored.items()]
     measured = laid_out.drop("outcome").join(groups, "table_name", "left").fillna(0)
     return with_facts(measured, files, "table_name string, files long")
 
@@ -156,9 +156,11 @@ def purge_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store two tables by month and purge them; show the months dropped, rewritten and kept."""
     policy = CORE_POLICY.for_units("TECH_LOGS", "FILE_INTEGRATION")
     warehouse = new_warehouse(spark, data_dir)
+    before = warehouse.read(policy.names)
     cluster_for_purge(warehouse, policy)
-    before, old = warehouse.open(policy.names)
+    old = {name: warehouse.visible(name) for name in policy.names}
     run_purge(warehouse, policy, replace(SETTINGS, retention_days=90)).require_success()
+    warehouse.store.remove_superseded()
     after, new = warehouse.open(policy.names)
 
     actions, counted = [], {}
@@ -227,3 +229,43 @@ weeks AS (
 SELECT *, (row_number() OVER (PARTITION BY table_name
               ORDER BY reclaimable_bytes DESC, week_start NULLS LAST))::INT AS reclaim_rank
 FROM weeks"""
+
+
+def file_storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's files by owner, module and coverage, with what a purge would free in them."""
+    tables = read_tables(spark, data_dir, AUDITED_TABLES)
+    return layout_summary(file_layout(tables, CORE_POLICY, CUTOFF), CORE_POLICY)
+
+
+RECLAIMABLE_GROUPS_SQL = f"""
+WITH {sql.EXPIRY_CTES}, {sql.SIZES_CTE}
+SELECT dimension, label, count(*) AS table_count, {sql.total("row_count")} AS row_count,
+       {sql.total("expired_bytes")} AS reclaimable_bytes
+FROM (SELECT *, unnest(['OWNER', 'MODULE', 'COVERAGE']) AS dimension,
+             unnest([if(table_name = 'spec_trt_log', 'OP', 'PAYAPP'), module,
+                     if(module = 'OTHER', 'UNCOVERED', 'COVERED')]) AS label
+      FROM sizes LEFT JOIN expiry USING (table_name, module) WHERE row_count > 0)
+GROUP BY dimension, label"""
+
+
+def purge_laid_out_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out all tables and purge them at a year; show how many files the purge could leave be."""
+    warehouse = new_warehouse(spark, data_dir)
+    cluster_for_purge(warehouse, CORE_POLICY)
+    old = {name: warehouse.visible(name) for name in CORE_POLICY.names}
+    result = run_purge(warehouse, CORE_POLICY, replace(SETTINGS, retention_days=365))
+
+    def files_of(name: str) -> tuple[str, int, int]:
+        new = warehouse.visible(name)
+        kept = replace(new, folders=tuple(set(new.folders) & set(old[name].folders)))
+        untouched, now = (data_files(warehouse.store.read(each)).files for each in (kept, new))
+        return name, untouched, now - untouched
+
+    report = result.require_success().tables().select("table_name", "rows_deleted", "rows_after")
+    schema = "table_name string, files_untouched long, files_written long"
+    return with_facts(report, map(files_of, CORE_POLICY.names), schema)
+
+
+YEAR_OLD_ROWS_SQL = f"""
+WITH {sql.expiry_ctes("SELECT TIMESTAMP '2024-07-01' AS cutoff")}
+SELECT table_name, expired_rows AS rows_deleted, retained_rows AS rows_after FROM expiry"""

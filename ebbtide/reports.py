@@ -69,13 +69,18 @@ class ReportInputs:
     def cascade(self) -> Cascade:
         return Cascade.by_age(self.tables, self.policy, self.cutoff, self.settings.batch_size)
 
+    @cached_property
+    def all_tables(self) -> dict[str, DataFrame]:
+        """Every table, whether or not the policy covers it."""
+        return self.warehouse.read(self.warehouse.tables)
+
     @property
     def sizes(self) -> DataFrame:
-        return sizing.table_sizes(self.warehouse.read(self.warehouse.tables), self.declared)
+        return sizing.table_sizes(self.all_tables, self.declared)
 
     @property
     def files(self) -> DataFrame:
-        return file_map.file_layout(self.tables, self.policy, self.cutoff)
+        return file_map.file_layout(self.all_tables, self.policy, self.cutoff)
 
     @property
     def log(self) -> DataFrame:
@@ -134,6 +139,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "coverage": lambda i: sizing.coverage_summary(i.sizes),
     "files": lambda i: i.files,
     "folders": lambda i: file_map.folder_layout(i.files),
+    "file-summary": lambda i: file_map.layout_summary(i.files, i.declared),
     "leftovers": _leftovers,
     # Columns and keys.
     "column-sketches": lambda i: statistics.sketch_columns(i.tables, i.declared),

@@ -13,6 +13,11 @@ from ebbtide.operators.frames import sum_by_table
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+class DataFiles(NamedTuple):
+    files: int
+    size_bytes: int
+
+
 class Footprint(NamedTuple):
     """A table that is not read from files has no files and no bytes."""
 
@@ -29,14 +34,14 @@ def footprints(tables: Mapping[str, DataFrame]) -> dict[str, Footprint]:
     return {name: Footprint(counts[name], *data_files(rows)) for name, rows in tables.items()}
 
 
-def data_files(rows: DataFrame) -> tuple[int, int]:
+def data_files(rows: DataFrame) -> DataFiles:
     """The number and total size of a table's files, from the listing made when it was opened."""
     files = len(rows._jdf.inputFiles())
     if not files:
-        return 0, 0
+        return DataFiles(0, 0)
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [int(scans.apply(place).computeStats().sizeInBytes()) for place in range(scans.size())]
     if max(sizes) < _UNKNOWN_SIZE:
-        return files, sum(sizes)
+        return DataFiles(files, sum(sizes))
     listed = rows.sparkSession.read.load(rows.inputFiles(), "binaryFile")
-    return files, listed.selectExpr("sum(length)").first()[0]
+    return DataFiles(files, listed.selectExpr("sum(length)").first()[0])

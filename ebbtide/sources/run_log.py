@@ -84,9 +84,10 @@ class RunLog:
         except Exception:
             logger.warning("could not append to the run log %s", self.folder, exc_info=True)
             return Delivery(written=False)
-        if delivered > accepted:
-            logger.warning("refused %d of %d events", delivered - accepted, delivered)
-        return Delivery(True, accepted, delivered - accepted)
+        refused = delivered - accepted
+        level = logging.WARNING if refused else logging.INFO
+        logger.log(level, "refused %d of %d delivered events", refused, delivered)
+        return Delivery(True, accepted, refused)
 
     def write(self, events: list[dict[str, Any]]) -> bool:
         """Add the few events that a job has just raised, and say whether that worked.

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +24,9 @@ class Warehouse:
     A table is read from ``source`` until a job first publishes it, and from the store after that,
     so each run starts where the one before it ended. The source is never changed.
 
+    The tables of a unit are published one after the other, but readers of the warehouse see them
+    change together, when the last one is published.
+
     Attributes:
         tables: the current state of every table, by name.
         records: the settings and progress of runs, from which a stopped one is finished.
@@ -47,35 +49,62 @@ class Warehouse:
 
     @property
     def tables(self) -> Mapping[str, DataFrame]:
-        return ChainMap(self.store, self.source)
+        return _CurrentTables(self)
+
+    def visible(self, name: str) -> Version:
+        """The table's latest version whose whole unit is published; number 0 means the source."""
+        version = self.store.current(name)
+        if self._is_settled(version):
+            return version
+        own_number = version.notes["published_with"][name]
+        return self.store.published(name, own_number - 1) or Version(name)
+
+    def rows_at(self, version: Version) -> DataFrame | None:
+        return self.store.read(version) if version.number else self.source.get(version.table)
 
     def open(self, names: Iterable[str]) -> tuple[dict[str, DataFrame], dict[str, Version]]:
         """Those of the named tables that exist, and the version that each was read at.
 
         A job stages its output on top of that version, so it cannot overwrite a later one.
         """
-
-        def open_one(name: str) -> tuple[DataFrame | None, Version]:
-            version = self.store.current(name)
-            return self.store.read(version) if version.number else self.source.get(name), version
-
-        opened = run_each(self.spark, open_one, names)
-        tables = {name: rows for name, (rows, _) in opened.items() if rows is not None}
-        return tables, {name: opened[name][1] for name in tables}
+        versions = run_each(self.spark, self.visible, names)
+        opened = run_each(self.spark, lambda name: self.rows_at(versions[name]), versions)
+        tables = {name: rows for name, rows in opened.items() if rows is not None}
+        return tables, {name: versions[name] for name in tables}
 
     def open_settled(self, names: Iterable[str]) -> tuple[dict[str, DataFrame], dict[str, Version]]:
-        """Like ``open``, but refuse tables of a unit that is only half published.
-
-        Planning from those would go wrong for good: parents whose children have already gone would
-        look childless, and so never expire.
-        """
+        """Like ``open``, for a job that will publish: it refuses a unit that is half published."""
         tables, versions = self.open(names)
-        for version in versions.values():
-            for partner, number in version.notes.get("published_with", {}).items():
-                if (versions.get(partner) or self.store.current(partner)).number < number:
-                    raise UnfinishedRun(f"resume run {version.notes['run_id']} first")
+        for name, version in versions.items():
+            later = self.store.published(name, version.number + 1)
+            if later and not self._is_settled(later):
+                raise UnfinishedRun(f"resume run {later.notes['run_id']} first")
         return tables, versions
 
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named tables that exist."""
         return self.open(names)[0]
+
+    def _is_settled(self, version: Version) -> bool:
+        in_order = list(version.notes.get("published_with", {}).items())
+        return not in_order or self.store.published(*in_order[-1]) is not None
+
+
+class _CurrentTables(Mapping[str, DataFrame]):
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._warehouse.store or name in self._warehouse.source
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._warehouse.rows_at(self._warehouse.visible(name))
+        if rows is None:
+            raise KeyError(name)
+        return rows
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(dict.fromkeys([*self._warehouse.source, *self._warehouse.store]))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)

@@ -27,6 +27,8 @@ PARTLY_STATED = {
     storage.remove_superseded_versions: storage.ERASED_VERSIONS_SQL,
     storage.layout_for_purge: storage.LAYOUT_GROUPS_SQL,
     storage.file_layout_map: storage.RECLAIMABLE_WEEKS_SQL,
+    storage.file_storage_summary: storage.RECLAIMABLE_GROUPS_SQL,
+    storage.purge_laid_out_tables: storage.YEAR_OLD_ROWS_SQL,
 }
 STATED = {
     query: getattr(module, f"{name.upper()}_SQL")
