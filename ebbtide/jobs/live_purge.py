@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.concurrency import run_each
-from ebbtide.functions.times import as_datetime
+from ebbtide.jobs.live_statements import guarded_change
 from ebbtide.jobs.purge import PurgeResult, log_operation
 from ebbtide.jobs.staging import Outcome, TableReport
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.preview import preview
-from ebbtide.plans.policy import Link, LinkKind, Policy
+from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
 from ebbtide.plans.settings import Action, PurgeSettings
 from ebbtide.sources.database import ROW_ID, Database
@@ -89,9 +90,18 @@ def purge_database(
         raise
     finally:
         journal.flush()
+    if not result.failed_units:
+        _discard(extracts)
     return result
 
 
+def _discard(extracts: TableStore) -> None:
+    """Empty the extracts, so that the keys of the purged rows do not outlive them."""
+    for version in map(extracts.current, extracts):
+        extracts.publish(replace(version, number=version.number + 1, folders=()))
+    extracts.remove_superseded()
+
+
 def _purge_unit(
     unit: UnitPlan,
     database: Database,
@@ -111,7 +121,7 @@ def _purge_unit(
         commits = changed = 0
         started = journal.elapsed
         if expired_rows and name in unit.changed and not settings.dry_run:
-            statement, parameters = _statement(unit, name, database.row_id, settings)
+            statement, parameters = guarded_change(unit, name, database, settings.cutoff)
             expired = unit.cascade.split(name).expired.select(ROW_ID)
             commits, changed = database.change_rows(expired, statement, parameters, rows_per_commit)
         journal.add(
@@ -135,48 +145,3 @@ def _purge_unit(
             )
         )
     return reports
-
-
-def _statement(
-    unit: UnitPlan, name: str, row_id: str, settings: PurgeSettings
-) -> tuple[str, list[object]]:
-    """The guarded change of one row, and its parameters apart from the row id."""
-    policy = unit.cascade.policy
-    guards = [_expires(policy, name, name)]
-    cutoffs = [as_datetime(settings.cutoff)] * guards[0].count("?")
-    if unit.action is Action.DELETE:
-        change, empties = f"DELETE FROM {name}", []
-        for link in unit.links:
-            if link.parent == name and not link.is_reversed:
-                children = f"SELECT 1 FROM {link.child} c WHERE {_on(link, 'c', name)}"
-                guards.append(f"NOT EXISTS ({children})")
-    else:
-        payloads, types = unit.payloads(name), dict(unit.cascade.tables[name].dtypes)
-        values = (f"{each} = CASE WHEN {each} IS NOT NULL THEN ? END" for each in payloads)
-        change = f"UPDATE {name} SET {', '.join(values)}"
-        empties = [b"" if types[each] == "binary" else "" for each in payloads]
-        guards.append(" OR ".join(f"LENGTH({each}) > 0" for each in payloads))
-    conditions = " AND ".join(f"({guard})" for guard in guards)
-    return f"{change} WHERE {conditions} AND {row_id} = ?", [*empties, *cutoffs]
-
-
-def _on(link: Link, child: str, parent: str) -> str:
-    pairs = zip(link.child_columns, link.parent_columns)
-    return " AND ".join(f"{child}.{column} = {parent}.{key}" for column, key in pairs)
-
-
-def _expires(policy: Policy, name: str, row: str, depth: int = 1) -> str:
-    """A condition that the row of table ``name``, known as ``row``, expires as things stand now."""
-    if dated_by := policy.table(name).date_column:
-        return f"{row}.{dated_by} < ?"
-    ways = []
-    for link in policy.links_into(name):
-        other = f"t{depth}"
-        matches = _on(link, other, row) if link.is_reversed else _on(link, row, other)
-        linked = f"SELECT 1 FROM {link.source} {other} WHERE {matches}"
-        expires = _expires(policy, link.source, other, depth + 1)
-        way = f"EXISTS ({linked} AND ({expires}))"
-        if link.kind is LinkKind.LAST_REFERRER:
-            way += f" AND NOT EXISTS ({linked} AND CASE WHEN {expires} THEN 0 ELSE 1 END = 1)"
-        ways.append(f"({way})")
-    return " OR ".join(ways)

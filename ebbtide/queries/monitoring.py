@@ -12,8 +12,8 @@ from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
 from ebbtide.queries.extract import CUTOFF, read_tables
 from ebbtide.sources.scratch import scratch_folder
-from ebbtide.sources.store import TableStore
 from ebbtide.sources.tables import FolderTables
+from ebbtide.sources.warehouse import Warehouse
 from ebbtide.streaming import monitors
 from ebbtide.streaming.late_rows import LateRowFilter
 from ebbtide.streaming.sources import stream_files, stream_log
@@ -122,7 +122,7 @@ def stream_late_children(spark: SparkSession, data_dir: str) -> DataFrame:
     policy = CORE_POLICY.for_units("PAYMENTS")
     tables = read_tables(spark, data_dir, policy.names)
     gate = LateRowFilter(
-        TableStore(scratch_folder(spark, "live")),
+        Warehouse(spark, scratch_folder(spark, "warehouse").uri),
         Cascade.by_age(tables, policy, CUTOFF, pin_keys=True),
         table="payment_audit",
         day_column="audit_date",

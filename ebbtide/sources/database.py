@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 ROW_ID = "_row_id"
 FETCH_ROWS = 10_000
@@ -23,8 +23,11 @@ class Database:
 
     Attributes:
         connect: opens a DB-API connection. It is pickled and called on the executors.
-        row_id: an indexed whole-number column, real or pseudo, that every table has and that tells
-            its rows apart. Work is divided by it, so a hot foreign key makes no large task.
+        row_id: an indexed column, real or pseudo, that every table has and that tells its rows
+            apart. Work is divided by it, so a hot foreign key makes no large task.
+        row_id_type: its Spark type.
+        split_by: SQL for a whole number to divide reading by, if the row id is not one.
+        table_names: the SQL names of tables that go by another, such as ``op.spec_trt_log``.
         placeholder: a statement parameter, in which ``{}`` stands for its place from 1.
         readers: the most connections that read one table at a time.
         writers: the most connections that change the database at a time.
@@ -32,21 +35,27 @@ class Database:
 
     connect: Callable[[], Any]
     row_id: str = "rowid"
+    row_id_type: DataType = LongType()
+    split_by: str | None = None
+    table_names: Mapping[str, str] = field(default_factory=dict)
     placeholder: str = "?"
     readers: int = 8
     writers: int = 4
 
+    def name_of(self, table: str) -> str:
+        return self.table_names.get(table, table)
+
     def read(self, spark: SparkSession, table: str, fields: Sequence[StructField]) -> DataFrame:
-        """Some columns of a table and ``ROW_ID``, read in parallel ranges of the row id."""
-        connect, row_id = self.connect, self.row_id
+        """Some columns of a table and ``ROW_ID``, read in parallel ranges."""
+        connect, split_by, table = self.connect, self.split_by or self.row_id, self.name_of(table)
         with closing(connect()) as connection, closing(connection.cursor()) as cursor:
-            cursor.execute(f"SELECT MIN({row_id}), MAX({row_id}) FROM {table}")
+            cursor.execute(f"SELECT MIN({split_by}), MAX({split_by}) FROM {table}")
             least, greatest = (int(bound or 0) for bound in cursor.fetchone())
         width = (greatest - least) // self.readers + 1
-        schema = StructType([StructField(ROW_ID, LongType()), *fields])
+        schema = StructType([StructField(ROW_ID, self.row_id_type), *fields])
         arrow_schema = to_arrow_schema(schema)
-        columns = ", ".join([row_id, *(field.name for field in fields)])
-        select = self._bound(f"SELECT {columns} FROM {table} WHERE {row_id} BETWEEN ? AND ?")
+        columns = ", ".join([self.row_id, *schema.names[1:]])
+        select = self._bound(f"SELECT {columns} FROM {table} WHERE {split_by} BETWEEN ? AND ?")
 
         def fetch(starts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:

@@ -47,8 +47,12 @@ class Layout:
         """Deal rows out to ``files`` writers of equal load, each taking neighbouring values.
 
         Rows with one and the same value are told apart by the input split that they came from, so
-        even a value that fills a third of the table is shared among many writers.
+        even a value that fills a third of the table is shared among many writers. A table
+        that would fit into one file just has its parts written side by side.
         """
+        if files == 1:
+            writers = rows.sparkSession.sparkContext.defaultParallelism
+            return rows.repartition(writers, F.expr(self.part))
         count = [files] if files else []
         order = [F.expr(self.part)] if self.by == PartsBy.HASH else []
         return (

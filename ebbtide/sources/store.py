@@ -156,7 +156,7 @@ class TableStore(Mapping[str, DataFrame]):
     def leftovers(self) -> list[Leftover]:
         """The folders, of this process or any other, that hold rows no current version has."""
         found = []
-        for table in self:
+        for table in self.root.names():
             used, data = set(self.current(table).folders), self._data(table)
             for name in data.names():
                 for folder in _unused(data / name, used):

@@ -75,12 +75,22 @@ class Warehouse:
     def open_settled(self, names: Iterable[str]) -> tuple[dict[str, DataFrame], dict[str, Version]]:
         """Like ``open``, for a job that will publish: it refuses a unit that is half published."""
         tables, versions = self.open(names)
-        for name, version in versions.items():
-            later = self.store.published(name, version.number + 1)
-            if later and not self._is_settled(later):
-                raise UnfinishedRun(f"resume run {later.notes['run_id']} first")
+        self.require_settled(versions)
         return tables, versions
 
+    def require_settled(self, names: Iterable[str]) -> None:
+        for version in run_each(self.spark, self.store.current, names).values():
+            if not self._is_settled(version):
+                raise UnfinishedRun(f"resume run {version.notes['run_id']} first")
+
+    def adopt(self, name: str) -> Version:
+        """The table's version in the store, to add rows to. One still in the source is copied."""
+        base = self.store.current(name)
+        if not base.number and name in self.source:
+            base = self.store.stage(base, self.source[name])
+            self.store.publish(base)
+        return base
+
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named tables that exist."""
         return self.open(names)[0]

@@ -11,40 +11,43 @@ from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.frames import local_frame
 from ebbtide.sources.store import KEPT_STREAM_VERSIONS, TableStore, Version
+from ebbtide.sources.warehouse import Warehouse
 from ebbtide.streaming.sources import checkpointed
 
 _BATCH_NOTE = "arrivals_batch_id"
 
 
 class LateRowFilter:
-    """Appends arriving rows to a stored table, except those whose parents have already expired.
+    """Appends arriving rows to a table, except those whose parents have already expired.
 
     The expired keys are fixed by ``cascade``, which should pin them so that they are computed once.
     The table and the tally each publish a batch's id together with its rows, so a batch that is
-    replayed after a stop is added to neither twice.
+    replayed after a stop is added to neither twice. Pause the stream while a job rewrites the
+    table: whichever of the two publishes second fails, and loses nothing.
     """
 
-    def __init__(self, store: TableStore, cascade: Cascade, table: str, day_column: str) -> None:
-        self._store, self._cascade, self._table = store, cascade, table
+    def __init__(self, warehouse: Warehouse, cascade: Cascade, table: str, day_column: str) -> None:
+        self._warehouse, self._cascade, self._table = warehouse, cascade, table
         self._day_column = day_column
-        self._state = TableStore(store.root / table / "arrivals")
+        self._state = TableStore(warehouse.root / "arrivals" / table)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         writer = checkpointed(arrivals, self._state.root / "checkpoint", every)
         return writer.foreachBatch(self.apply).start()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        base = self._store.current(self._table)
+        self._warehouse.require_settled(self._cascade.tables)
+        store, base = self._warehouse.store, self._warehouse.adopt(self._table)
         if not _is_new(base, batch_id):
             return
-        added = self._store.stage(base, self._cascade.split(self._table, batch).retained)
-        self._count(batch, self._store.read(added), batch_id)
+        added = store.stage(base, self._cascade.split(self._table, batch).retained)
+        self._count(batch, store.read(added), batch_id)
         grown = replace(added, folders=base.folders + added.folders)
-        self._store.publish(grown.noting(**{_BATCH_NOTE: batch_id}))
+        store.publish(grown.noting(**{_BATCH_NOTE: batch_id}))
 
     def tally(self) -> DataFrame:
         """``kept_rows`` and ``dropped_rows`` so far, per ``day``."""
-        nothing = local_frame(self._store.spark, [], "day date, kept_rows long, dropped_rows long")
+        nothing = local_frame(self._state.spark, [], "day date, kept_rows long, dropped_rows long")
         return self._state.get("tally", nothing)
 
     def _count(self, arrived: DataFrame, kept: DataFrame, batch_id: int) -> None:

@@ -9,12 +9,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StringType
 
 from ebbtide import CORE_POLICY, PurgeSettings, plan_purge
 from ebbtide.jobs.live_purge import purge_database
 from ebbtide.sources.database import Database
 from tests.extracts import NEW
-from tests.support import bag
+from tests.support import bag, data_files
 
 SETTINGS = PurgeSettings(date(2025, 7, 1))
 STATEMENTS = CORE_POLICY.for_units("BANK_STATEMENTS")
@@ -54,7 +55,7 @@ def database(tables, tmp_path):
 def purge(warehouse, database, tables):
     schemas = {name: rows.schema for name, rows in tables.items()}
 
-    def run(policy, settings=SETTINGS, **options):
+    def run(policy, settings=SETTINGS, database=database, **options):
         return purge_database(warehouse, database, schemas, policy, settings, 7, **options)
 
     return run
@@ -74,10 +75,25 @@ def test_the_database_ends_up_like_the_purged_tables(purge, database, warehouse,
     settings = replace(SETTINGS, **changes)
     purge(CORE_POLICY, settings).require_success()
     assert_holds(database, plan_purge(tables, CORE_POLICY, settings).results())
+    assert not data_files(warehouse.records)
     (lines,) = warehouse.log.read().where("table_name = 'op.spec_trt_log'").collect()
     assert int(lines.message.split()[0]) >= lines.rows_affected / 7 > 1
 
 
+def test_row_ids_may_be_text_and_tables_may_go_by_other_names(purge, database, tables):
+    execute(database, "ALTER TABLE directory_dispatching RENAME TO pieces")
+    unusual = replace(
+        database,
+        row_id="hex(rowid)",
+        row_id_type=StringType(),
+        split_by="rowid % 5",
+        table_names={"directory_dispatching": "main.pieces"},
+    )
+    purge(STATEMENTS, database=unusual).require_success()
+    execute(database, "ALTER TABLE pieces RENAME TO directory_dispatching")
+    assert_holds(database, plan_purge(tables, STATEMENTS, SETTINGS).results())
+
+
 def test_a_dry_run_changes_nothing(purge, database, tables):
     result = purge(STATEMENTS, replace(SETTINGS, dry_run=True))
     assert all(report.rows_expired for report in result.reports)

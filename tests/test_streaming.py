@@ -104,7 +104,7 @@ def test_late_rows_are_admitted_once_or_dropped(spark, warehouse, tables, awkwar
     cascade = Cascade.by_age(tables, CORE_POLICY, CUTOFF, pin_keys=True)
     inbox = Location(spark, str(tmp_path / "inbox"))
     for number in deliveries(awkward_dir, "payment_audit", tmp_path / "inbox"):
-        gate = LateRowFilter(warehouse.store, cascade, "payment_audit", "audit_date")
+        gate = LateRowFilter(warehouse, cascade, "payment_audit", "audit_date")
         arrivals = stream_files(inbox, tables["payment_audit"].schema)
         if number == 1:
             gate.apply = failing_after(gate.apply)
@@ -113,6 +113,7 @@ def test_late_rows_are_admitted_once_or_dropped(spark, warehouse, tables, awkwar
         else:
             gate.start(arrivals).awaitTermination()
 
-    assert_same_rows(warehouse.store["payment_audit"], cascade.split("payment_audit").retained)
+    admitted = cascade.split("payment_audit").retained
+    assert_same_rows(warehouse.tables["payment_audit"], tables["payment_audit"].union(admitted))
     tally = gate.tally().withColumnRenamed("day", "audit_day")
     assert_matches_sql(tally, awkward_dir, monitoring.STREAM_LATE_CHILDREN_SQL)
