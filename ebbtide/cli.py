@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import pkgutil
 import sys
 import tomllib
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
@@ -14,22 +15,26 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.jobs.layout import cluster_for_purge
+from ebbtide.jobs.live_purge import ROWS_PER_COMMIT, purge_database
 from ebbtide.jobs.maintenance import retake_after_snapshot, run_maintenance
 from ebbtide.jobs.purge import PurgeResult, resume_purge, run_purge, unfinished_purges
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.jobs.recovery import recover_reclaim, unfinished_reclaims
 from ebbtide.jobs.statistics import gather_statistics
 from ebbtide.jobs.transcripts import export_transcript
+from ebbtide.operators.cascade import Cascade
 from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.plans.presets import CORE_POLICY, PAYMENTS_POLICY
 from ebbtide.plans.settings import PurgeSettings, SettingsError
 from ebbtide.reports import REPORTS, ReportInputs
 from ebbtide.session import build_session
+from ebbtide.sources.files import Location
 from ebbtide.sources.layout import PartsBy
 from ebbtide.sources.tables import CatalogTables, FolderTables
 from ebbtide.sources.warehouse import UnfinishedRun, Warehouse
+from ebbtide.streaming.late_rows import LateRowFilter
 from ebbtide.streaming.monitors import MONITORS
-from ebbtide.streaming.sources import stream_log
+from ebbtide.streaming.sources import stream_files, stream_log
 
 PRESETS = {"payments": PAYMENTS_POLICY, "core": CORE_POLICY}
 SUCCEEDED, FAILED, REFUSED = 0, 1, 2
@@ -52,13 +57,15 @@ class Invocation:
         counts = "rows_before", "rows_expired", "rows_deleted", "rows_after", "payload_cells"
         self.show(result.tables().select("unit", "table_name", "action", "outcome", *counts))
         self.show(result.summary())
-        if not result.settings.dry_run:
+        if any(report.file_bytes_before for report in result.reports):
             self.show(result.space_comparison().drop("run_id"))
         return not result.failed_units
 
 
 def _purge(call: Invocation) -> bool:
     """Delete or clear what has expired, and optionally compact what is left."""
+    if call.options.erase and not call.options.reclaim:
+        raise SettingsError("--erase needs --reclaim")
     if not call.options.reclaim:
         return call.show_purge(run_purge(call.warehouse, call.policy, call.settings))
     target, erase = call.options.target_file_bytes, call.options.erase
@@ -68,6 +75,21 @@ def _purge(call: Invocation) -> bool:
     return succeeded
 
 
+def _purge_database(call: Invocation) -> bool:
+    """Purge an operational database in place. The source only supplies the tables' schemas."""
+    options, tables = call.options, call.warehouse.read(call.policy.names)
+    result = purge_database(
+        call.warehouse,
+        pkgutil.resolve_name(options.connect),
+        {name: rows.schema for name, rows in tables.items()},
+        call.policy,
+        call.settings,
+        options.rows_per_commit,
+        options.run_id,
+    )
+    return call.show_purge(result)
+
+
 def _resume(call: Invocation) -> bool:
     """Finish a purge that stopped, or all that did. None of them may still be running."""
     run_ids = [call.options.run_id] if call.options.run_id else unfinished_purges(call.warehouse)
@@ -154,7 +176,21 @@ def _monitor(call: Invocation) -> bool:
     return True
 
 
-def _parser() -> ArgumentParser:
+def _filter_arrivals(call: Invocation) -> bool:
+    """Append a folder's arriving rows to a table, except those whose parents have expired."""
+    warehouse, options = call.warehouse, call.options
+    unit = call.policy.for_units(call.policy.table(options.table).unit)
+    tables = warehouse.read(unit.names)
+    policy = call.settings.adjust(unit.reachable(tables))
+    cascade = Cascade.by_age(tables, policy, call.settings.cutoff, pin_keys=True)
+    gate = LateRowFilter(warehouse, cascade, options.table, options.day_column)
+    arrivals = stream_files(Location(warehouse.spark, options.inbox), tables[options.table].schema)
+    gate.start(arrivals, options.every and f"{options.every} seconds").awaitTermination()
+    call.show(gate.tally().orderBy("day"))
+    return True
+
+
+def _common_options() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     where = common.add_argument_group("data")
     where.add_argument("--warehouse", required=True, help="folder of published tables and logs")
@@ -173,7 +209,11 @@ def _parser() -> ArgumentParser:
     what.add_argument("--batch-size", help="take only this many expired rows of each root")
     for switch in ("--dry-run", "--protect-shared", "--purge-childless", "--require-all-tables"):
         what.add_argument(switch, action=BooleanOptionalAction)
+    return common
 
+
+def _parser() -> ArgumentParser:
+    common = _common_options()
     parser = ArgumentParser("ebbtide", description="Data retention for related tables, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -199,11 +239,19 @@ def _parser() -> ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--output", help="new folder for the report as Parquet")
-    for on_runs in (command("resume", _resume), export, report):
-        on_runs.add_argument("--run-id", help="only this run")
+    live = command("purge-database", _purge_database)
+    live.add_argument("--connect", required=True, metavar="MODULE:NAME", help="a Database object")
+    live.add_argument("--rows-per-commit", type=int, default=ROWS_PER_COMMIT)
+    for on_runs in (command("resume", _resume), export, report, live):
+        on_runs.add_argument("--run-id", help="the run to finish or to report on")
     monitor = command("monitor", _monitor)
     monitor.add_argument("name", choices=MONITORS)
-    monitor.add_argument("--every", type=int, metavar="SECONDS")
+    arrivals = command("filter-arrivals", _filter_arrivals)
+    arrivals.add_argument("table")
+    arrivals.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    arrivals.add_argument("--day-column", required=True, help="date by which rows are tallied")
+    for streaming in (monitor, arrivals):
+        streaming.add_argument("--every", type=int, metavar="SECONDS", help="keep running")
     return parser
 
 

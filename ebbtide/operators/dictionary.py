@@ -1,17 +1,20 @@
 """Analyses of a data dictionary, for deciding what a policy should cover and in which order.
 
 The dictionary has a row per table: ``qualified_name``, ``owner``, ``table_name``, ``size_bytes``,
-a ``column_list`` of names and types, and ``foreign_keys`` that each name a ``parent``.
+a ``column_list`` of names and types, and ``foreign_keys`` that each name a ``parent``, with
+``child_cols`` and ``parent_cols``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, one_of, text, total
 from ebbtide.operators import graphs
 from ebbtide.operators.skew import one_row_per
-from ebbtide.plans.policy import Policy
+from ebbtide.plans.policy import Link, Policy
 from ebbtide.sources.scratch import pin
 
 # Column types that could date a table, and the prefixes of dropped and system-made tables.
@@ -29,6 +32,26 @@ def _key_graph(dictionary: DataFrame, *columns: str) -> tuple[DataFrame, DataFra
     return nodes.drop("parents"), edges
 
 
+def declared_links(dictionary: DataFrame, policy: Policy, names: Iterable[str]) -> list[Link]:
+    """The dictionary's foreign keys among some tables, as links for checking their rows.
+
+    The dictionary writes names in upper case, and the links have them in lower case.
+    """
+    at_hand = {policy.qualified(name).upper(): name for name in names}
+    keys = (
+        dictionary.where(one_of("qualified_name", at_hand))
+        .selectExpr("qualified_name", "inline(foreign_keys)")
+        .where(f"{one_of('parent', at_hand)} AND size(child_cols) > 0 AND size(parent_cols) > 0")
+        .selectExpr(
+            "qualified_name",
+            "parent",
+            *(f"transform({end}_cols, name -> lower(name))" for end in ("child", "parent")),
+        )
+    )
+    found = sorted(keys.distinct().collect())
+    return [Link(at_hand[child], at_hand[parent], *columns) for child, parent, *columns in found]
+
+
 def fk_coverage(dictionary: DataFrame, policy: Policy, max_depth: int = 10) -> DataFrame:
     """Class the tables of the policy's owners by whether a purge reaches them.
 

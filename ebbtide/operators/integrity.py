@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.expressions import named, quoted, text, total
 from ebbtide.functions.values import comparable, logical_bytes, row_checksum
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.frames import aggregate_rows, stack, stack_tables, sum_by_table
+from ebbtide.operators.frames import (
+    aggregate_rows,
+    local_frame,
+    session_of,
+    stack,
+    stack_tables,
+    sum_by_table,
+)
 from ebbtide.plans.policy import Link, Policy, Table
 
 
@@ -170,8 +177,14 @@ def stranded_rows(
     ``direct_rows`` point at a row that would be deleted. ``stranded_rows`` do so or point at a
     stranded row, at any depth.
     """
-    gaps = [link for link in links if link.child not in policy.names]
-    uncovered = list(dict.fromkeys(link.child for link in gaps))
+    attached = set(policy.names)
+    while further := {link.child for link in links if link.parent in attached} - attached:
+        attached |= further
+    uncovered = sorted(attached - set(policy.names))
+    if not uncovered:
+        schema = "table_name string, total_rows long, direct_rows long, stranded_rows long"
+        return local_frame(session_of(tables), [], schema)
+    gaps = [link for link in links if link.child in uncovered and link.parent in attached]
     everything = (*policy.tables, *(Table(name, "UNCOVERED") for name in uncovered))
     completed = replace(
         policy,

@@ -111,6 +111,16 @@ def _stale_statistics(inputs: ReportInputs) -> DataFrame:
     return statistics.stale_profiles(latest, inputs.as_of)
 
 
+def _stranded_rows(inputs: ReportInputs) -> DataFrame:
+    links = dictionary.declared_links(inputs.dictionary, inputs.declared, inputs.all_tables)
+    return integrity.stranded_rows(inputs.all_tables, inputs.policy, links, inputs.cutoff)
+
+
+def _logged_counts(inputs: ReportInputs) -> DataFrame:
+    totals = {root.unit: inputs.declared.qualified(root.name) for root in inputs.declared.roots}
+    return run_reports.check_logged_counts(inputs.log, totals)
+
+
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     # Before a purge.
     "preview": lambda i: preview.preview(i.cascade),
@@ -149,11 +159,15 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "foreign-keys": lambda i: integrity.check_foreign_keys(i.tables, i.installed.links),
     "unique-keys": lambda i: integrity.check_unique_keys(i.tables, i.installed),
     "purge-integrity": lambda i: integrity.check_planned_purge(i.cascade),
+    "changes": lambda i: integrity.reconcile(
+        {name: i.warehouse.source[name] for name in i.tables}, i.tables
+    ),
     # The data dictionary.
     "fk-coverage": lambda i: dictionary.fk_coverage(i.dictionary, i.declared),
     "fk-coverage-totals": lambda i: dictionary.coverage_totals(
         dictionary.fk_coverage(i.dictionary, i.declared)
     ),
+    "stranded-rows": _stranded_rows,
     "fk-cycles": lambda i: dictionary.fk_cycles(i.dictionary),
     "fk-groups": lambda i: dictionary.fk_table_groups(i.dictionary),
     "delete-order": lambda i: dictionary.delete_order(i.dictionary),
@@ -165,6 +179,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "latest-runs": lambda i: run_reports.latest_runs(i.log),
     "run-states": lambda i: views.run_states(i.log),
     "errors": lambda i: run_reports.error_events(i.log).orderBy("recency"),
+    "logged-counts": _logged_counts,
     "unit-durations": lambda i: run_reports.module_durations(i.log, i.declared.units),
     "phase-durations": lambda i: run_timeline.phase_durations(i.log),
     "reclaim-metrics": lambda i: run_reports.extract_space_metrics(i.log),

@@ -80,20 +80,24 @@ class Database:
 
         def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = (row_id for batch in batches for row_id in batch[0].to_pylist())
+            commits = changed = 0
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for chunk in batched(ids, rows_per_commit):
                     cursor.executemany(statement, [(*parameters, row_id) for row_id in chunk])
-                    changed = cursor.rowcount
+                    changed += cursor.rowcount
                     connection.commit()
-                    yield pa.record_batch({"changed": [changed]})
+                    commits += 1
+            yield pa.record_batch({"commits": [commits], "changed": [changed]})
 
-        commits = (
+        # The writers report directly, not through a shuffle whose loss would run them again.
+        writers = (
             row_ids.select(ROW_ID)
             .repartitionByRange(self.writers, ROW_ID)
             .sortWithinPartitions(ROW_ID)
-            .mapInArrow(change, "changed long")
+            .mapInArrow(change, "commits long, changed long")
+            .collect()
         )
-        return tuple(commits.selectExpr("count(*)", "coalesce(sum(changed), 0)").collect()[0])
+        return sum(each.commits for each in writers), sum(each.changed for each in writers)
 
     def _bound(self, statement: str) -> str:
         head, *pieces = statement.split("?")

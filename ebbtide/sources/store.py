@@ -10,6 +10,7 @@ one, a job that dies leaves the old one in place, and unchanged folders carry ov
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -82,7 +83,7 @@ class TableStore(Mapping[str, DataFrame]):
         self._written: dict[str, dict[OwnFolder, int]] = {}
 
     def __contains__(self, name: object) -> bool:
-        return bool(self._versions(str(name)).names())
+        return self._entry(str(name), 1).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
         version = self.current(name)
@@ -97,8 +98,13 @@ class TableStore(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def current(self, name: str) -> Version:
-        numbers = [int(entry.removesuffix(".json")) for entry in self._versions(name).names()]
-        return self.published(name, max(numbers)) if numbers else Version(name)
+        """The latest version. Numbers have no gaps, so it is found without listing them all."""
+        beyond = 1
+        while self._entry(name, beyond).exists():
+            beyond *= 2
+        between = range(beyond // 2 + 1, beyond)
+        further = bisect_left(between, True, key=lambda each: not self._entry(name, each).exists())
+        return self.published(name, beyond // 2 + further) if beyond > 1 else Version(name)
 
     def published(self, name: str, number: int) -> Version | None:
         """The version with this number, if the table has come that far."""
@@ -186,11 +192,8 @@ class TableStore(Mapping[str, DataFrame]):
     def _data(self, name: str) -> Location:
         return self.root / name / "data"
 
-    def _versions(self, name: str) -> Location:
-        return self.root / name / "versions"
-
     def _entry(self, name: str, number: int) -> Location:
-        return self._versions(name) / f"{number:010d}.json"
+        return self.root / name / "versions" / f"{number:010d}.json"
 
 
 def _parts_in(folder: Location) -> list[str]:

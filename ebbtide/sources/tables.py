@@ -47,7 +47,7 @@ class FolderTables(Mapping[str, DataFrame]):
 
 
 class CatalogTables(Mapping[str, DataFrame]):
-    """The tables of one database in a Spark catalog, JDBC catalogs included."""
+    """The tables of one database in a Spark catalog."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
         self._spark = spark

@@ -16,6 +16,7 @@ OLD, NEW = CUTOFF - timedelta(microseconds=1), CUTOFF + timedelta(days=1)
 # A time that New York's clocks skipped.
 SKIPPED_HOUR = datetime(2025, 3, 9, 2, 30, 0, 900_000)
 
+_NAMES = pa.list_(pa.string())
 _TYPES = {
     "": pa.string(),
     "id": pa.int64(),
@@ -26,7 +27,9 @@ _TYPES = {
     "mb": pa.decimal128(12, 2),
     "sec": pa.decimal128(10, 3),
     "columns": pa.list_(pa.struct({"column_name": pa.string(), "data_type": pa.string()})),
-    "keys": pa.list_(pa.struct({"fk_name": pa.string(), "parent": pa.string()})),
+    "keys": pa.list_(
+        pa.struct({"parent": pa.string(), "parent_cols": _NAMES, "child_cols": _NAMES})
+    ),
 }
 
 _COLUMNS = {
@@ -218,7 +221,7 @@ def _dictionary_rows(random: Random) -> list[tuple]:
         parents = random.choices(candidates, k=random.randint(0, 3))
         if name in chain:
             parents = chain[place - 1 : place] * 2
-        keys = [{"fk_name": None, "parent": parent} for parent in parents]
+        keys = [{"parent": parent} for parent in parents]
         typed = _draw(random, random.randint(0, 14), (None, "", "MADE_ON", "SENT_AT"), types)
         columns = [{"column_name": column, "data_type": kind} for column, kind in typed]
         (statistics,) = _draw(random, 1, (None, 0, 5, 5), _TIMES, (None, 0, 2**40))

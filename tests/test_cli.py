@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from ebbtide import CORE_POLICY, Warehouse
 from ebbtide.cli import REFUSED, SUCCEEDED, main
 from ebbtide.concurrency import run_each
+from ebbtide.queries.keys import STRANDED_ROWS_SQL
 from ebbtide.reports import REPORTS
+from tests.support import assert_matches_sql
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -69,4 +72,19 @@ def test_every_report_runs_on_an_imported_history(spark, run, tmp_path):
         return spark.read.parquet(str(tmp_path / name)).count()
 
     counts = run_each(spark, rows_of, REPORTS)
-    assert [name for name, count in counts.items() if not count] == ["leftovers"]
+    assert [name for name, count in counts.items() if not count] == ["leftovers", "stranded-rows"]
+
+
+def test_stranded_rows_are_found_through_the_dictionary(spark, run, sample_dir, tmp_path):
+    draft = CORE_POLICY.only(["bulk_payment", "file_dispatching"]).including_childless()
+    (tmp_path / "draft.json").write_text(json.dumps(draft.to_dict()))
+    options = "--source", sample_dir, "--policy", tmp_path / "draft.json"
+    assert run("report", "stranded-rows", *options, "--output", tmp_path / "out") == SUCCEEDED
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sample_dir, STRANDED_ROWS_SQL)
+
+
+def test_arrivals_are_added_to_what_the_source_had(run, stored, tables, awkward_dir):
+    inbox = "--inbox", f"{awkward_dir}/payment.parquet"
+    assert run("filter-arrivals", "payment", *inbox, "--day-column", "created_at") == SUCCEEDED
+    had = tables["payment"].count()
+    assert had < stored.tables["payment"].count() < 2 * had

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.types import StringType
 
 from ebbtide import CORE_POLICY, PurgeSettings, plan_purge
+from ebbtide.cli import SUCCEEDED, main
 from ebbtide.jobs.live_purge import purge_database
 from ebbtide.sources.database import Database
 from tests.extracts import NEW
@@ -94,6 +95,16 @@ def test_row_ids_may_be_text_and_tables_may_go_by_other_names(purge, database, t
     assert_holds(database, plan_purge(tables, STATEMENTS, SETTINGS).results())
 
 
+def test_the_command_line_takes_a_database_by_name(
+    spark, database, tables, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setitem(globals(), "CHOSEN", database)
+    where = "--warehouse", str(tmp_path), "--source", awkward_dir, "--connect", f"{__name__}:CHOSEN"
+    what = "--as-of", "2025-07-01", "--depth", "BANK_STATEMENTS"
+    assert main(["purge-database", *where, *what], spark) == SUCCEEDED
+    assert_holds(database, plan_purge(tables, STATEMENTS, SETTINGS).results())
+
+
 def test_a_dry_run_changes_nothing(purge, database, tables):
     result = purge(STATEMENTS, replace(SETTINGS, dry_run=True))
     assert all(report.rows_expired for report in result.reports)

@@ -21,7 +21,7 @@ from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.run_log import LOG_SCHEMA, Delivery, RunLog
 from ebbtide.sources.scratch import pin, shared_folder, temporary_pins
 from ebbtide.sources.snapshot_history import Capture
-from ebbtide.sources.store import TableStore, VersionConflict
+from ebbtide.sources.store import TableStore, Version, VersionConflict
 from ebbtide.sources.tables import load_tables
 from tests.support import assert_same_rows, bag, data_files
 
@@ -62,6 +62,12 @@ def test_staged_rows_are_unseen_until_published_and_only_one_writer_wins(spark,
     assert store["t"].count() == 2
 
 
+def test_the_current_version_is_the_last_one_published(store):
+    for number in range(1, 19):
+        store.publish(Version("t", number))
+        assert store.current("t").number == number
+
+
 def test_an_upsert_replaces_its_keys_and_leaves_other_buckets_alone(spark, store):
     table, schema = KeyedTable(store, "t", ["key"], buckets=4), "key long, value string"
     table.upsert(local_frame(spark, [(key // 2, "old") for key in range(60)], schema))
