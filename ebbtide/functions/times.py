@@ -16,8 +16,8 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def as_datetime(moment: date) -> datetime:
-    """A date as its midnight; a datetime as it is."""
-    return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
+    """A date as its midnight; a datetime as its clock reads, without any zone."""
+    return datetime.combine(moment, moment.time() if isinstance(moment, datetime) else time.min)
 
 
 def cutoff_for(as_of: date, retention_days: int) -> date:

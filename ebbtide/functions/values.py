@@ -25,6 +25,11 @@ _EXACT_JSON = (
 )
 
 
+def type_of(schema: T.StructType, column: str) -> T.DataType:
+    """A column's type. As in Spark's own lookups, the case of the name does not matter."""
+    return {field.name.lower(): field.dataType for field in schema}[column.lower()]
+
+
 def _flat(field: T.StructField) -> str:
     column = quoted(field.name)
     nested = isinstance(field.dataType, NESTED_TYPES)

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.expressions import quoted
+from ebbtide.functions.values import type_of
 from ebbtide.jobs.reclaim import compact_table, files_needed
 from ebbtide.jobs.recovery import take_fingerprints
 from ebbtide.jobs.staging import VerificationError
@@ -38,7 +39,7 @@ def purge_column(policy: Policy, name: str) -> str:
 
 
 def _key_layout(rows: DataFrame, column: str, parts: int) -> Layout:
-    if parts > 1 and isinstance(rows.schema[column].dataType, IntegralType):
+    if parts > 1 and isinstance(type_of(rows.schema, column), IntegralType):
         least, greatest = rows.agg(F.min(quoted(column)), F.max(quoted(column))).first()
         if least is not None:
             return Layout(PartsBy.RANGE, column, (greatest - least) // parts + 1)

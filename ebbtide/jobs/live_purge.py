@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from ebbtide.plans.purge_plan import UnitPlan, plan_purge
 from ebbtide.plans.settings import Action, PurgeSettings
 from ebbtide.sources.database import ROW_ID, Database
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
+from ebbtide.sources.scratch import temporary_pins
 from ebbtide.sources.store import TableStore
 from ebbtide.sources.warehouse import Warehouse
 
@@ -52,6 +54,7 @@ def purge_database(
     if rows_per_commit < 1:
         raise ValueError("rows_per_commit must be 1 or more")
     spark, names = warehouse.spark, [name for name in settings.selected(policy) if name in schemas]
+    # Planning over empty tables checks the policy before the database is asked for anything.
     plan_purge({name: local_frame(spark, [], schemas[name]) for name in names}, policy, settings)
 
     journal = Journal(warehouse.log, run_id or new_run_id())
@@ -59,23 +62,14 @@ def purge_database(
     journal.add(ORCHESTRATOR, "RUN_START", message=opening, retention_days=settings.retention_days)
     journal.flush()
     extracts = TableStore(warehouse.records / "extracts" / journal.run_id)
-
-    def extract(name: str) -> DataFrame:
-        table = policy.table(name)
-        wanted = [*policy.deciding_columns(name), *(table.primary_key if table.unique_keys else ())]
-        if name not in extracts:
-            fields = [field for field in schemas[name] if field.name in wanted]
-            rows = database.read(spark, name, fields)
-            extracts.publish(extracts.stage(extracts.current(name), rows))
-        unread = (field for field in schemas[name] if field.name not in wanted)
-        return extracts[name].withColumns({f.name: F.lit(None).cast(f.dataType) for f in unread})
-
     try:
+        extract = partial(_extract, database, extracts, policy, schemas)
         plan = plan_purge(run_each(spark, extract, names), policy, settings, pin_keys=True)
         reports = []
         for unit in plan.units:
             try:
-                reports += _purge_unit(unit, database, settings, rows_per_commit, journal)
+                with temporary_pins():
+                    reports += _purge_unit(unit, database, settings, rows_per_commit, journal)
             except Exception as error:
                 logger.exception("unit %s of run %s failed", unit.name, journal.run_id)
                 journal.add_error(unit.name, log_operation(unit.action, settings.dry_run), error)
@@ -95,6 +89,24 @@ def purge_database(
     return result
 
 
+def _extract(
+    database: Database,
+    extracts: TableStore,
+    policy: Policy,
+    schemas: Mapping[str, StructType],
+    name: str,
+) -> DataFrame:
+    """A table with its keys and dates as the run first read them, and null in all other columns."""
+    table = policy.table(name)
+    needed = [*policy.deciding_columns(name), *(table.primary_key if table.unique_keys else ())]
+    fields = [field for field in schemas[name] if field.name.lower() in map(str.lower, needed)]
+    if name not in extracts:
+        rows = database.read(extracts.spark, name, fields)
+        extracts.publish(extracts.stage(extracts.current(name), rows))
+    unread = (field for field in schemas[name] if field not in fields)
+    return extracts[name].withColumns({f.name: F.lit(None).cast(f.dataType) for f in unread})
+
+
 def _discard(extracts: TableStore) -> None:
     """Empty the extracts, so that the keys of the purged rows do not outlive them."""
     for version in map(extracts.current, extracts):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,7 +19,7 @@ from ebbtide.operators.integrity import check_foreign_keys, check_unique_keys
 from ebbtide.operators.run_reports import latest_run
 from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.sources.files import OwnFolder
-from ebbtide.sources.footprint import Footprint, footprints
+from ebbtide.sources.footprint import DataFiles, Footprint, data_files, footprints
 from ebbtide.sources.run_log import RECLAIM, Journal, new_run_id
 from ebbtide.sources.snapshot_history import AFTER, BEFORE, Capture
 from ebbtide.sources.store import TableStore, Version
@@ -28,11 +28,18 @@ from ebbtide.sources.warehouse import Warehouse
 MIN_FILE_BYTES, MAX_FILE_BYTES = 4 * MEGABYTE, 128 * MEGABYTE
 # How far a file may overshoot the target before its writer starts another.
 FILE_SIZE_SLACK = 1.5
+# A part is worth rewriting once it has more than this many times the files that it needs.
+FRAGMENTATION_LIMIT = 2
+
+REPORT_SCHEMA = (
+    "table_name string, row_count long, logical_bytes long, files_before long, files_after long, "
+    "file_bytes_before long, file_bytes_after long"
+)
 
 
 @dataclass(frozen=True)
 class ReclaimResult:
-    """``tables`` has each table's rows and logical bytes, and its files before and after."""
+    """``tables`` has each table's rewritten rows and bytes, and all its files before and after."""
 
     run_id: str
     tables: DataFrame
@@ -82,6 +89,8 @@ def reclaim(
 ) -> ReclaimResult:
     """Compact those tables of the policy that exist. None is published unless all verify.
 
+    A table that is stored in parts has only its fragmented parts rewritten.
+
     By default the events go under the latest finished purge, or under a new run if that purge has
     been reclaimed already. A run's BEFORE snapshot is kept if it has one; AFTER is taken anew.
     """
@@ -94,7 +103,7 @@ def reclaim(
         run_id = latest_run(warehouse.log.read(), "unreclaimed")
     journal = Journal(warehouse.log, run_id or new_run_id())
     try:
-        return _reclaim(warehouse, policy, tables, bases, target_file_bytes, journal)
+        return _Reclaim(warehouse, policy, target_file_bytes, journal).run(tables, bases)
     except Exception as error:
         journal.add_error(RECLAIM, "RECLAIM_END", error)
         raise
@@ -102,92 +111,114 @@ def reclaim(
         journal.flush()
 
 
-@contextmanager
-def _phase(journal: Journal, title: str) -> Iterator[None]:
-    journal.add(RECLAIM, "PHASE_START", message=title)
-    journal.flush()
-    yield
-    journal.add(RECLAIM, "PHASE_END", message=f"{title}: done")
-
-
-def _gigabytes(sizes: Mapping[str, Footprint]) -> str:
-    return f"{sum(size.file_bytes for size in sizes.values()) / GIGABYTE:.6f}"
-
-
-def _reclaim(
-    warehouse: Warehouse,
-    policy: Policy,
-    tables: Mapping[str, DataFrame],
-    bases: Mapping[str, Version],
-    target_file_bytes: int | None,
-    journal: Journal,
-) -> ReclaimResult:
-    spark, store, run_id, started = warehouse.spark, warehouse.store, journal.run_id, datetime.now()
-    before = footprints(tables)
-    journal.add(RECLAIM, "RECLAIM_START", message=f"Reclaim started (used={_gigabytes(before)}GB)")
-
-    with _phase(journal, "Record contents"):
-        folders = {name: store.reserve(base) for name, base in bases.items()}
-        numbers = {name: base.number for name, base in bases.items()}
-        scratch = {name: folder.uri for name, folder in folders.items()}
-        record, keys_before, has_before = run_together(
-            spark,
-            lambda: ReclaimRecord.take(warehouse, run_id, tables, numbers, scratch),
-            lambda: _key_findings(tables, policy),
-            lambda: warehouse.snapshots.has(run_id, BEFORE),
-        )
-
-    def compact(name: str) -> Version:
-        rows, size = tables[name], before[name]
-        return compact_table(store, bases[name], rows, size, target_file_bytes, folders[name])
-
-    with _phase(journal, "Rewrite tables"):
-        versions = run_each(spark, compact, tables)
-
-    with _phase(journal, "Verify tables"):
-        written = run_each(spark, lambda name: store.read(versions[name]), tables)
-        contents, keys_after, after = run_together(
-            spark,
-            lambda: take_fingerprints(written),
-            lambda: _key_findings(written, policy),
-            lambda: footprints(written),
+@dataclass(frozen=True)
+class _Reclaim:
+    warehouse: Warehouse
+    policy: Policy
+    target_file_bytes: int | None
+    journal: Journal
+    started: datetime = field(default_factory=datetime.now)
+
+    def run(self, tables: Mapping[str, DataFrame], bases: Mapping[str, Version]) -> ReclaimResult:
+        warehouse, spark, store = self.warehouse, self.warehouse.spark, self.warehouse.store
+        before = {name: data_files(rows) for name, rows in tables.items()}
+        opening = f"Reclaim started (used={_gigabytes(before)}GB)"
+        self.journal.add(RECLAIM, "RECLAIM_START", message=opening)
+
+        with self._phase("Record contents"):
+            staying, moving = self._divide(tables, bases)
+            folders = {name: store.reserve(base) for name, base in bases.items()}
+            scratch = {name: folder.uri for name, folder in folders.items()}
+            run_id = self.journal.run_id
+            record, keys, sizes = run_together(
+                spark,
+                lambda: ReclaimRecord.take(warehouse, run_id, moving, scratch, staying),
+                lambda: _key_findings(moving, self.policy),
+                lambda: footprints(moving),
+            )
+
+        def compact(name: str) -> Version:
+            rows, size, target = moving[name], sizes[name], self.target_file_bytes
+            return compact_table(store, bases[name], rows, size, target, folders[name])
+
+        with self._phase("Rewrite tables"):
+            staged = run_each(spark, compact, tables)
+        with self._phase("Verify tables"):
+            self._verify(staged, record, keys)
+        with self._phase("Publish tables"):
+            for name in self.policy.leaf_first():
+                store.publish(staged[name].including(staying[name].folders))
+            record.release(warehouse)
+
+        after = run_each(spark, lambda name: data_files(store[name]), tables)
+        self._account(before, after)
+        return ReclaimResult(run_id, _report(spark, record, before, after))
+
+    @contextmanager
+    def _phase(self, title: str) -> Iterator[None]:
+        self.journal.add(RECLAIM, "PHASE_START", message=title)
+        self.journal.flush()
+        yield
+        self.journal.add(RECLAIM, "PHASE_END", message=f"{title}: done")
+
+    def _divide(
+        self, tables: Mapping[str, DataFrame], bases: Mapping[str, Version]
+    ) -> tuple[dict[str, Version], dict[str, DataFrame]]:
+        """For each table: its version with the folders that can stay, and the rows to rewrite."""
+        spark, store, target = self.warehouse.spark, self.warehouse.store, self.target_file_bytes
+        staying = {name: replace(base, folders=()) for name, base in bases.items()}
+        moving = dict(tables)
+        for name, base in bases.items():
+            if base.layout:
+                fragmented = {
+                    part
+                    for part, (files, size) in store.files_by_part(base).items()
+                    if files > FRAGMENTATION_LIMIT * files_needed(spark, size, target)
+                }
+                staying[name] = staying[name].including(base.folders_outside(fragmented))
+                moving[name] = store.read(base, fragmented)
+        return staying, moving
+
+    def _verify(self, staged: Mapping[str, Version], record: ReclaimRecord, keys: set[Row]) -> None:
+        spark = self.warehouse.spark
+        written = run_each(spark, lambda name: self.warehouse.store.read(staged[name]), staged)
+        contents, keys_now = run_together(
+            spark, lambda: take_fingerprints(written), lambda: _key_findings(written, self.policy)
         )
-        if unlike := [name for name in tables if contents[name] != record.tables[name].fingerprint]:
+        if unlike := [name for name in staged if contents[name] != record.tables[name].fingerprint]:
             raise VerificationError(f"the rows of {', '.join(unlike)} changed in the rewrite")
-        if keys_after != keys_before:
-            raise VerificationError(f"keys changed in the rewrite: {keys_after - keys_before}")
-
-    with _phase(journal, "Publish tables"):
-        for name in policy.leaf_first():
-            store.publish(versions[name])
-        record.release(warehouse)
-
-    captures = [Capture(AFTER, {name: size.file_bytes for name, size in after.items()})]
-    if not has_before:
-        sizes = {name: size.file_bytes for name, size in before.items()}
-        captures.insert(0, Capture(BEFORE, sizes, started))
-    warehouse.snapshots.record(run_id, policy, *captures)
-    change = f"{_gigabytes(before)}->{_gigabytes(after)}GB"
-    message = f"Reclaim finished: HWM {change}, datafile {change}"
-    journal.add(RECLAIM, "RECLAIM_END", "SUCCESS", message=message, elapsed_seconds=journal.elapsed)
-
-    report = [
-        (
-            name,
-            contents[name].row_count,
-            contents[name].logical_bytes,
-            before[name].files,
-            after[name].files,
-            before[name].file_bytes,
-            after[name].file_bytes,
-        )
-        for name in tables
-    ]
-    schema = (
-        "table_name string, row_count long, logical_bytes long, files_before long, "
-        "files_after long, file_bytes_before long, file_bytes_after long"
-    )
-    return ReclaimResult(run_id, local_frame(spark, report, schema))
+        if keys_now != keys:
+            raise VerificationError(f"keys changed in the rewrite: {keys_now - keys}")
+
+    def _account(self, before: Mapping[str, DataFiles], after: Mapping[str, DataFiles]) -> None:
+        """Store the snapshots and log the end."""
+        snapshots, journal = self.warehouse.snapshots, self.journal
+        captures = [Capture(AFTER, {name: files.size_bytes for name, files in after.items()})]
+        if not snapshots.has(journal.run_id, BEFORE):
+            sizes = {name: files.size_bytes for name, files in before.items()}
+            captures.insert(0, Capture(BEFORE, sizes, self.started))
+        snapshots.record(journal.run_id, self.policy, *captures)
+        change = f"{_gigabytes(before)}->{_gigabytes(after)}GB"
+        closing, elapsed = f"Reclaim finished: HWM {change}, datafile {change}", journal.elapsed
+        journal.add(RECLAIM, "RECLAIM_END", "SUCCESS", message=closing, elapsed_seconds=elapsed)
+
+
+def _gigabytes(tables: Mapping[str, DataFiles]) -> str:
+    return f"{sum(files.size_bytes for files in tables.values()) / GIGABYTE:.6f}"
+
+
+def _report(
+    spark: SparkSession,
+    record: ReclaimRecord,
+    before: Mapping[str, DataFiles],
+    after: Mapping[str, DataFiles],
+) -> DataFrame:
+    rows = []
+    for name, was in before.items():
+        moved, now = record.tables[name].fingerprint, after[name]
+        files = was.files, now.files, was.size_bytes, now.size_bytes
+        rows.append((name, moved.row_count, moved.logical_bytes, *files))
+    return local_frame(spark, rows, REPORT_SCHEMA)
 
 
 def _key_findings(tables: Mapping[str, DataFrame], policy: Policy) -> set[Row]:

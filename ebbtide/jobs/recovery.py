@@ -7,8 +7,8 @@ was rewriting it into.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, astuple, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, replace
 from enum import StrEnum
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -22,6 +22,7 @@ from ebbtide.operators.frames import local_frame
 from ebbtide.operators.integrity import fingerprints, reconcile
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import RECLAIM, Journal
+from ebbtide.sources.store import Version
 from ebbtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -47,12 +48,16 @@ def take_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, Fingerprint]
 
 @dataclass(frozen=True)
 class Expectation:
-    """What a table held at ``version`` of its home, and where it was being rewritten to."""
+    """What a table held at ``version`` of its home, and where it was being rewritten to.
+
+    ``kept`` are folders of the home that were to stay in place. The fingerprint leaves them out.
+    """
 
     fingerprint: Fingerprint
     schema: Mapping[str, Any]
-    version: int
     scratch: str
+    version: int = 0
+    kept: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -69,14 +74,17 @@ class ReclaimRecord:
         warehouse: Warehouse,
         run_id: str,
         tables: Mapping[str, DataFrame],
-        versions: Mapping[str, int],
         scratch: Mapping[str, str],
+        homes: Mapping[str, Version] | None = None,
     ) -> ReclaimRecord:
-        """Fingerprint the tables and store the record."""
-        expected = {
-            name: Expectation(taken, tables[name].schema.jsonValue(), versions[name], scratch[name])
-            for name, taken in take_fingerprints(tables).items()
-        }
+        """Fingerprint the rows that are about to move, and store the record.
+
+        ``homes`` gives, for a table in the store, its version with just the folders that stay.
+        """
+        expected = {}
+        for name, taken in take_fingerprints(tables).items():
+            schema, home = tables[name].schema.jsonValue(), (homes or {}).get(name, Version(name))
+            expected[name] = Expectation(taken, schema, scratch[name], home.number, home.folders)
         record = cls(uuid4().hex, run_id, expected)
         (_records(warehouse) / record.reclaim_id / _CONTENTS_RECORD).create_json(asdict(record))
         return record
@@ -162,7 +170,8 @@ def recover_reclaim(warehouse: Warehouse, reclaim_id: str) -> DataFrame:
 def _recover(warehouse: Warehouse, name: str, expected: Expectation) -> _Finding:
     spark, schema = warehouse.spark, StructType.fromJson(expected.schema)
     base = warehouse.store.current(name)
-    home = warehouse.tables.get(name, local_frame(spark, [], schema))
+    moved = tuple(folder for folder in base.folders if folder not in expected.kept)
+    home = warehouse.rows_at(replace(base, folders=moved)) or local_frame(spark, [], schema)
     at_home = take_fingerprints({name: home})[name]
     if at_home == expected.fingerprint and name in warehouse.tables:
         return _Finding(Diagnosis.HEALTHY, at_home.row_count)
@@ -183,7 +192,7 @@ def _recover(warehouse: Warehouse, name: str, expected: Expectation) -> _Finding
     restored = warehouse.store.stage(base, whole)
     if take_fingerprints({name: warehouse.store.read(restored)})[name] != expected.fingerprint:
         raise VerificationError(f"the restored {name} differs from the record")
-    warehouse.store.publish(restored)
+    warehouse.store.publish(restored.including(expected.kept))
     return _Finding(
         Diagnosis.HALF_MOVED if at_home.row_count else Diagnosis.STRANDED,
         at_home.row_count,

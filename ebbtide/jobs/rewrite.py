@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -28,7 +29,7 @@ from ebbtide.sources.footprint import data_files
 from ebbtide.sources.store import TableStore, Version
 
 # Each share of a table holds a broadcast for as long as it is being written.
-CONCURRENT_SHARES = 4
+CONCURRENT_SHARES = 8
 
 
 class Rewrite(NamedTuple):
@@ -61,7 +62,7 @@ def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
 
     written = run_each(store.spark, write, range(len(splits)), CONCURRENT_SHARES).values()
     staged, counts = zip(*written)
-    version = replace(staged[0], folders=(*kept, *(one for each in staged for one in each.folders)))
+    version = staged[0].including(chain(kept, *(share.folders for share in staged[1:])))
     sums = sum(counts, Counter())
     cleared = [
         {"column_name": column, **{kind: sums[f"{column} {kind}"] for kind in CLEARING_MEASURES}}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
+from ebbtide.functions.values import type_of
 from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import one_row_per
 
@@ -85,7 +86,7 @@ def expire_by_age(rows: DataFrame, date_column: str, cutoff: date | None) -> Spl
     dated = quoted(date_column)
     if cutoff is None:
         return Split(rows, rows.columns, f"{dated} IS NOT NULL", f"{dated} IS NULL", dated)
-    limit = f"CAST({timestamp(cutoff)} AS {rows.schema[date_column].dataType.simpleString()})"
+    limit = f"CAST({timestamp(cutoff)} AS {type_of(rows.schema, date_column).simpleString()})"
     is_retained = f"({dated} >= {limit} OR {dated} IS NULL)"
     return Split(rows, rows.columns, f"{dated} < {limit}", is_retained, dated)
 

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
 from ebbtide.functions.expressions import quoted
-from ebbtide.functions.values import PAYLOAD_TYPES
+from ebbtide.functions.values import PAYLOAD_TYPES, type_of
 from ebbtide.operators.expiry import Split, cascade_child, expire_by_age
 
 
 def clear_payloads(split: Split, columns: Sequence[str]) -> DataFrame:
     """Every row of the table, with the payloads of expired rows emptied. Null stays null."""
-    values = {column: quoted(column) for column in split.columns}
-    for column in columns:
-        kind, name = split.rows.schema[column].dataType, quoted(column)
+    values = {column.lower(): quoted(column) for column in split.columns}
+    for column in {column.lower() for column in columns}:
+        kind, name = type_of(split.rows.schema, column), values[column]
         if not isinstance(kind, PAYLOAD_TYPES):
             raise TypeError(f"payload {column} is neither text nor binary")
         empty = "X''" if isinstance(kind, BinaryType) else "''"

@@ -52,7 +52,7 @@ def key_and_date_fields(rows: DataFrame) -> list[StructField]:
         field
         for field in rows.schema
         if isinstance(field.dataType, DATE_TYPES)
-        or (isinstance(field.dataType, IntegralType) and field.name.endswith("_id"))
+        or (isinstance(field.dataType, IntegralType) and field.name.lower().endswith("_id"))
     ]
 
 

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ebbtide.functions.values import PAYLOAD_TYPES
+from ebbtide.functions.values import PAYLOAD_TYPES, type_of
 
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 OTHER_MODULE = "OTHER"
@@ -236,7 +236,8 @@ class Policy:
     def payload_columns(self, name: str, rows: DataFrame) -> list[str]:
         """The large-object columns of a table, which need not be under the policy."""
         declared = self.table(name).payloads if name in self.names else ()
-        return [column for column in rows.columns if column in self.payload_names + declared]
+        payloads = {column.lower() for column in self.payload_names + declared}
+        return [column for column in rows.columns if column.lower() in payloads]
 
     def leaf_first(self) -> list[str]:
         """The tables in an order that is safe to purge in: each before those it expires with."""
@@ -297,26 +298,26 @@ class Policy:
         """Raise ``PolicyError`` unless every table and column exists and has a fitting type."""
         if absent := [name for name in self.names if name not in tables]:
             raise PolicyError(f"no such table: {', '.join(absent)}")
-        schemas = {name: tables[name].schema for name in self.names}
 
-        def type_of(name: str, column: str) -> T.DataType:
-            if column not in schemas[name].names:
-                raise PolicyError(f"no such column: {name}.{column}")
-            return schemas[name][column].dataType
+        def kind_of(name: str, column: str) -> T.DataType:
+            try:
+                return type_of(tables[name].schema, column)
+            except KeyError:
+                raise PolicyError(f"no such column: {name}.{column}") from None
 
         for table in self.tables:
             name, dated_by = table.name, table.date_column
-            if dated_by and not isinstance(type_of(name, dated_by), DATE_TYPES):
+            if dated_by and not isinstance(kind_of(name, dated_by), DATE_TYPES):
                 raise PolicyError(f"{name}.{dated_by} is not a date or timestamp")
             for column in (*table.payloads, *self.payload_columns(name, tables[name])):
-                if not isinstance(type_of(name, column), PAYLOAD_TYPES):
+                if not isinstance(kind_of(name, column), PAYLOAD_TYPES):
                     raise PolicyError(f"payload {name}.{column} is neither text nor binary")
             for key in table.unique_keys:
                 for column in key:
-                    type_of(name, column)
+                    kind_of(name, column)
         for link in self.links:
             for column, parent_column in zip(link.child_columns, link.parent_columns):
-                ends = type_of(link.child, column), type_of(link.parent, parent_column)
+                ends = kind_of(link.child, column), kind_of(link.parent, parent_column)
                 if ends[0] != ends[1] and not all(isinstance(end, T.IntegralType) for end in ends):
                     kinds = " and ".join(end.simpleString() for end in ends)
                     raise PolicyError(f"{link} compares unlike types: {kinds}")

@@ -44,8 +44,13 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith("."))
 
+    def contents(self) -> tuple[int, int]:
+        """The number of files in and below a folder, and their bytes."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def size_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+        return self.contents()[1]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -57,5 +57,5 @@ class KeyedTable:
             others = cascade_child(self.store.read(base, touched), rows, self.key).retained
             rows = others.unionByName(rows)
         bucketed = rows.withColumn("_bucket", F.expr(base.layout.part)).hint("rebalance", "_bucket")
-        staged = self.store.stage(base, bucketed.drop("_bucket"), base.folders_outside(touched))
-        self.store.publish(staged.noting(**notes))
+        staged = self.store.stage(base, bucketed.drop("_bucket"))
+        self.store.publish(staged.including(base.folders_outside(touched)).noting(**notes))

@@ -61,6 +61,10 @@ class Version:
     def folders_outside(self, parts: Collection[str]) -> list[str]:
         return [folder for folder in self.folders if part_name(folder) not in parts]
 
+    def including(self, folders: Iterable[str]) -> Version:
+        """This version together with folders that are carried over from an earlier one."""
+        return replace(self, folders=(*folders, *self.folders))
+
     def noting(self, **notes: Any) -> Version:
         return replace(self, notes={**self.notes, **notes})
 
@@ -118,6 +122,15 @@ class TableStore(Mapping[str, DataFrame]):
         data = self._data(version.table)
         return self.spark.read.schema(schema).parquet(*((data / name).uri for name in folders))
 
+    def files_by_part(self, version: Version) -> dict[str, tuple[int, int]]:
+        """The number of files in each part of a laid-out version, and their bytes."""
+        parts: dict[str, tuple[int, int]] = {}
+        for folder in version.folders:
+            files, size_bytes = (self._data(version.table) / folder).contents()
+            so_far = parts.get(part_name(folder), (0, 0))
+            parts[part_name(folder)] = so_far[0] + files, so_far[1] + size_bytes
+        return parts
+
     def reserve(self, base: Version) -> OwnFolder:
         """Name the folder for the rows of the version after ``base``."""
         folder = self._data(base.table).fresh_folder()
@@ -128,14 +141,10 @@ class TableStore(Mapping[str, DataFrame]):
         self,
         base: Version,
         rows: DataFrame,
-        keep: Iterable[str] = (),
         rows_per_file: int = 0,
         folder: OwnFolder | None = None,
     ) -> Version:
-        """Write the version after ``base``, in its layout, without publishing it.
-
-        It consists of ``rows`` and the folders of ``base`` that are listed in ``keep``.
-        """
+        """Write rows as the version after ``base``, in its layout, without publishing it."""
         folder = folder or self.reserve(base)
         name, layout, schema = folder.uri.rpartition("/")[2], base.layout, rows.schema
         if layout:
@@ -149,7 +158,7 @@ class TableStore(Mapping[str, DataFrame]):
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.uri)
         written = [f"{name}/{part}" for part in _parts_in(folder)] if layout else [name]
         return replace(
-            base, number=base.number + 1, schema=schema.jsonValue(), folders=(*keep, *written)
+            base, number=base.number + 1, schema=schema.jsonValue(), folders=tuple(written)
         )
 
     def publish(self, version: Version) -> None:

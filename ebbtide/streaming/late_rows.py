@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,8 +40,7 @@ class LateRowFilter:
             return
         added = store.stage(base, self._cascade.split(self._table, batch).retained)
         self._count(batch, store.read(added), batch_id)
-        grown = replace(added, folders=base.folders + added.folders)
-        store.publish(grown.noting(**{_BATCH_NOTE: batch_id}))
+        store.publish(added.including(base.folders).noting(**{_BATCH_NOTE: batch_id}))
 
     def tally(self) -> DataFrame:
         """``kept_rows`` and ``dropped_rows`` so far, per ``day``."""

@@ -9,6 +9,7 @@ import pytest
 from ebbtide import Cascade, Link, Policy, PurgeSettings, Table, Warehouse, plan_purge, run_purge
 from ebbtide.jobs.layout import cluster_for_purge, save_bucketed
 from ebbtide.jobs.reclaim import reclaim
+from ebbtide.jobs.recovery import recover_reclaim
 from ebbtide.operators.file_map import file_layout
 from ebbtide.sources.store import part_name
 from tests.support import assert_same_rows, column, data_files, executed_plan, session_settings
@@ -55,14 +56,24 @@ def test_layout_keeps_every_row_and_is_not_done_twice(laid_out, source):
     mapped = file_layout(laid_out.read(PRESENT.names), PRESENT, MID_MARCH).collect()
     assert sorted(row.file_bytes for row in mapped) == sorted(each.stat().st_size for each in files)
     assert sum(row.expired_rows for row in mapped) == 73 + 72 * 40
-
-    parts = {name: [*map(part_name, store.current(name).folders)] for name in source}
-    reclaim(laid_out, POLICY)
     for name, rows in source.items():
-        assert [*map(part_name, store.current(name).folders)] == parts[name]
         assert_same_rows(store[name], rows)
 
 
+def test_a_reclaim_rewrites_only_fragmented_parts(laid_out, source):
+    store, tidy = laid_out.store, laid_out.store.current("day")
+    late = source["day"].where("month(dated) = 2")
+    store.publish(store.stage(tidy, late.repartition(5)).including(tidy.folders))
+    report = {row.table_name: row for row in reclaim(laid_out, POLICY).tables.collect()}
+
+    assert (report["day"].row_count, report["day"].files_after) == (56, 7)
+    assert set(map(part_name, set(store.current("day").folders) - set(tidy.folders))) == {"2025-02"}
+    assert_same_rows(store["day"], source["day"].union(late))
+    assert_same_rows(store["entry"], source["entry"])
+    (reclaim_id,) = (laid_out.records / "reclaims").names()
+    assert column(recover_reclaim(laid_out, reclaim_id), "diagnosis") == ["HEALTHY"] * 2
+
+
 @pytest.mark.parametrize(("mode", "months_written"), [("FULL", 1), ("CLOB_ONLY", 3)])
 def test_a_purge_rewrites_only_the_parts_that_change(laid_out, source, mode, months_written):
     store, settings = laid_out.store, PurgeSettings(MID_MARCH, retention_days=0, mode=mode)

@@ -95,6 +95,15 @@ def test_dry_run_writes_no_table_and_foretells_the_real_run(warehouse, mode):
     assert_same_rows(*(run.tables().selectExpr("inline(cleared)") for run in (dry, real)))
 
 
+def test_column_names_may_be_in_any_case(warehouse, tables):
+    for name, rows in tables.items():
+        warehouse.source[name] = rows.toDF(*map(str.upper, rows.columns))
+    settings = replace(SETTINGS, mode="CLOB_N_LOGS")
+    run_purge(warehouse, CORE_POLICY, settings).require_success()
+    for name, rows in plan_purge(tables, CORE_POLICY, settings).results().items():
+        assert_same_rows(warehouse.tables[name], rows.toDF(*map(str.upper, rows.columns)))
+
+
 def test_clearing_twice_changes_nothing_more(warehouse):
     policy, settings = CORE_POLICY.for_units("PAYMENTS"), replace(SETTINGS, mode="CLOB_ONLY")
     first, second = (run_purge(warehouse, policy, settings).reports[0].cleared for _ in range(2))

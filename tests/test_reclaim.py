@@ -87,9 +87,7 @@ def test_recovery_restores_what_it_can_and_reports_the_rest(spark, tmp_path):
     home = {name: rows for name, (rows, *_) in cases.items() if rows is not None}
     warehouse = Warehouse(spark, str(tmp_path), home)
     scratch = {name: str(tmp_path / "scratch" / name) for name in cases}
-    record = ReclaimRecord.take(
-        warehouse, "RUN", dict.fromkeys(cases, whole), dict.fromkeys(cases, 0), scratch
-    )
+    record = ReclaimRecord.take(warehouse, "RUN", dict.fromkeys(cases, whole), scratch)
     for name, (_, rows, *_) in cases.items():
         if rows is not None:
             rows.coalesce(1).write.parquet(scratch[name])
