@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +27,7 @@ from ebbtide.operators.preview import preview
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
 from ebbtide.plans.settings import Action, PurgeSettings
-from ebbtide.sources.database import ROW_ID, Database
+from ebbtide.sources.database import Database
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
 from ebbtide.sources.scratch import temporary_pins
 from ebbtide.sources.store import TableStore
@@ -65,17 +67,8 @@ def purge_database(
     try:
         extract = partial(_extract, database, extracts, policy, schemas)
         plan = plan_purge(run_each(spark, extract, names), policy, settings, pin_keys=True)
-        reports = []
-        for unit in plan.units:
-            try:
-                with temporary_pins():
-                    reports += _purge_unit(unit, database, settings, rows_per_commit, journal)
-            except Exception as error:
-                logger.exception("unit %s of run %s failed", unit.name, journal.run_id)
-                journal.add_error(unit.name, log_operation(unit.action, settings.dry_run), error)
-                reports += [TableReport(name, Outcome.FAILED) for name in unit.cascade.tables]
-            reports += [TableReport(name, Outcome.SKIPPED) for name in unit.skipped]
-            reports += [TableReport(name, Outcome.MISSING) for name in unit.missing]
+        purge = _UnitPurge(database, settings, rows_per_commit, journal)
+        reports = list(chain.from_iterable(run_each(spark, purge.run, plan.units).values()))
         result = PurgeResult(warehouse, policy, settings, journal.run_id, reports)
         (status, message), elapsed = result.verdict(), journal.elapsed
         journal.add(ORCHESTRATOR, "RUN_END", status, message=message, elapsed_seconds=elapsed)
@@ -114,46 +107,57 @@ def _discard(extracts: TableStore) -> None:
     extracts.remove_superseded()
 
 
-def _purge_unit(
-    unit: UnitPlan,
-    database: Database,
-    settings: PurgeSettings,
-    rows_per_commit: int,
-    journal: Journal,
-) -> list[TableReport]:
-    policy, operation = unit.cascade.policy, log_operation(unit.action, settings.dry_run)
-    if unit.gaps:
-        journal.add(unit.name, operation, "WARNING", message=unit.gaps)
-    if not policy.tables:
-        return []
-    counts = {row.table_name: row for row in preview(unit.cascade).collect()}
-    reports = []
-    for name in policy.leaf_first():
-        total_rows, expired_rows = counts[name].total_rows, counts[name].expired_rows
-        commits = changed = 0
-        started = journal.elapsed
-        if expired_rows and name in unit.changed and not settings.dry_run:
-            statement, parameters = guarded_change(unit, name, database, settings.cutoff)
-            expired = unit.cascade.split(name).expired.select(ROW_ID)
-            commits, changed = database.change_rows(expired, statement, parameters, rows_per_commit)
-        journal.add(
+@dataclass(frozen=True)
+class _UnitPurge:
+    """Units are planned side by side, but change the database one table at a time."""
+
+    database: Database
+    settings: PurgeSettings
+    rows_per_commit: int
+    journal: Journal
+    turn: Lock = field(default_factory=Lock)
+
+    def run(self, unit: UnitPlan) -> list[TableReport]:
+        operation = log_operation(unit.action, self.settings.dry_run)
+        names = unit.cascade.policy.leaf_first()
+        if unit.gaps:
+            self.journal.add(unit.name, operation, "WARNING", message=unit.gaps)
+        try:
+            with temporary_pins():
+                counted = preview(unit.cascade).collect() if names else []
+                counts = {row.table_name: row for row in counted}
+                reports = [self._purge_table(unit, operation, counts[name]) for name in names]
+        except Exception as error:
+            logger.exception("unit %s of run %s failed", unit.name, self.journal.run_id)
+            self.journal.add_error(unit.name, operation, error)
+            reports = [TableReport(name, Outcome.FAILED) for name in names]
+        reports += [TableReport(name, Outcome.SKIPPED) for name in unit.skipped]
+        return reports + [TableReport(name, Outcome.MISSING) for name in unit.missing]
+
+    def _purge_table(self, unit: UnitPlan, operation: str, counts: Row) -> TableReport:
+        name, database, dry_run = counts.table_name, self.database, self.settings.dry_run
+        commits = changed = seconds = 0
+        if counts.expired_rows and name in unit.changed and not dry_run:
+            statement = guarded_change(unit, name, database, self.settings.cutoff)
+            expired = unit.cascade.split(name).expired
+            with self.turn:
+                started = self.journal.elapsed
+                commits, changed = database.change_rows(expired, *statement, self.rows_per_commit)
+                seconds = self.journal.elapsed - started
+        self.journal.add(
             unit.name,
             operation,
             "SUCCESS",
-            table_name=policy.qualified(name),
-            rows_affected=expired_rows if settings.dry_run else changed,
+            table_name=unit.policy.qualified(name),
+            rows_affected=counts.expired_rows if dry_run else changed,
             message=f"{commits} commits",
-            elapsed_seconds=journal.elapsed - started,
+            elapsed_seconds=seconds,
         )
-        journal.flush()
-        deleted = changed if unit.action is Action.DELETE else 0
-        reports.append(
-            TableReport(
-                name,
-                Outcome.PREVIEWED if settings.dry_run else Outcome.PURGED,
-                rows_before=total_rows,
-                rows_expired=expired_rows,
-                rows_deleted=deleted,
-            )
+        self.journal.flush()
+        return TableReport(
+            name,
+            Outcome.PREVIEWED if dry_run else Outcome.PURGED,
+            rows_before=counts.total_rows,
+            rows_expired=counts.expired_rows,
+            rows_deleted=changed if unit.action is Action.DELETE else 0,
         )
-    return reports

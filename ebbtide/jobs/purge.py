@@ -178,7 +178,13 @@ class _Run:
     def _stage(self, unit: UnitPlan) -> StagedUnit:
         if self._unit_record(unit).exists():
             return StagedUnit.from_dict(self._unit_record(unit).read_json())
-        return stage_unit(unit, self.bases, self.warehouse.store, self.settings.dry_run)
+        store, dry_run = self.warehouse.store, self.settings.dry_run
+        return stage_unit(unit, self.bases, store, dry_run, self._log_progress)
+
+    def _log_progress(self, name: str) -> None:
+        unit, table = self.policy.table(name).unit, self.policy.qualified(name)
+        self.journal.add(unit, "PROGRESS", table_name=table, message="Written, not yet published")
+        self.journal.flush()
 
     def _finish(self, unit: UnitPlan, staging: Future[StagedUnit]) -> list[TableReport]:
         operation = log_operation(unit.action, self.settings.dry_run)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.jobs.rewrite import Rewrite, write_retained
@@ -80,16 +80,29 @@ class StagedUnit:
 
 
 def stage_unit(
-    unit: UnitPlan, bases: Mapping[str, Version], store: TableStore, dry_run: bool
+    unit: UnitPlan,
+    bases: Mapping[str, Version],
+    store: TableStore,
+    dry_run: bool,
+    on_written: Callable[[str], None],
 ) -> StagedUnit:
-    """Carry out the plan for a unit, on top of the ``bases`` that its tables were read at."""
+    """Carry out the plan for a unit, on top of the ``bases`` that its tables were read at.
+
+    ``on_written`` is told the name of each table as soon as it has been written.
+    """
+
+    def write(name: str) -> Rewrite:
+        written = write_retained(unit, bases[name], store)
+        on_written(name)
+        return written
+
     started = time.monotonic()
     if not unit.cascade.tables:
         staged = StagedUnit([])
     elif dry_run:
-        staged = _count(unit, store)
+        staged = _count(store.spark, unit)
     else:
-        staged = _rewrite(unit, bases, store)
+        staged = _rewrite(store.spark, unit, write)
     skipped = footprints({name: unit.tables[name] for name in unit.skipped})
     others = [
         *(_compared(name, Outcome.SKIPPED, size, size) for name, size in skipped.items()),
@@ -110,9 +123,9 @@ def _compared(name: str, outcome: Outcome, before: Footprint, after: Footprint)
     )
 
 
-def _count(unit: UnitPlan, store: TableStore) -> StagedUnit:
+def _count(spark: SparkSession, unit: UnitPlan) -> StagedUnit:
     counts, columns = run_together(
-        store.spark,
+        spark,
         lambda: {row.table_name: row for row in preview(unit.cascade).collect()},
         lambda: payload_impact(unit.cascade).collect() if unit.action is Action.CLEAR else [],
     )
@@ -133,12 +146,8 @@ def _count(unit: UnitPlan, store: TableStore) -> StagedUnit:
     )
 
 
-def _rewrite(unit: UnitPlan, bases: Mapping[str, Version], store: TableStore) -> StagedUnit:
-    spark, tables, clearing = store.spark, unit.cascade.tables, unit.action is Action.CLEAR
-
-    def write(name: str) -> Rewrite:
-        return write_retained(unit, bases[name], store)
-
+def _rewrite(spark: SparkSession, unit: UnitPlan, write: Callable[[str], Rewrite]) -> StagedUnit:
+    tables, clearing = unit.cascade.tables, unit.action is Action.CLEAR
     writes, before = run_together(
         spark, lambda: run_each(spark, write, unit.changed), lambda: footprints(tables)
     )

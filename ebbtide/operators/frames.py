@@ -53,17 +53,18 @@ def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
 def sum_by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row per frame with the sum of each of its whole-number columns, 0 for an empty frame.
 
-    All frames share one shuffle, which carries a row per table and task.
+    All frames share one shuffle, which carries a row per table and task. Until then a table goes by
+    a number, as hashing its name for every row would cost more than the sums do.
     """
-    measures = next(iter(frames.values())).columns
-    schema = ", ".join(["table_name string", *(f"{quoted(name)} long" for name in measures)])
-    zeros = [(name, *[0] * len(measures)) for name in frames]
-    return (
-        stack_tables(frames)
-        .unionByName(local_frame(session_of(frames), zeros, schema))
-        .groupBy("table_name")
-        .agg(*named(**{measure: total(quoted(measure)) for measure in measures}))
-    )
+    measures = [quoted(measure) for measure in next(iter(frames.values())).columns]
+    zeros = session_of(frames).range(0, len(frames), 1, 1)
+    numbered = [
+        zeros.selectExpr("INT(id) AS _table", *(f"0L AS {measure}" for measure in measures)),
+        *(rows.selectExpr(f"{place} AS _table", "*") for place, rows in enumerate(frames.values())),
+    ]
+    name = f"array({', '.join(map(text, frames))})[_table] AS table_name"
+    sums = (f"{total(measure)} AS {measure}" for measure in measures)
+    return stack(numbered).groupBy("_table").agg(*map(F.expr, [name, *sums])).drop("_table")
 
 
 def aggregate_rows(rows: DataFrame, reports: Iterable[Mapping[str, str]]) -> DataFrame:

@@ -26,6 +26,8 @@ from ebbtide.operators.frames import (
 )
 from ebbtide.plans.policy import Link, Policy, Table
 
+_HASH_SHIFTS = (0, 16, 32, 48)
+
 
 class _Side(NamedTuple):
     """A table in a tally: SQL for its key, and for the named amounts that each of its rows adds."""
@@ -236,15 +238,13 @@ def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
     Tables with the same rows in any order have the same fingerprint, and the fingerprints of two
     tables add up to that of their union. Unlike ``reconcile``, this shuffles no rows.
     """
-    return sum_by_table(
-        {
-            name: rows.selectExpr(
-                f"{logical_bytes(rows.schema)} AS size", f"{row_checksum(rows.schema)} AS hash"
-            ).selectExpr(
-                "1L AS row_count",
-                "size AS logical_bytes",
-                "CAST(hash AS DECIMAL(28, 0)) AS checksum",
-            )
-            for name, rows in tables.items()
-        }
-    )
+
+    def terms(rows: DataFrame) -> DataFrame:
+        # The hash is summed in 16-bit pieces, which cannot overflow and are faster than decimals.
+        measures = named(size=logical_bytes(rows.schema), hash=row_checksum(rows.schema))
+        pieces = (f"(hash >> {shift}) & 65535 AS bits_{shift}" for shift in _HASH_SHIFTS)
+        return rows.select(*measures).selectExpr("1L AS row_count", "size", *pieces)
+
+    checksum = " + ".join(f"bits_{shift} * {2**shift}BD" for shift in _HASH_SHIFTS)
+    summed = sum_by_table({name: terms(rows) for name, rows in tables.items()})
+    return summed.select("table_name", "row_count", *named(logical_bytes="size", checksum=checksum))

@@ -179,7 +179,7 @@ def run_history(log: DataFrame, count: int = 10) -> DataFrame:
         "errors": f"count_if({IS_ERROR})",
     }
     return (
-        log.join(_recently_started(log, count), "run_id")
+        log.join(F.broadcast(_recently_started(log, count)), "run_id")
         .groupBy("run_id", "start")
         .agg(*named(**measures))
         .selectExpr("run_id", "row_number() OVER (ORDER BY start DESC) AS recency", *measures)

@@ -50,7 +50,7 @@ def batch_size_throughput(log: DataFrame) -> DataFrame:
         return f"min(seconds) FILTER (WHERE at_or_below * 100 >= batches * {percent})"
 
     return (
-        ranked.join(one_row_per(times, group, *named(batches="sum(tied)")), group)
+        ranked.join(one_row_per(ranked, group, *named(batches="sum(tied)")), group)
         .groupBy(*group, "batches")
         .agg(
             *named(

@@ -8,6 +8,7 @@ import time
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -129,6 +130,7 @@ class Journal:
         self._started = time.monotonic()
         self._last_micros = 0
         self._writer = secrets.randbelow(1000)
+        self._lock = Lock()
 
     @property
     def elapsed(self) -> float:
@@ -137,9 +139,7 @@ class Journal:
 
     def add(self, module: str, operation: str, status: str = "INFO", **values: Any) -> None:
         """Record an event; ``values`` are further columns of the log."""
-        self._last_micros = max(self._last_micros + 1, time.time_ns() // 1000)
         event = {
-            "log_id": self._last_micros * 1000 + self._writer,
             "run_id": self.run_id,
             "log_timestamp": datetime.now(),
             "module": module,
@@ -153,7 +153,9 @@ class Journal:
                 event[column] = event[column][:MAX_TEXT_LENGTH]
         if event.get("elapsed_seconds") is not None:
             event["elapsed_seconds"] = Decimal(f"{event['elapsed_seconds']:.3f}")
-        self._pending.append(event)
+        with self._lock:
+            self._last_micros = max(self._last_micros + 1, time.time_ns() // 1000)
+            self._pending.append({"log_id": self._last_micros * 1000 + self._writer, **event})
 
     def add_error(self, module: str, operation: str, error: BaseException, **values: Any) -> None:
         details = {"error_code": type(error).__name__, "error_message": str(error)}
@@ -161,5 +163,6 @@ class Journal:
 
     def flush(self) -> None:
         """Write the recorded events. If that fails, they are tried again with the next ones."""
-        if self._pending and self._log.write(self._pending):
-            self._pending = []
+        with self._lock:
+            if self._pending and self._log.write(self._pending):
+                self._pending = []

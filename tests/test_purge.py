@@ -60,6 +60,7 @@ def test_full_run_publishes_logs_and_measures(spark, warehouse, monkeypatch):
     logged = events(warehouse)
     assert (logged[0].operation, logged[-1].operation) == ("RUN_START", "RUN_END")
     assert logged[-1].status == "SUCCESS"
+    assert [event.operation for event in logged[1:10]] == ["PROGRESS"] * 9
     deletes = [(e.table_name, e.rows_affected) for e in logged if e.operation == "DELETE"]
     reported = [(CORE_POLICY.qualified(r.table_name), r.rows_deleted) for r in result.reports]
     assert deletes == reported
@@ -86,7 +87,7 @@ def test_dry_run_writes_no_table_and_foretells_the_real_run(warehouse, mode):
 
     real = run_purge(warehouse, policy, settings).require_success()
     assert_purged(warehouse, policy, settings)
-    counts = warehouse.log.read().where("table_name IS NOT NULL")
+    counts = warehouse.log.read().where("status = 'SUCCESS' AND table_name IS NOT NULL")
     foretold, happened = (
         bag(counts.where(f"operation {sign} 'DRY_RUN_COUNT'").select("table_name", "rows_affected"))
         for sign in ("=", "<>")
@@ -199,7 +200,8 @@ def test_a_stopped_run_is_finished_from_its_records(spark, warehouse, monkeypatc
     files = data_files(restarted.root)
     assert resume_purge(restarted, run_id).reports == result.reports
     assert data_files(restarted.root) == files
-    operations = [event.operation for event in events(restarted, "status <> 'ERROR'")]
+    logged = events(restarted, "status <> 'ERROR' AND operation <> 'PROGRESS'")
+    operations = [event.operation for event in logged]
     assert operations == ["RUN_START", "DELETE", "DELETE", "DELETE", "RUN_END"]
 
 
@@ -223,7 +225,7 @@ def test_batches_add_up_to_the_unbounded_purge(warehouse):
 
     assert len(taken) > 1
     assert_purged(warehouse, STATEMENTS)
-    logged = events(warehouse, "table_name = 'payapp.file_dispatching'")
+    logged = events(warehouse, "operation = 'DELETE' AND table_name = 'payapp.file_dispatching'")
     assert [(each.batch_number, each.rows_affected) for each in logged] == [*enumerate(taken, 1)]
 
 
