@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ebbtide.jobs.purge import PurgeResult, run_purge
+from ebbtide.jobs.purge import PurgeResult, log_report, run_purge
 from ebbtide.jobs.reclaim import ReclaimResult, reclaim
 from ebbtide.operators.run_reports import final_summary, is_operation, of_run
 from ebbtide.operators.sizing import table_sizes
@@ -52,7 +52,10 @@ def run_maintenance(
         return MaintenanceResult(purge)
     selected = policy.only(purge.settings.selected(policy))
     reclaimed = reclaim(warehouse, selected, target_file_bytes, purge.run_id)
-    return MaintenanceResult(purge, reclaimed, warehouse.store.remove_superseded() if erase else ())
+    erased = warehouse.store.remove_superseded() if erase else ()
+    result = MaintenanceResult(purge, reclaimed, erased)
+    log_report("Maintenance finished", result.summary)
+    return result
 
 
 @dataclass(frozen=True)
@@ -82,4 +85,6 @@ def retake_after_snapshot(
         sizes = {name: data_files(rows).size_bytes for name, rows in tables.items()}
     if not warehouse.snapshots.record(run_id, policy, Capture(AFTER, sizes)):
         raise RuntimeError(f"could not store the snapshot of run {run_id}")
-    return Refresh(run_id, compare_snapshots(warehouse.snapshots.read(), policy, run_id))
+    comparison = compare_snapshots(warehouse.snapshots.read(), policy, run_id)
+    log_report("Snapshot retaken", lambda: comparison)
+    return Refresh(run_id, comparison)

@@ -9,7 +9,7 @@ that stops is finished from the records by ``resume_purge``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
@@ -126,6 +126,12 @@ def log_operation(action: Action, dry_run: bool) -> str:
     return "DELETE" if action is Action.DELETE else "CLOB_CLEAR"
 
 
+def log_report(title: str, report: Callable[[], DataFrame]) -> None:
+    """Put a short report into the application's log. It is not computed if nobody listens."""
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %s", title, [row.asDict() for row in report().collect()])
+
+
 def _records(warehouse: Warehouse) -> Location:
     return warehouse.records / "purges"
 
@@ -181,47 +187,27 @@ class _Run:
         store, dry_run = self.warehouse.store, self.settings.dry_run
         return stage_unit(unit, self.bases, store, dry_run, self._log_progress)
 
-    def _log_progress(self, name: str) -> None:
-        unit, table = self.policy.table(name).unit, self.policy.qualified(name)
-        self.journal.add(unit, "PROGRESS", table_name=table, message="Written, not yet published")
-        self.journal.flush()
-
     def _finish(self, unit: UnitPlan, staging: Future[StagedUnit]) -> list[TableReport]:
-        operation = log_operation(unit.action, self.settings.dry_run)
         try:
             staged = staging.result()
             published = self._published(staged)
         except Exception as error:
             logger.exception("unit %s of run %s failed", unit.name, self.run_id)
-            self.journal.add_error(unit.name, operation, error)
+            self.journal.add_error(unit.name, self._operation(unit), error)
             names = self.policy.for_units(unit.name).names
             return [TableReport(name, Outcome.FAILED) for name in names]
 
         if staged.versions and not self._unit_record(unit).exists():
             self._unit_record(unit).create_json(asdict(staged))
-        if unit.gaps:
-            self._log_once(unit.name, operation, "WARNING", message=unit.gaps)
-        if staged.dangling:
-            counts = "; ".join(f"{rows} in {link}" for link, rows in staged.dangling.items())
-            message = f"Retained rows now point at a deleted shared row: {counts}"
-            self._log_once(unit.name, "VALIDATE", "WARNING", message=message)
-
+        self._log_warnings(unit, staged)
         reports = []
         for report in staged.reports:
             name, notes = report.table_name, {}
             if name in staged.versions:
                 notes = (published.get(name) or self._publish(staged, name)).notes
             if report.outcome in (Outcome.PURGED, Outcome.PREVIEWED):
-                clearing = unit.action is Action.CLEAR
-                self._log_once(
-                    unit.name,
-                    operation,
-                    "SUCCESS",
-                    table_name=self.policy.qualified(name),
-                    rows_affected=report.payload_cells if clearing else report.rows_expired,
-                    batch_number=notes.get("batch_number"),
-                    elapsed_seconds=staged.seconds if report is staged.reports[0] else None,
-                )
+                seconds = None if reports else staged.seconds
+                self._log_count(unit, report, notes.get("batch_number"), seconds)
             reports.append(replace(report, attempt=notes.get("attempt")))
         self.journal.flush()
         return reports
@@ -260,8 +246,39 @@ class _Run:
         elapsed = self.journal.elapsed
         self._log_once(ORCHESTRATOR, "RUN_END", status, message=message, elapsed_seconds=elapsed)
         self.journal.flush()
-        finished.create_json(status)
-        logger.info("run %s: %s", self.run_id, message)
+        finished.create_json({"status": status, "tables": list(map(asdict, result.reports))})
+        log_report(message, result.summary)
+
+    def _operation(self, unit: UnitPlan) -> str:
+        return log_operation(unit.action, self.settings.dry_run)
+
+    def _log_progress(self, name: str) -> None:
+        unit, table = self.policy.table(name).unit, self.policy.qualified(name)
+        self.journal.add(unit, "PROGRESS", table_name=table, message="Written, not yet published")
+        self.journal.flush()
+
+    def _log_warnings(self, unit: UnitPlan, staged: StagedUnit) -> None:
+        if unit.gaps:
+            self._log_once(unit.name, self._operation(unit), "WARNING", message=unit.gaps)
+        if staged.dangling:
+            counts = "; ".join(f"{rows} in {link}" for link, rows in staged.dangling.items())
+            message = f"Retained rows now point at a deleted shared row: {counts}"
+            self._log_once(unit.name, "VALIDATE", "WARNING", message=message)
+
+    def _log_count(
+        self, unit: UnitPlan, report: TableReport, batch_number: int | None, seconds: float | None
+    ) -> None:
+        """A unit's time goes on its first table only, so that sums over the log come out right."""
+        clearing = unit.action is Action.CLEAR
+        self._log_once(
+            unit.name,
+            self._operation(unit),
+            "SUCCESS",
+            table_name=self.policy.qualified(report.table_name),
+            rows_affected=report.payload_cells if clearing else report.rows_expired,
+            batch_number=batch_number,
+            elapsed_seconds=seconds,
+        )
 
     def _log_once(self, module: str, operation: str, status: str, **values: object) -> None:
         if (module, operation, values.get("table_name")) not in self.logged:

@@ -25,7 +25,7 @@ from ebbtide.operators.positions import Shares, has_positions, split_by_position
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
-from ebbtide.sources.footprint import data_files
+from ebbtide.sources.footprint import fits_broadcast
 from ebbtide.sources.store import TableStore, Version
 
 # Each share of a table holds a broadcast for as long as it is being written.
@@ -74,8 +74,7 @@ def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
 def _shares(unit: UnitPlan, name: str, rows: DataFrame) -> Shares:
     rule = partial(unit.cascade.split, name)
     joined = rule(rows)
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    would_shuffle = any(data_files(keys).size_bytes > limit for keys in joined.key_sets)
+    would_shuffle = not all(map(fits_broadcast, joined.key_sets))
     if would_shuffle and unit.payloads(name) and has_positions(rows):
         return split_by_position(rows, rule)
     return Shares([joined])

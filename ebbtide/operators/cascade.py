@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.expiry import (
+    Lookup,
     Rule,
     Split,
     cascade_any,
@@ -19,7 +20,9 @@ from ebbtide.operators.expiry import (
     first_expired_keys,
     spare_childless,
 )
+from ebbtide.operators.skew import hot_keys, with_salt
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
+from ebbtide.sources.footprint import fits_broadcast
 from ebbtide.sources.scratch import pin
 
 
@@ -62,6 +65,7 @@ class Cascade:
         self._roots = {policy.table(name).name: rule for name, rule in roots.items()}
         self._key_rules: dict[str, Rule] = {}
         self._key_sets = _KeySets(pin_keys)
+        self._hot = _KeySets(pinned=False)
 
     @classmethod
     def by_age(
@@ -91,7 +95,7 @@ class Cascade:
         if name in self._roots:
             return self._roots[name](rows)
         links = self.policy.links_into(name)
-        return cascade_any(rows, [(self._keys(link), link.target_columns) for link in links])
+        return cascade_any(rows, [self.lookup(link, rows, self._keys(link)) for link in links])
 
     def summed(self, name: str, **measures: str) -> Split:
         """Divide a table for a report that only adds up ``_rows`` and other measures.
@@ -110,6 +114,13 @@ class Cascade:
         sums = {measure: f"sum({sql})" for measure, sql in measures.items()}
         return rows.groupBy(*map(quoted, links[0].target_columns)).agg(*named(**sums))
 
+    def lookup(self, link: Link, rows: DataFrame, keys: DataFrame) -> Lookup:
+        """Prepare the join of ``rows`` to a key set, salted if both are too large to broadcast."""
+        on = link.target_columns
+        if fits_broadcast(rows) or fits_broadcast(keys) or not with_salt(rows):
+            return Lookup(keys, on)
+        return Lookup(keys, on, self._hot.get(link, lambda: hot_keys(self.tables[link.target], on)))
+
     def _keys(self, link: Link) -> DataFrame:
         collect = Split.released_keys if link.kind is LinkKind.LAST_REFERRER else Split.expired_keys
         shortcut = None if link.is_reversed else self._key_rules.get(link.source)
@@ -143,5 +154,5 @@ class Cascade:
             return first_expired_keys(rule(self.tables[root.name]), key, batch_size)
 
         return lambda rows: cascade_any(
-            rows, [(self._key_sets.get((root.name, "batch"), batch), key)]
+            rows, [Lookup(self._key_sets.get((root.name, "batch"), batch), key)]
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, one_of, text, total
 from ebbtide.operators import graphs
-from ebbtide.operators.skew import one_row_per
+from ebbtide.operators.skew import look_up, one_row_per
 from ebbtide.plans.policy import Link, Policy
 from ebbtide.sources.scratch import pin
 
@@ -117,7 +117,7 @@ def _grouped(tables: DataFrame, components: DataFrame, **measures: str) -> DataF
         "* EXCEPT (component)", "coalesce(component, node) AS component"
     )
     members = pin(members)
-    return members.join(one_row_per(members, ["component"], *named(**measures)), "component")
+    return look_up(members, one_row_per(members, ["component"], *named(**measures)), ["component"])
 
 
 def fk_cycles(dictionary: DataFrame) -> DataFrame:

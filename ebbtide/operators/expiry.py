@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
 from ebbtide.operators.frames import stack
-from ebbtide.operators.skew import one_row_per
+from ebbtide.operators.skew import one_row_per, salted_lookup, with_salt
 
 MARK = "_mark"
 
@@ -97,19 +98,31 @@ def expire_where(rows: DataFrame, condition: Column) -> Split:
     return Split(chosen, rows.columns, "_chosen", "(_chosen IS NOT TRUE)", "true")
 
 
-def cascade_any(rows: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[str]]]) -> Split:
+class Lookup(NamedTuple):
+    """A key set, the columns to look up in it, and optionally their ``hot_keys`` to salt."""
+
+    keys: DataFrame
+    on: Sequence[str]
+    hot: DataFrame | None = None
+
+
+def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     """A row expires, once, if any of its keys is in a key set. Null and orphan keys stay.
 
-    ``parents`` pairs each key set with the columns of ``rows`` to look up in it. No join is forced
-    to broadcast, as most of a table can be expired: Spark decides by size. On the way to
-    ``retained``, rows caught by one key set are dropped before the next is joined.
+    No key set is forced to broadcast, as most of a table can be expired: Spark decides by size. On
+    the way to ``retained``, rows caught by one key set are dropped before the next is joined.
     """
     if not parents:
         return Split(rows, rows.columns, "false", "true", "NULL")
-    joined, marks = rows, []
-    for place, (keys, on) in enumerate(parents):
+    salted = with_salt(rows) if any(parent.hot for parent in parents) else None
+    joined, marks = salted or rows, []
+    for place, (keys, on, hot) in enumerate(parents):
         marks.append(f"{MARK}_{place}")
-        joined = joined.join(keys.toDF(*on, marks[-1]), list(on), "left")
+        lookup = keys.toDF(*on, marks[-1])
+        if salted and hot:
+            joined = salted_lookup(joined, lookup, on, hot)
+        else:
+            joined = joined.join(lookup, list(on), "left")
     paths = [f"{mark} IS NOT NULL" for mark in marks]
     return Split(
         joined,
@@ -118,13 +131,13 @@ def cascade_any(rows: DataFrame, parents: Sequence[tuple[DataFrame, Sequence[str
         is_retained=f"({' AND '.join(f'{mark} IS NULL' for mark in marks)})",
         mark=marks[0] if len(marks) == 1 else f"least({', '.join(marks)})",
         paths=paths,
-        key_sets=[keys for keys, _ in parents],
+        key_sets=[parent.keys for parent in parents],
     )
 
 
 def cascade_child(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
     """Rows expire whose ``on`` columns match a row of ``keys``, which may repeat or be null."""
-    return cascade_any(rows, [(key_set(keys, on), on)])
+    return cascade_any(rows, [Lookup(key_set(keys, on), on)])
 
 
 def expire_referenced(
@@ -135,7 +148,7 @@ def expire_referenced(
     With ``protect_shared``, so does a target that a retained row points at as well.
     """
     keys = referrers.released_keys(on) if protect_shared else referrers.expired_keys(on)
-    return cascade_any(targets, [(keys, on)])
+    return cascade_any(targets, [Lookup(keys, on)])
 
 
 def childless_keys(parents: Split, key: Sequence[str], children: Sequence[DataFrame]) -> DataFrame:
@@ -162,7 +175,7 @@ def expire_with_children(
     parents: Split, children: DataFrame, on: Sequence[str], require_child: bool = True
 ) -> tuple[Split, Split]:
     """Expired parents together with their children; with ``require_child``, only those with one."""
-    followers = cascade_any(children, [(parents.expired_keys(on), on)])
+    followers = cascade_any(children, [Lookup(parents.expired_keys(on), on)])
     if require_child:
         childless = childless_keys(parents, on, [children.selectExpr(*map(quoted, on))])
         parents = spare_childless(parents, on, childless)

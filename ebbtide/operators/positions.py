@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.operators.expiry import Rule, Split
+from ebbtide.operators.skew import with_salt
 from ebbtide.sources.scratch import pin
 
 WORDS_PER_BLOCK = 8
@@ -42,11 +42,8 @@ class Shares(NamedTuple):
 
 def has_positions(rows: DataFrame) -> bool:
     """Whether the rows come straight from Parquet files, so that each has a position of its own."""
-    try:
-        rows.select(rows.metadataColumn("_metadata").row_index)
-    except AnalysisException:
-        return False
-    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    return is_plain_scan and with_salt(rows) is not None
 
 
 def split_by_position(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.expressions import all_present, named, quoted, text, total
 from ebbtide.functions.values import present_cells
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.expiry import MARK, cascade_any
+from ebbtide.operators.expiry import MARK, Lookup, cascade_any
 from ebbtide.operators.frames import local_frame, session_of, stack_tables, sum_by_table
 from ebbtide.operators.skew import number_rows, one_row_per, running_total
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError
@@ -85,9 +86,8 @@ def batch_plan(
     expired = Cascade.by_age(tables, policy, cutoff).split(root.name).expired_keys(root.primary_key)
     numbered = number_rows(expired.drop(MARK), "_place", key)
     batches = pin(numbered.selectExpr(*key, f"(_place - 1) DIV {batch_size} + 1 AS {MARK}"))
-    cascade = Cascade(
-        tables, policy, {root.name: lambda rows: cascade_any(rows, [(batches, root.primary_key)])}
-    )
+    by_batch = partial(cascade_any, parents=[Lookup(batches, root.primary_key)])
+    cascade = Cascade(tables, policy, {root.name: by_batch})
 
     root_key = key[0] if len(key) == 1 else f"struct({', '.join(key)})"
     members = {}
@@ -133,8 +133,8 @@ def never_expiring(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame
             stuck, reason = cascade.presummed(table.name), "'NO_RULE'"
         else:
             # A row is caught if it has any linked row; its mark says whether they all hold it.
-            holders = [(holds(link), link.target_columns) for link in links]
-            linked = cascade_any(cascade.presummed(table.name), holders)
+            rows = cascade.presummed(table.name)
+            linked = cascade_any(rows, [cascade.lookup(link, rows, holds(link)) for link in links])
             stuck = linked.rows.where(f"{linked.mark} IS NOT FALSE")
             reason = f"IF({linked.is_expired}, 'HELD', {_unlinked_reason(links)})"
         reasons[table.name] = stuck.selectExpr(f"{reason} AS reason", "_rows")

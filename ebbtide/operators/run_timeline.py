@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.expressions import named
 from ebbtide.functions.times import clock_seconds_between, time_of_day
 from ebbtide.operators.run_reports import is_operation, of_run
-from ebbtide.operators.skew import number_rows, one_row_per
+from ebbtide.operators.skew import look_up, number_rows, one_row_per
+from ebbtide.sources.scratch import pin
 
 IS_PHASE_MARK = is_operation("PHASE_START", "PHASE_END")
 PHASE_MARK_COLUMNS = ("run_id", "log_id", "log_timestamp", "operation", "message")
@@ -63,7 +64,7 @@ def phase_durations(log: DataFrame, run_id: str | None = None) -> DataFrame:
     """Time the reclaim phases by pairing a run's nth start with its nth end."""
     marks = of_run(log, run_id).where(IS_PHASE_MARK).select(*PHASE_MARK_COLUMNS)
     start, end = (f"FILTER (WHERE {is_operation(mark)})" for mark in ("PHASE_START", "PHASE_END"))
-    pairs = (
+    pairs = pin(
         number_rows(marks, "phase_number", ["log_id"], within=["run_id", "operation"])
         .groupBy("run_id", "phase_number")
         .agg(
@@ -77,7 +78,7 @@ def phase_durations(log: DataFrame, run_id: str | None = None) -> DataFrame:
         .where("seconds IS NOT NULL")
     )
     totals = one_row_per(pairs, ["run_id"], *named(run_total_seconds="sum(seconds)"))
-    return pairs.join(totals, "run_id")
+    return look_up(pairs, totals, ["run_id"])
 
 
 def judge_phases(marks: DataFrame) -> DataFrame:

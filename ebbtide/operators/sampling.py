@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ebbtide.concurrency import run_each
 from ebbtide.functions.expressions import quoted
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.expiry import Split, cascade_any
+from ebbtide.operators.expiry import Lookup, Split, cascade_any
 from ebbtide.operators.frames import session_of, sum_by_table, with_facts
 from ebbtide.operators.positions import has_positions
 from ebbtide.plans.policy import LinkKind, Policy
@@ -62,7 +62,7 @@ def _judge(cascade: Cascade, name: str, rows: DataFrame, bounded: bool) -> Split
         source = _judge(cascade, link.source, linked, bounded=False)
         by_last = link.kind is LinkKind.LAST_REFERRER
         keys = source.released_keys(key) if by_last else source.expired_keys(key)
-        key_sets.append((keys, link.target_columns))
+        key_sets.append(Lookup(keys, link.target_columns))
     return cascade_any(rows, key_sets)
 
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.expressions import named, quoted
+from ebbtide.functions.expressions import all_present, named, quoted
+from ebbtide.sources.footprint import fits_broadcast
 from ebbtide.sources.scratch import pin
 
+# The most keys that are salted, the share of rows sampled to find them, and the most salts per key.
+HOT_KEYS, HOT_KEY_SAMPLE, MAX_SALTS = 64, 0.01, 4096
+SALT = "_salt"
+
 
 def one_row_per(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate to one row per key, for use as the lookup side of a join on that key.
@@ -24,6 +30,61 @@ def one_row_per(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataF
     return rows.groupBy(*named(**grouped)).agg(*named(**veiled), *measures).drop(*grouped)
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The most frequent keys, going by a sample. The choice affects speed only, never a result."""
+    sampled = rows.selectExpr(*map(quoted, key)).sample(HOT_KEY_SAMPLE, seed=0)
+    counted = sampled.groupBy(*map(quoted, key)).agg(*named(_hot="count(*)"))
+    return pin(counted.orderBy(F.desc("_hot")).limit(HOT_KEYS))
+
+
+def with_salt(rows: DataFrame) -> DataFrame | None:
+    """Add the ``SALT`` that ``salted_lookup`` needs; None unless the rows come from Parquet.
+
+    It is the row's position in its file, which sets even exact copies apart and, unlike a random
+    number, is the same when a lost task is run again.
+    """
+    if SALT in rows.columns:
+        return rows
+    try:
+        return rows.withColumn(SALT, rows.metadataColumn("_metadata").row_index)
+    except AnalysisException:
+        return None
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: DataFrame
+) -> DataFrame:
+    """A left join in which the rows of each ``hot`` key, and of null keys, go to many tasks.
+
+    Adaptive execution notices a hot key by its compressed bytes, and rows that repeat one key
+    compress so well that it splits them too little. Only the hot rows of ``lookup`` are replicated.
+    """
+    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    key, hot = list(key), F.broadcast(hot)
+    is_calm = f"_hot IS NULL AND {all_present(key)}"
+    spread = rows.join(hot, key, "left").selectExpr(
+        "* EXCEPT (_hot)", f"IF({is_calm}, 0, INT({SALT} % {salts})) AS _lane"
+    )
+    replicated = lookup.join(hot, key, "left").selectExpr(
+        "* EXCEPT (_hot)", f"explode(sequence(0, IF(_hot IS NULL, 0, {salts - 1}))) AS _lane"
+    )
+    return spread.join(replicated, [*key, "_lane"], "left").drop("_lane")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the columns of a ``one_row_per`` key lookup to rows whose keys may be hot.
+
+    Unless one side is plainly small, the lookup is pinned to learn its size. Spark broadcasts it if
+    that is within its limit, and otherwise the join is salted.
+    """
+    if not (fits_broadcast(rows) or fits_broadcast(lookup)):
+        lookup = pin(lookup)
+        if not fits_broadcast(lookup):
+            salted = with_salt(rows) or with_salt(pin(rows))
+            return salted_lookup(salted, lookup, key, hot_keys(salted, key)).drop(SALT)
+    return rows.join(lookup, list(key), "left")
+
+
 def running_total(
     rows: DataFrame,
     name: str,

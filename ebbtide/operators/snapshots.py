@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.expressions import looked_up, named, one_of, text, total
 from ebbtide.functions.numbers import MEGABYTE, percent
 from ebbtide.functions.times import DAY_MICROS, epoch_micros, micros_between, timestamp
-from ebbtide.operators.skew import one_row_per
+from ebbtide.operators.skew import look_up, one_row_per
 from ebbtide.plans.policy import OTHER_MODULE, Policy
 
 
@@ -34,7 +34,7 @@ def classify_segments(snapshots: DataFrame, policy: Policy) -> DataFrame:
 
 def _chosen_capture(snapshots: DataFrame, choose: str, rank: str) -> DataFrame:
     chosen = one_row_per(snapshots, ["run_id"], *named(_chosen=f"{choose}({rank})"))
-    return snapshots.join(chosen, "run_id").where(f"{rank} = _chosen").drop("_chosen")
+    return look_up(snapshots, chosen, ["run_id"]).where(f"{rank} = _chosen").drop("_chosen")
 
 
 def first_before(snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ebbtide.functions.expressions import all_present, named
 from ebbtide.functions.messages import count_setting
 from ebbtide.functions.times import timestamp
 from ebbtide.operators.run_reports import IS_SUCCESS, is_operation
-from ebbtide.operators.skew import one_row_per, running_total
+from ebbtide.operators.skew import look_up, one_row_per, running_total
 
 
 def delete_batches(log: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def batch_size_throughput(log: DataFrame) -> DataFrame:
     sizes = one_row_per(log.where(is_operation("RUN_START")), ["run_id"], *named(batch_size=stated))
     group = ["module", "batch_size"]
     times = (
-        delete_batches(log)
-        .join(sizes.where("batch_size IS NOT NULL"), "run_id")
+        look_up(delete_batches(log), sizes, ["run_id"])
+        .where("batch_size IS NOT NULL")
         .groupBy(*group, "seconds")
         .agg(*named(tied="count(*)", row_count="sum(row_count)"))
     )
@@ -50,7 +50,7 @@ def batch_size_throughput(log: DataFrame) -> DataFrame:
         return f"min(seconds) FILTER (WHERE at_or_below * 100 >= batches * {percent})"
 
     return (
-        ranked.join(one_row_per(ranked, group, *named(batches="sum(tied)")), group)
+        look_up(ranked, one_row_per(ranked, group, *named(batches="sum(tied)")), group)
         .groupBy(*group, "batches")
         .agg(
             *named(
@@ -84,13 +84,14 @@ def fit_batch_duration(log: DataFrame, test_from: date) -> DataFrame:
             mean_seconds="avg(seconds)",
             spread="min(row_count) < max(row_count)",
         ),
-    ).where("spread")
+    )
 
     def error_of(prediction: str) -> str:
         return f"avg(abs(seconds - ({prediction}))) FILTER (WHERE held_out)"
 
     return (
-        batches.join(models, "module")
+        look_up(batches, models, ["module"])
+        .where("spread")
         .groupBy("module")
         .agg(
             *named(

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.frames import local_frame
+from ebbtide.operators.skew import SALT, with_salt
 from ebbtide.sources.store import KEPT_STREAM_VERSIONS, TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 from ebbtide.streaming.sources import checkpointed
@@ -30,6 +31,8 @@ class LateRowFilter:
         self._state = TableStore(warehouse.root / "arrivals" / table)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A row's place in its file is known to the stream, but no longer to its batches.
+        arrivals = with_salt(arrivals) or arrivals
         writer = checkpointed(arrivals, self._state.root / "checkpoint", every)
         return writer.foreachBatch(self.apply).start()
 
@@ -38,7 +41,7 @@ class LateRowFilter:
         store, base = self._warehouse.store, self._warehouse.adopt(self._table)
         if not _is_new(base, batch_id):
             return
-        added = store.stage(base, self._cascade.split(self._table, batch).retained)
+        added = store.stage(base, self._cascade.split(self._table, batch).retained.drop(SALT))
         self._count(batch, store.read(added), batch_id)
         store.publish(added.including(base.folders).noting(**{_BATCH_NOTE: batch_id}))
 

@@ -10,6 +10,7 @@ import pytest
 
 from ebbtide import PAYMENTS_POLICY, Cascade, Link, Policy, PurgeSettings, Table, plan_purge
 from ebbtide.operators.expiry import (
+    Lookup,
     cascade_any,
     cascade_child,
     count_by_path,
@@ -58,7 +59,7 @@ def test_a_row_with_two_parents_expires_once_by_the_first(spark, roots):
     parents = {"root": roots, "payment": payments}
     split = cascade_any(
         local_frame(spark, rows, "root long, payment long"),
-        [(parent.expired_keys([key]), [key]) for key, parent in parents.items()],
+        [Lookup(parent.expired_keys([key]), [key]) for key, parent in parents.items()],
     )
     assert bag(split.expired) == bag(rows[:4])
     by_path = count_by_path(split, ["ROOT", "PAYMENT"])

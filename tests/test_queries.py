@@ -39,33 +39,51 @@ STATED = {
 
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
+# Each setting is an extract, and whether to plan as for large data, where nothing fits a broadcast.
+SETTINGS = {
+    "sample": ("sample_dir", False),
+    "awkward": ("awkward_dir", False),
+    "awkward-as-if-large": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple, Future]]:
     """Start the selected cases ahead of their tests, a few at a time, as each is mostly waiting."""
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def run(query, data_dir):
-        result = query(spark, data_dir)
+    def run(query, session, data_dir):
+        result = query(session, data_dir)
         rows = result.collect()
         return result.columns, rows, result._jdf.queryExecution().executedPlan().toString()
 
+    def start(query, setting):
+        extract, is_large = SETTINGS[setting]
+        session = as_if_large if is_large else spark
+        return pool.submit(run, query, session, request.getfixturevalue(extract))
+
     selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["query"], case["extract"]): pool.submit(
-                run, case["query"], request.getfixturevalue(case["extract"])
-            )
-            for case in cases
-        }
+    cases = [(item.callspec.params["query"], item.callspec.params["setting"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: start(*case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    "setting",
+    [
+        "sample",
+        "awkward",
+        pytest.param("awkward-as-if-large", marks=pytest.mark.thorough),
+        pytest.param("empty", marks=pytest.mark.thorough),
+    ],
+)
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(request, results, query, extract):
-    columns, rows, plan = results[query, extract].result()
-    stated_columns, expected = run_sql(request.getfixturevalue(extract), STATED[query])
+def test_query_matches_its_sql(request, results, query, setting):
+    columns, rows, plan = results[query, setting].result()
+    stated_columns, expected = run_sql(request.getfixturevalue(SETTINGS[setting][0]), STATED[query])
 
     unstated = [name for name in columns if query in PARTLY_STATED and name.startswith("file")]
     assert [name for name in columns if name not in unstated] == stated_columns

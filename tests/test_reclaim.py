@@ -104,10 +104,12 @@ def test_recovery_restores_what_it_can_and_reports_the_rest(spark, tmp_path):
     assert set(column(recover_reclaim(warehouse, record.reclaim_id), "rows_restored")) == {0}
 
 
-def test_a_dry_maintenance_window_does_not_reclaim(warehouse):
+def test_a_dry_maintenance_window_reports_and_does_not_reclaim(warehouse, caplog):
+    caplog.set_level("INFO", "ebbtide")
     result = run_maintenance(warehouse, TECH_LOGS, replace(SETTINGS, dry_run=True))
     assert result.reclaim is None and not warehouse.store.root.exists()
     assert result.summary().first().reclaim_run_id is None
+    assert "Purge finished with 0 rows deleted" in caplog.text and "TECH_LOGS" in caplog.text
 
 
 def test_erasing_spares_the_source_and_what_other_processes_wrote(spark, warehouse, awkward_dir):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbtide import CORE_POLICY, Cascade, FolderTables
+from ebbtide import CORE_POLICY, Cascade, FolderTables, Link, Policy, Table
 from ebbtide.operators.expiry import cascade_child, expire_by_age
 from ebbtide.operators.outlook import retention_what_if
 from ebbtide.operators.preview import never_expiring
@@ -61,6 +61,24 @@ def test_a_hot_key_is_split_in_the_cascade(spark, skewed, hot_key):
     assert "skew=true" in executed_plan(retained)
 
 
+@pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
+def test_copies_of_a_hot_key_are_salted_without_adaptive_help(spark, skewed, tmp_path, hot_key):
+    skewed.selectExpr(f"{hot_key} AS key").write.parquet(str(tmp_path / "child"))
+    family = {
+        "parent": spark.range(3000).selectExpr("id AS key", "DATE '2020-01-01' AS dated"),
+        "child": spark.read.parquet(str(tmp_path / "child")),
+    }
+    policy = Policy(
+        [Table("parent", "M", date_column="dated"), Table("child", "M")],
+        [Link("child", "parent", "key")],
+    )
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        split = Cascade.by_age(family, policy, CUTOFF).split("child")
+        assert largest_share(split.rows.checkpoint()) < 0.25
+        assert bag(split.expired) == bag(family["child"].where("key < 3000"))
+        assert bag(split.retained) == bag(family["child"].where("key >= 3000 OR key IS NULL"))
+
+
 def test_a_hot_group_is_ranked_in_several_ranges(skewed):
     found = running_total(skewed, "so_far", F.col("id"), [F.desc("body")], within=["key"])
     by_window = F.sum("id").over(Window.partitionBy("key").orderBy(F.desc("body")))
@@ -96,10 +114,12 @@ def test_a_small_pinned_key_set_spares_the_child_a_shuffle(spark, tables):
         assert "Exchange hashpartitioning" not in executed_plan(cascade.split(name).retained)
 
 
-def test_no_key_set_is_forced_to_broadcast(tables):
+def test_nothing_but_the_few_hot_keys_is_forced_to_broadcast(tables):
     cascade = Cascade.by_age(tables, CORE_POLICY, CUTOFF)
     for name in CORE_POLICY.names:
-        assert "Broadcast" not in executed_plan(cascade.split(name).retained)
+        plan = executed_plan(cascade.split(name).retained)
+        broadcast = re.findall(r"BroadcastExchange.*?ReadSchema: (\S+)", plan, re.DOTALL)
+        assert all(schema.endswith("_hot:bigint>") for schema in broadcast)
 
 
 def test_top_segments_are_cut_down_before_the_shuffle(spark, awkward_dir):
