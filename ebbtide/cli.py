@@ -8,7 +8,7 @@ import pkgutil
 import sys
 import tomllib
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from pathlib import Path
 
@@ -182,6 +182,8 @@ def _filter_arrivals(call: Invocation) -> bool:
     unit = call.policy.for_units(call.policy.table(options.table).unit)
     tables = warehouse.read(unit.names)
     policy = call.settings.adjust(unit.reachable(tables))
+    if options.table not in policy.names:
+        raise PolicyError(f"{options.table} is missing, or no root leads to it")
     cascade = Cascade.by_age(tables, policy, call.settings.cutoff, pin_keys=True)
     gate = LateRowFilter(warehouse, cascade, options.table, options.day_column)
     arrivals = stream_files(Location(warehouse.spark, options.inbox), tables[options.table].schema)
@@ -266,6 +268,19 @@ def load_policy(name: str) -> Policy:
         raise PolicyError(f"cannot use policy {name}: {error}") from error
 
 
+def _source(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
+    """A mistyped source is refused: it would pass for an installation without any tables."""
+    if options.database:
+        if not spark.catalog.databaseExists(options.database):
+            raise SettingsError(f"no such database: {options.database}")
+        return CatalogTables(spark, options.database)
+    if options.source:
+        if not Location(spark, options.source).exists():
+            raise SettingsError(f"no such folder: {options.source}")
+        return FolderTables(spark, options.source, options.format)
+    return {}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. It ends with 0, with 1 if part of it failed, or with 2 if it was refused."""
     options = _parser().parse_args(arguments)
@@ -278,11 +293,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         settings.actions(policy)
 
         spark = spark or build_session()
-        if options.database:
-            source = CatalogTables(spark, options.database)
-        else:
-            source = FolderTables(spark, options.source, options.format) if options.source else {}
-        call = Invocation(options, Warehouse(spark, options.warehouse, source), policy, settings)
+        warehouse = Warehouse(spark, options.warehouse, _source(spark, options))
+        call = Invocation(options, warehouse, policy, settings)
         return SUCCEEDED if options.run(call) else FAILED
     except (PolicyError, SettingsError, UnfinishedRun) as error:
         print(f"ebbtide: {error}", file=sys.stderr)

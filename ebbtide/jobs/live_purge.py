@@ -8,10 +8,10 @@ statement looks again: it spares a row that no longer expires, and a parent that
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 from threading import Lock
 
 from pyspark.sql import DataFrame, Row
@@ -60,7 +60,7 @@ def purge_database(
     plan_purge({name: local_frame(spark, [], schemas[name]) for name in names}, policy, settings)
 
     journal = Journal(warehouse.log, run_id or new_run_id())
-    opening = f"Purge started. {settings.describe(policy)}"
+    opening = f"Live purge started. batch_size={rows_per_commit}, {settings.describe(policy)}"
     journal.add(ORCHESTRATOR, "RUN_START", message=opening, retention_days=settings.retention_days)
     journal.flush()
     extracts = TableStore(warehouse.records / "extracts" / journal.run_id)
@@ -109,7 +109,7 @@ def _discard(extracts: TableStore) -> None:
 
 @dataclass(frozen=True)
 class _UnitPurge:
-    """Units are planned side by side, but change the database one table at a time."""
+    """Units are planned side by side, but change the database one wave at a time."""
 
     database: Database
     settings: PurgeSettings
@@ -126,7 +126,8 @@ class _UnitPurge:
             with temporary_pins():
                 counted = preview(unit.cascade).collect() if names else []
                 counts = {row.table_name: row for row in counted}
-                reports = [self._purge_table(unit, operation, counts[name]) for name in names]
+                batch_numbers = count(1)
+                reports = [self._purge_table(unit, counts[name], batch_numbers) for name in names]
         except Exception as error:
             logger.exception("unit %s of run %s failed", unit.name, self.journal.run_id)
             self.journal.add_error(unit.name, operation, error)
@@ -134,26 +135,24 @@ class _UnitPurge:
         reports += [TableReport(name, Outcome.SKIPPED) for name in unit.skipped]
         return reports + [TableReport(name, Outcome.MISSING) for name in unit.missing]
 
-    def _purge_table(self, unit: UnitPlan, operation: str, counts: Row) -> TableReport:
-        name, database, dry_run = counts.table_name, self.database, self.settings.dry_run
-        commits = changed = seconds = 0
-        if counts.expired_rows and name in unit.changed and not dry_run:
-            statement = guarded_change(unit, name, database, self.settings.cutoff)
+    def _purge_table(self, unit: UnitPlan, counts: Row, numbers: Iterator[int]) -> TableReport:
+        """Each commit is logged as a batch. A table without any gets one event of its own."""
+        name, dry_run = counts.table_name, self.settings.dry_run
+        event = unit.name, log_operation(unit.action, dry_run), "SUCCESS"
+        log = partial(self.journal.add, *event, table_name=unit.policy.qualified(name))
+        changed = 0
+        if dry_run or not counts.expired_rows or name not in unit.changed:
+            log(rows_affected=counts.expired_rows if dry_run else 0)
+        else:
+            statement = guarded_change(unit, name, self.database, self.settings.cutoff)
             expired = unit.cascade.split(name).expired
-            with self.turn:
-                started = self.journal.elapsed
-                commits, changed = database.change_rows(expired, *statement, self.rows_per_commit)
-                seconds = self.journal.elapsed - started
-        self.journal.add(
-            unit.name,
-            operation,
-            "SUCCESS",
-            table_name=unit.policy.qualified(name),
-            rows_affected=counts.expired_rows if dry_run else changed,
-            message=f"{commits} commits",
-            elapsed_seconds=seconds,
-        )
-        self.journal.flush()
+            for wave in self.database.waves(expired, counts.expired_rows, self.rows_per_commit):
+                with self.turn:
+                    commits = self.database.change_rows(wave, *statement, self.rows_per_commit)
+                for (rows, seconds), number in zip(commits, numbers):
+                    log(rows_affected=rows, batch_number=number, elapsed_seconds=seconds)
+                    changed += rows
+                self.journal.flush()
         return TableReport(
             name,
             Outcome.PREVIEWED if dry_run else Outcome.PURGED,

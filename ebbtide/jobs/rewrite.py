@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, Observation
 from ebbtide.concurrency import run_each
 from ebbtide.functions.expressions import named, total
 from ebbtide.operators.expiry import Split
+from ebbtide.operators.inspection import fits_broadcast, has_positions
 from ebbtide.operators.payloads import clear_payloads
-from ebbtide.operators.positions import Shares, has_positions, split_by_position
+from ebbtide.operators.positions import Shares, split_by_position
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
-from ebbtide.sources.footprint import fits_broadcast
 from ebbtide.sources.store import TableStore, Version
 
 # Each share of a table holds a broadcast for as long as it is being written.

@@ -20,14 +20,14 @@ from ebbtide.operators.expiry import (
     first_expired_keys,
     spare_childless,
 )
+from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.skew import hot_keys, with_salt
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
-from ebbtide.sources.footprint import fits_broadcast
 from ebbtide.sources.scratch import pin
 
 
 class _KeySets:
-    """Builds each key set once, however many tables and threads ask for it."""
+    """Builds each set of keys once, however many tables and threads ask for it."""
 
     def __init__(self, pinned: bool) -> None:
         self._pinned = pinned

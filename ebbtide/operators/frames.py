@@ -36,7 +36,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """
     frames = list(frames)
     if not frames:
-        raise ValueError("no frames to stack")
+        raise ValueError("there is no table, key or column to work on")
     if len(frames) == 1:
         return frames[0]
     middle = len(frames) // 2

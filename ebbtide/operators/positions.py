@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.operators.expiry import Rule, Split
-from ebbtide.operators.skew import with_salt
 from ebbtide.sources.scratch import pin
 
 WORDS_PER_BLOCK = 8
@@ -40,16 +39,10 @@ class Shares(NamedTuple):
     expired_rows: int | None = None
 
 
-def has_positions(rows: DataFrame) -> bool:
-    """Whether the rows come straight from Parquet files, so that each has a position of its own."""
-    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return is_plain_scan and with_salt(rows) is not None
-
-
 def split_by_position(
     rows: DataFrame, rule: Rule, max_blocks: int = MAX_BROADCAST_BLOCKS
 ) -> Shares:
-    """Divide a table as ``rule`` would, in shares of its files that are to be run one by one.
+    """Divide a table that ``has_positions`` as ``rule`` would, in shares to be run separately.
 
     Files are dealt out by hash, so shares are planned at half the limit. One that exceeds it all
     the same, because of a single huge file, is joined without a broadcast.

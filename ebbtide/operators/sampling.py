@@ -14,7 +14,7 @@ from ebbtide.functions.expressions import quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.expiry import Lookup, Split, cascade_any
 from ebbtide.operators.frames import session_of, sum_by_table, with_facts
-from ebbtide.operators.positions import has_positions
+from ebbtide.operators.inspection import has_positions
 from ebbtide.plans.policy import LinkKind, Policy
 from ebbtide.sources.scratch import pin
 

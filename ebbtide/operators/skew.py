@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import all_present, named, quoted
-from ebbtide.sources.footprint import fits_broadcast
+from ebbtide.operators.inspection import fits_broadcast, with_row_index
 from ebbtide.sources.scratch import pin
 
 # The most keys that are salted, the share of rows sampled to find them, and the most salts per key.
@@ -43,12 +42,7 @@ def with_salt(rows: DataFrame) -> DataFrame | None:
     It is the row's position in its file, which sets even exact copies apart and, unlike a random
     number, is the same when a lost task is run again.
     """
-    if SALT in rows.columns:
-        return rows
-    try:
-        return rows.withColumn(SALT, rows.metadataColumn("_metadata").row_index)
-    except AnalysisException:
-        return None
+    return rows if SALT in rows.columns else with_row_index(rows, SALT)
 
 
 def salted_lookup(

@@ -35,6 +35,8 @@ from ebbtide.plans.policy import DATE_TYPES, Policy
 SKETCH_BITS = 14
 # A percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 10_000
+# One task merges the partial sketches, so a scan is run as at most this many tasks that make one.
+MAX_SKETCHES = 4096
 # The least share that counts as heavy. Its inverse bounds the candidates that are broadcast.
 MIN_HEAVY_SHARE = 0.0002
 
@@ -43,7 +45,7 @@ def _per_column(
     rows: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, str]]
 ) -> DataFrame:
     reports = ({"column_name": text(column), **measures(quoted(column))} for column in columns)
-    return aggregate_rows(rows, reports)
+    return aggregate_rows(rows.coalesce(MAX_SKETCHES), reports)
 
 
 def key_and_date_fields(rows: DataFrame) -> list[StructField]:
@@ -170,7 +172,8 @@ def heavy_parents(
     for link in policy.links:
         key = f"({', '.join(map(quoted, link.child_columns))}) AS id"
         keys = tables[link.child].where(all_present(link.child_columns)).selectExpr(key)
-        candidates = keys.freqItems(["id"], share / 2).selectExpr("explode(id_freqItems) AS hit")
+        sketch = keys.coalesce(MAX_SKETCHES).freqItems(["id"], share / 2)
+        candidates = sketch.selectExpr("explode(id_freqItems) AS hit")
         tagged.append(
             keys.join(F.broadcast(candidates), F.expr("id = hit"), "left").selectExpr(
                 f"{text(link.child)} AS child_table",

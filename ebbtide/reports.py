@@ -25,7 +25,7 @@ from ebbtide.operators import (
 )
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.frames import local_frame
-from ebbtide.plans.policy import Policy
+from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.plans.settings import PurgeSettings
 from ebbtide.sources.warehouse import Warehouse
 from ebbtide.streaming import views
@@ -92,6 +92,8 @@ class ReportInputs:
 
     @property
     def dictionary(self) -> DataFrame:
+        if DICTIONARY_TABLE not in self.warehouse.tables:
+            raise PolicyError(f"no such table: {DICTIONARY_TABLE}")
         return self.warehouse.tables[DICTIONARY_TABLE]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -9,12 +11,15 @@ from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
+from ebbtide.sources.scratch import pin
+
 ROW_ID = "_row_id"
 FETCH_ROWS = 10_000
+COMMITS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -69,35 +74,45 @@ class Database:
 
     def change_rows(
         self, row_ids: DataFrame, statement: str, parameters: Sequence[Any], rows_per_commit: int
-    ) -> tuple[int, int]:
-        """Run a statement for every ``ROW_ID``, and return the commits made and the rows changed.
+    ) -> list[Row]:
+        """Run a statement for every ``ROW_ID``, with a connection per partition of ``row_ids``.
 
-        Its ``?`` marks take ``parameters`` and then the row id. A task that is retried repeats its
-        statements, so they must be harmless the second time; rows that the lost task had already
-        committed are then missing from the count.
+        Its ``?`` marks take ``parameters`` and then the row id. The result has ``changed`` and
+        ``seconds`` for each commit. A task that is retried repeats its statements, so they must be
+        harmless the second time; what the lost task had committed is then missing from the counts.
         """
         connect, statement, parameters = self.connect, self._bound(statement), tuple(parameters)
 
         def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids = (row_id for batch in batches for row_id in batch[0].to_pylist())
-            commits = changed = 0
+            ids = (row_id for batch in batches for row_id in batch[ROW_ID].to_pylist())
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for chunk in batched(ids, rows_per_commit):
+                    started = time.monotonic()
                     cursor.executemany(statement, [(*parameters, row_id) for row_id in chunk])
-                    changed += cursor.rowcount
+                    changed = cursor.rowcount
                     connection.commit()
-                    commits += 1
-            yield pa.record_batch({"commits": [commits], "changed": [changed]})
+                    seconds = time.monotonic() - started
+                    yield pa.record_batch({"changed": [changed], "seconds": [seconds]})
 
         # The writers report directly, not through a shuffle whose loss would run them again.
-        writers = (
-            row_ids.select(ROW_ID)
-            .repartitionByRange(self.writers, ROW_ID)
-            .sortWithinPartitions(ROW_ID)
-            .mapInArrow(change, "commits long, changed long")
-            .collect()
-        )
-        return sum(each.commits for each in writers), sum(each.changed for each in writers)
+        return row_ids.mapInArrow(change, "changed long, seconds double").collect()
+
+    def waves(self, rows: DataFrame, row_count: int, rows_per_commit: int) -> Iterator[DataFrame]:
+        """Deal the ids of rows out for ``change_rows``, in ascending runs, ``writers`` at a time.
+
+        A task gets about ``COMMITS_PER_TASK`` commits, so that progress shows between the waves and
+        a lost task has little to repeat.
+        """
+        tasks = max(self.writers, math.ceil(row_count / (rows_per_commit * COMMITS_PER_TASK)))
+        ranged = rows.select(ROW_ID).repartitionByRange(tasks, ROW_ID)
+        if tasks == self.writers:
+            yield ranged.sortWithinPartitions(ROW_ID)
+            return
+        wave_of = f"spark_partition_id() DIV {self.writers} AS wave"
+        dealt = pin(ranged.selectExpr(ROW_ID, wave_of), partition_by="wave")
+        for wave in range(math.ceil(tasks / self.writers)):
+            ids = dealt.where(f"wave = {wave}").repartitionByRange(self.writers, ROW_ID)
+            yield ids.sortWithinPartitions(ROW_ID)
 
     def _bound(self, statement: str) -> str:
         head, *pieces = statement.split("?")

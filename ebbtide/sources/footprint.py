@@ -45,9 +45,3 @@ def data_files(rows: DataFrame) -> DataFiles:
         return DataFiles(files, sum(sizes))
     listed = rows.sparkSession.read.load(rows.inputFiles(), "binaryFile")
     return DataFiles(files, listed.selectExpr("sum(length)").first()[0])
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its own estimate and limit, would broadcast these rows in a join."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -36,17 +36,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return shared_folder(spark).fresh_folder(f"{purpose}-")
 
 
-def pin(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def pin(
+    rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once, into a shared table that lasts until the application ends.
 
     This cuts their lineage, survives the loss of any executor, and tells the planner their true
-    size. Unlike a checkpoint, it can be read back a column at a time, and by another session.
+    size. Unlike a checkpoint, it can be read back by column or partition, and by another session.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "pinned")
     if (temporary := _temporary.get()) is not None:
         temporary.append(folder)
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, partitionBy=partition_by)
     if temporary is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)

@@ -56,7 +56,14 @@ def test_a_policy_from_a_file(run, stored):
 
 @pytest.mark.parametrize(
     "options",
-    [("--depth", "NONE"), ("--retention-days", "1.5"), ("--policy", "none.json"), ("--units", "x")],
+    [
+        ("--depth", "NONE"),
+        ("--retention-days", "1.5"),
+        ("--policy", "none.json"),
+        ("--units", "none"),
+        ("--source", "/no/such/folder"),
+        ("--erase",),
+    ],
 )
 def test_bad_options_are_refused_before_any_write(run, stored, capsys, options):
     assert run("purge", *options) == REFUSED

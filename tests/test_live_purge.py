@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from ebbtide import CORE_POLICY, PurgeSettings, plan_purge
 from ebbtide.cli import SUCCEEDED, main
 from ebbtide.jobs.live_purge import purge_database
+from ebbtide.operators.throughput import batch_size_throughput
 from ebbtide.sources.database import Database
 from tests.extracts import NEW
 from tests.support import bag, data_files
@@ -77,8 +78,22 @@ def test_the_database_ends_up_like_the_purged_tables(purge, database, warehouse,
     purge(CORE_POLICY, settings).require_success()
     assert_holds(database, plan_purge(tables, CORE_POLICY, settings).results())
     assert not data_files(warehouse.records)
-    (lines,) = warehouse.log.read().where("table_name = 'op.spec_trt_log'").collect()
-    assert int(lines.message.split()[0]) >= lines.rows_affected / 7 > 1
+
+
+def test_a_large_table_goes_in_waves_and_every_commit_is_logged(
+    purge, database, warehouse, tables, monkeypatch
+):
+    monkeypatch.setattr("ebbtide.sources.database.COMMITS_PER_TASK", 2)
+    policy = CORE_POLICY.for_units("TECH_LOGS")
+    (report,) = purge(policy).require_success().reports
+    assert_holds(database, plan_purge(tables, policy, SETTINGS).results())
+
+    batches = warehouse.log.read().where("operation = 'DELETE'").orderBy("log_id").collect()
+    assert [batch.batch_number for batch in batches] == list(range(1, len(batches) + 1))
+    assert max(batch.rows_affected for batch in batches) == 7
+    assert len(data_files(warehouse.log.folder)) > 3
+    (speed,) = batch_size_throughput(warehouse.log.read()).collect()
+    assert (speed.batch_size, speed.total_rows) == (7, report.rows_expired)
 
 
 def test_row_ids_may_be_text_and_tables_may_go_by_other_names(purge, database, tables):

@@ -12,7 +12,8 @@ from ebbtide import CORE_POLICY, PurgeSettings, plan_purge, run_purge
 from ebbtide.jobs import rewrite
 from ebbtide.operators.expiry import cascade_child
 from ebbtide.operators.frames import stack
-from ebbtide.operators.positions import has_positions, split_by_position
+from ebbtide.operators.inspection import has_positions
+from ebbtide.operators.positions import split_by_position
 from tests.support import assert_same_rows, executed_plan, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
