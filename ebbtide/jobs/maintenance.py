@@ -52,7 +52,7 @@ def run_maintenance(
         return MaintenanceResult(purge)
     selected = policy.only(purge.settings.selected(policy))
     reclaimed = reclaim(warehouse, selected, target_file_bytes, purge.run_id)
-    erased = warehouse.store.remove_superseded() if erase else ()
+    erased = warehouse.remove_superseded() if erase else ()
     result = MaintenanceResult(purge, reclaimed, erased)
     log_report("Maintenance finished", result.summary)
     return result

@@ -22,7 +22,7 @@ from ebbtide.operators.frames import local_frame
 from ebbtide.operators.integrity import fingerprints, reconcile
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import RECLAIM, Journal
-from ebbtide.sources.store import Version
+from ebbtide.sources.store import TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -170,16 +170,27 @@ def recover_reclaim(warehouse: Warehouse, reclaim_id: str) -> DataFrame:
 def _recover(warehouse: Warehouse, name: str, expected: Expectation) -> _Finding:
     spark, schema = warehouse.spark, StructType.fromJson(expected.schema)
     base = warehouse.store.current(name)
-    moved = tuple(folder for folder in base.folders if folder not in expected.kept)
+    surviving = warehouse.store.surviving_folders(base)
+    if any(folder in expected.kept for folder in set(base.folders) - set(surviving)):
+        return _Finding(Diagnosis.LOST, None)
+    moved = tuple(folder for folder in surviving if folder not in expected.kept)
     home = warehouse.rows_at(replace(base, folders=moved)) or local_frame(spark, [], schema)
     at_home = take_fingerprints({name: home})[name]
     if at_home == expected.fingerprint and name in warehouse.tables:
         return _Finding(Diagnosis.HEALTHY, at_home.row_count)
     if base.number > expected.version:
-        return _Finding(Diagnosis.SUPERSEDED, at_home.row_count)
+        is_whole = len(surviving) == len(base.folders)
+        return _Finding(Diagnosis.SUPERSEDED if is_whole else Diagnosis.LOST, at_home.row_count)
     if not Location(spark, expected.scratch).exists():
         return _Finding(Diagnosis.LOST, at_home.row_count)
+    return _restore(warehouse.store, base, home, at_home, expected)
 
+
+def _restore(
+    store: TableStore, base: Version, home: DataFrame, at_home: Fingerprint, expected: Expectation
+) -> _Finding:
+    """Publish the table from scratch, alone or with what is at home, if that makes it whole."""
+    spark, name, schema = store.spark, base.table, StructType.fromJson(expected.schema)
     whole = spark.read.schema(schema).parquet(expected.scratch, recursiveFileLookup=True)
     in_scratch = take_fingerprints({name: whole})[name]
     if at_home + in_scratch == expected.fingerprint:
@@ -189,10 +200,10 @@ def _recover(warehouse: Warehouse, name: str, expected: Expectation) -> _Finding
     elif reconcile({name: whole}, {name: home}).first().unexpected_rows:
         return _Finding(Diagnosis.DIVERGED, at_home.row_count)
 
-    restored = warehouse.store.stage(base, whole)
-    if take_fingerprints({name: warehouse.store.read(restored)})[name] != expected.fingerprint:
+    restored = store.stage(base, whole)
+    if take_fingerprints({name: store.read(restored)})[name] != expected.fingerprint:
         raise VerificationError(f"the restored {name} differs from the record")
-    warehouse.store.publish(restored.including(expected.kept))
+    store.publish(restored.including(expected.kept))
     return _Finding(
         Diagnosis.HALF_MOVED if at_home.row_count else Diagnosis.STRANDED,
         at_home.row_count,

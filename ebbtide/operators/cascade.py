@@ -20,7 +20,7 @@ from ebbtide.operators.expiry import (
     first_expired_keys,
     spare_childless,
 )
-from ebbtide.operators.inspection import fits_broadcast
+from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by
 from ebbtide.operators.skew import hot_keys, with_salt
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
@@ -115,9 +115,10 @@ class Cascade:
         return rows.groupBy(*map(quoted, links[0].target_columns)).agg(*named(**sums))
 
     def lookup(self, link: Link, rows: DataFrame, keys: DataFrame) -> Lookup:
-        """Prepare the join of ``rows`` to a key set, salted if both are too large to broadcast."""
+        """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows."""
         on = link.target_columns
-        if fits_broadcast(rows) or fits_broadcast(keys) or not with_salt(rows):
+        is_small = fits_broadcast(rows) or fits_broadcast(keys)
+        if is_small or not with_salt(rows) or is_bucketed_by(rows, on):
             return Lookup(keys, on)
         return Lookup(keys, on, self._hot.get(link, lambda: hot_keys(self.tables[link.target], on)))
 

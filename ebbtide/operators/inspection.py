@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from ebbtide.functions.expressions import quoted
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its own estimate and limit, would broadcast these rows in a join."""
@@ -12,6 +16,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_bucketed_by(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the rows already lie by the hash of ``key``, so that a join need not shuffle them."""
+    placement = rows.selectExpr(*map(quoted, key))._jdf.queryExecution().sparkPlan()
+    return placement.outputPartitioning().toString().startswith("hashpartitioning")
+
+
 def with_row_index(rows: DataFrame, name: str) -> DataFrame | None:
     """Add each row's place in the Parquet file that it came from; None if it came from none."""
     try:

@@ -80,7 +80,7 @@ def remove_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             *((*astuple(folder), True) for folder in result.erased),
-            *((*astuple(folder), False) for folder in warehouse.store.leftovers()),
+            *((*astuple(folder), False) for folder in warehouse.leftovers()),
         ],
         "table_name string, folder string, size_bytes long, erased boolean",
     )
@@ -160,7 +160,7 @@ def purge_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster_for_purge(warehouse, policy)
     old = {name: warehouse.visible(name) for name in policy.names}
     run_purge(warehouse, policy, replace(SETTINGS, retention_days=90)).require_success()
-    warehouse.store.remove_superseded()
+    warehouse.remove_superseded()
     after, new = warehouse.open(policy.names)
 
     actions, counted = [], {}

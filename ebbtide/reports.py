@@ -98,7 +98,7 @@ class ReportInputs:
 
 
 def _leftovers(inputs: ReportInputs) -> DataFrame:
-    folders = map(astuple, inputs.warehouse.store.leftovers())
+    folders = map(astuple, inputs.warehouse.leftovers())
     schema = "table_name string, folder string, size_bytes long"
     return local_frame(inputs.warehouse.spark, folders, schema)
 

@@ -122,6 +122,10 @@ class TableStore(Mapping[str, DataFrame]):
         data = self._data(version.table)
         return self.spark.read.schema(schema).parquet(*((data / name).uri for name in folders))
 
+    def surviving_folders(self, version: Version) -> list[str]:
+        """Those of a version's folders that still exist."""
+        return [name for name in version.folders if (self._data(version.table) / name).exists()]
+
     def files_by_part(self, version: Version) -> dict[str, tuple[int, int]]:
         """The number of files in each part of a laid-out version, and their bytes."""
         parts: dict[str, tuple[int, int]] = {}

@@ -11,7 +11,7 @@ from ebbtide.sources.files import Location
 from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.run_log import RunLog
 from ebbtide.sources.snapshot_history import SnapshotHistory
-from ebbtide.sources.store import TableStore, Version
+from ebbtide.sources.store import Leftover, TableStore, Version
 
 
 class UnfinishedRun(RuntimeError):
@@ -95,6 +95,16 @@ class Warehouse:
         """Those of the named tables that exist."""
         return self.open(names)[0]
 
+    def leftovers(self) -> list[Leftover]:
+        """The data folders that no table uses. Refused while readers still need earlier ones."""
+        self.require_settled(self.store)
+        return self.store.leftovers()
+
+    def remove_superseded(self) -> list[Leftover]:
+        """Erase those ``leftovers`` that this warehouse object wrote itself."""
+        self.require_settled(self.store)
+        return self.store.remove_superseded()
+
     def _is_settled(self, version: Version) -> bool:
         in_order = list(version.notes.get("published_with", {}).items())
         return not in_order or self.store.published(*in_order[-1]) is not None

@@ -189,6 +189,8 @@ def test_a_stopped_run_is_finished_from_its_records(spark, warehouse, monkeypatc
     if table == "file_dispatching":
         with pytest.raises(UnfinishedRun):
             run_purge(restarted, policy, SETTINGS)
+        with pytest.raises(UnfinishedRun):
+            warehouse.remove_superseded()
     for name in STATEMENTS.names:
         assert_same_rows(restarted.tables[name], restarted.source[name])
     (run_id,) = purge.unfinished_purges(restarted)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -104,6 +105,20 @@ def test_recovery_restores_what_it_can_and_reports_the_rest(spark, tmp_path):
     assert set(column(recover_reclaim(warehouse, record.reclaim_id), "rows_restored")) == {0}
 
 
+def test_a_home_that_has_gone_is_restored_from_a_stopped_reclaim(warehouse, monkeypatch):
+    store, rows = warehouse.store, warehouse.source["spec_trt_log"]
+    warehouse.adopt("spec_trt_log")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, "publish", Mock(side_effect=KeyboardInterrupt))
+        reclaim(warehouse, TECH_LOGS)
+
+    monkeypatch.setattr(store, "surviving_folders", lambda version: [])
+    (finding,) = recover_reclaim(warehouse, *unfinished_reclaims(warehouse)).collect()
+    assert (finding.diagnosis, finding.rows_restored) == ("STRANDED", rows.count())
+    assert store.current("spec_trt_log").number == 2
+    assert_same_rows(warehouse.tables["spec_trt_log"], rows)
+
+
 def test_a_dry_maintenance_window_reports_and_does_not_reclaim(warehouse, caplog):
     caplog.set_level("INFO", "ebbtide")
     result = run_maintenance(warehouse, TECH_LOGS, replace(SETTINGS, dry_run=True))
