@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, text
 from ebbtide.operators.frames import stack
-from ebbtide.operators.skew import one_row_per
+from ebbtide.operators.skew import look_up, one_row_per
 from ebbtide.sources.scratch import pin
 
 STEPS_PER_PASS = 5
+# Most graphs of keys are shallower than this, and are spared the join that doubling takes.
+STEPS_BEFORE_DOUBLING = 15
 
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
@@ -78,15 +80,36 @@ def longest_chains(edges: DataFrame) -> DataFrame:
     The length is null where a cycle leads to the node. Loops are ignored.
     """
     edges = pin(_with_loops(edges))
-    lengths, steps = _looped_nodes(edges, "1 AS length"), 0
+    chains, steps = _looped_nodes(edges, "1L AS length", "source AS origin"), 0
+    offered = "length + IF(source = target, 0, 1)"
     while True:
         for _ in range(STEPS_PER_PASS):
-            lengths = _step(edges, lengths, length="max(length + IF(source = target, 0, 1))")
-        lengths, steps = pin(lengths), steps + STEPS_PER_PASS
-        # Lengths up to the number of steps are final. They have no gaps, so once the greatest of
-        # them does not occur, whatever is still growing will never stop.
-        if lengths.where(f"length = {steps}").isEmpty():
-            return lengths.selectExpr("node", f"IF(length < {steps}, length, NULL) AS length")
+            chains = _step(
+                edges,
+                chains,
+                length=f"max({offered})",
+                origin=f"max_by(origin, {offered})",
+                was="max(IF(source = target, length, NULL))",
+            )
+        chains, steps = pin(chains), steps + STEPS_PER_PASS
+        node_count, at_front, least_growing = chains.selectExpr(
+            "count(*)", f"count_if(length = {steps})", "min(was) FILTER (WHERE length > was)"
+        ).first()
+        # Lengths up to the number of steps are final and have no gaps, so if the greatest of them
+        # does not occur, all longer ones come from a cycle. So do those longer than the graph.
+        if not at_front or least_growing is None or least_growing > node_count:
+            longest = node_count if at_front else steps
+            return chains.selectExpr("node", f"INT(IF(length > {longest}, NULL, length)) AS length")
+        if steps >= STEPS_BEFORE_DOUBLING:
+            chains = _doubled(chains, limit=node_count + 1)
+
+
+def _doubled(chains: DataFrame, limit: int) -> DataFrame:
+    """Lengthen each chain by the one that ends in its origin, so deep graphs take few passes."""
+    earlier = chains.selectExpr("node AS origin", "length AS lead", "origin AS first")
+    return look_up(chains, earlier, ["origin"]).selectExpr(
+        "node", f"greatest(least(lead + length - 1, {limit}), length) AS length", "first AS origin"
+    )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -76,6 +77,16 @@ def test_longest_chains(edges):
     assert 27 in expected.values()
 
 
+def test_deep_chains_take_few_passes(spark, monkeypatch):
+    free, behind_a_ring = pairwise(range(500)), [(1001, 1000), *pairwise(range(1000, 1300))]
+    edges = local_frame(spark, [*free, (0, 250), *behind_a_ring], "source long, target long")
+    monkeypatch.setattr(graphs, "pin", Mock(wraps=graphs.pin))
+
+    expected = {node: node + 1 for node in range(500)} | dict.fromkeys(range(1000, 1300))
+    assert dict(graphs.longest_chains(edges).collect()) == expected
+    assert graphs.pin.call_count < 20
+
+
 def test_shortest_paths_take_the_least_text_among_the_fewest_steps(spark):
     names = {1: "S", 2: "B", 3: "B !", 4: "D", 5: "E", 6: "F", 7: "A", 8: "LONE"}
     pairs = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (4, 2), (1, 7), (7, 2), (4, 1)]
