@@ -21,7 +21,7 @@ from ebbtide.operators.expiry import (
     spare_childless,
 )
 from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by
-from ebbtide.operators.skew import hot_keys, with_salt
+from ebbtide.operators.skew import hot_keys
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
 
@@ -118,7 +118,7 @@ class Cascade:
         """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows."""
         on = link.target_columns
         is_small = fits_broadcast(rows) or fits_broadcast(keys)
-        if is_small or not with_salt(rows) or is_bucketed_by(rows, on):
+        if is_small or is_bucketed_by(rows, on):
             return Lookup(keys, on)
         return Lookup(keys, on, self._hot.get(link, lambda: hot_keys(self.tables[link.target], on)))
 

@@ -16,6 +16,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are only read from files, filtered and projected: cheap to get twice."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def is_bucketed_by(rows: DataFrame, key: Sequence[str]) -> bool:
     """Whether the rows already lie by the hash of ``key``, so that a join need not shuffle them."""
     placement = rows.selectExpr(*map(quoted, key))._jdf.queryExecution().sparkPlan()

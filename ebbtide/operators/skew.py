@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, VariantType
 
 from ebbtide.functions.expressions import all_present, named, quoted
-from ebbtide.operators.inspection import fits_broadcast, with_row_index
+from ebbtide.operators.inspection import fits_broadcast, is_stored, with_row_index
 from ebbtide.sources.scratch import pin
 
-# The most keys that are salted, the share of rows sampled to find them, and the most salts per key.
-HOT_KEYS, HOT_KEY_SAMPLE, MAX_SALTS = 64, 0.01, 4096
+# The share of rows sampled to find hot keys, and the lanes per task and in all that they divide up.
+HOT_KEY_SAMPLE, LANES_PER_TASK, MAX_LANES = 0.01, 4, 2**17
 SALT = "_salt"
 
 
@@ -29,54 +30,76 @@ def one_row_per(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataF
     return rows.groupBy(*named(**grouped)).agg(*named(**veiled), *measures).drop(*grouped)
 
 
+def _lanes(rows: DataFrame) -> int:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(LANES_PER_TASK * tasks, MAX_LANES)
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The most frequent keys, going by a sample. The choice affects speed only, never a result."""
+    """Every key that holds more than one lane's share of the rows, with its lanes as ``_hot``.
+
+    There cannot be more such keys than lanes, so they are safe to broadcast. Shares are taken from
+    a sample, which affects speed only, never a result.
+    """
     sampled = rows.selectExpr(*map(quoted, key)).sample(HOT_KEY_SAMPLE, seed=0)
     counted = sampled.groupBy(*map(quoted, key)).agg(*named(_hot="count(*)"))
-    return pin(counted.orderBy(F.desc("_hot")).limit(HOT_KEYS))
+    share = F.col("_hot") / counted.agg(F.sum("_hot")).scalar()
+    lanes = F.ceil(share * _lanes(rows)).cast("int")
+    return pin(counted.where("_hot > 1").withColumn("_hot", lanes).where("_hot > 1"))
 
 
-def with_salt(rows: DataFrame) -> DataFrame | None:
-    """Add the ``SALT`` that ``salted_lookup`` needs; None unless the rows come from Parquet.
+def with_salt(rows: DataFrame) -> DataFrame:
+    """Add the ``SALT`` that ``salted_lookup`` needs.
 
-    It is the row's position in its file, which sets even exact copies apart and, unlike a random
-    number, is the same when a lost task is run again.
+    It is the row's position in its Parquet file, which sets even exact copies apart. Other rows are
+    salted by their numbers and dates, or by their text if they have fewer than two of those.
+    Unlike a random number, either is the same when a lost task is run again.
     """
-    return rows if SALT in rows.columns else with_row_index(rows, SALT)
+    if SALT in rows.columns:
+        return rows
+    if (placed := with_row_index(rows, SALT)) is not None:
+        return placed
+    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    plain = [field for field in plain if not isinstance(field.dataType, VariantType)]
+    short = [field for field in plain if not isinstance(field.dataType, StringType | BinaryType)]
+    hashed = [quoted(field.name) for field in (short if len(short) > 1 else plain)]
+    return rows.withColumn(SALT, F.xxhash64(F.lit(0), *hashed))
+
+
+def in_lanes(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add a ``_lane`` that divides the rows of ``hot`` and null keys by their ``SALT``."""
+    lanes = f"IF({all_present(key)}, coalesce(_hot, 1), {_lanes(rows)})"
+    return rows.join(F.broadcast(hot), list(key), "left").selectExpr(
+        "* EXCEPT (_hot)", f"INT(pmod({SALT}, {lanes})) AS _lane"
+    )
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: DataFrame
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """A left join in which the rows of each ``hot`` key, and of null keys, go to many tasks.
+    """A join in which the rows of each ``hot`` key, and of null keys, go to many tasks.
 
     Adaptive execution notices a hot key by its compressed bytes, and rows that repeat one key
     compress so well that it splits them too little. Only the hot rows of ``lookup`` are replicated.
     """
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    key, hot = list(key), F.broadcast(hot)
-    is_calm = f"_hot IS NULL AND {all_present(key)}"
-    spread = rows.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_hot)", f"IF({is_calm}, 0, INT({SALT} % {salts})) AS _lane"
-    )
-    replicated = lookup.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_hot)", f"explode(sequence(0, IF(_hot IS NULL, 0, {salts - 1}))) AS _lane"
+    replicated = lookup.join(F.broadcast(hot), list(key), "left").selectExpr(
+        "* EXCEPT (_hot)", "explode(sequence(0, coalesce(_hot, 1) - 1)) AS _lane"
     )
-    return spread.join(replicated, [*key, "_lane"], "left").drop("_lane")
+    return in_lanes(rows, key, hot).join(replicated, [*key, "_lane"], how).drop("_lane")
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the columns of a ``one_row_per`` key lookup to rows whose keys may be hot.
+def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of a lookup with one row per key to rows whose keys may be hot.
 
     Unless one side is plainly small, the lookup is pinned to learn its size. Spark broadcasts it if
     that is within its limit, and otherwise the join is salted.
     """
     if not (fits_broadcast(rows) or fits_broadcast(lookup)):
-        lookup = pin(lookup)
+        lookup = lookup if is_stored(lookup) else pin(lookup)
         if not fits_broadcast(lookup):
-            salted = with_salt(rows) or with_salt(pin(rows))
-            return salted_lookup(salted, lookup, key, hot_keys(salted, key)).drop(SALT)
-    return rows.join(lookup, list(key), "left")
+            salted = with_salt(rows if is_stored(rows) else pin(rows))
+            return salted_lookup(salted, lookup, key, hot_keys(salted, key), how).drop(SALT)
+    return rows.join(lookup, list(key), how)
 
 
 def running_total(

@@ -119,7 +119,7 @@ def test_nothing_but_the_few_hot_keys_is_forced_to_broadcast(tables):
     for name in CORE_POLICY.names:
         plan = executed_plan(cascade.split(name).retained)
         broadcast = re.findall(r"BroadcastExchange.*?ReadSchema: (\S+)", plan, re.DOTALL)
-        assert all(schema.endswith("_hot:bigint>") for schema in broadcast)
+        assert all(schema.endswith("_hot:int>") for schema in broadcast)
 
 
 def test_top_segments_are_cut_down_before_the_shuffle(spark, awkward_dir):
