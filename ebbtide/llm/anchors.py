@@ -52,7 +52,7 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def _least_places(words: np.ndarray, reach: int) -> np.ndarray:
-    """For each run of ``reach`` words, the place of the one with the least hash; the first in a tie."""
+    """For each run of ``reach`` words, the place of the first one with the least hash."""
     places = np.arange(len(words), dtype=np.uint32)
     least, covered = (words * GOLDEN >> 48).astype(np.uint32) << 16 | places, 1
     while covered < reach:

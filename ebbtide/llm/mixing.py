@@ -30,8 +30,8 @@ class Recipe:
     """What to mix. Weights count relative to those of a node's siblings; 0 leaves a node out.
 
     ``domain_of`` puts sources into domains, and the rest are in ``unknown``. Names without a weight
-    have ``other_weight``. The budget is ``total_tokens``, or else ``corpus_share`` of all tokens. No
-    document is read more than ``max_epochs`` times.
+    have ``other_weight``. The budget is ``total_tokens``, or else ``corpus_share`` of all tokens.
+    No document is read more than ``max_epochs`` times.
     """
 
     domain_of: Mapping[str, str] = field(default_factory=dict)
@@ -170,7 +170,9 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     )
 
 
-def mixed_documents(documents: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame, recipe: Recipe, tokens: Column | None = None
+) -> DataFrame:
     """The documents that ``mix_sources`` chooses, whole and unchanged, once for each reading."""
     readings = mix_sources(documents, recipe, tokens).select("doc_id")
     return identified(documents).join(readings, "doc_id").select(*map(quoted, documents.columns))

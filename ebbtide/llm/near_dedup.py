@@ -61,7 +61,7 @@ class Similarity:
 
     @property
     def ratio(self) -> Fraction:
-        """The threshold as a fraction, so that whole numbers decide a pair that lies right on it."""
+        """The threshold as a fraction, so that whole numbers decide a pair right on it."""
         return Fraction(self.threshold).limit_denominator(10**6)
 
     @property

@@ -17,7 +17,7 @@ from ebbtide.sources.scratch import pin
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id``, ``turn``, ``role`` and ``text``, each replying to the last.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into chains of messages.
 
     Every row is a message, repeated or not. Null turns come last, and equal turns go by role and
     then by text. Null roles and texts are empty. Other columns are ignored.
@@ -86,10 +86,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` paths from a root to a leaf in each conversation.
 
-    Returns ``conv_id``, ``branch`` (its rank from 1), ``leaf_id``, ``branch_score`` and ``turns``, a
-    list of ``role`` and ``text`` from the root on. A path scores the mean of the scores on it. Null
-    and NaN scores do not count, and a path without any comes last. Ties go to the longer path, then
-    to the smaller leaf id.
+    Returns ``conv_id``, ``branch`` (its rank from 1), ``leaf_id``, ``branch_score`` and ``turns``,
+    a list of ``role`` and ``text`` from the root on. A path scores the mean of the scores on it.
+    Null and NaN scores do not count, and a path without any comes last. Ties go to the longer path,
+    then to the smaller leaf id.
 
     A message whose parent is null or missing is a root, and messages on or below a cycle are on no
     path. Rows without both ids take no part, and rows that repeat them count once. Null roles and

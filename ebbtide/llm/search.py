@@ -33,7 +33,8 @@ class BlockIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int) -> None:
         places = np.arange(ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
         members = np.argsort(ids)[np.minimum(places, len(ids) - 1)]
-        self._ids, self._is_filler, self._forward = ids[members], places >= len(ids), vectors[members]
+        self._ids, self._forward = ids[members], vectors[members]
+        self._is_filler = places >= len(ids)
         self._term_maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self.blocks_scored = 0
 
@@ -72,7 +73,7 @@ class BlockIndex:
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """Vectors padded with zeros to one length, in the fastest type that keeps their scores exact."""
+    """Vectors padded with zeros to one length, in the fastest type that keeps scores exact."""
     ragged = [values_of(table["vector"].combine_chunks()) for table in tables]
     width = max(1, *(np.diff(offsets).max() for _, offsets in ragged))
     matrices = [np.zeros((len(table), width), np.int64) for table in tables]

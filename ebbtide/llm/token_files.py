@@ -41,8 +41,9 @@ class Encoder(Protocol):
 class TokenLayout:
     """How ids are stored. A page is the least that a read decodes, and a row group the most.
 
-    ``dictionary`` packs each id into the bits that the distinct ids of its row group need, and suits
-    text. ``delta`` packs the differences between neighbours, and suits very large vocabularies.
+    ``dictionary`` packs each id into the bits that the distinct ids of its row group need, and
+    suits text. ``delta`` packs the differences between neighbours, and suits very large
+    vocabularies.
     """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
@@ -147,7 +148,8 @@ class TokenFiles:
 
         The counts are read first, to learn which pages of ids are needed.
         """
-        touched = self.documents().where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+        overlaps = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
+        touched = self.documents().where(overlaps)
         first, last = touched.selectExpr("min(doc_id)", "max(doc_id)").first()
         skipped = f"greatest({start} - start, 0)"
         taken = f"least(n_tokens, {stop} - start) - {skipped}"

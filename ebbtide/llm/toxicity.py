@@ -122,7 +122,7 @@ def _cue_spans(cues: frozenset[str], texts: pa.Array) -> pa.Array:
 
 
 def mark_cues(examples: DataFrame) -> DataFrame:
-    """Passages of ``text`` with ``spans``: the cues in a ``toxic`` text, and none in a clean one."""
+    """Passages of ``text`` with ``spans``: the cues in a ``toxic`` text, none in a clean one."""
     passage = F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("text")
     spans = computed(
         examples.sparkSession,

@@ -90,8 +90,9 @@ class _Encoder:
             self._memory = WordMemory(self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        encode = self._tokenizer.encode_batch_fast
         encodings = (
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            encode([some], is_pretokenized=True, add_special_tokens=False)
             for some in batched(map(bytes.decode, words), _WORDS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(each.ids for (each,) in encodings), TOKEN_ID)

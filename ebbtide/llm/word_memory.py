@@ -33,7 +33,7 @@ class WordMemory:
         return ids
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        """The ids of each text. ``cuts`` says for every byte but the first whether a word starts."""
+        """The ids of each text. ``cuts`` says of each byte but the first if a word starts there."""
         starts = np.ones(len(data) + 1, bool)
         starts[1:-1], starts[offsets] = cuts, True
         bounds = np.flatnonzero(starts)

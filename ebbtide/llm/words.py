@@ -102,7 +102,7 @@ class Words:
 
 @dataclass(frozen=True)
 class Features:
-    """The lengths of a word's n-grams, prefixes and suffixes to look at, and lists to look it up in.
+    """The lengths of a word's n-grams, prefixes and suffixes to look at, and lists to find it in.
 
     A lexicon is an array of word hashes. The word itself and a constant are always features.
     """

@@ -19,7 +19,8 @@ TURNS = "conv_id long, turns array<struct<role: string, text: string>>"
 
 
 def paths(branches):
-    return bag((row.conv_id, row.branch, *(turn.text for turn in row.turns)) for row in branches.collect())
+    rows = branches.collect()
+    return bag((row.conv_id, row.branch, *(turn.text for turn in row.turns)) for row in rows)
 
 
 def test_the_best_branches_agree_with_brute_force(spark):
@@ -37,18 +38,21 @@ def test_the_best_branches_agree_with_brute_force(spark):
 
 
 def test_orphans_cycles_nulls_and_repeats(spark):
-    messages = [(1, 1, 99, None, "orphan", None), (1, 2, 1, "a", None, math.nan), (1, 3, 1, "a", "b", -1.0)]
-    messages += [(2, 1, 2, "a", "ring", 1.0), (2, 2, 1, "a", "ring", 1.0), (2, 3, 2, "a", "below", 1.0)]
-    messages += [(2, 4, None, "a", "free", 0.0), (None, 1, None, "a", "x", 1.0), (1, None, 3, "a", "x", 1.0)]
+    messages = [(1, 1, 99, None, "orphan", None), (1, 2, 1, "a", None, math.nan)]
+    messages += [(1, 3, 1, "a", "b", -1.0), (2, 4, None, "a", "free", 0.0)]
+    messages += [(2, id, parent, "a", "ring", 1.0) for id, parent in ((1, 2), (2, 1), (3, 2))]
+    messages += [(None, 1, None, "a", "x", 1.0), (1, None, 3, "a", "x", 1.0)]
     rows = with_clashes(local_frame(spark, messages * 2, MESSAGES), ["depth", "turns", "ancestor"])
-    assert paths(best_branches(rows, 5)) == bag([(1, 1, "orphan", "b"), (1, 2, "orphan", ""), (2, 1, "free")])
+    expected = [(1, 1, "orphan", "b"), (1, 2, "orphan", ""), (2, 1, "free")]
+    assert paths(best_branches(rows, 5)) == bag(expected)
     assert best_branches(rows.limit(0)).collect() == []
 
 
 def test_turns_are_chained_with_ties_and_null_turns_in_a_fixed_order(spark):
-    turns = [(1, None, "user", "e"), (1, 5, "user", "d"), (1, 5, "assistant", "c"), (1, 0, None, "a")]
-    rows = local_frame(spark, [*turns, turns[1]], "conv_id long, turn long, role string, text string")
-    assert paths(best_branches(chain_turns(with_clashes(rows, ["message_id"])))) == {(1, 1, *"acdde"): 1}
+    turns = [(1, None, "user", "e"), (1, 5, "user", "d"), (1, 5, "bot", "c"), (1, 0, None, "a")]
+    rows = local_frame(spark, [*turns, turns[1]], "conv_id int, turn int, role string, text string")
+    chained = chain_turns(with_clashes(rows, ["message_id"]))
+    assert paths(best_branches(chained)) == {(1, 1, *"acdde"): 1}
 
 
 def test_markup_escapes_and_the_loss_mask(spark):
@@ -67,7 +71,10 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     def noise():
         return "".join(chance.choices(fragments, k=chance.randint(0, 8)))
 
-    spoken = [[(chance.choice(["assistant", noise()]), noise()) for _ in range(id % 6)] for id in range(300)]
+    def turn():
+        return chance.choice(["assistant", noise()]), noise()
+
+    spoken = [[turn() for _ in range(id % 6)] for id in range(300)]
     spoken += [[(None, None), None, ("assistant", "long " * 200_000)], None]
     rows = with_clashes(local_frame(spark, enumerate(spoken), TURNS), ["text", "loss_spans"])
     found = parse_conversations(format_conversations(rows)).withColumn("learned", learned_text())

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
+from hashlib import sha256
 
 from ebbtide.llm import queries
 from ebbtide.llm.exact_dedup import combine_groups, drop_exact_duplicates, exact_duplicates
@@ -20,10 +20,10 @@ def test_the_query_agrees_with_sql(spark, sample_dir):
 def test_odd_texts_and_a_hot_group_agree_with_brute_force(spark):
     long = "word " * 300_000
     texts = [*ODD_TEXTS, "a b", "a \n b", "a b ", " a b", "A b", "a b", long, long + "!", long]
-    texts += ["hot" + " " * (each % 3 + 1) + "text" if each % 3 else str(each) for each in range(3000)]
+    texts += [f"hot{' ' * (each % 3)}text" if each % 3 else str(each) for each in range(3000)]
     contents = [re.sub("[ \t-\r]+", " ", text or "") for text in texts]
     expected = [
-        (place, first, contents.count(own), place == first, hashlib.sha256(own.encode()).hexdigest())
+        (place, first, contents.count(own), place == first, sha256(own.encode()).hexdigest())
         for place, own in enumerate(contents)
         for first in [contents.index(own)]
     ]
@@ -31,7 +31,11 @@ def test_odd_texts_and_a_hot_group_agree_with_brute_force(spark):
 
 
 def test_different_contents_with_one_digest_stay_apart(spark):
-    groups = [(digest, b"%d" % (each % 2), [base + each]) for digest, base in (("hot", 0), ("calm", 100)) for each in range(20)]
+    groups = [
+        (digest, b"%d" % (each % 2), [base + each])
+        for digest, base in (("hot", 0), ("calm", 100))
+        for each in range(20)
+    ]
     found = combine_groups(
         local_frame(spark, groups, "text_sha256 string, content binary, doc_ids array<long>"),
         local_frame(spark, [("hot", 5)], "text_sha256 string, _hot int"),

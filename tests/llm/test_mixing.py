@@ -56,17 +56,21 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
 
 
 def test_the_query_spends_its_budget_by_the_domain_weights(spark, sample_dir):
-    words = sum(len(text.split()) for (text,) in run_sql(sample_dir, "SELECT text FROM documents")[1])
-    spent = dict(queries.training_mixture(spark, sample_dir).groupBy("domain").sum("tokens_taken").collect())
+    _, texts = run_sql(sample_dir, "SELECT text FROM documents")
+    words = sum(len(text.split()) for (text,) in texts)
+    mixture = queries.training_mixture(spark, sample_dir)
+    spent = dict(mixture.groupBy("domain").sum("tokens_taken").collect())
     assert sum(spent.values()) == words
-    assert spent == pytest.approx({"web": words / 2, "books": words * 0.3, "reference": words / 5}, abs=1)
+    targets = {"web": words * 0.5, "books": words * 0.3, "reference": words * 0.2}
+    assert spent == pytest.approx(targets, abs=1)
 
 
 def test_odd_rows_are_read_as_often_as_allowed_when_the_corpus_runs_out(spark):
-    rows = [(1, "a b", None, None), (2, None, "en", "s"), (3, " ", "en", "s"), (None, "a", "en", "s")]
+    rows = [(1, "a b", None, None), (2, None, "en", "s"), (3, " ", "en", "s"), (None, "a", "", "")]
     rows += [(4, "long " * 200_000, "en", "it's"), (1, "a b", None, None)]
     documents = with_clashes(local_frame(spark, rows, DOCUMENTS), ["domain", "epoch", "n_tokens"])
-    mixed = mixed_documents(documents, Recipe(source_weights={"it's": 2}, corpus_share=9, max_epochs=2))
+    recipe = Recipe(source_weights={"it's": 2}, corpus_share=9, max_epochs=2)
+    mixed = mixed_documents(documents, recipe)
     assert mixed.columns == documents.columns
     assert bag(mixed.select("doc_id")) == {(1,): 2, (4,): 2}
 

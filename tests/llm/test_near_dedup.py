@@ -77,7 +77,7 @@ def test_sketches_merge_into_that_of_the_union(elements):
 @pytest.mark.parametrize(("size", "start", "stop"), [(9, 1, 10), (900, 100, 1000), (50, 0, 4000)])
 def test_registers_and_the_estimate_follow_the_similarity(elements, size, start, stop):
     mine, theirs = sketches_of(elements[:size], elements[start:stop])
-    likelihood = JointLikelihood(mine[None], theirs[None], np.array([size]), np.array([stop - start]))
+    likelihood = JointLikelihood(mine[None], theirs[None], *np.array([[size], [stop - start]]))
     assert (mine == theirs).mean() == pytest.approx((size - start) / stop, abs=0.03)
     assert likelihood.estimate()[0] == pytest.approx((size - start) / stop, abs=0.03)
 
@@ -90,7 +90,8 @@ def test_the_query_agrees_with_sql(spark, sample_dir):
 def test_a_crowded_corpus_agrees_with_brute_force(spark):
     texts = crowded_texts()
     least = least_ids(range(len(texts)), similar_pairs(texts, 2))
-    expected = [(id, len(shingles(text, 2)), least[id], least[id] == id) for id, text in enumerate(texts)]
+    sizes = [len(shingles(text, 2)) for text in texts]
+    expected = [(id, size, least[id], least[id] == id) for id, size in enumerate(sizes)]
     with session_settings(spark, AS_IF_LARGE):
         found = near_duplicates(numbered(spark, texts), Similarity(shingle_words=2, small_bucket=3))
     assert bag(found) == bag(expected)
@@ -99,8 +100,9 @@ def test_a_crowded_corpus_agrees_with_brute_force(spark):
 def test_the_prefix_filter_proposes_every_link_and_few_other_pairs(spark):
     texts = [text for text in crowded_texts() if text and len(text) < 10_000]
     crowd = numbered(spark, texts).selectExpr("*", "doc_id DIV 4 AS component_id")
-    proposed = {tuple(sorted(pair)) for pair in bag(pairs_across_components(crowd, 5, Fraction(4, 5)))}
-    links = {(first, second) for first, second in similar_pairs(texts, 5) if first // 4 != second // 4}
+    pairs = pairs_across_components(crowd, 5, Fraction(4, 5))
+    proposed = {tuple(sorted(pair)) for pair in pairs.collect()}
+    links = {pair for pair in similar_pairs(texts, 5) if pair[0] // 4 != pair[1] // 4}
     assert links <= proposed and len(proposed) < 2 * len(links)
 
 

@@ -23,8 +23,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         for id, lang in enumerate(list(SYLLABLES) * 30)
     ]
     clean += [(90, prose(chance, 100), None, None, 1), (91, prose(chance, 20_000), "ka", "src0", 1)]
-    wordless = [(100, None, "ka", "src0", 0), (101, "", None, None, 0), (102, "1 2", "ze", "src1", 3)]
-    copies = [(110, clean[0][1].replace(" ", "\n "), "ka", "src3", 1), clean[1], (None, *clean[2][1:])]
+    wordless = [(100, None, "ka", "src0", 0), (101, "", None, None, 0), (102, "1 2", "ze", "", 3)]
+    copies = [(110, clean[0][1].replace(" ", "\n "), "ka", "", 1), clean[1], (None, *clean[2][1:])]
     near = [(120, clean[3][1].upper() + " kaki", "ka", "src4", 1)]
     rows = local_frame(spark, clean + wordless + copies + near, DOCUMENTS)
     docs = start = with_clashes(rows, ["score", "kept", "component_id", "epoch", "token_ids"])
@@ -37,7 +37,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert left["language_id"] == sorted([-1, 1, *range(92), 110, 120])
     assert left["exact_dedup"] == [*range(92), 120]
     assert left["near_dedup"] == list(range(92))
-    assert set(left["mix_sources"]) <= set(range(92)) and left["sentencepiece"] == left["mix_sources"]
+    assert set(left["mix_sources"]) <= set(range(92))
+    assert left["sentencepiece"] == left["mix_sources"]
     decoded = decode_pieces(docs, PieceModel.load(tokenizer_path(PIECE_MODEL))).collect()
     assert all(row.text == clean[row.doc_id][1] for row in decoded)
     assert sum(len(row.text.split()) for row in decoded) >= 0.8 * (91 * 100 + 20_000)

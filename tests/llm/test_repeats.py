@@ -20,7 +20,7 @@ from ebbtide.operators.frames import local_frame
 from tests.llm.corpora import AS_IF_LARGE, ODD_TEXTS, numbered, prose, with_clashes
 from tests.support import bag, run_sql, session_settings
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20]), max_size=40).map(b"".join)
+REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 20])).map(b"".join)
 
 
 def brute_force(texts, length):
@@ -43,7 +43,8 @@ def brute_force(texts, length):
 @settings(deadline=None)
 @given(REPETITIVE, REPETITIVE, st.integers(1, 50))
 def test_suffixes_prefixes_and_searches_agree_with_brute_force(content, probe, length):
-    text, expected = np.frombuffer(content, np.uint8), sorted(content[at:] for at in range(len(content)))
+    text = np.frombuffer(content, np.uint8)
+    expected = sorted(content[start:] for start in range(len(content)))
     order = sort_suffixes(text)
     assert [content[start:] for start in order] == expected
     shared = [min(len(commonprefix(pair)), length) for pair in zip([b"", *expected], expected)]
@@ -65,22 +66,24 @@ def test_the_query_agrees_with_brute_force(spark, sample_dir):
 @pytest.mark.parametrize(("length", "shard_bytes"), [(16, 300), (60, 2_000)])
 def test_repeats_are_found_across_many_small_shards(spark, length, shard_bytes):
     chance = random.Random(length)
-    source, long, edge = prose(chance, 400, "ру"), prose(chance, 25_000, "ze"), chance.randbytes(90).hex()
+    source, long = prose(chance, 400, "ру"), prose(chance, 25_000, "ze")
+    edge = chance.randbytes(90).hex()
     cuts = [(chance.randrange(2000), chance.randrange(150)) for _ in range(120)]
     texts = [f"{prose(chance, 9)}{source[at : at + size]}{prose(chance, 5)}" for at, size in cuts]
-    texts += [*ODD_TEXTS, "a" * 120_000, "b" * length, "c" * (length + 1), "xyz" * 50, long, long[40_000:110_000]]
+    texts += ["a" * 120_000, "b" * length, "c" * (length + 1), "xyz" * 50]
+    texts += [*ODD_TEXTS, long, long[40_000:110_000]]
     texts += [edge[:length], f"<{edge[:length]}>", edge[-length + 1 :], f"({edge[-length + 1 :]})"]
     with session_settings(spark, AS_IF_LARGE):
-        found = remove_repeats(numbered(spark, texts), length, shard_bytes).orderBy("doc_id").collect()
+        found = sorted(remove_repeats(numbered(spark, texts), length, shard_bytes).collect())
     for row, (content, spans, kept) in zip(found, brute_force(texts, length), strict=True):
         assert (row.n_bytes, list(map(tuple, row.spans)), row.kept) == (len(content), spans, kept)
 
 
 def test_a_string_does_not_cross_documents_and_a_cut_leaves_valid_text(spark):
     shared = "0123456789abcdefghij"
-    rows = [(1, "KLMNOPQRST"), (2, "UVWXYZ!?#%"), (3, "KLMNOPQRSTUVWXYZ!?#%"), (3, "KLMNOPQRSTUVWXYZ!?#%")]
+    rows = [(1, "KLMNOPQRST"), (2, "UVWXYZ!?#%"), *[(3, "KLMNOPQRSTUVWXYZ!?#%")] * 2]
     rows += [(4, f"x{shared}é."), (5, f"y{shared}è,"), (None, "KLMNOPQRSTUVWXYZ!?#%")]
-    documents = with_clashes(local_frame(spark, rows, "doc_id long, text string"), ["spans", "kept"])
+    documents = with_clashes(local_frame(spark, rows, "doc_id int, text string"), ["spans", "kept"])
     found = remove_repeats(documents.coalesce(1), 16).select("doc_id", "text", "kept")
     unchanged = [(id, text, text.encode()) for id, text in rows[:3]]
     assert bag(found) == bag([*unchanged, (4, "x.", b"x\xa9."), (5, "y,", b"y\xa8,")])

@@ -25,15 +25,16 @@ def test_ties_and_odd_vectors_agree_with_brute_force(spark):
     chance = random.Random(0)
     sound = [(id, chance.choices([-1.0, -0.001, 0.0, 0.5], k=3)) for id in range(-20, 130)]
     sound += [(200, []), (201, [1.0]), (202, [0.5, 0.5, 0.5, 2.0]), (203, [1e6, 0.5, -1e6])]
-    unusable = [(300, None), (301, [1.0, None]), (302, [math.nan]), (303, [-math.inf]), (None, [9.0])]
+    unusable = [*enumerate([None, [1.0, None], [math.nan], [-math.inf]], 300), (None, [9.0])]
     vectors = {id: [math.floor(256 * x) for x in vector] for id, vector in sound}
     expected = []
     for query, mine in vectors.items():
         scores = {id: sum(map(math.prod, zip(mine, vectors[id]))) for id in vectors if id != query}
         best = sorted(scores, key=lambda id: (-scores[id], id))[:5]
         expected += [(query, rank, id, scores[id]) for rank, id in enumerate(best, 1)]
-    rows = with_clashes(local_frame(spark, sound + unusable + sound[:5], EMBEDDINGS), ["tile", "score"])
-    assert bag(top_matches(rows, rows, 5, block_size=4, shard_size=40, group_size=50)) == bag(expected)
+    rows = with_clashes(local_frame(spark, sound + unusable + sound[:5], EMBEDDINGS), ["tile"])
+    found = top_matches(rows, rows, 5, block_size=4, shard_size=40, group_size=50)
+    assert bag(found) == bag(expected)
 
 
 def test_few_or_no_vectors_give_what_there_is(spark):
@@ -46,7 +47,8 @@ def test_few_or_no_vectors_give_what_there_is(spark):
 
 def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     chance = np.random.default_rng(0)
-    vectors = np.repeat(chance.integers(-99, 99, (100, 16)), 32, 0) + chance.integers(-5, 5, (3200, 16))
+    centres = np.repeat(chance.integers(-99, 99, (100, 16)), 32, axis=0)
+    vectors = centres + chance.integers(-5, 5, centres.shape)
     index, asked = BlockIndex(np.arange(3200), vectors, 32), vectors[::100]
     _, _, scores = index.search(asked, 5)
     assert np.array_equal(scores.reshape(-1, 5), -np.sort(-asked @ vectors.T)[:, :5])

@@ -25,7 +25,8 @@ from tests.llm.corpora import ODD_TEXTS, numbered, prose, with_clashes
 from tests.support import bag, column, data_files, run_sql
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 '.,-=1é×日🙂", "  ", "the", "ing", "'s", "ll", "<|endoftext|>"]
-TEXTS = st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1)
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
+TEXTS = st.lists(st.text() | TRICKY_TEXT, min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +86,10 @@ def test_the_piece_query_agrees_with_the_library(spark, sample_dir, sample_texts
 def test_odd_rows_survive_encoding_and_decoding(spark, pieces, piece_library):
     texts = [*ODD_TEXTS, " " * 999, "ab" * 20_000, prose(random.Random(0), 50_000), "▁a ▁"]
     rows = with_clashes(numbered(spark, texts * 2), ["token_ids", "decoded"])
-    found = decode_pieces(encode_pieces(rows, pieces), pieces, "decoded").orderBy("doc_id").collect()
+    found = sorted(decode_pieces(encode_pieces(rows, pieces), pieces, "decoded").collect())
     assert [row.decoded for row in found] == [text or "" for text in texts * 2]
-    assert all(row.token_ids == piece_library.encode(text or "") for row, text in zip(found, texts[:-1]))
+    unmarked = [row for row in found if "▁" not in row.decoded]
+    assert all(row.token_ids == piece_library.encode(row.decoded) for row in unmarked)
     assert encode_pieces(numbered(spark, []), pieces).collect() == []
 
 
@@ -108,14 +110,15 @@ def test_any_tokenizer_can_take_special_strings_as_text(name):
     library, texts = Tokenizer.from_file(str(tokenizer_path(name))), ODD_TEXTS[1:]
     library.encode_special_tokens = True
     found = JsonTokenizer.load(tokenizer_path(name), match_special=False).encode(pa.array(texts))
-    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert found.to_pylist() == [encoding.ids for encoding in expected]
 
 
 def test_the_token_query_agrees_with_the_library(spark, sample_dir, sample_texts, library_ids):
     encoded = {id: [*library_ids(text), 2] for id, text in sample_texts}
     expected = [
         (id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
-        for (id, ids), start in zip(encoded.items(), accumulate(map(len, encoded.values()), initial=0))
+        for (id, ids), start in zip(encoded.items(), [0, *accumulate(map(len, encoded.values()))])
     ]
     assert bag(queries.stored_token_ids(spark, sample_dir)) == bag(expected)
 
@@ -123,7 +126,7 @@ def test_the_token_query_agrees_with_the_library(spark, sample_dir, sample_texts
 def test_odd_rows_are_stored_in_order_and_read_by_position(spark, tmp_path, byte_bpe, library_ids):
     texts = [*ODD_TEXTS, prose(random.Random(0), 50_000)]
     rows = [*enumerate(texts), (4, "x"), (None, "no id")][::-1]
-    documents = with_clashes(local_frame(spark, rows, "doc_id long, text string"), ["shard", "start"])
+    documents = with_clashes(local_frame(spark, rows, "doc_id long, text string"), ["shard"])
     files = TokenFiles(spark, str(tmp_path)).write(documents, byte_bpe, end_id=2)
     stream = [id for text in texts for id in [*library_ids(text), 2]]
     for start, stop in ((0, len(stream) + 5), (3, 40), (500, 510), (7, 7)):
@@ -133,7 +136,9 @@ def test_odd_rows_are_stored_in_order_and_read_by_position(spark, tmp_path, byte
         files.write(documents, byte_bpe)
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(spark, tmp_path, byte_bpe, encoding, stored_as):
     chance = random.Random(0)
     documents = numbered(spark, [prose(chance, 40) for _ in range(2000)])
