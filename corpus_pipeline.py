@@ -48,7 +48,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles; wordless texts stay."""
+    """Keep the first of each group linked by 80% of five-word shingles. Wordless texts all stay."""
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
