@@ -102,7 +102,7 @@ class _Lesson:
                 truth[first:stop][touched] = label
         self._truth = np.eye(labels, dtype=np.float32)[truth]
         seconds = following_words(words.offsets)
-        self._transitions = self._truth[seconds - 1].T @ self._truth[seconds]
+        self.transitions = self._truth[seconds - 1].T @ self._truth[seconds]
 
     def gradients(self, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
         words, (codes, slots) = self._words, self._found
@@ -110,15 +110,17 @@ class _Lesson:
         errors = (self._truth - lattice.marginals()).T
         by_word = [np.bincount(words.codes, error, words.vocabulary_size) for error in errors]
         by_slot = [np.bincount(slots, error[codes], 2**FEATURE_BITS) for error in by_word]
-        moves = self._transitions - lattice.expected_transitions()
+        moves = self.transitions - lattice.expected_transitions()
         return np.stack(by_slot, dtype=np.float32), moves
 
 
 def fit_tagger(examples: Sequence[Example], labels: int, features: Features) -> Tagger:
     """Maximise the likelihood of the examples' labels by AdaGrad. They should be in mixed order."""
-    weights = np.zeros((labels, 2**FEATURE_BITS), np.float32)
-    tagger = Tagger(features, weights, np.zeros((labels, labels), np.float32))
     lessons = [_Lesson(some, labels, features) for some in batched(examples, EXAMPLES_PER_UPDATE)]
+    # Transitions start at their frequencies, so a word that was never seen gets the usual label.
+    seen = sum((lesson.transitions for lesson in lessons), np.ones((labels, labels), np.float32))
+    weights = np.zeros((labels, 2**FEATURE_BITS), np.float32)
+    tagger = Tagger(features, weights, np.log(_normalised(seen)))
     parameters = tagger.weights, tagger.transitions
     # Starting from 1 keeps a feature that was seen once, with a small error, from a full step.
     squares = [np.ones_like(values) for values in parameters]

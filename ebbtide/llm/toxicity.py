@@ -36,8 +36,11 @@ _SUMMARY_SIZE, _RIDGE, _NEWTON_STEPS = 4, 0.05, 40
 
 
 def _summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: 1, the logarithms of its expected toxic words and all its words, and the worst."""
-    expected, counts = per_row(np.add, toxic, words.offsets), np.diff(words.offsets)
+    """Per text: 1, the logarithms of its toxic words and of all its words, and the worst marginal.
+
+    Marginals are squared for counting, so that faint doubts do not add up over a long text.
+    """
+    expected, counts = per_row(np.add, toxic**2, words.offsets), np.diff(words.offsets)
     worst = per_row(np.maximum, toxic, words.offsets)
     return np.column_stack([np.ones(len(counts)), np.log1p(expected), np.log1p(counts), worst])
 
