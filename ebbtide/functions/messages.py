@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from ebbtide.functions.expressions import text
 
 # A size in a message: digits, then optionally a point and more digits. "?" and ".85" are not sizes.
 NUMBER = r"[0-9]+(?:\.[0-9]*)?"
+FIGURE_TYPES = ("DECIMAL(28, 16)", "DECIMAL(28, 4)", "DOUBLE")
 
 
 def _first_match(message: str, pattern: str) -> str:
     return f"regexp_extract({message}, {text(pattern)}, 1)"
 
 
-def _figure(message: str, prefix: str) -> str:
-    return f"try_cast({_first_match(message, f'{prefix}({NUMBER})')} AS DECIMAL(28, 16))"
+def _figure(message: str, prefix: str, kind: str) -> str:
+    return f"try_cast({_first_match(message, f'{prefix}({NUMBER})')} AS {kind})"
+
+
+def exactly(formula: Callable[[str], str]) -> str:
+    """A formula over sizes, in the most exact of the ``FIGURE_TYPES`` that can hold them all."""
+    return f"coalesce({', '.join(map(formula, FIGURE_TYPES))})"
 
 
-def stated_size(message: str, name: str) -> str:
+def stated_size(message: str, name: str, kind: str = "DOUBLE") -> str:
     """``a`` of the first ``name=a``."""
-    return _figure(message, f"{name}=")
+    return _figure(message, f"{name}=", kind)
 
 
-def size_before(message: str, name: str) -> str:
+def size_before(message: str, name: str, kind: str = "DOUBLE") -> str:
     """``a`` of the first ``name a``."""
-    return _figure(message, f"{name} ")
+    return _figure(message, f"{name} ", kind)
 
 
-def size_after(message: str, name: str) -> str:
+def size_after(message: str, name: str, kind: str = "DOUBLE") -> str:
     """``b`` of the first ``name a->b``."""
-    return _figure(message, f"{name} {NUMBER}->")
+    return _figure(message, f"{name} {NUMBER}->", kind)
 
 
-def size_saved(message: str, name: str) -> str:
+def size_saved(message: str, name: str, kind: str = "DOUBLE") -> str:
     """``a - b`` of the first ``name a->b``, even if a lone ``name a`` comes before it."""
     change = _first_match(message, f"({name} {NUMBER}->{NUMBER})")
-    return f"({size_before(change, name)} - {size_after(change, name)})"
+    return f"({size_before(change, name, kind)} - {size_after(change, name, kind)})"
 
 
 def setting(message: str, name: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -179,7 +180,7 @@ def run_history(log: DataFrame, count: int = 10) -> DataFrame:
         "errors": f"count_if({IS_ERROR})",
     }
     return (
-        log.join(F.broadcast(_recently_started(log, count)), "run_id")
+        log.join(_recently_started(log, count), "run_id")
         .groupBy("run_id", "start")
         .agg(*named(**measures))
         .selectExpr("run_id", "row_number() OVER (ORDER BY start DESC) AS recency", *measures)
@@ -260,7 +261,14 @@ def extract_space_metrics(log: DataFrame) -> DataFrame:
         "datafile_before_gb": messages.size_before("end.message", "datafile"),
         "datafile_after_gb": messages.size_after("end.message", "datafile"),
     }
-    saved = percent("datafile_before_gb - datafile_after_gb", "datafile_before_gb")
+
+    def saved(kind: str) -> str:
+        before = messages.size_before("end.message", "datafile", kind)
+        after = messages.size_after("end.message", "datafile", kind)
+        if kind == "DOUBLE":
+            return f"try_cast(100 - 100 * try_divide({after}, {before}) AS DECIMAL(18, 1))"
+        return f"IF({after} < {before} * 1e14, {percent(f'{before} - {after}', before)}, NULL)"
+
     return (
         log.where(is_operation("RECLAIM_START", "RECLAIM_END"))
         .groupBy("run_id")
@@ -270,8 +278,7 @@ def extract_space_metrics(log: DataFrame) -> DataFrame:
                 end=_event("max", ["RECLAIM_END"], "message"),
             )
         )
-        .select("run_id", *named(**figures))
-        .select("run_id", *named(**{name: f"DOUBLE({name})" for name in figures}, saved_pct=saved))
+        .select("run_id", *named(**figures, saved_pct=messages.exactly(saved)))
     )
 
 
@@ -323,7 +330,9 @@ def final_summary(
     def seconds(start: str, end: str) -> str:
         return f"BIGINT({ratio(micros_between(start, end), SECOND_MICROS, 0)})"
 
-    high_water = messages.size_after("reclaim.message", "HWM")
+    high_water = partial(messages.size_after, "reclaim.message", "HWM")
+    saved = partial(messages.size_saved, "reclaim.message", "datafile")
+    is_due = messages.exactly(lambda kind: f"{high_water(kind)} - used_after_gb > {slack_gb}")
     return folded.selectExpr(
         "purge.run_id AS purge_run_id",
         "reclaim.run_id AS reclaim_run_id",
@@ -332,8 +341,8 @@ def final_summary(
         f"{seconds('purge_start', 'purge.log_timestamp')} AS purge_seconds",
         "BIGINT(round(reclaim.elapsed_seconds)) AS reclaim_seconds",
         f"{seconds('coalesce(purge_start, reclaim_start)', 'last_event')} AS total_seconds",
-        f"DOUBLE({high_water}) AS hwm_after_gb",
-        f"DOUBLE({messages.size_saved('reclaim.message', 'datafile')}) AS saved_gb",
+        f"{high_water()} AS hwm_after_gb",
+        messages.exactly(lambda kind: f"DOUBLE({saved(kind)})") + " AS saved_gb",
         "used_after_gb",
-        f"{high_water} - used_after_gb > {slack_gb} AS reclaim_again",
+        f"{is_due} AS reclaim_again",
     )

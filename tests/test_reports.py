@@ -102,3 +102,15 @@ def test_a_comparison_counts_absent_tables_as_zero_and_foreign_ones_in_all(spark
     found = compared.select("line_name", "freed_mb", "freed_pct")
     covered = [(line, 6, 60) for line in ("a", "M", "COVERED")]
     assert bag(found) == bag([*covered, ("b", 0, 0), ("ALL", 5, Decimal("33.3"))])
+
+
+@pytest.mark.parametrize("digits", [3, 13, 30])
+def test_sizes_in_messages_may_have_any_number_of_digits(log_of, digits):
+    before, after = 8 * 10 ** (digits - 1), 2 * 10 ** (digits - 1)
+    message = f"HWM 1->{after}, datafile {before}->{after}"
+    log = log_of(event("A", 0, "RECLAIM_END", message=message))
+    found = run_reports.extract_space_metrics(log).first()
+    assert found[3:] == (float(after), float(before), float(after), Decimal("75.0"))
+    sizes = log.selectExpr("run_id", "'AFTER' AS snapshot_phase", "1024.00 AS size_mb")
+    summary = run_reports.final_summary(log, sizes, ["UNIT"]).first()
+    assert summary.saved_gb == pytest.approx(before - after) and summary.reclaim_again
