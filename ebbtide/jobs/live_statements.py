@@ -1,4 +1,4 @@
-"""The SQL statements with which a live database is purged, one row at a time."""
+"""The SQL statements with which a live database is purged, a list of rows at a time."""
 
 from __future__ import annotations
 
@@ -14,10 +14,10 @@ from ebbtide.sources.database import Database
 def guarded_change(
     unit: UnitPlan, name: str, database: Database, cutoff: date
 ) -> tuple[str, list[object]]:
-    """A statement that deletes or clears one row, and its parameters apart from the row id.
+    """A statement that deletes or clears rows, and its parameters, for ``Database.change_rows``.
 
-    It does nothing if the row no longer expires, has a child that would be orphaned, or has been
-    dealt with already.
+    It spares a row that no longer expires, has a child that would be orphaned, or has been dealt
+    with already.
     """
     table = database.name_of(name)
     guards = [_expires(unit.cascade.policy, database, name, row=table)]
@@ -35,7 +35,7 @@ def guarded_change(
         empties = [b"" if types[each] == "binary" else "" for each in payloads]
         guards.append(" OR ".join(f"LENGTH({each}) > 0" for each in payloads))
     conditions = " AND ".join(f"({guard})" for guard in guards)
-    return f"{change} WHERE {conditions} AND {database.row_id} = ?", [*empties, *cutoffs]
+    return f"{change} WHERE {conditions}", [*empties, *cutoffs]
 
 
 def _on(link: Link, child: str, parent: str) -> str:

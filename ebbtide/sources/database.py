@@ -20,6 +20,8 @@ from ebbtide.sources.scratch import pin
 ROW_ID = "_row_id"
 FETCH_ROWS = 10_000
 COMMITS_PER_TASK = 100
+# Some databases take no more than 1,000 values in a list, or 999 parameters in a statement.
+IDS_PER_STATEMENT = 900
 
 
 @dataclass(frozen=True)
@@ -75,21 +77,26 @@ class Database:
     def change_rows(
         self, row_ids: DataFrame, statement: str, parameters: Sequence[Any], rows_per_commit: int
     ) -> list[Row]:
-        """Run a statement for every ``ROW_ID``, with a connection per partition of ``row_ids``.
+        """Run a statement on lists of ``ROW_ID``, with a connection per partition of ``row_ids``.
 
-        Its ``?`` marks take ``parameters`` and then the row id. The result has ``changed`` and
-        ``seconds`` for each commit. A task that is retried repeats its statements, so they must be
-        harmless the second time; what the lost task had committed is then missing from the counts.
+        It must end in a condition, and its ``?`` marks take ``parameters``. The result has
+        ``changed`` and ``seconds`` for each commit. A task that is retried repeats its statements,
+        so they must be harmless the second time; what the lost task had committed is then missing
+        from the counts.
         """
-        connect, statement, parameters = self.connect, self._bound(statement), tuple(parameters)
+        connect, width = self.connect, min(rows_per_commit, IDS_PER_STATEMENT)
+        statement = self._bound(f"{statement} AND {self.row_id} IN ({', '.join('?' * width)})")
 
         def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = (row_id for batch in batches for row_id in batch[ROW_ID].to_pylist())
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for chunk in batched(ids, rows_per_commit):
-                    started = time.monotonic()
-                    cursor.executemany(statement, [(*parameters, row_id) for row_id in chunk])
-                    changed = cursor.rowcount
+                    started, changed = time.monotonic(), 0
+                    for listed in batched(chunk, width):
+                        # A short list repeats an id, so that the database parses one statement.
+                        filler = listed[:1] * (width - len(listed))
+                        cursor.execute(statement, (*parameters, *listed, *filler))
+                        changed += cursor.rowcount
                     connection.commit()
                     seconds = time.monotonic() - started
                     yield pa.record_batch({"changed": [changed], "seconds": [seconds]})
