@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, text
 from ebbtide.operators.frames import stack
-from ebbtide.operators.skew import look_up, one_row_per
+from ebbtide.operators.inspection import fits_broadcast
+from ebbtide.operators.skew import hot_keys, look_up, one_row_per, salted_lookup, with_salt
 from ebbtide.sources.scratch import pin
 
 STEPS_PER_PASS = 5
@@ -29,10 +30,24 @@ def number_nodes(nodes: DataFrame) -> DataFrame:
     return pin(nodes.selectExpr("xxhash64(monotonically_increasing_id()) AS node", "*"))
 
 
-def _step(edges: DataFrame, values: DataFrame, **arrivals: str) -> DataFrame:
-    """Join the values of each ``node`` to the edges that leave it, and aggregate by target."""
-    sent = edges.join(values.withColumnRenamed("node", "source"), "source")
-    return one_row_per(sent, ["target"], *named(**arrivals)).withColumnRenamed("target", "node")
+class _Graph:
+    """Pinned edges to send values along. Those that leave a hub are dealt into several lanes."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = pin(edges)
+        self._hubs = None if fits_broadcast(self.edges) else hot_keys(self.edges, ["source"])
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """The edges that leave each ``node``, with its values."""
+        values = values.withColumnRenamed("node", "source")
+        if self._hubs is None:
+            return self.edges.join(values, "source")
+        return salted_lookup(with_salt(self.edges), values, ["source"], self._hubs, "inner")
+
+    def step(self, values: DataFrame, **arrivals: str) -> DataFrame:
+        """Send values along the edges, and aggregate them by the ``node`` that they arrive at."""
+        arrived = one_row_per(self.send(values), ["target"], *named(**arrivals))
+        return arrived.withColumnRenamed("target", "node")
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
@@ -49,7 +64,8 @@ def _looped_nodes(edges: DataFrame, *columns: str) -> DataFrame:
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with the ``label`` of each end, as ``source_label`` and ``target_label``."""
     for end in ("source", "target"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+        own = labels.selectExpr(f"node AS {end}", f"label AS {end}_label")
+        edges = look_up(edges, own, [end], "inner")
     return edges
 
 
@@ -59,19 +75,18 @@ def shortest_paths(
     """The ``depth`` and ``path`` of every ``node`` within ``max_depth`` steps of a start.
 
     ``starts`` holds ``node`` and ``name``, and ``edges`` also the ``name`` of their target. A path
-    lists the names along a shortest way, and is the least as text if there are several.
+    lists the names along a shortest way, and is the least as text if there are several. Each step
+    starts only from the nodes that the one before it was the first to reach.
     """
-    own = starts.selectExpr("node AS source", "node AS target", "name")
-    edges = pin(_with_loops(edges.unionByName(own)))
-    ways = starts.selectExpr("node", "struct(0 AS depth, name AS path) AS way")
+    graph = _Graph(edges)
+    levels = [starts.selectExpr("node", "0 AS depth", "name AS path")]
     for depth in range(1, max_depth + 1):
-        onward = f"struct(way.depth + 1 AS depth, way.path || {text(separator)} || name AS path)"
-        ways = _step(edges, ways, way=f"min(IF(source = target, way, {onward}))")
-        if depth % STEPS_PER_PASS == 0 and depth < max_depth:
-            ways = pin(ways)
-            if ways.where(f"way.depth = {depth}").isEmpty():
-                break
-    return ways.select("node", "way.*")
+        reached = graph.step(levels[-1], path=f"min(path || {text(separator)} || name)")
+        frontier = pin(reached.join(stack(levels), "node", "left_anti"))
+        if depth % STEPS_PER_PASS == 0 and depth < max_depth and frontier.isEmpty():
+            break
+        levels.append(frontier.selectExpr("node", f"{depth} AS depth", "path"))
+    return stack(levels)
 
 
 def longest_chains(edges: DataFrame) -> DataFrame:
@@ -79,13 +94,12 @@ def longest_chains(edges: DataFrame) -> DataFrame:
 
     The length is null where a cycle leads to the node. Loops are ignored.
     """
-    edges = pin(_with_loops(edges))
-    chains, steps = _looped_nodes(edges, "1L AS length", "source AS origin"), 0
+    graph = _Graph(_with_loops(edges))
+    chains, steps = _looped_nodes(graph.edges, "1L AS length", "source AS origin"), 0
     offered = "length + IF(source = target, 0, 1)"
     while True:
         for _ in range(STEPS_PER_PASS):
-            chains = _step(
-                edges,
+            chains = graph.step(
                 chains,
                 length=f"max({offered})",
                 origin=f"max_by(origin, {offered})",
@@ -127,25 +141,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        edges = pin(_both_ways(edges).drop("forward").distinct())
-        if merges and edges.isEmpty():
+        graph = _Graph(_both_ways(edges).drop("forward").distinct())
+        if merges and graph.edges.isEmpty():
             break
-        labels = _looped_nodes(edges, "source AS label")
+        labels = _looped_nodes(graph.edges, "source AS label")
         for _ in range(STEPS_PER_PASS):
-            labels = _step(edges, labels, label="min(label)")
+            labels = graph.step(labels, label="min(label)")
         merges.append(pin(labels))
-        edges = _relabel(edges.where("source < target"), merges[-1]).selectExpr(
+        edges = _relabel(graph.edges.where("source < target"), merges[-1]).selectExpr(
             "source_label AS source", "target_label AS target"
         )
 
     components = merges.pop().selectExpr("node", "label AS component")
     for merge in reversed(merges):
-        merged = merge.join(components.withColumnRenamed("node", "label"), "label", "left")
+        merged = look_up(merge, components.withColumnRenamed("node", "label"), ["label"])
         components = merged.selectExpr("node", "coalesce(component, label) AS component")
     return components
 
 
-def _search_both_ways(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def _search_both_ways(graph: _Graph, nodes: DataFrame | None = None) -> DataFrame:
     """One pass of two searches, over edges that go ``_both_ways``.
 
     ``above`` is the least node found to reach a node, and ``below`` the least that it reaches.
@@ -154,13 +168,12 @@ def _search_both_ways(edges: DataFrame, nodes: DataFrame | None = None) -> DataF
     """
     if nodes is None:
         start = "source AS above", "source AS below", "true AS fed", "true AS feeds"
-        nodes = _looped_nodes(edges, *start)
+        nodes = _looped_nodes(graph.edges, *start)
     above = "min(IF(forward IS NOT FALSE, above, NULL))"
     below = "min(IF(forward IS NOT TRUE, below, NULL))"
     own = "min(IF(source = target, {}, NULL))".format
     for _ in range(STEPS_PER_PASS):
-        nodes = _step(
-            edges,
+        nodes = graph.step(
             nodes,
             above=above,
             below=below,
@@ -171,6 +184,18 @@ def _search_both_ways(edges: DataFrame, nodes: DataFrame | None = None) -> DataF
     return pin(nodes)
 
 
+def _leaped(nodes: DataFrame) -> DataFrame:
+    """Let each node take over what its ``above`` and ``below`` have found themselves.
+
+    Whole stretches of a long cycle then change at once, so passes grow with its logarithm.
+    """
+    found = nodes
+    for side in ("above", "below"):
+        further = look_up(nodes, found.selectExpr(f"node AS {side}", f"{side} AS further"), [side])
+        nodes = further.drop(side).withColumnRenamed("further", side)
+    return nodes
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node``: the same member for nodes that all reach each other.
 
@@ -182,20 +207,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     go into the next attempt.
     """
 
-    def among(edges: DataFrame, labels: DataFrame) -> DataFrame:
-        alike = _relabel(edges.where("forward"), labels).where("source_label = target_label")
-        return pin(_both_ways(alike).distinct())
+    def among(graph: _Graph, labels: DataFrame) -> _Graph:
+        alike = _relabel(graph.edges.where("forward"), labels).where("source_label = target_label")
+        return _Graph(_both_ways(alike).distinct())
 
-    edges = pin(_both_ways(edges).distinct())
-    found = [_looped_nodes(edges, "source AS component").limit(0)]
-    candidates = _search_both_ways(edges).where("fed AND feeds")
-    edges = among(edges, candidates.selectExpr("node", "0 AS label"))
-    while not edges.isEmpty():
-        nodes = _search_both_ways(edges)
+    graph = _Graph(_both_ways(edges).distinct())
+    found = [_looped_nodes(graph.edges, "source AS component").limit(0)]
+    candidates = _search_both_ways(graph).where("fed AND feeds")
+    graph = among(graph, candidates.selectExpr("node", "0 AS label"))
+    while not graph.edges.isEmpty():
+        nodes = _search_both_ways(graph)
         while not nodes.where("changed").isEmpty():
-            nodes = _search_both_ways(edges, nodes)
+            nodes = _search_both_ways(graph, _leaped(nodes))
         nodes = nodes.where("fed AND feeds")
         found.append(nodes.where("above = below").selectExpr("node", "above AS component"))
         undecided = nodes.where("above <> below").selectExpr("node", "array(above, below) AS label")
-        edges = among(edges, undecided)
+        graph = among(graph, undecided)
     return stack(found)

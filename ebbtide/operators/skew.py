@@ -38,14 +38,20 @@ def _lanes(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key that holds more than one lane's share of the rows, with its lanes as ``_hot``.
 
-    There cannot be more such keys than lanes, so they are safe to broadcast. Shares are taken from
-    a sample, which affects speed only, never a result.
+    There cannot be more such keys than lanes, so they are held in the plan and safe to broadcast.
+    Shares are taken from a sample, which affects speed only, never a result.
     """
-    sampled = rows.selectExpr(*map(quoted, key)).sample(HOT_KEY_SAMPLE, seed=0)
-    counted = sampled.groupBy(*map(quoted, key)).agg(*named(_hot="count(*)"))
-    share = F.col("_hot") / counted.agg(F.sum("_hot")).scalar()
-    lanes = F.ceil(share * _lanes(rows)).cast("int")
-    return pin(counted.where("_hot > 1").withColumn("_hot", lanes).where("_hot > 1"))
+    columns, lanes = list(map(quoted, key)), _lanes(rows)
+    sampled = rows.selectExpr(*columns).sample(HOT_KEY_SAMPLE, seed=0)
+    # The group without a key counts the whole sample, and so comes first.
+    counted = sampled.groupingSets([columns, []], *columns).agg(*named(_hot="count(*)"))
+    frequent = counted.where("_hot > 1").orderBy(F.desc("_hot")).limit(lanes + 1).toArrow()
+    sample_size = frequent["_hot"][0].as_py() if len(frequent) else 1
+    return (
+        rows.sparkSession.createDataFrame(frequent, counted.schema)
+        .withColumn("_hot", F.expr(f"INT(ceil(_hot * {lanes} / {sample_size}))"))
+        .where(f"_hot > 1 AND {all_present(key)}")
+    )
 
 
 def with_salt(rows: DataFrame) -> DataFrame:

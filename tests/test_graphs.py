@@ -6,12 +6,15 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise
 from random import Random
+from statistics import median
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.operators import graphs
 from ebbtide.operators.frames import local_frame
+from tests.support import column, session_settings
 
 
 def tangle() -> list[tuple[int, int]]:
@@ -87,6 +90,27 @@ def test_deep_chains_take_few_passes(spark, monkeypatch):
     assert graphs.pin.call_count < 20
 
 
+def test_a_long_ring_takes_few_passes(spark, monkeypatch):
+    ring = Random(1).sample(range(10**6), 600)
+    edges = local_frame(spark, pairwise([*ring, ring[0]]), "source long, target long")
+    monkeypatch.setattr(graphs, "pin", Mock(wraps=graphs.pin))
+    assert groups(graphs.strong_components(edges)) == {frozenset(ring)}
+    assert graphs.pin.call_count < 20
+
+
+def test_the_edges_of_a_hub_are_shared_among_tasks(spark):
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    edges = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS source", "id + 1 AS target")
+    with session_settings(spark, unaided):
+        sent = graphs._Graph(edges).send(spark.range(90_000).toDF("node")).checkpoint()
+    sizes = column(sent.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 90_000 and max(sizes) < 3 * median(sizes)
+
+
 def test_shortest_paths_take_the_least_text_among_the_fewest_steps(spark):
     names = {1: "S", 2: "B", 3: "B !", 4: "D", 5: "E", 6: "F", 7: "A", 8: "LONE"}
     pairs = [(1, 2), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (4, 2), (1, 7), (7, 2), (4, 1)]
