@@ -14,19 +14,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.jobs.erasure import erase_superseded
 from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.live_purge import ROWS_PER_COMMIT, purge_database
 from ebbtide.jobs.maintenance import retake_after_snapshot, run_maintenance
+from ebbtide.jobs.moves import finish_move, unfinished_moves
 from ebbtide.jobs.purge import PurgeResult, resume_purge, run_purge, unfinished_purges
+from ebbtide.jobs.quarantine import quarantine_orphans
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.jobs.recovery import recover_reclaim, unfinished_reclaims
+from ebbtide.jobs.restore import restore_rows
 from ebbtide.jobs.statistics import gather_statistics
 from ebbtide.jobs.transcripts import export_transcript
 from ebbtide.operators.cascade import Cascade
 from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.plans.presets import CORE_POLICY, PAYMENTS_POLICY
 from ebbtide.plans.settings import PurgeSettings, SettingsError
-from ebbtide.reports import REPORTS, ReportInputs
+from ebbtide.reports import DICTIONARY_TABLE, REPORTS, ReportInputs
 from ebbtide.session import build_session
 from ebbtide.sources.files import Location
 from ebbtide.sources.layout import PartsBy
@@ -64,17 +68,34 @@ class Invocation:
 
 def _purge(call: Invocation) -> bool:
     """Delete or clear what has expired, and optionally compact what is left."""
-    if call.options.erase and not call.options.reclaim:
+    options, warehouse = call.options, call.warehouse
+    if options.erase and not options.reclaim:
         raise SettingsError("--erase needs --reclaim")
-    if not call.options.reclaim:
-        return call.show_purge(run_purge(call.warehouse, call.policy, call.settings))
-    target, erase = call.options.target_file_bytes, call.options.erase
-    result = run_maintenance(call.warehouse, call.policy, call.settings, target, erase)
+    run = warehouse, call.policy, call.settings
+    dictionary = warehouse.tables.get(DICTIONARY_TABLE)
+    if not options.reclaim:
+        return call.show_purge(run_purge(*run, dictionary))
+    result = run_maintenance(*run, options.target_file_bytes, dictionary=dictionary)
     succeeded = call.show_purge(result.purge)
     call.show(result.summary())
+    if options.erase:
+        call.show(erase_superseded(warehouse, call.settings.selected(call.policy)))
     return succeeded
 
 
+def _restore(call: Invocation) -> bool:
+    """Bring back from cold storage the rows that the given retention keeps."""
+    call.show(restore_rows(call.warehouse, call.policy, call.settings))
+    return True
+
+
+def _quarantine(call: Invocation) -> bool:
+    """Set aside the rows whose parents are missing, and their dependents."""
+    selected = call.policy.only(call.settings.selected(call.policy))
+    call.show(quarantine_orphans(call.warehouse, selected))
+    return True
+
+
 def _purge_database(call: Invocation) -> bool:
     """Purge an operational database in place. The source only supplies the tables' schemas."""
     options, tables = call.options, call.warehouse.read(call.policy.names)
@@ -91,9 +112,13 @@ def _purge_database(call: Invocation) -> bool:
 
 
 def _resume(call: Invocation) -> bool:
-    """Finish a purge that stopped, or all that did. None of them may still be running."""
-    run_ids = [call.options.run_id] if call.options.run_id else unfinished_purges(call.warehouse)
-    return all([call.show_purge(resume_purge(call.warehouse, run_id)) for run_id in run_ids])
+    """Finish a run that stopped, or all that did. None of them may still be running."""
+    warehouse, chosen = call.warehouse, call.options.run_id
+    moves = [run_id for run_id in unfinished_moves(warehouse) if chosen in (None, run_id)]
+    for run_id in moves:
+        finish_move(warehouse, run_id)
+    purges = {chosen} - set(moves) if chosen else unfinished_purges(warehouse)
+    return all([call.show_purge(resume_purge(warehouse, run_id)) for run_id in purges])
 
 
 def _reclaim(call: Invocation) -> bool:
@@ -181,7 +206,7 @@ def _filter_arrivals(call: Invocation) -> bool:
     warehouse, options = call.warehouse, call.options
     unit = call.policy.for_units(call.policy.table(options.table).unit)
     tables = warehouse.read(unit.names)
-    policy = call.settings.adjust(unit.reachable(tables))
+    policy = call.settings.adjust(unit.fitted(tables).reachable(tables))
     if options.table not in policy.names:
         raise PolicyError(f"{options.table} is missing, or no root leads to it")
     cascade = Cascade.by_age(tables, policy, call.settings.cutoff, pin_keys=True)
@@ -208,9 +233,11 @@ def _common_options() -> ArgumentParser:
     what.add_argument("--retention-days", help="days to keep (default: 30)")
     what.add_argument("--depth", help="ALL (default), or modules separated by commas")
     what.add_argument("--mode", help="FULL (default), CLOB_ONLY or CLOB_N_LOGS")
-    what.add_argument("--batch-size", help="take only this many expired rows of each root")
-    for switch in ("--dry-run", "--protect-shared", "--purge-childless", "--require-all-tables"):
-        what.add_argument(switch, action=BooleanOptionalAction)
+    what.add_argument("--batch-size", help="work in batches of this many rows of each root")
+    what.add_argument("--batches", help="how many batches to take (default: 1), or ALL")
+    what.add_argument("--measure", help="FILE_BYTES (default) or LOGICAL_BYTES, for snapshots")
+    for switch in ("dry-run", "archive", "protect-shared", "purge-childless", "require-all-tables"):
+        what.add_argument(f"--{switch}", action=BooleanOptionalAction)
     return common
 
 
@@ -232,6 +259,8 @@ def _parser() -> ArgumentParser:
     layout.add_argument("--again", action="store_true", help="also tables already laid out")
     for rewriting in (purge, layout, command("reclaim", _reclaim)):
         rewriting.add_argument("--target-file-bytes", type=int, help="default: up to 128 MB")
+    command("restore", _restore)
+    command("quarantine", _quarantine)
     command("recover", _recover)
     command("profile", _profile)
     command("snapshot", _snapshot)
@@ -291,6 +320,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         policy = load_policy(options.policy)
         policy = policy.for_units(*options.units) if options.units else policy
         settings.actions(policy)
+        if settings.dry_run and options.run in (_restore, _quarantine):
+            raise SettingsError("this command has no dry run")
 
         spark = spark or build_session()
         warehouse = Warehouse(spark, options.warehouse, _source(spark, options))

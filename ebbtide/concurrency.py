@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,20 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 
 
+class Once:
+    """Builds each named thing once, however many threads ask for it."""
+
+    def __init__(self) -> None:
+        self._built: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, Lock] = {}
+
+    def get(self, name: Hashable, build: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+
 def attempt_each(
     spark: SparkSession,
     action: Callable[[Item], Result],

@@ -11,15 +11,14 @@ from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.expressions import quoted
 from ebbtide.functions.values import type_of
+from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.reclaim import compact_table, files_needed
 from ebbtide.jobs.recovery import take_fingerprints
-from ebbtide.jobs.staging import VerificationError
 from ebbtide.operators.frames import local_frame
 from ebbtide.plans.policy import Policy
 from ebbtide.sources.footprint import Footprint, footprints
@@ -29,7 +28,7 @@ from ebbtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MAX_KEY_PARTS = 1000
+MAX_KEY_PARTS = 20_000
 
 
 def purge_column(policy: Policy, name: str) -> str:
@@ -39,10 +38,12 @@ def purge_column(policy: Policy, name: str) -> str:
 
 
 def _key_layout(rows: DataFrame, column: str, parts: int) -> Layout:
+    """Ranges that hold equally many rows, wherever the gaps and outliers among the ids are."""
     if parts > 1 and isinstance(type_of(rows.schema, column), IntegralType):
-        least, greatest = rows.agg(F.min(quoted(column)), F.max(quoted(column))).first()
-        if least is not None:
-            return Layout(PartsBy.RANGE, column, (greatest - least) // parts + 1)
+        shares = [part / parts for part in range(1, parts)]
+        quantiles = rows.approxQuantile(quoted(column), shares, relativeError=0.1 / parts)
+        if bounds := sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles}):
+            return Layout(PartsBy.BOUNDS, column, bounds=tuple(bounds))
     return Layout(PartsBy.HASH, column, parts)
 
 
@@ -59,6 +60,7 @@ def cluster_for_purge(
     new key ranges for a table that has grown.
     """
     tables, bases = warehouse.open_settled(policy.names)
+    policy = policy.fitted(tables)
     policy.only(tables).check(tables)
 
     def is_laid_out(name: str) -> bool:

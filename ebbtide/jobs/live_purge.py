@@ -26,7 +26,7 @@ from ebbtide.operators.frames import local_frame
 from ebbtide.operators.preview import preview
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
-from ebbtide.plans.settings import Action, PurgeSettings
+from ebbtide.plans.settings import Action, Mode, PurgeSettings, SettingsError
 from ebbtide.sources.database import Database
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
 from ebbtide.sources.scratch import temporary_pins
@@ -55,6 +55,8 @@ def purge_database(
     """
     if rows_per_commit < 1:
         raise ValueError("rows_per_commit must be 1 or more")
+    if settings.archive or (settings.batch_size and settings.mode is not Mode.FULL):
+        raise SettingsError("a live purge reads only keys: it cannot archive, or clear in batches")
     spark, names = warehouse.spark, [name for name in settings.selected(policy) if name in schemas]
     # Planning over empty tables checks the policy before the database is asked for anything.
     plan_purge({name: local_frame(spark, [], schemas[name]) for name in names}, policy, settings)

@@ -7,15 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ebbtide.jobs.purge import PurgeResult, log_report, run_purge
+from ebbtide.jobs.measuring import keep_report, take_snapshot
+from ebbtide.jobs.purge import PurgeResult, run_purge
 from ebbtide.jobs.reclaim import ReclaimResult, reclaim
 from ebbtide.operators.run_reports import final_summary, is_operation, of_run
-from ebbtide.operators.sizing import table_sizes
 from ebbtide.operators.snapshots import compare_snapshots
 from ebbtide.plans.policy import Policy
-from ebbtide.plans.settings import PurgeSettings
-from ebbtide.sources.footprint import data_files
-from ebbtide.sources.snapshot_history import AFTER, Capture
+from ebbtide.plans.settings import Measure, PurgeSettings
+from ebbtide.sources.snapshot_history import AFTER, BEFORE
 from ebbtide.sources.store import Leftover
 from ebbtide.sources.warehouse import Warehouse
 
@@ -41,20 +40,21 @@ def run_maintenance(
     settings: PurgeSettings | None = None,
     target_file_bytes: int | None = None,
     erase: bool = False,
+    dictionary: DataFrame | None = None,
 ) -> MaintenanceResult:
     """Purge, then reclaim the selected tables under the same run id. A dry run only counts.
 
     With ``erase``, the versions that this process wrote and has since replaced are removed at the
     end; see ``TableStore.remove_superseded``.
     """
-    purge = run_purge(warehouse, policy, settings)
+    purge = run_purge(warehouse, policy, settings, dictionary)
     if purge.settings.dry_run:
         return MaintenanceResult(purge)
     selected = policy.only(purge.settings.selected(policy))
     reclaimed = reclaim(warehouse, selected, target_file_bytes, purge.run_id)
     erased = warehouse.remove_superseded() if erase else ()
     result = MaintenanceResult(purge, reclaimed, erased)
-    log_report("Maintenance finished", result.summary)
+    keep_report(warehouse, purge.run_id, "final-summary", result.summary)
     return result
 
 
@@ -67,24 +67,26 @@ class Refresh:
 
 
 def retake_after_snapshot(
-    warehouse: Warehouse, policy: Policy, log: DataFrame | None = None, logical: bool = False
+    warehouse: Warehouse,
+    policy: Policy,
+    log: DataFrame | None = None,
+    measure: Measure | None = None,
 ) -> Refresh | None:
     """Measure the tables again for the latest finished purge; None if no purge has finished.
 
-    Runs of this library record file bytes. Pass ``logical`` for a history in logical bytes, and
-    ``log`` for one whose runs are not in the warehouse's own log.
+    They are measured as its BEFORE snapshot was, and another ``measure`` is refused. Give one for
+    an older history, which does not say, and ``log`` if its runs are not in the warehouse's own.
     """
     ends = (warehouse.log.read() if log is None else log).where(is_operation("RUN_END"))
     (run_id,) = ends.selectExpr("max_by(run_id, struct(log_timestamp, log_id))").first()
     if run_id is None:
         return None
-    tables = warehouse.read(policy.names)
-    if logical:
-        sizes = dict(table_sizes(tables, policy).select("table_name", "size_bytes").collect())
-    else:
-        sizes = {name: data_files(rows).size_bytes for name, rows in tables.items()}
-    if not warehouse.snapshots.record(run_id, policy, Capture(AFTER, sizes)):
+    names, before = set(policy.names), warehouse.snapshots.scope(run_id, BEFORE)
+    if is_own := bool(before and before.measure):
+        names, measure = before.tables, measure or before.measure
+    measure = measure or Measure.FILE_BYTES
+    if not take_snapshot(warehouse, run_id, policy, AFTER, measure, names, by_component=is_own):
         raise RuntimeError(f"could not store the snapshot of run {run_id}")
     comparison = compare_snapshots(warehouse.snapshots.read(), policy, run_id)
-    log_report("Snapshot retaken", lambda: comparison)
+    keep_report(warehouse, run_id, "space-comparison", lambda: comparison)
     return Refresh(run_id, comparison)

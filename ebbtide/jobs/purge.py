@@ -9,27 +9,38 @@ that stops is finished from the records by ``resume_purge``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ebbtide.concurrency import attempt_each
-from ebbtide.jobs.staging import REPORT_SCHEMA, Outcome, StagedUnit, TableReport, stage_unit
+from ebbtide.functions.expressions import named, total
+from ebbtide.jobs.measuring import file_sizes, keep_report, take_snapshot
+from ebbtide.jobs.staging import (
+    BATCH_SCHEMA,
+    REPORT_SCHEMA,
+    Outcome,
+    StagedUnit,
+    TableReport,
+    stage_unit,
+)
+from ebbtide.operators.dictionary import with_typed_payloads
 from ebbtide.operators.frames import local_frame
-from ebbtide.operators.run_reports import IS_ERROR, of_run, run_summary
-from ebbtide.operators.snapshots import compare_snapshots
+from ebbtide.operators.run_reports import IS_ERROR, IS_SUCCESS, is_operation, of_run, run_summary
+from ebbtide.operators.snapshots import compare_components, compare_snapshots
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
-from ebbtide.plans.settings import Action, PurgeSettings
+from ebbtide.plans.settings import Action, Measure, PurgeSettings
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
 from ebbtide.sources.scratch import temporary_pins
 from ebbtide.sources.snapshot_history import AFTER, BEFORE, Capture
 from ebbtide.sources.store import Version, VersionConflict
-from ebbtide.sources.warehouse import Warehouse
+from ebbtide.sources.warehouse import Warehouse, cold_name
 
 logger = logging.getLogger(__name__)
 
@@ -84,17 +95,31 @@ class PurgeResult:
         selected = self.policy.only(report.table_name for report in self.reports)
         return compare_snapshots(self.warehouse.snapshots.read(), selected, self.run_id)
 
+    def space_by_component(self) -> DataFrame:
+        """What the run freed in each table and component, against all tables of the warehouse."""
+        snapshots = of_run(self.warehouse.snapshots.read(), self.run_id)
+        return compare_components(snapshots, [report.table_name for report in self.reports])
+
 
 def run_purge(
-    warehouse: Warehouse, policy: Policy, settings: PurgeSettings | None = None
+    warehouse: Warehouse,
+    policy: Policy,
+    settings: PurgeSettings | None = None,
+    dictionary: DataFrame | None = None,
 ) -> PurgeResult:
     """Purge the current tables and publish what is left. For one unit, see ``Policy.for_units``.
 
+    Given a data ``dictionary``, the columns that it types as large objects are payloads too.
+
     Bad settings, or a policy that does not fit the tables, raise before anything is written.
     """
     settings = settings or PurgeSettings()
-    opened = warehouse.open_settled(settings.selected(policy))
-    run = _Run(warehouse, policy, settings, new_run_id(), *opened)
+    tables, bases = warehouse.open_settled(settings.selected(policy))
+    if settings.archive:
+        warehouse.require_settled(map(cold_name, tables))
+    if dictionary is not None:
+        policy = with_typed_payloads(policy, dictionary, tables)
+    run = _Run(warehouse, policy, settings, new_run_id(), tables, bases)
     record = {"policy": policy.to_dict(), "settings": settings.to_dict()}
     (run.records / _RUN_RECORD).create_json(record)
     return run.execute()
@@ -108,7 +133,8 @@ def resume_purge(warehouse: Warehouse, run_id: str) -> PurgeResult:
     record = (_records(warehouse) / run_id / _RUN_RECORD).read_json()
     policy, settings = Policy.from_dict(record["policy"]), PurgeSettings(**record["settings"])
     events = of_run(warehouse.log.read(), run_id).where(f"NOT ({IS_ERROR})")
-    logged = set(events.select("module", "operation", "table_name").distinct().collect())
+    kinds = events.selectExpr("module", "operation", "table_name", "batch_number IS NOT NULL")
+    logged = set(kinds.distinct().collect())
     opened = warehouse.open(settings.selected(policy))
     return _Run(warehouse, policy, settings, run_id, *opened, logged).execute()
 
@@ -126,10 +152,39 @@ def log_operation(action: Action, dry_run: bool) -> str:
     return "DELETE" if action is Action.DELETE else "CLOB_CLEAR"
 
 
-def log_report(title: str, report: Callable[[], DataFrame]) -> None:
-    """Put a short report into the application's log. It is not computed if nobody listens."""
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s: %s", title, [row.asDict() for row in report().collect()])
+def reconcile_runs(warehouse: Warehouse) -> DataFrame:
+    """Hold what the log says of each finished run and table against what the run recorded.
+
+    The ``verdict`` is ``MATCH``, ``NO_TOTAL`` if the table's total is not in the log, or
+    ``MISMATCH`` if that total, or the sum of the table's batches, differs from the
+    ``recorded_rows``.
+    """
+    (records := _records(warehouse)).make_folder()
+    schema = "run_id string, is_batched boolean, counts map<string, long>"
+    finished = warehouse.spark.read.schema(schema).json(
+        records.uri, multiLine=True, recursiveFileLookup=True, pathGlobFilter=_FINISHED_RECORD
+    )
+    recorded = finished.selectExpr("*", "explode(counts) AS (table_name, recorded)").drop("counts")
+    counting = is_operation("DELETE", "CLOB_CLEAR", "DRY_RUN_COUNT")
+    figures = named(
+        recorded_rows="max(recorded)",
+        total_rows="sum(rows_affected) FILTER (WHERE batch_number IS NULL)",
+        batches="count(batch_number)",
+        batch_rows=total("rows_affected", where="batch_number IS NOT NULL"),
+        is_batched="bool_or(is_batched)",
+    )
+    verdict = """CASE WHEN total_rows IS NULL THEN 'NO_TOTAL'
+        WHEN total_rows = recorded_rows AND batch_rows = IF(is_batched, total_rows, 0) THEN 'MATCH'
+        ELSE 'MISMATCH' END AS verdict"""
+    return (
+        warehouse.log.read()
+        .where(f"{counting} AND {IS_SUCCESS}")
+        .unionByName(recorded, allowMissingColumns=True)
+        .groupBy("run_id", "table_name")
+        .agg(*figures)
+        .where("recorded_rows IS NOT NULL")
+        .selectExpr("* EXCEPT (is_batched)", verdict)
+    )
 
 
 def _records(warehouse: Warehouse) -> Location:
@@ -157,6 +212,7 @@ class _Run:
         self.attempt = len((self.records / "attempts").names()) + 1
         self.journal = Journal(warehouse.log, run_id)
         self.logged = logged
+        self.counts: dict[str, int] = {}
 
     def execute(self) -> PurgeResult:
         started = datetime.now()
@@ -166,6 +222,8 @@ class _Run:
         self._log_once(ORCHESTRATOR, "RUN_START", "INFO", message=opening, retention_days=days)
         self.journal.flush()
         try:
+            if self.attempt == 1:
+                self._scan_sizes(BEFORE)
             with temporary_pins():
                 staged = attempt_each(self.warehouse.spark, self._stage, self.plan.units)
             reports = [each for unit in staged for each in self._finish(unit, staged[unit])]
@@ -184,8 +242,8 @@ class _Run:
     def _stage(self, unit: UnitPlan) -> StagedUnit:
         if self._unit_record(unit).exists():
             return StagedUnit.from_dict(self._unit_record(unit).read_json())
-        store, dry_run = self.warehouse.store, self.settings.dry_run
-        return stage_unit(unit, self.bases, store, dry_run, self._log_progress)
+        dry_run = self.settings.dry_run
+        return stage_unit(unit, self.bases, self.warehouse, dry_run, self._log_progress)
 
     def _finish(self, unit: UnitPlan, staging: Future[StagedUnit]) -> list[TableReport]:
         try:
@@ -200,15 +258,15 @@ class _Run:
         if staged.versions and not self._unit_record(unit).exists():
             self._unit_record(unit).create_json(asdict(staged))
         self._log_warnings(unit, staged)
+        for name in staged.versions:
+            published[name] = published.get(name) or self._publish(staged, name)
+        self._log_batches(unit, staged)
         reports = []
         for report in staged.reports:
-            name, notes = report.table_name, {}
-            if name in staged.versions:
-                notes = (published.get(name) or self._publish(staged, name)).notes
             if report.outcome in (Outcome.PURGED, Outcome.PREVIEWED):
-                seconds = None if reports else staged.seconds
-                self._log_count(unit, report, notes.get("batch_number"), seconds)
-            reports.append(replace(report, attempt=notes.get("attempt")))
+                self._log_total(unit, report, seconds=None if reports else staged.seconds)
+            version = published.get(report.table_name)
+            reports.append(replace(report, attempt=version and version.notes["attempt"]))
         self.journal.flush()
         return reports
 
@@ -223,11 +281,9 @@ class _Run:
         return published
 
     def _publish(self, staged: StagedUnit, name: str) -> Version:
-        earlier_batches = staged.versions[name].notes.get("batch_number") or 0
         version = staged.versions[name].noting(
             run_id=self.run_id,
             attempt=self.attempt,
-            batch_number=earlier_batches + 1 if self.settings.batch_size else None,
             published_with={table: each.number for table, each in staged.versions.items()},
         )
         self.warehouse.store.publish(version)
@@ -237,24 +293,46 @@ class _Run:
         finished = self.records / _FINISHED_RECORD
         if finished.exists():
             return
-        if sized := [each for each in result.reports if each.file_bytes_before is not None]:
-            before = {each.table_name: each.file_bytes_before for each in sized}
-            after = {each.table_name: each.file_bytes_after for each in sized}
-            captures = Capture(BEFORE, before, started), Capture(AFTER, after)
-            self.warehouse.snapshots.record(self.run_id, self.policy, *captures)
+        self._measure(result, started)
         status, message = result.verdict()
         elapsed = self.journal.elapsed
         self._log_once(ORCHESTRATOR, "RUN_END", status, message=message, elapsed_seconds=elapsed)
         self.journal.flush()
-        finished.create_json({"status": status, "tables": list(map(asdict, result.reports))})
-        log_report(message, result.summary)
+        finished.create_json(
+            {
+                "run_id": self.run_id,
+                "status": status,
+                "is_batched": bool(self.settings.batch_size) and not self.settings.dry_run,
+                "counts": self.counts,
+                "tables": list(map(asdict, result.reports)),
+            }
+        )
+        keep_report(self.warehouse, self.run_id, "run-summary", result.summary)
+
+    def _scan_sizes(self, phase: str) -> None:
+        warehouse, measure = self.warehouse, Measure.LOGICAL_BYTES
+        if self.settings.measure is measure and not self.settings.dry_run:
+            take_snapshot(warehouse, self.run_id, self.policy, phase, measure, warehouse.tables)
+
+    def _measure(self, result: PurgeResult, started: datetime) -> None:
+        """Complete the snapshots, which cover every table of the warehouse, purged or not."""
+        self._scan_sizes(AFTER)
+        sized = {each.table_name: each for each in result.reports}
+        sized = {name: each for name, each in sized.items() if each.file_bytes_before is not None}
+        if sized and self.settings.measure is Measure.FILE_BYTES:
+            others = file_sizes(self.warehouse, set(self.warehouse.tables) - sized.keys())
+            before = others | {name: each.file_bytes_before for name, each in sized.items()}
+            after = others | {name: each.file_bytes_after for name, each in sized.items()}
+            captures = Capture(BEFORE, before, started), Capture(AFTER, after)
+            self.warehouse.snapshots.record(self.run_id, self.policy, *captures)
 
     def _operation(self, unit: UnitPlan) -> str:
         return log_operation(unit.action, self.settings.dry_run)
 
-    def _log_progress(self, name: str) -> None:
+    def _log_progress(self, name: str, count: int) -> None:
         unit, table = self.policy.table(name).unit, self.policy.qualified(name)
-        self.journal.add(unit, "PROGRESS", table_name=table, message="Written, not yet published")
+        message = "Written, not yet published"
+        self.journal.add(unit, "PROGRESS", table_name=table, rows_affected=count, message=message)
         self.journal.flush()
 
     def _log_warnings(self, unit: UnitPlan, staged: StagedUnit) -> None:
@@ -265,21 +343,24 @@ class _Run:
             message = f"Retained rows now point at a deleted shared row: {counts}"
             self._log_once(unit.name, "VALIDATE", "WARNING", message=message)
 
-    def _log_count(
-        self, unit: UnitPlan, report: TableReport, batch_number: int | None, seconds: float | None
-    ) -> None:
+    def _log_batches(self, unit: UnitPlan, staged: StagedUnit) -> None:
+        operation, tables = self._operation(unit), list(map(self.policy.qualified, unit.changed))
+        is_logged = any((unit.name, operation, table, True) in self.logged for table in tables)
+        if staged.batches and not is_logged:
+            counts = self.warehouse.spark.read.schema(BATCH_SCHEMA).parquet(staged.batches)
+            self.journal.add_batches(unit.name, operation, counts, tables)
+
+    def _log_total(self, unit: UnitPlan, report: TableReport, seconds: float | None) -> None:
         """A unit's time goes on its first table only, so that sums over the log come out right."""
-        clearing = unit.action is Action.CLEAR
-        self._log_once(
-            unit.name,
-            self._operation(unit),
-            "SUCCESS",
-            table_name=self.policy.qualified(report.table_name),
-            rows_affected=report.payload_cells if clearing else report.rows_expired,
-            batch_number=batch_number,
-            elapsed_seconds=seconds,
-        )
+        table, clearing = self.policy.qualified(report.table_name), unit.action is Action.CLEAR
+        self.counts[table] = report.payload_cells if clearing else report.rows_expired
+        log = partial(self._log_once, unit.name, table_name=table, rows_affected=self.counts[table])
+        if unit.archives and report.outcome == Outcome.PURGED:
+            log("ARCHIVE", "INFO", message="Copied to cold storage and verified")
+        columns = ", ".join(unit.payloads(report.table_name)) or "none"
+        message = f"Payload columns: {columns}" if clearing else None
+        log(self._operation(unit), "SUCCESS", message=message, elapsed_seconds=seconds)
 
     def _log_once(self, module: str, operation: str, status: str, **values: object) -> None:
-        if (module, operation, values.get("table_name")) not in self.logged:
+        if (module, operation, values.get("table_name"), False) not in self.logged:
             self.journal.add(module, operation, status, **values)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.numbers import GIGABYTE, MEGABYTE
+from ebbtide.jobs.measuring import take_snapshot
+from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.recovery import ReclaimRecord, take_fingerprints
-from ebbtide.jobs.staging import VerificationError
 from ebbtide.operators.frames import local_frame, session_of
 from ebbtide.operators.integrity import check_foreign_keys, check_unique_keys
 from ebbtide.operators.run_reports import latest_run
 from ebbtide.plans.policy import Policy, PolicyError
+from ebbtide.plans.settings import Measure
 from ebbtide.sources.files import OwnFolder
 from ebbtide.sources.footprint import DataFiles, Footprint, data_files, footprints
 from ebbtide.sources.run_log import RECLAIM, Journal, new_run_id
@@ -39,7 +41,7 @@ REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class ReclaimResult:
-    """``tables`` has each table's rewritten rows and bytes, and all its files before and after."""
+    """``tables`` has the rows and bytes of each whole table, and its files before and after."""
 
     run_id: str
     tables: DataFrame
@@ -89,7 +91,8 @@ def reclaim(
 ) -> ReclaimResult:
     """Compact those tables of the policy that exist. None is published unless all verify.
 
-    A table that is stored in parts has only its fragmented parts rewritten.
+    A table that is stored in parts has only its fragmented parts rewritten. It is measured,
+    recorded and verified as a whole all the same.
 
     By default the events go under the latest finished purge, or under a new run if that purge has
     been reclaimed already. A run's BEFORE snapshot is kept if it has one; AFTER is taken anew.
@@ -97,7 +100,7 @@ def reclaim(
     tables, bases = warehouse.open_settled(policy.names)
     if not tables:
         raise PolicyError("none of the policy's tables exists")
-    policy = policy.only(tables)
+    policy = policy.only(tables).fitted(tables)
     policy.check(tables)
     if not run_id and warehouse.log.folder.names():
         run_id = latest_run(warehouse.log.read(), "unreclaimed")
@@ -133,13 +136,14 @@ class _Reclaim:
             record, keys, sizes = run_together(
                 spark,
                 lambda: ReclaimRecord.take(warehouse, run_id, moving, scratch, staying),
-                lambda: _key_findings(moving, self.policy),
+                lambda: _key_findings(tables, self.policy),
                 lambda: footprints(moving),
             )
 
         def compact(name: str) -> Version:
             rows, size, target = moving[name], sizes[name], self.target_file_bytes
-            return compact_table(store, bases[name], rows, size, target, folders[name])
+            moved = compact_table(store, bases[name], rows, size, target, folders[name])
+            return moved.including(staying[name].folders)
 
         with self._phase("Rewrite tables"):
             staged = run_each(spark, compact, tables)
@@ -147,7 +151,7 @@ class _Reclaim:
             self._verify(staged, record, keys)
         with self._phase("Publish tables"):
             for name in self.policy.leaf_first():
-                store.publish(staged[name].including(staying[name].folders))
+                store.publish(staged[name])
             record.release(warehouse)
 
         after = run_each(spark, lambda name: data_files(store[name]), tables)
@@ -185,7 +189,7 @@ class _Reclaim:
         contents, keys_now = run_together(
             spark, lambda: take_fingerprints(written), lambda: _key_findings(written, self.policy)
         )
-        if unlike := [name for name in staged if contents[name] != record.tables[name].fingerprint]:
+        if unlike := [name for name in staged if contents[name] != record.tables[name].whole]:
             raise VerificationError(f"the rows of {', '.join(unlike)} changed in the rewrite")
         if keys_now != keys:
             raise VerificationError(f"keys changed in the rewrite: {keys_now - keys}")
@@ -193,11 +197,13 @@ class _Reclaim:
     def _account(self, before: Mapping[str, DataFiles], after: Mapping[str, DataFiles]) -> None:
         """Store the snapshots and log the end."""
         snapshots, journal = self.warehouse.snapshots, self.journal
-        captures = [Capture(AFTER, {name: files.size_bytes for name, files in after.items()})]
-        if not snapshots.has(journal.run_id, BEFORE):
-            sizes = {name: files.size_bytes for name, files in before.items()}
-            captures.insert(0, Capture(BEFORE, sizes, self.started))
-        snapshots.record(journal.run_id, self.policy, *captures)
+        if earlier := snapshots.scope(journal.run_id, BEFORE):
+            measure, names = earlier.measure or Measure.FILE_BYTES, {*earlier.tables, *after}
+            take_snapshot(self.warehouse, journal.run_id, self.policy, AFTER, measure, names)
+        else:
+            was, now = ({name: each[name].size_bytes for name in each} for each in (before, after))
+            captures = Capture(BEFORE, was, self.started), Capture(AFTER, now)
+            snapshots.record(journal.run_id, self.policy, *captures)
         change = f"{_gigabytes(before)}->{_gigabytes(after)}GB"
         closing, elapsed = f"Reclaim finished: HWM {change}, datafile {change}", journal.elapsed
         journal.add(RECLAIM, "RECLAIM_END", "SUCCESS", message=closing, elapsed_seconds=elapsed)
@@ -215,9 +221,9 @@ def _report(
 ) -> DataFrame:
     rows = []
     for name, was in before.items():
-        moved, now = record.tables[name].fingerprint, after[name]
+        whole, now = record.tables[name].whole, after[name]
         files = was.files, now.files, was.size_bytes, now.size_bytes
-        rows.append((name, moved.row_count, moved.logical_bytes, *files))
+        rows.append((name, whole.row_count, whole.logical_bytes, *files))
     return local_frame(spark, rows, REPORT_SCHEMA)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from ebbtide.concurrency import attempt_each
-from ebbtide.jobs.staging import VerificationError
+from ebbtide.jobs.moves import VerificationError
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.integrity import fingerprints, reconcile
 from ebbtide.sources.files import Location
@@ -50,7 +50,8 @@ def take_fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, Fingerprint]
 class Expectation:
     """What a table held at ``version`` of its home, and where it was being rewritten to.
 
-    ``kept`` are folders of the home that were to stay in place. The fingerprint leaves them out.
+    ``kept`` are folders of the home that were to stay in place, and ``staying`` is the fingerprint
+    of their rows. ``fingerprint`` is that of all others.
     """
 
     fingerprint: Fingerprint
@@ -58,6 +59,16 @@ class Expectation:
     scratch: str
     version: int = 0
     kept: Sequence[str] = ()
+    staying: Fingerprint = Fingerprint()
+
+    @classmethod
+    def from_dict(cls, data: Mapping[str, Any]) -> Expectation:
+        taken = {name: Fingerprint(**data.get(name, {})) for name in ("fingerprint", "staying")}
+        return cls(**{**data, **taken})
+
+    @property
+    def whole(self) -> Fingerprint:
+        return self.fingerprint + self.staying
 
 
 @dataclass(frozen=True)
@@ -77,14 +88,17 @@ class ReclaimRecord:
         scratch: Mapping[str, str],
         homes: Mapping[str, Version] | None = None,
     ) -> ReclaimRecord:
-        """Fingerprint the rows that are about to move, and store the record.
+        """Fingerprint the rows that are about to move and those that stay, and store the record.
 
         ``homes`` gives, for a table in the store, its version with just the folders that stay.
         """
-        expected = {}
+        homes, expected = homes or {}, {}
+        tidy = {name: warehouse.store.read(home) for name, home in homes.items() if home.folders}
+        staying = take_fingerprints(tidy) if tidy else {}
         for name, taken in take_fingerprints(tables).items():
-            schema, home = tables[name].schema.jsonValue(), (homes or {}).get(name, Version(name))
-            expected[name] = Expectation(taken, schema, scratch[name], home.number, home.folders)
+            schema, home = tables[name].schema.jsonValue(), homes.get(name, Version(name))
+            left = home.number, home.folders, staying.get(name, Fingerprint())
+            expected[name] = Expectation(taken, schema, scratch[name], *left)
         record = cls(uuid4().hex, run_id, expected)
         (_records(warehouse) / record.reclaim_id / _CONTENTS_RECORD).create_json(asdict(record))
         return record
@@ -92,10 +106,7 @@ class ReclaimRecord:
     @classmethod
     def load(cls, warehouse: Warehouse, reclaim_id: str) -> ReclaimRecord:
         data = (_records(warehouse) / reclaim_id / _CONTENTS_RECORD).read_json()
-        tables = {
-            name: Expectation(**{**table, "fingerprint": Fingerprint(**table["fingerprint"])})
-            for name, table in data["tables"].items()
-        }
+        tables = {name: Expectation.from_dict(table) for name, table in data["tables"].items()}
         return cls(reclaim_id, data["run_id"], tables)
 
     def release(self, warehouse: Warehouse) -> None:
@@ -173,17 +184,21 @@ def _recover(warehouse: Warehouse, name: str, expected: Expectation) -> _Finding
     surviving = warehouse.store.surviving_folders(base)
     if any(folder in expected.kept for folder in set(base.folders) - set(surviving)):
         return _Finding(Diagnosis.LOST, None)
+    kept = tuple(folder for folder in surviving if folder in expected.kept)
     moved = tuple(folder for folder in surviving if folder not in expected.kept)
     home = warehouse.rows_at(replace(base, folders=moved)) or local_frame(spark, [], schema)
-    at_home = take_fingerprints({name: home})[name]
-    if at_home == expected.fingerprint and name in warehouse.tables:
-        return _Finding(Diagnosis.HEALTHY, at_home.row_count)
+    tidy = {"kept": warehouse.store.read(replace(base, folders=kept))} if kept else {}
+    taken = take_fingerprints({"moved": home, **tidy})
+    at_home, staying = taken["moved"], taken.get("kept", Fingerprint())
+    rows_found = at_home.row_count + staying.row_count
+    if at_home + staying == expected.whole and name in warehouse.tables:
+        return _Finding(Diagnosis.HEALTHY, rows_found)
     if base.number > expected.version:
         is_whole = len(surviving) == len(base.folders)
-        return _Finding(Diagnosis.SUPERSEDED if is_whole else Diagnosis.LOST, at_home.row_count)
-    if not Location(spark, expected.scratch).exists():
-        return _Finding(Diagnosis.LOST, at_home.row_count)
-    return _restore(warehouse.store, base, home, at_home, expected)
+        return _Finding(Diagnosis.SUPERSEDED if is_whole else Diagnosis.LOST, rows_found)
+    if staying != expected.staying or not Location(spark, expected.scratch).exists():
+        return _Finding(Diagnosis.LOST, rows_found)
+    return _restore(warehouse.store, base, home, at_home, expected)._replace(rows_found=rows_found)
 
 
 def _restore(

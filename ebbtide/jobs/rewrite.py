@@ -12,72 +12,85 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 
-from ebbtide.concurrency import run_each
+from ebbtide.concurrency import run_together
 from ebbtide.functions.expressions import named, total
+from ebbtide.jobs.moves import joined, require_same_rows, stage_shares, write_shares
 from ebbtide.operators.expiry import Split
-from ebbtide.operators.inspection import fits_broadcast, has_positions
 from ebbtide.operators.payloads import clear_payloads
-from ebbtide.operators.positions import Shares, split_by_position
+from ebbtide.operators.positions import Shares, divide
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
 from ebbtide.sources.store import TableStore, Version
-
-# Each share of a table holds a broadcast for as long as it is being written.
-CONCURRENT_SHARES = 8
+from ebbtide.sources.warehouse import cold_name
 
 
 class Rewrite(NamedTuple):
     """A staged table.
 
     Attributes:
+        expired_rows: how many rows were to be deleted, counted apart from the write.
         cleared: for each payload column that was cleared, its ``CLEARING_MEASURES``.
-        expired_rows: how many rows expired, where they were counted before the write.
+        cold: the table's cold storage with the deleted rows added, if they are archived.
     """
 
     version: Version
-    rows: DataFrame
-    cleared: list[dict[str, Any]]
-    expired_rows: int | None
+    expired_rows: int = 0
+    cleared: Sequence[dict[str, Any]] = ()
+    cold: Version | None = None
+
+    @property
+    def payload_cells(self) -> int:
+        return sum(column["payload_cells"] for column in self.cleared)
 
 
 def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     """Stage the version after ``base`` of one of the unit's tables."""
-    name, rows, kept = base.table, unit.tables[base.table], []
+    name, rows, kept = base.table, unit.cascade.tables[base.table], []
     if base.layout:
         touched = base.layout.parts_of(unit.affected(name))
         rows, kept = store.read(base, touched), base.folders_outside(touched)
-    splits, expired_rows = _shares(unit, name, rows)
-    columns = unit.payloads(name) if unit.action is Action.CLEAR else []
+    shares = divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
+    if unit.action is Action.CLEAR:
+        written = _clear(shares, unit.payloads(name), base, store)
+    else:
+        written = _delete(shares, base, store)
+        if unit.archives:
+            written = written._replace(cold=_archive(rows, shares, written.version, store))
+    return written._replace(version=written.version.including(kept))
+
+
+def _delete(shares: Shares, base: Version, store: TableStore) -> Rewrite:
+    def count() -> int:
+        known = shares.expired_rows
+        return sum(split.expired.count() for split in shares.splits) if known is None else known
+
+    write = partial(stage_shares, store, base, shares.splits, attrgetter("retained"))
+    return Rewrite(*run_together(store.spark, write, count))
 
-    def write(share: int) -> tuple[Version, Counter]:
-        if unit.action is Action.DELETE:
-            return store.stage(base, splits[share].retained), Counter()
-        return _write_cleared(splits[share], columns, base, store)
 
-    written = run_each(store.spark, write, range(len(splits)), CONCURRENT_SHARES).values()
-    staged, counts = zip(*written)
-    version = staged[0].including(chain(kept, *(share.folders for share in staged[1:])))
+def _archive(rows: DataFrame, shares: Shares, retained: Version, store: TableStore) -> Version:
+    """Add the expired rows to cold storage, and prove that no row is in neither place."""
+    base = store.current(cold_name(name := retained.table))
+    added = stage_shares(store, base, shares.splits, attrgetter("expired"))
+    require_same_rows({name: rows}, {name: [store.read(retained), store.read(added)]})
+    return added.including(base.folders)
+
+
+def _clear(shares: Shares, columns: Sequence[str], base: Version, store: TableStore) -> Rewrite:
+    write = partial(_write_cleared, columns=columns, base=base, store=store)
+    staged, counts = zip(*write_shares(store, shares.splits, write))
     sums = sum(counts, Counter())
     cleared = [
         {"column_name": column, **{kind: sums[f"{column} {kind}"] for kind in CLEARING_MEASURES}}
         for column in columns
     ]
-    return Rewrite(version, store.read(version), cleared, expired_rows)
-
-
-def _shares(unit: UnitPlan, name: str, rows: DataFrame) -> Shares:
-    rule = partial(unit.cascade.split, name)
-    joined = rule(rows)
-    would_shuffle = not all(map(fits_broadcast, joined.key_sets))
-    if would_shuffle and unit.payloads(name) and has_positions(rows):
-        return split_by_position(rows, rule)
-    return Shares([joined])
+    return Rewrite(joined(staged), cleared=cleared)
 
 
 def _write_cleared(

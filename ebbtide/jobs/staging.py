@@ -11,7 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.concurrency import run_each, run_together
+from ebbtide.functions.expressions import named
+from ebbtide.functions.values import present_cells
+from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.rewrite import Rewrite, write_retained
+from ebbtide.operators.frames import stack_tables
 from ebbtide.operators.integrity import check_written_purge
 from ebbtide.operators.preview import payload_impact, preview
 from ebbtide.plans.policy import LinkKind
@@ -19,10 +23,9 @@ from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
 from ebbtide.sources.footprint import Footprint, footprints
 from ebbtide.sources.store import TableStore, Version
+from ebbtide.sources.warehouse import Warehouse
 
-
-class VerificationError(RuntimeError):
-    """Rewritten tables are not what they should be, and so were not published."""
+BATCH_SCHEMA = "table_name string, batch_number long, rows_affected long"
 
 
 class Outcome(StrEnum):
@@ -64,13 +67,16 @@ class StagedUnit:
 
     Attributes:
         reports: the unit's tables, leaves first.
+        versions: what to publish, in order: any cold storage, and then the tables, leaves first.
         dangling: by link, the retained rows that the policy knowingly leaves without a parent.
+        batches: for a run in batches, the folder of their counts in ``BATCH_SCHEMA``.
     """
 
     reports: Sequence[TableReport]
     versions: Mapping[str, Version] = field(default_factory=dict)
     dangling: Mapping[str, int] = field(default_factory=dict)
     seconds: float = 0.0
+    batches: str | None = None
 
     @classmethod
     def from_dict(cls, data: Mapping[str, Any]) -> StagedUnit:
@@ -82,27 +88,33 @@ class StagedUnit:
 def stage_unit(
     unit: UnitPlan,
     bases: Mapping[str, Version],
-    store: TableStore,
+    warehouse: Warehouse,
     dry_run: bool,
-    on_written: Callable[[str], None],
+    on_written: Callable[[str, int], None],
 ) -> StagedUnit:
     """Carry out the plan for a unit, on top of the ``bases`` that its tables were read at.
 
-    ``on_written`` is told the name of each table as soon as it has been written.
+    ``on_written`` is told each table, and the rows or cells that it lost, as soon as it is written.
     """
 
     def write(name: str) -> Rewrite:
-        written = write_retained(unit, bases[name], store)
-        on_written(name)
+        written = write_retained(unit, bases[name], warehouse.store)
+        on_written(name, written.expired_rows + written.payload_cells)
         return written
 
     started = time.monotonic()
     if not unit.cascade.tables:
         staged = StagedUnit([])
     elif dry_run:
-        staged = _count(store.spark, unit)
+        staged = _count(warehouse.spark, unit)
     else:
-        staged = _rewrite(store.spark, unit, write)
+        staged, batches, _ = run_together(
+            warehouse.spark,
+            lambda: _rewrite(warehouse.store, unit, write),
+            lambda: _count_batches(warehouse, unit) if unit.is_batched and unit.changed else None,
+            lambda: _keep_keys(warehouse, unit) if unit.action is Action.DELETE else None,
+        )
+        staged = replace(staged, batches=batches)
     skipped = footprints({name: unit.tables[name] for name in unit.skipped})
     others = [
         *(_compared(name, Outcome.SKIPPED, size, size) for name, size in skipped.items()),
@@ -146,12 +158,12 @@ def _count(spark: SparkSession, unit: UnitPlan) -> StagedUnit:
     )
 
 
-def _rewrite(spark: SparkSession, unit: UnitPlan, write: Callable[[str], Rewrite]) -> StagedUnit:
-    tables, clearing = unit.cascade.tables, unit.action is Action.CLEAR
+def _rewrite(store: TableStore, unit: UnitPlan, write: Callable[[str], Rewrite]) -> StagedUnit:
+    spark, tables, clearing = store.spark, unit.cascade.tables, unit.action is Action.CLEAR
     writes, before = run_together(
         spark, lambda: run_each(spark, write, unit.changed), lambda: footprints(tables)
     )
-    written = {name: each.rows for name, each in writes.items()}
+    written = run_each(spark, lambda name: store.read(writes[name].version), writes)
     after, dangling = run_together(
         spark,
         lambda: before | footprints(written),
@@ -161,16 +173,36 @@ def _rewrite(spark: SparkSession, unit: UnitPlan, write: Callable[[str], Rewrite
     reports = []
     for name in unit.cascade.policy.leaf_first():
         report = _compared(name, Outcome.PURGED, before[name], after[name])
-        foreseen = 0 if clearing else writes[name].expired_rows
-        if report.rows_deleted < 0 or foreseen not in (None, report.rows_deleted):
-            raise VerificationError(f"{name} went from {report.rows_before} to {report.rows_after}")
+        done = writes.get(name, Rewrite(Version(name)))
+        if report.rows_deleted != done.expired_rows:
+            change = f"went from {report.rows_before} to {report.rows_after} rows"
+            raise VerificationError(f"{name} {change}, but {done.expired_rows} were to go")
         if clearing:
-            columns = writes[name].cleared if name in writes else []
-            cells = sum(column["payload_cells"] for column in columns)
-            reports.append(replace(report, payload_cells=cells, cleared=columns))
-        else:
-            reports.append(replace(report, rows_expired=report.rows_deleted))
-    return StagedUnit(reports, {name: each.version for name, each in writes.items()}, dangling)
+            report = replace(report, payload_cells=done.payload_cells, cleared=list(done.cleared))
+        reports.append(report if clearing else replace(report, rows_expired=done.expired_rows))
+    versions = [each.cold for each in writes.values()] + [each.version for each in writes.values()]
+    return StagedUnit(reports, {each.table: each for each in versions if each}, dangling)
+
+
+def _count_batches(warehouse: Warehouse, unit: UnitPlan) -> str:
+    """Store the rows or cells that each batch takes from each table, and return where."""
+    counted = {}
+    for name in unit.changed:
+        split, clearing = unit.cascade.split(name), unit.action is Action.CLEAR
+        amount = present_cells(unit.payloads(name)) if clearing else "1L"
+        taken = named(batch_number=split.mark, amount=amount)
+        counted[unit.policy.qualified(name)] = split.rows.where(split.is_expired).select(*taken)
+    batches = stack_tables(counted).groupBy("table_name", "batch_number")
+    folder = (warehouse.records / "batches").fresh_folder()
+    batches.agg(*named(rows_affected="sum(amount)")).write.parquet(folder.uri)
+    return folder.uri
+
+
+def _keep_keys(warehouse: Warehouse, unit: UnitPlan) -> None:
+    """Note the keys of the parents that are about to go, for the filter on their late children."""
+    cascades = (link for link in unit.cascade.policy.links if link.kind is LinkKind.CASCADE)
+    for parent, link in {(link.parent, link.parent_columns): link for link in cascades}.items():
+        warehouse.purged_keys.add(*parent, unit.cascade.keys(link))
 
 
 def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Mapping
 from datetime import date
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from ebbtide.concurrency import Once
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.expiry import (
     Lookup,
@@ -17,39 +17,24 @@ from ebbtide.operators.expiry import (
     cascade_any,
     childless_keys,
     expire_by_age,
-    first_expired_keys,
+    lookup_for,
     spare_childless,
 )
-from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by
+from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.skew import hot_keys
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
 
 
-class _KeySets:
-    """Builds each set of keys once, however many tables and threads ask for it."""
-
-    def __init__(self, pinned: bool) -> None:
-        self._pinned = pinned
-        self._built: dict[Hashable, DataFrame] = {}
-        self._locks: dict[Hashable, Lock] = {}
-
-    def get(self, name: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._built:
-                self._built[name] = pin(build()) if self._pinned else build()
-            return self._built[name]
-
-
 class Cascade:
     """The expired rows of every table, given a rule for each root.
 
     Keys always come from the tables as they were before the purge, and only key columns travel
     from table to table.
 
-    With ``pin_keys``, each key set is written to the shared folder when it is first needed. Jobs
-    that rewrite tables want this: the set is computed once for all its children, and since Spark
-    then knows its true size, a small one is broadcast before any payload has been shuffled.
+    The key set of a large table is written to the shared folder when it is first needed. It is thus
+    computed once for all its children, and since Spark then knows its true size, a small one is
+    broadcast before any payload has been shuffled. ``pin_keys`` does so for small tables too.
     """
 
     def __init__(
@@ -64,8 +49,8 @@ class Cascade:
         policy.check(self.tables)
         self._roots = {policy.table(name).name: rule for name, rule in roots.items()}
         self._key_rules: dict[str, Rule] = {}
-        self._key_sets = _KeySets(pin_keys)
-        self._hot = _KeySets(pinned=False)
+        self._pin_keys = pin_keys
+        self._key_sets, self._hot = Once(), Once()
 
     @classmethod
     def by_age(
@@ -73,19 +58,15 @@ class Cascade:
         tables: Mapping[str, DataFrame],
         policy: Policy,
         cutoff: date | None,
-        batch_size: int | None = None,
         pin_keys: bool = False,
     ) -> Cascade:
-        """The cascade from the root rows dated before ``cutoff``, or the first batch of them."""
+        """The cascade from the root rows dated before ``cutoff``."""
         cascade = cls(tables, policy, {}, pin_keys)
         for root in policy.roots:
             is_old = partial(expire_by_age, date_column=root.date_column, cutoff=cutoff)
             rule = cascade._sparing_childless(root, is_old) if root.needs_child else is_old
-            if batch_size:
-                rule = cascade._first_batch(root, rule, batch_size)
-            else:
-                # The keys of childless roots match no child, so children need not wait for them.
-                cascade._key_rules[root.name] = is_old
+            # The keys of childless roots match no child, so children need not wait for them.
+            cascade._key_rules[root.name] = is_old
             cascade._roots[root.name] = rule
         return cascade
 
@@ -95,7 +76,7 @@ class Cascade:
         if name in self._roots:
             return self._roots[name](rows)
         links = self.policy.links_into(name)
-        return cascade_any(rows, [self.lookup(link, rows, self._keys(link)) for link in links])
+        return cascade_any(rows, [self.lookup(link, rows, self.keys(link)) for link in links])
 
     def summed(self, name: str, **measures: str) -> Split:
         """Divide a table for a report that only adds up ``_rows`` and other measures.
@@ -116,21 +97,27 @@ class Cascade:
 
     def lookup(self, link: Link, rows: DataFrame, keys: DataFrame) -> Lookup:
         """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows."""
-        on = link.target_columns
-        is_small = fits_broadcast(rows) or fits_broadcast(keys)
-        if is_small or is_bucketed_by(rows, on):
-            return Lookup(keys, on)
-        return Lookup(keys, on, self._hot.get(link, lambda: hot_keys(self.tables[link.target], on)))
+        sampled = partial(hot_keys, self.tables[link.target], link.target_columns)
+        return lookup_for(rows, keys, link.target_columns, partial(self._hot.get, link, sampled))
 
-    def _keys(self, link: Link) -> DataFrame:
+    def keys(self, link: Link) -> DataFrame:
+        """The key set through which rows at the link's target expire."""
         collect = Split.released_keys if link.kind is LinkKind.LAST_REFERRER else Split.expired_keys
         shortcut = None if link.is_reversed else self._key_rules.get(link.source)
         rule = shortcut or partial(self.split, link.source)
-        return self._key_sets.get(
-            (link.source, link.source_columns, link.kind),
+        return self._key_set(
+            link.source,
+            (link.source_columns, link.kind),
             lambda: collect(rule(self.tables[link.source]), link.source_columns),
         )
 
+    def _key_set(self, table: str, kind: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        def stored() -> DataFrame:
+            is_small = not self._pin_keys and fits_broadcast(self.tables[table])
+            return build() if is_small else pin(build())
+
+        return self._key_sets.get((table, kind), stored)
+
     def _sparing_childless(self, root: Table, rule: Rule) -> Rule:
         links = self.policy.cascades_from(root.name)
         if len({link.parent_columns for link in links}) != 1:
@@ -145,15 +132,5 @@ class Cascade:
             return childless_keys(rule(self.tables[root.name]), key, children)
 
         return lambda rows: spare_childless(
-            rule(rows), key, self._key_sets.get((root.name, "childless"), childless)
-        )
-
-    def _first_batch(self, root: Table, rule: Rule, batch_size: int) -> Rule:
-        key = root.primary_key
-
-        def batch() -> DataFrame:
-            return first_expired_keys(rule(self.tables[root.name]), key, batch_size)
-
-        return lambda rows: cascade_any(
-            rows, [Lookup(self._key_sets.get((root.name, "batch"), batch), key)]
+            rule(rows), key, self._key_set(root.name, "childless", childless)
         )

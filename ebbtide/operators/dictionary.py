@@ -7,11 +7,12 @@ a ``column_list`` of names and types, and ``foreign_keys`` that each name a ``pa
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import named, one_of, text, total
+from ebbtide.functions.values import PAYLOAD_TYPES
 from ebbtide.operators import graphs
 from ebbtide.operators.skew import look_up, one_row_per
 from ebbtide.plans.policy import Link, Policy
@@ -21,6 +22,7 @@ from ebbtide.sources.scratch import pin
 DATE_TYPE_NAMES = ("DATE", "TIMESTAMP(6)", "TIMESTAMP(6) WITH TIME ZONE")
 SYSTEM_PREFIXES = ("BIN$", "SYS_")
 LISTED_DATE_COLUMNS = 5
+LARGE_OBJECT_TYPE_NAMES = ("CLOB", "NCLOB", "BLOB")
 
 
 def _key_graph(dictionary: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -28,8 +30,8 @@ def _key_graph(dictionary: DataFrame, *columns: str) -> tuple[DataFrame, DataFra
     parents = "array_distinct(foreign_keys.parent) AS parents"
     nodes = graphs.number_nodes(dictionary.selectExpr("qualified_name", parents, *columns))
     declared = nodes.selectExpr("node AS source", "* EXCEPT (node)", "explode(parents) AS parent")
-    edges = declared.join(nodes.selectExpr("qualified_name AS parent", "node AS target"), "parent")
-    return nodes.drop("parents"), edges
+    targets = nodes.selectExpr("qualified_name AS parent", "node AS target")
+    return nodes.drop("parents"), look_up(declared.drop("parents"), targets, ["parent"], "inner")
 
 
 def declared_links(dictionary: DataFrame, policy: Policy, names: Iterable[str]) -> list[Link]:
@@ -52,6 +54,57 @@ def declared_links(dictionary: DataFrame, policy: Policy, names: Iterable[str])
     return [Link(at_hand[child], at_hand[parent], *columns) for child, parent, *columns in found]
 
 
+def _large_objects(dictionary: DataFrame) -> DataFrame:
+    return (
+        dictionary.selectExpr("qualified_name", "posexplode(column_list) AS (place, entry)")
+        .where(one_of("entry.data_type", LARGE_OBJECT_TYPE_NAMES))
+        .selectExpr(
+            "qualified_name", "place + 1 AS column_position", "entry.column_name", "entry.data_type"
+        )
+    )
+
+
+def find_payload_columns(dictionary: DataFrame, policy: Policy) -> DataFrame:
+    """Every large-object column of the dictionary, with what the policy makes of it.
+
+    The ``finding`` is ``DECLARED`` if the policy names the column, ``MISSED`` if it covers only its
+    table, and otherwise ``UNCOVERED``. The policy's names are taken in upper case.
+    """
+    payloads = {
+        policy.qualified(table.name).upper(): map(str.upper, table.payloads + policy.payload_names)
+        for table in policy.tables
+    }
+    cases = (
+        f"WHEN {text(name)} THEN IF({one_of('column_name', columns)}, 'DECLARED', 'MISSED')"
+        for name, columns in payloads.items()
+    )
+    finding = f"CASE qualified_name {' '.join(cases)} ELSE 'UNCOVERED' END AS finding"
+    return _large_objects(dictionary).selectExpr("*", finding)
+
+
+def with_typed_payloads(
+    policy: Policy, dictionary: DataFrame, tables: Mapping[str, DataFrame]
+) -> Policy:
+    """The policy with every text or binary column that the dictionary types as a large object.
+
+    Column names match in any case. A table without an entry gains no payload.
+    """
+    at_hand = {policy.qualified(name).upper(): name for name in policy.names if name in tables}
+    entries = _large_objects(dictionary.where(one_of("qualified_name", at_hand)))
+    typed = set(entries.selectExpr("qualified_name", "lower(column_name)").collect())
+    return policy.with_payloads(
+        {
+            name: [
+                field.name
+                for field in tables[name].schema
+                if (entry, field.name.lower()) in typed
+                if isinstance(field.dataType, PAYLOAD_TYPES)
+            ]
+            for entry, name in at_hand.items()
+        }
+    )
+
+
 def fk_coverage(dictionary: DataFrame, policy: Policy, max_depth: int = 10) -> DataFrame:
     """Class the tables of the policy's owners by whether a purge reaches them.
 

@@ -21,7 +21,9 @@ from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
 from ebbtide.operators.frames import stack
-from ebbtide.operators.skew import one_row_per, salted_lookup, with_salt
+from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by
+from ebbtide.operators.skew import hot_keys, one_row_per, salted_lookup, with_salt
+from ebbtide.sources.scratch import pin
 
 MARK = "_mark"
 
@@ -114,12 +116,11 @@ def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     """
     if not parents:
         return Split(rows, rows.columns, "false", "true", "NULL")
-    salted = with_salt(rows) if any(parent.hot for parent in parents) else None
-    joined, marks = salted or rows, []
+    joined, marks = with_salt(rows) if any(parent.hot for parent in parents) else rows, []
     for place, (keys, on, hot) in enumerate(parents):
         marks.append(f"{MARK}_{place}")
         lookup = keys.toDF(*on, marks[-1])
-        if salted and hot:
+        if hot:
             joined = salted_lookup(joined, lookup, on, hot)
         else:
             joined = joined.join(lookup, list(on), "left")
@@ -135,20 +136,32 @@ def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     )
 
 
-def cascade_child(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
-    """Rows expire whose ``on`` columns match a row of ``keys``, which may repeat or be null."""
-    return cascade_any(rows, [Lookup(key_set(keys, on), on)])
+def lookup_for(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], hot: Callable[[], DataFrame] | None = None
+) -> Lookup:
+    """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows.
 
+    ``hot`` gives the hot keys where they are known, or are not to be taken from ``rows``.
+    """
+    if fits_broadcast(rows) or fits_broadcast(keys) or is_bucketed_by(rows, on):
+        return Lookup(keys, on)
+    return Lookup(keys, on, hot() if hot else hot_keys(rows, on))
 
-def expire_referenced(
-    targets: DataFrame, referrers: Split, on: Sequence[str], protect_shared: bool = False
-) -> Split:
-    """Targets expire when an expired row points at them; unreferenced ones stay.
 
-    With ``protect_shared``, so does a target that a retained row points at as well.
-    """
-    keys = referrers.released_keys(on) if protect_shared else referrers.expired_keys(on)
-    return cascade_any(targets, [Lookup(keys, on)])
+def following(keys: DataFrame, on: Sequence[str]) -> Rule:
+    """The rule by which rows expire whose ``on`` columns are in a key set."""
+    return lambda rows: cascade_any(rows, [lookup_for(rows, keys, on)])
+
+
+def sized_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The key set of ``keys``, pinned to learn its size unless it or ``rows`` is plainly small."""
+    distinct = key_set(keys, on)
+    return distinct if fits_broadcast(rows) or fits_broadcast(distinct) else pin(distinct)
+
+
+def cascade_child(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
+    """Rows expire whose ``on`` columns match a row of ``keys``, which may repeat or be null."""
+    return following(sized_key_set(rows, keys, on), on)(rows)
 
 
 def childless_keys(parents: Split, key: Sequence[str], children: Sequence[DataFrame]) -> DataFrame:
@@ -171,22 +184,6 @@ def spare_childless(parents: Split, key: Sequence[str], childless: DataFrame) ->
     )
 
 
-def expire_with_children(
-    parents: Split, children: DataFrame, on: Sequence[str], require_child: bool = True
-) -> tuple[Split, Split]:
-    """Expired parents together with their children; with ``require_child``, only those with one."""
-    followers = cascade_any(children, [Lookup(parents.expired_keys(on), on)])
-    if require_child:
-        childless = childless_keys(parents, on, [children.selectExpr(*map(quoted, on))])
-        parents = spare_childless(parents, on, childless)
-    return parents, followers
-
-
-def first_expired_keys(split: Split, key: Sequence[str], count: int) -> DataFrame:
-    """The key set of the ``count`` smallest expired keys: the next batch of a backlog."""
-    return split.expired_keys(key).orderBy(*map(quoted, key)).limit(count)
-
-
 def count_by_path(split: Split, labels: Sequence[str], retained_label: str = "KEPT") -> DataFrame:
     """Count rows by the first key that makes them expire, with one label for each key.
 

@@ -39,6 +39,8 @@ def with_row_index(rows: DataFrame, name: str) -> DataFrame | None:
 
 
 def has_positions(rows: DataFrame) -> bool:
-    """Whether the rows come straight from Parquet files, so that each has a position of its own."""
-    is_plain_scan = rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
-    return is_plain_scan and with_row_index(rows, "_index") is not None
+    """Whether the rows come straight from Parquet files, so that ``_metadata`` tells them apart."""
+    if not is_stored(rows) or with_row_index(rows, "_index") is None:
+        return False
+    # Spark gives it another name where the files have a column of that name themselves.
+    return rows.select(rows.metadataColumn("_metadata")).columns == ["_metadata"]

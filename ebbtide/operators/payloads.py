@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
 from ebbtide.functions.expressions import quoted
-from ebbtide.functions.values import PAYLOAD_TYPES, type_of
-from ebbtide.operators.expiry import Split, cascade_child, expire_by_age
+from ebbtide.functions.values import PAYLOAD_TYPES, logical_bytes, type_of
+from ebbtide.operators.expiry import Split, expire_by_age, following, sized_key_set
+from ebbtide.operators.positions import divide
 
 
 def clear_payloads(split: Split, columns: Sequence[str]) -> DataFrame:
@@ -26,6 +28,12 @@ def clear_payloads(split: Split, columns: Sequence[str]) -> DataFrame:
     return split.rows.selectExpr(*values.values())
 
 
+def uncleared(split: Split, columns: Sequence[str]) -> Split:
+    """The same split of only those rows that still have a payload to empty."""
+    size = logical_bytes(split.rows.schema[column] for column in columns)
+    return replace(split, rows=split.rows.where(f"{size} > 0"))
+
+
 def clear_payload_by_age(
     rows: DataFrame, date_column: str, cutoff: date, columns: Sequence[str]
 ) -> DataFrame:
@@ -36,5 +44,9 @@ def clear_payload_by_age(
 def clear_payload_by_keys(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Empty the payloads of rows whose ``on`` columns match a row of ``keys``."""
-    return clear_payloads(cascade_child(rows, keys, on), columns)
+    """Empty the payloads of rows whose ``on`` columns match a row of ``keys``.
+
+    The payloads of a Parquet table are not shuffled, however many keys there are.
+    """
+    shares = divide(rows, following(sized_key_set(rows, keys, on), on), bool(columns))
+    return shares.rows(lambda split: clear_payloads(split, columns))

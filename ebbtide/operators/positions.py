@@ -9,6 +9,7 @@ bounded share of its files at a time. Payloads go straight from reader to writer
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.operators.expiry import Rule, Split
+from ebbtide.operators.frames import stack
+from ebbtide.operators.inspection import fits_broadcast, has_positions
 from ebbtide.sources.scratch import pin
 
 WORDS_PER_BLOCK = 8
@@ -38,6 +41,11 @@ class Shares(NamedTuple):
     splits: list[Split]
     expired_rows: int | None = None
 
+    def rows(self, choose: Callable[[Split], DataFrame]) -> DataFrame:
+        """The chosen rows of all shares. Several are written in turn, to hold one broadcast."""
+        chosen = list(map(choose, self.splits))
+        return stack(chosen if len(chosen) == 1 else map(pin, chosen))
+
 
 def split_by_position(
     rows: DataFrame, rule: Rule, max_blocks: int = MAX_BROADCAST_BLOCKS
@@ -69,3 +77,12 @@ def split_by_position(
         return Split(joined, rows.columns, f"{bit} = 1", f"{bit} = 0", "true")
 
     return Shares([split_of(share) for share in range(shares)], expired_rows)
+
+
+def divide(rows: DataFrame, rule: Rule, is_wide: bool = True) -> Shares:
+    """Apply a rule by joins, or by position where those would shuffle a wide table."""
+    joined = rule(rows)
+    would_shuffle = not all(map(fits_broadcast, joined.key_sets))
+    if would_shuffle and is_wide and has_positions(rows):
+        return split_by_position(rows, rule)
+    return Shares([joined])

@@ -49,6 +49,12 @@ def last_capture(snapshots: DataFrame) -> DataFrame:
     return _chosen_capture(snapshots, "max", f"{taken} * 2 + IF(snapshot_phase = 'AFTER', 1, 0)")
 
 
+def _if_comparable(value: str) -> str:
+    """An aggregate over one run, which raises an error if its sizes are in unlike measures."""
+    error = "raise_error('the snapshots of run ' || run_id || ' hold unlike measures of size')"
+    return f"IF(min(size_measure) <> max(size_measure), {error}, {value})"
+
+
 def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None = None) -> DataFrame:
     """Megabytes before and after each run, or one run: by table, by module and in total.
 
@@ -58,6 +64,7 @@ def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None =
     """
     if run_id is not None:
         snapshots = snapshots.where(f"run_id = {text(run_id)}")
+    measure = "max(size_measure)" if "size_measure" in snapshots.columns else "0"
     places = {name.upper(): str(place) for place, name in enumerate(policy.names)}
     by_table = {
         name: total("size_mb", where=f"place = {place} AND owner = {text(policy.owner_of(name))}")
@@ -76,12 +83,13 @@ def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None =
     titles = ", ".join(f"array({text(kind)}, {text(name)})" for kind, name in lines)
 
     def captured(choose: str, phase: str) -> str:
-        return f"{choose}(sizes, snapshot_timestamp) FILTER (WHERE snapshot_phase = '{phase}')"
+        in_phase = f"FILTER (WHERE snapshot_phase = '{phase}')"
+        return _if_comparable(f"{choose}(sizes, snapshot_timestamp) {in_phase}")
 
     return (
         snapshots.selectExpr("*", f"{looked_up('upper(parent_table)', places)} AS place")
         .groupBy("run_id", "snapshot_phase", "snapshot_timestamp")
-        .agg(*named(sizes=f"array({sizes})"))
+        .agg(*named(sizes=f"array({sizes})", size_measure=measure))
         .groupBy("run_id")
         .agg(*named(before=captured("min_by", "BEFORE"), after=captured("max_by", "AFTER")))
         .selectExpr("*", f"posexplode(array({titles})) AS (line, title)")
@@ -100,6 +108,29 @@ def compare_snapshots(snapshots: DataFrame, policy: Policy, run_id: str | None =
     )
 
 
+def compare_components(snapshots: DataFrame, covered: Iterable[str]) -> DataFrame:
+    """Bytes before and after each run of this library, by table and component, and in total.
+
+    The totals are over the ``COVERED`` tables and over ``ALL``. A table that was measured by its
+    files has the one component ``FILES``. Unlike measures raise an error.
+    """
+    component = "coalesce(nullif(substring(segment_name, length(parent_table) + 2), ''), 'FILES')"
+    in_total = f"IF({one_of('parent_table', covered)}, 'COVERED', NULL), 'TOTAL', 'ALL', 'TOTAL'"
+    lines = f"stack(3, parent_table, {component}, {in_total}) AS (table_name, component)"
+    sizes = {
+        f"{phase.lower()}_bytes": _if_comparable(total("size_bytes", f"snapshot_phase = '{phase}'"))
+        for phase in ("BEFORE", "AFTER")
+    }
+    freed = percent("before_bytes - after_bytes", "before_bytes")
+    return (
+        snapshots.selectExpr("*", lines)
+        .where("table_name IS NOT NULL AND size_measure IS NOT NULL")
+        .groupBy("run_id", "table_name", "component")
+        .agg(*named(**sizes))
+        .selectExpr("*", f"coalesce({freed}, 0) AS freed_pct")
+    )
+
+
 def largest_segments(snapshots: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` largest segments as each run left them, with ties broken by name.
 

@@ -74,7 +74,7 @@ class Table:
     @property
     def primary_key(self) -> tuple[str, ...]:
         if not self.unique_keys:
-            raise PolicyError(f"{self.name} declares no key, so it cannot be taken in batches")
+            raise PolicyError(f"{self.name} declares no key")
         return self.unique_keys[0]
 
 
@@ -137,6 +137,7 @@ class Policy:
         payload_names: a column with one of these names is a large object in any table.
         owner: the database schema that logs and size snapshots file the tables under.
         log_module: the module whose rows the hybrid mode deletes.
+        optional_columns: each a ``table.column`` that an installation may lack; see ``fitted``.
     """
 
     tables: tuple[Table, ...]
@@ -144,6 +145,7 @@ class Policy:
     payload_names: tuple[str, ...] = ()
     owner: str = "DEFAULT"
     log_module: str = "LOGS"
+    optional_columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         _assign(
@@ -152,6 +154,7 @@ class Policy:
             links=tuple(self.links),
             payload_names=_columns(self.payload_names),
             log_module=self.log_module.upper(),
+            optional_columns=_columns(self.optional_columns),
         )
         if len(set(self.names)) < len(self.names):
             raise PolicyError("a table is declared twice")
@@ -281,6 +284,46 @@ class Policy:
                 reached.add(name)
         return installed.only(reached)
 
+    def absent_columns(self, tables: Mapping[str, DataFrame]) -> list[str]:
+        """The optional columns that these tables lack."""
+        places = (column.rpartition(".") for column in self.optional_columns)
+        return [
+            f"{name}.{column}"
+            for name, _, column in places
+            if name in self.names and name in tables
+            if column.lower() not in map(str.lower, tables[name].columns)
+        ]
+
+    def fitted(self, tables: Mapping[str, DataFrame]) -> Policy:
+        """The policy without the links, keys and payloads that name ``absent_columns``."""
+        absent = set(self.absent_columns(tables))
+
+        def exist(name: str, *columns: str) -> bool:
+            return absent.isdisjoint(f"{name}.{column}" for column in columns)
+
+        kept_tables = (
+            replace(
+                table,
+                unique_keys=[key for key in table.unique_keys if exist(table.name, *key)],
+                payloads=[column for column in table.payloads if exist(table.name, column)],
+            )
+            for table in self.tables
+        )
+        kept_links = (
+            link
+            for link in self.links
+            if exist(link.child, *link.child_columns) and exist(link.parent, *link.parent_columns)
+        )
+        return replace(self, tables=tuple(kept_tables), links=tuple(kept_links))
+
+    def with_payloads(self, found: Mapping[str, Iterable[str]]) -> Policy:
+        """A variant that declares further payload columns for some tables."""
+        tables = (
+            replace(table, payloads=dict.fromkeys([*table.payloads, *found.get(table.name, ())]))
+            for table in self.tables
+        )
+        return replace(self, tables=tuple(tables))
+
     def protecting_shared(self) -> Policy:
         """A variant that keeps a referenced row for as long as a retained row points at it."""
         links = (

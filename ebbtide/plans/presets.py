@@ -56,6 +56,14 @@ _TREE_LINKS = tuple(
 PAYMENTS_POLICY = Policy(
     owner="PAYAPP",
     payload_names=("detail", "content", "signature", "file_content", "breakdown_content"),
+    optional_columns=(
+        *(f"{child}.{parent}_id" for child, parent in _SIDE_KEYS),
+        "transmission_execution.transmission_execution_id",
+        "transmission_exception.transmission_exception_id",
+        "transmission_execution_audit.message",
+        "payment.payment_ref",
+        "directory_dispatching.directory_dispatching_id",
+    ),
     tables=(
         Table("bulk_payment", "PAYMENTS", date_column="value_date", unique_keys="bulk_payment_id"),
         *(

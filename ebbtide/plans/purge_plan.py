@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ebbtide.functions.values import logical_bytes
+from ebbtide.operators.batching import in_batches
 from ebbtide.operators.cascade import Cascade
-from ebbtide.operators.payloads import clear_payloads
+from ebbtide.operators.payloads import clear_payloads, uncleared
 from ebbtide.plans.policy import Link, Policy, PolicyError
 from ebbtide.plans.settings import Action, PurgeSettings
 
@@ -22,6 +22,9 @@ class UnitPlan:
         policy: the unit's part of the policy.
         tables: those of its tables that exist.
         cascade: the expired rows of those that can be purged.
+        is_batched: whether the marks of the cascade are batch numbers.
+        archives: whether deleted rows go into cold storage.
+        absent_columns: the optional columns that its tables lack.
     """
 
     name: str
@@ -29,6 +32,9 @@ class UnitPlan:
     policy: Policy
     tables: Mapping[str, DataFrame]
     cascade: Cascade
+    is_batched: bool = False
+    archives: bool = False
+    absent_columns: Sequence[str] = ()
 
     @property
     def missing(self) -> list[str]:
@@ -47,8 +53,8 @@ class UnitPlan:
 
     @property
     def gaps(self) -> str:
-        """A sentence on the tables that are missing or skipped; empty if there are none."""
-        groups = {"Missing": self.missing, "Skipped": self.skipped}
+        """A sentence on what is missing or skipped; empty if nothing is."""
+        groups = {"Missing": [*self.missing, *self.absent_columns], "Skipped": self.skipped}
         return " ".join(f"{kind}: {', '.join(names)}." for kind, names in groups.items() if names)
 
     @property
@@ -62,10 +68,8 @@ class UnitPlan:
 
     def affected(self, name: str) -> DataFrame:
         """The rows that the action alters. Clearing does not alter those cleared before."""
-        expired = self.cascade.split(name).expired
-        if self.action is Action.DELETE:
-            return expired
-        return expired.where(f"{logical_bytes(expired.schema[c] for c in self.payloads(name))} > 0")
+        split, is_deleted = self.cascade.split(name), self.action is Action.DELETE
+        return (split if is_deleted else uncleared(split, self.payloads(name))).expired
 
     def result(self, name: str) -> DataFrame:
         """What the action leaves of a table."""
@@ -91,10 +95,10 @@ class PurgePlan:
 def plan_purge(
     tables: Mapping[str, DataFrame], policy: Policy, settings: PurgeSettings, pin_keys: bool = False
 ) -> PurgePlan:
-    """Check settings and policy against the tables and plan the purge. No Spark job runs.
+    """Check settings and policy against the tables and plan the purge.
 
     ``tables`` may lack some of the policy's; see ``Policy.reachable``. For ``pin_keys``, see
-    ``Cascade``.
+    ``Cascade``. No Spark job runs, except to copy a table for ``in_batches``.
     """
     actions = settings.actions(policy)
     units = []
@@ -106,8 +110,14 @@ def plan_purge(
         if action is Action.KEEP:
             continue
         present = {table: tables[table] for table in unit.names if table in tables}
+        absent, unit = unit.absent_columns(present), unit.fitted(present)
         (unit if settings.require_all_tables else unit.only(present)).check(present)
         reachable = settings.adjust(unit.reachable(present))
-        cascade = Cascade.by_age(present, reachable, settings.cutoff, settings.batch_size, pin_keys)
-        units.append(UnitPlan(name, action, unit, present, cascade))
+        if size := settings.batch_size:
+            limits = size, settings.batches, action is Action.CLEAR
+            cascade = in_batches(present, reachable, settings.cutoff, *limits)
+        else:
+            cascade = Cascade.by_age(present, reachable, settings.cutoff, pin_keys)
+        manner = bool(size), settings.archive, absent
+        units.append(UnitPlan(name, action, unit, present, cascade, *manner))
     return PurgePlan(tables, tuple(units))

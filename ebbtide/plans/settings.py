@@ -29,6 +29,13 @@ class Mode(StrEnum):
     CLOB_N_LOGS = "CLOB_N_LOGS"  # Likewise, but delete expired logs, selected or not.
 
 
+class Measure(StrEnum):
+    """What the sizes in a snapshot count."""
+
+    FILE_BYTES = "FILE_BYTES"  # The files of each table, which costs no scan.
+    LOGICAL_BYTES = "LOGICAL_BYTES"  # The values of each payload column, and of the other columns.
+
+
 class Action(StrEnum):
     """What a run does to the expired rows of a table."""
 
@@ -51,6 +58,10 @@ def _whole_number(value: int | str, least: int) -> int:
     return int(value)
 
 
+def _limit(value: int | str | None) -> int | None:
+    return None if value is None or _word(value) == "ALL" else _whole_number(value, least=1)
+
+
 def _modules(value: str | Iterable[str]) -> tuple[str, ...]:
     words = map(_word, value.split(",") if isinstance(value, str) else value)
     modules = tuple(dict.fromkeys(filter(None, words)))
@@ -72,6 +83,9 @@ _READERS = {
     "mode": lambda value: Mode(_word(value)),
     "dry_run": _switch,
     "batch_size": lambda value: None if value is None else _whole_number(value, least=1),
+    "batches": _limit,
+    "archive": _switch,
+    "measure": lambda value: Measure(_word(value)),
     "protect_shared": _switch,
     "purge_childless": _switch,
     "require_all_tables": _switch,
@@ -87,7 +101,10 @@ class PurgeSettings:
         retention_days: rows dated before midnight, this many days before ``as_of``, expire.
         depth: the modules to purge, or ``ALL``.
         dry_run: count and log, but write no business table.
-        batch_size: take only this many expired rows of each root, the smallest keys first.
+        batch_size: work in batches of this many expired rows of each root, smallest keys first.
+        batches: how many of those batches the run takes, or ``ALL``.
+        archive: move deleted rows into cold storage, from which they can be restored.
+        measure: what the run's snapshots count.
         protect_shared: keep a referenced row while a retained row still points at it.
         purge_childless: also delete old roots that the policy keeps for having no child.
         require_all_tables: refuse to run, instead of skipping, if a selected table is missing.
@@ -99,6 +116,9 @@ class PurgeSettings:
     mode: Mode = Mode.FULL
     dry_run: bool = False
     batch_size: int | None = None
+    batches: int | None = 1
+    archive: bool = False
+    measure: Measure = Measure.FILE_BYTES
     protect_shared: bool = False
     purge_childless: bool = False
     require_all_tables: bool = False
@@ -112,8 +132,8 @@ class PurgeSettings:
                 raise SettingsError(f"bad {name} {value!r}: {error}") from error
         if self.retention_days >= self.as_of.toordinal():
             raise SettingsError(f"a retention of {self.retention_days} days starts before year 1")
-        if self.batch_size and self.mode is not Mode.FULL:
-            raise SettingsError("batches need mode FULL: cleared rows stay and would come again")
+        if self.archive and self.mode is not Mode.FULL:
+            raise SettingsError("archiving needs mode FULL: cleared payloads would not be kept")
 
     @classmethod
     def load(cls, path: str | None = None, **arguments: Any) -> PurgeSettings:
@@ -173,6 +193,8 @@ class PurgeSettings:
             "batch_size": self.batch_size,
             "dry_run": "Y" if self.dry_run else "N",
             "retention_days": self.retention_days,
+            "batches": self.batch_size and (self.batches or "ALL"),
+            "archive": "Y" if self.archive else None,
             "protect_shared": "Y" if self.protect_shared else None,
             "purge_childless": "Y" if self.purge_childless else None,
         }

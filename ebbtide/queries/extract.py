@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,5 +36,12 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(location.uri)
 
 
+class _Database(FolderTables):
+    """The tables of the payments database. Others in its folder can be read, but are not listed."""
+
+    def __iter__(self) -> Iterator[str]:
+        return (name for name in AUDITED_TABLES if name in self)
+
+
 def new_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse").uri, FolderTables(spark, data_dir))
+    return Warehouse(spark, scratch_folder(spark, "warehouse").uri, _Database(spark, data_dir))

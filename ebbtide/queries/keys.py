@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.jobs import quarantine
 from ebbtide.operators import dictionary, integrity
 from ebbtide.operators.cascade import Cascade
+from ebbtide.operators.frames import stack_tables
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
-from ebbtide.queries.extract import CUTOFF, read_table, read_tables
+from ebbtide.queries.extract import CUTOFF, new_warehouse, read_table, read_tables
+from ebbtide.sources.warehouse import quarantine_name
 
 _LINKED = CORE_POLICY.for_units("PAYMENTS", "AUDIT_LOGS", "BANK_STATEMENTS")
 
@@ -189,3 +194,58 @@ SELECT qualified_name, group_name, count(*) OVER whole AS group_tables,
        (sum(coalesce(size_bytes, 0)) OVER whole)::BIGINT AS group_bytes
 FROM members JOIN data_dictionary USING (qualified_name)
 WINDOW whole AS (PARTITION BY group_name)"""
+
+
+def find_payload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every large-object column of the dictionary, against a draft policy that declares two."""
+    declared = {
+        "file_dispatching": ["file_content"],
+        "directory_dispatching": ["breakdown_content"],
+    }
+    draft = replace(CORE_POLICY, payload_names=()).with_payloads(declared)
+    return dictionary.find_payload_columns(read_table(spark, data_dir, "data_dictionary"), draft)
+
+
+FIND_PAYLOAD_COLUMNS_SQL = f"""
+WITH {sql.TABLES_CTE},
+covered AS (SELECT upper(if(unit = 'TECH_LOGS', 'op.', 'payapp.') || table_name) FROM tables)
+SELECT qualified_name, column_position::INT AS column_position, entry.column_name, entry.data_type,
+       CASE WHEN qualified_name || ' ' || entry.column_name IN (
+                'PAYAPP.FILE_DISPATCHING FILE_CONTENT',
+                'PAYAPP.DIRECTORY_DISPATCHING BREAKDOWN_CONTENT') THEN 'DECLARED'
+            WHEN qualified_name IN (FROM covered) THEN 'MISSED' ELSE 'UNCOVERED' END AS finding
+FROM (SELECT qualified_name, unnest(column_list) AS entry,
+             generate_subscripts(column_list, 1) AS column_position FROM data_dictionary)
+WHERE entry.data_type IN ('CLOB', 'NCLOB', 'BLOB')"""
+
+
+_ID_COLUMNS = "bulk_payment_id", "payment_id", "file_dispatching_id", "directory_dispatching_id"
+
+
+def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the rows whose parent is missing, with their dependents, and list their ids."""
+    warehouse, listed = new_warehouse(spark, data_dir), {}
+    for name, _ in quarantine.quarantine_orphans(warehouse, CORE_POLICY).collect():
+        rows = warehouse.tables[quarantine_name(name)]
+        ids = (each if each in rows.columns else f"BIGINT(NULL) AS {each}" for each in _ID_COLUMNS)
+        listed[name] = rows.selectExpr(*ids, f"{quarantine.REASON_COLUMN} AS reason")
+    return stack_tables(listed)
+
+
+def _names_none(column: str, parent: str) -> str:
+    return f"({column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent}))"
+
+
+QUARANTINE_ORPHANS_SQL = f"""
+WITH lost AS (FROM payment WHERE {_names_none("bulk_payment_id", "bulk_payment")})
+SELECT 'payment_audit' AS table_name, bulk_payment_id, payment_id,
+       NULL::BIGINT AS file_dispatching_id, NULL::BIGINT AS directory_dispatching_id,
+       CASE WHEN {_names_none("bulk_payment_id", "bulk_payment")}
+                 OR {_names_none("payment_id", "payment")} THEN 'MISSING_PARENT'
+            WHEN payment_id IN (SELECT payment_id FROM lost) THEN 'PARENT_QUARANTINED' END AS reason
+FROM payment_audit WHERE reason IS NOT NULL
+UNION ALL SELECT 'payment', bulk_payment_id, payment_id, NULL, NULL, 'MISSING_PARENT' FROM lost
+UNION ALL
+SELECT 'directory_dispatching', NULL, NULL, file_dispatching_id, directory_dispatching_id,
+       'MISSING_PARENT'
+FROM directory_dispatching WHERE {_names_none("file_dispatching_id", "file_dispatching")}"""

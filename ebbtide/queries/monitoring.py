@@ -47,7 +47,7 @@ FROM purge_log WHERE log_timestamp >= TIMESTAMP '2024-01-01'"""
 
 def stream_live_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress board: rows so far, errors, last batch and last activity per run and module."""
-    return _catch_up(spark, data_dir, monitors.ProgressBoard).drop("rows_in_totals")
+    return _catch_up(spark, data_dir, monitors.ProgressBoard).drop("rows_in_totals", "rows_staged")
 
 
 STREAM_LIVE_PROGRESS_SQL = f"""

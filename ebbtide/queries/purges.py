@@ -16,11 +16,12 @@ from ebbtide.operators.expiry import expire_by_age
 from ebbtide.operators.frames import stack, stack_tables, with_facts
 from ebbtide.operators.preview import preview
 from ebbtide.operators.sizing import component_sizes, table_sizes
+from ebbtide.operators.skew import running_total
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.plans.settings import PurgeSettings
 from ebbtide.queries import sql_fragments as sql
-from ebbtide.queries.extract import AS_OF, CUTOFF, SETTINGS, new_warehouse
+from ebbtide.queries.extract import AS_OF, AUDITED_TABLES, CUTOFF, SETTINGS, new_warehouse
 
 
 def _purge(
@@ -228,6 +229,102 @@ SELECT table_name, rows_deleted, total_rows - rows_deleted AS rows_after,
 FROM deleted JOIN expiry USING (table_name)"""
 
 
+def purge_all_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off every unit's backlog in batches of 1,000: one in a first run, the rest in a second.
+
+    Per run, table and batch, as logged: the rows that it deleted, and the rows left after it.
+    """
+    warehouse, runs = new_warehouse(spark, data_dir), []
+    for number, batches in enumerate((1, "ALL"), 1):
+        settings = replace(SETTINGS, batch_size=1000, batches=batches)
+        result = run_purge(warehouse, CORE_POLICY, settings).require_success()
+        runs += [(result.run_id, one.table_name, number, one.rows_before) for one in result.reports]
+    logged = (
+        warehouse.log.read()
+        .where("operation = 'DELETE' AND batch_number IS NOT NULL")
+        .withColumn("table_name", F.substring_index("table_name", ".", -1))
+        .selectExpr("run_id", "table_name", "batch_number", "rows_affected AS rows_deleted")
+    )
+    of_table = ["run_id", "table_name"]
+    summed = running_total(logged, "so_far", F.col("rows_deleted"), ["batch_number"], of_table)
+    schema = "run_id string, table_name string, run_number int, rows_before long"
+    return with_facts(summed, runs, schema).select(
+        "run_number",
+        "table_name",
+        "batch_number",
+        "rows_deleted",
+        *named(rows_left="rows_before - so_far"),
+    )
+
+
+def _numbered(table: str, order: str) -> str:
+    return f"""{table}_batches AS (
+        SELECT *, (row_number() OVER (ORDER BY {order}) + 999) // 1000 AS batch
+        FROM judged_{table} WHERE expired)"""
+
+
+def _batch_of(choose: str, table: str, column: str) -> str:
+    return f"(SELECT {choose}(batch) FROM {table}_batches b WHERE b.{column} = t.{column})"
+
+
+PURGE_ALL_IN_BATCHES_SQL = f"""
+WITH {sql.EXPIRY_CTES},
+{_numbered("bulk_payment", "bulk_payment_id")}, {_numbered("audit_trail", "audit_id")},
+{_numbered("file_integration", "integration_date")}, {_numbered("spec_trt_log", "dtlog")},
+{_numbered("directory_dispatching", "file_dispatching_id")},
+payment_batches AS (
+    SELECT *, {_batch_of("min", "bulk_payment", "bulk_payment_id")} AS batch FROM payment t),
+payment_audit_batches AS (
+    SELECT least({_batch_of("min", "bulk_payment", "bulk_payment_id")},
+                 {_batch_of("min", "payment", "payment_id")}) AS batch FROM payment_audit t),
+audit_archive_batches AS (
+    SELECT {_batch_of("min", "audit_trail", "audit_archive_id")} AS batch FROM audit_archive t),
+file_dispatching_batches AS (
+    SELECT {_batch_of("max", "directory_dispatching", "file_dispatching_id")} AS batch
+    FROM file_dispatching t),
+counted AS (
+    SELECT table_name, batch, count(*) AS rows_deleted
+    FROM ({sql.union_all(f"SELECT '{t}' table_name, batch FROM {t}_batches" for t in sql.PLACES)})
+    WHERE batch IS NOT NULL GROUP BY ALL)
+SELECT if(batch = 1, 1, 2) AS run_number, table_name, greatest(batch - 1, 1) AS batch_number,
+       rows_deleted,
+       (total_rows - sum(rows_deleted) OVER (PARTITION BY table_name ORDER BY batch))::BIGINT
+           AS rows_left
+FROM counted JOIN expiry USING (table_name)"""
+
+
+def purge_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the payments, and show from the run's snapshots what that freed in each component."""
+    result = _purge(spark, data_dir, depth="PAYMENTS", measure="LOGICAL_BYTES")
+    return result.space_by_component().drop("run_id")
+
+
+def _component(table: str, component: str, size: str) -> str:
+    is_purged = sql.PLACES.get(table, [None])[0] == "PAYMENTS"
+    return f"""SELECT '{table}', '{component}', {is_purged}, {sql.total(size)},
+                      {sql.total(size, "NOT expired" if is_purged else "true")}
+               FROM {"judged_" * is_purged}{table}"""
+
+
+_COMPONENTS = sql.union_all(
+    [_component(table, "ROW_DATA", sql.row_data_bytes(table)) for table in AUDITED_TABLES]
+    + [_component(table, column, sql.length_of(column)) for table, column in sql.PAYLOADS]
+)
+
+PURGE_SPACE_REPORT_SQL = f"""
+WITH {sql.EXPIRY_CTES},
+parts(table_name, component, purged, before_bytes, after_bytes) AS ({_COMPONENTS}),
+lines AS (
+    SELECT * EXCLUDE (purged) FROM parts
+    UNION ALL SELECT 'ALL', 'TOTAL', {sql.total("before_bytes")}, {sql.total("after_bytes")}
+              FROM parts
+    UNION ALL SELECT 'COVERED', 'TOTAL', {sql.total("before_bytes")}, {sql.total("after_bytes")}
+              FROM parts WHERE purged)
+SELECT *, coalesce({sql.rounded("100 * (before_bytes - after_bytes)", "before_bytes", 1)}, 0)
+              AS freed_pct
+FROM lines"""
+
+
 def scheduled_purges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three monthly purges in one warehouse, each starting from what the last one published."""
     warehouse = new_warehouse(spark, data_dir)

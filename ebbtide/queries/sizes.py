@@ -11,6 +11,7 @@ from ebbtide.functions.expressions import named
 from ebbtide.jobs.maintenance import retake_after_snapshot
 from ebbtide.operators import sizing, snapshots
 from ebbtide.plans.presets import CORE_POLICY
+from ebbtide.plans.settings import Measure
 from ebbtide.queries import sql_fragments as sql
 from ebbtide.queries.extract import (
     AS_OF,
@@ -125,7 +126,8 @@ def capture_space_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every table by component, store that as a new run's snapshot, and read it back."""
     warehouse = new_warehouse(spark, data_dir)
     sizes = sizing.component_sizes(warehouse.read(CORE_POLICY.names), CORE_POLICY)
-    warehouse.snapshots.record(new_run_id(), CORE_POLICY, Capture(BEFORE, sizes))
+    capture = Capture(BEFORE, sizes, measure=Measure.LOGICAL_BYTES)
+    warehouse.snapshots.record(new_run_id(), CORE_POLICY, capture)
     return warehouse.snapshots.read().selectExpr(
         "parent_table AS table_name",
         "substring_index(segment_name, '.', -1) AS component",
@@ -155,7 +157,8 @@ def refresh_after_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retake the AFTER snapshot of the latest finished purge, and total the history by capture."""
     warehouse = new_warehouse(spark, data_dir)
     warehouse.snapshots.migrate(warehouse.source["space_snapshot"], CORE_POLICY)
-    refresh = retake_after_snapshot(warehouse, CORE_POLICY, read_log(spark, data_dir), logical=True)
+    log = read_log(spark, data_dir)
+    refresh = retake_after_snapshot(warehouse, CORE_POLICY, log, Measure.LOGICAL_BYTES)
     is_target = F.col("run_id").eqNullSafe(refresh and refresh.run_id)
     return (
         warehouse.snapshots.read()

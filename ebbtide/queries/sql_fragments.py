@@ -94,10 +94,14 @@ def _cells(columns: str) -> str:
     return " + ".join(["0", *(f"({each} IS NOT NULL)::INT" for each in columns.split())])
 
 
-def row_bytes(table: str) -> str:
-    fixed, texts, payloads = _COLUMNS[table]
+def row_data_bytes(table: str) -> str:
+    fixed, texts, _ = _COLUMNS[table]
     eights = " + ".join(f"if({column} IS NULL, 0, 8)" for column in fixed.split())
-    return f"({eights} + {_lengths(f'{texts} {payloads}')})"
+    return f"({eights} + {_lengths(texts)})"
+
+
+def row_bytes(table: str) -> str:
+    return f"({row_data_bytes(table)} + {_lengths(_COLUMNS[table][2])})"
 
 
 def total(expression: str, where: str = "true") -> str:

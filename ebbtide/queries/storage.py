@@ -1,20 +1,23 @@
-"""Compacting, laying out and erasing stored tables."""
+"""Compacting, laying out, archiving and erasing stored tables."""
 
 from __future__ import annotations
 
-from dataclasses import astuple, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.functions.expressions import named, text, total
+from ebbtide.concurrency import run_each
+from ebbtide.functions.expressions import named, text
 from ebbtide.functions.numbers import percent
 from ebbtide.functions.times import month_start, week_start
+from ebbtide.jobs.erasure import erase_superseded
 from ebbtide.jobs.layout import cluster_for_purge, purge_column
 from ebbtide.jobs.maintenance import run_maintenance
 from ebbtide.jobs.purge import run_purge
 from ebbtide.jobs.reclaim import reclaim
+from ebbtide.jobs.restore import restore_rows
 from ebbtide.operators.file_map import file_layout, folder_layout, layout_summary
-from ebbtide.operators.frames import local_frame, stack_tables, with_facts
+from ebbtide.operators.frames import stack_tables, sum_by_table, with_facts
 from ebbtide.operators.sizing import table_sizes
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
@@ -22,6 +25,7 @@ from ebbtide.queries.extract import AUDITED_TABLES, CUTOFF, SETTINGS, new_wareho
 from ebbtide.sources.footprint import data_files
 from ebbtide.sources.layout import NULL_PART, PartsBy
 from ebbtide.sources.store import part_name
+from ebbtide.sources.warehouse import cold_name
 
 
 def reclaim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,41 +73,60 @@ FROM expiry GROUP BY ROLLUP (expiry.table_name)"""
 
 
 def remove_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge and compact, then erase the versions that the same window wrote and has replaced.
+    """Copy the tables into a store, purge them twice, and erase all that the purges replaced.
 
-    Per table: the rows that can still be read, what was erased, and the folders left unused.
+    The first purge keeps 90 days of everything, and the second 30 days of all but the bank
+    statements. Per table: its rows now, the rows in all its remaining files, and what was erased.
     """
     warehouse = new_warehouse(spark, data_dir)
-    result = run_maintenance(warehouse, CORE_POLICY, SETTINGS, erase=True)
-    result.purge.require_success()
-    folders = local_frame(
-        spark,
-        [
-            *((*astuple(folder), True) for folder in result.erased),
-            *((*astuple(folder), False) for folder in warehouse.leftovers()),
-        ],
-        "table_name string, folder string, size_bytes long, erased boolean",
-    )
+    run_each(spark, warehouse.adopt, CORE_POLICY.names)
+    first = run_purge(warehouse, CORE_POLICY, replace(SETTINGS, retention_days=90))
+    first.require_success()
+    run_purge(warehouse, CORE_POLICY, replace(SETTINGS, depth="PAYMENTS,LOGS")).require_success()
     return (
-        table_sizes(warehouse.read(CORE_POLICY.names), CORE_POLICY)
-        .select("table_name", "row_count")
-        .join(folders, "table_name", "left")
-        .groupBy("table_name", "row_count")
-        .agg(
-            *named(
-                folders_erased="count_if(erased)",
-                file_bytes_erased=total("size_bytes", where="erased"),
-                folders_left_over="count_if(NOT erased)",
-            )
+        erase_superseded(warehouse, CORE_POLICY.names)
+        .join(first.tables(), "table_name")
+        .selectExpr(
+            "table_name",
+            "row_count",
+            "stored_rows",
+            "rows_before - stored_rows AS rows_erased",
+            "file_bytes_erased",
         )
     )
 
 
+_BOTH_CUTOFFS = "SELECT unnest([TIMESTAMP '2025-04-02', TIMESTAMP '2025-06-01']) AS cutoff"
+
 ERASED_VERSIONS_SQL = f"""
-WITH {sql.EXPIRY_CTES}
-SELECT table_name, retained_rows AS row_count, 1::BIGINT AS folders_erased,
-       0::BIGINT AS folders_left_over
-FROM expiry"""
+WITH {sql.expiry_ctes(_BOTH_CUTOFFS)}
+SELECT table_name, retained_rows AS row_count, retained_rows AS stored_rows,
+       expired_rows AS rows_erased
+FROM expiry WHERE (module = 'BANK_STATEMENTS') = (month(cutoff) = 4)"""
+
+
+def archive_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge into cold storage at 30 days, then bring back what 90 days would have kept."""
+    warehouse, names = new_warehouse(spark, data_dir), CORE_POLICY.names
+    purged = run_purge(warehouse, CORE_POLICY, replace(SETTINGS, archive=True)).require_success()
+    restored = restore_rows(warehouse, CORE_POLICY, replace(SETTINGS, retention_days=90))
+    stored = warehouse.read([*names, *map(cold_name, names)])
+
+    def by_place(name: str) -> DataFrame:
+        live = stored[name].selectExpr("1L AS live_rows", "0L AS cold_rows")
+        return live.union(stored[cold_name(name)].selectExpr("0L", "1L"))
+
+    archived = purged.tables().selectExpr("table_name", "rows_deleted AS rows_archived")
+    found = sum_by_table({name: by_place(name) for name in names})
+    return archived.join(restored, "table_name").join(found, "table_name")
+
+
+ARCHIVE_AND_RESTORE_SQL = f"""
+WITH {sql.expiry_ctes(_BOTH_CUTOFFS)}
+SELECT table_name, short.expired_rows AS rows_archived,
+       short.expired_rows - long.expired_rows AS rows_restored,
+       long.retained_rows AS live_rows, long.expired_rows AS cold_rows
+FROM expiry short JOIN expiry long USING (table_name) WHERE long.cutoff < short.cutoff"""
 
 
 def layout_for_purge(spark: SparkSession, data_dir: str) -> DataFrame:

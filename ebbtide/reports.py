@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from ebbtide.jobs.purge import reconcile_runs
 from ebbtide.operators import (
     dictionary,
     file_map,
@@ -23,6 +24,7 @@ from ebbtide.operators import (
     statistics,
     throughput,
 )
+from ebbtide.operators.batching import in_batches
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.frames import local_frame
 from ebbtide.plans.policy import Policy, PolicyError
@@ -50,12 +52,12 @@ class ReportInputs:
     @property
     def installed(self) -> Policy:
         """The policy for the selected tables that exist."""
-        return self.declared.only(self.tables)
+        return self.declared.only(self.tables).fitted(self.tables)
 
     @property
     def policy(self) -> Policy:
         """The policy that a purge under these settings would apply."""
-        return self.settings.adjust(self.declared.reachable(self.tables))
+        return self.settings.adjust(self.declared.fitted(self.tables).reachable(self.tables))
 
     @property
     def as_of(self) -> date:
@@ -67,7 +69,9 @@ class ReportInputs:
 
     @property
     def cascade(self) -> Cascade:
-        return Cascade.by_age(self.tables, self.policy, self.cutoff, self.settings.batch_size)
+        if size := self.settings.batch_size:
+            return in_batches(self.tables, self.policy, self.cutoff, size, self.settings.batches)
+        return Cascade.by_age(self.tables, self.policy, self.cutoff)
 
     @cached_property
     def all_tables(self) -> dict[str, DataFrame]:
@@ -118,9 +122,11 @@ def _stranded_rows(inputs: ReportInputs) -> DataFrame:
     return integrity.stranded_rows(inputs.all_tables, inputs.policy, links, inputs.cutoff)
 
 
-def _logged_counts(inputs: ReportInputs) -> DataFrame:
+def _imported_counts(inputs: ReportInputs) -> DataFrame:
+    """Runs of another system have no records, so their logs can only be held against themselves."""
+    own = reconcile_runs(inputs.warehouse).select("run_id")
     totals = {root.unit: inputs.declared.qualified(root.name) for root in inputs.declared.roots}
-    return run_reports.check_logged_counts(inputs.log, totals)
+    return run_reports.check_logged_counts(inputs.log, totals).join(own, "run_id", "left_anti")
 
 
 REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
@@ -170,6 +176,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
         dictionary.fk_coverage(i.dictionary, i.declared)
     ),
     "stranded-rows": _stranded_rows,
+    "payload-columns": lambda i: dictionary.find_payload_columns(i.dictionary, i.declared),
     "fk-cycles": lambda i: dictionary.fk_cycles(i.dictionary),
     "fk-groups": lambda i: dictionary.fk_table_groups(i.dictionary),
     "delete-order": lambda i: dictionary.delete_order(i.dictionary),
@@ -181,7 +188,8 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "latest-runs": lambda i: run_reports.latest_runs(i.log),
     "run-states": lambda i: views.run_states(i.log),
     "errors": lambda i: run_reports.error_events(i.log).orderBy("recency"),
-    "logged-counts": _logged_counts,
+    "logged-counts": lambda i: run_reports.of_run(reconcile_runs(i.warehouse), i.run_id),
+    "imported-counts": _imported_counts,
     "unit-durations": lambda i: run_reports.module_durations(i.log, i.declared.units),
     "phase-durations": lambda i: run_timeline.phase_durations(i.log),
     "reclaim-metrics": lambda i: run_reports.extract_space_metrics(i.log),
@@ -191,6 +199,9 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "space-comparison": lambda i: snapshots.compare_snapshots(
         i.history, i.declared.only(i.settings.selected(i.declared))
     ),
+    "space-by-component": lambda i: snapshots.compare_components(
+        i.history, i.settings.selected(i.declared)
+    ),
     "largest-segments": lambda i: snapshots.largest_segments(i.history),
     "storage-summary": lambda i: snapshots.storage_summary(i.history, i.declared),
     "growth": lambda i: snapshots.forecast_growth(i.history, i.as_of, i.as_of + timedelta(180)),

@@ -26,11 +26,14 @@ class Footprint(NamedTuple):
     file_bytes: int
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Count several tables in one job."""
+    ones = {name: rows.selectExpr("1L AS n") for name, rows in tables.items()}
+    return dict(sum_by_table(ones).collect()) if tables else {}
+
+
 def footprints(tables: Mapping[str, DataFrame]) -> dict[str, Footprint]:
-    if not tables:
-        return {}
-    counted = sum_by_table({name: rows.selectExpr("1L AS n") for name, rows in tables.items()})
-    counts = dict(counted.collect())
+    counts = row_counts(tables)
     return {name: Footprint(counts[name], *data_files(rows)) for name, rows in tables.items()}
 
 

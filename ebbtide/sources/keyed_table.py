@@ -1,61 +1,128 @@
-"""A stored table that takes upserts."""
+"""A stored table that takes upserts, at a cost that follows the change and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.expressions import quoted
 from ebbtide.operators.expiry import cascade_child
 from ebbtide.sources.layout import Layout, PartsBy
-from ebbtide.sources.store import TableStore, Version
+from ebbtide.sources.store import PART_COLUMN, TableStore, Version
+
+# Up to so many values are looked up by a filter that reaches the files.
+MAX_LISTED_VALUES = 200
+MAX_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows in hash buckets of the first key column. An upsert rewrites only the buckets it hits.
+    """A few *recent* rows laid over many *settled* ones. A key's rows are replaced together.
+
+    An upsert rewrites only the recent rows. Once ``recent_rows`` have been written, they are
+    settled into hash buckets of the first key column, of which only those that they hit are
+    rewritten. The buckets are doubled whenever they hold more than ``bucket_rows`` on average.
 
-    A key may own several rows, which are replaced together. The number of buckets is fixed by the
-    first write, and by default equals the cluster's parallelism.
+    Rows for which ``stays_recent`` holds are never settled, so they can be found without a scan. It
+    must hold for all rows of a key or for none.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
-    buckets: int | None = None
+    stays_recent: str | None = None
+    recent_rows: int = 2_000
+    bucket_rows: int = 10_000
 
     def current(self) -> Version:
-        version = self.store.current(self.name)
-        if version.layout:
-            return version
-        buckets = self.buckets or self.store.spark.sparkContext.defaultParallelism
-        return replace(version, layout=Layout(PartsBy.HASH, self.key[0], buckets))
+        return self.store.current(self.name)
 
     def exists(self) -> bool:
         return self.name in self.store
 
     def read(self) -> DataFrame:
-        return self.store[self.name]
+        base = self.current()
+        if not base.number:
+            raise KeyError(self.name)
+        return self._merged(base, self._settled(base), self._recent(base))
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, read from their buckets alone."""
+    def recent(self) -> DataFrame:
+        """The recent rows, which include all for which ``stays_recent`` holds."""
         base = self.current()
-        candidates = self.store.read(base, base.layout.parts_of(rows))
-        return cascade_child(candidates, rows, self.key).expired
+        return self._merged(base, self._recent(base))
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows that share a key with ``rows``, or its first columns ``on``."""
+        base, settled, first = self.current(), None, quoted(self.key[0])
+        if base.layout:
+            wanted = rows.selectExpr(first, base.layout.part).distinct()
+            listed = dict(wanted.take(MAX_LISTED_VALUES + 1))
+            if len(listed) > MAX_LISTED_VALUES:
+                settled = self._settled(base, base.layout.parts_of(rows))
+            elif settled := self._settled(base, set(listed.values())):
+                settled = settled.where(F.col(first).isin(list(listed)))
+        candidates = self._merged(base, settled, self._recent(base))
+        return cascade_child(candidates, rows, on or self.key).expired
+
+    def upsert(self, rows: DataFrame, row_count: int | None = None, **notes: Any) -> None:
         """Replace the stored rows of every key in ``rows``, atomically with the ``notes``.
 
-        ``rows`` are read more than once, so pin them if they are costly.
+        ``rows`` are read more than once, so pin them if they are costly. Giving their ``row_count``
+        saves one reading.
         """
-        base = self.current()
-        touched = base.layout.parts_of(rows) if base.folders else set()
-        if base.folders_of(touched):
-            others = cascade_child(self.store.read(base, touched), rows, self.key).retained
-            rows = others.unionByName(rows)
-        bucketed = rows.withColumn("_bucket", F.expr(base.layout.part)).hint("rebalance", "_bucket")
-        staged = self.store.stage(base, bucketed.drop("_bucket"))
-        self.store.publish(staged.including(base.folders_outside(touched)).noting(**notes))
+        base = self.current().noting(**notes)
+        unsettled = base.notes.get("unsettled_rows", 0) + (row_count or rows.count())
+        recent = self._merged(base, self._recent(base), rows)
+        if unsettled <= self.recent_rows:
+            staged = self._with_recent(base, recent).noting(unsettled_rows=unsettled)
+        elif self.stays_recent:
+            settled = self._settle(base, recent.where(f"({self.stays_recent}) IS NOT TRUE"))
+            settled = replace(settled, number=base.number)
+            staged = self._with_recent(settled, recent.where(self.stays_recent))
+        else:
+            staged = self._settle(base, recent)
+        self.store.publish(staged)
+
+    def _recent(self, version: Version) -> DataFrame | None:
+        folders = tuple(folder for folder in version.folders if PART_COLUMN not in folder)
+        return self.store.read(replace(version, folders=folders)) if folders else None
+
+    def _settled(self, version: Version, parts: Collection[str] | None = None) -> DataFrame | None:
+        folders = tuple(_buckets(version) if parts is None else version.folders_of(parts))
+        return self.store.read(replace(version, folders=folders)) if folders else None
+
+    def _merged(self, version: Version, *layers: DataFrame | None) -> DataFrame:
+        """The rows of each key from the last of the layers that has any."""
+        rows, *newer = [*filter(None, layers)] or [self.store.read(replace(version, folders=()))]
+        for layer in newer:
+            others = cascade_child(rows, layer, self.key).retained
+            rows = others.unionByName(layer, allowMissingColumns=True)
+        return rows
+
+    def _with_recent(self, base: Version, rows: DataFrame) -> Version:
+        staged = self.store.stage(replace(base, layout=None), rows.hint("rebalance"))
+        return replace(staged, layout=base.layout).including(_buckets(base))
+
+    def _settle(self, base: Version, rows: DataFrame) -> Version:
+        layout, settled, kept = base.layout, self._settled(base), []
+        size = rows.count() + (settled.count() if settled else 0)
+        needed = min(max(math.ceil(size / self.bucket_rows), 1), MAX_BUCKETS)
+        if layout and needed <= layout.size:
+            touched = layout.parts_of(rows)
+            settled = self._settled(base, touched)
+            kept = sorted(set(_buckets(base)) - set(base.folders_of(touched)))
+        else:
+            layout = Layout(PartsBy.HASH, self.key[0], 2 ** (needed - 1).bit_length())
+        merged = self._merged(base, settled, rows).withColumn("_bucket", F.expr(layout.part))
+        bucketed = merged.hint("rebalance", "_bucket").drop("_bucket")
+        staged = self.store.stage(replace(base, layout=layout), bucketed)
+        return staged.including(kept).noting(unsettled_rows=0)
+
+
+def _buckets(version: Version) -> list[str]:
+    return [folder for folder in version.folders if PART_COLUMN in folder]

@@ -18,6 +18,7 @@ class PartsBy(StrEnum):
     MONTH = "month"
     WEEK = "week"
     RANGE = "range"  # Runs of ``size`` consecutive whole numbers.
+    BOUNDS = "bounds"  # The whole numbers from each of the ascending ``bounds`` up to the next.
     HASH = "hash"  # ``size`` hash buckets.
 
 
@@ -26,6 +27,18 @@ class Layout:
     by: PartsBy
     column: str
     size: int = 0
+    bounds: tuple[int, ...] = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "bounds", tuple(self.bounds))
+
+    def _bounds_reached(self, column: str) -> str:
+        """A binary search, whose SQL has the same few nodes however many bounds there are."""
+        bounds = f"CAST(split({text(','.join(map(str, self.bounds)))}, ',') AS ARRAY<BIGINT>)"
+        strides = [str(2**power) for power in range(len(self.bounds).bit_length(), -1, -1)]
+        advance = f"IF(try_element_at({bounds}, _at + _by) <= {column}, _at + _by, _at)"
+        start = f"IF({column} IS NULL, NULL, 0)"
+        return f"aggregate(array({', '.join(strides)}), {start}, (_at, _by) -> {advance})"
 
     @property
     def part(self) -> str:
@@ -35,6 +48,7 @@ class Layout:
             PartsBy.MONTH: month_label(column),
             PartsBy.WEEK: week_start(column),
             PartsBy.RANGE: f"{column} DIV {self.size}",
+            PartsBy.BOUNDS: self._bounds_reached(column),
             PartsBy.HASH: f"pmod(xxhash64({column}), {self.size})",
         }[self.by]
         return f"coalesce(CAST({value} AS STRING), {text(NULL_PART)})"

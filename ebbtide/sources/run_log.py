@@ -15,6 +15,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -90,6 +91,16 @@ class RunLog:
         logger.log(level, "refused %d of %d delivered events", refused, delivered)
         return Delivery(True, accepted, refused)
 
+    def write_many(self, events: DataFrame) -> bool:
+        """Add new events that a job holds in a DataFrame, and say whether that worked."""
+        try:
+            typed = events.selectExpr(*map(_stored_form, LOG_SCHEMA))
+            typed.write.mode("append").parquet(self.folder.uri)
+        except Exception:
+            logger.warning("could not write to the run log %s", self.folder, exc_info=True)
+            return False
+        return True
+
     def write(self, events: list[dict[str, Any]]) -> bool:
         """Add the few events that a job has just raised, and say whether that worked.
 
@@ -157,6 +168,28 @@ class Journal:
             self._last_micros = max(self._last_micros + 1, time.time_ns() // 1000)
             self._pending.append({"log_id": self._last_micros * 1000 + self._writer, **event})
 
+    def add_batches(
+        self, module: str, operation: str, counts: DataFrame, tables: list[str]
+    ) -> None:
+        """Log at once an event for each ``table_name``, ``batch_number`` and ``rows_affected``.
+
+        There may be very many, so executors write them, under ids that are set aside here. Within a
+        batch, events follow the order of ``tables``.
+        """
+        (batches,) = counts.selectExpr("coalesce(max(batch_number), 0)").first()
+        with self._lock:
+            before = max(self._last_micros, time.time_ns() // 1000)
+            self._last_micros = before + batches * len(tables)
+        table = F.array_position(F.lit(tables), F.col("table_name"))
+        place = before + (F.col("batch_number") - 1) * len(tables) + table
+        common = {"run_id": self.run_id, "module": module, "operation": operation}
+        common |= {"status": "SUCCESS", "log_timestamp": datetime.now().isoformat()}
+        unset = {name: F.lit(common.get(name)) for name in LOG_SCHEMA.names}
+        added = {name: value for name, value in unset.items() if name not in counts.columns}
+        if batches:
+            added["log_id"] = place * 1000 + self._writer
+            self._log.write_many(counts.withColumns(added))
+
     def add_error(self, module: str, operation: str, error: BaseException, **values: Any) -> None:
         details = {"error_code": type(error).__name__, "error_message": str(error)}
         self.add(module, operation, "ERROR", elapsed_seconds=self.elapsed, **details, **values)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from ebbtide.operators.frames import local_frame
 from ebbtide.operators.sizing import ROW_DATA
 from ebbtide.operators.snapshots import classify_segments
 from ebbtide.plans.policy import Policy
+from ebbtide.plans.settings import Measure, SettingsError
 from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.store import TableStore
 
@@ -24,7 +26,7 @@ BEFORE, AFTER = "BEFORE", "AFTER"
 _MEASURED_COLUMNS = (
     "snapshot_id long, run_id string, snapshot_phase string, snapshot_timestamp timestamp_ntz, "
     "owner string, segment_name string, segment_type string, parent_table string, "
-    "size_bytes long, module string"
+    "size_bytes long, module string, size_measure string"
 )
 
 
@@ -39,6 +41,7 @@ class Capture:
     phase: str
     sizes: DataFrame | Mapping[str, int]
     taken_at: datetime = field(default_factory=datetime.now)
+    measure: Measure = Measure.FILE_BYTES
 
     def __post_init__(self) -> None:
         if self.phase not in (BEFORE, AFTER):
@@ -55,6 +58,13 @@ class Capture:
         ]
 
 
+class Scope(NamedTuple):
+    """The tables of a stored capture, and its measure unless it came from an older history."""
+
+    tables: list[str]
+    measure: Measure | None
+
+
 class SnapshotHistory:
     """One capture per run and phase; taking a phase again replaces it."""
 
@@ -63,17 +73,29 @@ class SnapshotHistory:
         self._table = KeyedTable(store, "space_snapshot", ("run_id", "snapshot_phase"))
 
     def read(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else self._frame([])
+        return _with_measure(self._table.read()) if self._table.exists() else self._frame([])
 
     def has(self, run_id: str, phase: str) -> bool:
+        return self.scope(run_id, phase) is not None
+
+    def scope(self, run_id: str, phase: str) -> Scope | None:
+        """What a run's capture of one phase covers, if it has one."""
         if not self._table.exists():
-            return False
+            return None
         wanted = local_frame(self._spark, [(run_id, phase)], "run_id string, snapshot_phase string")
-        return not self._table.matching(wanted).isEmpty()
+        stored = _with_measure(self._table.matching(wanted))
+        rows, tables, measure = stored.selectExpr(
+            "count(*)", "collect_set(parent_table)", "max(size_measure)"
+        ).first()
+        return Scope(sorted(tables), measure and Measure(measure)) if rows else None
 
     def record(self, run_id: str, policy: Policy, *captures: Capture) -> bool:
-        """Store captures of a run and say whether that worked. A failure only warns."""
+        """Store captures of a run and say whether that worked. A failure to write only warns.
+
+        Captures that could not be compared with the run's other phase are refused.
+        """
         try:
+            self._require_one_measure(run_id, captures)
             last_id = self._table.current().notes.get("last_snapshot_id", 0)
             rows = []
             for capture in captures:
@@ -81,8 +103,11 @@ class SnapshotHistory:
                 for name, kind, table, size in capture.segments():
                     last_id += 1
                     owner, module = policy.owner_of(table), policy.module_of(table)
-                    rows.append((last_id, *taken, owner, name, kind, table, size, module))
-            self._table.upsert(self._frame(rows), last_snapshot_id=last_id)
+                    segment = owner, name, kind, table, size, module, capture.measure.value
+                    rows.append((last_id, *taken, *segment))
+            self._table.upsert(self._frame(rows), len(rows), last_snapshot_id=last_id)
+        except SettingsError:
+            raise
         except Exception:
             logger.warning("could not store the size snapshot of run %s", run_id, exc_info=True)
             return False
@@ -100,10 +125,24 @@ class SnapshotHistory:
             raise ValueError("migrate an older history before the first run, or ids could clash")
         (last_id,) = history.selectExpr("coalesce(max(snapshot_id), 0)").first()
         tagged = history if "module" in history.columns else classify_segments(history, policy)
-        self._table.upsert(tagged, last_snapshot_id=last_id, migrated=True)
+        self._table.upsert(_with_measure(tagged), last_snapshot_id=last_id, migrated=True)
         return True
 
+    def _require_one_measure(self, run_id: str, captures: Iterable[Capture]) -> None:
+        measures = {capture.phase: capture.measure for capture in captures}
+        for phase in {BEFORE, AFTER} - measures.keys():
+            measures[phase] = (stored := self.scope(run_id, phase)) and stored.measure
+        if len(set(measures.values()) - {None}) > 1:
+            unlike = f"{measures[BEFORE]} before with {measures[AFTER]} after"
+            raise SettingsError(f"run {run_id} cannot compare {unlike}")
+
     def _frame(self, rows: Iterable[tuple]) -> DataFrame:
         size_mb = f"CAST({megabytes('size_bytes')} AS DECIMAL(12, 2)) AS size_mb"
         measured = local_frame(self._spark, rows, _MEASURED_COLUMNS)
-        return measured.selectExpr("* EXCEPT (module)", size_mb, "module")
+        last = "module", "size_measure"
+        return measured.selectExpr(f"* EXCEPT ({', '.join(last)})", size_mb, *last)
+
+
+def _with_measure(history: DataFrame) -> DataFrame:
+    is_older = "size_measure" not in history.columns
+    return history.selectExpr("*", "STRING(NULL) AS size_measure") if is_older else history

@@ -9,13 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.concurrency import run_each
 from ebbtide.sources.files import Location
 from ebbtide.sources.keyed_table import KeyedTable
+from ebbtide.sources.purged_keys import PurgedKeys
 from ebbtide.sources.run_log import RunLog
 from ebbtide.sources.snapshot_history import SnapshotHistory
 from ebbtide.sources.store import Leftover, TableStore, Version
 
 
+def cold_name(table: str) -> str:
+    """The name under which a table's archived rows are stored. Listings do not show it."""
+    return f"cold-storage/{table}"
+
+
+def quarantine_name(table: str) -> str:
+    """The name under which a table's orphans are stored. Listings do not show it."""
+    return f"in-quarantine/{table}"
+
+
 class UnfinishedRun(RuntimeError):
-    """A purge stopped between two tables of a unit and must be resumed before anything else."""
+    """A run stopped between two tables of a unit and must be resumed before anything else."""
 
 
 class Warehouse:
@@ -30,6 +41,7 @@ class Warehouse:
     Attributes:
         tables: the current state of every table, by name.
         records: the settings and progress of runs, from which a stopped one is finished.
+        purged_keys: the keys of the parent rows that purges have deleted.
     """
 
     def __init__(
@@ -41,6 +53,7 @@ class Warehouse:
         self.store = TableStore(self.root / "tables")
         self.log = RunLog(self.root / "run_log")
         self.records = self.root / "records"
+        self.purged_keys = PurgedKeys(self.root / "purged_keys")
         history = TableStore(self.root / "history")
         self.snapshots = SnapshotHistory(history)
         self.statistics = KeyedTable(

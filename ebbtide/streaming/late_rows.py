@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.cascade import Cascade
+from ebbtide.operators.expiry import MARK, cascade_any, key_set, lookup_for
 from ebbtide.operators.frames import local_frame
+from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.skew import SALT, with_salt
+from ebbtide.plans.policy import Link
+from ebbtide.sources.scratch import pin, temporary_pins
 from ebbtide.sources.store import KEPT_STREAM_VERSIONS, TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 from ebbtide.streaming.sources import checkpointed
 
-_BATCH_NOTE = "arrivals_batch_id"
+_BATCH_NOTE, _LOOSE_NOTE = "arrivals_batch_id", "arrivals_folders"
+# Once arrivals have added so many folders, they are rewritten as one.
+MAX_LOOSE_FOLDERS = 32
 
 
 class LateRowFilter:
-    """Appends arriving rows to a table, except those whose parents have already expired.
+    """Appends arriving rows to a table, except those whose parents have expired or been purged.
+
+    Those parents are fixed when the first batch comes: the ones that expire in ``cascade``, and the
+    ones that purges of the warehouse have deleted. A row whose parent never existed is let in.
 
-    The expired keys are fixed by ``cascade``, which should pin them so that they are computed once.
     The table and the tally each publish a batch's id together with its rows, so a batch that is
-    replayed after a stop is added to neither twice. Pause the stream while a job rewrites the
-    table: whichever of the two publishes second fails, and loses nothing.
+    replayed after a stop is added to neither twice. Stop the stream while a job rewrites the table:
+    whichever of the two publishes second fails, and loses nothing.
     """
 
     def __init__(self, warehouse: Warehouse, cascade: Cascade, table: str, day_column: str) -> None:
@@ -32,8 +43,7 @@ class LateRowFilter:
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         # A row's place in its file is known to the stream, but no longer to its batches.
-        arrivals = with_salt(arrivals) or arrivals
-        writer = checkpointed(arrivals, self._state.root / "checkpoint", every)
+        writer = checkpointed(with_salt(arrivals), self._state.root / "checkpoint", every)
         return writer.foreachBatch(self.apply).start()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,9 +51,43 @@ class LateRowFilter:
         store, base = self._warehouse.store, self._warehouse.adopt(self._table)
         if not _is_new(base, batch_id):
             return
-        added = store.stage(base, self._cascade.split(self._table, batch).retained.drop(SALT))
+        closed = self._closed_keys
+        with temporary_pins():
+            added = store.stage(base, self._admitted(batch, closed).drop(SALT))
         self._count(batch, store.read(added), batch_id)
-        store.publish(added.including(base.folders).noting(**{_BATCH_NOTE: batch_id}))
+        store.publish(self._appended(base, added).noting(**{_BATCH_NOTE: batch_id}))
+
+    @cached_property
+    def _closed_keys(self) -> dict[Link, DataFrame]:
+        """For each link into the table, the key set of the parents that take no more rows."""
+        closed, cascade = {}, self._cascade
+        for link in cascade.policy.links_into(self._table):
+            source, key = link.source, link.source_columns
+            purged = self._warehouse.purged_keys.gone_from(source, key, cascade.tables[source])
+            keys = cascade.keys(link).drop(MARK).union(purged).toDF(*link.target_columns)
+            closed[link] = pin(key_set(keys, link.target_columns))
+        return closed
+
+    def _admitted(self, batch: DataFrame, closed: dict[Link, DataFrame]) -> DataFrame:
+        """A large key set is scanned for the batch's keys, so that it is not shuffled each time."""
+        if not closed:
+            return self._cascade.split(self._table, batch).retained
+        lookups, spark = [], self._warehouse.spark
+        for link, keys in closed.items():
+            on = list(link.target_columns)
+            if not fits_broadcast(keys):
+                keys = pin(keys.join(pin(key_set(batch, on), spark), on, "left_semi"))
+            lookups.append(lookup_for(batch, keys, on))
+        return cascade_any(batch, lookups).retained
+
+    def _appended(self, base: Version, added: Version) -> Version:
+        store, present = self._warehouse.store, set(base.folders)
+        loose = [*filter(present.__contains__, base.notes.get(_LOOSE_NOTE, ())), *added.folders]
+        if len(loose) < MAX_LOOSE_FOLDERS + len(added.folders):
+            return added.including(base.folders).noting(**{_LOOSE_NOTE: loose})
+        rows = store.read(replace(added, folders=tuple(loose))).hint("rebalance")
+        merged = store.stage(base, rows).including(sorted(present - set(loose)))
+        return merged.noting(**{_LOOSE_NOTE: []})
 
     def tally(self) -> DataFrame:
         """``kept_rows`` and ``dropped_rows`` so far, per ``day``."""

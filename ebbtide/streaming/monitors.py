@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import datetime, timedelta
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbtide.functions.expressions import one_of
+from ebbtide.functions.expressions import named, one_of
 from ebbtide.operators.frames import local_frame, stack
 from ebbtide.operators.run_timeline import IS_PHASE_MARK, PHASE_MARK_COLUMNS, judge_phases
+from ebbtide.operators.skew import look_up, one_row_per
 from ebbtide.sources.files import Location
 from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.run_log import LOG_SCHEMA
@@ -74,10 +76,11 @@ class TableMonitor(Monitor):
 
     key: ClassVar[tuple[str, ...]] = ("run_id",)
     output_mode: ClassVar[str] = "append"
+    stays_recent: ClassVar[str | None] = None
 
     def __init__(self, root: Location) -> None:
         self._root = root
-        self.table = KeyedTable(TableStore(root), self.name, self.key)
+        self.table = KeyedTable(TableStore(root), self.name, self.key, self.stays_recent)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         writer = checkpointed(self.prepare(events), self._root / self.name / "checkpoint", every)
@@ -89,7 +92,8 @@ class TableMonitor(Monitor):
             batch.write.format("noop").mode("append").save()
             return
         with temporary_pins():
-            self.table.upsert(pin(self.changes(batch), self._root.spark), batch_id=batch_id)
+            changed = pin(self.changes(batch), self._root.spark)
+            self.table.upsert(changed, batch_id=batch_id, **self.notes(changed))
         self.table.store.remove_superseded(KEPT_STREAM_VERSIONS)
 
     def stored(self) -> DataFrame:
@@ -109,6 +113,10 @@ class TableMonitor(Monitor):
         """The new rows of every key that a batch of prepared rows affects."""
         return batch
 
+    def notes(self, changed: DataFrame) -> dict[str, Any]:
+        """What the next batch needs to know of the whole table, so that it need not scan it."""
+        return {}
+
 
 class ProgressBoard(TableMonitor):
     """Rows so far, errors, last batch and last activity for each run and module."""
@@ -131,22 +139,27 @@ class RunStates(_IdleMonitor):
     """The state of every run. Open runs time out as the log's clock passes them by.
 
     The table itself is the state, so a run that has timed out comes back to life if it logs again.
+    A batch reads only the runs that it mentions and the open ones, which are kept apart.
     """
 
     name, recency = "states", "last_activity"
+    stays_recent = one_of("state", views.OPEN_STATES)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return views.milestones(events)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        heard = views.merge_milestones(batch)
-        if not self.table.exists():
-            return views.judge_runs(heard, batch, self.idle)
-        heard, stored = pin(heard), self.table.read()
-        still_open = stored.where(one_of("state", views.OPEN_STATES))
-        known = self.table.matching(heard).union(still_open).drop("state")
-        runs = views.merge_milestones(stack([heard, known]))
-        return views.judge_runs(runs, stack([heard, stored.drop("state")]), self.idle)
+        runs = pin(views.merge_milestones(batch), self._root.spark)
+        clock = F.lit(self.notes(runs)["clock"]).cast("timestamp_ntz")
+        if self.table.exists():
+            known = self.table.matching(runs).union(self.table.recent().where(self.stays_recent))
+            runs = views.merge_milestones(stack([runs, known.drop("state")]))
+        return views.judge_runs(runs, clock, self.idle)
+
+    def notes(self, changed: DataFrame) -> dict[str, Any]:
+        so_far = F.lit(self.table.current().notes.get("clock")).cast("timestamp_ntz")
+        clock = F.greatest(F.max("last_activity"), so_far).cast("string")
+        return {"clock": changed.select(clock).first()[0]}
 
     def read(self) -> DataFrame:
         return self.stored().select("run_id", "state", "last_activity")
@@ -172,14 +185,23 @@ class PhaseTimings(TableMonitor):
     """Which reclaim phases are open, finished or abandoned, and how long the finished ones took."""
 
     name, recency = "phases", "log_id"
+    key = ("run_id", "log_id")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(IS_PHASE_MARK).select(*PHASE_MARK_COLUMNS)
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        if self.table.exists():
-            batch = batch.unionByName(self.table.matching(batch).select(*PHASE_MARK_COLUMNS))
-        return judge_phases(batch)
+        """A new mark affects only the one before it, so a run's earlier marks are left alone."""
+        if not self.table.exists():
+            return judge_phases(batch)
+        batch, run = pin(batch, self._root.spark), ["run_id"]
+        firsts = one_row_per(batch, run, *named(first_new="min(log_id)"))
+        stored = look_up(self.table.matching(batch, run), firsts, run)
+        # All marks before the first new one fall into one group, of which the last is kept.
+        affected = stored.groupBy("run_id", F.greatest("log_id", "first_new")).agg(
+            F.max_by(F.struct(*PHASE_MARK_COLUMNS), "log_id").alias("mark")
+        )
+        return judge_phases(batch.unionByName(affected.select("mark.*")))
 
     def read(self) -> DataFrame:
         starts = self.stored().where("state IS NOT NULL")

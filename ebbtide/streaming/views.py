@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.functions.times import interval, time_slot, timestamp
@@ -51,7 +51,8 @@ def live_progress(events: DataFrame) -> DataFrame:
     """Per run and module: events, errors, last batch and last activity.
 
     ``rows_so_far`` counts batches only, since a total repeats them. ``rows_in_totals`` counts the
-    other successful events, which is all that an unbatched run logs.
+    other successful events, which is all that an unbatched run logs. ``rows_staged`` grows table by
+    table while a unit is still being written.
     """
     is_batch = "batch_number IS NOT NULL"
     return events.groupBy("run_id", "module").agg(
@@ -62,6 +63,7 @@ def live_progress(events: DataFrame) -> DataFrame:
             last_batch="max(batch_number)",
             last_activity="max(log_timestamp)",
             rows_in_totals=total("rows_affected", where=f"{IS_SUCCESS} AND NOT {is_batch}"),
+            rows_staged=total("rows_affected", where=is_operation("PROGRESS")),
         )
     )
 
@@ -77,8 +79,8 @@ def merge_milestones(reached: DataFrame) -> DataFrame:
     return reached.groupBy("run_id").agg(*named(last_activity="max(last_activity)", **merged))
 
 
-def judge_runs(runs: DataFrame, all_runs: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
-    """Add the ``state`` to merged milestones. The clock is the last activity in ``all_runs``.
+def judge_runs(runs: DataFrame, clock: Column, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """Add the ``state`` to merged milestones. The ``clock`` is the last activity of any run.
 
     A run that has been silent for longer than ``idle`` is ``DONE`` if its purge had ended and no
     reclaim had begun, and otherwise ``STALLED``.
@@ -90,14 +92,13 @@ def judge_runs(runs: DataFrame, all_runs: DataFrame, idle: timedelta = IDLE_LIMI
         WHEN reclaiming THEN IF({is_idle}, 'STALLED', 'RECLAIMING')
         WHEN purged THEN IF({is_idle}, 'DONE', 'PURGED')
         ELSE IF({is_idle}, 'STALLED', 'RUNNING') END"""
-    clock = all_runs.selectExpr("max(last_activity)").scalar()
     return runs.withColumn("clock", clock).selectExpr(*runs.columns, f"{state} AS state")
 
 
 def run_states(log: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
     """The state and last activity of every run in a stored log."""
-    runs = merge_milestones(milestones(log))
-    return judge_runs(runs, milestones(log), idle).select("run_id", "state", "last_activity")
+    runs, clock = merge_milestones(milestones(log)), log.selectExpr("max(log_timestamp)").scalar()
+    return judge_runs(runs, clock, idle).select("run_id", "state", "last_activity")
 
 
 def activity_spans(events: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:

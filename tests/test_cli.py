@@ -12,7 +12,7 @@ from ebbtide.cli import REFUSED, SUCCEEDED, main
 from ebbtide.concurrency import run_each
 from ebbtide.queries.keys import STRANDED_ROWS_SQL
 from ebbtide.reports import REPORTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -79,7 +79,8 @@ def test_every_report_runs_on_an_imported_history(spark, run, tmp_path):
         return spark.read.parquet(str(tmp_path / name)).count()
 
     counts = run_each(spark, rows_of, REPORTS)
-    assert [name for name, count in counts.items() if not count] == ["leftovers", "stranded-rows"]
+    of_own_runs = {"leftovers", "logged-counts", "space-by-component"}
+    assert {name for name, count in counts.items() if not count} == {*of_own_runs, "stranded-rows"}
 
 
 def test_stranded_rows_are_found_through_the_dictionary(spark, run, sample_dir, tmp_path):
@@ -95,3 +96,12 @@ def test_arrivals_are_added_to_what_the_source_had(run, stored, tables, awkward_
     assert run("filter-arrivals", "payment", *inbox, "--day-column", "created_at") == SUCCEEDED
     had = tables["payment"].count()
     assert had < stored.tables["payment"].count() < 2 * had
+
+
+def test_children_of_purged_parents_are_kept_out_after_the_purge(run, stored, sample_dir):
+    source, inbox = ("--source", sample_dir), ("--inbox", f"{sample_dir}/payment_audit.parquet")
+    assert run("purge", *source, "--units", "payments") == SUCCEEDED
+    retained = stored.tables["payment_audit"]
+    arrivals = "filter-arrivals", "payment_audit", *source, *inbox, "--day-column", "audit_date"
+    assert [run(*arrivals), run(*arrivals)] == [SUCCEEDED] * 2
+    assert_same_rows(stored.tables["payment_audit"], retained.union(retained))

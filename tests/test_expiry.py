@@ -15,8 +15,6 @@ from ebbtide.operators.expiry import (
     cascade_child,
     count_by_path,
     expire_by_age,
-    expire_referenced,
-    expire_with_children,
 )
 from ebbtide.operators.frames import local_frame, stack_tables
 from ebbtide.operators.payloads import clear_payload_by_age, clear_payload_by_keys
@@ -69,17 +67,28 @@ def test_a_row_with_two_parents_expires_once_by_the_first(spark, roots):
 @pytest.mark.parametrize(("protect_shared", "expired"), [(False, [7, 8, 10]), (True, [7])])
 def test_referenced_rows_expire_with_what_points_at_them(spark, protect_shared, expired):
     pointers = [(OLD, 7), (OLD, 8), (NEW, 8), (OLD, None), (OLD, 10), (None, 10)]
-    trail = expire_by_age(local_frame(spark, pointers, "at timestamp_ntz, id long"), "at", CUTOFF)
-    split = expire_referenced(spark.range(7, 11), trail, ["id"], protect_shared)
+    trail = local_frame(spark, pointers, "at timestamp_ntz, id long")
+    policy = Policy(
+        [Table("trail", "M", date_column="at"), Table("kept", "M")],
+        [Link("trail", "kept", "id", kind="last_referrer" if protect_shared else "any_referrer")],
+    )
+    cascade = Cascade.by_age({"trail": trail, "kept": spark.range(7, 11)}, policy, CUTOFF)
+    split = cascade.split("kept")
     assert sorted(column(split.expired, "id")) == expired
 
 
 @pytest.mark.parametrize(("require_child", "retained"), [(True, {2, 3, None}), (False, {3})])
 def test_old_parents_without_a_child_stay_unless_told_otherwise(spark, require_child, retained):
     rows = [(1, OLD), (2, OLD), (3, NEW), (None, OLD)]
-    files = expire_by_age(local_frame(spark, rows, "id long, at timestamp_ntz"), "at", CUTOFF)
-    pieces = local_frame(spark, [(1,), (1,), (3,), (None,)], "id long")
-    files, pieces = expire_with_children(files, pieces, ["id"], require_child)
+    tables = {
+        "file": local_frame(spark, rows, "id long, at timestamp_ntz"),
+        "piece": local_frame(spark, [(1,), (1,), (3,), (None,)], "id long"),
+    }
+    policy = Policy(
+        [Table("file", "M", date_column="at", needs_child=require_child), Table("piece", "M")],
+        [Link("piece", "file", "id")],
+    )
+    files, pieces = map(Cascade.by_age(tables, policy, CUTOFF).split, tables)
     assert set(column(files.retained, "id")) == retained
     assert bag(files.retained) + bag(files.expired) == bag(rows)
     assert bag(pieces.retained) == bag([(3,), (None,)])

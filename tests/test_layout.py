@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -60,18 +61,29 @@ def test_layout_keeps_every_row_and_is_not_done_twice(laid_out, source):
         assert_same_rows(store[name], rows)
 
 
-def test_a_reclaim_rewrites_only_fragmented_parts(laid_out, source):
+def test_a_reclaim_rewrites_fragmented_parts_and_reports_whole_tables(laid_out, source):
     store, tidy = laid_out.store, laid_out.store.current("day")
     late = source["day"].where("month(dated) = 2")
     store.publish(store.stage(tidy, late.repartition(5)).including(tidy.folders))
     report = {row.table_name: row for row in reclaim(laid_out, POLICY).tables.collect()}
 
-    assert (report["day"].row_count, report["day"].files_after) == (56, 7)
+    assert (report["day"].row_count, report["day"].files_after) == (209, 7)
+    assert (report["entry"].row_count, report["entry"].logical_bytes) == (7200, 7200 * 72 - 40 * 8)
     assert set(map(part_name, set(store.current("day").folders) - set(tidy.folders))) == {"2025-02"}
     assert_same_rows(store["day"], source["day"].union(late))
     assert_same_rows(store["entry"], source["entry"])
     (reclaim_id,) = (laid_out.records / "reclaims").names()
-    assert column(recover_reclaim(laid_out, reclaim_id), "diagnosis") == ["HEALTHY"] * 2
+    recovered = recover_reclaim(laid_out, reclaim_id).select("diagnosis", "rows_found")
+    assert sorted(recovered.collect()) == [("HEALTHY", 209), ("HEALTHY", 7200)]
+
+
+def test_an_outlying_id_leaves_the_key_ranges_even(spark, source, tmp_path):
+    entries = source["entry"].union(spark.sql("SELECT 9000000000000000000, 'far'"))
+    warehouse = Warehouse(spark, str(tmp_path), {**source, "entry": entries})
+    cluster_for_purge(warehouse, PRESENT, target_file_bytes=20_000)
+    layout = warehouse.store.current("entry").layout
+    sizes = Counter(warehouse.store["entry"].selectExpr(layout.part).collect()).values()
+    assert len(sizes) > 20 and max(sizes) < 1.5 * 7200 / len(sizes)
 
 
 @pytest.mark.parametrize(("mode", "months_written"), [("FULL", 1), ("CLOB_ONLY", 3)])

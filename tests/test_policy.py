@@ -129,7 +129,8 @@ def test_depth_and_mode_give_each_module_its_action(depth, mode, actions):
         {"dry_run": "perhaps"},
         {"as_of": "soon"},
         {"batch_size": 0},
-        {"batch_size": 5, "mode": "CLOB_ONLY"},
+        {"batches": 0},
+        {"archive": "Y", "mode": "CLOB_ONLY"},
         {"retenton_days": 365},
     ],
 )

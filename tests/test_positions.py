@@ -9,10 +9,11 @@ from urllib.parse import unquote
 import pytest
 
 from ebbtide import CORE_POLICY, PurgeSettings, plan_purge, run_purge
-from ebbtide.jobs import rewrite
+from ebbtide.operators import positions
 from ebbtide.operators.expiry import cascade_child
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import has_positions
+from ebbtide.operators.payloads import clear_payload_by_keys
 from ebbtide.operators.positions import split_by_position
 from tests.support import assert_same_rows, executed_plan, session_settings
 
@@ -71,7 +72,7 @@ def test_a_purge_turns_to_positions_when_keys_are_too_many(spark, warehouse, mon
         by_position.extend(name for name, each in warehouse.source.items() if each is rows)
         return split_by_position(rows, rule)
 
-    monkeypatch.setattr(rewrite, "split_by_position", watched)
+    monkeypatch.setattr(positions, "split_by_position", watched)
     with session_settings(spark, NO_BROADCAST):
         run_purge(warehouse, CORE_POLICY, settings).require_success()
 
@@ -79,3 +80,11 @@ def test_a_purge_turns_to_positions_when_keys_are_too_many(spark, warehouse, mon
     assert sorted(by_position) == with_payloads
     for name, rows in plan_purge(warehouse.source, CORE_POLICY, settings).results().items():
         assert_same_rows(warehouse.tables[name], rows)
+
+
+def test_clearing_by_keys_shuffles_no_payload(spark, wide):
+    keys = spark.range(0, 1000, 3).toDF("key")
+    with session_settings(spark, NO_BROADCAST):
+        cleared = clear_payload_by_keys(wide, keys, ["key"], ["body"])
+        assert not re.search("Exchange (hash|range)", executed_plan(cleared))
+    assert_same_rows(cleared, wide.selectExpr("key", "IF(key % 3 = 0, '', body) AS body", "half"))

@@ -64,6 +64,10 @@ def test_full_run_publishes_logs_and_measures(spark, warehouse, monkeypatch):
     deletes = [(e.table_name, e.rows_affected) for e in logged if e.operation == "DELETE"]
     reported = [(CORE_POLICY.qualified(r.table_name), r.rows_deleted) for r in result.reports]
     assert deletes == reported
+    assert sorted((e.table_name, e.rows_affected) for e in logged[1:10]) == sorted(reported)
+    (report_name,) = (warehouse.records / "reports" / result.run_id).names()
+    assert report_name.startswith("run-summary")
+    assert column(purge.reconcile_runs(warehouse), "verdict") == ["MATCH"] * 9
     assert [e.module for e in logged if e.status == "WARNING"] == ["AUDIT_LOGS"]
     (total,) = result.summary().where("module IS NULL").collect()
     assert total.total_rows == sum(report.rows_deleted for report in result.reports) > 0
@@ -171,6 +175,13 @@ def test_missing_tables_are_skipped_with_a_warning(warehouse):
     assert result.verdict()[0] == "SUCCESS"
 
 
+def test_snapshots_cover_the_tables_outside_the_run(warehouse):
+    result = run_purge(warehouse, CORE_POLICY.for_units("TECH_LOGS"), SETTINGS)
+    lines = {row.table_name: row for row in result.space_by_component().collect()}
+    assert lines.keys() == {*CORE_POLICY.names, "COVERED", "ALL"}
+    assert lines["payment"].freed_pct == 0 < lines["ALL"].freed_pct < lines["COVERED"].freed_pct
+
+
 @pytest.mark.parametrize("stop", [KeyboardInterrupt, OSError])
 @pytest.mark.parametrize("table", ["spec_trt_log", "file_dispatching"])
 def test_a_stopped_run_is_finished_from_its_records(spark, warehouse, monkeypatch, stop, table):
@@ -221,14 +232,72 @@ def test_rows_published_during_a_run_are_not_overwritten(warehouse, monkeypatch)
 
 
 def test_batches_add_up_to_the_unbounded_purge(warehouse):
-    settings, taken = replace(SETTINGS, batch_size=8), []
-    while not taken or taken[-1] == 8:
-        taken.append(run_purge(warehouse, STATEMENTS, settings).reports[-1].rows_deleted)
-
-    assert len(taken) > 1
-    assert_purged(warehouse, STATEMENTS)
-    logged = events(warehouse, "operation = 'DELETE' AND table_name = 'payapp.file_dispatching'")
-    assert [(each.batch_number, each.rows_affected) for each in logged] == [*enumerate(taken, 1)]
+    policy = CORE_POLICY.for_units("TECH_LOGS", "BANK_STATEMENTS")
+    lines = warehouse.source["spec_trt_log"]
+    warehouse.source["spec_trt_log"] = lines.union(lines)
+    for batches in (1, 2, "all"):
+        settings = replace(SETTINGS, batch_size=7, batches=batches)
+        run_purge(warehouse, policy, settings).require_success()
+
+    assert_purged(warehouse, policy)
+    logged = events(warehouse, "batch_number > 0 AND table_name = 'op.spec_trt_log'")
+    assert [each.batch_number for each in logged] == [1, 1, 2, *range(1, len(logged) - 2)]
+    assert len(logged) > 4 and {each.rows_affected for each in logged[:-1]} == {7}
+    assert column(purge.reconcile_runs(warehouse), "verdict") == ["MATCH"] * 9
+
+
+def test_clearing_in_batches_goes_on_where_it_left_off(spark, tmp_path):
+    source = {
+        "order": local_frame(spark, enumerate([OLD] * 4 + [NEW]), "id long, at timestamp_ntz"),
+        "scan": local_frame(spark, enumerate("abcde"), "id long, image string"),
+    }
+    policy = Policy(
+        [Table("order", "M", date_column="at", unique_keys="id"), Table("scan", "M")],
+        [Link("scan", "order", "id")],
+        payload_names="image",
+    )
+    warehouse = Warehouse(spark, str(tmp_path), source)
+    for left in ("cde", "e"):
+        run_purge(warehouse, policy, replace(SETTINGS, mode="CLOB_ONLY", batch_size=2))
+        assert "".join(sorted(column(warehouse.tables["scan"], "image"))) == left
+
+
+def test_a_write_that_loses_a_row_is_not_published(warehouse, monkeypatch):
+    stage, policy = warehouse.store.stage, CORE_POLICY.for_units("TECH_LOGS")
+    monkeypatch.setattr(warehouse.store, "stage", lambda base, rows: stage(base, rows.offset(1)))
+    assert run_purge(warehouse, policy, SETTINGS).failed_units == ["TECH_LOGS"]
+    assert list(warehouse.store) == []
+    assert [e.error_code for e in events(warehouse, "status = 'ERROR'")] == ["VerificationError"]
+
+
+def test_lost_log_events_are_exposed_by_the_records_of_the_run(warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse.log, "write", lambda events: True)
+    run_purge(warehouse, CORE_POLICY.for_units("TECH_LOGS"), SETTINGS)
+    assert column(purge.reconcile_runs(warehouse), "verdict") == ["NO_TOTAL"]
+
+
+def test_the_payment_tree_needs_only_the_columns_that_select_rows(spark):
+    policy, tables = PAYMENTS_POLICY.for_units("PAYMENTS"), {}
+    bare = replace(policy, links=[link for link in policy.links if link.kind == "cascade"])
+    for name in policy.names:
+        columns = bare.deciding_columns(name)
+        schema = ", ".join(f"{each} {'date' if 'date' in each else 'long'}" for each in columns)
+        tables[name] = local_frame(spark, [], schema)
+    (unit,) = plan_purge(tables, policy, SETTINGS).units
+    assert len(unit.changed) == 21 and unit.links == list(bare.links)
+    assert "transmission_execution_audit.import_audit_id" in unit.gaps
+
+
+def test_payloads_of_any_name_are_found_by_their_type(spark, warehouse):
+    listed = [("JOB_NAME", "NCLOB"), ("DTLOG", "BLOB"), ("DETAIL", "VARCHAR2"), None]
+    columns = "column_list array<struct<column_name: string, data_type: string>>"
+    entries = local_frame(spark, [("OP.SPEC_TRT_LOG", listed)], f"qualified_name string, {columns}")
+    policy = replace(CORE_POLICY.for_units("TECH_LOGS"), payload_names=())
+    settings = replace(SETTINGS, mode="CLOB_ONLY")
+    run_purge(warehouse, policy, settings, dictionary=entries).require_success()
+    assert_purged(warehouse, policy.with_payloads({"spec_trt_log": ["job_name"]}), settings)
+    (logged,) = events(warehouse, "operation = 'CLOB_CLEAR'")
+    assert logged.message == "Payload columns: job_name" and logged.rows_affected > 0
 
 
 def test_a_run_survives_its_log_and_snapshots_being_unwritable(warehouse, caplog):

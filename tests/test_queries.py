@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -37,6 +38,21 @@ STATED = {
     if hasattr(module, f"{name.upper()}_SQL")
 } | PARTLY_STATED
 
+# These take other paths when nothing fits a broadcast, so every test run tries them that way too.
+SCALE_PATHS = {
+    purges.purge_full_run,
+    purges.purge_dry_run,
+    purges.purge_payloads_only,
+    purges.purge_next_batch,
+    cascades.clear_payloads_by_keys,
+    keys.quarantine_orphans,
+    keys.fk_coverage_scan,
+    keys.delete_order,
+    keys.fk_cycles,
+    keys.fk_table_groups,
+    *(query for query in STATED if query.__module__ == monitoring.__name__),
+}
+
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD")
 
 # Each setting is an extract, and whether to plan as for large data, where nothing fits a broadcast.
@@ -71,16 +87,14 @@ def results(request, spark) -> Iterator[dict[tuple, Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "setting",
-    [
-        "sample",
-        "awkward",
-        pytest.param("awkward-as-if-large", marks=pytest.mark.thorough),
-        pytest.param("empty", marks=pytest.mark.thorough),
-    ],
-)
-@pytest.mark.parametrize("query", STATED)
+def cases() -> Iterator:
+    for query, setting in product(STATED, SETTINGS):
+        _, is_large = SETTINGS[setting]
+        is_usual = query in SCALE_PATHS if is_large else setting != "empty"
+        yield pytest.param(query, setting, marks=() if is_usual else pytest.mark.thorough)
+
+
+@pytest.mark.parametrize(("query", "setting"), list(cases()))
 def test_query_matches_its_sql(request, results, query, setting):
     columns, rows, plan = results[query, setting].result()
     stated_columns, expected = run_sql(request.getfixturevalue(SETTINGS[setting][0]), STATED[query])

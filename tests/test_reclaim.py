@@ -9,12 +9,15 @@ from unittest.mock import Mock
 import pytest
 
 from ebbtide import CORE_POLICY, Policy, PurgeSettings, Table, Warehouse, run_maintenance, run_purge
+from ebbtide.jobs.erasure import erase_superseded
 from ebbtide.jobs.maintenance import retake_after_snapshot
+from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.jobs.recovery import ReclaimRecord, recover_reclaim, unfinished_reclaims
-from ebbtide.jobs.staging import VerificationError
 from ebbtide.operators.run_reports import extract_space_metrics
 from ebbtide.operators.run_timeline import phase_durations
+from ebbtide.operators.snapshots import compare_snapshots
+from ebbtide.plans.settings import Measure, SettingsError
 from tests.support import assert_same_rows, bag, column, data_files
 
 SETTINGS = PurgeSettings(date(2025, 7, 1))
@@ -152,3 +155,29 @@ def test_retaking_the_after_snapshot_twice_equals_once(warehouse):
     assert refresh.run_id == run_id and refresh.comparison.count() == 4
     assert bag(warehouse.snapshots.read().select("snapshot_phase", "size_bytes")) == sizes
     assert sorted(column(warehouse.snapshots.read(), "snapshot_id")) == [1, 4]
+
+
+def test_no_file_holds_a_purged_row_after_erasing(spark, warehouse):
+    warehouse.adopt("spec_trt_log")
+    (purged,) = run_purge(warehouse, TECH_LOGS, SETTINGS).reports
+    other_process = Warehouse(spark, warehouse.root.uri)
+    spared = erase_superseded(other_process, TECH_LOGS.names).first()
+    assert spared[1:] == (purged.rows_after, purged.rows_before + purged.rows_after, 0)
+
+    erased, again = (erase_superseded(warehouse, TECH_LOGS.names).first() for _ in range(2))
+    assert erased.stored_rows == erased.row_count and erased.file_bytes_erased > 0
+    assert again.file_bytes_erased == 0
+    left = spark.read.parquet(*map(str, data_files(warehouse.store.root)))
+    assert left.where("dtlog < '2025-06-01'").isEmpty()
+    assert warehouse.source["spec_trt_log"].count() == purged.rows_before
+
+
+def test_unlike_measures_of_size_are_neither_stored_nor_compared(warehouse):
+    run_purge(warehouse, TECH_LOGS, SETTINGS)
+    with pytest.raises(SettingsError, match="FILE_BYTES before with LOGICAL_BYTES after"):
+        retake_after_snapshot(warehouse, TECH_LOGS, measure=Measure.LOGICAL_BYTES)
+    history = warehouse.snapshots.read()
+    assert set(column(history, "size_measure")) == {"FILE_BYTES"}
+    mixed = history.withColumn("size_measure", history.snapshot_phase)
+    with pytest.raises(Exception, match="unlike measures"):
+        compare_snapshots(mixed, TECH_LOGS).collect()

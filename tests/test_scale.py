@@ -55,10 +55,11 @@ def test_both_halves_of_a_date_split_reach_the_files(tables):
 
 
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
-def test_a_hot_key_is_split_in_the_cascade(spark, skewed, hot_key):
+def test_a_hot_key_is_salted_whatever_the_source(spark, skewed, hot_key):
     keys = spark.range(3000).toDF("key").distinct()
-    retained = cascade_child(skewed.withColumn("key", F.expr(hot_key)), keys, ["key"]).retained
-    assert "skew=true" in executed_plan(retained)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        split = cascade_child(skewed.withColumn("key", F.expr(hot_key)), keys, ["key"])
+        assert largest_share(split.rows.checkpoint()) < 0.25
 
 
 @pytest.mark.parametrize("hot_key", ["key", "nullif(key, 0)"])
@@ -118,8 +119,8 @@ def test_nothing_but_the_few_hot_keys_is_forced_to_broadcast(tables):
     cascade = Cascade.by_age(tables, CORE_POLICY, CUTOFF)
     for name in CORE_POLICY.names:
         plan = executed_plan(cascade.split(name).retained)
-        broadcast = re.findall(r"BroadcastExchange.*?ReadSchema: (\S+)", plan, re.DOTALL)
-        assert all(schema.endswith("_hot:int>") for schema in broadcast)
+        broadcast = re.findall(r"- BroadcastExchange.*\n(.*)", plan)
+        assert all(re.search("LocalTableScan .*_hot#", below) for below in broadcast)
 
 
 def test_top_segments_are_cut_down_before_the_shuffle(spark, awkward_dir):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 
@@ -68,19 +69,44 @@ def test_the_current_version_is_the_last_one_published(store):
         assert store.current("t").number == number
 
 
-def test_an_upsert_replaces_its_keys_and_leaves_other_buckets_alone(spark, store):
-    table, schema = KeyedTable(store, "t", ["key"], buckets=4), "key long, value string"
-    table.upsert(local_frame(spark, [(key // 2, "old") for key in range(60)], schema))
-    before = set(table.current().folders)
-    table.upsert(local_frame(spark, [(3, "new")], schema), note="kept")
-    assert len(before & set(table.current().folders)) == 3
-
-    assert store.remove_superseded(keep_versions=2) == []
-    assert len(store.remove_superseded()) == 1 and store.leftovers() == []
-    table.upsert(local_frame(spark, [], schema))
-    expected = [(key // 2, "old") for key in range(60) if key // 2 != 3] + [(3, "new")]
-    assert bag(table.read()) == bag(expected)
-    assert table.current().notes == {"note": "kept"}
+def test_upserts_replace_their_keys_while_rows_settle_and_buckets_grow(spark, store):
+    table = KeyedTable(store, "t", ["key"], "value = 'open'", recent_rows=3, bucket_rows=16)
+    deliveries = [
+        [(key // 2, "old") for key in range(60)],
+        [(3, "new"), (4, "open")],
+        [],
+        [(5, "new"), (5, "new")],
+        [(key, "many") for key in range(25, 90)],
+        [(3, "newer")],
+    ]
+    expected, folders = [], []
+    for number, rows in enumerate(deliveries):
+        table.upsert(local_frame(spark, rows, "key long, value string"), delivery=number)
+        expected = [row for row in expected if row[0] not in dict(rows)] + rows
+        assert bag(table.read()) == bag(expected)
+        folders.append(set(table.current().folders))
+
+    assert list(map(len, folders)) == [5, 5, 5, 5, 9, 9]
+    assert len(folders[0] & folders[2]) == 4 and 2 <= len(folders[0] & folders[3]) < 4
+    assert bag(table.recent()) == bag([(3, "newer"), (4, "open")])
+    wanted = spark.range(2, 6).toDF("key")
+    assert bag(table.matching(wanted)) == bag(row for row in expected if 2 <= row[0] < 6)
+    assert table.current().notes["delivery"] == 5
+    assert store.remove_superseded() and store.leftovers() == []
+
+
+def test_a_small_upsert_costs_the_same_when_the_table_grows_tenfold(spark, store):
+    def cost(size):
+        table = KeyedTable(store, f"t{size}", ["key"], recent_rows=100, bucket_rows=500)
+        rows = spark.range(size).selectExpr("md5(STRING(id)) AS key", "id")
+        table.upsert(rows)
+        before, few = store.root.size_bytes(), rows.where("id < 3")
+        opened = map(unquote, table.matching(few).inputFiles())
+        read = sum(Location(spark, each).size_bytes() for each in opened)
+        table.upsert(few)
+        return read + store.root.size_bytes() - before
+
+    assert cost(30_000) < 2 * cost(3_000)
 
 
 def test_pins_go_to_the_shared_folder_and_temporary_ones_are_removed(spark):
@@ -161,7 +187,7 @@ def test_a_history_is_migrated_once_and_new_ids_follow_its_own(spark, warehouse,
     assert history.migrate(older, CORE_POLICY)
     files = data_files(warehouse.root)
     assert not history.migrate(older, CORE_POLICY) and data_files(warehouse.root) == files
-    assert_same_rows(history.read().drop("module"), older)
+    assert_same_rows(history.read().drop("module", "size_measure"), older)
 
     history.record("RUN", CORE_POLICY, Capture("AFTER", {"payment": 1}))
     assert history.read().select("snapshot_id").distinct().count() == older.count() + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -61,8 +62,9 @@ def test_tables_survive_disorder_restarts_and_a_replay(spark, awkward_dir, tmp_p
             with pytest.raises(StreamingQueryException):
                 monitor.start(events).awaitTermination()
         else:
+            monitor.table = replace(monitor.table, recent_rows=0, bucket_rows=20)
             monitor.start(events).awaitTermination()
-    assert_matches_sql(kind(root).read().drop("rows_in_totals"), awkward_dir, sql)
+    assert_matches_sql(kind(root).read().drop("rows_in_totals", "rows_staged"), awkward_dir, sql)
 
 
 def test_the_feed_delivers_each_event_once_across_restarts(spark, awkward_dir, tmp_path):
