@@ -32,17 +32,21 @@ FEATURES = Features(prefixes=STEM_LENGTHS, suffixes=(4,))
 # A cue is a word or stem that toxic texts use so many times more often than clean ones would.
 CUE_LIFT, MAX_CUES = 10, 5_000
 
+# A percentage is taken of at least so many words.
+_SHORT_TEXT = 20
 _SUMMARY_SIZE, _RIDGE, _NEWTON_STEPS = 4, 0.05, 40
 
 
 def _summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
-    """Per text: 1, the logarithms of its toxic words and of all its words, and the worst marginal.
+    """Per text: 1, the logarithms of the number and percentage of its toxic words, and the worst.
 
-    Marginals are squared for counting, so that faint doubts do not add up over a long text.
+    Marginals are squared for counting, so that faint doubts do not add up over a long text. Length
+    counts only through the percentage, so a text without toxic words scores low at any length.
     """
-    expected, counts = per_row(np.add, toxic**2, words.offsets), np.diff(words.offsets)
+    expected = per_row(np.add, toxic**2, words.offsets)
+    percentage = 100 * expected / np.maximum(np.diff(words.offsets), _SHORT_TEXT)
     worst = per_row(np.maximum, toxic, words.offsets)
-    return np.column_stack([np.ones(len(counts)), np.log1p(expected), np.log1p(counts), worst])
+    return np.column_stack([np.ones(len(worst)), np.log1p(expected), np.log1p(percentage), worst])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
