@@ -214,6 +214,7 @@ def _dictionary_rows(random: Random) -> list[tuple]:
     ]
     others += ["PAYAPP.AUDIT_TRAIL", "OP.SPEC_TRT_LOG", "OP.PAYMENT"]
     types = (None, "DATE", "date", "TIMESTAMP(6)", "TIMESTAMP(3)", "TIMESTAMP(6) WITH TIME ZONE")
+    types += ("CLOB", "clob", "BLOB")
     rows = []
     for place, name in enumerate(chain + others):
         near = others[max(place - len(chain) - 3, 0) :][:6]

@@ -179,7 +179,9 @@ def test_snapshots_cover_the_tables_outside_the_run(warehouse):
     result = run_purge(warehouse, CORE_POLICY.for_units("TECH_LOGS"), SETTINGS)
     lines = {row.table_name: row for row in result.space_by_component().collect()}
     assert lines.keys() == {*CORE_POLICY.names, "COVERED", "ALL"}
-    assert lines["payment"].freed_pct == 0 < lines["ALL"].freed_pct < lines["COVERED"].freed_pct
+    assert lines["payment"].before_bytes == lines["payment"].after_bytes > 0
+    assert lines["COVERED"].after_bytes == result.reports[0].file_bytes_after
+    assert lines["ALL"].after_bytes == sum(lines[name].after_bytes for name in CORE_POLICY.names)
 
 
 @pytest.mark.parametrize("stop", [KeyboardInterrupt, OSError])

@@ -47,7 +47,9 @@ def test_reclaim_joins_the_last_purge_once_and_keeps_its_before_snapshot(warehou
     assert first.run_id == purged.run_id
     assert bag(warehouse.snapshots.read().where("snapshot_phase = 'BEFORE'")) == before
     after = warehouse.snapshots.read().where("snapshot_phase = 'AFTER'")
-    assert column(after, "size_bytes") == column(first.tables, "file_bytes_after")
+    assert after.count() == before.total()
+    reclaimed = after.where("parent_table = 'spec_trt_log'")
+    assert column(reclaimed, "size_bytes") == column(first.tables, "file_bytes_after")
 
     log = warehouse.log.read()
     assert phase_durations(log).count() == 4
@@ -154,7 +156,8 @@ def test_retaking_the_after_snapshot_twice_equals_once(warehouse):
         refresh = retake_after_snapshot(warehouse, TECH_LOGS)
     assert refresh.run_id == run_id and refresh.comparison.count() == 4
     assert bag(warehouse.snapshots.read().select("snapshot_phase", "size_bytes")) == sizes
-    assert sorted(column(warehouse.snapshots.read(), "snapshot_id")) == [1, 4]
+    first_ids, last_ids = range(1, 10), range(28, 37)
+    assert sorted(column(warehouse.snapshots.read(), "snapshot_id")) == [*first_ids, *last_ids]
 
 
 def test_no_file_holds_a_purged_row_after_erasing(spark, warehouse):
