@@ -81,11 +81,11 @@ class KeyedTable:
         if unsettled <= self.recent_rows:
             staged = self._with_recent(base, recent).noting(unsettled_rows=unsettled)
         elif self.stays_recent:
-            settled = self._settle(base, recent.where(f"({self.stays_recent}) IS NOT TRUE"))
-            settled = replace(settled, number=base.number)
+            closed = recent.where(f"({self.stays_recent}) IS NOT TRUE")
+            settled = replace(self._settle(base, closed, unsettled), number=base.number)
             staged = self._with_recent(settled, recent.where(self.stays_recent))
         else:
-            staged = self._settle(base, recent)
+            staged = self._settle(base, recent, unsettled)
         self.store.publish(staged)
 
     def _recent(self, version: Version) -> DataFrame | None:
@@ -108,9 +108,9 @@ class KeyedTable:
         staged = self.store.stage(replace(base, layout=None), rows.hint("rebalance"))
         return replace(staged, layout=base.layout).including(_buckets(base))
 
-    def _settle(self, base: Version, rows: DataFrame) -> Version:
+    def _settle(self, base: Version, rows: DataFrame, row_count: int) -> Version:
         layout, settled, kept = base.layout, self._settled(base), []
-        size = rows.count() + (settled.count() if settled else 0)
+        size = row_count + (settled.count() if settled else 0)
         needed = min(max(math.ceil(size / self.bucket_rows), 1), MAX_BUCKETS)
         if layout and needed <= layout.size:
             touched = layout.parts_of(rows)
