@@ -31,6 +31,9 @@ SHARDS = (
     "shard int, first_doc_id long, last_doc_id long, documents long, tokens long, shard_start long"
 )
 
+# The more text is encoded at once, the fewer of its words are distinct.
+_AT_ONCE = 12 * 2**20
+
 
 class Encoder(Protocol):
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -60,6 +63,7 @@ class TokenLayout:
         # In version 2, whole numbers without a dictionary are delta encoded.
         return {
             "compression": self.compression,
+            "parquet.compression.codec.zstd.level": 1,
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
@@ -75,7 +79,7 @@ def _encode_shard(
     encoder: Encoder, end_id: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     written = 0
-    for documents in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for documents in (batch[part] for batch in batches for part in slices(batch["text"], _AT_ONCE)):
         ids, offsets = values_of(encoder.encode(documents["text"]))
         if end_id is not None:
             ids = np.insert(ids.to_numpy(), offsets[1:], end_id)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
+from codecs import charmap_decode
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from ebbtide.llm.arrays import bytes_of, is_blank, offsets_of
-from ebbtide.llm.word_memory import TOKEN_ID, WordMemory
+from ebbtide.llm.arrays import bytes_of, is_blank
+from ebbtide.llm.word_memory import WordMemory
 
-_WORDS_PER_CALL = 512
+# Latin, Greek and Cyrillic letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ]+")
+# Byte-level BPE writes visible bytes as themselves, and the others as the characters after U+00FF.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -55,6 +62,7 @@ def _splits_into_words(definition: dict) -> bool:
         and usual.items() <= splitter.items()
         and not any(map(definition["model"].get, settings))
         and not any(added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
+        and all(re.search(r"[^\w ]", added["content"]) for added in definition["added_tokens"])
     )
 
 
@@ -80,26 +88,20 @@ class _Encoder:
         tokenizer.encode_special_tokens = not source.match_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = {key: each.content for key, each in tokenizer.get_added_tokens_decoder().items()}
-        self._added = list(added.values())
-        self._memory = None
-        if _splits_into_words(json.loads(source.definition)):
-            sizes = {key: len(token) for token, key in tokenizer.get_vocab().items()}
-            sizes |= {key: len(content.encode()) for key, content in added.items()}
-            self._token_bytes = np.array([sizes.get(key, 0) for key in range(max(sizes) + 1)])
-            self._memory = WordMemory(self._encode_words)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        encodings = (
-            encode([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(map(bytes.decode, words), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for (each,) in encodings), TOKEN_ID)
-        word_ends = offsets_of(list(map(len, words)))
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+        self._added = [each.content for each in tokenizer.get_added_tokens_decoder().values()]
+        by_word = _splits_into_words(json.loads(source.definition))
+        self._memory = WordMemory(self._encode_words) if by_word else None
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """A plain word goes straight to the model, as the pattern would leave it in one piece."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            text = word.decode(errors="replace")
+            if _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in tokenize(charmap_decode(word, None, _BYTE_NAMES)[0])]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            yield array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._memory is None:

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ebbtide.llm.arrays import as_binaries, as_lists, bytes_of
 
 TOKEN_ID = np.dtype("<i4")
-# A worker remembers so many words of up to so many bytes, which takes about 150 MB.
-CAPACITY, LONGEST_WORD = 1_000_000, 32
+# A worker starts afresh once the words that it remembers, with their ids, take so many bytes.
+CAPACITY = 80 * 2**20
 
 
 class WordMemory:
@@ -19,18 +20,20 @@ class WordMemory:
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > CAPACITY:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._encode([words[each] for each in new]), strict=True):
-            ids[place] = encoded
-            if len(word := words[place]) <= LONGEST_WORD:
-                self._known[word] = encoded
-        return ids
+        self._words = self._packed = pa.array([], pa.large_binary())
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The known ones are looked up among these, the fewer."""
+        if self._words.nbytes + self._packed.nbytes > CAPACITY:
+            self._words = self._packed = pa.array([], pa.large_binary())
+        found, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        packed = pa.array(self._encode(new.to_numpy(False).tolist()), pa.large_binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._packed = pa.concat_arrays([self._packed, packed])
+        return self._packed.take(places)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """The ids of each text. ``cuts`` says of each byte but the first if a word starts there."""
@@ -38,7 +41,6 @@ class WordMemory:
         starts[1:-1], starts[offsets] = cuts, True
         bounds = np.flatnonzero(starts)
         words = as_binaries(data, bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, ends = bytes_of(pa.array(self._ids(distinct), pa.large_binary()).take(words.indices))
+        ids, ends = bytes_of(self._ids(words.dictionary).take(words.indices))
         by_text = ends[np.searchsorted(bounds, offsets)] // TOKEN_ID.itemsize
         return as_lists(ids.view(TOKEN_ID), by_text)
