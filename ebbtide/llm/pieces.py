@@ -22,11 +22,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ebbtide.llm.arrays import as_binaries, bytes_of, offsets_of, values_of
+from ebbtide.llm.arrays import as_binaries, as_structs, bytes_of, offsets_of, values_of
 from ebbtide.llm.batches import computed
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.word_memory import WordMemory
@@ -87,6 +88,10 @@ class PieceModel:
     def decode(self, token_ids: pa.Array) -> pa.Array:
         return _codec(self).decode(token_ids)
 
+    def encode_and_verify(self, texts: pa.Array) -> pa.Array:
+        token_ids = self.encode(texts)
+        return as_structs(token_ids=token_ids, round_trip=pc.equal(self.decode(token_ids), texts))
+
 
 class _Segmenter:
     """Finds the best pieces of words. ``scores`` has the pieces, with real spaces for marks."""
@@ -213,18 +218,25 @@ class _Codec:
 _codec = lru_cache(maxsize=1)(_Codec)
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, without a shuffle.
 
+    With ``verify`` they are decoded again on the spot, and ``round_trip`` says whether that gave
+    the text.
+
     The ids are those of the SentencePiece library, with one exception that keeps decoding exact: a
     U+2581 in a text is spelled in bytes, where the library would turn it into a space. Of equally
     likely unigram segmentations, the one with the longer last piece wins.
 
     Null and empty texts have no ids. Each row gives one row, repeated or not. No other column is
-    read; they all pass through, except that one named ``token_ids`` is replaced.
+    read; they all pass through, except that one named like a result is replaced.
     """
-    ids = computed(documents.sparkSession, model.encode, whole_text(), "array<int>")
-    return documents.withColumn("token_ids", ids)
+    spark, text = documents.sparkSession, whole_text()
+    if not verify:
+        return documents.withColumn("token_ids", computed(spark, model.encode, text, "array<int>"))
+    result_type = "struct<token_ids: array<int>, round_trip: boolean>"
+    result = computed(spark, model.encode_and_verify, text, result_type)
+    return documents.withColumns({name: result[name] for name in ("token_ids", "round_trip")})
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import as_binaries, values_of
 from ebbtide.llm.batches import computed
-from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.exact_dedup import exact_duplicates
 from ebbtide.llm.language import fit_languages, identify_languages
 from ebbtide.llm.mixing import Recipe, mix_sources
 from ebbtide.llm.near_dedup import Similarity, near_duplicates
-from ebbtide.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from ebbtide.llm.pieces import PieceModel, encode_pieces
 from ebbtide.llm.repeats import remove_repeats
 from ebbtide.llm.search import top_matches
 from ebbtide.llm.token_files import TokenFiles
@@ -103,12 +102,9 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     model = PieceModel.load(tokenizer_path(PIECE_MODEL))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(documents, model), model, into="decoded").select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-        "token_ids",
-    )
+    encoded = encode_pieces(documents, model, verify=True)
+    size = "BIGINT(size(token_ids)) AS n_tokens"
+    return encoded.selectExpr("doc_id", size, "round_trip", "token_ids")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
