@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.numbers import GIGABYTE, MEGABYTE
-from ebbtide.jobs.measuring import take_snapshot
+from ebbtide.jobs.measuring import file_sizes, take_snapshot
 from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.recovery import ReclaimRecord, take_fingerprints
 from ebbtide.operators.frames import local_frame, session_of
@@ -202,7 +202,8 @@ class _Reclaim:
             take_snapshot(self.warehouse, journal.run_id, self.policy, AFTER, measure, names)
         else:
             was, now = ({name: each[name].size_bytes for name in each} for each in (before, after))
-            captures = Capture(BEFORE, was, self.started), Capture(AFTER, now)
+            others = file_sizes(self.warehouse, set(self.warehouse.tables) - now.keys())
+            captures = Capture(BEFORE, others | was, self.started), Capture(AFTER, others | now)
             snapshots.record(journal.run_id, self.policy, *captures)
         change = f"{_gigabytes(before)}->{_gigabytes(after)}GB"
         closing, elapsed = f"Reclaim finished: HWM {change}, datafile {change}", journal.elapsed

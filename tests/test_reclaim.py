@@ -55,7 +55,7 @@ def test_reclaim_joins_the_last_purge_once_and_keeps_its_before_snapshot(warehou
     assert phase_durations(log).count() == 4
     assert None not in extract_space_metrics(log).first()
     assert reclaim(warehouse, TECH_LOGS).run_id != purged.run_id
-    assert warehouse.snapshots.read().count() == 4
+    assert warehouse.snapshots.read().count() == 4 * len(CORE_POLICY.names)
     assert unfinished_reclaims(warehouse) == []
 
 
