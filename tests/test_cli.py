@@ -49,6 +49,14 @@ def test_a_maintenance_routine(run, stored, tmp_path, capsys):
     assert "cutoff=2025-06-01" in "".join(map(Path.read_text, (tmp_path / "text").glob("part-*")))
 
 
+def test_archiving_in_batches_and_restoring_everything(run, stored, tables):
+    purge = "purge", "--archive", "--batch-size", 9, "--batches", "all"
+    routine = [purge, ["restore", "--retention-days", 50_000], ["quarantine"]]
+    assert [run(*step, "--units", "tech_logs") for step in routine] == [SUCCEEDED] * 3
+    assert stored.store.current("spec_trt_log").number == 2
+    assert_same_rows(stored.tables["spec_trt_log"], tables["spec_trt_log"])
+
+
 def test_a_policy_from_a_file(run, stored):
     assert run("purge", "--policy", EXAMPLES / "orders_policy.toml") == SUCCEEDED
     assert list(stored.store) == ["lineitem", "orders"]

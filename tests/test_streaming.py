@@ -15,7 +15,7 @@ from ebbtide import CORE_POLICY, Cascade
 from ebbtide.queries import monitoring
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import Journal
-from ebbtide.streaming import monitors, views
+from ebbtide.streaming import late_rows, monitors, views
 from ebbtide.streaming.late_rows import LateRowFilter
 from ebbtide.streaming.sources import stream_files, stream_log
 from tests.extracts import CUTOFF
@@ -102,7 +102,10 @@ def test_runs_time_out_and_come_back_while_the_stream_runs(warehouse):
     assert bag(monitor.read()) == bag(views.run_states(warehouse.log.read()))
 
 
-def test_late_rows_are_admitted_once_or_dropped(spark, warehouse, tables, awkward_dir, tmp_path):
+def test_late_rows_are_admitted_once_or_dropped(
+    spark, warehouse, tables, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(late_rows, "MAX_LOOSE_FOLDERS", 1)
     cascade = Cascade.by_age(tables, CORE_POLICY, CUTOFF, pin_keys=True)
     inbox = Location(spark, str(tmp_path / "inbox"))
     for number in deliveries(awkward_dir, "payment_audit", tmp_path / "inbox"):
@@ -117,5 +120,6 @@ def test_late_rows_are_admitted_once_or_dropped(spark, warehouse, tables, awkwar
 
     admitted = cascade.split("payment_audit").retained
     assert_same_rows(warehouse.tables["payment_audit"], tables["payment_audit"].union(admitted))
+    assert len(warehouse.store.current("payment_audit").folders) == 3
     tally = gate.tally().withColumnRenamed("day", "audit_day")
     assert_matches_sql(tally, awkward_dir, monitoring.STREAM_LATE_CHILDREN_SQL)
