@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import quoted
+from ebbtide.operators.expiry import MARK, following
+from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin, temporary_pins
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -40,10 +42,16 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return identified(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The ``identified`` documents, with all their columns, less those whose id is ``dropped``."""
-    kept = identified(documents).join(dropped.select("doc_id"), "doc_id", "left_anti")
-    return kept.select(*map(quoted, documents.columns))
+def filter_by_id(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
+    """Keep, or else drop, the ``identified`` documents whose id is listed. All columns stay.
+
+    Documents from Parquet are picked by their positions, so their texts are not shuffled.
+    """
+    names = documents.columns
+    neutral = (name if name == "doc_id" else f"column_{place}" for place, name in enumerate(names))
+    rows = identified(documents).toDF(*neutral)
+    shares = divide(rows, following(pin(ids.selectExpr("doc_id", f"true AS {MARK}")), ["doc_id"]))
+    return shares.rows(lambda split: split.expired if keep else split.retained).toDF(*names)
 
 
 def stored_result[**Options](

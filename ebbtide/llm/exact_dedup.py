@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.arrays import as_binaries, as_lists, bytes_of, is_blank, offsets_of
 from ebbtide.llm.batches import Columns, map_slices
-from ebbtide.llm.corpus import stored_result, texts_by_id, without
+from ebbtide.llm.corpus import filter_by_id, stored_result, texts_by_id
 from ebbtide.operators.skew import SALT, hot_keys, in_lanes
 from ebbtide.sources.scratch import pin
 
@@ -47,7 +47,8 @@ def combine_groups(local_groups: DataFrame, hot_digests: DataFrame) -> DataFrame
     A digest has as many salts as ``hot_digests`` gives it lanes, and otherwise one. The winner of a
     single salt has no rival, so only the contents of hot digests are shuffled a second time.
     """
-    salted = local_groups.withColumn(SALT, F.expr("xxhash64(doc_ids[0])"))
+    # A task that is run again may group its rows differently, but gives them all the same salt.
+    salted = local_groups.withColumn(SALT, F.spark_partition_id())
     in_salt = Window.partitionBy("text_sha256", "_lane", "content")
     merged = pin(
         in_lanes(salted, ["text_sha256"], hot_digests)
@@ -102,4 +103,4 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    return without(documents, exact_duplicates(documents).where("NOT kept"))
+    return filter_by_id(documents, exact_duplicates(documents).where("NOT kept"), keep=False)

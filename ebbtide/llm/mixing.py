@@ -15,8 +15,9 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.expressions import looked_up, named, quoted, text
-from ebbtide.llm.corpus import identified, stored_result, whole_text
+from ebbtide.functions.expressions import looked_up, named, text
+from ebbtide.llm.corpus import filter_by_id, identified, stored_result, whole_text
+from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import look_up
 from ebbtide.sources.scratch import pin
 
@@ -174,5 +175,7 @@ def mixed_documents(
     documents: DataFrame, recipe: Recipe, tokens: Column | None = None
 ) -> DataFrame:
     """The documents that ``mix_sources`` chooses, whole and unchanged, once for each reading."""
-    readings = mix_sources(documents, recipe, tokens).select("doc_id")
-    return identified(documents).join(readings, "doc_id").select(*map(quoted, documents.columns))
+    readings = mix_sources(documents, recipe, tokens)
+    (last,) = readings.selectExpr("coalesce(max(epoch), 0)").first()
+    epochs = (readings.where(f"epoch = {epoch}") for epoch in range(last + 1))
+    return stack(filter_by_id(documents, chosen, keep=True) for chosen in epochs)

@@ -28,7 +28,7 @@ from ebbtide.functions.expressions import named
 from ebbtide.llm.arrays import as_binaries, bytes_of
 from ebbtide.llm.batches import Columns, map_slices
 from ebbtide.llm.components import least_reachable
-from ebbtide.llm.corpus import stored_result, texts_by_id, without
+from ebbtide.llm.corpus import filter_by_id, stored_result, texts_by_id
 from ebbtide.llm.prefix_filter import pairs_across_components
 from ebbtide.llm.set_sketch import REGISTER, JointLikelihood, sketch
 from ebbtide.llm.shingles import overlaps, shingle_sets
@@ -220,4 +220,5 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each group of ``near_duplicates``, with all its columns unchanged."""
-    return without(documents, near_duplicates(documents, similarity).where("NOT kept"))
+    dropped = near_duplicates(documents, similarity).where("NOT kept")
+    return filter_by_id(documents, dropped, keep=False)

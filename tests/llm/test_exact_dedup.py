@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from hashlib import sha256
 
+import pytest
+
 from ebbtide.llm import queries
 from ebbtide.llm.exact_dedup import combine_groups, drop_exact_duplicates, exact_duplicates
 from ebbtide.operators.frames import local_frame
-from tests.llm.corpora import ODD_TEXTS, numbered, with_clashes
-from tests.support import assert_matches_sql, bag
+from ebbtide.sources.scratch import pin
+from tests.llm.corpora import AS_IF_LARGE, ODD_TEXTS, numbered, with_clashes
+from tests.support import assert_matches_sql, assert_same_rows, bag, executed_plan, session_settings
 
 
 def test_the_query_agrees_with_sql(spark, sample_dir):
@@ -52,5 +55,14 @@ def test_dropping_keeps_columns_and_settles_null_and_repeated_ids(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(1, "a"), (2, "b"), (4, None)])
 
 
+@pytest.mark.parametrize("clashes", [["_file", "_mark_0", "_salt"], ["_metadata"]])
+def test_stored_documents_are_dropped_by_position_where_they_have_one(spark, clashes):
+    documents = pin(with_clashes(numbered(spark, "abacb"), clashes))
+    with session_settings(spark, AS_IF_LARGE):
+        kept = drop_exact_duplicates(documents)
+        assert ("Exchange hashpartitioning" in executed_plan(kept)) == ("_metadata" in clashes)
+    assert_same_rows(kept, documents.where("doc_id IN (0, 1, 3)"))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(numbered(spark, [])).collect() == []
