@@ -26,7 +26,7 @@ from ebbtide.llm.arrays import (
     values_of,
 )
 from ebbtide.llm.batches import Columns, map_slices
-from ebbtide.llm.corpus import stored_result
+from ebbtide.llm.corpus import compressed, expand, stored_result
 from ebbtide.llm.suffix_array import eight_bytes
 from ebbtide.operators.skew import look_up
 from ebbtide.sources.scratch import pin
@@ -101,7 +101,7 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _regions(length: int, batch: pa.RecordBatch) -> Columns:
-    data, offsets = bytes_of(batch["text"])
+    data, offsets = bytes_of(expand(batch["text"]))
     stretches, by_text = values_of(batch["stretches"])
     texts, firsts = owners(by_text), stretches.field("first").to_numpy()
     stops = firsts + stretches.field("windows").to_numpy()
@@ -123,5 +123,5 @@ def suspect_regions(texts: DataFrame, length: int) -> DataFrame:
     Beside its bytes and its ``start`` in its document, a region lists its ``stretches``, with the
     ``uses`` of their anchor in the stretch and ``all_uses`` in the corpus.
     """
-    suspects = texts.join(_suspect_stretches(texts, length), "doc_id")
+    suspects = compressed(texts).join(_suspect_stretches(texts, length), "doc_id")
     return map_slices(suspects, partial(_regions, length), REGIONS)

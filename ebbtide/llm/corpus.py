@@ -7,11 +7,15 @@ from contextvars import copy_context
 from functools import wraps
 from typing import Concatenate
 
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import quoted
+from ebbtide.llm.batches import computed
 from ebbtide.operators.expiry import MARK, following
+from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin, temporary_pins
 
@@ -42,6 +46,31 @@ def texts_by_id(documents: DataFrame) -> DataFrame:
     return identified(documents.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array(map(compress, texts.cast(pa.large_binary()).to_pylist()))
+
+
+def compressed(texts: DataFrame) -> DataFrame:
+    """``texts_by_id`` made ready for a shuffle, after which ``expand`` restores them.
+
+    Spark's default shuffle codec has no entropy coder, and so takes only a third off prose.
+    """
+    return texts.withColumn("text", computed(texts.sparkSession, _compress, texts.text, "binary"))
+
+
+def expand(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()))
+
+
+def join_texts(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``texts_by_id`` to stored facts about them, ``compressed`` if that takes a shuffle."""
+    if fits_broadcast(facts):
+        return texts.join(facts, "doc_id", how)
+    restored = computed(texts.sparkSession, expand, F.col("text"), "binary").cast("string")
+    return compressed(texts).join(facts, "doc_id", how).withColumn("text", restored)
+
+
 def filter_by_id(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """Keep, or else drop, the ``identified`` documents whose id is listed. All columns stay.
 

@@ -42,7 +42,7 @@ from ebbtide.llm.batches import (
     map_partitions,
     slices,
 )
-from ebbtide.llm.corpus import stored_result, texts_by_id
+from ebbtide.llm.corpus import join_texts, stored_result, texts_by_id
 from ebbtide.llm.suffix_array import (
     MAX_SHARD_BYTES,
     common_prefixes,
@@ -269,7 +269,7 @@ def remove_repeats(
         (first, stop) -> STRING(substring(content, first + 1, stop - first)))"""
     whole = "IF(is_valid_utf8(part), part, btrim(make_valid_utf8(part), '\ufffd'))"
     return (
-        texts.join(_repeated_spans(texts, length, shard_bytes), "doc_id", "left")
+        join_texts(texts, _repeated_spans(texts, length, shard_bytes), "left")
         .selectExpr("doc_id", "BINARY(text) AS content", "coalesce(spans, array()) AS spans")
         .selectExpr("*", f"{between} AS parts")
         .selectExpr(
