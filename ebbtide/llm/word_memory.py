@@ -12,7 +12,7 @@ from ebbtide.llm.arrays import as_binaries, as_lists, bytes_of
 
 TOKEN_ID = np.dtype("<i4")
 # A worker starts afresh once the words that it remembers, with their ids, take so many bytes.
-CAPACITY = 80 * 2**20
+CAPACITY = 56 * 2**20
 
 
 class WordMemory:
@@ -33,6 +33,8 @@ class WordMemory:
         packed = pa.array(self._encode(new.to_numpy(False).tolist()), pa.large_binary())
         self._words = pa.concat_arrays([self._words, new])
         self._packed = pa.concat_arrays([self._packed, packed])
+        # The allocator would hold on to the outgrown arrays, which are too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self._packed.take(places)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.Array:
