@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named
 from ebbtide.llm.corpus import stored_result, whole_text
+from ebbtide.operators.frames import stack
 from ebbtide.operators.skew import look_up
 from ebbtide.sources.scratch import pin
 
@@ -54,7 +55,8 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Follow every message up to its root.
 
     Returns the ``depth``, ``points`` and number of ``scored`` messages of the path to each message,
-    and for each k a table of the ``ancestor`` that is 2^k replies above a message.
+    and for each k a table of the ``ancestor`` that is 2^k replies above a message. A conversation
+    drops out once all its messages have arrived, so a few deep ones do not make the rest cost more.
     """
     paths = messages.selectExpr(
         "conv_id",
@@ -65,6 +67,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         "BIGINT(score IS NOT NULL) AS scored",
     )
     sums, jumps, counts = ("depth", "points", "scored"), [], [0]
+    rooted = [paths.where("ancestor IS NULL")]
     # A join that brings no message to its root leaves only those that a cycle holds up.
     while (count := (climbing := paths.where("ancestor IS NOT NULL")).count()) not in counts:
         counts.append(count)
@@ -72,14 +75,14 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         above = paths.selectExpr(
             "conv_id", "message_id AS ancestor", f"struct(ancestor, {', '.join(sums)}) AS above"
         )
-        further = look_up(climbing, above, ["conv_id", "ancestor"]).selectExpr(
-            "conv_id",
-            "message_id",
-            "above.ancestor",
-            *(f"{name} + coalesce(above.{name}, 0) AS {name}" for name in sums),
-        )
-        paths = pin(paths.where("ancestor IS NULL").union(further))
-    return paths.where("ancestor IS NULL"), jumps
+        added = (f"{name} + coalesce(above.{name}, 0) AS {name}" for name in sums)
+        joined = look_up(climbing, above, ["conv_id", "ancestor"])
+        further = pin(joined.selectExpr("conv_id", "message_id", "above.ancestor", *added))
+        rooted.append(further.where("ancestor IS NULL"))
+        deeper = further.where("ancestor IS NOT NULL").select("conv_id").distinct()
+        paths = paths.where("ancestor IS NULL").union(further)
+        paths = pin(look_up(paths, deeper, ["conv_id"], "inner"))
+    return stack(rooted), jumps
 
 
 @stored_result
