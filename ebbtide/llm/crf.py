@@ -65,6 +65,10 @@ class Lattice:
         return self._moves * ((left / totals).T @ right)
 
 
+def first_words(offsets: np.ndarray) -> np.ndarray:
+    return offsets[:-1][np.diff(offsets) > 0]
+
+
 def following_words(offsets: np.ndarray) -> np.ndarray:
     """The words that are not the first of their sequence."""
     return ranges(offsets[:-1] + 1, np.maximum(np.diff(offsets) - 1, 0))
@@ -72,16 +76,18 @@ def following_words(offsets: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A weight for each label and hashed feature, and for each pair of consecutive labels."""
+    """A weight for each label and hashed feature, each pair of labels, and each first label."""
 
     features: Features
     weights: np.ndarray
     transitions: np.ndarray
+    openings: np.ndarray
 
     def lattice(self, words: Words, found: tuple[np.ndarray, np.ndarray]) -> Lattice:
         codes, slots = found
         scores = [np.bincount(codes, own[slots], words.vocabulary_size) for own in self.weights]
         by_word = np.stack(scores, axis=1, dtype=np.float32).take(words.codes, 0)
+        by_word[first_words(words.offsets)] += self.openings
         return Lattice(by_word, self.transitions, words.offsets)
 
     def marginals(self, words: Words) -> np.ndarray:
@@ -104,24 +110,26 @@ class _Lesson:
         seconds = following_words(words.offsets)
         self.transitions = self._truth[seconds - 1].T @ self._truth[seconds]
 
-    def gradients(self, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(self, tagger: Tagger) -> tuple[np.ndarray, ...]:
         words, (codes, slots) = self._words, self._found
         lattice = tagger.lattice(words, self._found)
         errors = (self._truth - lattice.marginals()).T
         by_word = [np.bincount(words.codes, error, words.vocabulary_size) for error in errors]
         by_slot = [np.bincount(slots, error[codes], 2**FEATURE_BITS) for error in by_word]
         moves = self.transitions - lattice.expected_transitions()
-        return np.stack(by_slot, dtype=np.float32), moves
+        openings = errors[:, first_words(words.offsets)].sum(axis=1)
+        return np.stack(by_slot, dtype=np.float32), moves, openings
 
 
 def fit_tagger(examples: Sequence[Example], labels: int, features: Features) -> Tagger:
     """Maximise the likelihood of the examples' labels by AdaGrad. They should be in mixed order."""
     lessons = [_Lesson(some, labels, features) for some in batched(examples, EXAMPLES_PER_UPDATE)]
-    # Transitions start at their frequencies, so a word that was never seen gets the usual label.
+    # Labels start at their frequencies, so a word that was never seen gets the usual one.
     seen = sum((lesson.transitions for lesson in lessons), np.ones((labels, labels), np.float32))
     weights = np.zeros((labels, 2**FEATURE_BITS), np.float32)
-    tagger = Tagger(features, weights, np.log(_normalised(seen)))
-    parameters = tagger.weights, tagger.transitions
+    usual = np.log(_normalised(seen.sum(axis=0)))
+    tagger = Tagger(features, weights, np.tile(usual, (labels, 1)), usual)
+    parameters = tagger.weights, tagger.transitions, tagger.openings
     # Starting from 1 keeps a feature that was seen once, with a small error, from a full step.
     squares = [np.ones_like(values) for values in parameters]
     for update in range(max(EPOCHS * len(lessons), MIN_UPDATES) if lessons else 0):
