@@ -1,7 +1,7 @@
 """Write what a purge leaves of one table, moving as little of it as possible.
 
-* A table that is stored in parts has only the parts with a row to alter rewritten. A part that has
-  expired entirely yields no rows, and so drops out.
+* A table that is stored in parts has only the parts with a row to alter rewritten. Where the date
+  alone decides, old months and weeks go by their names, and only their row counts are read.
 * Small key sets are broadcast to the scan. With large ones, a table without payloads is joined by a
   shuffle, and one with payloads is divided by position so that these are never shuffled.
 """
@@ -16,9 +16,11 @@ from operator import attrgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql.types import DateType, TimestampNTZType
 
 from ebbtide.concurrency import run_together
 from ebbtide.functions.expressions import named, total
+from ebbtide.functions.values import type_of
 from ebbtide.jobs.moves import joined, require_same_rows, stage_shares, write_shares
 from ebbtide.operators.expiry import Split
 from ebbtide.operators.payloads import clear_payloads
@@ -26,7 +28,7 @@ from ebbtide.operators.positions import Shares, divide
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
-from ebbtide.sources.store import TableStore, Version
+from ebbtide.sources.store import TableStore, Version, part_name
 from ebbtide.sources.warehouse import cold_name
 
 
@@ -51,9 +53,30 @@ class Rewrite(NamedTuple):
 
 def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     """Stage the version after ``base`` of one of the unit's tables."""
-    name, rows, kept = base.table, unit.cascade.tables[base.table], []
+    if not (lapsed := _lapsed_parts(unit, base)):
+        return _rewrite(unit, unit.cascade.tables[base.table], base, store)
+    rest = replace(base, folders=tuple(base.folders_outside(lapsed)))
+    write = partial(_rewrite, unit, store.read(rest), rest, store)
+    written, dropped = run_together(store.spark, write, store.read(base, lapsed).count)
+    return written._replace(expired_rows=written.expired_rows + dropped)
+
+
+def _lapsed_parts(unit: UnitPlan, base: Version) -> set[str]:
+    """The parts whose name shows that all their rows go.
+
+    That is never so for times with a zone, whose part depends on the session that wrote them.
+    """
+    if not (base.layout and unit.drops_all_old_rows(base.table, base.layout.column)):
+        return set()
+    dated = type_of(unit.tables[base.table].schema, base.layout.column)
+    parts = map(part_name, base.folders) if isinstance(dated, DateType | TimestampNTZType) else ()
+    return base.layout.parts_before(parts, unit.cutoff)
+
+
+def _rewrite(unit: UnitPlan, rows: DataFrame, base: Version, store: TableStore) -> Rewrite:
+    name, kept = base.table, []
     if base.layout:
-        touched = base.layout.parts_of(unit.affected(name))
+        touched = base.layout.parts_of(unit.affected(name, rows))
         rows, kept = store.read(base, touched), base.folders_outside(touched)
     shares = divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
     if unit.action is Action.CLEAR:

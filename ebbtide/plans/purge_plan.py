@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ class UnitPlan:
         policy: the unit's part of the policy.
         tables: those of its tables that exist.
         cascade: the expired rows of those that can be purged.
+        cutoff: the first day that is kept.
         is_batched: whether the marks of the cascade are batch numbers.
         archives: whether deleted rows go into cold storage.
         absent_columns: the optional columns that its tables lack.
@@ -32,6 +34,7 @@ class UnitPlan:
     policy: Policy
     tables: Mapping[str, DataFrame]
     cascade: Cascade
+    cutoff: date
     is_batched: bool = False
     archives: bool = False
     absent_columns: Sequence[str] = ()
@@ -66,9 +69,15 @@ class UnitPlan:
     def payloads(self, name: str) -> list[str]:
         return self.cascade.policy.payload_columns(name, self.cascade.tables[name])
 
-    def affected(self, name: str) -> DataFrame:
-        """The rows that the action alters. Clearing does not alter those cleared before."""
-        split, is_deleted = self.cascade.split(name), self.action is Action.DELETE
+    def drops_all_old_rows(self, name: str, dated_by: str) -> bool:
+        """Whether every row of the table goes, unseen, if this column lies before the cutoff."""
+        table = self.cascade.policy.table(name)
+        needs_rows = self.is_batched or self.archives or table.needs_child
+        return self.action is Action.DELETE and table.date_column == dated_by and not needs_rows
+
+    def affected(self, name: str, rows: DataFrame | None = None) -> DataFrame:
+        """What the action alters of a table, or of some ``rows``. None is cleared a second time."""
+        split, is_deleted = self.cascade.split(name, rows), self.action is Action.DELETE
         return (split if is_deleted else uncleared(split, self.payloads(name))).expired
 
     def result(self, name: str) -> DataFrame:
@@ -119,5 +128,5 @@ def plan_purge(
         else:
             cascade = Cascade.by_age(present, reachable, settings.cutoff, pin_keys)
         manner = bool(size), settings.archive, absent
-        units.append(UnitPlan(name, action, unit, present, cascade, *manner))
+        units.append(UnitPlan(name, action, unit, present, cascade, settings.cutoff, *manner))
     return PurgePlan(tables, tuple(units))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -57,6 +59,13 @@ class Layout:
         """The parts that these rows fall in: at most as many as the table has folders."""
         return {part for (part,) in rows.selectExpr(self.part).distinct().collect()}
 
+    def parts_before(self, parts: Iterable[str], day: date) -> set[str]:
+        """The months or weeks among ``parts`` that are over when ``day`` begins."""
+        month, monday = day.isoformat()[:7], (day - timedelta(days=day.weekday())).isoformat()
+        own = {PartsBy.MONTH: month, PartsBy.WEEK: monday}.get(self.by, "")
+        # Only names whose year has four digits and no sign sort by time.
+        return {part for part in parts if len(part) == len(own) and part < own}
+
     def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         """Deal rows out to ``files`` writers of equal load, each taking neighbouring values.
 

@@ -11,7 +11,9 @@ from ebbtide import Cascade, Link, Policy, PurgeSettings, Table, Warehouse, plan
 from ebbtide.jobs.layout import cluster_for_purge, save_bucketed
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.jobs.recovery import recover_reclaim
+from ebbtide.jobs.rewrite import write_retained
 from ebbtide.operators.file_map import file_layout
+from ebbtide.sources.layout import Layout, PartsBy
 from ebbtide.sources.store import part_name
 from tests.support import assert_same_rows, column, data_files, executed_plan, session_settings
 
@@ -104,6 +106,43 @@ def test_a_purge_rewrites_only_the_parts_that_change(laid_out, source, mode, mon
     assert {name: set(store.current(name).folders) for name in source} == after
 
 
+@pytest.mark.parametrize(
+    ("by", "day", "over", "others"),
+    [
+        (PartsBy.MONTH, date(2025, 3, 1), {"0999-12", "2025-02"}, {"2025-03", "+10000-01"}),
+        (PartsBy.MONTH, date(2025, 3, 31), {"2025-02"}, {"2025-03", "2026-01"}),
+        (PartsBy.WEEK, date(2025, 3, 9), {"2025-02-24"}, {"2025-03-03", "2025-03-10"}),
+        (PartsBy.WEEK, date(2025, 3, 10), {"2025-03-03"}, {"2025-03-10"}),
+        (PartsBy.RANGE, date(2025, 3, 10), set(), {"1", "1000000"}),
+    ],
+)
+def test_names_tell_which_parts_are_over(by, day, over, others):
+    assert Layout(by, "dated").parts_before({*over, *others, "none"}, day) == over
+
+
+def test_the_rows_of_wholly_expired_months_are_counted_but_not_judged(laid_out, monkeypatch):
+    judged, split = set(), Cascade.split
+
+    def watched(self, name, rows=None):
+        files = (self.tables[name] if rows is None else rows).inputFiles()
+        judged.update(part_name(file).partition("/")[0] for file in files)
+        return split(self, name, rows)
+
+    monkeypatch.setattr(Cascade, "split", watched)
+    store, settings = laid_out.store, PurgeSettings(MID_MARCH, retention_days=0)
+    (unit,) = plan_purge(laid_out.read(PRESENT.names), PRESENT, settings).units
+    written = write_retained(unit, store.current("day"), store)
+    assert (written.expired_rows, store.read(written.version).count()) == (73, 108)
+    assert min(judged) == "2025-03"
+
+
+def test_a_childless_row_that_must_stay_keeps_its_expired_month(laid_out):
+    days = Table("day", "M", date_column="dated", needs_child=True)
+    policy = Policy([days, Table("entry", "M")], PRESENT.links, payload_names="body")
+    run_purge(laid_out, policy, PurgeSettings(MID_MARCH, retention_days=0)).require_success()
+    assert column(laid_out.store["day"].where("dated < DATE '2025-03-15'"), "day_id") == [7]
+
+
 def test_a_bucketed_child_is_joined_without_being_shuffled(spark, source, tmp_path):
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     save_bucketed(source["entry"], PRESENT, "entry", "bucketed.entry", buckets=8)
