@@ -15,8 +15,8 @@ from ebbtide.functions.numbers import GIGABYTE, MEGABYTE
 from ebbtide.jobs.measuring import file_sizes, take_snapshot
 from ebbtide.jobs.moves import VerificationError
 from ebbtide.jobs.recovery import ReclaimRecord, take_fingerprints
-from ebbtide.operators.frames import local_frame, session_of
-from ebbtide.operators.integrity import check_foreign_keys, check_unique_keys
+from ebbtide.operators.frames import local_frame
+from ebbtide.operators.integrity import key_flaws
 from ebbtide.operators.run_reports import latest_run
 from ebbtide.plans.policy import Policy, PolicyError
 from ebbtide.plans.settings import Measure
@@ -230,9 +230,5 @@ def _report(
 
 def _key_findings(tables: Mapping[str, DataFrame], policy: Policy) -> set[Row]:
     """The state of every unique and foreign key. Flaws are allowed, but must stay as they are."""
-    checks = []
-    if any(table.unique_keys for table in policy.tables):
-        checks.append(lambda: check_unique_keys(tables, policy).collect())
-    if policy.links:
-        checks.append(lambda: check_foreign_keys(tables, policy.links).collect())
-    return {row for rows in run_together(session_of(tables), *checks) for row in rows}
+    has_keys = policy.links or any(table.unique_keys for table in policy.tables)
+    return set(key_flaws(tables, policy).collect()) if has_keys else set()

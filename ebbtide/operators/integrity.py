@@ -125,6 +125,37 @@ def check_unique_keys(tables: Mapping[str, DataFrame], policy: Policy) -> DataFr
     )
 
 
+def key_flaws(tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
+    """Check unique and foreign keys together, so that a key that is both is shuffled once.
+
+    There is a row for each unique or referenced key and for each link, with its ``row_count`` and
+    ``null_rows``. ``flawed_keys`` are the values that repeat or, for a link, that have no parent,
+    and ``flawed_rows`` are all rows that hold one. The policy needs at least one key or link.
+    """
+    links_to = {(table.name, key): {} for table in policy.tables for key in table.unique_keys}
+    for place, link in enumerate(policy.links):
+        links_to.setdefault((link.parent, link.parent_columns), {})[f"link_{place}"] = link
+
+    def findings(subject: str, counted: str, flaw: str) -> dict[str, str]:
+        return {
+            "subject": text(subject),
+            "row_count": total(counted),
+            "null_rows": total(counted, where="NOT has_key"),
+            "flawed_keys": f"count_if(has_key AND {flaw})",
+            "flawed_rows": total(counted, where=f"has_key AND {flaw}"),
+        }
+
+    def check(name: str, key: Sequence[str], links: Mapping[str, Link]) -> DataFrame:
+        sides = [_side(tables[name], key, holders="1")]
+        reports = [findings(f"{name}({','.join(key)})", "holders", "holders > 1")]
+        for counted, link in links.items():
+            sides.append(_side(tables[link.child], link.child_columns, **{counted: "1"}))
+            reports.append(findings(str(link), counted, f"holders = 0 AND {counted} > 0"))
+        return aggregate_rows(_tally(*sides), reports)
+
+    return stack(check(*key, links) for key, links in links_to.items())
+
+
 def _orphans_after(counted: str) -> dict[str, str]:
     bereft = "has_key AND parents_after = 0"
     new_orphans = total(counted, where=f"{bereft} AND parents_before > 0")

@@ -1,13 +1,15 @@
-"""Telling two tables apart, exactly and by fingerprint."""
+"""Finding flawed keys, and telling two tables apart, exactly and by fingerprint."""
 
 from __future__ import annotations
 
 import pytest
 
+from ebbtide import Link, Policy, Table
 from ebbtide.jobs.recovery import take_fingerprints
 from ebbtide.operators.frames import local_frame
-from ebbtide.operators.integrity import reconcile
+from ebbtide.operators.integrity import key_flaws, reconcile
 from tests.extracts import CUTOFF
+from tests.support import executed_plan
 
 SCHEMA = "a string, b string, c binary, d map<string, timestamp_ntz>"
 ROW = ("x" * 100, None, b"\xff", {"at": CUTOFF})
@@ -38,3 +40,14 @@ def test_the_smallest_differences_are_found(spark):
 def test_tables_with_other_columns_cannot_be_reconciled(spark):
     with pytest.raises(ValueError, match="columns"):
         reconcile({"t": spark.range(1)}, {"t": spark.range(1).selectExpr("INT(id) AS id")})
+
+
+def test_a_key_that_is_unique_and_referenced_is_checked_in_one_shuffle(spark):
+    link = Link("entry", "day", "day_id")
+    days = Table("day", "M", date_column="dated", unique_keys=[("day_id",)])
+    ids = {"day": [1, 2, 2, 2, 3, None], "entry": [1, 2, 8, 9, 9, None, None]}
+    tables = {name: local_frame(spark, zip(each), "day_id long") for name, each in ids.items()}
+    found = key_flaws(tables, Policy([days, Table("entry", "M")], [link]))
+    expected = {"day(day_id)": (6, 1, 1, 3), str(link): (7, 2, 2, 3)}
+    assert {row.subject: row[1:] for row in found.collect()} == expected
+    assert executed_plan(found).count("Exchange hashpartitioning") == 1
