@@ -27,9 +27,9 @@ from ebbtide.operators.preview import preview
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
 from ebbtide.plans.settings import Action, Mode, PurgeSettings, SettingsError
-from ebbtide.sources.database import Database
+from ebbtide.sources.database import ROW_ID, Database
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
-from ebbtide.sources.scratch import temporary_pins
+from ebbtide.sources.scratch import pin, temporary_pins
 from ebbtide.sources.store import TableStore
 from ebbtide.sources.warehouse import Warehouse
 
@@ -52,6 +52,9 @@ def purge_database(
     A unit that fails keeps what it has committed, and the others go on. To finish such a run, or
     one that stopped, call again with its ``run_id`` and settings. It then works from the keys that
     it first read, which matters for parents whose children have already gone.
+
+    A row counts as deleted if it had expired, was there when the call began, and is gone after its
+    batch. So a task that is run again loses no count, and a second call repeats none.
     """
     if rows_per_commit < 1:
         raise ValueError("rows_per_commit must be 1 or more")
@@ -67,9 +70,10 @@ def purge_database(
     journal.flush()
     extracts = TableStore(warehouse.records / "extracts" / journal.run_id)
     try:
+        is_resumed = len(extracts) > 0
         extract = partial(_extract, database, extracts, policy, schemas)
         plan = plan_purge(run_each(spark, extract, names), policy, settings, pin_keys=True)
-        purge = _UnitPurge(database, settings, rows_per_commit, journal)
+        purge = _UnitPurge(database, settings, rows_per_commit, journal, is_resumed)
         reports = list(chain.from_iterable(run_each(spark, purge.run, plan.units).values()))
         result = PurgeResult(warehouse, policy, settings, journal.run_id, reports)
         (status, message), elapsed = result.verdict(), journal.elapsed
@@ -117,6 +121,7 @@ class _UnitPurge:
     settings: PurgeSettings
     rows_per_commit: int
     journal: Journal
+    is_resumed: bool
     turn: Lock = field(default_factory=Lock)
 
     def run(self, unit: UnitPlan) -> list[TableReport]:
@@ -137,6 +142,14 @@ class _UnitPurge:
         reports += [TableReport(name, Outcome.SKIPPED) for name in unit.skipped]
         return reports + [TableReport(name, Outcome.MISSING) for name in unit.missing]
 
+    def _pending(self, unit: UnitPlan, name: str) -> DataFrame:
+        """The expired rows of a table, less those that an earlier call has deleted."""
+        expired = unit.cascade.split(name).expired
+        if not self.is_resumed:
+            return expired
+        remaining = pin(self.database.read(expired.sparkSession, name, []))
+        return expired.join(remaining, ROW_ID, "left_semi")
+
     def _purge_table(self, unit: UnitPlan, counts: Row, numbers: Iterator[int]) -> TableReport:
         """Each commit is logged as a batch. A table without any gets one event of its own."""
         name, dry_run = counts.table_name, self.settings.dry_run
@@ -147,10 +160,11 @@ class _UnitPurge:
             log(rows_affected=counts.expired_rows if dry_run else 0)
         else:
             statement = guarded_change(unit, name, self.database, self.settings.cutoff)
-            expired = unit.cascade.split(name).expired
-            for wave in self.database.waves(expired, counts.expired_rows, self.rows_per_commit):
+            manner = self.rows_per_commit, name if unit.action is Action.DELETE else None
+            pending = self._pending(unit, name)
+            for wave in self.database.waves(pending, counts.expired_rows, self.rows_per_commit):
                 with self.turn:
-                    commits = self.database.change_rows(wave, *statement, self.rows_per_commit)
+                    commits = self.database.change_rows(wave, *statement, *manner)
                 for (rows, seconds), number in zip(commits, numbers):
                     log(rows_affected=rows, batch_number=number, elapsed_seconds=seconds)
                     changed += rows

@@ -75,28 +75,42 @@ class Database:
         return spark.range(least, greatest + 1, width, self.readers).mapInArrow(fetch, schema)
 
     def change_rows(
-        self, row_ids: DataFrame, statement: str, parameters: Sequence[Any], rows_per_commit: int
+        self,
+        row_ids: DataFrame,
+        statement: str,
+        parameters: Sequence[Any],
+        rows_per_commit: int,
+        deletes_from: str | None = None,
     ) -> list[Row]:
         """Run a statement on lists of ``ROW_ID``, with a connection per partition of ``row_ids``.
 
         It must end in a condition, and its ``?`` marks take ``parameters``. The result has
         ``changed`` and ``seconds`` for each commit. A task that is retried repeats its statements,
-        so they must be harmless the second time; what the lost task had committed is then missing
-        from the counts.
+        so they must be harmless the second time. If the statement ``deletes_from`` a table, every
+        listed row that is gone afterwards counts, and so do those that a lost task had committed.
         """
         connect, width = self.connect, min(rows_per_commit, IDS_PER_STATEMENT)
-        statement = self._bound(f"{statement} AND {self.row_id} IN ({', '.join('?' * width)})")
+        is_listed = f"{self.row_id} IN ({', '.join('?' * width)})"
+        statement = self._bound(f"{statement} AND {is_listed}")
+        count_left = deletes_from and self._bound(
+            f"SELECT COUNT(*) FROM {self.name_of(deletes_from)} WHERE {is_listed}"
+        )
+
+        def apply(cursor: Any, listed: tuple) -> int:
+            # A short list repeats an id, so that the database parses one statement.
+            filled = listed + listed[:1] * (width - len(listed))
+            cursor.execute(statement, (*parameters, *filled))
+            if not count_left or cursor.rowcount == len(listed):
+                return cursor.rowcount
+            cursor.execute(count_left, filled)
+            return len(listed) - cursor.fetchone()[0]
 
         def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = (row_id for batch in batches for row_id in batch[ROW_ID].to_pylist())
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for chunk in batched(ids, rows_per_commit):
-                    started, changed = time.monotonic(), 0
-                    for listed in batched(chunk, width):
-                        # A short list repeats an id, so that the database parses one statement.
-                        filler = listed[:1] * (width - len(listed))
-                        cursor.execute(statement, (*parameters, *listed, *filler))
-                        changed += cursor.rowcount
+                    started = time.monotonic()
+                    changed = sum(apply(cursor, listed) for listed in batched(chunk, width))
                     connection.commit()
                     seconds = time.monotonic() - started
                     yield pa.record_batch({"changed": [changed], "seconds": [seconds]})

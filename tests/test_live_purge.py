@@ -152,8 +152,25 @@ def test_what_the_application_changes_meanwhile_is_respected(purge, database, mo
     assert execute(database, f"SELECT 1 FROM file_dispatching {of_file}", extended)
 
 
+def logged_deletions(warehouse):
+    deletions = warehouse.log.read().where("operation = 'DELETE'")
+    return deletions.selectExpr("sum(rows_affected)").first()[0]
+
+
+def test_rows_that_a_lost_task_had_deleted_still_count(purge, warehouse, monkeypatch):
+    change_rows = Database.change_rows
+
+    def after_a_lost_attempt(self, row_ids, *arguments):
+        change_rows(self, row_ids.limit(10), *arguments)
+        return change_rows(self, row_ids, *arguments)
+
+    monkeypatch.setattr(Database, "change_rows", after_a_lost_attempt)
+    (report,) = purge(CORE_POLICY.for_units("TECH_LOGS")).require_success().reports
+    assert logged_deletions(warehouse) == report.rows_deleted == report.rows_expired > 10
+
+
 def test_a_failed_run_is_finished_although_the_children_have_gone(
-    purge, database, tables, monkeypatch
+    purge, database, warehouse, tables, monkeypatch
 ):
     change_rows = Database.change_rows
 
@@ -169,3 +186,6 @@ def test_a_failed_run_is_finished_although_the_children_have_gone(
 
     purge(STATEMENTS, run_id=failed.run_id).require_success()
     assert_holds(database, plan_purge(tables, STATEMENTS, SETTINGS).results())
+    left = sum(len(execute(database, f"SELECT 1 FROM {name}")) for name in STATEMENTS.names)
+    before = sum(tables[name].count() for name in STATEMENTS.names)
+    assert logged_deletions(warehouse) == before - left
