@@ -20,6 +20,9 @@ from ebbtide.llm.arrays import values_of
 from ebbtide.llm.batches import Columns, map_pairs_of_groups
 from ebbtide.llm.corpus import identified
 
+# The components that a shard or a group is planned to hold, and the numbers in a step of a search.
+TILE_COMPONENTS, STEP_CELLS = 2**23, 2**20
+
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
 
@@ -44,8 +47,19 @@ class BlockIndex:
         """The query's row, the id and the score of up to ``k`` best matches of each query.
 
         Ties go to the smaller id, so a block whose bound equals the k-th score is still visited.
-        ``barred`` holds an id for each query that must not match it.
+        ``barred`` holds an id for each query that must not match it. Queries are taken a few at a
+        time, so that working memory does not depend on their number.
         """
+        at_once = max(STEP_CELLS // max(len(self._forward), self._forward[0].size), 1)
+        steps = (slice(first, first + at_once) for first in range(0, len(queries), at_once))
+        best = (self._best(queries[at], k, None if barred is None else barred[at]) for at in steps)
+        ids, scores = map(np.vstack, zip(*best, strict=True))
+        is_match = scores > _NO_SCORE
+        return np.nonzero(is_match)[0], ids[is_match], scores[is_match]
+
+    def _best(
+        self, queries: np.ndarray, k: int, barred: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self._term_maxima.T
         scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
         active = np.arange(len(queries))
@@ -68,8 +82,7 @@ class BlockIndex:
             best = np.lexsort((all_ids, -all_scores))[:, :k]
             scores[rows] = np.take_along_axis(all_scores, best, axis=1)
             ids[rows] = np.take_along_axis(all_ids, best, axis=1)
-        is_match = scores > _NO_SCORE
-        return np.nonzero(is_match)[0], ids[is_match], scores[is_match]
+        return ids, scores
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -106,6 +119,11 @@ def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
     )
 
 
+def _extent(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest or else 1."""
+    return tuple(vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first())
+
+
 def top_matches(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -114,7 +132,7 @@ def top_matches(
     skip_own: bool = True,
     block_size: int = 32,
     shard_size: int = 32_768,
-    group_size: int = 2_048,
+    group_size: int = 32_768,
 ) -> DataFrame:
     """The ``k`` embeddings with the highest inner product with each query; all, if there are fewer.
 
@@ -127,14 +145,17 @@ def top_matches(
     empty one, is continued with zeros. Other columns are ignored, and an empty table on either side
     gives an empty result. Scores that could exceed 64 bits raise an error rather than wrap.
 
-    The three sizes affect only speed and memory. Each shard is sent once per group of queries.
+    The three sizes affect only speed and memory. Each shard is sent once per group of queries and
+    each group once per shard, so equal sizes shuffle the least. Both shrink for long vectors.
     """
     if min(k, block_size, shard_size, group_size) < 1:
         raise ValueError("k and all sizes must be at least 1")
     vectors, asked = _quantised(embeddings, scale), _quantised(queries, scale)
-    groups = max(ceil(asked.count() / group_size), 1)
+    (vector_count, length), (query_count, query_length) = _extent(vectors), _extent(asked)
+    fitting = max(TILE_COMPONENTS // max(length, query_length), 1)
+    groups = max(ceil(query_count / min(group_size, fitting)), 1)
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    shards = max(ceil(vectors.count() / shard_size), ceil(cores / groups))
+    shards = max(ceil(vector_count / min(shard_size, fitting)), ceil(cores / groups))
 
     shard = f"pmod(xxhash64(vec_id DIV {block_size}), {shards})"
     first = f"pmod(xxhash64(vec_id), {groups}) * {shards}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -53,3 +54,19 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     _, _, scores = index.search(asked, 5)
     assert np.array_equal(scores.reshape(-1, 5), -np.sort(-asked @ vectors.T)[:, :5])
     assert index.blocks_scored < 0.05 * 100 * len(asked)
+
+
+def test_many_long_queries_are_searched_in_little_memory():
+    chance = np.random.default_rng(1)
+    vectors, asked = (chance.integers(-9, 9, (size, 512)).astype("f4") for size in (64, 3000))
+    index, barred = BlockIndex(np.arange(64), vectors, 32), np.arange(3000) % 64
+    tracemalloc.start()
+    rows, ids, _ = index.search(asked, 3, barred)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    scores = asked @ vectors.T
+    scores[np.arange(3000), barred] = -np.inf
+    assert np.array_equal(rows, np.repeat(np.arange(3000), 3))
+    assert np.array_equal(ids.reshape(-1, 3), np.argsort(-scores, kind="stable")[:, :3])
+    assert peak < 16 * 2**20
