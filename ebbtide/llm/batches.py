@@ -56,7 +56,11 @@ def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def computed(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], column: Column, result_type: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    column: Column,
+    result_type: str,
+    size: int = SLICE_SIZE,
 ) -> Column:
     """A column that ``function`` derives, value for value, from slices of another."""
     ship_package(spark)
@@ -64,7 +68,7 @@ def computed(
 
     def by_slice(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in columns:
-            yield from (function(values[part]).cast(arrow_type) for part in slices(values))
+            yield from (function(values[part]).cast(arrow_type) for part in slices(values, size))
 
     return F.arrow_udf(by_slice, result_type)(column)
 

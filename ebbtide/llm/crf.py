@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -16,6 +17,8 @@ from ebbtide.llm.words import FEATURE_BITS, Features, Words
 Example = tuple[str, Sequence[tuple[int, int, int]]]
 
 EPOCHS, MIN_UPDATES, EXAMPLES_PER_UPDATE, LEARNING_RATE = 3, 60, 200, 0.3
+# Prepared examples take a hundred times the memory of their text, so only so many updates' stay.
+KEPT_LESSONS = 64
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
@@ -96,26 +99,31 @@ class Tagger:
 
 
 class _Lesson:
-    """Some examples, prepared for computing the gradient of their log-likelihood."""
+    """Some examples, prepared for computing the gradient of their log-likelihood.
+
+    The gradient of the weights covers only ``slots``, the features that the examples have.
+    """
 
     def __init__(self, examples: Sequence[Example], labels: int, features: Features) -> None:
         self._words = words = Words.of(pa.array([text for text, _ in examples], pa.string()))
         self._found = features.of(words)
+        self.slots, self._places = np.unique(self._found[1], return_inverse=True)
         truth = np.zeros(len(words.codes), np.int64)
         for (_, spans), (first, stop) in zip(examples, pairwise(words.offsets), strict=True):
             for start, end, label in spans:
                 touched = (words.ends[first:stop] > start) & (words.starts[first:stop] < end)
                 truth[first:stop][touched] = label
-        self._truth = np.eye(labels, dtype=np.float32)[truth]
-        seconds = following_words(words.offsets)
-        self.transitions = self._truth[seconds - 1].T @ self._truth[seconds]
+        self._truth, seconds = truth, following_words(words.offsets)
+        self.transitions = np.zeros((labels, labels), np.float32)
+        np.add.at(self.transitions, (truth[seconds - 1], truth[seconds]), 1)
 
     def gradients(self, tagger: Tagger) -> tuple[np.ndarray, ...]:
-        words, (codes, slots) = self._words, self._found
+        words, (codes, _) = self._words, self._found
         lattice = tagger.lattice(words, self._found)
-        errors = (self._truth - lattice.marginals()).T
+        errors = -lattice.marginals().T
+        errors[self._truth, np.arange(len(self._truth))] += 1
         by_word = [np.bincount(words.codes, error, words.vocabulary_size) for error in errors]
-        by_slot = [np.bincount(slots, error[codes], 2**FEATURE_BITS) for error in by_word]
+        by_slot = [np.bincount(self._places, error[codes], len(self.slots)) for error in by_word]
         moves = self.transitions - lattice.expected_transitions()
         openings = errors[:, first_words(words.offsets)].sum(axis=1)
         return np.stack(by_slot, dtype=np.float32), moves, openings
@@ -123,18 +131,21 @@ class _Lesson:
 
 def fit_tagger(examples: Sequence[Example], labels: int, features: Features) -> Tagger:
     """Maximise the likelihood of the examples' labels by AdaGrad. They should be in mixed order."""
-    lessons = [_Lesson(some, labels, features) for some in batched(examples, EXAMPLES_PER_UPDATE)]
+    batches = list(batched(examples, EXAMPLES_PER_UPDATE))
+    lesson_at = lru_cache(KEPT_LESSONS)(lambda place: _Lesson(batches[place], labels, features))
     # Labels start at their frequencies, so a word that was never seen gets the usual one.
-    seen = sum((lesson.transitions for lesson in lessons), np.ones((labels, labels), np.float32))
+    counted = (lesson_at(place).transitions for place in range(len(batches)))
+    seen = sum(counted, np.ones((labels, labels), np.float32))
     weights = np.zeros((labels, 2**FEATURE_BITS), np.float32)
     usual = np.log(_normalised(seen.sum(axis=0)))
     tagger = Tagger(features, weights, np.tile(usual, (labels, 1)), usual)
     parameters = tagger.weights, tagger.transitions, tagger.openings
     # Starting from 1 keeps a feature that was seen once, with a small error, from a full step.
     squares = [np.ones_like(values) for values in parameters]
-    for update in range(max(EPOCHS * len(lessons), MIN_UPDATES) if lessons else 0):
-        gradients = lessons[update % len(lessons)].gradients(tagger)
-        for values, square, gradient in zip(parameters, squares, gradients, strict=True):
-            square += gradient**2
-            values += LEARNING_RATE * gradient / np.sqrt(square)
+    for update in range(max(EPOCHS * len(batches), MIN_UPDATES) if batches else 0):
+        lesson = lesson_at(update % len(batches))
+        touched, gradients = (np.s_[:, lesson.slots], ..., ...), lesson.gradients(tagger)
+        for values, square, at, slope in zip(parameters, squares, touched, gradients, strict=True):
+            square[at] += slope**2
+            values[at] += LEARNING_RATE * slope / np.sqrt(square[at])
     return tagger

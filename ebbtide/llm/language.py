@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import looked_up, named
 from ebbtide.llm.arrays import as_structs, owners, per_row, runs
-from ebbtide.llm.batches import computed
+from ebbtide.llm.batches import SLICE_SIZE, computed
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.crf import Example, Tagger, fit_tagger
 from ebbtide.llm.words import PASSAGE, Features, Words
@@ -34,6 +34,8 @@ LEXICON_COUNT = 3
 LONGEST_INSERTION = 12
 # The usual bytes of a passage, and the share of a sampled document's passages that are used.
 _PASSAGE_BYTES, _PASSAGE_SHARE = 320, 1 / 4
+# The most languages for which texts are labelled in slices of the full size.
+_FEW_LANGUAGES = 4
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     tagger: Tagger
 
+    @property
+    def slice_size(self) -> int:
+        """The bytes of text to label at once. Every word takes memory for every language."""
+        return SLICE_SIZE * _FEW_LANGUAGES // max(len(self.languages), _FEW_LANGUAGES)
+
     def label(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         marginals = self.tagger.marginals(words)
@@ -127,7 +134,8 @@ def fit_languages(
 
 
 def _labelled(documents: DataFrame, model: LanguageModel) -> Column:
-    return computed(documents.sparkSession, model.label, whole_text(), RESULT_TYPE)
+    spark = documents.sparkSession
+    return computed(spark, model.label, whole_text(), RESULT_TYPE, model.slice_size)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -32,7 +32,6 @@ SHARDS = (
 )
 
 
-
 class Encoder(Protocol):
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""

@@ -95,6 +95,22 @@ def test_the_language_filter_rejects_wordless_mixed_and_unwanted_texts(spark, la
     assert column(keep_languages(documents, languages, ["ze"]), "doc_id") == [1]
 
 
+def test_many_languages_are_told_apart_in_smaller_slices(spark, languages):
+    # Each made-up language has five ideographs of its own.
+    chance = random.Random(5)
+    scripts = [[chr(0x4E00 + 5 * lang + sign) for sign in range(5)] for lang in range(40)]
+    rows = [
+        (" ".join("".join(chance.choices(signs, k=3)) for _ in range(12)), f"l{lang}", turn == 0)
+        for lang, signs in enumerate(scripts)
+        for turn in range(6)
+    ]
+    documents = local_frame(spark, rows, "text string, lang string, held_out boolean")
+    model = fit_languages(documents.where("NOT held_out"))
+    found = identify_languages(documents.where("held_out"), model).collect()
+    assert [row.lang_pred for row in found] == [row.lang for row in found]
+    assert model.slice_size == languages.slice_size // 10
+
+
 def test_a_model_of_no_documents_knows_no_language(spark):
     model = fit_languages(local_frame(spark, [], "text string, lang string"))
     documents = numbered(spark, ["some words", "1 2"])
