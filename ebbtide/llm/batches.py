@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -24,12 +25,17 @@ from ebbtide.sources.scratch import scratch_folder
 
 # Working memory is a multiple of this, or of the longest single value if that is longer.
 SLICE_SIZE = 2**22
+# For work that holds many numbers for every word, and so takes fifty times the size of its text.
+SMALL_SLICE_SIZE = 2**20
 
 Columns = Mapping[str, Any]
 
 _shipping = Lock()
 _supplied: WeakSet = WeakSet()
 
+_built: dict[Hashable, Any] = {}
+_in_use: set[Hashable] = set()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package, unless it came in an archive that they have as well."""
@@ -47,6 +53,26 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def kept_by_worker[Source: Hashable, Made](build: Callable[[Source], Made], source: Source) -> Made:
+    """What ``build`` makes of ``source``. A worker keeps it until a task has had no use for it."""
+    key = build, source
+    if key not in _built:
+        _built[key] = build(source)
+    _in_use.add(key)
+    return _built[key]
+
+
+def tidily[Result](results: Iterable[Result]) -> Iterator[Result]:
+    """The results of a task. Its worker lives on, and so gives back the memory that it can."""
+    yield from results
+    if idle := _built.keys() - _in_use:
+        for key in idle:
+            del _built[key]
+        gc.collect()
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Divide strings, binaries or lists into runs of whole values of about ``size`` elements."""
     is_list = pa.types.is_nested(column.type)
@@ -67,8 +93,8 @@ def computed(
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def by_slice(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in columns:
-            yield from (function(values[part]).cast(arrow_type) for part in slices(values, size))
+        parts = (values[part] for values in columns for part in slices(values, size))
+        return tidily(function(part).cast(arrow_type) for part in parts)
 
     return F.arrow_udf(by_slice, result_type)(column)
 
@@ -84,16 +110,20 @@ def map_partitions(
 ) -> DataFrame:
     """Replace the batches of each partition by the sets of columns that ``function`` yields."""
     pack = _packer(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(pack, function(batches)), schema)
+    return rows.mapInArrow(lambda batches: tidily(map(pack, function(batches))), schema)
 
 
 def map_slices(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    by: str = "text",
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Replace each slice of rows, sized ``by`` one column, by the columns of ``function``."""
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (function(batch[part]) for batch in batches for part in slices(batch[by]))
+        return (function(batch[part]) for batch in batches for part in slices(batch[by], size))
 
     return map_partitions(rows, by_slice, schema)
 

@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import quoted
-from ebbtide.llm.batches import computed
+from ebbtide.llm.batches import SLICE_SIZE, computed
 from ebbtide.operators.expiry import MARK, following
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin, temporary_pins
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held three times, none of them on the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_SIZE),
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -95,12 +99,14 @@ def stored_result[**Options](
     @wraps(operator)
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
         settings, caller = rows.sparkSession.conf, copy_context()
-        before = settings.get(SHUFFLE_CLEANUP_SETTING)
-        settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+        before = {name: settings.get(name) for name in STEP_SETTINGS}
+        for name, value in STEP_SETTINGS.items():
+            settings.set(name, value)
         try:
             with temporary_pins():
                 return caller.run(pin, operator(rows, *args, **kwargs))
         finally:
-            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+            for name, value in before.items():
+                settings.set(name, value)
 
     return run

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import looked_up, named
 from ebbtide.llm.arrays import as_structs, owners, per_row, runs
-from ebbtide.llm.batches import SLICE_SIZE, computed
+from ebbtide.llm.batches import SMALL_SLICE_SIZE, computed
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.crf import Example, Tagger, fit_tagger
 from ebbtide.llm.words import PASSAGE, Features, Words
@@ -48,7 +48,7 @@ class LanguageModel:
     @property
     def slice_size(self) -> int:
         """The bytes of text to label at once. Every word takes memory for every language."""
-        return SLICE_SIZE * _FEW_LANGUAGES // max(len(self.languages), _FEW_LANGUAGES)
+        return SMALL_SLICE_SIZE * _FEW_LANGUAGES // max(len(self.languages), _FEW_LANGUAGES)
 
     def label(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named
 from ebbtide.llm.arrays import as_binaries, bytes_of
-from ebbtide.llm.batches import Columns, map_slices
+from ebbtide.llm.batches import SMALL_SLICE_SIZE, Columns, map_slices
 from ebbtide.llm.components import least_reachable
 from ebbtide.llm.corpus import filter_by_id, stored_result, texts_by_id
 from ebbtide.llm.prefix_filter import pairs_across_components
@@ -122,7 +122,8 @@ def _links(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> Dat
     sketched = _at_both_ends(pairs, suspects, "n_shingles", "registers")
     plausible = map_slices(sketched, partial(_plausible, similarity), schema, by="registers")
     spelled_out = _at_both_ends(plausible, suspects, "text")
-    return pin(map_slices(spelled_out, partial(_verified, similarity), schema))
+    verify = partial(_verified, similarity)
+    return pin(map_slices(spelled_out, verify, schema, size=SMALL_SLICE_SIZE))
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -203,7 +204,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     """
     texts = texts_by_id(documents)
     schema = "doc_id long, digest binary, n_shingles long, registers binary"
-    sketches = pin(map_slices(texts, partial(_sketches, similarity), schema))
+    sketches = pin(map_slices(texts, partial(_sketches, similarity), schema, size=SMALL_SLICE_SIZE))
 
     worded = sketches.where("n_shingles > 0")
     groups = worded.groupBy("digest").agg(*named(original="min(doc_id)", copies="count(*)"))

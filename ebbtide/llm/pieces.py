@@ -15,7 +15,7 @@ import heapq
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from math import inf
 from os.path import commonprefix
 from pathlib import Path
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ebbtide.llm.arrays import as_binaries, as_structs, bytes_of, offsets_of, values_of
-from ebbtide.llm.batches import computed
+from ebbtide.llm.batches import computed, kept_by_worker
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.word_memory import WordMemory
 
@@ -215,7 +215,7 @@ class _Codec:
         return pa.array([text.removeprefix(mark).decode(errors="replace") for text in spelled])
 
 
-_codec = lru_cache(maxsize=1)(_Codec)
+_codec = partial(kept_by_worker, _Codec)
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:

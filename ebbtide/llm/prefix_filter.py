@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named
-from ebbtide.llm.batches import Columns, map_slices
+from ebbtide.llm.batches import SMALL_SLICE_SIZE, Columns, map_slices
 from ebbtide.llm.shingles import shingle_sets
 from ebbtide.operators.skew import look_up
 from ebbtide.sources.scratch import pin
@@ -90,7 +90,7 @@ def pairs_across_components(crowd: DataFrame, width: int, ratio: Fraction) -> Da
     outside its main component look for partners, so a large component costs what its size does.
     """
     schema = "shingle long, doc_id long, component_id long, size long"
-    postings = pin(map_slices(crowd, partial(_postings, width), schema))
+    postings = pin(map_slices(crowd, partial(_postings, width), schema, size=SMALL_SLICE_SIZE))
     contested = pin(_contested(pin(_prefixes(postings, ratio)), ratio))
 
     # A posting that is not early meets only those that are.

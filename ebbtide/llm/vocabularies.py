@@ -9,7 +9,7 @@ from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ebbtide.llm.arrays import bytes_of, is_blank
+from ebbtide.llm.batches import kept_by_worker
 from ebbtide.llm.word_memory import WordMemory
 
 # Latin, Greek and Cyrillic letters, after at most one space.
@@ -116,4 +117,4 @@ class _Encoder:
         return self._memory.encode(data, offsets, cuts)
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = partial(kept_by_worker, _Encoder)
