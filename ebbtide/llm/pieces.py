@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ebbtide.llm.arrays import as_binaries, as_structs, bytes_of, offsets_of, values_of
-from ebbtide.llm.batches import computed, kept_by_worker
+from ebbtide.llm.batches import SMALL_SLICE_SIZE, computed, kept_by_worker
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.word_memory import WordMemory
 
@@ -38,7 +38,7 @@ _TRAINER_FIELD, _KIND_FIELD = 2, 3
 _UNIGRAM, _BPE = 1, 2
 # How much less likely than the rarest piece a unigram model takes an unknown character to be.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 2**18
+_REMEMBERED_PAIRS = 2**16
 
 
 def _fields(message: bytes) -> dict[int, int | bytes]:
@@ -231,11 +231,11 @@ def encode_pieces(documents: DataFrame, model: PieceModel, verify: bool = False)
     Null and empty texts have no ids. Each row gives one row, repeated or not. No other column is
     read; they all pass through, except that one named like a result is replaced.
     """
-    spark, text = documents.sparkSession, whole_text()
+    text, derived = whole_text(), partial(computed, documents.sparkSession, size=SMALL_SLICE_SIZE)
     if not verify:
-        return documents.withColumn("token_ids", computed(spark, model.encode, text, "array<int>"))
+        return documents.withColumn("token_ids", derived(model.encode, text, "array<int>"))
     result_type = "struct<token_ids: array<int>, round_trip: boolean>"
-    result = computed(spark, model.encode_and_verify, text, result_type)
+    result = derived(model.encode_and_verify, text, result_type)
     return documents.withColumns({name: result[name] for name in ("token_ids", "round_trip")})
 
 
