@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+_holding = Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_original_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``conf`` overrides the defaults."""
@@ -27,3 +34,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+@contextmanager
+def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session. Each is restored when the last thread that holds it is done."""
+    with _holding:
+        for name, value in settings.items():
+            _original_values.setdefault((spark, name), spark.conf.get(name, None))
+            spark.conf.set(name, value)
+            _holders[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _holding:
+            _holders.subtract((spark, name) for name in settings)
+            for name in [name for name in settings if not _holders[spark, name]]:
+                del _holders[spark, name]
+                if (original := _original_values.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
