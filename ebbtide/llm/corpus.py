@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 from typing import Concatenate
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import quoted
@@ -17,6 +18,7 @@ from ebbtide.llm.batches import SLICE_SIZE, computed
 from ebbtide.operators.expiry import MARK, following
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import divide
+from ebbtide.session import held_settings
 from ebbtide.sources.scratch import pin, temporary_pins
 
 STEP_SETTINGS = {
@@ -87,26 +89,26 @@ def filter_by_id(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     return shares.rows(lambda split: split.expired if keep else split.retained).toDF(*names)
 
 
-def stored_result[**Options](
-    operator: Callable[Concatenate[DataFrame, Options], DataFrame],
-) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
-    """Make an operator of many steps run at once, and leave only its result in the shared folder.
+@contextmanager
+def in_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Run many steps, and leave only what is passed to the yielded function in the shared folder.
 
     Each step ends in a table, so its shuffle files are released as soon as that is written, and the
-    tables are removed when the result is. Disk use peaks at the largest step, not at their sum.
+    tables are removed when the block ends. Disk use peaks at the largest step, not at their sum.
     """
+    caller = copy_context()
+    with held_settings(spark, STEP_SETTINGS), temporary_pins():
+        yield partial(caller.run, pin)
+
+
+def stored_result[**Options](
+    operator: Callable[Concatenate[DataFrame, Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
+    """Make an operator run at once, ``in_steps``, and keep only its result."""
 
     @wraps(operator)
     def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        settings, caller = rows.sparkSession.conf, copy_context()
-        before = {name: settings.get(name) for name in STEP_SETTINGS}
-        for name, value in STEP_SETTINGS.items():
-            settings.set(name, value)
-        try:
-            with temporary_pins():
-                return caller.run(pin, operator(rows, *args, **kwargs))
-        finally:
-            for name, value in before.items():
-                settings.set(name, value)
+        with in_steps(rows.sparkSession) as keep:
+            return keep(operator(rows, *args, **kwargs))
 
     return run
