@@ -13,6 +13,9 @@ Operators go from DataFrames to DataFrames. A corpus is a table with a whole-num
 ``reply_trees``   picks the best branches of conversations, which ``chat`` turns into text
 ``pieces``        encodes and decodes with a SentencePiece model
 ``token_files``   stores token ids in Parquet files made for selective reads
+``alignment``     lines up the tokens of two tokenizers, and counts the ids that meet
+``sharding``      writes shuffled shards that each have the mixture of the whole corpus
 ``search``        finds the vectors with the highest inner products
+``clustering``    groups vectors around centroids
 ================  ==============================================================================
 """

@@ -88,6 +88,10 @@ class PieceModel:
     def decode(self, token_ids: pa.Array) -> pa.Array:
         return _codec(self).decode(token_ids)
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for, with a space for the mark of a word."""
+        return _codec(self).surfaces
+
     def encode_and_verify(self, texts: pa.Array) -> pa.Array:
         token_ids = self.encode(texts)
         return as_structs(token_ids=token_ids, round_trip=pc.equal(self.decode(token_ids), texts))
@@ -174,7 +178,7 @@ class _Codec:
                 surfaces.append(piece.encode())
                 scores[piece] = library.get_score(key)
                 self._packed_ids[piece] = array("i", [key]).tobytes()
-        self._surfaces, self._unknown_id = pa.array(surfaces, pa.large_binary()), library.unk_id()
+        self.surfaces, self._unknown_id = pa.array(surfaces, pa.large_binary()), library.unk_id()
         self._marks_first_word = library.normalize("a") == WORD_MARK + "a"
         self._segmenter = _Segmenter(scores, model.is_bpe)
         self._memory = WordMemory(self._encode_words)
@@ -208,8 +212,8 @@ class _Codec:
     def decode(self, token_ids: pa.Array) -> pa.Array:
         ids, offsets = values_of(token_ids)
         ids = ids.fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        data, ends = bytes_of(self._surfaces.take(ids))
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self._unknown_id)
+        data, ends = bytes_of(self.surfaces.take(ids))
         mark = b" " if self._marks_first_word else b""
         spelled = as_binaries(data, ends[offsets]).to_pylist()
         return pa.array([text.removeprefix(mark).decode(errors="replace") for text in spelled])

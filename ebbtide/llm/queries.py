@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.llm.alignment import View, align_corpus
 from ebbtide.llm.arrays import as_binaries, values_of
 from ebbtide.llm.batches import computed
+from ebbtide.llm.clustering import KMeans, cluster_embeddings
 from ebbtide.llm.exact_dedup import exact_duplicates
 from ebbtide.llm.language import fit_languages, identify_languages
 from ebbtide.llm.mixing import Recipe, mix_sources
@@ -17,7 +20,9 @@ from ebbtide.llm.near_dedup import Similarity, near_duplicates
 from ebbtide.llm.pieces import PieceModel, encode_pieces
 from ebbtide.llm.repeats import remove_repeats
 from ebbtide.llm.search import top_matches
+from ebbtide.llm.sharding import Sharding, write_shards
 from ebbtide.llm.token_files import TokenFiles
+from ebbtide.llm.token_groups import Alignment, TokenizerPair
 from ebbtide.llm.toxicity import fit_toxicity, score_toxicity
 from ebbtide.llm.vocabularies import JsonTokenizer, tokenizer_path
 from ebbtide.queries.extract import read_table
@@ -122,6 +127,53 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 40 after five rounds, with its distance and the inertias."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_embeddings(embeddings, KMeans(k=40, dimensions=64, seed=2))
+    digest = "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256"
+    figures = clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest)
+    joined = members.join(F.broadcast(figures), "cluster")
+    return joined.select(*members.columns, *figures.columns[1:])
+
+
+def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write eight shards that mix the sources alike, and read back where each document went.
+
+    They are balanced by ``rows``, so there is no ``grown_shard``: another count deals all anew.
+    """
+    folder = scratch_folder(spark, "shards")
+    documents = read_table(spark, data_dir, "documents")
+    stored = write_shards(documents, Sharding(shards=8, seed=2025), folder.uri)
+    folder.remove_at_exit()
+    content = "BINARY(coalesce(text, ''))"
+    return stored.selectExpr(
+        "doc_id",
+        f"length({content}) + 1L AS size",
+        f"crc32({content}) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "INT(NULL) AS grown_shard",
+        "source",
+    )
+
+
+def _group_digests(alignment: Alignment) -> pa.Array:
+    written = alignment.notation()
+    return pa.array([hashlib.sha256(each).hexdigest() if each else "" for each in written])
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up."""
+    tokenizers = TokenizerPair(
+        JsonTokenizer.load(tokenizer_path(BYTE_TOKENIZER), match_special=False),
+        PieceModel.load(tokenizer_path(PIECE_MODEL)),
+    )
+    digests = View("groups_sha256", "string", _group_digests)
+    return align_corpus(read_table(spark, data_dir, "documents"), tokenizers, digests).documents
+
+
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

@@ -52,6 +52,18 @@ class JsonTokenizer:
         """The ids of each whole text. None may be null."""
         return _encoder(self).encode(texts)
 
+    def spellings(self) -> pa.Array:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        definition = json.loads(self.definition)
+        if (definition["decoder"] or {}).get("type") != "ByteLevel":
+            raise ValueError("only the tokens of a byte-level vocabulary have known bytes")
+        unnamed = {ord(name): byte for byte, name in enumerate(_BYTE_NAMES)}
+        entries = definition["model"]["vocab"].items()
+        spelled = {key: entry.translate(unnamed).encode("latin-1") for entry, key in entries}
+        spelled |= {added["id"]: added["content"].encode() for added in definition["added_tokens"]}
+        by_id = [spelled.get(key, b"") for key in range(max(spelled) + 1)]
+        return pa.array(by_id, pa.large_binary())
+
 
 def _splits_into_words(definition: dict) -> bool:
     """Whether texts are left as they are, and cut by the usual pattern of byte-level BPE."""
