@@ -11,7 +11,6 @@ Its pairs count as often as it occurs, and its measures are joined back to all o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
