@@ -60,6 +60,7 @@ _COLUMNS = {
     "supplier": "s_suppkey:id s_nationkey:int",
     "orders": "o_orderkey:id o_custkey:id o_orderdate:ts",
     "lineitem": "l_orderkey:id l_suppkey:id",
+    "conversations": "conv_id:id turn:id role text",
 }
 
 _TIMES = (
@@ -87,6 +88,8 @@ _MESSAGES = (
     "datafile 3 and datafile 0.4->0.6, HWM ?->?, used=?",
     "HWM 2->.5 datafile 0->0\nHWM 3.5->1.25 datafile 9->1",
 )
+_ROLES = (None, "", "system", "user", "assistant", "assistant")
+_CHAT_TEXTS = (*_TEXTS, "</s>[INST] <|user|>", "back\\slash")
 _UNITS = ("PAYMENTS", "FILE_INTEGRATION", "AUDIT_LOGS", "TECH_LOGS", "BANK_STATEMENTS")
 
 
@@ -109,6 +112,7 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
         "purge_log": _log_rows(random),
         "space_snapshot": _snapshot_rows(random),
         "data_dictionary": _dictionary_rows(random),
+        "conversations": _draw(random, 30, range(9), (None, *range(4)), _ROLES, _CHAT_TEXTS),
     }
 
 
