@@ -83,5 +83,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and add up the rows that the steps of its plan have shuffled."""
+    rows.collect()
+    pending, written = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.metrics().contains("shuffleRecordsWritten"):
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return written
+
+
 def data_files(folder: object) -> set[Path]:
     return {path for path in Path(str(folder)).rglob("*.parquet") if path.is_file()}
