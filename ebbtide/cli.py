@@ -235,6 +235,8 @@ def _common_options() -> ArgumentParser:
     what.add_argument("--mode", help="FULL (default), CLOB_ONLY or CLOB_N_LOGS")
     what.add_argument("--batch-size", help="work in batches of this many rows of each root")
     what.add_argument("--batches", help="how many batches to take (default: 1), or ALL")
+    what.add_argument("--waves", help="in how many commits to take them (default: 3), or ALL")
+    what.add_argument("--parallel-units", help="how many units run at a time (default: ALL)")
     what.add_argument("--measure", help="FILE_BYTES (default) or LOGICAL_BYTES, for snapshots")
     for switch in ("dry-run", "archive", "protect-shared", "purge-childless", "require-all-tables"):
         what.add_argument(f"--{switch}", action=BooleanOptionalAction)

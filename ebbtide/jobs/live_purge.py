@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from ebbtide.concurrency import run_each
 from ebbtide.jobs.live_statements import guarded_change
-from ebbtide.jobs.purge import PurgeResult, log_operation
+from ebbtide.jobs.purge import PurgeResult
 from ebbtide.jobs.staging import Outcome, TableReport
+from ebbtide.jobs.waves import log_operation
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.preview import preview
 from ebbtide.plans.policy import Policy

@@ -14,26 +14,30 @@ from ebbtide.operators.sizing import component_sizes, table_sizes
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.settings import Measure
 from ebbtide.sources.footprint import data_files
+from ebbtide.sources.run_log import ORCHESTRATOR, Journal
 from ebbtide.sources.snapshot_history import Capture
 from ebbtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _readable(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
+def _readable(warehouse: Warehouse, run_id: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Those of the tables that can be opened. One that a run only measures must not stop it."""
-    tables = {}
+    tables, journal = {}, Journal(warehouse.log, run_id)
     for name, opening in attempt_each(warehouse.spark, warehouse.tables.get, sorted(names)).items():
         if error := opening.exception():
             logger.warning("could not measure %s", name, exc_info=error)
+            message = f"{name} is missing from the size snapshot: {error}"
+            journal.add(ORCHESTRATOR, "SNAPSHOT", "WARNING", message=message)
         elif opening.result() is not None:
             tables[name] = opening.result()
+    journal.flush()
     return tables
 
 
-def file_sizes(warehouse: Warehouse, names: Iterable[str]) -> dict[str, int]:
-    """The bytes in the files of each of the tables that exists."""
-    tables = _readable(warehouse, names)
+def file_sizes(warehouse: Warehouse, run_id: str, names: Iterable[str]) -> dict[str, int]:
+    """The bytes in the files of each of the tables that exists, for a snapshot of a run."""
+    tables = _readable(warehouse, run_id, names)
     return run_each(warehouse.spark, lambda name: data_files(tables[name]).size_bytes, tables)
 
 
@@ -51,8 +55,8 @@ def take_snapshot(
     Only logical bytes can be told apart ``by_component``.
     """
     if measure is Measure.FILE_BYTES:
-        sizes = file_sizes(warehouse, names)
-    elif not (tables := _readable(warehouse, names)):
+        sizes = file_sizes(warehouse, run_id, names)
+    elif not (tables := _readable(warehouse, run_id, names)):
         return False
     elif by_component:
         sizes = component_sizes(tables, policy)

@@ -13,7 +13,7 @@ from ebbtide.operators.expiry import Split
 from ebbtide.operators.frames import stack
 from ebbtide.operators.integrity import fingerprints
 from ebbtide.sources.files import Location
-from ebbtide.sources.store import TableStore, Version, VersionConflict
+from ebbtide.sources.store import TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 
 # A share holds a broadcast while it is written. This bounds their number over all tables and jobs.
@@ -71,8 +71,7 @@ def publish_together(warehouse: Warehouse, run_id: str, versions: Iterable[Versi
     """
     versions = list(versions)
     for version in versions:
-        if warehouse.store.published(version.table, version.number):
-            raise VersionConflict(f"{version.table} has changed since it was read")
+        warehouse.store.require_publishable(version)
     numbers = {version.table: version.number for version in versions}
     noted = [asdict(each.noting(run_id=run_id, published_with=numbers)) for each in versions]
     if noted:
@@ -80,18 +79,19 @@ def publish_together(warehouse: Warehouse, run_id: str, versions: Iterable[Versi
         finish_move(warehouse, run_id)
 
 
-def _unpublished(warehouse: Warehouse, run_id: str) -> list[Version]:
-    recorded = map(Version.from_dict, (_records(warehouse) / f"{run_id}.json").read_json())
-    return [each for each in recorded if warehouse.store.published(each.table, each.number) != each]
+def _recorded(warehouse: Warehouse, run_id: str) -> list[Version]:
+    return list(map(Version.from_dict, (_records(warehouse) / f"{run_id}.json").read_json()))
 
 
 def finish_move(warehouse: Warehouse, run_id: str) -> None:
     """Publish what a run has recorded and not yet published."""
-    for version in _unpublished(warehouse, run_id):
-        warehouse.store.publish(version)
+    for version in _recorded(warehouse, run_id):
+        warehouse.store.commit(version)
 
 
 def unfinished_moves(warehouse: Warehouse) -> list[str]:
     """The runs that stopped between the first and the last table of a move."""
     run_ids = (name.removesuffix(".json") for name in _records(warehouse).names())
-    return [run_id for run_id in run_ids if _unpublished(warehouse, run_id)]
+    lasts = {run_id: _recorded(warehouse, run_id)[-1] for run_id in run_ids}
+    is_published = warehouse.store.replacement
+    return [run_id for run_id, last in lasts.items() if not is_published(last.table, last.number)]

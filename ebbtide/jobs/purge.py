@@ -1,45 +1,36 @@
 """The purge run.
 
-All units are written and verified side by side. Each is then *committed* by storing a record of
-what it wrote, and published table by table, leaves first. A unit that fails before its commit is
-logged and left as it was, while the others go on. After the commit nothing is planned again: a run
-that stops is finished from the records by ``resume_purge``.
+Units run side by side, and each commits, publishes and logs its own work as it goes; see ``waves``.
+A unit that fails is logged and left as its last commit left it, while the others go on. Nothing
+that has been committed is planned again: a run that stops is finished from its records by
+``resume_purge``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import Future
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ebbtide.concurrency import attempt_each
+from ebbtide.concurrency import MAX_CONCURRENT_JOBS, run_each
 from ebbtide.functions.expressions import named, total
 from ebbtide.jobs.measuring import file_sizes, keep_report, take_snapshot
-from ebbtide.jobs.staging import (
-    BATCH_SCHEMA,
-    REPORT_SCHEMA,
-    Outcome,
-    StagedUnit,
-    TableReport,
-    stage_unit,
-)
+from ebbtide.jobs.staging import REPORT_SCHEMA, Outcome, TableReport
+from ebbtide.jobs.waves import Attempt, UnitRun
 from ebbtide.operators.dictionary import with_typed_payloads
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.run_reports import IS_ERROR, IS_SUCCESS, is_operation, of_run, run_summary
 from ebbtide.operators.snapshots import compare_components, compare_snapshots
 from ebbtide.plans.policy import Policy
-from ebbtide.plans.purge_plan import UnitPlan, plan_purge
-from ebbtide.plans.settings import Action, Measure, PurgeSettings
+from ebbtide.plans.purge_plan import plan_purge
+from ebbtide.plans.settings import Measure, PurgeSettings
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import ORCHESTRATOR, Journal, new_run_id
-from ebbtide.sources.scratch import temporary_pins
 from ebbtide.sources.snapshot_history import AFTER, BEFORE, Capture
-from ebbtide.sources.store import Version, VersionConflict
+from ebbtide.sources.store import Version
 from ebbtide.sources.warehouse import Warehouse, cold_name
 
 logger = logging.getLogger(__name__)
@@ -128,13 +119,13 @@ def run_purge(
 def resume_purge(warehouse: Warehouse, run_id: str) -> PurgeResult:
     """Finish a run that stopped, under its own settings and cutoff.
 
-    Tables that it published stay as they are, and nothing is logged a second time.
+    The waves that it committed stand, and nothing is logged a second time.
     """
     record = (_records(warehouse) / run_id / _RUN_RECORD).read_json()
     policy, settings = Policy.from_dict(record["policy"]), PurgeSettings(**record["settings"])
     events = of_run(warehouse.log.read(), run_id).where(f"NOT ({IS_ERROR})")
-    kinds = events.selectExpr("module", "operation", "table_name", "batch_number IS NOT NULL")
-    logged = set(kinds.distinct().collect())
+    kind = "module", "operation", "table_name", *named(of_batch="batch_number IS NOT NULL")
+    logged = {row[:-1]: row[-1] for row in events.groupBy(*kind).max("batch_number").collect()}
     opened = warehouse.open(settings.selected(policy))
     return _Run(warehouse, policy, settings, run_id, *opened, logged).execute()
 
@@ -145,19 +136,12 @@ def unfinished_purges(warehouse: Warehouse) -> list[str]:
     return [run for run in records.names() if not (records / run / _FINISHED_RECORD).exists()]
 
 
-def log_operation(action: Action, dry_run: bool) -> str:
-    """The operation under which a unit logs its counts."""
-    if dry_run:
-        return "DRY_RUN_COUNT"
-    return "DELETE" if action is Action.DELETE else "CLOB_CLEAR"
-
-
-def reconcile_runs(warehouse: Warehouse) -> DataFrame:
+def reconcile_runs(warehouse: Warehouse, log: DataFrame | None = None) -> DataFrame:
     """Hold what the log says of each finished run and table against what the run recorded.
 
     The ``verdict`` is ``MATCH``, ``NO_TOTAL`` if the table's total is not in the log, or
     ``MISMATCH`` if that total, or the sum of the table's batches, differs from the
-    ``recorded_rows``.
+    ``recorded_rows``. Give a ``log`` to audit a copy of the warehouse's own, such as an export.
     """
     (records := _records(warehouse)).make_folder()
     schema = "run_id string, is_batched boolean, counts map<string, long>"
@@ -177,7 +161,7 @@ def reconcile_runs(warehouse: Warehouse) -> DataFrame:
         WHEN total_rows = recorded_rows AND batch_rows = IF(is_batched, total_rows, 0) THEN 'MATCH'
         ELSE 'MISMATCH' END AS verdict"""
     return (
-        warehouse.log.read()
+        (warehouse.log.read() if log is None else log)
         .where(f"{counting} AND {IS_SUCCESS}")
         .unionByName(recorded, allowMissingColumns=True)
         .groupBy("run_id", "table_name")
@@ -192,7 +176,7 @@ def _records(warehouse: Warehouse) -> Location:
 
 
 class _Run:
-    """One attempt at a run. ``logged`` are the kinds of event that earlier attempts have logged."""
+    """One attempt at a run. For ``logged``, see ``Attempt``."""
 
     def __init__(
         self,
@@ -202,32 +186,32 @@ class _Run:
         run_id: str,
         tables: Mapping[str, DataFrame],
         bases: Mapping[str, Version],
-        logged: Collection[tuple] = (),
+        logged: Mapping[tuple, int | None] | None = None,
     ) -> None:
         self.warehouse, self.policy, self.settings = warehouse, policy, settings
-        self.plan = plan_purge(tables, policy, settings, pin_keys=not settings.dry_run)
-        self.bases = bases
         self.run_id = run_id
         self.records = _records(warehouse) / run_id
-        self.attempt = len((self.records / "attempts").names()) + 1
         self.journal = Journal(warehouse.log, run_id)
-        self.logged = logged
-        self.counts: dict[str, int] = {}
+        number = len((self.records / "attempts").names()) + 1
+        self.attempt = Attempt(
+            warehouse, policy, settings, self.journal, self.records, number, logged or {}
+        )
+        plan = plan_purge(tables, policy, replace(settings, batch_size=None))
+        self.units = [UnitRun(self.attempt, unit, bases) for unit in plan.units]
 
     def execute(self) -> PurgeResult:
-        started = datetime.now()
-        (self.records / "attempts" / f"{self.attempt}.json").create_json(started.isoformat())
-        opening = f"Purge started. {self.settings.describe(self.policy)}"
-        days = self.settings.retention_days
-        self._log_once(ORCHESTRATOR, "RUN_START", "INFO", message=opening, retention_days=days)
+        started, settings, attempt = datetime.now(), self.settings, self.attempt
+        (self.records / "attempts" / f"{attempt.number}.json").create_json(started.isoformat())
+        opening, days = f"Purge started. {settings.describe(self.policy)}", settings.retention_days
+        attempt.log_once(ORCHESTRATOR, "RUN_START", "INFO", message=opening, retention_days=days)
         self.journal.flush()
         try:
-            if self.attempt == 1:
+            if not (self.records / "units").exists():
                 self._scan_sizes(BEFORE)
-            with temporary_pins():
-                staged = attempt_each(self.warehouse.spark, self._stage, self.plan.units)
-            reports = [each for unit in staged for each in self._finish(unit, staged[unit])]
-            result = PurgeResult(self.warehouse, self.policy, self.settings, self.run_id, reports)
+            at_once = settings.parallel_units or MAX_CONCURRENT_JOBS
+            ended = run_each(self.warehouse.spark, UnitRun.execute, self.units, at_once)
+            reports = [report for of_unit in ended.values() for report in of_unit]
+            result = PurgeResult(self.warehouse, self.policy, settings, self.run_id, reports)
             self._close(result, started)
         except Exception as error:
             self.journal.add_error(ORCHESTRATOR, "RUN_END", error)
@@ -236,74 +220,21 @@ class _Run:
             self.journal.flush()
         return result
 
-    def _unit_record(self, unit: UnitPlan) -> Location:
-        return self.records / "units" / f"{unit.name}.json"
-
-    def _stage(self, unit: UnitPlan) -> StagedUnit:
-        if self._unit_record(unit).exists():
-            return StagedUnit.from_dict(self._unit_record(unit).read_json())
-        dry_run = self.settings.dry_run
-        return stage_unit(unit, self.bases, self.warehouse, dry_run, self._log_progress)
-
-    def _finish(self, unit: UnitPlan, staging: Future[StagedUnit]) -> list[TableReport]:
-        try:
-            staged = staging.result()
-            published = self._published(staged)
-        except Exception as error:
-            logger.exception("unit %s of run %s failed", unit.name, self.run_id)
-            self.journal.add_error(unit.name, self._operation(unit), error)
-            names = self.policy.for_units(unit.name).names
-            return [TableReport(name, Outcome.FAILED) for name in names]
-
-        if staged.versions and not self._unit_record(unit).exists():
-            self._unit_record(unit).create_json(asdict(staged))
-        self._log_warnings(unit, staged)
-        for name in staged.versions:
-            published[name] = published.get(name) or self._publish(staged, name)
-        self._log_batches(unit, staged)
-        reports = []
-        for report in staged.reports:
-            if report.outcome in (Outcome.PURGED, Outcome.PREVIEWED):
-                self._log_total(unit, report, seconds=None if reports else staged.seconds)
-            version = published.get(report.table_name)
-            reports.append(replace(report, attempt=version and version.notes["attempt"]))
-        self.journal.flush()
-        return reports
-
-    def _published(self, staged: StagedUnit) -> dict[str, Version]:
-        """The unit's versions that an earlier attempt published. Anyone else's is a conflict."""
-        published = {}
-        for name, version in staged.versions.items():
-            if found := self.warehouse.store.published(name, version.number):
-                if found.folders != version.folders:
-                    raise VersionConflict(f"{name} has changed since it was read")
-                published[name] = found
-        return published
-
-    def _publish(self, staged: StagedUnit, name: str) -> Version:
-        version = staged.versions[name].noting(
-            run_id=self.run_id,
-            attempt=self.attempt,
-            published_with={table: each.number for table, each in staged.versions.items()},
-        )
-        self.warehouse.store.publish(version)
-        return version
-
     def _close(self, result: PurgeResult, started: datetime) -> None:
         finished = self.records / _FINISHED_RECORD
         if finished.exists():
             return
         self._measure(result, started)
         status, message = result.verdict()
-        elapsed = self.journal.elapsed
-        self._log_once(ORCHESTRATOR, "RUN_END", status, message=message, elapsed_seconds=elapsed)
+        ending = {"message": message, "elapsed_seconds": self.journal.elapsed}
+        self.attempt.log_once(ORCHESTRATOR, "RUN_END", status, **ending)
         self.journal.flush()
         finished.create_json(
             {
                 "run_id": self.run_id,
                 "status": status,
                 "is_batched": bool(self.settings.batch_size) and not self.settings.dry_run,
-                "counts": self.counts,
+                "counts": self.attempt.counts,
                 "tables": list(map(asdict, result.reports)),
             }
         )
@@ -321,47 +252,9 @@ class _Run:
         sized = {each.table_name: each for each in result.reports}
         sized = {name: each for name, each in sized.items() if each.file_bytes_before is not None}
         if sized and self.settings.measure is Measure.FILE_BYTES:
-            others = file_sizes(self.warehouse, set(self.warehouse.tables) - sized.keys())
+            unlisted = set(self.warehouse.tables) - sized.keys()
+            others = file_sizes(self.warehouse, self.run_id, unlisted)
             before = others | {name: each.file_bytes_before for name, each in sized.items()}
             after = others | {name: each.file_bytes_after for name, each in sized.items()}
             captures = Capture(BEFORE, before, started), Capture(AFTER, after)
             self.warehouse.snapshots.record(self.run_id, self.policy, *captures)
-
-    def _operation(self, unit: UnitPlan) -> str:
-        return log_operation(unit.action, self.settings.dry_run)
-
-    def _log_progress(self, name: str, count: int) -> None:
-        unit, table = self.policy.table(name).unit, self.policy.qualified(name)
-        message = "Written, not yet published"
-        self.journal.add(unit, "PROGRESS", table_name=table, rows_affected=count, message=message)
-        self.journal.flush()
-
-    def _log_warnings(self, unit: UnitPlan, staged: StagedUnit) -> None:
-        if unit.gaps:
-            self._log_once(unit.name, self._operation(unit), "WARNING", message=unit.gaps)
-        if staged.dangling:
-            counts = "; ".join(f"{rows} in {link}" for link, rows in staged.dangling.items())
-            message = f"Retained rows now point at a deleted shared row: {counts}"
-            self._log_once(unit.name, "VALIDATE", "WARNING", message=message)
-
-    def _log_batches(self, unit: UnitPlan, staged: StagedUnit) -> None:
-        operation, tables = self._operation(unit), list(map(self.policy.qualified, unit.changed))
-        is_logged = any((unit.name, operation, table, True) in self.logged for table in tables)
-        if staged.batches and not is_logged:
-            counts = self.warehouse.spark.read.schema(BATCH_SCHEMA).parquet(staged.batches)
-            self.journal.add_batches(unit.name, operation, counts, tables)
-
-    def _log_total(self, unit: UnitPlan, report: TableReport, seconds: float | None) -> None:
-        """A unit's time goes on its first table only, so that sums over the log come out right."""
-        table, clearing = self.policy.qualified(report.table_name), unit.action is Action.CLEAR
-        self.counts[table] = report.payload_cells if clearing else report.rows_expired
-        log = partial(self._log_once, unit.name, table_name=table, rows_affected=self.counts[table])
-        if unit.archives and report.outcome == Outcome.PURGED:
-            log("ARCHIVE", "INFO", message="Copied to cold storage and verified")
-        columns = ", ".join(unit.payloads(report.table_name)) or "none"
-        message = f"Payload columns: {columns}" if clearing else None
-        log(self._operation(unit), "SUCCESS", message=message, elapsed_seconds=seconds)
-
-    def _log_once(self, module: str, operation: str, status: str, **values: object) -> None:
-        if (module, operation, values.get("table_name"), False) not in self.logged:
-            self.journal.add(module, operation, status, **values)

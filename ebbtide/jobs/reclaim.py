@@ -202,7 +202,8 @@ class _Reclaim:
             take_snapshot(self.warehouse, journal.run_id, self.policy, AFTER, measure, names)
         else:
             was, now = ({name: each[name].size_bytes for name in each} for each in (before, after))
-            others = file_sizes(self.warehouse, set(self.warehouse.tables) - now.keys())
+            unlisted = set(self.warehouse.tables) - now.keys()
+            others = file_sizes(self.warehouse, journal.run_id, unlisted)
             captures = Capture(BEFORE, others | was, self.started), Capture(AFTER, others | now)
             snapshots.record(journal.run_id, self.policy, *captures)
         change = f"{_gigabytes(before)}->{_gigabytes(after)}GB"

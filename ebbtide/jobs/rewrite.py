@@ -4,18 +4,20 @@
   alone decides, old months and weeks go by their names, and only their row counts are read.
 * Small key sets are broadcast to the scan. With large ones, a table without payloads is joined by a
   shuffle, and one with payloads is divided by position so that these are never shuffled.
+* A run in several waves sets the backlog apart in the first, and rewrites only that in the others.
+* Rows that arrive during a wave are written on their own, unless they change the fate of others.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from operator import attrgetter
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from ebbtide.concurrency import run_together
@@ -31,6 +33,16 @@ from ebbtide.plans.settings import Action
 from ebbtide.sources.store import TableStore, Version, part_name
 from ebbtide.sources.warehouse import cold_name
 
+_PLACE = "xxhash64(_metadata.file_path, _metadata.row_index)"
+
+
+def summed_clearings(some: Sequence[Mapping], others: Sequence[Mapping]) -> list[dict[str, Any]]:
+    """Add up the ``CLEARING_MEASURES`` of the same payload columns."""
+    return [
+        {**one, **{kind: one[kind] + other[kind] for kind in CLEARING_MEASURES}}
+        for one, other in zip(some, others, strict=True)
+    ]
+
 
 class Rewrite(NamedTuple):
     """A staged table.
@@ -39,17 +51,69 @@ class Rewrite(NamedTuple):
         expired_rows: how many rows were to be deleted, counted apart from the write.
         cleared: for each payload column that was cleared, its ``CLEARING_MEASURES``.
         cold: the table's cold storage with the deleted rows added, if they are archived.
+        spared: the folders of ``version`` that no later wave of the run has to touch.
     """
 
     version: Version
     expired_rows: int = 0
     cleared: Sequence[dict[str, Any]] = ()
     cold: Version | None = None
+    spared: Sequence[str] = ()
 
     @property
     def payload_cells(self) -> int:
         return sum(column["payload_cells"] for column in self.cleared)
 
+    def after(self, earlier: Rewrite) -> Rewrite:
+        """This rewrite of some rows together with that of the table's other rows."""
+        cleared = summed_clearings(self.cleared, earlier.cleared)
+        version = self.version.including(earlier.version.folders)
+        cold = self.cold and self.cold.including(earlier.cold.folders)
+        return Rewrite(version, self.expired_rows + earlier.expired_rows, cleared, cold)
+
+
+class _Draft(NamedTuple):
+    unit: UnitPlan
+    base: Version
+    written: Rewrite
+
+
+class Rewriter:
+    """Writes the tables of one unit wave after wave, and knows what need not be written again."""
+
+    def __init__(self, store: TableStore) -> None:
+        self._store = store
+        self._drafts: dict[str, _Draft] = {}
+        self._spared: dict[str, Sequence[str]] = {}
+        self._folders: dict[str, Sequence[str]] = {}
+
+    def begin_wave(self, bases: Mapping[str, Version]) -> None:
+        """What was spared stays so only while no other job changes any table of the unit."""
+        folders = {name: base.folders for name, base in bases.items()}
+        written = {name: draft.written for name, draft in self._drafts.items()}
+        staged = {name: each.version.folders for name, each in written.items()}
+        if folders == self._folders | staged:
+            self._spared |= {name: each.spared for name, each in written.items()}
+        elif folders != self._folders:
+            self._spared = {}
+        self._folders, self._drafts = folders, {}
+
+    def write(self, unit: UnitPlan, base: Version, more_to_come: bool = False) -> Rewrite:
+        """Stage a table for the present wave: for the first time, or again to catch up."""
+        name, store = base.table, self._store
+        if draft := self._drafts.get(name):
+            written = _catch_up(unit, base, store, draft)
+        elif spared := self._spared.get(name):
+            rest = base.without(spared)
+            written = _rewrite(unit, store.read(rest), rest, store)
+            written = written._replace(version=written.version.including(spared), spared=spared)
+        elif more_to_come and not base.layout:
+            written = _rewrite(unit, unit.cascade.tables[name], base, store, sets_apart=True)
+        else:
+            written = write_retained(unit, base, store)
+        self._drafts[name] = _Draft(unit, base, written)
+        return written
+
 
 def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     """Stage the version after ``base`` of one of the unit's tables."""
@@ -61,6 +125,26 @@ def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     return written._replace(expired_rows=written.expired_rows + dropped)
 
 
+def _catch_up(unit: UnitPlan, base: Version, store: TableStore, draft: _Draft) -> Rewrite:
+    """Add the arrivals to a draft, provided that the very same of its own rows are still to go.
+
+    That fails where an old parent has arrived after its children, and the table is written anew.
+    """
+    earlier_rows = draft.unit.cascade.tables[base.table]
+
+    def fates(plan: UnitPlan) -> Row:
+        placed = earlier_rows.select("*", *named(_place=_PLACE))
+        doomed = plan.cascade.split(base.table, placed).expired
+        return doomed.selectExpr("count(*)", "bit_xor(_place)").first()
+
+    if draft.base.number:
+        then, now = run_together(store.spark, partial(fates, draft.unit), partial(fates, unit))
+        if then == now:
+            arrived = base.without(draft.base.folders)
+            return _rewrite(unit, store.read(arrived), arrived, store).after(draft.written)
+    return write_retained(unit, base, store)
+
+
 def _lapsed_parts(unit: UnitPlan, base: Version) -> set[str]:
     """The parts whose name shows that all their rows go.
 
@@ -73,7 +157,9 @@ def _lapsed_parts(unit: UnitPlan, base: Version) -> set[str]:
     return base.layout.parts_before(parts, unit.cutoff)
 
 
-def _rewrite(unit: UnitPlan, rows: DataFrame, base: Version, store: TableStore) -> Rewrite:
+def _rewrite(
+    unit: UnitPlan, rows: DataFrame, base: Version, store: TableStore, sets_apart: bool = False
+) -> Rewrite:
     name, kept = base.table, []
     if base.layout:
         touched = base.layout.parts_of(unit.affected(name, rows))
@@ -81,20 +167,33 @@ def _rewrite(unit: UnitPlan, rows: DataFrame, base: Version, store: TableStore)
     shares = divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
     if unit.action is Action.CLEAR:
         written = _clear(shares, unit.payloads(name), base, store)
-    else:
-        written = _delete(shares, base, store)
-        if unit.archives:
-            written = written._replace(cold=_archive(rows, shares, written.version, store))
-    return written._replace(version=written.version.including(kept))
+        return written._replace(version=written.version.including(kept))
 
-
-def _delete(shares: Shares, base: Version, store: TableStore) -> Rewrite:
     def count() -> int:
         known = shares.expired_rows
         return sum(split.expired.count() for split in shares.splits) if known is None else known
 
-    write = partial(stage_shares, store, base, shares.splits, attrgetter("retained"))
-    return Rewrite(*run_together(store.spark, write, count))
+    halves = _apart(unit, name, rows) if sets_apart else [(shares.splits, attrgetter("retained"))]
+    writes = (partial(stage_shares, store, base, *half) for half in halves)
+    expired_rows, *staged = run_together(store.spark, count, *writes)
+    cold = _archive(rows, shares, joined(staged), store) if unit.archives else None
+    spared = staged[0].folders if sets_apart else ()
+    return Rewrite(joined(staged).including(kept), expired_rows, cold=cold, spared=spared)
+
+
+def _apart(unit: UnitPlan, name: str, rows: DataFrame) -> list[tuple[list[Split], Callable]]:
+    """The rows that a wave leaves: those that have not expired, and those of later waves."""
+    backlog, is_wide = partial(unit.backlog.cascade.split, name), bool(unit.payloads(name))
+
+    def later_waves(rows: DataFrame) -> Split:
+        now = unit.cascade.split(name, rows)
+        later = backlog(now.retained)
+        return replace(later, key_sets=[*now.key_sets, *later.key_sets])
+
+    return [
+        (divide(rows, backlog, is_wide).splits, attrgetter("retained")),
+        (divide(rows, later_waves, is_wide).splits, attrgetter("expired")),
+    ]
 
 
 def _archive(rows: DataFrame, shares: Shares, retained: Version, store: TableStore) -> Version:
@@ -102,7 +201,7 @@ def _archive(rows: DataFrame, shares: Shares, retained: Version, store: TableSto
     base = store.current(cold_name(name := retained.table))
     added = stage_shares(store, base, shares.splits, attrgetter("expired"))
     require_same_rows({name: rows}, {name: [store.read(retained), store.read(added)]})
-    return added.including(base.folders)
+    return added.added_to(base)
 
 
 def _clear(shares: Shares, columns: Sequence[str], base: Version, store: TableStore) -> Rewrite:

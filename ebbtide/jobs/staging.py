@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,8 @@ from ebbtide.concurrency import run_each, run_together
 from ebbtide.functions.expressions import named
 from ebbtide.functions.values import present_cells
 from ebbtide.jobs.moves import VerificationError
-from ebbtide.jobs.rewrite import Rewrite, write_retained
-from ebbtide.operators.frames import stack_tables
+from ebbtide.jobs.rewrite import Rewrite, summed_clearings
+from ebbtide.operators.frames import stack_tables, sum_by_table
 from ebbtide.operators.integrity import check_written_purge
 from ebbtide.operators.preview import payload_impact, preview
 from ebbtide.plans.policy import LinkKind
@@ -33,12 +32,16 @@ class Outcome(StrEnum):
     PREVIEWED = "PREVIEWED"  # Counted by a dry run.
     SKIPPED = "SKIPPED"  # Exists, but no root leads to it, or it needs a table that is missing.
     MISSING = "MISSING"
-    FAILED = "FAILED"  # Left as it was, because its unit failed.
+    FAILED = "FAILED"  # Left as its unit's last commit, if any, left it.
 
 
 @dataclass(frozen=True)
 class TableReport:
-    """What a run did to one table. A figure that the run had no reason to take is None."""
+    """What a run did to one table. A figure that the run had no reason to take is None.
+
+    ``rows_arrived`` were appended while a wave was being written, and ``arrivals_expired`` are
+    those among them that it took. Both are included in the other figures.
+    """
 
     table_name: str
     outcome: Outcome
@@ -51,25 +54,61 @@ class TableReport:
     file_bytes_after: int | None = None
     payload_cells: int | None = None
     cleared: Sequence[Mapping[str, Any]] = field(default_factory=list)
+    rows_arrived: int = 0
+    arrivals_expired: int = 0
+
+    def followed_by(self, later: TableReport) -> TableReport:
+        """The report on the waves so far and the next."""
+        if later.outcome == Outcome.FAILED:
+            return replace(self, outcome=Outcome.FAILED)
+        if later.outcome != Outcome.PURGED:
+            return later
+        taken = (name for name in _ADDED_UP if getattr(later, name) is not None)
+        return replace(
+            later,
+            rows_before=later.rows_before + self.rows_deleted,
+            file_bytes_before=self.file_bytes_before,
+            cleared=summed_clearings(self.cleared, later.cleared),
+            **{name: getattr(self, name) + getattr(later, name) for name in taken},
+        )
 
 
+_ADDED_UP = "rows_expired", "rows_deleted", "payload_cells", "rows_arrived", "arrivals_expired"
+
 REPORT_SCHEMA = (
     "table_name string, outcome string, attempt int, rows_before long, rows_expired long, "
     "rows_deleted long, rows_after long, file_bytes_before long, file_bytes_after long, "
     "payload_cells long, cleared array<struct<"
-    "column_name string, payload_cells long, changed_cells long, bytes_freed long>>"
+    "column_name string, payload_cells long, changed_cells long, bytes_freed long>>, "
+    "rows_arrived long, arrivals_expired long"
 )
 
 
+class Wave(NamedTuple):
+    """The batches from ``first`` to ``last``, of a unit that ends its run with number ``final``.
+
+    ``cleared`` are the ``Backlog.cleared_batches`` at the start of the run.
+    """
+
+    first: int
+    last: int
+    final: int
+    cleared: int
+
+    def __str__(self) -> str:
+        return f"Batches {self.first} to {self.last} of {self.final}"
+
+
 @dataclass(frozen=True)
 class StagedUnit:
-    """All that is needed to publish a unit, in a form that can be stored and read back.
+    """All that is needed to publish a wave of a unit, in a form that can be stored and read back.
 
     Attributes:
         reports: the unit's tables, leaves first.
         versions: what to publish, in order: any cold storage, and then the tables, leaves first.
         dangling: by link, the retained rows that the policy knowingly leaves without a parent.
         batches: for a run in batches, the folder of their counts in ``BATCH_SCHEMA``.
+        wave: which batches those are.
     """
 
     reports: Sequence[TableReport]
@@ -77,32 +116,24 @@ class StagedUnit:
     dangling: Mapping[str, int] = field(default_factory=dict)
     seconds: float = 0.0
     batches: str | None = None
+    wave: Wave | None = None
 
     @classmethod
     def from_dict(cls, data: Mapping[str, Any]) -> StagedUnit:
         reports = [TableReport(**report) for report in data["reports"]]
         versions = {name: Version.from_dict(each) for name, each in data["versions"].items()}
-        return cls(**{**data, "reports": reports, "versions": versions})
+        wave = data["wave"] and Wave(*data["wave"])
+        return cls(**{**data, "reports": reports, "versions": versions, "wave": wave})
+
+    @property
+    def is_last(self) -> bool:
+        return not self.wave or self.wave.last == self.wave.final
 
 
 def stage_unit(
-    unit: UnitPlan,
-    bases: Mapping[str, Version],
-    warehouse: Warehouse,
-    dry_run: bool,
-    on_written: Callable[[str, int], None],
+    unit: UnitPlan, warehouse: Warehouse, dry_run: bool, write: Callable[[str], Rewrite]
 ) -> StagedUnit:
-    """Carry out the plan for a unit, on top of the ``bases`` that its tables were read at.
-
-    ``on_written`` is told each table, and the rows or cells that it lost, as soon as it is written.
-    """
-
-    def write(name: str) -> Rewrite:
-        written = write_retained(unit, bases[name], warehouse.store)
-        on_written(name, written.expired_rows + written.payload_cells)
-        return written
-
-    started = time.monotonic()
+    """Carry out the plan for a unit, with a function that stages each of its tables by name."""
     if not unit.cascade.tables:
         staged = StagedUnit([])
     elif dry_run:
@@ -111,7 +142,7 @@ def stage_unit(
         staged, batches, _ = run_together(
             warehouse.spark,
             lambda: _rewrite(warehouse.store, unit, write),
-            lambda: _count_batches(warehouse, unit) if unit.is_batched and unit.changed else None,
+            lambda: _count_batches(warehouse, unit) if unit.backlog and unit.changed else None,
             lambda: _keep_keys(warehouse, unit) if unit.action is Action.DELETE else None,
         )
         staged = replace(staged, batches=batches)
@@ -120,7 +151,27 @@ def stage_unit(
         *(_compared(name, Outcome.SKIPPED, size, size) for name, size in skipped.items()),
         *(TableReport(name, Outcome.MISSING) for name in unit.missing),
     ]
-    return replace(staged, reports=[*staged.reports, *others], seconds=time.monotonic() - started)
+    return replace(staged, reports=[*staged.reports, *others])
+
+
+def count_arrivals(
+    staged: StagedUnit,
+    unit: UnitPlan,
+    store: TableStore,
+    since: Mapping[str, Version],
+    until: Mapping[str, Version],
+) -> StagedUnit:
+    """Complete the reports of a wave that began on some versions and caught up with later ones."""
+    arrived = {}
+    for name in unit.cascade.tables:
+        if folders := store.arrivals(since[name], until[name]):
+            split = unit.cascade.split(name, store.read(replace(until[name], folders=folders)))
+            taken = named(rows_arrived="1L", arrivals_expired=f"IF({split.is_expired}, 1L, 0L)")
+            arrived[name] = split.rows.select(*taken)
+    counted = sum_by_table(arrived).collect() if arrived else []
+    figures = {row.table_name: row.asDict() for row in counted}
+    reports = [replace(each, **figures.get(each.table_name, {})) for each in staged.reports]
+    return replace(staged, reports=reports)
 
 
 def _compared(name: str, outcome: Outcome, before: Footprint, after: Footprint) -> TableReport:

@@ -2,11 +2,13 @@
 
 The expired rows of each root are numbered in key order, or by date where it has no key, and the
 number of their batch travels through the cascade as their mark. A row is known by its place in its
-Parquet file, so tables without a key can be divided, and exact copies of a row can part.
+Parquet file, so tables without a key can be divided, and exact copies of a row can part. Only the
+rows of the batches at hand are ranked; see ``selection``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
@@ -16,12 +18,13 @@ from pyspark.sql import DataFrame
 
 from ebbtide.concurrency import Once
 from ebbtide.functions.expressions import named, quoted
+from ebbtide.functions.values import logical_bytes, present_cells
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.expiry import MARK, Lookup, Rule, Split, cascade_any, following
 from ebbtide.operators.frames import stack
-from ebbtide.operators.inspection import has_positions
+from ebbtide.operators.inspection import has_positions, is_stored
 from ebbtide.operators.payloads import uncleared
-from ebbtide.operators.skew import number_rows
+from ebbtide.operators.selection import first_rows
 from ebbtide.plans.policy import Link, Policy, Table
 from ebbtide.sources.scratch import pin
 
@@ -39,7 +42,7 @@ def _counted_link(policy: Policy, root: Table) -> Link | None:
     return links[0] if root.needs_child and is_only_way else None
 
 
-def _counted(policy: Policy, root: Table) -> tuple[str, Sequence[str]]:
+def counted_table(policy: Policy, root: Table) -> tuple[str, Sequence[str]]:
     """The table whose rows make up a root's batches, and the columns that order them."""
     if link := _counted_link(policy, root):
         return link.child, link.child_columns
@@ -50,14 +53,6 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select("*", *named(**_POSITION))
 
 
-def _numbered(backlog: Cascade, name: str, order: Sequence[str], size: int) -> DataFrame:
-    """The key set of the positions of a table's expired rows, marked with their batch."""
-    places = [*map(quoted, order), *_POSITION]
-    expired = backlog.split(name, _located(backlog.tables[name])).expired.selectExpr(*places)
-    batch = f"(_place - 1) DIV {size} + 1 AS {MARK}"
-    return number_rows(expired, "_place", places).selectExpr(*_POSITION, batch)
-
-
 def _marked(backlog: Cascade, positions: Callable[[str], DataFrame]) -> Cascade:
     """The cascade from the rows at the ``positions`` of each counted table."""
     built, rules = Once(), {}
@@ -75,49 +70,108 @@ def _marked(backlog: Cascade, positions: Callable[[str], DataFrame]) -> Cascade:
         return built.get(link, rule)(rows)
 
     for root in backlog.policy.roots:
-        name, _ = _counted(backlog.policy, root)
+        name, _ = counted_table(backlog.policy, root)
         rules[name] = partial(by_position, name)
         if link := _counted_link(backlog.policy, root):
             rules[root.name] = partial(with_last_child, link)
     return Cascade(backlog.tables, backlog.policy, rules, pin_keys=True)
 
 
-def _cleared_batches(cascade: Cascade) -> int:
-    """How many batches come before the first that has a payload left to empty."""
-    marks = []
-    for name, rows in cascade.tables.items():
-        pending = uncleared(cascade.split(name), cascade.policy.payload_columns(name, rows))
-        marks.append(pending.rows.selectExpr(f"{pending.mark_if_expired} AS batch"))
-    return stack(marks).selectExpr("coalesce(min(batch) - 1, 0)").first()[0]
+class _FromBatch(Cascade):
+    """The rows of another cascade that no batch before ``first`` has reached."""
 
+    def __init__(self, whole: Cascade, first: int) -> None:
+        rules = {name: partial(whole.split, name) for name in whole.tables}
+        super().__init__(whole.tables, whole.policy, rules)
+        self._first = first
 
-def in_batches(
-    tables: Mapping[str, DataFrame],
-    policy: Policy,
-    cutoff: date,
-    size: int,
-    batches: int | None = None,
-    clearing: bool = False,
-) -> Cascade:
-    """The cascade from the next ``batches`` of ``size`` expired rows of each root, or from all.
+    def split(self, name: str, rows: DataFrame | None = None) -> Split:
+        split = super().split(name, rows)
+        return replace(
+            split,
+            is_expired=f"({split.is_expired} AND {split.mark} >= {self._first})",
+            is_retained=f"({split.is_retained} OR {split.mark} < {self._first})",
+        )
 
-    Marks are batch numbers from 1, and a dependent row goes with the first batch that reaches it. A
-    root that needs a child is counted in the rows of its child table, and goes with its last one.
 
-    Cleared rows stay in their tables, so with ``clearing`` the next batches start at the first that
-    still has a payload. A counted table that does not come from Parquet is copied there first.
-    """
-    orders, built = dict(_counted(policy, root) for root in policy.roots), Once()
-    tables = {**tables, **{n: pin(tables[n]) for n in orders if not has_positions(tables[n])}}
-    backlog = Cascade.by_age(tables, policy, cutoff)
+class Backlog:
+    """The expired rows of some tables, to be taken ``size`` rows of each root at a time.
 
-    def every_batch(name: str) -> DataFrame:
-        return built.get(name, lambda: _numbered(backlog, name, orders[name], size))
+    A dependent row goes with the first batch that reaches it. A root that needs a child is counted
+    in the rows of its child table, and goes with its last one. A counted table that does not come
+    from Parquet is copied there first.
 
-    def next_batches(name: str) -> DataFrame:
-        done = built.get(None, lambda: _cleared_batches(everything)) if clearing else 0
-        renumbered = every_batch(name).selectExpr(*_POSITION, f"{MARK} - {done} AS {MARK}")
-        return renumbered.where(f"{MARK} BETWEEN 1 AND {batches}")
+    Deleted rows leave the backlog. With ``clearing`` they stay, and the batches before the first
+    that still has a payload are passed over.
+
+    Attributes:
+        cascade: the whole backlog.
+    """
 
-    everything = _marked(backlog, every_batch)
-    return everything if batches is None else _marked(backlog, next_batches)
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        policy: Policy,
+        cutoff: date,
+        size: int,
+        clearing: bool = False,
+    ) -> None:
+        self._orders = dict(counted_table(policy, root) for root in policy.roots)
+        self._size, self._clearing, self._built = size, clearing, Once()
+        copied = {n: pin(tables[n]) for n in self._orders if not has_positions(tables[n])}
+        self.cascade = Cascade.by_age({**tables, **copied}, policy, cutoff)
+
+    def batch_count(self) -> int:
+        """How many batches there are, cleared ones included."""
+        counts = (self._waiting(name)[1] for name in self._orders)
+        return math.ceil(max(counts, default=0) / self._size)
+
+    def cleared_batches(self) -> int:
+        """How many batches come before the first that has a payload left to empty."""
+
+        def count() -> int:
+            marks, everything = [], _marked(self.cascade, partial(self._numbered, None, 0))
+            for name, rows in everything.tables.items():
+                payloads = everything.policy.payload_columns(name, rows)
+                pending = uncleared(everything.split(name), payloads)
+                marks.append(pending.rows.selectExpr(f"{pending.mark_if_expired} AS batch"))
+            return stack(marks).selectExpr("coalesce(min(batch) - 1, 0)").first()[0]
+
+        return self._built.get(None, count) if self._clearing and self._orders else 0
+
+    def batches(self, last: int | None, first: int = 1, cleared: int | None = None) -> Cascade:
+        """The cascade from a run's batches ``first`` to ``last``, or to the end, marked by number.
+
+        The batches before ``first`` must have been applied to the tables. ``cleared`` are then the
+        ``cleared_batches`` at the start of the run.
+        """
+
+        def positions(name: str) -> DataFrame:
+            passed_over = self.cleared_batches() if cleared is None else cleared
+            return self._numbered(last, -passed_over if self._clearing else first - 1, name)
+
+        marked = _marked(self.cascade, positions)
+        return _FromBatch(marked, first) if self._clearing else marked
+
+    def _waiting(self, name: str) -> tuple[DataFrame, int]:
+        """What orders the expired rows of a counted table, and how many they are."""
+
+        def find() -> tuple[DataFrame, int]:
+            rows, order = self.cascade.tables[name], list(map(quoted, self._orders[name]))
+            if self._clearing:
+                # Positions change with every rewrite. These keep the cleared rows of a tie ahead.
+                payloads = self.cascade.policy.payload_columns(name, rows)
+                order.append(f"{logical_bytes(rows.schema[each] for each in payloads)} > 0 AS _due")
+                order.append(f"{present_cells(payloads)} AS _cells")
+            found = self.cascade.split(name, _located(rows)).expired.selectExpr(*order, *_POSITION)
+            found = found if is_stored(found) else pin(found)
+            return found, found.count()
+
+        return self._built.get(name, find)
+
+    def _numbered(self, last: int | None, shift: int, name: str) -> DataFrame:
+        """The key set of the positions in a table's batches, numbered ``1 + shift`` to ``last``."""
+        rows, count = self._waiting(name)
+        taken = first_rows(rows, "_place", last and (last - shift) * self._size, count)
+        number = f"(_place - 1) DIV {self._size} + {1 + shift}"
+        return taken.selectExpr(*_POSITION, f"{number} AS {MARK}")

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ebbtide.operators.batching import in_batches
+from ebbtide.operators.batching import Backlog
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.payloads import clear_payloads, uncleared
 from ebbtide.plans.policy import Link, Policy, PolicyError
@@ -24,7 +24,8 @@ class UnitPlan:
         tables: those of its tables that exist.
         cascade: the expired rows of those that can be purged.
         cutoff: the first day that is kept.
-        is_batched: whether the marks of the cascade are batch numbers.
+        backlog: in a run by batches, all that has expired. The cascade is then only some batches
+            of it, and its marks are their numbers.
         archives: whether deleted rows go into cold storage.
         absent_columns: the optional columns that its tables lack.
     """
@@ -35,7 +36,7 @@ class UnitPlan:
     tables: Mapping[str, DataFrame]
     cascade: Cascade
     cutoff: date
-    is_batched: bool = False
+    backlog: Backlog | None = None
     archives: bool = False
     absent_columns: Sequence[str] = ()
 
@@ -72,7 +73,7 @@ class UnitPlan:
     def drops_all_old_rows(self, name: str, dated_by: str) -> bool:
         """Whether every row of the table goes, unseen, if this column lies before the cutoff."""
         table = self.cascade.policy.table(name)
-        needs_rows = self.is_batched or self.archives or table.needs_child
+        needs_rows = self.backlog or self.archives or table.needs_child
         return self.action is Action.DELETE and table.date_column == dated_by and not needs_rows
 
     def affected(self, name: str, rows: DataFrame | None = None) -> DataFrame:
@@ -101,13 +102,35 @@ class PurgePlan:
         return {**self.tables, **changed}
 
 
+def plan_unit(
+    name: str,
+    tables: Mapping[str, DataFrame],
+    policy: Policy,
+    settings: PurgeSettings,
+    pin_keys: bool = False,
+) -> UnitPlan:
+    """Plan one of the units that the settings select; see ``plan_purge``."""
+    unit = policy.for_units(name)
+    action = settings.actions(policy)[unit.names[0]]
+    present = {table: tables[table] for table in unit.names if table in tables}
+    absent, unit = unit.absent_columns(present), unit.fitted(present)
+    (unit if settings.require_all_tables else unit.only(present)).check(present)
+    reachable, cutoff = settings.adjust(unit.reachable(present)), settings.cutoff
+    if settings.batch_size:
+        backlog = Backlog(present, reachable, cutoff, settings.batch_size, action is Action.CLEAR)
+        cascade = backlog.batches(settings.batches)
+    else:
+        backlog, cascade = None, Cascade.by_age(present, reachable, cutoff, pin_keys)
+    return UnitPlan(name, action, unit, present, cascade, cutoff, backlog, settings.archive, absent)
+
+
 def plan_purge(
     tables: Mapping[str, DataFrame], policy: Policy, settings: PurgeSettings, pin_keys: bool = False
 ) -> PurgePlan:
     """Check settings and policy against the tables and plan the purge.
 
     ``tables`` may lack some of the policy's; see ``Policy.reachable``. For ``pin_keys``, see
-    ``Cascade``. No Spark job runs, except to copy a table for ``in_batches``.
+    ``Cascade``. No Spark job runs, except to copy a table for a ``Backlog``.
     """
     actions = settings.actions(policy)
     units = []
@@ -115,18 +138,6 @@ def plan_purge(
         unit = policy.for_units(name)
         if len(unit.modules) > 1:
             raise PolicyError(f"unit {name} spans the modules {', '.join(unit.modules)}")
-        action = actions[unit.names[0]]
-        if action is Action.KEEP:
-            continue
-        present = {table: tables[table] for table in unit.names if table in tables}
-        absent, unit = unit.absent_columns(present), unit.fitted(present)
-        (unit if settings.require_all_tables else unit.only(present)).check(present)
-        reachable = settings.adjust(unit.reachable(present))
-        if size := settings.batch_size:
-            limits = size, settings.batches, action is Action.CLEAR
-            cascade = in_batches(present, reachable, settings.cutoff, *limits)
-        else:
-            cascade = Cascade.by_age(present, reachable, settings.cutoff, pin_keys)
-        manner = bool(size), settings.archive, absent
-        units.append(UnitPlan(name, action, unit, present, cascade, settings.cutoff, *manner))
+        if actions[unit.names[0]] is not Action.KEEP:
+            units.append(plan_unit(name, tables, policy, settings, pin_keys))
     return PurgePlan(tables, tuple(units))

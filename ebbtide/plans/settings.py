@@ -84,6 +84,8 @@ _READERS = {
     "dry_run": _switch,
     "batch_size": lambda value: None if value is None else _whole_number(value, least=1),
     "batches": _limit,
+    "waves": _limit,
+    "parallel_units": _limit,
     "archive": _switch,
     "measure": lambda value: Measure(_word(value)),
     "protect_shared": _switch,
@@ -103,6 +105,8 @@ class PurgeSettings:
         dry_run: count and log, but write no business table.
         batch_size: work in batches of this many expired rows of each root, smallest keys first.
         batches: how many of those batches the run takes, or ``ALL``.
+        waves: in how many commits each unit takes its batches, or ``ALL`` for one per batch.
+        parallel_units: how many units run at a time, in the policy's order, or ``ALL``.
         archive: move deleted rows into cold storage, from which they can be restored.
         measure: what the run's snapshots count.
         protect_shared: keep a referenced row while a retained row still points at it.
@@ -117,6 +121,8 @@ class PurgeSettings:
     dry_run: bool = False
     batch_size: int | None = None
     batches: int | None = 1
+    waves: int | None = 3
+    parallel_units: int | None = None
     archive: bool = False
     measure: Measure = Measure.FILE_BYTES
     protect_shared: bool = False
@@ -194,6 +200,7 @@ class PurgeSettings:
             "dry_run": "Y" if self.dry_run else "N",
             "retention_days": self.retention_days,
             "batches": self.batch_size and (self.batches or "ALL"),
+            "waves": (self.waves or "ALL") if self.batch_size and self.batches != 1 else None,
             "archive": "Y" if self.archive else None,
             "protect_shared": "Y" if self.protect_shared else None,
             "purge_childless": "Y" if self.purge_childless else None,

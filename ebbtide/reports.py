@@ -24,7 +24,7 @@ from ebbtide.operators import (
     statistics,
     throughput,
 )
-from ebbtide.operators.batching import in_batches
+from ebbtide.operators.batching import Backlog
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.frames import local_frame
 from ebbtide.plans.policy import Policy, PolicyError
@@ -70,7 +70,8 @@ class ReportInputs:
     @property
     def cascade(self) -> Cascade:
         if size := self.settings.batch_size:
-            return in_batches(self.tables, self.policy, self.cutoff, size, self.settings.batches)
+            backlog = Backlog(self.tables, self.policy, self.cutoff, size)
+            return backlog.batches(self.settings.batches)
         return Cascade.by_age(self.tables, self.policy, self.cutoff)
 
     @cached_property

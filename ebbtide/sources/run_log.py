@@ -65,6 +65,8 @@ class RunLog:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        # Spark jobs that append to one folder at the same time remove each other's drafts.
+        self._appending = Lock()
 
     def read(self) -> DataFrame:
         self.folder.make_folder()
@@ -82,7 +84,8 @@ class RunLog:
             delivered, accepted = typed.selectExpr("count(*)", f"count_if({valid})").first()
             unique = typed.where(valid).dropDuplicates(["log_id"])
             fresh = unique.join(self.read().select("log_id"), "log_id", "left_anti")
-            fresh.write.mode("append").parquet(self.folder.uri)
+            with self._appending:
+                fresh.write.mode("append").parquet(self.folder.uri)
         except Exception:
             logger.warning("could not append to the run log %s", self.folder, exc_info=True)
             return Delivery(written=False)
@@ -95,7 +98,8 @@ class RunLog:
         """Add new events that a job holds in a DataFrame, and say whether that worked."""
         try:
             typed = events.selectExpr(*map(_stored_form, LOG_SCHEMA))
-            typed.write.mode("append").parquet(self.folder.uri)
+            with self._appending:
+                typed.write.mode("append").parquet(self.folder.uri)
         except Exception:
             logger.warning("could not write to the run log %s", self.folder, exc_info=True)
             return False
@@ -169,26 +173,30 @@ class Journal:
             self._pending.append({"log_id": self._last_micros * 1000 + self._writer, **event})
 
     def add_batches(
-        self, module: str, operation: str, counts: DataFrame, tables: list[str]
+        self,
+        module: str,
+        operation: str,
+        counts: DataFrame,
+        tables: list[str],
+        batches: range,
+        seconds: float,
     ) -> None:
         """Log at once an event for each ``table_name``, ``batch_number`` and ``rows_affected``.
 
         There may be very many, so executors write them, under ids that are set aside here. Within a
-        batch, events follow the order of ``tables``.
+        batch, events follow the order of ``tables``. The ``batches`` ran together, so each has an
+        equal share of the ``seconds``.
         """
-        (batches,) = counts.selectExpr("coalesce(max(batch_number), 0)").first()
         with self._lock:
             before = max(self._last_micros, time.time_ns() // 1000)
-            self._last_micros = before + batches * len(tables)
+            self._last_micros = before + len(batches) * len(tables)
         table = F.array_position(F.lit(tables), F.col("table_name"))
-        place = before + (F.col("batch_number") - 1) * len(tables) + table
+        place = before + (F.col("batch_number") - batches.start) * len(tables) + table
         common = {"run_id": self.run_id, "module": module, "operation": operation}
         common |= {"status": "SUCCESS", "log_timestamp": datetime.now().isoformat()}
-        unset = {name: F.lit(common.get(name)) for name in LOG_SCHEMA.names}
-        added = {name: value for name, value in unset.items() if name not in counts.columns}
-        if batches:
-            added["log_id"] = place * 1000 + self._writer
-            self._log.write_many(counts.withColumns(added))
+        common |= {"log_id": place * 1000 + self._writer, "elapsed_seconds": seconds / len(batches)}
+        unset = (name for name in LOG_SCHEMA.names if name not in counts.columns)
+        self._log.write_many(counts.withColumns({name: F.lit(common.get(name)) for name in unset}))
 
     def add_error(self, module: str, operation: str, error: BaseException, **values: Any) -> None:
         details = {"error_code": type(error).__name__, "error_message": str(error)}

@@ -10,13 +10,15 @@ one, a job that dies leaves the old one in place, and unchanged folders carry ov
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ebbtide.functions.expressions import quoted
 from ebbtide.sources.files import Location, OwnFolder
@@ -40,7 +42,8 @@ class Version:
     """One state of a table. Number 0 stands for a table that the store does not hold yet.
 
     ``notes`` are facts that jobs keep with the data, such as the last stream batch applied. They
-    pass from each version to the next.
+    pass from each version to the next. A version that only adds rows to the one before it lists
+    their folders as ``appended``.
     """
 
     table: str
@@ -49,6 +52,7 @@ class Version:
     folders: tuple[str, ...] = ()
     layout: Layout | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    appended: list[str] | None = None
 
     @classmethod
     def from_dict(cls, data: Mapping[str, Any]) -> Version:
@@ -63,7 +67,21 @@ class Version:
 
     def including(self, folders: Iterable[str]) -> Version:
         """This version together with folders that are carried over from an earlier one."""
-        return replace(self, folders=(*folders, *self.folders))
+        return replace(self, folders=tuple(dict.fromkeys([*folders, *self.folders])))
+
+    def without(self, folders: Iterable[str]) -> Version:
+        others = set(folders)
+        return replace(self, folders=tuple(each for each in self.folders if each not in others))
+
+    def added_to(self, base: Version) -> Version:
+        """This version together with all rows of an earlier one, and the columns of both."""
+        fields: dict[str, StructField] = {}
+        for schema in filter(None, (base.schema, self.schema)):
+            for column in StructType.fromJson(schema).toNullable():
+                if fields.setdefault(column.name.lower(), column).dataType != column.dataType:
+                    raise TypeError(f"{self.table} holds {column.name} with another type")
+        schema = StructType(list(fields.values())).jsonValue()
+        return replace(self.including(base.folders), schema=schema)
 
     def noting(self, **notes: Any) -> Version:
         return replace(self, notes={**self.notes, **notes})
@@ -84,7 +102,7 @@ class TableStore(Mapping[str, DataFrame]):
     def __init__(self, root: Location) -> None:
         self.root = root
         self.spark = root.spark
-        self._written: dict[str, dict[OwnFolder, int]] = {}
+        self._written: dict[str, dict[OwnFolder, float]] = {}
 
     def __contains__(self, name: object) -> bool:
         return self._entry(str(name), 1).exists()
@@ -150,7 +168,7 @@ class TableStore(Mapping[str, DataFrame]):
     ) -> Version:
         """Write rows as the version after ``base``, in its layout, without publishing it."""
         folder = folder or self.reserve(base)
-        name, layout, schema = folder.uri.rpartition("/")[2], base.layout, rows.schema
+        name, layout, schema = folder.uri.rpartition("/")[2], base.layout, rows.schema.jsonValue()
         if layout:
             writer = (
                 rows.selectExpr("*", f"{layout.part} AS {PART_COLUMN}")
@@ -161,9 +179,7 @@ class TableStore(Mapping[str, DataFrame]):
             writer = rows.write
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder.uri)
         written = [f"{name}/{part}" for part in _parts_in(folder)] if layout else [name]
-        return replace(
-            base, number=base.number + 1, schema=schema.jsonValue(), folders=tuple(written)
-        )
+        return Version(base.table, base.number + 1, schema, tuple(written), layout, base.notes)
 
     def publish(self, version: Version) -> None:
         """Make a staged version the current one, unless another job got there first."""
@@ -172,6 +188,60 @@ class TableStore(Mapping[str, DataFrame]):
         except FileExistsError as error:
             raise VersionConflict(f"{version.table} has changed since it was read") from error
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table at once, whatever another job is preparing for it."""
+        base = self.current(name)
+        folder = self.reserve(base)
+        self._written[name][folder] = math.inf
+        added = self.stage(base, rows, folder=folder)
+        while (latest := self.current(name)).layout == base.layout:
+            number, folders = latest.number + 1, list(added.folders)
+            grown = replace(added, number=number, notes=latest.notes, appended=folders)
+            with suppress(VersionConflict):
+                self.publish(grown.added_to(latest))
+                self._written[name][folder] = number
+                return
+        raise VersionConflict(f"{name} was laid out anew while rows were written for it")
+
+    def replacement(self, name: str, number: int) -> Version | None:
+        """The first version from this number on that does more than append."""
+        while (version := self.published(name, number)) and version.appended is not None:
+            number += 1
+        return version
+
+    def arrivals(self, base: Version, until: Version | None = None) -> list[str]:
+        """The folders appended since ``base``. Any other change of the table is a conflict."""
+        folders = []
+        for number in range(base.number, (until or self.current(base.table)).number):
+            if (appended := self.published(base.table, number + 1).appended) is None:
+                raise VersionConflict(f"{base.table} has changed since it was read")
+            folders += appended
+        return folders
+
+    def require_publishable(self, version: Version) -> None:
+        """Raise ``VersionConflict`` if ``commit`` would."""
+        if self.replacement(version.table, version.number):
+            raise VersionConflict(f"{version.table} has changed since it was read")
+
+    def commit(self, version: Version) -> Version:
+        """Publish a staged version, together with all that has been appended since its base.
+
+        Returns it as published. Committing it again changes nothing.
+        """
+        while True:
+            with suppress(VersionConflict):
+                if not self._entry(version.table, version.number).exists():
+                    self.publish(version)
+                    return version
+            taken = self.published(version.table, version.number)
+            if taken and taken.appended is not None:
+                arrived = replace(taken, folders=tuple(taken.appended))
+                version = replace(version.added_to(arrived), number=version.number + 1)
+            elif taken and taken.folders == version.folders:
+                return taken
+            else:
+                raise VersionConflict(f"{version.table} has changed since it was read")
+
     def leftovers(self) -> list[Leftover]:
         """The folders, of this process or any other, that hold rows no current version has."""
         found = []

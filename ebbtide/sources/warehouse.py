@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.purged_keys import PurgedKeys
 from ebbtide.sources.run_log import RunLog
 from ebbtide.sources.snapshot_history import SnapshotHistory
-from ebbtide.sources.store import Leftover, TableStore, Version
+from ebbtide.sources.store import Leftover, TableStore, Version, VersionConflict
 
 
 def cold_name(table: str) -> str:
@@ -69,8 +71,8 @@ class Warehouse:
         version = self.store.current(name)
         if self._is_settled(version):
             return version
-        own_number = version.notes["published_with"][name]
-        return self.store.published(name, own_number - 1) or Version(name)
+        unsettled = self.store.replacement(name, version.notes["published_with"][name])
+        return self.store.published(name, unsettled.number - 1) or Version(name)
 
     def rows_at(self, version: Version) -> DataFrame | None:
         return self.store.read(version) if version.number else self.source.get(version.table)
@@ -100,10 +102,16 @@ class Warehouse:
         """The table's version in the store, to add rows to. One still in the source is copied."""
         base = self.store.current(name)
         if not base.number and name in self.source:
-            base = self.store.stage(base, self.source[name])
-            self.store.publish(base)
+            with suppress(VersionConflict):
+                self.store.publish(replace(self.store.stage(base, self.source[name]), appended=[]))
+            base = self.store.current(name)
         return base
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. This never waits for a purge, and no purge loses them."""
+        self.adopt(name)
+        self.store.append(name, rows)
+
     def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named tables that exist."""
         return self.open(names)[0]
@@ -120,7 +128,7 @@ class Warehouse:
 
     def _is_settled(self, version: Version) -> bool:
         in_order = list(version.notes.get("published_with", {}).items())
-        return not in_order or self.store.published(*in_order[-1]) is not None
+        return not in_order or self.store.replacement(*in_order[-1]) is not None
 
 
 class _CurrentTables(Mapping[str, DataFrame]):

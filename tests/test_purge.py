@@ -21,7 +21,7 @@ from ebbtide import (
     resume_purge,
     run_purge,
 )
-from ebbtide.jobs import purge
+from ebbtide.jobs import purge, waves
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.run_reports import error_events, run_register
 from ebbtide.sources.scratch import shared_folder
@@ -60,11 +60,13 @@ def test_full_run_publishes_logs_and_measures(spark, warehouse, monkeypatch):
     logged = events(warehouse)
     assert (logged[0].operation, logged[-1].operation) == ("RUN_START", "RUN_END")
     assert logged[-1].status == "SUCCESS"
-    assert [event.operation for event in logged[1:10]] == ["PROGRESS"] * 9
-    deletes = [(e.table_name, e.rows_affected) for e in logged if e.operation == "DELETE"]
     reported = [(CORE_POLICY.qualified(r.table_name), r.rows_deleted) for r in result.reports]
-    assert deletes == reported
-    assert sorted((e.table_name, e.rows_affected) for e in logged[1:10]) == sorted(reported)
+    for unit in CORE_POLICY.units:
+        own = [(e.operation, e.table_name, e.rows_affected) for e in logged if e.module == unit]
+        names = list(map(CORE_POLICY.qualified, CORE_POLICY.for_units(unit).names))
+        counts = [each for each in reported if each[0] in names]
+        assert sorted(own[: len(names)]) == sorted(("PROGRESS", *each) for each in counts)
+        assert [each[1:] for each in own[len(names) :] if each[0] == "DELETE"] == counts
     (report_name,) = (warehouse.records / "reports" / result.run_id).names()
     assert report_name.startswith("run-summary")
     assert column(purge.reconcile_runs(warehouse), "verdict") == ["MATCH"] * 9
@@ -171,7 +173,7 @@ def test_missing_tables_are_skipped_with_a_warning(warehouse):
 
     assert list(warehouse.store) == ["spec_trt_log"]
     warned = [event.module for event in events(warehouse, "status = 'WARNING'")]
-    assert warned == ["PAYMENTS", "FILE_INTEGRATION", "AUDIT_LOGS", "BANK_STATEMENTS"]
+    assert sorted(warned) == ["AUDIT_LOGS", "BANK_STATEMENTS", "FILE_INTEGRATION", "PAYMENTS"]
     assert result.verdict()[0] == "SUCCESS"
 
 
@@ -221,14 +223,14 @@ def test_a_stopped_run_is_finished_from_its_records(spark, warehouse, monkeypatc
 
 
 def test_rows_published_during_a_run_are_not_overwritten(warehouse, monkeypatch):
-    store, stage_unit = warehouse.store, purge.stage_unit
+    store, stage_unit = warehouse.store, waves.stage_unit
     newer = warehouse.source["file_dispatching"].limit(3)
 
     def stage_while_another_job_publishes(*arguments):
         store.publish(store.stage(store.current("file_dispatching"), newer))
         return stage_unit(*arguments)
 
-    monkeypatch.setattr(purge, "stage_unit", stage_while_another_job_publishes)
+    monkeypatch.setattr(waves, "stage_unit", stage_while_another_job_publishes)
     assert run_purge(warehouse, STATEMENTS, SETTINGS).failed_units == ["BANK_STATEMENTS"]
     assert list(store) == ["file_dispatching"] and store["file_dispatching"].count() == 3
 
