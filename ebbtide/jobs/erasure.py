@@ -10,29 +10,41 @@ from pyspark.sql import DataFrame
 from ebbtide.concurrency import run_together
 from ebbtide.operators.frames import local_frame
 from ebbtide.sources.footprint import row_counts
-from ebbtide.sources.warehouse import Warehouse
+from ebbtide.sources.warehouse import Warehouse, cold_name, quarantine_name
 
-REPORT_SCHEMA = "table_name string, row_count long, stored_rows long, file_bytes_erased long"
+REPORT_SCHEMA = (
+    "table_name string, row_count long, stored_rows long, file_bytes_erased long, "
+    "cold_rows long, quarantined_rows long, is_erased boolean"
+)
 
 
 def erase_superseded(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """Remove the versions that this warehouse object wrote and that published ones have replaced.
 
     Reports on those of the named tables that the store holds: the ``row_count`` of the current
-    version, the ``stored_rows`` in all files that are left, and the ``file_bytes_erased``. Where
-    the two counts agree, no purged row of the table can be read there any more. They differ where
-    other processes have left versions behind; see ``Warehouse.leftovers``.
+    version, the ``stored_rows`` in all its files that are left, the ``file_bytes_erased``, and the
+    rows in all files of its cold storage and its quarantine.
+
+    Only where ``is_erased`` can no row but the current ones be read anywhere in the store. Apart
+    from rows that were set aside, other processes may have left some; see ``Warehouse.leftovers``.
     """
     spark, store, erased = warehouse.spark, warehouse.store, Counter()
     for folder in warehouse.remove_superseded():
         erased[folder.table] += folder.size_bytes
     current = warehouse.read(name for name in names if name in store)
+    places = {name: (name, cold_name(name), quarantine_name(name)) for name in current}
     on_disk = {
-        name: spark.read.schema(rows.schema).parquet(
-            (store.root / name).uri, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        place: spark.read.schema(current[name].schema).parquet(
+            (store.root / place).uri, recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
-        for name, rows in current.items()
+        for name in current
+        for place in places[name]
+        if (store.root / place).exists()
     }
-    rows, stored = run_together(spark, lambda: row_counts(current), lambda: row_counts(on_disk))
-    report = [(name, rows[name], stored[name], erased[name]) for name in current]
+    rows, found = run_together(spark, lambda: row_counts(current), lambda: row_counts(on_disk))
+    report = []
+    for name in current:
+        stored, *aside = (found.get(place, 0) for place in places[name])
+        is_erased = stored + sum(aside) == rows[name]
+        report.append((name, rows[name], stored, erased[name], *aside, is_erased))
     return local_frame(spark, report, REPORT_SCHEMA)

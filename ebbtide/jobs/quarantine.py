@@ -102,7 +102,7 @@ def quarantine_orphans(warehouse: Warehouse, policy: Policy) -> DataFrame:
         require_same_rows({name: tables[name] for name in moved}, parts)
 
     journal = Journal(warehouse.log, new_run_id())
-    grown = [added.including(wards[name].folders) for name, (added, *_) in staged.items()]
+    grown = [added.added_to(wards[name]) for name, (added, *_) in staged.items()]
     publish_together(warehouse, journal.run_id, [*grown, *(kept for _, kept in moved.values())])
     for name in names:
         event = policy.table(name).unit, "QUARANTINE", "SUCCESS"

@@ -27,7 +27,8 @@ def restore_rows(warehouse: Warehouse, policy: Policy, settings: PurgeSettings)
     Expiry is judged on live and cold rows together, as if nothing had ever been purged, so the live
     tables end as one purge with that cutoff would have left them. Live rows are neither rewritten
     nor removed. Parents are published before their dependents, and readers see all tables change at
-    once. Returns ``rows_restored`` for each table that has cold storage.
+    once. A column that was dropped after rows were archived comes back with them, so that no value
+    is lost. Returns ``rows_restored`` for each table that has cold storage.
     """
     spark, store = warehouse.spark, warehouse.store
     live, bases = warehouse.open_settled(settings.selected(policy))
@@ -35,7 +36,7 @@ def restore_rows(warehouse: Warehouse, policy: Policy, settings: PurgeSettings)
     policy = settings.adjust(policy.fitted(live).reachable(live))
     names = [name for name in reversed(policy.leaf_first()) if cold_name(name) in stored]
     cold = {name: stored[cold_name(name)] for name in names}
-    ever = {**live, **{name: live[name].unionByName(rows) for name, rows in cold.items()}}
+    ever = live | {n: live[n].unionByName(cold[n], allowMissingColumns=True) for n in names}
     cascade = Cascade.by_age(ever, policy, settings.cutoff, pin_keys=True)
 
     def stage(name: str) -> list[Version]:
@@ -56,7 +57,7 @@ def restore_rows(warehouse: Warehouse, policy: Policy, settings: PurgeSettings)
         require_same_rows({name: cold[name] for name in staged}, parts)
 
     journal = Journal(warehouse.log, new_run_id())
-    grown = [back.including(bases[name].folders) for name, (back, _) in staged.items()]
+    grown = [back.added_to(bases[name]) for name, (back, _) in staged.items()]
     publish_together(warehouse, journal.run_id, [*grown, *(left for _, left in staged.values())])
     for name in names:
         event = policy.table(name).unit, "RESTORE", "SUCCESS"

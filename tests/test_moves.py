@@ -9,6 +9,7 @@ import pytest
 
 from ebbtide import Link, Policy, PurgeSettings, Table, Warehouse, run_purge
 from ebbtide.cli import SUCCEEDED, main
+from ebbtide.jobs.erasure import erase_superseded
 from ebbtide.jobs.quarantine import quarantine_orphans
 from ebbtide.jobs.restore import restore_rows
 from ebbtide.operators.frames import local_frame
@@ -58,6 +59,30 @@ def test_a_longer_retention_brings_archived_rows_back_once(shop, published):
     assert len(published) == 12
 
 
+def test_archived_columns_survive_a_change_of_the_live_table_and_a_restore(shop):
+    policy, store = POLICY.only(["sale"]), shop.store
+    shop.source["sale"] = shop.source["sale"].selectExpr("*", "sale * 10 AS till")
+    run_purge(shop, policy, replace(ARCHIVING, retention_days=90)).require_success()
+    changed = store["sale"].selectExpr("sale", "day", "'web' AS channel")
+    store.publish(store.stage(store.current("sale"), changed))
+    run_purge(shop, policy, ARCHIVING).require_success()
+    archived = [(*SALES[0], 10, None), (*SALES[1], None, "web")]
+    assert bag(shop.tables[cold_name("sale")]) == bag(archived)
+
+    restore_rows(shop, policy, replace(ARCHIVING, retention_days=90))
+    assert bag(shop.tables[cold_name("sale")]) == bag(archived[:1])
+    restore_rows(shop, policy, replace(ARCHIVING, retention_days=900))
+    live = shop.tables["sale"].select("sale", "day", "till", "channel")
+    assert bag(live) == bag([*archived, (*SALES[2], None, "web")])
+
+
+def test_rows_that_were_set_aside_do_not_count_as_erased(shop):
+    run_purge(shop, POLICY, ARCHIVING).require_success()
+    quarantine_orphans(shop, POLICY)
+    (item,) = erase_superseded(shop, ["item"]).drop("file_bytes_erased").collect()
+    assert item == ("item", 2, 2, 3, 2, False)
+
+
 def test_nothing_is_purged_if_the_cold_copy_lacks_a_row(shop, monkeypatch):
     def lossy(base, rows, stage=shop.store.stage):
         return stage(base, rows.distinct() if base.table == cold_name("item") else rows)

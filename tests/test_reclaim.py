@@ -165,11 +165,12 @@ def test_no_file_holds_a_purged_row_after_erasing(spark, warehouse):
     (purged,) = run_purge(warehouse, TECH_LOGS, SETTINGS).reports
     other_process = Warehouse(spark, warehouse.root.uri)
     spared = erase_superseded(other_process, TECH_LOGS.names).first()
-    assert spared[1:] == (purged.rows_after, purged.rows_before + purged.rows_after, 0)
+    stored = purged.rows_before + purged.rows_after
+    assert spared[1:] == (purged.rows_after, stored, 0, 0, 0, False)
 
     erased, again = (erase_superseded(warehouse, TECH_LOGS.names).first() for _ in range(2))
     assert erased.stored_rows == erased.row_count and erased.file_bytes_erased > 0
-    assert again.file_bytes_erased == 0
+    assert erased.is_erased and again.file_bytes_erased == 0
     left = spark.read.parquet(*map(str, data_files(warehouse.store.root)))
     assert left.where("dtlog < '2025-06-01'").isEmpty()
     assert warehouse.source["spec_trt_log"].count() == purged.rows_before
