@@ -1,43 +1,42 @@
-"""A stored table that takes upserts, at a cost that follows the change and not the table."""
+"""A table that takes upserts as an append-only log of changes, in which the latest wins."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import quoted
 from ebbtide.operators.expiry import cascade_child
-from ebbtide.sources.layout import Layout, PartsBy
-from ebbtide.sources.store import PART_COLUMN, TableStore, Version
+from ebbtide.sources.store import TableStore, Version
 
 # Up to so many values are looked up by a filter that reaches the files.
 MAX_LISTED_VALUES = 200
-MAX_BUCKETS = 4096
+# So many changes of like size are merged into one, which keeps the folders of a long log few.
+MERGED_AT_ONCE = 8
+
+_CHANGE, _SIZES = "_change", "rows_by_folder"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A few *recent* rows laid over many *settled* ones. A key's rows are replaced together.
+    """Compacted rows, followed by the changes made since. A key's rows are replaced together.
 
-    An upsert rewrites only the recent rows. Once ``recent_rows`` have been written, they are
-    settled into hash buckets of the first key column, of which only those that they hit are
-    rewritten. The buckets are doubled whenever they hold more than ``bucket_rows`` on average.
+    An upsert writes only its own rows. The table is compacted once the changes have reached a
+    ``compacted_share`` of it, so the bytes written per changed row do not grow with the table.
 
-    Rows for which ``stays_recent`` holds are never settled, so they can be found without a scan. It
-    must hold for all rows of a key or for none.
+    Compacted rows are sorted by ``clustered_by`` and then by key, so that lookups of either skip
+    most of their pages.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
-    stays_recent: str | None = None
-    recent_rows: int = 2_000
-    bucket_rows: int = 10_000
+    clustered_by: Sequence[str] = ()
+    compacted_share: float = 0.5
 
     def current(self) -> Version:
         return self.store.current(self.name)
@@ -46,83 +45,47 @@ class KeyedTable:
         return self.name in self.store
 
     def read(self) -> DataFrame:
-        base = self.current()
-        if not base.number:
+        if not (version := self.current()).number:
             raise KeyError(self.name)
-        return self._merged(base, self._settled(base), self._recent(base))
-
-    def recent(self) -> DataFrame:
-        """The recent rows, which include all for which ``stays_recent`` holds."""
-        base = self.current()
-        return self._merged(base, self._recent(base))
+        return self._latest(version).drop(_CHANGE)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that share a key with ``rows``, or its first columns ``on``."""
-        base, settled, first = self.current(), None, quoted(self.key[0])
-        if base.layout:
-            wanted = rows.selectExpr(first, base.layout.part).distinct()
-            listed = dict(wanted.take(MAX_LISTED_VALUES + 1))
-            if len(listed) > MAX_LISTED_VALUES:
-                settled = self._settled(base, base.layout.parts_of(rows))
-            elif settled := self._settled(base, set(listed.values())):
-                settled = settled.where(F.col(first).isin(list(listed)))
-        candidates = self._merged(base, settled, self._recent(base))
+        first = quoted(self.key[0])
+        listed = [value for (value,) in rows.select(first).distinct().take(MAX_LISTED_VALUES + 1)]
+        wanted = F.col(first).isin(listed) if len(listed) <= MAX_LISTED_VALUES else "true"
+        candidates = self._latest(self.current(), wanted).drop(_CHANGE)
         return cascade_child(candidates, rows, on or self.key).expired
 
     def upsert(self, rows: DataFrame, row_count: int | None = None, **notes: Any) -> None:
         """Replace the stored rows of every key in ``rows``, atomically with the ``notes``.
 
-        ``rows`` are read more than once, so pin them if they are costly. Giving their ``row_count``
-        saves one reading.
+        ``rows`` are read once. Giving their ``row_count`` saves counting them afterwards.
         """
         base = self.current().noting(**notes)
-        unsettled = base.notes.get("unsettled_rows", 0) + (row_count or rows.count())
-        recent = self._merged(base, self._recent(base), rows)
-        if unsettled <= self.recent_rows:
-            staged = self._with_recent(base, recent).noting(unsettled_rows=unsettled)
-        elif self.stays_recent:
-            closed = recent.where(f"({self.stays_recent}) IS NOT TRUE")
-            settled = replace(self._settle(base, closed, unsettled), number=base.number)
-            staged = self._with_recent(settled, recent.where(self.stays_recent))
-        else:
-            staged = self._settle(base, recent, unsettled)
-        self.store.publish(staged)
-
-    def _recent(self, version: Version) -> DataFrame | None:
-        folders = tuple(folder for folder in version.folders if PART_COLUMN not in folder)
-        return self.store.read(replace(version, folders=folders)) if folders else None
-
-    def _settled(self, version: Version, parts: Collection[str] | None = None) -> DataFrame | None:
-        folders = tuple(_buckets(version) if parts is None else version.folders_of(parts))
-        return self.store.read(replace(version, folders=folders)) if folders else None
-
-    def _merged(self, version: Version, *layers: DataFrame | None) -> DataFrame:
-        """The rows of each key from the last of the layers that has any."""
-        rows, *newer = [*filter(None, layers)] or [self.store.read(replace(version, folders=()))]
-        for layer in newer:
-            others = cascade_child(rows, layer, self.key).retained
-            rows = others.unionByName(layer, allowMissingColumns=True)
-        return rows
-
-    def _with_recent(self, base: Version, rows: DataFrame) -> Version:
-        staged = self.store.stage(replace(base, layout=None), rows.hint("rebalance"))
-        return replace(staged, layout=base.layout).including(_buckets(base))
-
-    def _settle(self, base: Version, rows: DataFrame, row_count: int) -> Version:
-        layout, settled, kept = base.layout, self._settled(base), []
-        size = row_count + (settled.count() if settled else 0)
-        needed = min(max(math.ceil(size / self.bucket_rows), 1), MAX_BUCKETS)
-        if layout and needed <= layout.size:
-            touched = layout.parts_of(rows)
-            settled = self._settled(base, touched)
-            kept = sorted(set(_buckets(base)) - set(base.folders_of(touched)))
-        else:
-            layout = Layout(PartsBy.HASH, self.key[0], 2 ** (needed - 1).bit_length())
-        merged = self._merged(base, settled, rows).withColumn("_bucket", F.expr(layout.part))
-        bucketed = merged.hint("rebalance", "_bucket").drop("_bucket")
-        staged = self.store.stage(replace(base, layout=layout), bucketed)
-        return staged.including(kept).noting(unsettled_rows=0)
-
-
-def _buckets(version: Version) -> list[str]:
-    return [folder for folder in version.folders if PART_COLUMN in folder]
+        added = self.store.stage(base, rows.selectExpr("*", f"{base.number + 1}L AS {_CHANGE}"))
+        sizes = [*base.notes.get(_SIZES, ()), row_count or self.store.read(added).count()]
+        version = added.added_to(base)
+        shares = [self.compacted_share, *[MERGED_AT_ONCE - 1] * len(sizes)]
+        due = [at for at in range(len(sizes) - 1) if sum(sizes[at + 1 :]) >= shares[at] * sizes[at]]
+        if base.number and not sizes[-1]:
+            version, sizes = version.without(added.folders), sizes[:-1]
+        elif due:
+            kept = version.folders[: due[0]]
+            merged = self._latest(version.without(kept))
+            compacted = self.store.stage(base, merged.orderBy(*self.clustered_by, *self.key))
+            sizes[due[0] :] = [self.store.read(compacted).count()]
+            version = compacted.including(kept)
+        self.store.publish(version.noting(**{_SIZES: sizes}))
+
+    def _latest(self, version: Version, wanted: Column | str = "true") -> DataFrame:
+        """The rows of each key from its last change. The first folder is only filtered."""
+        first, later = (
+            self.store.read(replace(version, folders=folders)).where(wanted)
+            for folders in (version.folders[:1], version.folders[1:])
+        )
+        if len(version.folders) == 1:
+            return first
+        last = F.max(_CHANGE).over(Window.partitionBy(*map(quoted, self.key)))
+        latest = later.withColumn("_last", last).where(f"{_CHANGE} = _last").drop("_last")
+        return cascade_child(first, later, self.key).retained.unionByName(latest)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: live views of the run log, and a filter for rows that arrive late.
 
-None of them uses a watermark, because an audit log may not lose an event for being late. Each gives
-the same result however its input is split, ordered or restarted.
+An audit log may not lose an event for being late, so the views use no watermark, and give the same
+result however their input is split, ordered or restarted. Only alerts, which cannot wait, have one.
 """

@@ -7,7 +7,9 @@ again. ``start`` polls ``every`` so often or, by default, takes what has arrived
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
@@ -18,13 +20,14 @@ from ebbtide.functions.expressions import named, one_of
 from ebbtide.operators.frames import local_frame, stack
 from ebbtide.operators.run_timeline import IS_PHASE_MARK, PHASE_MARK_COLUMNS, judge_phases
 from ebbtide.operators.skew import look_up, one_row_per
+from ebbtide.session import held_settings
 from ebbtide.sources.files import Location
 from ebbtide.sources.keyed_table import KeyedTable
 from ebbtide.sources.run_log import LOG_SCHEMA
 from ebbtide.sources.scratch import pin, temporary_pins
 from ebbtide.sources.store import KEPT_STREAM_VERSIONS, TableStore
 from ebbtide.streaming import views
-from ebbtide.streaming.sources import checkpointed
+from ebbtide.streaming.sources import STATE_SETTINGS, checkpointed
 
 
 class Monitor(ABC):
@@ -45,26 +48,42 @@ class Monitor(ABC):
         return self.read().orderBy(self.recency, ascending=False)
 
 
-class EventFeed(Monitor):
-    """Appends each new event once, classed for display, to a folder of Parquet files."""
+class Feed(Monitor):
+    """Appends each row of a ``view`` once to a folder of Parquet files."""
+
+    def __init__(self, root: Location, view: Callable[[DataFrame], DataFrame]) -> None:
+        self._folder, self._view = root / self.name, view
+
+    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        writer = checkpointed(self._view(events), self._folder / "checkpoint", every)
+        with held_settings(events.sparkSession, STATE_SETTINGS):
+            return writer.start((self._folder / "data").uri, format="parquet")
+
+    def read(self) -> DataFrame:
+        spark, data = self._folder.spark, self._folder / "data"
+        schema = self._view(local_frame(spark, [], LOG_SCHEMA)).schema
+        nothing = local_frame(spark, [], schema)
+        return spark.read.schema(schema).parquet(data.uri) if data.exists() else nothing
+
+
+class EventFeed(Feed):
+    """Each new event, classed for display."""
 
     name, recency = "events", "log_id"
 
     def __init__(
         self, root: Location, since: datetime | None = None, run_id: str | None = None
     ) -> None:
-        self._folder = root / self.name
-        self._since, self._run_id = since, run_id
+        super().__init__(root, partial(views.follow_log, since=since, run_id=run_id))
 
-    def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
-        classed = views.follow_log(events, self._since, self._run_id)
-        writer = checkpointed(classed, self._folder / "checkpoint", every)
-        return writer.start((self._folder / "data").uri, format="parquet")
 
-    def read(self) -> DataFrame:
-        spark, data = self._folder.spark, self._folder / "data"
-        nothing = views.follow_log(local_frame(spark, [], LOG_SCHEMA))
-        return spark.read.schema(nothing.schema).parquet(data.uri) if data.exists() else nothing
+class StallAlerts(Feed):
+    """An alert whenever an unfinished run has been silent for too long; see ``stall_alerts``."""
+
+    name, recency = "stalls", "last_activity"
+
+    def __init__(self, root: Location, idle: timedelta = views.IDLE_LIMIT) -> None:
+        super().__init__(root, partial(views.stall_alerts, idle=idle))
 
 
 class TableMonitor(Monitor):
@@ -76,15 +95,16 @@ class TableMonitor(Monitor):
 
     key: ClassVar[tuple[str, ...]] = ("run_id",)
     output_mode: ClassVar[str] = "append"
-    stays_recent: ClassVar[str | None] = None
+    clustered_by: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, root: Location) -> None:
         self._root = root
-        self.table = KeyedTable(TableStore(root), self.name, self.key, self.stays_recent)
+        self.table = KeyedTable(TableStore(root), self.name, self.key, self.clustered_by)
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         writer = checkpointed(self.prepare(events), self._root / self.name / "checkpoint", every)
-        return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
+        with held_settings(events.sparkSession, STATE_SETTINGS):
+            return writer.outputMode(self.output_mode).foreachBatch(self.apply).start()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.current().notes.get("batch_id", -1) >= batch_id:
@@ -92,7 +112,7 @@ class TableMonitor(Monitor):
             batch.write.format("noop").mode("append").save()
             return
         with temporary_pins():
-            changed = pin(self.changes(batch), self._root.spark)
+            changed = self.changes(batch)
             self.table.upsert(changed, batch_id=batch_id, **self.notes(changed))
         self.table.store.remove_superseded(KEPT_STREAM_VERSIONS)
 
@@ -139,11 +159,11 @@ class RunStates(_IdleMonitor):
     """The state of every run. Open runs time out as the log's clock passes them by.
 
     The table itself is the state, so a run that has timed out comes back to life if it logs again.
-    A batch reads only the runs that it mentions and the open ones, which are kept apart.
+    A batch reads only the runs that it mentions and the open ones, which lie together.
     """
 
     name, recency = "states", "last_activity"
-    stays_recent = one_of("state", views.OPEN_STATES)
+    clustered_by = ("state",)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return views.milestones(events)
@@ -152,9 +172,10 @@ class RunStates(_IdleMonitor):
         runs = pin(views.merge_milestones(batch), self._root.spark)
         clock = F.lit(self.notes(runs)["clock"]).cast("timestamp_ntz")
         if self.table.exists():
-            known = self.table.matching(runs).union(self.table.recent().where(self.stays_recent))
+            still_open = self.table.read().where(one_of("state", views.OPEN_STATES))
+            known = self.table.matching(runs).union(still_open)
             runs = views.merge_milestones(stack([runs, known.drop("state")]))
-        return views.judge_runs(runs, clock, self.idle)
+        return pin(views.judge_runs(runs, clock, self.idle))
 
     def notes(self, changed: DataFrame) -> dict[str, Any]:
         so_far = F.lit(self.table.current().notes.get("clock")).cast("timestamp_ntz")

@@ -9,6 +9,18 @@ from pyspark.sql.types import StructType
 from ebbtide.sources.files import Location
 from ebbtide.sources.run_log import LOG_SCHEMA
 
+# State lies in RocksDB on the executors' disks, with a bounded cache and nothing on the heap. A
+# checkpoint holds only what its micro-batch changed. These count when a query first starts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # The sessions of a busy run are merged in each task, before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def stream_files(source: Location, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of one file, or of a folder's files as they arrive, ``max_files`` at a time."""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
-from ebbtide.functions.times import interval, time_slot, timestamp
+from ebbtide.functions.times import interval, micros_between, time_slot, timestamp
 from ebbtide.operators.run_reports import IS_ERROR, IS_FATAL, IS_SUCCESS, is_operation, of_run
 
 IDLE_LIMIT = timedelta(minutes=360)
 
+# The times that the clock of stall alerts can tell apart. It stands still outside them.
+_CLOCK_RANGE = datetime(1900, 1, 1), datetime(2190, 1, 1)
+
 # The states that silence can still change.
 OPEN_STATES = ("RUNNING", "PURGED", "RECLAIMING")
 
@@ -139,3 +143,37 @@ def merge_sessions(spans: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
         )
         .drop("session")
     )
+
+
+def stall_alerts(events: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """From a stream of events, one row each time that an unfinished run falls silent.
+
+    A run's events form stretches, divided by gaps of more than ``idle``. Each is a session window:
+    Spark keeps one row of state for it, and emits and forgets that row when the watermark, which
+    follows the events of all runs, has passed its end. A stretch raises no alert if it holds the
+    end of a reclaim, a fatal error, or the end of a purge without the start of a reclaim.
+
+    Deliveries must follow one another in time. Unlike in ``RunStates``, an event that comes after
+    its stretch has timed out withdraws nothing.
+    """
+    # Watermarks count milliseconds. On a clock that runs a thousand times faster they are exact.
+    earliest, latest = map(timestamp, _CLOCK_RANGE)
+    ticks = micros_between(earliest, f"least(greatest(log_timestamp, {earliest}), {latest})")
+    clocked = events.selectExpr("*", f"timestamp_millis({ticks}) AS tick")
+    stretches = (
+        clocked.withWatermark("tick", "1 millisecond")
+        .groupBy("run_id", F.session_window("tick", f"{idle // idle.resolution} milliseconds"))
+        .agg(
+            *named(
+                last="max(struct(log_timestamp, log_id, operation))",
+                **{name: f"bool_or({sql})" for name, sql in _MILESTONES.items()},
+            )
+        )
+    )
+    return stretches.where("NOT (failed OR reclaimed OR (purged AND NOT reclaiming))").selectExpr(
+        "run_id",
+        "last.log_timestamp AS last_activity",
+        "last.log_id AS last_log_id",
+        "last.operation AS last_operation",
+        "IF(reclaiming, 'RECLAIMING', 'RUNNING') AS stalled_state",
+    )

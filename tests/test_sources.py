@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import unquote
 
 import pytest
 
 from ebbtide import CORE_POLICY, CatalogTables, FolderTables
+from ebbtide.concurrency import run_each
 from ebbtide.jobs.statistics import gather_statistics
 from ebbtide.jobs.transcripts import LATEST, export_transcript
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.run_timeline import replay_run
 from ebbtide.operators.sizing import component_sizes
 from ebbtide.operators.statistics import latest_profiles, stale_profiles
+from ebbtide.session import held_settings
+from ebbtide.sources import keyed_table
 from ebbtide.sources.files import Location
 from ebbtide.sources.footprint import footprints
 from ebbtide.sources.keyed_table import KeyedTable
@@ -69,44 +72,51 @@ def test_the_current_version_is_the_last_one_published(store):
         assert store.current("t").number == number
 
 
-def test_upserts_replace_their_keys_while_rows_settle_and_buckets_grow(spark, store):
-    table = KeyedTable(store, "t", ["key"], "value = 'open'", recent_rows=3, bucket_rows=16)
+def test_the_latest_change_of_a_key_wins_before_and_after_compactions(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGED_AT_ONCE", 3)
+    table = KeyedTable(store, "t", ["key"], clustered_by=["value"])
     deliveries = [
         [(key // 2, "old") for key in range(60)],
         [(3, "new"), (4, "open")],
         [],
         [(5, "new"), (5, "new")],
+        [(3, "newer"), (5, "newer")],
+        [(3, "newest")],
         [(key, "many") for key in range(25, 90)],
-        [(3, "newer")],
+        [(3, "last")],
     ]
     expected, folders = [], []
     for number, rows in enumerate(deliveries):
         table.upsert(local_frame(spark, rows, "key long, value string"), delivery=number)
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert bag(table.read()) == bag(expected)
-        folders.append(set(table.current().folders))
+        folders.append(table.current().folders)
 
-    assert list(map(len, folders)) == [5, 5, 5, 5, 9, 9]
-    assert len(folders[0] & folders[2]) == 4 and 2 <= len(folders[0] & folders[3]) < 4
-    assert bag(table.recent()) == bag([(3, "newer"), (4, "open")])
+    assert list(map(len, folders)) == [1, 2, 2, 3, 2, 3, 1, 2]
+    assert folders[0][0] == folders[5][0] != folders[6][0]
     wanted = spark.range(2, 6).toDF("key")
     assert bag(table.matching(wanted)) == bag(row for row in expected if 2 <= row[0] < 6)
-    assert table.current().notes["delivery"] == 5
+    assert table.current().notes["delivery"] == 7
     assert store.remove_superseded() and store.leftovers() == []
 
 
-def test_a_small_upsert_costs_the_same_when_the_table_grows_tenfold(spark, store):
-    def cost(size):
-        table = KeyedTable(store, f"t{size}", ["key"], recent_rows=100, bucket_rows=500)
-        rows = spark.range(size).selectExpr("md5(STRING(id)) AS key", "id")
-        table.upsert(rows)
-        before, few = store.root.size_bytes(), rows.where("id < 3")
-        opened = map(unquote, table.matching(few).inputFiles())
-        read = sum(Location(spark, each).size_bytes() for each in opened)
-        table.upsert(few)
-        return read + store.root.size_bytes() - before
+def test_bytes_written_per_changed_row_stay_level_when_the_table_grows_tenfold(spark, store):
+    def bytes_per_row(size, changed):
+        def rows(first, stop):
+            return spark.range(first, stop, 1, 1).selectExpr("md5(STRING(id)) AS key", "id")
 
-    assert cost(30_000) < 2 * cost(3_000)
+        table = KeyedTable(store, f"{size}-{changed}", ["key"])
+        table.upsert(rows(0, size), size)
+        before, (compacted,) = (store.root / table.name).size_bytes(), table.current().folders
+        for first in range(size // 2, size // 2 + 50 * changed, changed):
+            table.upsert(rows(first, first + changed), changed)
+        written = (store.root / table.name).size_bytes() - before
+        return written / (50 * changed), compacted not in table.current().folders
+
+    cases = [(20_000, 400), (200_000, 400), (200_000, 4_000)]
+    costs, compacted = zip(*run_each(spark, lambda case: bytes_per_row(*case), cases).values())
+    assert compacted == (True, False, True)
+    assert max(costs[1:]) < 1.1 * costs[0]
 
 
 def test_pins_go_to_the_shared_folder_and_temporary_ones_are_removed(spark):
@@ -116,6 +126,16 @@ def test_pins_go_to_the_shared_folder_and_temporary_ones_are_removed(spark):
     assert not Location(spark, path).exists()
 
 
+def test_a_setting_is_restored_by_its_last_holder_whoever_came_first(spark):
+    name = "spark.sql.cbo.enabled"
+    first, second = (held_settings(spark, {name: "true"}) for _ in range(2))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -62,7 +62,7 @@ def test_tables_survive_disorder_restarts_and_a_replay(spark, awkward_dir, tmp_p
             with pytest.raises(StreamingQueryException):
                 monitor.start(events).awaitTermination()
         else:
-            monitor.table = replace(monitor.table, recent_rows=0, bucket_rows=20)
+            monitor.table = replace(monitor.table, compacted_share=100)
             monitor.start(events).awaitTermination()
     assert_matches_sql(kind(root).read().drop("rows_in_totals", "rows_staged"), awkward_dir, sql)
 
@@ -75,12 +75,16 @@ def test_the_feed_delivers_each_event_once_across_restarts(spark, awkward_dir, t
     assert_matches_sql(feed.read(), awkward_dir, monitoring.STREAM_FOLLOW_LOG_SQL)
 
 
+def log_at(warehouse, elapsed, **runs):
+    for run_id, event in runs.items():
+        journal = Journal(warehouse.log, run_id)
+        journal.add(*event, log_timestamp=CUTOFF + elapsed)
+        journal.flush()
+
+
 def test_runs_time_out_and_come_back_while_the_stream_runs(warehouse):
     def log(minutes, **runs):
-        for run_id, event in runs.items():
-            journal = Journal(warehouse.log, run_id)
-            journal.add(*event, log_timestamp=CUTOFF + timedelta(minutes=minutes))
-            journal.flush()
+        log_at(warehouse, timedelta(minutes=minutes), **runs)
 
     def states():
         query.processAllAvailable()
@@ -102,6 +106,43 @@ def test_runs_time_out_and_come_back_while_the_stream_runs(warehouse):
     assert bag(monitor.read()) == bag(views.run_states(warehouse.log.read()))
 
 
+def test_the_board_keeps_its_state_in_rocksdb_and_checkpoints_only_changes(warehouse):
+    for minutes in (500, 0):
+        log_at(warehouse, timedelta(minutes=minutes), a=("PAYMENTS", "DELETE", "ERROR"))
+        board = monitors.ProgressBoard(warehouse.root)
+        (query := board.start(stream_log(warehouse.log.folder))).awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert "rocksdbSstFileSize" in state.customMetrics and state.numRowsTotal == 1
+    assert list(Path(warehouse.root.uri).glob("progress/checkpoint/state/0/*/2*.changelog"))
+    found = board.read().select("events", "errors", "last_activity").collect()
+    assert found == [(2, 2, CUTOFF + timedelta(minutes=500))]
+    assert "HDFS" in warehouse.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_each_stall_is_alerted_once_and_leaves_no_state(warehouse):
+    def watch():
+        """Start the monitor anew, and return all its alerts and the rows of its state."""
+        monitor = monitors.StallAlerts(warehouse.root)
+        (query := monitor.start(stream_log(warehouse.log.folder))).awaitTermination()
+        alerts = monitor.read().select("run_id", "last_operation", "stalled_state")
+        return sorted(alerts.collect()), query.lastProgress.stateOperators[0].numRowsTotal
+
+    working, ended = ("PAYMENTS", "DELETE", "ERROR"), ("ORCHESTRATOR", "RUN_END")
+    limit, instant = views.IDLE_LIMIT, timedelta(microseconds=1)
+    log_at(warehouse, 0 * instant, a=working, b=ended, c=ended, d=(*ended, "ERROR"), e=ended)
+    log_at(warehouse, instant, c=("RECLAIM", "RECLAIM_START"))
+    log_at(warehouse, limit, e=working)
+    assert watch() == ([], 5)
+
+    log_at(warehouse, limit + instant, a=("PAYMENTS", "INIT"))
+    first = ("a", "DELETE", "RUNNING")
+    assert watch() == ([first], 3)
+
+    log_at(warehouse, 3 * limit, f=("RECLAIM", "RECLAIM_END"))
+    assert watch() == ([first, ("a", "INIT", "RUNNING"), ("c", "RECLAIM_START", "RECLAIMING")], 1)
+
+
 def test_late_rows_are_admitted_once_or_dropped(
     spark, warehouse, tables, awkward_dir, tmp_path, monkeypatch
 ):
