@@ -7,10 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.functions.expressions import named
+from ebbtide.jobs.purge import run_purge
 from ebbtide.operators.cascade import Cascade
 from ebbtide.plans.presets import CORE_POLICY
 from ebbtide.queries import sql_fragments as sql
-from ebbtide.queries.extract import CUTOFF, read_tables
+from ebbtide.queries.extract import CUTOFF, SETTINGS, new_warehouse, read_tables
 from ebbtide.sources.scratch import scratch_folder
 from ebbtide.sources.tables import FolderTables
 from ebbtide.sources.warehouse import Warehouse
@@ -18,6 +20,8 @@ from ebbtide.streaming import monitors
 from ebbtide.streaming.late_rows import LateRowFilter
 from ebbtide.streaming.sources import stream_files, stream_log
 
+PAYMENTS = CORE_POLICY.for_units("PAYMENTS")
+
 
 def _catch_up(spark: SparkSession, data_dir: str, kind: type, **options: Any) -> DataFrame:
     monitor = kind(scratch_folder(spark, "monitor"), **options)
@@ -117,23 +121,43 @@ SELECT run_id, min(log_timestamp) AS session_start, max(log_timestamp) AS sessio
 FROM numbered GROUP BY run_id, session"""
 
 
-def stream_late_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit arriving audit entries unless a parent has expired; count both kinds per day."""
-    policy = CORE_POLICY.for_units("PAYMENTS")
-    tables = read_tables(spark, data_dir, policy.names)
-    gate = LateRowFilter(
-        Warehouse(spark, scratch_folder(spark, "warehouse").uri),
-        Cascade.by_age(tables, policy, CUTOFF, pin_keys=True),
-        table="payment_audit",
-        day_column="audit_date",
-    )
-    inbox = FolderTables(spark, data_dir).location("payment_audit")
+def _filter_audit_entries(
+    warehouse: Warehouse, tables: dict[str, DataFrame], data_dir: str
+) -> DataFrame:
+    """Stream the extract's audit entries through the filter, and return its tally."""
+    cascade = Cascade.by_age(tables, PAYMENTS, CUTOFF, pin_keys=True)
+    gate = LateRowFilter(warehouse, cascade, table="payment_audit", day_column="audit_date")
+    inbox = FolderTables(warehouse.spark, data_dir).location("payment_audit")
     gate.start(stream_files(inbox, tables["payment_audit"].schema)).awaitTermination()
     return gate.tally().withColumnRenamed("day", "audit_day")
 
 
+def stream_late_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit arriving audit entries unless a parent has expired; count both kinds per day."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").uri)
+    return _filter_audit_entries(warehouse, read_tables(spark, data_dir, PAYMENTS.names), data_dir)
+
+
 STREAM_LATE_CHILDREN_SQL = f"""
 WITH {sql.EXPIRY_CTES}
 SELECT audit_date::DATE AS audit_day, count(*) FILTER (NOT expired) AS kept_rows,
        count(*) FILTER (expired) AS dropped_rows
 FROM judged_payment_audit GROUP BY ALL"""
+
+
+def late_children_after_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the payments, and then drop the arriving audit entries whose parents it deleted.
+
+    Those parents are known only from the keys that the purge stored. Per day: the entries kept and
+    dropped, and all that the live table then holds.
+    """
+    warehouse = new_warehouse(spark, data_dir)
+    run_purge(warehouse, PAYMENTS, SETTINGS).require_success()
+    tally = _filter_audit_entries(warehouse, warehouse.read(PAYMENTS.names), data_dir)
+    live = warehouse.tables["payment_audit"].selectExpr("DATE(audit_date)", "0L", "0L", "1L")
+    days = tally.selectExpr("*", "0L AS live_rows").union(live)
+    return days.groupBy("audit_day").agg(*named(**{n: f"sum({n})" for n in days.columns[1:]}))
+
+
+LATE_CHILDREN_AFTER_PURGE_SQL = f"""
+SELECT *, 2 * kept_rows AS live_rows FROM ({STREAM_LATE_CHILDREN_SQL})"""
