@@ -30,6 +30,24 @@ def type_of(schema: T.StructType, column: str) -> T.DataType:
     return {field.name.lower(): field.dataType for field in schema}[column.lower()]
 
 
+def values_at(schema: T.StructType, path: str) -> tuple[str, T.DataType]:
+    """SQL for the array of all non-null values at a dotted path, and their type.
+
+    The path may lead through structs and arrays. ``KeyError`` is raised if it leads nowhere.
+    """
+    column, *fields = path.split(".")
+    values, kind = f"array_compact(array({quoted(column)}))", type_of(schema, column)
+    while fields or isinstance(kind, T.ArrayType):
+        if isinstance(kind, T.ArrayType):
+            values, kind = f"array_compact(flatten({values}))", kind.elementType
+        elif isinstance(kind, T.StructType):
+            field = fields.pop(0)
+            values, kind = f"array_compact({values}.{quoted(field)})", type_of(kind, field)
+        else:
+            raise KeyError(path)
+    return values, kind
+
+
 def _flat(field: T.StructField) -> str:
     column = quoted(field.name)
     nested = isinstance(field.dataType, NESTED_TYPES)

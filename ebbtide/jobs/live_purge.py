@@ -62,6 +62,8 @@ def purge_database(
     if settings.archive or (settings.batch_size and settings.mode is not Mode.FULL):
         raise SettingsError("a live purge reads only keys: it cannot archive, or clear in batches")
     spark, names = warehouse.spark, [name for name in settings.selected(policy) if name in schemas]
+    if any(policy.table(name).self_references for name in names):
+        raise SettingsError("a live purge deletes leaves first, so no table may reference itself")
     # Planning over empty tables checks the policy before the database is asked for anything.
     plan_purge({name: local_frame(spark, [], schemas[name]) for name in names}, policy, settings)
 

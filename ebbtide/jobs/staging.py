@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from ebbtide.jobs.rewrite import Rewrite, summed_clearings
 from ebbtide.operators.frames import stack_tables, sum_by_table
 from ebbtide.operators.integrity import check_written_purge
 from ebbtide.operators.preview import payload_impact, preview
-from ebbtide.plans.policy import LinkKind
+from ebbtide.operators.self_references import references
+from ebbtide.plans.policy import Link, LinkKind
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
 from ebbtide.sources.footprint import Footprint, footprints
@@ -258,11 +260,13 @@ def _keep_keys(warehouse: Warehouse, unit: UnitPlan) -> None:
 
 def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:
     """Fail if a retained row has lost its parent, except where the policy asks for just that."""
-    links = {(link.child, link.label, link.parent): link for link in unit.links}
-    if not links:
-        return {}
+    after, checked = {**unit.tables, **written}, unit.links
+    for table in filter(attrgetter("self_references"), unit.cascade.policy.tables):
+        after[pointers := f"references of {table.name}"] = references(after[table.name], table)
+        checked.append(Link(pointers, table.name, "source", table.primary_key))
+    links = {(link.child, link.label, link.parent): link for link in checked}
     dangling = {}
-    for row in check_written_purge(unit.tables, {**unit.tables, **written}, unit.links).collect():
+    for row in check_written_purge(unit.tables, after, checked).collect() if links else ():
         link = links[row.child_table, row.child_column, row.parent_table]
         if row.new_orphans and link.kind is not LinkKind.ANY_REFERRER:
             raise VerificationError(f"{row.new_orphans} rows would lose their parent in {link}")

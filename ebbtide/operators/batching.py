@@ -86,7 +86,7 @@ class _FromBatch(Cascade):
         self._first = first
 
     def split(self, name: str, rows: DataFrame | None = None) -> Split:
-        split = super().split(name, rows)
+        split = self._own_split(name, self.tables[name] if rows is None else rows)
         return replace(
             split,
             is_expired=f"({split.is_expired} AND {split.mark} >= {self._first})",

@@ -17,11 +17,12 @@ from ebbtide.operators.expiry import (
     cascade_any,
     childless_keys,
     expire_by_age,
-    lookup_for,
+    shuffling_lookup,
     spare_childless,
+    would_shuffle,
 )
 from ebbtide.operators.inspection import fits_broadcast
-from ebbtide.operators.skew import hot_keys
+from ebbtide.operators.self_references import closure, with_dependents
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
 
@@ -50,7 +51,7 @@ class Cascade:
         self._roots = {policy.table(name).name: rule for name, rule in roots.items()}
         self._key_rules: dict[str, Rule] = {}
         self._pin_keys = pin_keys
-        self._key_sets, self._hot = Once(), Once()
+        self._key_sets, self._prepared = Once(), Once()
 
     @classmethod
     def by_age(
@@ -66,13 +67,30 @@ class Cascade:
             is_old = partial(expire_by_age, date_column=root.date_column, cutoff=cutoff)
             rule = cascade._sparing_childless(root, is_old) if root.needs_child else is_old
             # The keys of childless roots match no child, so children need not wait for them.
-            cascade._key_rules[root.name] = is_old
+            if root.needs_child:
+                cascade._key_rules[root.name] = is_old
             cascade._roots[root.name] = rule
         return cascade
 
     def split(self, name: str, rows: DataFrame | None = None) -> Split:
         """Divide a table, or other ``rows`` of its kind, such as a sample or new arrivals."""
-        rows = self.tables[name] if rows is None else rows
+        rows, table = self.tables[name] if rows is None else rows, self.policy.table(name)
+        if not (table.self_references and (name in self._roots or self.policy.links_into(name))):
+            return self._own_split(name, rows)
+
+        def extended() -> Split:
+            whole = partial(self._own_split, name, self.tables[name])
+            keys = self._key_sets.get(name, lambda: closure(whole(), table))
+            return with_dependents(self._own_split(name, rows), table, keys)
+
+        return self._prepared.get((name, rows), extended)
+
+    def follows_links_only(self, name: str) -> bool:
+        """Whether a table's rows expire exactly when a link's ``keys`` hold their key."""
+        has_own_rule = name in self._roots or self.policy.table(name).self_references
+        return bool(self.policy.links_into(name)) and not has_own_rule
+
+    def _own_split(self, name: str, rows: DataFrame) -> Split:
         if name in self._roots:
             return self._roots[name](rows)
         links = self.policy.links_into(name)
@@ -90,15 +108,17 @@ class Cascade:
         """The rows that ``summed`` divides."""
         rows, links = self.tables[name], self.policy.links_into(name)
         measures = {"_rows": "1L", **measures}
-        if len(links) != 1 or name in self._roots:
+        if len(links) != 1 or not self.follows_links_only(name):
             return rows.select("*", *named(**measures))
         sums = {measure: f"sum({sql})" for measure, sql in measures.items()}
         return rows.groupBy(*map(quoted, links[0].target_columns)).agg(*named(**sums))
 
     def lookup(self, link: Link, rows: DataFrame, keys: DataFrame) -> Lookup:
-        """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows."""
-        sampled = partial(hot_keys, self.tables[link.target], link.target_columns)
-        return lookup_for(rows, keys, link.target_columns, partial(self._hot.get, link, sampled))
+        """Prepare the join of ``rows`` to a key set. The table is sampled once, if at all."""
+        if not would_shuffle(rows, keys, on := link.target_columns):
+            return Lookup(keys, on)
+        prepare = partial(shuffling_lookup, self.tables[link.target], keys, on)
+        return self._prepared.get((link, keys), prepare)
 
     def keys(self, link: Link) -> DataFrame:
         """The key set through which rows at the link's target expire."""

@@ -9,7 +9,7 @@ A *key set* is a DataFrame with one row per non-null key: the key's columns, the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
+from ebbtide.operators.bloom import BloomFilter, screen_for
 from ebbtide.operators.frames import stack
-from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by
+from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by, is_stored
 from ebbtide.operators.skew import hot_keys, one_row_per, salted_lookup, with_salt
 from ebbtide.sources.scratch import pin
 
@@ -101,11 +102,34 @@ def expire_where(rows: DataFrame, condition: Column) -> Split:
 
 
 class Lookup(NamedTuple):
-    """A key set, the columns to look up in it, and optionally their ``hot_keys`` to salt."""
+    """A key set and the columns to look up in it.
+
+    A join that shuffles also has the ``hot_keys`` to salt, and may have a ``screen`` of the keys.
+    """
 
     keys: DataFrame
     on: Sequence[str]
     hot: DataFrame | None = None
+    screen: BloomFilter | None = None
+
+
+def _looked_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Add, under each name, the mark that its lookup finds."""
+    for mark, (keys, on, hot, _) in lookups.items():
+        lookup = keys.toDF(*on, mark)
+        rows = salted_lookup(rows, lookup, on, hot) if hot else rows.join(lookup, list(on), "left")
+    return rows
+
+
+def _screened(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
+    """Like ``_looked_up``, but the rows that pass no screen go round the joins that shuffle."""
+    shuffling = {mark: lookup for mark, lookup in lookups.items() if lookup.screen}
+    rows = _looked_up(rows, {mark: lookups[mark] for mark in lookups if mark not in shuffling})
+    for mark, lookup in shuffling.items():
+        rows = lookup.screen.probe(rows, lookup.on, mark)
+    passes = f"({' OR '.join(shuffling)})"
+    suspects, others = (rows.where(each).drop(*shuffling) for each in (passes, f"NOT {passes}"))
+    return _looked_up(suspects, shuffling).unionByName(others, allowMissingColumns=True)
 
 
 def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
@@ -116,14 +140,12 @@ def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     """
     if not parents:
         return Split(rows, rows.columns, "false", "true", "NULL")
-    joined, marks = with_salt(rows) if any(parent.hot for parent in parents) else rows, []
-    for place, (keys, on, hot) in enumerate(parents):
-        marks.append(f"{MARK}_{place}")
-        lookup = keys.toDF(*on, marks[-1])
-        if hot:
-            joined = salted_lookup(joined, lookup, on, hot)
-        else:
-            joined = joined.join(lookup, list(on), "left")
+    lookups = {f"{MARK}_{place}": parent for place, parent in enumerate(parents)}
+    marks, shuffling = list(lookups), [parent for parent in parents if parent.hot]
+    if shuffling and all(parent.screen for parent in shuffling) and is_stored(rows):
+        joined = _screened(with_salt(rows), lookups)
+    else:
+        joined = _looked_up(with_salt(rows) if shuffling else rows, lookups)
     paths = [f"{mark} IS NOT NULL" for mark in marks]
     return Split(
         joined,
@@ -136,16 +158,20 @@ def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     )
 
 
-def lookup_for(
-    rows: DataFrame, keys: DataFrame, on: Sequence[str], hot: Callable[[], DataFrame] | None = None
-) -> Lookup:
-    """Prepare the join of ``rows`` to a key set, salted if it will shuffle many rows.
+def would_shuffle(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> bool:
+    return not (fits_broadcast(rows) or fits_broadcast(keys) or is_bucketed_by(rows, on))
 
-    ``hot`` gives the hot keys where they are known, or are not to be taken from ``rows``.
-    """
-    if fits_broadcast(rows) or fits_broadcast(keys) or is_bucketed_by(rows, on):
-        return Lookup(keys, on)
-    return Lookup(keys, on, hot() if hot else hot_keys(rows, on))
+
+def shuffling_lookup(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:
+    """Prepare a join that ``would_shuffle``, so that it moves few rows and spreads them evenly."""
+    can_screen = is_stored(rows) and is_stored(keys)
+    screen = screen_for(rows, keys.toDF(*on, MARK), on) if can_screen else None
+    return Lookup(keys, on, hot_keys(rows, on), screen)
+
+
+def lookup_for(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:
+    """Prepare the join of ``rows`` to a key set, whatever their sizes."""
+    return shuffling_lookup(rows, keys, on) if would_shuffle(rows, keys, on) else Lookup(keys, on)
 
 
 def following(keys: DataFrame, on: Sequence[str]) -> Rule:

@@ -14,7 +14,7 @@ from ebbtide.functions.expressions import named, text
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.skew import hot_keys, look_up, one_row_per, salted_lookup, with_salt
-from ebbtide.sources.scratch import pin
+from ebbtide.sources.scratch import pin, pin_counted
 
 STEPS_PER_PASS = 5
 # Most graphs of keys are shallower than this, and are spared the join that doubling takes.
@@ -82,13 +82,44 @@ def shortest_paths(
     levels = [starts.selectExpr("node", "0 AS depth", "name AS path")]
     for depth in range(1, max_depth + 1):
         reached = graph.step(levels[-1], path=f"min(path || {text(separator)} || name)")
-        frontier = pin(reached.join(stack(levels), "node", "left_anti"))
-        if depth % STEPS_PER_PASS == 0 and depth < max_depth and frontier.isEmpty():
+        frontier, size = pin_counted(reached.join(stack(levels), "node", "left_anti"))
+        if not size:
             break
         levels.append(frontier.selectExpr("node", f"{depth} AS depth", "path"))
     return stack(levels)
 
 
+def spread_least(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``seeds`` and every ``node`` that they reach, with the least ``value`` that gets there.
+
+    Nodes may be of any type that sorts. A pass starts only from the values that the one before it
+    has lowered. In a deep graph, each node also leaps to one of its ancestors, twice as far in
+    every pass, so that the passes down a chain or a tree grow with the logarithm of its depth.
+    """
+    graph, steps = _Graph(edges), 0
+    known = lowered = pin(seeds)
+    leaps = one_row_per(graph.edges, ["target"], *named(source="min(source)"))
+    while True:
+        offers = [graph.step(lowered, value="min(value)")]
+        for _ in range(STEPS_PER_PASS - 1):
+            offers.append(graph.step(offers[-1], value="min(value)"))
+        if (steps := steps + STEPS_PER_PASS) > STEPS_BEFORE_DOUBLING:
+            further = leaps.selectExpr("target AS source", "source AS ancestor")
+            doubled = look_up(leaps, further, ["source"], "inner")
+            leaping = _Graph(doubled.selectExpr("target", "ancestor AS source"))
+            offers.append(leaping.step(known, value="min(value)"))
+            leaps = leaping.edges
+        merged = pin(
+            known.selectExpr("*", "value AS was")
+            .unionByName(stack(offers), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*named(value="min(value)", was="min(was)"))
+        )
+        known, lowered = merged.drop("was"), merged.where("value IS DISTINCT FROM was").drop("was")
+        if lowered.isEmpty():
+            return known
+
+
 def longest_chains(edges: DataFrame) -> DataFrame:
     """For every ``node`` with an edge: the ``length``, in nodes, of the longest chain ending in it.
 

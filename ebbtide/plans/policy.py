@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ebbtide.functions.values import PAYLOAD_TYPES, type_of
+from ebbtide.functions.values import PAYLOAD_TYPES, type_of, values_at
 
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 OTHER_MODULE = "OTHER"
@@ -51,6 +51,8 @@ class Table:
         unique_keys: each a column or a list of columns. The first one orders batches.
         payloads: large-object columns, beyond those that the policy finds by name.
         owner: the database schema, where it is not the policy's.
+        self_references: columns, or dotted paths into structs and arrays, that name other rows of
+            this table by its first key. A row expires with any row that it names, at any depth.
     """
 
     name: str
@@ -61,6 +63,7 @@ class Table:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     payloads: tuple[str, ...] = ()
     owner: str | None = None
+    self_references: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         _assign(
@@ -69,7 +72,11 @@ class Table:
             unit=(self.unit or self.module).upper(),
             unique_keys=tuple(_columns(key) for key in _columns(self.unique_keys)),
             payloads=_columns(self.payloads),
+            self_references=_columns(self.self_references),
         )
+        if self.self_references and (self.needs_child or len(self.primary_key) > 1):
+            rule = "must have a key of one column, and cannot need a child"
+            raise PolicyError(f"{self.name} references itself, and so {rule}")
 
     @property
     def primary_key(self) -> tuple[str, ...]:
@@ -358,9 +365,18 @@ class Policy:
             for key in table.unique_keys:
                 for column in key:
                     kind_of(name, column)
+            for path in table.self_references:
+                try:
+                    _, kind = values_at(tables[name].schema, path)
+                except KeyError:
+                    raise PolicyError(f"no such column: {name}.{path}") from None
+                _require_alike(f"{name}({path}) -> {name}", kind, kind_of(name, *table.primary_key))
         for link in self.links:
-            for column, parent_column in zip(link.child_columns, link.parent_columns):
-                ends = kind_of(link.child, column), kind_of(link.parent, parent_column)
-                if ends[0] != ends[1] and not all(isinstance(end, T.IntegralType) for end in ends):
-                    kinds = " and ".join(end.simpleString() for end in ends)
-                    raise PolicyError(f"{link} compares unlike types: {kinds}")
+            for own, other in zip(link.child_columns, link.parent_columns):
+                _require_alike(link, kind_of(link.child, own), kind_of(link.parent, other))
+
+
+def _require_alike(reference: object, *ends: T.DataType) -> None:
+    if ends[0] != ends[1] and not all(isinstance(end, T.IntegralType) for end in ends):
+        kinds = " and ".join(end.simpleString() for end in ends)
+        raise PolicyError(f"{reference} compares unlike types: {kinds}")

@@ -438,3 +438,39 @@ counted(table_name, rows_before, rows_deleted) AS (
     SELECT 'orders', count(*), count(*) FILTER (o_orderkey IN (FROM old)) FROM orders
     UNION ALL SELECT 'lineitem', count(*), count(*) FILTER (l_orderkey IN (FROM old)) FROM lineitem)
 SELECT *, rows_before - rows_deleted AS rows_after FROM counted"""
+
+
+DICTIONARY_POLICY = {
+    "tables": [
+        {
+            "name": "data_dictionary",
+            "module": "CATALOG",
+            "date_column": "last_analyzed",
+            "unique_keys": "qualified_name",
+            "self_references": "foreign_keys.parent",
+        }
+    ]
+}
+
+
+def cascade_within_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the dictionary's rows older than 90 days, and all that reference them at any depth."""
+    policy, name, key = Policy.from_dict(DICTIONARY_POLICY), "data_dictionary", "qualified_name"
+    result = _purge(spark, data_dir, policy, retention_days=90)
+    dated = expire_by_age(result.warehouse.source[name], "last_analyzed", result.settings.cutoff)
+    survivors = result.warehouse.store[name].selectExpr(key, "true AS kept")
+    outcome = f"CASE WHEN kept THEN 'KEPT' WHEN {dated.is_expired} THEN 'OLD' ELSE 'CASCADED' END"
+    return dated.rows.join(survivors, key, "left").select(key, *named(outcome=outcome))
+
+
+CASCADE_WITHIN_TABLE_SQL = """
+WITH RECURSIVE gone AS (
+    SELECT qualified_name FROM data_dictionary WHERE last_analyzed < TIMESTAMP '2025-04-02'
+    UNION
+    SELECT child FROM gone
+    JOIN (SELECT qualified_name AS child, unnest(foreign_keys) AS entry FROM data_dictionary)
+      ON entry.parent = qualified_name)
+SELECT qualified_name,
+       CASE WHEN last_analyzed < TIMESTAMP '2025-04-02' THEN 'OLD'
+            WHEN qualified_name IN (FROM gone) THEN 'CASCADED' ELSE 'KEPT' END AS outcome
+FROM data_dictionary"""

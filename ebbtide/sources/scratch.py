@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.sources.files import Location, OwnFolder
 
@@ -54,6 +55,12 @@ def pin(
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Pin rows, and count them while they are written."""
+    seen = Observation()
+    return pin(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 @contextmanager
 def temporary_pins() -> Iterator[None]:
     """Remove whatever is pinned inside the block when it ends, instead of at the very end."""
