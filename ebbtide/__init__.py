@@ -9,6 +9,7 @@ from ebbtide.plans.presets import CORE_POLICY, PAYMENTS_POLICY
 from ebbtide.plans.purge_plan import plan_purge
 from ebbtide.plans.settings import Mode, PurgeSettings, SettingsError
 from ebbtide.session import build_session
+from ebbtide.sources.catalog import CatalogWarehouse
 from ebbtide.sources.tables import CatalogTables, FolderTables
 from ebbtide.sources.warehouse import Warehouse
 
@@ -17,6 +18,7 @@ __all__ = [
     "PAYMENTS_POLICY",
     "Cascade",
     "CatalogTables",
+    "CatalogWarehouse",
     "FolderTables",
     "Link",
     "LinkKind",

@@ -14,6 +14,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbtide.jobs.catalog import (
+    catalog_statistics,
+    create_access_paths,
+    purge_with_statistics,
+    refresh_statistics,
+)
 from ebbtide.jobs.erasure import erase_superseded
 from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.live_purge import ROWS_PER_COMMIT, purge_database
@@ -32,6 +38,7 @@ from ebbtide.plans.presets import CORE_POLICY, PAYMENTS_POLICY
 from ebbtide.plans.settings import PurgeSettings, SettingsError
 from ebbtide.reports import DICTIONARY_TABLE, REPORTS, ReportInputs
 from ebbtide.session import build_session
+from ebbtide.sources.catalog import CatalogWarehouse
 from ebbtide.sources.files import Location
 from ebbtide.sources.layout import PartsBy
 from ebbtide.sources.tables import CatalogTables, FolderTables
@@ -71,8 +78,12 @@ def _purge(call: Invocation) -> bool:
     options, warehouse = call.options, call.warehouse
     if options.erase and not options.reclaim:
         raise SettingsError("--erase needs --reclaim")
+    if options.reclaim if options.in_place else options.analyze:
+        raise SettingsError("--analyze goes only with --in-place, and --reclaim only without")
     run = warehouse, call.policy, call.settings
     dictionary = warehouse.tables.get(DICTIONARY_TABLE)
+    if options.analyze:
+        return call.show_purge(purge_with_statistics(*run, dictionary))
     if not options.reclaim:
         return call.show_purge(run_purge(*run, dictionary))
     result = run_maintenance(*run, options.target_file_bytes, dictionary=dictionary)
@@ -139,10 +150,23 @@ def _layout(call: Invocation) -> bool:
     """Store the tables by the date or key that a purge selects on."""
     options, selected = call.options, call.policy.only(call.settings.selected(call.policy))
     target = options.target_file_bytes
-    call.show(cluster_for_purge(call.warehouse, selected, options.by, target, options.again))
+    if options.in_place:
+        call.show(create_access_paths(call.warehouse, selected, target))
+    else:
+        call.show(cluster_for_purge(call.warehouse, selected, options.by, target, options.again))
     return True
 
 
+def _analyze(call: Invocation) -> bool:
+    """Give the catalog the statistics that its tables lack, for the cost-based optimizer."""
+    if not call.options.database:
+        raise SettingsError("analyze needs --database")
+    catalog, selected = call.warehouse.source, call.policy.only(call.settings.selected(call.policy))
+    outcomes = refresh_statistics(catalog, selected)
+    call.show(catalog_statistics(catalog, outcomes))
+    return "FAILED" not in outcomes.values()
+
+
 def _profile(call: Invocation) -> bool:
     """Gather statistics of the key and date columns."""
     warehouse = call.warehouse
@@ -224,6 +248,7 @@ def _common_options() -> ArgumentParser:
     where.add_argument("--source", help="folder of input tables, each named <table>.<format>")
     where.add_argument("--format", default="parquet", help="file format of the source")
     where.add_argument("--database", help="catalog database to read in place of --source")
+    where.add_argument("--in-place", action="store_true", help="publish into --database too")
     where.add_argument("--policy", default="payments", help="payments, core, or a JSON/TOML file")
     where.add_argument("--units", nargs="+", type=str.upper, help="only these units of the policy")
     where.add_argument("--show-rows", type=int, default=100, help="rows of a report to print")
@@ -256,6 +281,7 @@ def _parser() -> ArgumentParser:
     purge = command("purge", _purge)
     purge.add_argument("--reclaim", action="store_true", help="compact the tables afterwards")
     purge.add_argument("--erase", action="store_true", help="then erase the uncompacted versions")
+    purge.add_argument("--analyze", action="store_true", help="use and renew catalog statistics")
     layout = command("layout", _layout)
     layout.add_argument("--by", type=PartsBy, choices=["month", "week"], default=PartsBy.MONTH)
     layout.add_argument("--again", action="store_true", help="also tables already laid out")
@@ -265,6 +291,7 @@ def _parser() -> ArgumentParser:
     command("quarantine", _quarantine)
     command("recover", _recover)
     command("profile", _profile)
+    command("analyze", _analyze)
     command("snapshot", _snapshot)
     command("import-history", _import_history)
     export = command("export-log", _export_log)
@@ -312,6 +339,17 @@ def _source(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
     return {}
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    source = _source(spark, options)
+    if not options.in_place:
+        return Warehouse(spark, options.warehouse, source)
+    if not options.database:
+        raise SettingsError("--in-place needs --database")
+    if options.run in (_reclaim, _recover, _restore, _quarantine, _filter_arrivals):
+        raise SettingsError("this command cannot work --in-place")
+    return CatalogWarehouse(spark, options.warehouse, options.database)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. It ends with 0, with 1 if part of it failed, or with 2 if it was refused."""
     options = _parser().parse_args(arguments)
@@ -326,8 +364,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             raise SettingsError("this command has no dry run")
 
         spark = spark or build_session()
-        warehouse = Warehouse(spark, options.warehouse, _source(spark, options))
-        call = Invocation(options, warehouse, policy, settings)
+        call = Invocation(options, _warehouse(spark, options), policy, settings)
         return SUCCEEDED if options.run(call) else FAILED
     except (PolicyError, SettingsError, UnfinishedRun) as error:
         print(f"ebbtide: {error}", file=sys.stderr)

@@ -112,14 +112,3 @@ def _rewrite(
         raise VerificationError(f"the rows of {', '.join(unlike)} changed in the rewrite")
     for version in versions.values():
         store.publish(version)
-
-
-def save_bucketed(rows: DataFrame, policy: Policy, name: str, target: str, buckets: int) -> None:
-    """Save a dependent table as the new catalog table ``target``, bucketed by its purge key.
-
-    A purge that reads it from the catalog then joins it without shuffling it. All rows of a key
-    share a bucket, so this suits tables in which ``heavy_parents`` finds nothing.
-    """
-    column = purge_column(policy, name)
-    bucketed = rows.repartition(buckets, quoted(column)).write.bucketBy(buckets, column)
-    bucketed.sortBy(column).saveAsTable(target, format="parquet")

@@ -4,6 +4,7 @@
   alone decides, old months and weeks go by their names, and only their row counts are read.
 * Small key sets are broadcast to the scan. With large ones, a table without payloads is joined by a
   shuffle, and one with payloads is divided by position so that these are never shuffled.
+* A catalog table is searched through its buckets and indexes, and written with them.
 * A run in several waves sets the backlog apart in the first, and rewrites only that in the others.
 * Rows that arrive during a wave are written on their own, unless they change the fate of others.
 """
@@ -24,12 +25,14 @@ from ebbtide.concurrency import run_together
 from ebbtide.functions.expressions import named, total
 from ebbtide.functions.values import type_of
 from ebbtide.jobs.moves import joined, require_same_rows, stage_shares, write_shares
+from ebbtide.operators.access_paths import divide_by_paths
 from ebbtide.operators.expiry import Split
 from ebbtide.operators.payloads import clear_payloads
 from ebbtide.operators.positions import Shares, divide
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
 from ebbtide.plans.purge_plan import UnitPlan
 from ebbtide.plans.settings import Action
+from ebbtide.sources.catalog import CatalogStore
 from ebbtide.sources.store import TableStore, Version, part_name
 from ebbtide.sources.warehouse import cold_name
 
@@ -101,6 +104,8 @@ class Rewriter:
     def write(self, unit: UnitPlan, base: Version, more_to_come: bool = False) -> Rewrite:
         """Stage a table for the present wave: for the first time, or again to catch up."""
         name, store = base.table, self._store
+        if isinstance(store, CatalogStore):
+            return _rewrite_by_name(unit, store.draft(base), store)
         if draft := self._drafts.get(name):
             written = _catch_up(unit, base, store, draft)
         elif spared := self._spared.get(name):
@@ -125,6 +130,13 @@ def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     return written._replace(expired_rows=written.expired_rows + dropped)
 
 
+def _rewrite_by_name(unit: UnitPlan, draft: Version, store: CatalogStore) -> Rewrite:
+    """Stage a catalog table as it is stored, finding its expired rows through its access paths."""
+    shares = divide_by_paths(unit.cascade, draft.table, store.access_paths(draft.table))
+    written = _rewrite(unit, unit.cascade.tables[draft.table], draft, store, shares=shares)
+    return written._replace(version=store.with_indexes(written.version))
+
+
 def _catch_up(unit: UnitPlan, base: Version, store: TableStore, draft: _Draft) -> Rewrite:
     """Add the arrivals to a draft, provided that the very same of its own rows are still to go.
 
@@ -158,13 +170,18 @@ def _lapsed_parts(unit: UnitPlan, base: Version) -> set[str]:
 
 
 def _rewrite(
-    unit: UnitPlan, rows: DataFrame, base: Version, store: TableStore, sets_apart: bool = False
+    unit: UnitPlan,
+    rows: DataFrame,
+    base: Version,
+    store: TableStore,
+    sets_apart: bool = False,
+    shares: Shares | None = None,
 ) -> Rewrite:
     name, kept = base.table, []
     if base.layout:
         touched = base.layout.parts_of(unit.affected(name, rows))
         rows, kept = store.read(base, touched), base.folders_outside(touched)
-    shares = divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
+    shares = shares or divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
     if unit.action is Action.CLEAR:
         written = _clear(shares, unit.payloads(name), base, store)
         return written._replace(version=written.version.including(kept))

@@ -33,6 +33,7 @@ _BLOCK = {
     "_block": f"_metadata.row_index DIV {BLOCK_ROWS}",
 }
 _OFFSET = f"INT(_metadata.row_index % {BLOCK_ROWS})"
+POSITION = (*_BLOCK, "_offset")
 
 
 class Shares(NamedTuple):
@@ -47,21 +48,29 @@ class Shares(NamedTuple):
         return stack(chosen if len(chosen) == 1 else map(pin, chosen))
 
 
+def located(rows: DataFrame) -> DataFrame:
+    """Add the ``POSITION`` of each row of a table that ``has_positions``."""
+    return rows.select("*", *named(**_BLOCK, _offset=_OFFSET))
+
+
 def split_by_position(
     rows: DataFrame, rule: Rule, max_blocks: int = MAX_BROADCAST_BLOCKS
 ) -> Shares:
-    """Divide a table that ``has_positions`` as ``rule`` would, in shares to be run separately.
+    """Divide a table that ``has_positions`` as ``rule`` would, in shares to be run separately."""
+    return split_at(rows, rule(located(rows)).expired, max_blocks)
+
+
+def split_at(rows: DataFrame, expired: DataFrame, max_blocks: int = MAX_BROADCAST_BLOCKS) -> Shares:
+    """Divide a table by the ``POSITION`` of its ``expired`` rows, which may be listed repeatedly.
 
     Files are dealt out by hash, so shares are planned at half the limit. One that exceeds it all
     the same, because of a single huge file, is joined without a broadcast.
     """
-    located = rows.select("*", *named(**_BLOCK, _offset=_OFFSET))
     words = (
         f"bit_or(IF(_offset DIV 64 = {word}, shiftleft(1L, _offset % 64), 0L))"
         for word in range(WORDS_PER_BLOCK)
     )
-    expired = rule(located).expired.groupBy(*_BLOCK)
-    bitmaps = pin(expired.agg(*named(_words=f"array({', '.join(words)})")))
+    bitmaps = pin(expired.groupBy(*_BLOCK).agg(*named(_words=f"array({', '.join(words)})")))
 
     bits = "aggregate(_words, 0, (bits, word) -> bits + bit_count(word))"
     blocks, expired_rows = bitmaps.selectExpr("count(*)", total(bits)).first()
@@ -71,7 +80,7 @@ def split_by_position(
     bit = "coalesce(getbit(_words[INT(_offset DIV 64)], _offset % 64), 0)"
 
     def split_of(share: int) -> Split:
-        scan, marks = (each.where(f"{share_of} = {share}") for each in (located, bitmaps))
+        scan, marks = (each.where(f"{share_of} = {share}") for each in (located(rows), bitmaps))
         strategy = "broadcast" if sizes.get(share, 0) <= max_blocks else "merge"
         joined = scan.join(marks.hint(strategy), list(_BLOCK), "left")
         return Split(joined, rows.columns, f"{bit} = 1", f"{bit} = 0", "true")

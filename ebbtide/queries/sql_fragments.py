@@ -78,6 +78,10 @@ KEYS_AND_DATES = tuple(
 )
 
 
+def plain_columns(table: str) -> list[str]:
+    return " ".join(_COLUMNS[table][:2]).split()
+
+
 def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -37,13 +37,19 @@ def footprints(tables: Mapping[str, DataFrame]) -> dict[str, Footprint]:
     return {name: Footprint(counts[name], *data_files(rows)) for name, rows in tables.items()}
 
 
+def _listed_bytes(scan: Any) -> int:
+    """A relation is asked itself, as the optimizer may put a table's statistics in its place."""
+    sized = scan.relation() if scan.nodeName() == "LogicalRelation" else scan.computeStats()
+    return int(sized.sizeInBytes())
+
+
 def data_files(rows: DataFrame) -> DataFiles:
     """The number and total size of a table's files, from the listing made when it was opened."""
     files = len(rows._jdf.inputFiles())
     if not files:
         return DataFiles(0, 0)
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(scans.apply(place).computeStats().sizeInBytes()) for place in range(scans.size())]
+    sizes = [_listed_bytes(scans.apply(place)) for place in range(scans.size())]
     if max(sizes) < _UNKNOWN_SIZE:
         return DataFiles(files, sum(sizes))
     listed = rows.sparkSession.read.load(rows.inputFiles(), "binaryFile")

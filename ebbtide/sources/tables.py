@@ -50,20 +50,23 @@ class CatalogTables(Mapping[str, DataFrame]):
     """The tables of one database in a Spark catalog."""
 
     def __init__(self, spark: SparkSession, database: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._database = database
 
+    def qualified(self, name: str) -> str:
+        return f"{self._database}.{quoted(name)}"
+
     def __contains__(self, name: object) -> bool:
-        return self._spark.catalog.tableExists(f"{self._database}.{quoted(str(name))}")
+        return self.spark.catalog.tableExists(self.qualified(str(name)))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(name)
-        return self._spark.table(f"{self._database}.{quoted(name)}")
+        return self.spark.table(self.qualified(name))
 
     def __iter__(self) -> Iterator[str]:
-        listed = self._spark.catalog.listTables(self._database)
-        return (table.name for table in listed if not table.isTemporary)
+        listed = self.spark.sql(f"SHOW TABLES IN {self._database}").collect()
+        return (table.tableName for table in listed if not table.isTemporary)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

@@ -229,7 +229,5 @@ class PhaseTimings(TableMonitor):
         return starts.selectExpr("log_id", "run_id", "message AS phase", "state", "seconds")
 
 
-MONITORS = {
-    monitor.name: monitor
-    for monitor in (EventFeed, ProgressBoard, RunStates, ActivitySessions, PhaseTimings)
-}
+_KINDS = EventFeed, StallAlerts, ProgressBoard, RunStates, ActivitySessions, PhaseTimings
+MONITORS = {kind.name: kind for kind in _KINDS}

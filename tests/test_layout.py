@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from ebbtide import Cascade, Link, Policy, PurgeSettings, Table, Warehouse, plan_purge, run_purge
-from ebbtide.jobs.layout import cluster_for_purge, save_bucketed
+from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.reclaim import reclaim
 from ebbtide.jobs.recovery import recover_reclaim
 from ebbtide.jobs.rewrite import write_retained
@@ -145,7 +145,8 @@ def test_a_childless_row_that_must_stay_keeps_its_expired_month(laid_out):
 
 def test_a_bucketed_child_is_joined_without_being_shuffled(spark, source, tmp_path):
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
-    save_bucketed(source["entry"], PRESENT, "entry", "bucketed.entry", buckets=8)
+    (link,) = PRESENT.links_into("entry")
+    source["entry"].write.bucketBy(8, *link.child_columns).saveAsTable("bucketed.entry")
     tables = {**source, "entry": spark.table("bucketed.entry")}
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         retained = Cascade.by_age(tables, PRESENT, MID_MARCH, pin_keys=True).split("entry").retained

@@ -10,6 +10,7 @@ import pytest
 
 from ebbtide.queries import (
     cascades,
+    catalogs,
     history,
     keys,
     monitoring,
@@ -31,9 +32,10 @@ PARTLY_STATED = {
     storage.file_storage_summary: storage.RECLAIMABLE_GROUPS_SQL,
     storage.purge_laid_out_tables: storage.YEAR_OLD_ROWS_SQL,
 }
+MODULES = purges, cascades, catalogs, planning, sizes, storage, profiles, keys, history, monitoring
 STATED = {
     query: getattr(module, f"{name.upper()}_SQL")
-    for module in (purges, cascades, planning, sizes, storage, profiles, keys, history, monitoring)
+    for module in MODULES
     for name, query in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL")
 } | PARTLY_STATED
@@ -44,6 +46,7 @@ SCALE_PATHS = {
     purges.purge_dry_run,
     purges.purge_payloads_only,
     purges.purge_next_batch,
+    purges.cascade_within_table,
     cascades.clear_payloads_by_keys,
     keys.quarantine_orphans,
     keys.fk_coverage_scan,
