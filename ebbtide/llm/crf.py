@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, pairwise
@@ -19,6 +20,8 @@ Example = tuple[str, Sequence[tuple[int, int, int]]]
 EPOCHS, MIN_UPDATES, EXAMPLES_PER_UPDATE, LEARNING_RATE = 3, 60, 200, 0.3
 # Prepared examples take a hundred times the memory of their text, so only so many updates' stay.
 KEPT_LESSONS = 64
+# The most words times labels in one lattice, which takes about fifty bytes for each.
+LATTICE_CELLS = 3 * 2**19
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:
@@ -86,16 +89,51 @@ class Tagger:
     transitions: np.ndarray
     openings: np.ndarray
 
+    def _scores(self, codes: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
+        """A score for each label of ``size`` words, from pairs of a word and a feature of it."""
+        scores = [np.bincount(codes, own[slots], size) for own in self.weights]
+        return np.stack(scores, axis=1, dtype=np.float32)
+
     def lattice(self, words: Words, found: tuple[np.ndarray, np.ndarray]) -> Lattice:
-        codes, slots = found
-        scores = [np.bincount(codes, own[slots], words.vocabulary_size) for own in self.weights]
-        by_word = np.stack(scores, axis=1, dtype=np.float32).take(words.codes, 0)
+        by_word = self._scores(*found, words.vocabulary_size).take(words.codes, 0)
         by_word[first_words(words.offsets)] += self.openings
         return Lattice(by_word, self.transitions, words.offsets)
 
+    def segments(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The marginals of one bounded run of words after another, with the texts' offsets in it.
+
+        Where a text goes on beyond a segment, all that the rest of it says comes as one message at
+        the edge. A sweep from the end finds those from the right, so the result is exact.
+        """
+        (codes, slots), size = self.features.of(words), max(LATTICE_CELLS // len(self.weights), 1)
+        if len(words.codes) <= size:
+            yield self.lattice(words, (codes, slots)).marginals(), words.offsets
+            return
+        starts, moves = range(0, len(words.codes), size), np.exp(self.transitions, dtype=np.float64)
+        opens = np.isin(np.arange(len(words.codes)), words.offsets)
+        from_left, from_right = (defaultdict(lambda: np.ones(len(moves))) for _ in range(2))
+
+        def segment(start: int) -> tuple[np.ndarray, np.ndarray]:
+            own, places = np.unique(words.codes[start : start + size], return_inverse=True)
+            used = np.isin(codes, own)
+            scores = self._scores(np.searchsorted(own, codes[used]), slots[used], len(own))[places]
+            scores[opens[start : start + size]] += self.openings
+            scores[0] += np.log(from_left[start])
+            scores[-1] += np.log(from_right[start])
+            offsets = np.clip(words.offsets - start, 0, len(scores))
+            return Lattice(scores, self.transitions, offsets).marginals(), offsets
+
+        for start in (start for start in reversed(starts) if not opens[start]):
+            from_right[start - size] = moves @ segment(start)[0][0]
+        for start in starts:
+            marginals, offsets = segment(start)
+            if start + size in starts and not opens[start + size]:
+                from_left[start + size] = marginals[-1] / from_right[start] @ moves
+            yield marginals, offsets
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of each label of each word. Each distinct word is scored once."""
-        return self.lattice(words, self.features.of(words)).marginals()
+        return np.concatenate([marginals for marginals, _ in self.segments(words)])
 
 
 class _Lesson:

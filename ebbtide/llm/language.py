@@ -8,15 +8,16 @@ passages of different languages are spliced together to show it what a switch lo
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.expressions import looked_up, named
+from ebbtide.functions.expressions import looked_up
 from ebbtide.llm.arrays import as_structs, owners, per_row, runs
 from ebbtide.llm.batches import SMALL_SLICE_SIZE, computed
 from ebbtide.llm.corpus import whole_text
@@ -24,6 +25,7 @@ from ebbtide.llm.crf import Example, Tagger, fit_tagger
 from ebbtide.llm.words import PASSAGE, Features, Words
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 RESULT_TYPE = (
     "struct<lang_pred: string, score: double,"
     " lang_spans: array<struct<start: int, end: int, lang: string>>>"
@@ -32,8 +34,8 @@ RESULT_TYPE = (
 # A word is in a language's lexicon if the sample of that language has it so often.
 LEXICON_COUNT = 3
 LONGEST_INSERTION = 12
-# The usual bytes of a passage, and the share of a sampled document's passages that are used.
-_PASSAGE_BYTES, _PASSAGE_SHARE = 320, 1 / 4
+# The usual bytes of a passage, and how many times more passages are drawn than are wanted.
+_PASSAGE_BYTES, _SURPLUS = 320, 3
 # The most languages for which texts are labelled in slices of the full size.
 _FEW_LANGUAGES = 4
 
@@ -51,11 +53,12 @@ class LanguageModel:
         return SMALL_SLICE_SIZE * _FEW_LANGUAGES // max(len(self.languages), _FEW_LANGUAGES)
 
     def label(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        marginals = self.tagger.marginals(words)
-        counts = np.diff(words.offsets)
-        shares = per_row(np.add, marginals.astype(np.float64), words.offsets)
-        names, labels = np.array(self.languages or [UNDETERMINED]), marginals.argmax(axis=1)
+        words, shares, likeliest = Words.of(texts), 0, []
+        for marginals, offsets in self.tagger.segments(words):
+            shares += per_row(np.add, marginals.astype(np.float64), offsets)
+            likeliest.append(marginals.argmax(axis=1))
+        counts, labels = np.diff(words.offsets), np.concatenate(likeliest)
+        names = np.array(self.languages or [UNDETERMINED])
         is_known = (counts > 0) & bool(self.languages)
         stretches = runs(labels, owners(words.offsets))
         firsts, stops = stretches[:-1], stretches[1:]
@@ -66,29 +69,36 @@ class LanguageModel:
         )
 
 
-def _drawn(rate: str, seed: int) -> str:
-    """Whether a text is in a sample of this rate, which does not depend on where its row lies."""
-    return f"pmod(xxhash64(text, {seed}), {2**40}) < ({rate}) * {2**40}"
-
-
 def _sample(documents: DataFrame, per_language: int, max_languages: int) -> list[tuple[str, str]]:
-    """About ``per_language`` passages of each language, with their ``lang``, in mixed order."""
+    """The ``per_language`` distinct passages of each ``lang`` with the least hashes, mixed.
+
+    Only passages under a threshold are shuffled. It is guessed from a language's size, and raised
+    for as long as copies make it let too few through, so it has no bearing on the result.
+    """
     labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").agg(*named(size="sum(octet_length(text))"))
-    largest = sizes.orderBy(F.desc("size"), "lang").limit(max_languages).collect()
-    if not largest:
-        return []
-    wanted = per_language * _PASSAGE_BYTES
-    rate = looked_up("lang", {lang: f"{wanted / size:e}" for lang, size in largest})
-    passages = (
-        labelled.where(_drawn(f"{rate} / {_PASSAGE_SHARE}", seed=1))
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("text"))
-        .where(_drawn(f"greatest({rate}, {_PASSAGE_SHARE})", seed=2))
-        .distinct()
-    )
-    mixed = passages.orderBy(F.xxhash64("text"), "lang").limit(per_language * len(largest))
-    return [tuple(row) for row in mixed.collect()]
+    labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(_LETTER))
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text"))).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"the documents name more than max_languages = {max_languages} languages")
+    rates = {lang: _SURPLUS * per_language * _PASSAGE_BYTES / size for lang, size in sizes}
+    passage = F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("text")
+    place, chosen = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")), []
+    while rates:
+        rate = looked_up("lang", {lang: f"{rate:e}" for lang, rate in rates.items()})
+        drawn = (
+            labelled.where(F.col("lang").isin(list(rates)))
+            .select("lang", passage)
+            .selectExpr(f"shiftrightunsigned(xxhash64(text), 11) / {2**53}D AS draw", "*")
+            .where(F.expr(f"draw <= {rate}") & F.col("text").rlike(_LETTER))
+            .distinct()
+        )
+        placed = drawn.select(place.alias("place"), "lang", "text")
+        found = placed.where(F.col("place") <= per_language).collect()
+        counts = Counter(row.lang for row in found)
+        short = [lang for lang, rate in rates.items() if counts[lang] < per_language and rate < 1]
+        chosen += [row for row in found if row.lang not in short]
+        rates = {lang: rates[lang] * _SURPLUS * per_language / (counts[lang] + 1) for lang in short}
+    return [(lang, text) for _, lang, text in sorted(chosen)]
 
 
 def _lexicon(passages: Sequence[str]) -> np.ndarray:
@@ -120,10 +130,13 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages that ``lang`` names from the ``text`` beside it.
 
-    The model is fitted on a sample drawn from all documents, in which the ``max_languages`` largest
-    languages weigh alike. It has at most ``passages_per_language`` times as many passages as there
-    are languages, each under 400 characters. Rows without a language or a letter teach nothing; if
-    there are no others, the model knows no language.
+    The model is fitted on a sample drawn from all documents: ``passages_per_language`` distinct
+    passages of each language, or all that it has, each under 400 characters. Copies of a text count
+    once, and a very long text gives passages like many short ones. Rows without a language or a
+    letter teach nothing; if there are no others, the model knows no language.
+
+    Every language is learned. Each adds 1 MB to the model that is sent to the executors, so more
+    than ``max_languages`` of them raise ``ValueError``.
     """
     passages = _sample(documents, passages_per_language, max_languages)
     languages = tuple(sorted({lang for lang, _ in passages}))
@@ -146,8 +159,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language, by code points from 0 with the end excluded.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Each row gives one row, repeated or not. No other column is read; they all
-    pass through, except that one named like a result is replaced.
+    knows no language. A very long text takes memory by its size, however many languages there are.
+    Each row gives one row, repeated or not. No other column is read; they all pass through, except
+    that one named like a result is replaced.
     """
     result = _labelled(documents, model)
     names = "lang_pred", "score", "lang_spans"
@@ -166,7 +180,7 @@ def keep_languages(
     without a letter.
     """
     if languages is None and not model.languages:
-        return documents.where(whole_text().rlike(r"\p{L}"))
+        return documents.where(whole_text().rlike(_LETTER))
     result = _labelled(documents, model)
     wanted = list(model.languages if languages is None else languages)
     return documents.where(result["lang_pred"].isin(wanted) & (result["score"] >= min_score))

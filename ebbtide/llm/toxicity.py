@@ -1,7 +1,8 @@
 """Toxic spans and document scores, from a conditional random field over words.
 
 The tagger learns from texts with marked spans. Where only whole documents are labelled, the words
-that are far more common in the toxic ones are marked in them. A logistic curve then turns the
+that are far more common in the toxic ones are marked in them, and a first tagger then points out
+the offending word in the toxic documents that have none of those. A logistic curve turns the
 marginals of a document's words into the probability that the document is toxic.
 """
 
@@ -12,25 +13,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.llm.arrays import as_lists, as_structs, owners, per_row, runs
 from ebbtide.llm.batches import computed
 from ebbtide.llm.corpus import whole_text
-from ebbtide.llm.crf import Tagger, fit_tagger
+from ebbtide.llm.crf import Tagger, first_words, fit_tagger
 from ebbtide.llm.words import PASSAGE, Features, Words
 from ebbtide.sources.scratch import pin, temporary_pins
 
-RESULT_TYPE = (
-    "struct<score: double, toxic_spans: array<struct<start: int, end: int, probability: double>>>"
-)
+_SPANS_TYPE = "array<struct<start: int, end: int, probability: double>>"
+RESULT_TYPE = f"struct<score: double, toxic_spans: {_SPANS_TYPE}>"
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 FEATURES = Features(prefixes=STEM_LENGTHS, suffixes=(4,))
 # A cue is a word or stem that toxic texts use so many times more often than clean ones would.
-CUE_LIFT, MAX_CUES = 10, 5_000
+CUE_LIFT = 10
 
 # A percentage is taken of at least so many words.
 _SHORT_TEXT = 20
@@ -76,17 +76,21 @@ class ToxicityModel:
 def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Distinct ``text`` with ``toxic``, and the ``weight`` that restores the classes' shares."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    known = pin(known.groupBy("doc_id").agg(*named(toxic="bool_or(BOOLEAN(toxic))")))
-    sizes = known.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
+    known = known.groupBy("doc_id").agg(*named(toxic="bool_or(BOOLEAN(toxic))"))
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    labelled = texts.select("doc_id", "draw").distinct().join(known, "doc_id")
+    distinct = pin(labelled.groupBy("draw", "toxic").agg(*named(doc_id="min(doc_id)")))
+    sizes = distinct.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first()
     clean, toxic = (
-        known.where(F.col("toxic") == bool(label))
-        .orderBy(F.xxhash64("doc_id"))
+        distinct.where(F.col("toxic") == bool(label))
+        .orderBy("draw")
         .limit(per_class)
         .withColumn("weight", F.lit(max(size / per_class, 1.0)))
         for label, size in enumerate(sizes)
     )
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id").distinct()
+    found = texts.join(F.broadcast(clean.union(toxic)), ["doc_id", "draw"])
+    return found.select("text", "toxic", "weight").distinct()
 
 
 def find_cues(examples: DataFrame) -> frozenset[str]:
@@ -115,7 +119,7 @@ def find_cues(examples: DataFrame) -> frozenset[str]:
         .agg(*named(bad="sum(bad)", good="sum(good)", is_spread="min(first) < max(last)"))
         .where(f"is_spread AND bad >= {CUE_LIFT} * (good * {all_bad / max(all_good, 1):e} + 0.5)")
     )
-    return frozenset(row.cue for row in cues.orderBy(F.desc("bad"), "cue").take(MAX_CUES))
+    return frozenset(row.cue for row in cues.select("cue").collect())
 
 
 def _cue_spans(cues: frozenset[str], texts: pa.Array) -> pa.Array:
@@ -137,7 +141,45 @@ def mark_cues(examples: DataFrame) -> DataFrame:
         F.expr("IF(toxic, text, '')"),
         "array<struct<start: int, end: int>>",
     )
-    return pin(examples.select("toxic", passage).select("text", spans.alias("spans")))
+    passages = examples.select(F.xxhash64("text", "toxic").alias("source"), "toxic", passage)
+    return pin(passages.withColumn("spans", spans))
+
+
+def _likeliest(tagger: Tagger, texts: pa.Array) -> pa.Array:
+    """Per text: its word that is most likely toxic, and the log-probability that none is."""
+    words = Words.of(texts)
+    toxic = np.minimum(tagger.marginals(words)[:, 1].astype(np.float64), 1 - 1e-9)
+    best = np.lexsort((-toxic, owners(words.offsets)))[first_words(words.offsets)]
+    return as_structs(
+        suspects=words.spans(best, best + 1, probability=toxic[best]),
+        log_clean=per_row(np.add, np.log1p(-toxic), words.offsets),
+    )
+
+
+def _fit_from_labels(examples: DataFrame, per_class: int) -> Tagger:
+    """Learn from the cues, and then once more with what that finds in the other toxic documents.
+
+    Those hold at least one toxic word. Given that, a word that is more likely toxic than not is
+    marked. A document in which no word stands out like that teaches nothing.
+    """
+    marked, document = mark_cues(examples), Window.partitionBy("source")
+    cued = marked.where("size(spans) > 0").select("source").distinct()
+    known = marked.where("NOT toxic").unionByName(marked.join(cued, "source"))
+    tagger = _fit_spans(known, per_class)
+
+    schema = f"struct<suspects: {_SPANS_TYPE}, log_clean: double>"
+    guess = computed(examples.sparkSession, partial(_likeliest, tagger), F.col("text"), schema)
+    likely = "filter(guess.suspects, word -> word.probability > any_toxic / 2)"
+    found = pin(
+        marked.where("toxic")
+        .join(cued, "source", "left_anti")
+        .withColumn("guess", guess)
+        .withColumn("any_toxic", -F.expm1(F.sum("guess.log_clean").over(document)))
+        .selectExpr("text", f"transform({likely}, word -> struct(word.start, word.end)) AS spans")
+        .where("size(spans) > 0")
+    )
+    completed = known.select(found.columns).union(found)
+    return tagger if found.isEmpty() else _fit_spans(completed, per_class)
 
 
 def _fit_spans(annotated: DataFrame, per_class: int) -> Tagger:
@@ -185,21 +227,26 @@ def fit_toxicity(
     annotated: DataFrame | None = None,
     documents_per_class: int = 4_000,
     passages_per_class: int = 5_000,
+    longest_annotated: int = 4_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     ``annotated`` may hold short texts whose toxic ``spans`` people have marked, as ``start`` and
     ``end`` in code points. Without it, spans are derived from the labels.
 
-    The sample is bounded: ``documents_per_class`` toxic and as many clean documents, which stay on
-    the executors, and ``passages_per_class`` passages with spans and as many without. Null ids and
-    labels teach nothing, and a document labelled both ways is toxic. Without any toxic label, no
-    text scores as toxic.
+    The sample is bounded: ``documents_per_class`` distinct toxic and as many clean texts, which
+    stay on the executors, and ``passages_per_class`` passages with spans and as many without.
+    Annotated texts are sampled from those of at most ``longest_annotated`` characters. Copies of a
+    text count once, null ids and labels teach nothing, and a document labelled both ways is toxic.
+    Without any toxic label, no text scores as toxic.
     """
     with temporary_pins():
         examples = pin(_sample(documents, labels, documents_per_class))
-        marked = mark_cues(examples) if annotated is None else annotated
-        tagger = _fit_spans(marked, passages_per_class)
+        if annotated is None:
+            tagger = _fit_from_labels(examples, passages_per_class)
+        else:
+            short = annotated.where(F.length("text") <= longest_annotated)
+            tagger = _fit_spans(short, passages_per_class)
         return ToxicityModel(tagger, _fit_scores(examples, tagger))
 
 

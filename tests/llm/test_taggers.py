@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import random
+import re
+import tracemalloc
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ebbtide.llm import queries
-from ebbtide.llm.crf import Lattice
-from ebbtide.llm.language import fit_languages, identify_languages, keep_languages
-from ebbtide.llm.toxicity import fit_toxicity, score_toxicity
-from ebbtide.llm.words import Words
+from ebbtide.llm import crf, queries
+from ebbtide.llm.crf import Lattice, Tagger
+from ebbtide.llm.language import LanguageModel, fit_languages, identify_languages, keep_languages
+from ebbtide.llm.toxicity import find_cues, fit_toxicity, score_toxicity
+from ebbtide.llm.words import Features, Words
 from ebbtide.operators.frames import local_frame
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, numbered, prose, with_clashes, words
 from tests.support import bag, column
@@ -44,6 +47,43 @@ def test_forward_backward_agrees_with_enumeration():
     assert np.allclose(lattice.expected_transitions(), moves)
 
 
+def enumerated(tagger, text):
+    """The marginals of a short text's words, each scored on its own, by summing over all paths."""
+    alone = (Words.of(pa.array([word])) for word in re.findall(r"[^\W\d_]+", text))
+    scores = [tagger.weights[:, tagger.features.of(word)[1]].sum(axis=1) for word in alone]
+    marginals = np.zeros((len(scores), len(tagger.weights)))
+    for path in product(range(len(tagger.weights)), repeat=len(scores)):
+        moves = tagger.openings[path[0]] + sum(tagger.transitions[step] for step in pairwise(path))
+        own = sum(score[label] for score, label in zip(scores, path))
+        marginals[range(len(path)), path] += np.exp(float(own + moves))
+    return marginals / marginals[0].sum()
+
+
+def random_tagger(labels):
+    chance, shapes = np.random.default_rng(0), [(labels, 2**18), (labels, labels), labels]
+    weights, *others = (chance.standard_normal(shape, np.float32) for shape in shapes)
+    return Tagger(Features(ngrams=(1, 2, 3), prefixes=(3, 4)), weights / 4, *others)
+
+
+@pytest.mark.parametrize("words_at_once", [1, 2, 7])
+def test_segments_give_the_marginals_of_whole_texts(monkeypatch, words_at_once):
+    texts = [prose(random.Random(size), size) for size in (0, 14, 1, 0, 30, 4, 0)]
+    tagger, found = random_tagger(3), Words.of(pa.array(texts))
+    whole = tagger.marginals(found)
+    monkeypatch.setattr(crf, "LATTICE_CELLS", 3 * words_at_once)
+    assert np.allclose(tagger.marginals(found), whole, atol=1e-5)
+
+
+def test_a_long_text_in_a_hundred_languages_takes_little_memory():
+    model = LanguageModel(tuple(f"l{number}" for number in range(100)), random_tagger(100))
+    texts = pa.array([prose(random.Random(0), 250_000, "ze")])
+    tracemalloc.start()
+    model.label(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert texts.nbytes > 1_900_000 and peak < 200 * 2**20
+
+
 def test_words_are_runs_of_letters_placed_by_code_point():
     found = Words.of(pa.array(["🙂 Été, été!", None, "42 ❤️", "ÉTÉ"]))
     assert [found.vocabulary()[code] for code in found.codes] == ["été", "été", "été"]
@@ -68,6 +108,32 @@ def test_held_out_languages_are_right(spark, sample_dir):
     assert np.mean(hits) > 0.98 and all(0 <= row.score <= 1 for row in rows)
 
 
+def test_languages_agree_with_enumeration_and_ties_go_by_name(spark, languages):
+    texts = ["Kata zelben, ра!", "x", "q 1 w-e", "ung ei ka pf ни", "toku"]
+    for text, row in zip(texts, in_order(identify_languages(numbered(spark, texts), languages))):
+        shares = enumerated(languages.tagger, text).mean(axis=0)
+        assert row.lang_pred == languages.languages[shares.argmax()]
+        assert row.score == pytest.approx(shares.max(), abs=1e-4)
+    parts = "weights", "transitions", "openings"
+    blank = replace(languages.tagger, **{one: 0 * getattr(languages.tagger, one) for one in parts})
+    (tied,) = replace(languages, tagger=blank).label(pa.array(["zel ра"])).to_pylist()
+    assert (tied["lang_pred"], tied["score"]) == ("ka", pytest.approx(1 / 3))
+
+
+def test_a_language_survives_a_flood_of_copies_and_being_held_in_few_long_texts(spark):
+    chance, schema = random.Random(7), "text string, lang string"
+    usual = [(prose(chance, 60, lang), lang) for lang in ("ka", "ze") for _ in range(40)]
+    long = [(prose(chance, 40_000, "ру"), "ру") for _ in range(3)]
+    distinct = local_frame(spark, usual + long, schema)
+    copies = spark.range(100_000).selectExpr(f"'{usual[-1][0]}'", "'ze'")
+    model, flooded = (fit_languages(rows, 50) for rows in (distinct, distinct.union(copies)))
+    assert np.array_equal(flooded.tagger.weights, model.tagger.weights)
+    fresh = pa.array(prose(chance, 30, lang) for lang in SYLLABLES)
+    assert flooded.label(fresh).field("lang_pred").to_pylist() == list(SYLLABLES)
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(distinct, max_languages=2)
+
+
 def test_a_switch_of_language_is_placed_at_the_right_word(spark, languages):
     chance = random.Random(1)
     parts = [(prose(chance, size, lang), lang) for size, lang in zip((30, 4, 16), SYLLABLES)]
@@ -151,6 +217,39 @@ def test_toxic_spans_and_scores_of_odd_rows(spark, rude_corpus):
     assert [rude[span.start : span.end] for span in rows[-1].toxic_spans] == ["GROBNIK", "snarp"]
 
 
+def test_toxicity_agrees_with_enumeration_and_reaches_beyond_its_cues(spark, rude_corpus):
+    # The only use of a made-up insult that resembles the others, and a flood of one clean text.
+    (documents, labels), rare = rude_corpus, "kata miro zobnik toku"
+    added = spark.range(1000, 9000).selectExpr("id", f"IF(id = 1000, '{rare}', 'ka')")
+    documents = documents.select("doc_id", "text").union(added)
+    labels = labels.union(added.selectExpr("id", "INT(id = 1000)"))
+    model = fit_toxicity(documents, labels, documents_per_class=200)
+    examples = documents.join(labels, "doc_id").selectExpr("text", "toxic = 1 AS toxic")
+    assert not [cue for cue in find_cues(examples) if cue.startswith("zob")]
+
+    texts = ["nami zobnik", "snarp", "kata, Flurgle grobnik to", "miro ku"]
+    rows = in_order(score_toxicity(numbered(spark, texts), model))
+    assert [span[:2] for span in rows[0].toxic_spans] == [(5, 11)] and not rows[3].toxic_spans
+    for text, row in zip(texts, rows):
+        toxic = enumerated(model.tagger, text)[:, 1]
+        summary = 1, np.log1p(toxic @ toxic), np.log1p(5 * toxic @ toxic), toxic.max()
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.coefficients @ summary)), abs=1e-4)
+
+
+def test_held_out_labels_change_no_score(spark, rude_corpus, tmp_path):
+    def results(folder, spoiled):
+        documents, labels = rude_corpus
+        fold, true_lang = "crc32(STRING(doc_id))", "IF(doc_id % 2 = 1, 'ka', 'ру')"
+        lang = f"IF({spoiled} AND {fold} % 4 = 2, 'xx', {true_lang}) AS lang"
+        toxic = f"IF({spoiled} AND {fold} % 5 = 0, 1 - toxic, toxic) AS toxic"
+        documents.selectExpr("doc_id", "text", lang).write.parquet(f"{folder}/documents.parquet")
+        labels.selectExpr("doc_id", toxic).write.parquet(f"{folder}/labels.parquet")
+        return [in_order(query(spark, folder)) for query in both]
+
+    both = queries.toxicity_scores, queries.document_languages
+    assert results(f"{tmp_path}/true", False) == results(f"{tmp_path}/spoiled", True)
+
+
 def test_spans_of_several_words_are_learned_from_annotations(spark, rude_corpus):
     chance, phrase = random.Random(4), "you utter snarp"
     leads = [prose(chance, 8) for _ in range(40)]
