@@ -7,8 +7,8 @@
    which shard to ask, and a binary search in that shard's suffix array decides, byte for byte.
 
 The directory spares the merge from trying every pair of shards, so all steps grow in proportion to
-the corpus. No byte is removed on the word of a fingerprint. A twin is overlooked only if a third,
-different window has the same 64-bit fingerprint and draws the search to the wrong shard.
+the corpus. No byte is removed on the word of a fingerprint, and none is kept: where a different
+window with the same fingerprint has drawn the search to the wrong shard, all others are asked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ _SHARDS = (
     " regions array<struct<position: int, doc_id: long, start: int>>,"
     " spans array<struct<doc_id: long, start: int, end: int>>"
 )
+_REFERRALS = "shard long, records binary"
+_PROBES = "shard long, origin long, position int, doc_id long, start int, probe binary"
+_ANSWERS = (
+    "spans array<struct<doc_id: long, start: int, end: int>>,"
+    " misses array<struct<range: long, records: binary>>"
+)
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i8"), ("position", "<i4"), ("lonely", "?")])
 _REFERRAL = np.dtype([("target", "<i8"), ("position", "<i4")])
 
@@ -150,7 +157,18 @@ def _shards(regions: DataFrame, length: int, size: int) -> DataFrame:
     return pin(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def _entries(length: int, range_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+class _Directory(NamedTuple):
+    """The ``length`` of a window, the ``bits`` of its fingerprint, and the ``ranges`` of those."""
+
+    length: int
+    bits: int
+    ranges: int
+
+    def fingerprints(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return anchors.fingerprints(eight_bytes(data), starts, self.length) >> (64 - self.bits)
+
+
+def _entries(layout: _Directory, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The directory entries of each shard, packed by the range of their fingerprint."""
     for shard in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
         positions = _unpacked(shard, "suffixes", "<i4")
@@ -158,9 +176,9 @@ def _entries(length: int, range_count: int, batches: Iterator[pa.RecordBatch]) -
         entries = np.empty(len(positions), _ENTRY)
         entries["shard"], entries["position"] = shard["shard"][0].as_py(), positions[in_text_order]
         entries["lonely"] = _unpacked(shard, "lonely", "?")[in_text_order]
-        words = eight_bytes(_unpacked(shard, "text", "u1"))
-        entries["fingerprint"] = anchors.fingerprints(words, positions[in_text_order], length)
-        yield _packed_by("range", entries["fingerprint"] % range_count, entries)
+        text = _unpacked(shard, "text", "u1")
+        entries["fingerprint"] = layout.fingerprints(text, positions[in_text_order])
+        yield _packed_by("range", entries["fingerprint"] % layout.ranges, entries)
 
 
 def _packed_by(name: str, keys: np.ndarray, records: np.ndarray) -> Columns:
@@ -174,18 +192,32 @@ def _referrals(directory: pa.Table) -> Columns:
     """Refer each lonely window to the next shard with its fingerprint, which spreads the load."""
     entries = _unpacked(directory, "records", _ENTRY)
     entries = entries[np.lexsort((entries["shard"], entries["fingerprint"]))]
-    bounds, successors = runs(entries["fingerprint"]), np.arange(1, len(entries) + 1)
-    successors[bounds[1:] - 1] = bounds[:-1]
+    rings, holders = runs(entries["fingerprint"]), runs(entries["fingerprint"], entries["shard"])
+    successors, ring = holders[1:][owners(holders)], owners(rings)
+    successors = np.where(successors < rings[ring + 1], successors, rings[ring])
     referrals = np.empty(len(entries), _REFERRAL)
     referrals["target"], referrals["position"] = entries["shard"][successors], entries["position"]
     asking = entries["lonely"] & (referrals["target"] != entries["shard"])
     return _packed_by("shard", entries["shard"][asking], referrals[asking])
 
 
+def _further_referrals(directory: pa.Table, missed: pa.Table) -> Columns:
+    """Refer each window that was not found to every other shard with its fingerprint."""
+    entries, misses = (_unpacked(table, "records", _ENTRY) for table in (directory, missed))
+    entries = entries[np.argsort(entries["fingerprint"])]
+    find = partial(np.searchsorted, entries["fingerprint"], misses["fingerprint"])
+    firsts, counts = find(side="left"), find(side="right") - find(side="left")
+    asking, referrals = np.repeat(misses, counts), np.empty(counts.sum(), _REFERRAL)
+    referrals["target"] = entries["shard"][ranges(firsts, counts)]
+    referrals["position"] = asking["position"]
+    elsewhere = referrals["target"] != asking["shard"]
+    return _packed_by("shard", asking["shard"][elsewhere], referrals[elsewhere])
+
+
 def _probes(length: int, shard: pa.Table, referred: pa.Table) -> Columns:
     """The bytes of the referred windows. Consecutive ones for the same shard travel as one."""
     referrals = _unpacked(referred, "records", _REFERRAL)
-    referrals = referrals[np.argsort(referrals["position"])]
+    referrals = referrals[np.lexsort((referrals["position"], referrals["target"]))]
     positions, targets = referrals["position"], referrals["target"]
     bounds = runs(targets, positions - np.arange(len(positions)))
     starts, ends = positions[bounds[:-1]], positions[bounds[1:] - 1] + length
@@ -193,46 +225,55 @@ def _probes(length: int, shard: pa.Table, referred: pa.Table) -> Columns:
     homes = regions.take(np.searchsorted(regions.field("position"), starts, side="right") - 1)
     return {
         "shard": targets[bounds[:-1]],
+        "origin": np.full(len(starts), shard["shard"][0].as_py()),
+        "position": starts,
         "doc_id": homes.field("doc_id"),
         "start": starts + pc.subtract(homes.field("start"), homes.field("position")).to_numpy(),
         "probe": [text[start:end] for start, end in zip(starts, ends, strict=True)],
     }
 
 
-def _answers(length: int, shard: pa.Table, probes: pa.Table) -> Columns:
+def _answers(layout: _Directory, shard: pa.Table, probes: pa.Table) -> Columns:
+    """The spans under the windows that the shard holds, and directory entries for the others."""
     data, offsets = bytes_of(_column(probes, "probe"))
-    windows = np.diff(offsets) - length + 1
+    windows = np.diff(offsets) - layout.length + 1
     text, suffixes = _unpacked(shard, "text", "u1"), _unpacked(shard, "suffixes", "<i4")
-    found = contains(text, suffixes, data, ranges(offsets[:-1], windows), length)
-    return _covered(probes, windows, found, length)
+    found = contains(text, suffixes, data, starts := ranges(offsets[:-1], windows), layout.length)
+    spans = as_structs(**_covered(probes, windows, found, layout.length))
+
+    missed = np.zeros(np.count_nonzero(~found), _ENTRY)
+    missed["fingerprint"] = layout.fingerprints(data, starts[~found])
+    missed["shard"] = np.repeat(probes["origin"].to_numpy(), windows)[~found]
+    missed["position"] = ranges(probes["position"].to_numpy(), windows)[~found]
+    misses = as_structs(**_packed_by("range", missed["fingerprint"] % layout.ranges, missed))
+    return {"spans": as_lists(spans, [0, len(spans)]), "misses": as_lists(misses, [0, len(misses)])}
 
 
-def _across_shards(shards: DataFrame, length: int) -> DataFrame:
+def _across_shards(shards: DataFrame, length: int, fingerprint_bits: int) -> DataFrame:
     """The spans under the windows that are alone in their shard and occur in another."""
     (entries,) = shards.selectExpr(total("length(lonely)")).first()
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    directory = map_partitions(
-        shards.select("shard", "text", "suffixes", "lonely"),
-        partial(_entries, length, max(ceil(entries / ENTRIES_PER_RANGE), tasks)),
-        "range long, records binary",
-    )
-    probes = map_pairs_of_groups(
-        shards.select("shard", "text", "regions"),
-        map_groups(directory, "range", _referrals, "shard long, records binary"),
-        "shard",
-        partial(_probes, length),
-        "shard long, doc_id long, start int, probe binary",
-    )
-    searchable = shards.select("shard", "text", "suffixes")
-    schema = "doc_id long, start int, end int"
-    return map_pairs_of_groups(searchable, probes, "shard", partial(_answers, length), schema)
+    layout = _Directory(length, fingerprint_bits, max(ceil(entries / ENTRIES_PER_RANGE), tasks))
+    listed = shards.select("shard", "text", "suffixes", "lonely")
+    directory = map_partitions(listed, partial(_entries, layout), "range long, records binary")
+
+    def ask(referrals: DataFrame) -> DataFrame:
+        asking, asked = (shards.select("shard", "text", name) for name in ("regions", "suffixes"))
+        probes = map_pairs_of_groups(asking, referrals, "shard", partial(_probes, length), _PROBES)
+        return pin(map_pairs_of_groups(asked, probes, "shard", partial(_answers, layout), _ANSWERS))
+
+    answers = ask(map_groups(directory, "range", _referrals, _REFERRALS))
+    if not (misses := answers.selectExpr("inline(misses)")).isEmpty():
+        further = map_pairs_of_groups(directory, misses, "range", _further_referrals, _REFERRALS)
+        answers = answers.union(ask(further))
+    return answers.selectExpr("inline(spans)")
 
 
 @stored_result
-def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int, bits: int) -> DataFrame:
     """For each ``doc_id`` with a repeat, its maximal repeated ``spans`` in order."""
     shards = _shards(anchors.suspect_regions(texts, length), length, shard_bytes)
-    found = shards.selectExpr("inline(spans)").union(_across_shards(shards, length))
+    found = shards.selectExpr("inline(spans)").union(_across_shards(shards, length, bits))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -246,7 +287,10 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFram
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    length: int = 400,
+    shard_bytes: int = SHARD_BYTES,
+    fingerprint_bits: int = 64,
 ) -> DataFrame:
     """Remove every byte under a string of ``length`` UTF-8 bytes that also starts somewhere else.
 
@@ -257,7 +301,7 @@ def remove_repeats(
 
     Null text is empty, and texts of any length are searched whole. Rows without an id take no part,
     and rows that repeat an id count once, with their least text. Other columns are ignored, and an
-    empty table gives an empty result. ``shard_bytes`` affects only speed and memory.
+    empty table gives an empty result. The last two arguments affect only speed and memory.
     """
     if not anchors.MIN_LENGTH <= length <= anchors.MAX_LENGTH:
         raise ValueError(f"length must lie between {anchors.MIN_LENGTH} and {anchors.MAX_LENGTH}")
@@ -269,7 +313,7 @@ def remove_repeats(
         (first, stop) -> STRING(substring(content, first + 1, stop - first)))"""
     whole = "IF(is_valid_utf8(part), part, btrim(make_valid_utf8(part), '\ufffd'))"
     return (
-        join_texts(texts, _repeated_spans(texts, length, shard_bytes), "left")
+        join_texts(texts, _repeated_spans(texts, length, shard_bytes, fingerprint_bits), "left")
         .selectExpr("doc_id", "BINARY(text) AS content", "coalesce(spans, array()) AS spans")
         .selectExpr("*", f"{between} AS parts")
         .selectExpr(

@@ -79,6 +79,16 @@ def test_repeats_are_found_across_many_small_shards(spark, length, shard_bytes):
         assert (row.n_bytes, list(map(tuple, row.spans)), row.kept) == (len(content), spans, kept)
 
 
+def test_colliding_fingerprints_lose_no_repeat(spark):
+    chance = random.Random(3)
+    source = prose(chance, 300)
+    cuts = [(chance.randrange(1500), chance.randrange(150)) for _ in range(60)]
+    texts = [source[at : at + size] for at, size in cuts]
+    found = remove_repeats(numbered(spark, texts), 30, shard_bytes=100, fingerprint_bits=7)
+    expected = [spans for _, spans, _ in brute_force(texts, 30)]
+    assert [list(map(tuple, row.spans)) for row in sorted(found.collect())] == expected
+
+
 def test_a_string_does_not_cross_documents_and_a_cut_leaves_valid_text(spark):
     shared = "0123456789abcdefghij"
     rows = [(1, "KLMNOPQRST"), (2, "UVWXYZ!?#%"), *[(3, "KLMNOPQRSTUVWXYZ!?#%")] * 2]
