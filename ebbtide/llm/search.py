@@ -1,13 +1,17 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Vectors are quantised to whole numbers and dealt into shards, and queries into groups. A task takes
-one shard and one group. It cuts the shard into blocks of consecutive ids, and keeps for each block
-the extremes of every dimension, which bound the score of any vector in it. Each query visits the
-blocks from the highest bound down, and stops when the next cannot reach its k-th score.
+Vectors are quantised to whole numbers and cut into shards of consecutive ids, and these into
+blocks. The extremes of every dimension bound the score of any vector in a block or a shard. Within
+a shard, each query visits the blocks from the highest bound down, and stops when the next cannot
+reach its k-th score.
+
+Shards are pruned in the same way: a query searches its most promising one first, and is sent only
+to those others whose bound reaches the k-th score that it found there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
@@ -16,12 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.expressions import named
 from ebbtide.llm.arrays import values_of
-from ebbtide.llm.batches import Columns, map_pairs_of_groups
-from ebbtide.llm.corpus import identified
+from ebbtide.llm.batches import Columns, map_groups, map_pairs_of_groups
+from ebbtide.llm.corpus import identified, stored_result
+from ebbtide.operators.skew import look_up
+from ebbtide.sources.scratch import pin
 
 # The components that a shard or a group is planned to hold, and the numbers in a step of a search.
 TILE_COMPONENTS, STEP_CELLS = 2**23, 2**20
+# A task bounds the scores of one group of queries in so many shards.
+SHARDS_PER_BUNDLE = 128
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
 
@@ -42,30 +51,39 @@ class BlockIndex:
         self.blocks_scored = 0
 
     def search(
-        self, queries: np.ndarray, k: int, barred: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        barred: np.ndarray | None = None,
+        floors: np.ndarray | int = _NO_SCORE,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query's row, the id and the score of up to ``k`` best matches of each query.
 
         Ties go to the smaller id, so a block whose bound equals the k-th score is still visited.
-        ``barred`` holds an id for each query that must not match it. Queries are taken a few at a
-        time, so that working memory does not depend on their number.
+        ``barred`` holds an id for each query that must not match it, and ``floors`` a score under
+        which matches may be left out. Queries are taken a few at a time, so that working memory
+        does not depend on their number.
         """
         at_once = max(STEP_CELLS // max(len(self._forward), self._forward[0].size), 1)
         steps = (slice(first, first + at_once) for first in range(0, len(queries), at_once))
-        best = (self._best(queries[at], k, None if barred is None else barred[at]) for at in steps)
+        floors = np.broadcast_to(floors, len(queries))
+        best = (
+            self._best(queries[at], k, None if barred is None else barred[at], floors[at])
+            for at in steps
+        )
         ids, scores = map(np.vstack, zip(*best, strict=True))
         is_match = scores > _NO_SCORE
         return np.nonzero(is_match)[0], ids[is_match], scores[is_match]
 
     def _best(
-        self, queries: np.ndarray, k: int, barred: np.ndarray | None
+        self, queries: np.ndarray, k: int, barred: np.ndarray | None, floors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         bounds = np.maximum(np.hstack([queries, -queries]), 0) @ self._term_maxima.T
         scores, ids = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
         active = np.arange(len(queries))
         for next_blocks in np.argsort(-bounds, axis=1).T:
             reachable = bounds[active, next_blocks[active]].astype(np.int64)
-            active = active[reachable >= scores[active, -1]]
+            active = active[reachable >= np.maximum(scores[active, -1], floors[active])]
             if not len(active):
                 break
             blocks = next_blocks[active]
@@ -85,13 +103,19 @@ class BlockIndex:
         return ids, scores
 
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """Vectors padded with zeros to one length, in the fastest type that keeps scores exact."""
+def _padded(*tables: pa.Table) -> list[np.ndarray]:
+    """The vectors of some tables, continued with zeros to one length."""
     ragged = [values_of(table["vector"].combine_chunks()) for table in tables]
     width = max(1, *(np.diff(offsets).max() for _, offsets in ragged))
     matrices = [np.zeros((len(table), width), np.int64) for table in tables]
     for matrix, (values, offsets) in zip(matrices, ragged, strict=True):
         matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrices
+
+
+def _matrices(*tables: pa.Table) -> list[np.ndarray]:
+    """The vectors of two tables, in the fastest type that keeps their inner products exact."""
+    matrices = _padded(*tables)
     extremes = [np.abs(matrix.astype(np.float64)).max(axis=0) + 1 for matrix in matrices]
     for exact_type, bits in ((np.float32, 24), (np.float64, 53), (np.int64, 63)):
         if np.dot(*extremes) < 2.0**bits:
@@ -105,8 +129,36 @@ def _search_tile(
     vectors, queries = _matrices(shard, group)
     query_ids = group["vec_id"].to_numpy()
     index = BlockIndex(shard["vec_id"].to_numpy(), vectors, block_size)
-    rows, ids, scores = index.search(queries, k, query_ids if skip_own else None)
-    return {"query_id": query_ids[rows], "vec_id": ids, "score": scores}
+    floors = group["floor"].to_numpy()
+    rows, ids, scores = index.search(queries, k, query_ids if skip_own else None, floors)
+    wanted = scores >= floors[rows]
+    return {"query_id": query_ids[rows[wanted]], "vec_id": ids[wanted], "score": scores[wanted]}
+
+
+def _term_maxima(shard: pa.Table) -> Columns:
+    """For each dimension in turn, its highest value in the shard and the negative of its lowest."""
+    (vectors,) = _padded(shard)
+    maxima = np.column_stack([vectors.max(axis=0), -vectors.min(axis=0)]).ravel()
+    return {"shard": [shard["shard"][0].as_py()], "vector": [maxima]}
+
+
+def _bounds(maxima: pa.Table, terms: pa.Table) -> np.ndarray:
+    by_shard, by_query = _matrices(maxima, terms)
+    return (by_query @ by_shard.T).astype(np.int64)
+
+
+def _most_promising(maxima: pa.Table, terms: pa.Table) -> Columns:
+    bounds = _bounds(maxima, terms)
+    shards = maxima["shard"].to_numpy()[bounds.argmax(axis=1)]
+    return {"vec_id": terms["vec_id"].to_numpy(), "shard": shards, "bound": bounds.max(axis=1)}
+
+
+def _within_reach(maxima: pa.Table, terms: pa.Table) -> Columns:
+    ids, searched, floors = (terms[name].to_numpy() for name in ("vec_id", "shard", "floor"))
+    shards = maxima["shard"].to_numpy()
+    reaches = _bounds(maxima, terms) >= floors[:, None]
+    rows, places = np.nonzero(reaches & (shards != searched[:, None]))
+    return {"vec_id": ids[rows], "shard": shards[places], "floor": floors[rows]}
 
 
 def _quantised(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -124,6 +176,38 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first())
 
 
+def _against_maxima(
+    maxima: DataFrame, asked: DataFrame, groups: int, choose: Callable, schema: str
+) -> DataFrame:
+    """What ``choose`` makes of every bundle of term maxima with the terms of every group."""
+    bundles = max(ceil(maxima.count() / SHARDS_PER_BUNDLE), 1)
+    terms = "flatten(transform(vector, x -> array(greatest(x, 0), greatest(-x, 0))))"
+    first, last = f"pmod(xxhash64(vec_id), {groups}) * {bundles}", bundles * groups - 1
+    return map_pairs_of_groups(
+        maxima.selectExpr("*", f"explode(sequence(shard % {bundles}, {last}L, {bundles})) AS tile"),
+        asked.withColumn("vector", F.expr(terms)).selectExpr(
+            "*", f"explode(sequence({first}, {first} + {bundles - 1})) AS tile"
+        ),
+        "tile",
+        choose,
+        schema,
+    )
+
+
+def _visited(
+    shards: DataFrame, asked: DataFrame, visits: DataFrame, group_size: int, search: Callable
+) -> DataFrame:
+    """The matches of queries in the shards that they visit, ``group_size`` visitors at a time."""
+    groups = pin(visits.groupBy("shard").agg(*named(groups=f"ceil(count(*) / {group_size})")))
+    every_group = "explode(sequence(0L, groups - 1)) AS group"
+    copies = shards.join(groups, "shard").selectExpr("*", every_group)
+    visitors = look_up(visits, groups, ["shard"]).join(asked, "vec_id")
+    grouped = visitors.selectExpr("*", "pmod(xxhash64(vec_id), groups) AS group")
+    tiled = (one.selectExpr("*", f"shard * {2**32}L + group AS tile") for one in (copies, grouped))
+    return map_pairs_of_groups(*tiled, "tile", search, "query_id long, vec_id long, score long")
+
+
+@stored_result
 def top_matches(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -145,28 +229,32 @@ def top_matches(
     empty one, is continued with zeros. Other columns are ignored, and an empty table on either side
     gives an empty result. Scores that could exceed 64 bits raise an error rather than wrap.
 
-    The three sizes affect only speed and memory. Each shard is sent once per group of queries and
-    each group once per shard, so equal sizes shuffle the least. Both shrink for long vectors.
+    The three sizes affect only speed and memory. A shard is sent once per group of the queries that
+    visit it, so equal sizes shuffle the least. Both shrink for long vectors.
     """
     if min(k, block_size, shard_size, group_size) < 1:
         raise ValueError("k and all sizes must be at least 1")
     vectors, asked = _quantised(embeddings, scale), _quantised(queries, scale)
     (vector_count, length), (query_count, query_length) = _extent(vectors), _extent(asked)
     fitting = max(TILE_COMPONENTS // max(length, query_length), 1)
-    groups = max(ceil(query_count / min(group_size, fitting)), 1)
+    shard_size, group_size = min(shard_size, fitting), min(group_size, fitting)
+    groups = max(ceil(query_count / group_size), 1)
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    shards = max(ceil(vector_count / min(shard_size, fitting)), ceil(cores / groups))
-
-    shard = f"pmod(xxhash64(vec_id DIV {block_size}), {shards})"
-    first = f"pmod(xxhash64(vec_id), {groups}) * {shards}"
-    last_tile = shards * groups - 1
-    found = map_pairs_of_groups(
-        vectors.selectExpr("*", f"explode(sequence({shard}, {last_tile}L, {shards}L)) AS tile"),
-        asked.selectExpr("*", f"explode(sequence({first}, {first} + {shards - 1})) AS tile"),
-        "tile",
-        partial(_search_tile, k, block_size, skip_own),
-        "query_id long, vec_id long, score long",
-    )
+    in_ranges = vectors.repartitionByRange(max(ceil(vector_count / shard_size), cores), "vec_id")
+    shards = pin(in_ranges.withColumn("shard", F.spark_partition_id()))
+    maxima = pin(map_groups(shards, "shard", _term_maxima, "shard int, vector array<long>"))
+    search, visit = partial(_search_tile, k, block_size, skip_own), "vec_id long, shard int"
+
+    promising = _against_maxima(maxima, asked, groups, _most_promising, f"{visit}, bound long")
+    start = named(shard="max_by(shard, bound)", floor=f"{_NO_SCORE}L")
+    firsts = pin(promising.groupBy("vec_id").agg(*start))
+    found = pin(_visited(shards, asked, firsts, group_size, search))
+
+    kth = found.groupBy("query_id").agg(*named(kth=f"IF(count(*) = {k}, min(score), NULL)"))
+    reached = firsts.join(kth.toDF("vec_id", "kth"), "vec_id", "left")
+    floored = asked.join(reached.withColumn("floor", F.coalesce("kth", "floor")), "vec_id")
+    others = pin(_against_maxima(maxima, floored, groups, _within_reach, f"{visit}, floor long"))
+    found = found.union(_visited(shards, asked, others, group_size, search))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -7,8 +7,9 @@ import random
 import tracemalloc
 
 import numpy as np
+import pytest
 
-from ebbtide.llm import queries
+from ebbtide.llm import queries, search
 from ebbtide.llm.search import BlockIndex, top_matches
 from ebbtide.operators.frames import local_frame
 from tests.llm.corpora import with_clashes
@@ -56,6 +57,30 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.05 * 100 * len(asked)
 
 
+def test_queries_are_sent_to_few_shards_when_neighbouring_ids_are_alike(spark, monkeypatch):
+    def counting(shards, asked, visits, *others, visited=search._visited):
+        sent.append(visits.count())
+        return visited(shards, asked, visits, *others)
+
+    chance, sent = np.random.default_rng(0), []
+    centres = np.repeat(chance.integers(-99, 99, (15, 32)), 100, axis=0)
+    vectors = centres + chance.integers(-5, 5, centres.shape)
+    rows = local_frame(spark, enumerate(vectors.astype(float).tolist()), EMBEDDINGS)
+    monkeypatch.setattr(search, "_visited", counting)
+    monkeypatch.setattr(search, "SHARDS_PER_BUNDLE", 8)
+    found = top_matches(rows, rows.where("vec_id % 25 = 0"), 5, 1, False, shard_size=50)
+
+    best = np.argsort(-vectors[::25] @ vectors.T, kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == best.ravel().tolist()
+    assert sum(sent) < 60 * 30 / 5
+
+
+def test_scores_that_could_wrap_are_refused(spark):
+    rows = local_frame(spark, [(1, [1e12]), (2, [1e12])], EMBEDDINGS)
+    with pytest.raises(Exception, match="may not fit in 64 bits"):
+        top_matches(rows, rows, 1)
+
+
 def test_many_long_queries_are_searched_in_little_memory():
     chance = np.random.default_rng(1)
     vectors, asked = (chance.integers(-9, 9, (size, 512)).astype("f4") for size in (64, 3000))
