@@ -3,6 +3,11 @@
 With shingles ordered from rare to frequent, the first one that two similar sets share comes early
 in both (Xiao, Wang, Lin and Yu, 2008). A passage that everyone quotes comes last, so it pairs
 nobody. Documents that are already known to be in one component are never paired either.
+
+Filled-in forms share even their rarest shingles with many others. So every document also carries a
+bitmap in which each of its shingles has flipped one bit (Sandes, Teodoro and Melo, 2020). Two
+bitmaps differ in no more bits than their sets do in shingles, which rules out most such pairs in
+the task where they meet, before they are stored or shuffled.
 """
 
 from __future__ import annotations
@@ -16,12 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named
+from ebbtide.llm.arrays import owners
 from ebbtide.llm.batches import SMALL_SLICE_SIZE, Columns, map_slices
 from ebbtide.llm.shingles import shingle_sets
 from ebbtide.operators.skew import look_up
 from ebbtide.sources.scratch import pin
 
-POSTINGS_PER_LANE = 256
+POSTINGS_PER_LANE = 2048
+_BITMAP = [f"bits_{word}" for word in range(16)]
 
 
 def _postings(width: int, batch: pa.RecordBatch) -> Columns:
@@ -34,6 +41,13 @@ def _postings(width: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _bitmaps(width: int, batch: pa.RecordBatch) -> Columns:
+    sets, bits = shingle_sets(batch["text"], width), 64 * len(_BITMAP)
+    flips = owners(sets.offsets) * bits + (sets.hashes % bits).astype(np.int64)[sets.codes]
+    words = np.packbits(np.bincount(flips, minlength=len(batch) * bits) % 2).view(np.int64)
+    return {"doc_id": batch["doc_id"], **dict(zip(_BITMAP, words.reshape(len(batch), -1).T))}
+
+
 def _suffices(ratio: Fraction, shared: str, size: str, other_size: str) -> str:
     """Whether sets of these sizes are similar enough if they share so many shingles."""
     whole = ratio.numerator + ratio.denominator
@@ -91,7 +105,9 @@ def pairs_across_components(crowd: DataFrame, width: int, ratio: Fraction) -> Da
     """
     schema = "shingle long, doc_id long, component_id long, size long"
     postings = pin(map_slices(crowd, partial(_postings, width), schema, size=SMALL_SLICE_SIZE))
-    contested = pin(_contested(pin(_prefixes(postings, ratio)), ratio))
+    schema = ", ".join(f"{column} long" for column in ["doc_id", *_BITMAP])
+    bitmaps = map_slices(crowd, partial(_bitmaps, width), schema, size=SMALL_SLICE_SIZE)
+    contested = pin(_contested(pin(_prefixes(postings, ratio)), ratio).join(bitmaps, "doc_id"))
 
     # A posting that is not early meets only those that are.
     seekers = (
@@ -104,11 +120,14 @@ def pairs_across_components(crowd: DataFrame, width: int, ratio: Fraction) -> Da
         "INT(pmod(xxhash64(doc_id), lanes)) AS lane",
         "doc_id AS other_id",
         *(f"{column} AS other_{column}" for column in ("component_id", "size", "rest", "early")),
+        *(f"{word} AS other_{word}" for word in _BITMAP),
     )
+    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _BITMAP)
+    most_shared = f"least(rest, other_rest, (size + other_size - ({differing})) DIV 2)"
     return (
         seekers.join(others, ["shingle", "lane", "other_early"])
         .where("other_component_id = main OR other_component_id < component_id")
-        .where(_suffices(ratio, "least(rest, other_rest)", "size", "other_size"))
+        .where(_suffices(ratio, most_shared, "size", "other_size"))
         .selectExpr("other_id AS doc_id", "doc_id AS other_id")
         .distinct()
     )

@@ -17,7 +17,7 @@ from ebbtide.llm.prefix_filter import pairs_across_components
 from ebbtide.llm.set_sketch import JointLikelihood, merge, sketch
 from ebbtide.operators.frames import local_frame
 from tests.llm.corpora import AS_IF_LARGE, ODD_TEXTS, numbered, prose, with_clashes, words
-from tests.support import assert_matches_sql, bag, session_settings
+from tests.support import assert_matches_sql, bag, session_settings, shuffled_rows
 
 
 def shingles(text, width):
@@ -106,6 +106,24 @@ def test_the_prefix_filter_proposes_every_link_and_few_other_pairs(spark):
     assert links <= proposed and len(proposed) < 2 * len(links)
 
 
+def test_filled_in_forms_make_few_pairs_and_a_shuffle_in_proportion(spark):
+    chance, moved = random.Random(3), []
+    slots = np.array([chance.choices(range(10), k=20) for _ in range(2_000)])
+    form = " ".join(f"w{at}-{{}}" if at % 10 == 5 else f"w{at}" for at in range(200))
+    for count in (500, 2_000):
+        filled = slots[:count]
+        texts = (form.format(*row) for row in filled)
+        crowd = numbered(spark, texts).selectExpr("*", "doc_id AS component_id")
+        with session_settings(spark, AS_IF_LARGE):
+            pairs = pairs_across_components(crowd, 2, Fraction(4, 5))
+            moved.append(shuffled_rows(pairs))
+        # Of 199 shingles, each slot that differs takes two. So nine equal slots make a link.
+        links = np.argwhere(np.triu((filled[:, None] == filled).sum(axis=2) >= 9, 1)).tolist()
+        proposed = list(map(sorted, pairs.collect()))
+        assert links and all(link in proposed for link in links) and len(proposed) < count
+    assert moved[1] < 4.5 * moved[0]
+
+
 def test_components_span_tasks_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(1000, 1200), 200)
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100)), (-5, 500), (7, 7)]
