@@ -16,6 +16,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.llm.corpus import in_steps
 from ebbtide.llm.exact_dedup import drop_exact_duplicates
 from ebbtide.llm.language import fit_languages, keep_languages
 from ebbtide.llm.mixing import mixed_documents
@@ -25,7 +26,6 @@ from ebbtide.llm.queries import PIECE_MODEL, TRAINING_MIX
 from ebbtide.llm.vocabularies import tokenizer_path
 from ebbtide.queries.extract import read_table
 from ebbtide.session import build_session
-from ebbtide.sources.scratch import pin
 
 # One epoch, so that mixing does not bring back the repetition that the stages before it removed.
 SINGLE_PASS_MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
@@ -34,7 +34,8 @@ SINGLE_PASS_MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are at least half in one language, as learned from those with a ``lang``.
 
-    Null and empty texts, and others without a letter, go. A null ``lang`` is no reason to go.
+    Null and empty texts, and others without a letter, go. A null ``lang`` is no reason to go. Very
+    long texts are judged whole, and copies are judged alike but teach only once.
     """
     return keep_languages(docs, fit_languages(docs), min_score=0.5)
 
@@ -43,19 +44,24 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep the smallest id among texts that are equal but for white space; null text is empty.
 
     Rows without an id go, and of rows that repeat an id one stays, here and in the next two stages.
+    Very long texts are compared whole.
     """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by 80% of five-word shingles. Wordless texts all stay."""
+    """Keep the first of each group linked by 80% or more of their five-word shingles.
+
+    Wordless texts all stay, and very long ones are compared whole.
+    """
     return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep whole documents with four fifths of the words, thinning what exceeds its target weight.
 
-    Wordless texts go. A null language or source is a small class of its own.
+    Wordless texts go. A null language or source is a small class of its own. A very long text is
+    drawn like any other, and kept whole even if it overruns its budget.
     """
     return mixed_documents(docs, SINGLE_PASS_MIX)
 
@@ -79,12 +85,18 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, stages: int, sf_dir: str) -> DataFrame:
+    """Write the table that the first ``stages`` leave, and remove the one it was made from."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    _, last_stage = STAGES[stages - 1]
+    with in_steps(spark) as keep:
+        return keep(last_stage(spark, _result_of(spark, stages - 1, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``, each to what the one before it kept."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(spark, len(STAGES), sf_dir)
 
 
 if __name__ == "__main__":
