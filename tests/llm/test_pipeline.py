@@ -9,7 +9,7 @@ from ebbtide.llm.pieces import PieceModel, decode_pieces
 from ebbtide.llm.queries import PIECE_MODEL
 from ebbtide.llm.vocabularies import tokenizer_path
 from ebbtide.operators.frames import local_frame
-from ebbtide.sources.scratch import pin
+from ebbtide.sources.scratch import pin, shared_folder
 from tests.llm.corpora import SYLLABLES, prose, with_clashes
 from tests.support import column
 
@@ -47,3 +47,18 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_an_empty_table_passes_through(spark, tmp_path):
     local_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stage_finds_no_table_but_that_of_the_one_before(spark, tmp_path, monkeypatch):
+    def tables():
+        return {name for name in shared_folder(spark).names() if name.startswith("pinned")}
+
+    def stage(spark, docs, sf_dir):
+        found.append(len(tables() - earlier))
+        return pin(docs)
+
+    spark.range(3).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    found, earlier = [], tables()
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3
+    assert found == [0, 1, 1, 1] and len(tables() - earlier) == 1
