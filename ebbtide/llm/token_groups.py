@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from ebbtide.llm.arrays import (
     as_binaries,
@@ -24,6 +27,7 @@ from ebbtide.llm.arrays import (
 from ebbtide.llm.batches import kept_by_worker
 from ebbtide.llm.pieces import WORD_MARK, PieceModel
 from ebbtide.llm.vocabularies import JsonTokenizer
+from ebbtide.llm.word_memory import WordMemory
 
 GROUPS_TYPE = "array<struct<a_ids: array<int>, b_ids: array<int>>>"
 # A pair of ids is one number: that of A, shifted by so many bits, plus that of B.
@@ -31,6 +35,8 @@ ID_BITS = 21
 
 # What follows an id in the notation: within a side, after side A, and after a group.
 _SEPARATORS = ",|;"
+# Appended to a model, this protocol buffer sets ``normalizer_spec.add_dummy_prefix`` to false.
+_NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 
 
 def summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,10 +107,32 @@ def _labels(size: int) -> pa.Array:
     return pa.array(spelled, pa.large_binary())
 
 
-def _spellings(tokenizer: JsonTokenizer | PieceModel) -> pa.Array:
-    if len(spellings := tokenizer.spellings()) > 2**ID_BITS:
-        raise ValueError(f"a vocabulary can have at most {2**ID_BITS} ids")
-    return spellings
+class _Pieces:
+    """The SentencePiece library, given each distinct word once. Texts bring their first space."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._library = SentencePieceProcessor(model_proto=model.content + _NO_ADDED_SPACE)
+        self.spellings = pa.array(map(self._spell, range(len(self._library))), pa.large_binary())
+        self._memory = WordMemory(self._encode_words)
+        # Two bytes can be cut apart unless they are in one character, or side by side in a piece.
+        self._separable = np.ones((256, 256), bool)
+        self._separable[:, 0x80:0xC0] = False
+        data, offsets = bytes_of(self.spellings)
+        inside = np.diff(owners(offsets)) == 0
+        self._separable[data[:-1][inside], data[1:][inside]] = False
+
+    def _spell(self, key: int) -> bytes:
+        piece = self._library.id_to_piece(key).replace(WORD_MARK, " ")
+        return bytes.fromhex(piece[3:5]) if self._library.is_byte(key) else piece.encode()
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        encoded = self._library.encode(words, num_threads=1)
+        return (array("i", ids).tobytes() for ids in encoded)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(texts)
+        neighbours = data[:-1].astype(np.uint16) << 8 | data[1:]
+        return self._memory.encode(data, offsets, self._separable.ravel()[neighbours])
 
 
 def _spells(token_ids: pa.Array, spellings: pa.Array, texts: pa.Array) -> pa.Array:
@@ -116,20 +144,22 @@ def _spells(token_ids: pa.Array, spellings: pa.Array, texts: pa.Array) -> pa.Arr
 
 @dataclass(frozen=True)
 class TokenizerPair:
-    """A byte-level tokenizer that is given a space before each text, and a model that adds one."""
+    """A byte-level tokenizer and a SentencePiece model. Both read a space before each text."""
 
     a: JsonTokenizer
     b: PieceModel
 
     def align(self, texts: pa.Array) -> Alignment:
-        """No text may be null. One that is not spelled exactly by both sides gets no tokens."""
+        """A text that is null or empty, or not spelled exactly by both sides, gets no tokens."""
         data, offsets = bytes_of(texts)
         spaced_offsets = offsets + np.arange(len(offsets))
         spaced = as_binaries(np.insert(data, offsets[:-1], ord(" ")), spaced_offsets)
-        encoded = self.a.encode(spaced), self.b.encode(texts)
-        spellings = [kept_by_worker(_spellings, tokenizer) for tokenizer in (self.a, self.b)]
-        # SentencePiece itself reads its mark of a word as a space, and so cannot spell it.
-        is_exact = pc.invert(pc.match_substring(spaced, WORD_MARK))
+        pieces = kept_by_worker(_Pieces, self.b)
+        encoded = self.a.encode(spaced), pieces.encode(spaced)
+        spellings = kept_by_worker(JsonTokenizer.spellings, self.a), pieces.spellings
+        if max(map(len, spellings)) > 2**ID_BITS:
+            raise ValueError(f"a vocabulary can have at most {2**ID_BITS} ids")
+        is_exact = pa.array(np.diff(offsets) > 0)
         for token_ids, spelled in zip(encoded, spellings, strict=True):
             is_exact = pc.and_(is_exact, _spells(token_ids, spelled, spaced))
 
