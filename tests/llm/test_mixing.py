@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,38 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
     assert bag(found) == bag((*leaf[:2], budget) for leaf, budget in zip(leaves, budgets))
 
 
+def poured(capacities, recipe, budget, depth=0):
+    """Divide a budget by weight, again and again among the children that are not yet full."""
+    if depth == len(LEVELS):
+        return dict.fromkeys(capacities, budget)
+    families = defaultdict(dict)
+    for leaf, capacity in capacities.items():
+        families[leaf[depth]][leaf] = capacity
+    weights, given = recipe.weights(LEVELS[depth]), dict.fromkeys(families, 0.0)
+    for _ in families:
+        hungry = [name for name in families if given[name] < sum(families[name].values())]
+        rate = (budget - sum(given.values())) / (sum(map(weights.get, hungry)) or 1)
+        for name in hungry:
+            given[name] = min(given[name] + rate * weights[name], sum(families[name].values()))
+    below = (poured(families[name], recipe, given[name], depth + 1) for name in families)
+    return {leaf: share for shares in below for leaf, share in shares.items()}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_of_random_trees_are_those_of_pouring_by_weight(spark, seed):
+    chance, levels = random.Random(seed), ("xyz", "deu", "abcdefg")
+    weights = ({name: chance.randint(1, 9) for name in level} for level in levels)
+    domain_of = {source: chance.choice("xyz") for source in levels[2]}
+    recipe = Recipe(domain_of, *weights, total_tokens=chance.randint(500, 3000))
+    pairs = chance.sample(list(product(*levels[1:])), 14)
+    leaves = [(*pair, chance.choice([3, 40, 200, 900])) for pair in pairs]
+    capacities = {(domain_of[source], lang, source): size for lang, source, size in leaves}
+    expected = poured(capacities, recipe, recipe.total_tokens)
+    budgets = token_budgets(corpus(spark, leaves), recipe).select(*LEVELS, "budget").collect()
+    assert {row[:3]: row.budget for row in budgets} == pytest.approx(expected, abs=len(LEVELS))
+    assert sum(row.budget for row in budgets) == round(sum(expected.values()))
+
+
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     chance = random.Random(0)
     leaves = [("en", chance.choice("aaaaaabbc"), chance.randint(1, 30)) for _ in range(400)]
