@@ -58,7 +58,7 @@ def pin(
 def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Pin rows, and count them while they are written."""
     seen = Observation()
-    return pin(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+    return pin(rows.observe(seen, F.count("*").alias("rows"))), seen.get.get("rows", 0)
 
 
 @contextmanager

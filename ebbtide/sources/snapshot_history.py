@@ -125,7 +125,9 @@ class SnapshotHistory:
             raise ValueError("migrate an older history before the first run, or ids could clash")
         (last_id,) = history.selectExpr("coalesce(max(snapshot_id), 0)").first()
         tagged = history if "module" in history.columns else classify_segments(history, policy)
-        self._table.upsert(_with_measure(tagged), last_snapshot_id=last_id, migrated=True)
+        known = ((name, kind) for name, kind in self._frame([]).dtypes if name in tagged.columns)
+        typed = tagged.withColumns({name: tagged[name].cast(kind) for name, kind in known})
+        self._table.upsert(_with_measure(typed), last_snapshot_id=last_id, migrated=True)
         return True
 
     def _require_one_measure(self, run_id: str, captures: Iterable[Capture]) -> None:
