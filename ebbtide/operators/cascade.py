@@ -74,8 +74,9 @@ class Cascade:
 
     def split(self, name: str, rows: DataFrame | None = None) -> Split:
         """Divide a table, or other ``rows`` of its kind, such as a sample or new arrivals."""
-        rows, table = self.tables[name] if rows is None else rows, self.policy.table(name)
-        if not (table.self_references and (name in self._roots or self.policy.links_into(name))):
+        rows = self.tables[name] if rows is None else rows
+        can_expire = name in self._roots or self.policy.links_into(name)
+        if not (can_expire and (table := self.policy.table(name)).self_references):
             return self._own_split(name, rows)
 
         def extended() -> Split:
