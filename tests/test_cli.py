@@ -53,7 +53,8 @@ def test_archiving_in_batches_and_restoring_everything(run, stored, tables):
     purge = "purge", "--archive", "--batch-size", 9, "--batches", "all"
     routine = [purge, ["restore", "--retention-days", 50_000], ["quarantine"]]
     assert [run(*step, "--units", "tech_logs") for step in routine] == [SUCCEEDED] * 3
-    assert stored.store.current("spec_trt_log").number == 2
+    # One version for each of the three waves, and one for the restore.
+    assert stored.store.current("spec_trt_log").number == 4
     assert_same_rows(stored.tables["spec_trt_log"], tables["spec_trt_log"])
 
 

@@ -206,8 +206,10 @@ def test_a_stopped_run_is_finished_from_its_records(spark, warehouse, monkeypatc
             run_purge(restarted, policy, SETTINGS)
         with pytest.raises(UnfinishedRun):
             warehouse.remove_superseded()
-    for name in STATEMENTS.names:
+    stopped_unit = policy.table(table).unit
+    for name in policy.for_units(stopped_unit).names:
         assert_same_rows(restarted.tables[name], restarted.source[name])
+    assert_purged(restarted, policy.for_units(*set(policy.units) - {stopped_unit}))
     (run_id,) = purge.unfinished_purges(restarted)
     result = resume_purge(restarted, run_id)
 
