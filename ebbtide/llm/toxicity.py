@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
 from ebbtide.llm.arrays import as_lists, as_structs, owners, per_row, runs
-from ebbtide.llm.batches import computed
+from ebbtide.llm.batches import SMALL_SLICE_SIZE, computed
 from ebbtide.llm.corpus import whole_text
 from ebbtide.llm.crf import Tagger, first_words, fit_tagger
 from ebbtide.llm.words import PASSAGE, Features, Words
@@ -36,6 +36,8 @@ CUE_LIFT = 10
 _SHORT_TEXT = 20
 _SUMMARY_SIZE, _RIDGE, _NEWTON_STEPS = 4, 0.05, 40
 
+_computed = partial(computed, size=SMALL_SLICE_SIZE)
+
 
 def _summaries(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Per text: 1, the logarithms of the number and percentage of its toxic words, and the worst.
@@ -135,7 +137,7 @@ def _cue_spans(cues: frozenset[str], texts: pa.Array) -> pa.Array:
 def mark_cues(examples: DataFrame) -> DataFrame:
     """Passages of ``text`` with ``spans``: the cues in a ``toxic`` text, none in a clean one."""
     passage = F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("text")
-    spans = computed(
+    spans = _computed(
         examples.sparkSession,
         partial(_cue_spans, find_cues(examples)),
         F.expr("IF(toxic, text, '')"),
@@ -168,7 +170,7 @@ def _fit_from_labels(examples: DataFrame, per_class: int) -> Tagger:
     tagger = _fit_spans(known, per_class)
 
     schema = f"struct<suspects: {_SPANS_TYPE}, log_clean: double>"
-    guess = computed(examples.sparkSession, partial(_likeliest, tagger), F.col("text"), schema)
+    guess = _computed(examples.sparkSession, partial(_likeliest, tagger), F.col("text"), schema)
     likely = "filter(guess.suspects, word -> word.probability > any_toxic / 2)"
     found = pin(
         marked.where("toxic")
@@ -205,7 +207,7 @@ def _summarised(tagger: Tagger, texts: pa.Array) -> pa.Array:
 
 def _fit_scores(examples: DataFrame, tagger: Tagger) -> np.ndarray:
     """Ridge logistic regression by Newton's method. An empty text counts as one clean example."""
-    summary = computed(
+    summary = _computed(
         examples.sparkSession, partial(_summarised, tagger), F.col("text"), "array<double>"
     )
     rows = sorted(examples.select("toxic", "weight", summary).collect())
@@ -260,5 +262,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     or not. No other column is read; they all pass through, except that one named like a result is
     replaced.
     """
-    result = computed(documents.sparkSession, model.assess, whole_text(), RESULT_TYPE)
+    result = _computed(documents.sparkSession, model.assess, whole_text(), RESULT_TYPE)
     return documents.withColumns({name: result[name] for name in ("score", "toxic_spans")})
