@@ -263,6 +263,7 @@ def _common_options() -> ArgumentParser:
     what.add_argument("--waves", help="in how many commits to take them (default: 3), or ALL")
     what.add_argument("--parallel-units", help="how many units run at a time (default: ALL)")
     what.add_argument("--measure", help="FILE_BYTES (default) or LOGICAL_BYTES, for snapshots")
+    what.add_argument("--sweep", action=BooleanOptionalAction, help="delete late children too")
     for switch in ("dry-run", "archive", "protect-shared", "purge-childless", "require-all-tables"):
         what.add_argument(f"--{switch}", action=BooleanOptionalAction)
     return common

@@ -7,6 +7,7 @@
 * A catalog table is searched through its buckets and indexes, and written with them.
 * A run in several waves sets the backlog apart in the first, and rewrites only that in the others.
 * Rows that arrive during a wave are written on their own, unless they change the fate of others.
+* A sweep of late children rewrites only the folders that hold one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from ebbtide.sources.store import TableStore, Version, part_name
 from ebbtide.sources.warehouse import cold_name
 
 _PLACE = "xxhash64(_metadata.file_path, _metadata.row_index)"
+_FOLDER = "element_at(split(_metadata.file_path, '/'), -2)"
 
 
 def summed_clearings(some: Sequence[Mapping], others: Sequence[Mapping]) -> list[dict[str, Any]]:
@@ -122,6 +124,8 @@ class Rewriter:
 
 def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     """Stage the version after ``base`` of one of the unit's tables."""
+    if unit.is_sweep and not base.layout:
+        return _rewrite_touched_folders(unit, base, store)
     if not (lapsed := _lapsed_parts(unit, base)):
         return _rewrite(unit, unit.cascade.tables[base.table], base, store)
     rest = replace(base, folders=tuple(base.folders_outside(lapsed)))
@@ -130,6 +134,15 @@ def write_retained(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
     return written._replace(expired_rows=written.expired_rows + dropped)
 
 
+def _rewrite_touched_folders(unit: UnitPlan, base: Version, store: TableStore) -> Rewrite:
+    placed = store.read(base).select("*", *named(_folder=_FOLDER))
+    touched = unit.affected(base.table, placed).select("_folder").distinct().collect()
+    kept = base.without(folder for (folder,) in touched).folders
+    rest = base.without(kept)
+    written = _rewrite(unit, store.read(rest), rest, store)
+    return written._replace(version=written.version.including(kept))
+
+
 def _rewrite_by_name(unit: UnitPlan, draft: Version, store: CatalogStore) -> Rewrite:
     """Stage a catalog table as it is stored, finding its expired rows through its access paths."""
     shares = divide_by_paths(unit.cascade, draft.table, store.access_paths(draft.table))

@@ -111,6 +111,7 @@ class StagedUnit:
         dangling: by link, the retained rows that the policy knowingly leaves without a parent.
         batches: for a run in batches, the folder of their counts in ``BATCH_SCHEMA``.
         wave: which batches those are.
+        is_sweep: whether it follows the unit's other waves, to delete late children.
     """
 
     reports: Sequence[TableReport]
@@ -119,6 +120,7 @@ class StagedUnit:
     seconds: float = 0.0
     batches: str | None = None
     wave: Wave | None = None
+    is_sweep: bool = False
 
     @classmethod
     def from_dict(cls, data: Mapping[str, Any]) -> StagedUnit:

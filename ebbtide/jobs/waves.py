@@ -10,6 +10,8 @@ batch fails: that one ends the unit, and all batches before it stand.
 
 Rows that are appended to the unit's tables while a wave is written are caught up with before the
 commit: the wave is judged anew on the grown tables, and only what has changed is written.
+A row that comes too late for that, or for the wave that took its parent, would stay for ever as an
+orphan. So one more wave, the *sweep*, deletes such rows. In a run by batches it is one more batch.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
@@ -33,6 +35,7 @@ from ebbtide.jobs.staging import (
     count_arrivals,
     stage_unit,
 )
+from ebbtide.operators.late_children import LateChildren, purged_parents
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_unit
 from ebbtide.plans.settings import Action, PurgeSettings
@@ -44,9 +47,12 @@ from ebbtide.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Rows that arrive during the last of so many catch-ups are kept as if they came after the purge.
+# Rows that arrive during the last of so many catch-ups are left to the sweep.
 MAX_CATCH_UPS = 3
 
+Tables, Bases = Mapping[str, DataFrame], Mapping[str, Version]
+Planner = Callable[[Tables, Bases], UnitPlan | None]
+
 
 def log_operation(action: Action, dry_run: bool) -> str:
     """The operation under which a unit logs its counts."""
@@ -82,7 +88,7 @@ class Attempt:
 class UnitRun:
     """Carries out one unit. ``whole`` plans all of it, on the tables as they were at ``bases``."""
 
-    def __init__(self, attempt: Attempt, whole: UnitPlan, bases: Mapping[str, Version]) -> None:
+    def __init__(self, attempt: Attempt, whole: UnitPlan, bases: Bases) -> None:
         self._attempt, self._whole, self._name = attempt, whole, whole.name
         self._warehouse, self._settings = attempt.warehouse, attempt.settings
         self._journal, self._records = attempt.journal, attempt.records / "units" / whole.name
@@ -98,11 +104,10 @@ class UnitRun:
         for record in self._records.names():
             self._finish(StagedUnit.from_dict((self._records / record).read_json()))
         while not (self._done and self._done[-1].is_last):
-            staged = self._stage_or_fail()
-            # A failure is final once waves have been committed. Before, a resumed run tries again.
-            if staged.versions or self._records.exists():
-                (self._records / f"{len(self._done) + 1:010d}.json").create_json(asdict(staged))
-            self._finish(staged)
+            self._commit(self._stage_or_fail(self._plan))
+        if self._needs_sweep():
+            self._rewriter = Rewriter(self._warehouse.store)
+            self._commit(replace(self._stage_or_fail(self._plan_sweep), is_sweep=True))
         by_table: dict[str, list[TableReport]] = {}
         for report in (report for staged in self._done for report in staged.reports):
             by_table.setdefault(report.table_name, []).append(report)
@@ -110,12 +115,18 @@ class UnitRun:
         self._log_totals(reports)
         return reports
 
-    def _stage_or_fail(self) -> StagedUnit:
+    def _commit(self, staged: StagedUnit) -> None:
+        # A failure is final once waves have been committed. Before, a resumed run tries again.
+        if staged.versions or self._records.exists():
+            (self._records / f"{len(self._done) + 1:010d}.json").create_json(asdict(staged))
+        self._finish(staged)
+
+    def _stage_or_fail(self, plan: Planner) -> StagedUnit:
         while True:
             self._wave = None
             try:
                 with temporary_pins():
-                    return self._stage()
+                    return self._stage(plan)
             except Exception as error:
                 logger.exception("unit %s of run %s failed", self._name, self._journal.run_id)
                 wave = self._wave
@@ -128,14 +139,15 @@ class UnitRun:
                 message = f"{wave} failed, and will be tried in halves: {error}"
                 self._journal.add(self._name, "RETRY", "WARNING", message=message)
 
-    def _stage(self) -> StagedUnit:
+    def _stage(self, plan: Planner) -> StagedUnit:
         """Write and verify the next wave, and again for as long as rows arrive meanwhile."""
         started, warehouse, dry_run = time.monotonic(), self._warehouse, self._settings.dry_run
         tables, bases = self._opened or warehouse.open_settled(self._whole.tables)
         self._opened, first_bases = None, bases
         self._rewriter.begin_wave(bases)
         for catch_ups in range(MAX_CATCH_UPS + 1):
-            unit = self._plan(tables)
+            if not (unit := plan(tables, bases)):
+                return StagedUnit([], seconds=time.monotonic() - started)
             write = partial(self._write, unit, bases, is_first=not catch_ups)
             staged = stage_unit(unit, warehouse, dry_run, write)
             has_grown = staged.versions and any(map(warehouse.store.arrivals, bases.values()))
@@ -148,7 +160,7 @@ class UnitRun:
             warehouse.store.require_publishable(version)
         return replace(staged, wave=self._wave, seconds=time.monotonic() - started)
 
-    def _plan(self, tables: Mapping[str, DataFrame]) -> UnitPlan:
+    def _plan(self, tables: Tables, _: Bases) -> UnitPlan:
         settings = self._settings
         unit = plan_unit(self._name, tables, self._attempt.policy, settings, not settings.dry_run)
         if not (unit.backlog and unit.changed) or settings.dry_run:
@@ -163,9 +175,40 @@ class UnitRun:
         self._wave = wave = Wave(done + 1, min(end for end in ends if end > done), final, cleared)
         return replace(unit, cascade=unit.backlog.batches(wave.last, wave.first, cleared))
 
-    def _write(
-        self, unit: UnitPlan, bases: Mapping[str, Version], name: str, is_first: bool
-    ) -> Rewrite:
+    def _needs_sweep(self) -> bool:
+        """A unit that has failed has no sweep, nor has one whose totals are in the log already."""
+        last, store = self._done[-1], self._warehouse.store
+        totals = (kind[:2] for kind in self._attempt.logged if not kind[-1])
+        has_ended = last.is_sweep or not last.versions or (self._name, self._operation) in totals
+        if has_ended or self._whole.action is not Action.DELETE or not self._whole.links:
+            return False
+        latest = {name: store.current(name) for name in self._whole.changed}
+        return self._settings.sweep or bool(self._latecomers(latest))
+
+    def _latecomers(self, bases: Bases) -> dict[str, Version]:
+        """The folders appended to each table since the first wave last looked at it."""
+        first, since = self._done[0].versions, self._warehouse.store.appended_since
+        late = (since(first[name].number, bases[name]) for name in bases.keys() & first.keys())
+        return {each.table: each for each in late if each.folders}
+
+    def _plan_sweep(self, tables: Tables, bases: Bases) -> UnitPlan | None:
+        """None if there is no late child. Where latecomers were erased, their table is searched."""
+        settings, store = self._settings, self._warehouse.store
+
+        def rows_of(late: Version) -> DataFrame:
+            is_whole = len(store.surviving_folders(late)) == len(late.folders)
+            return store.read(late) if is_whole else tables[late.table]
+
+        late = {name: rows_of(each) for name, each in self._latecomers(bases).items()}
+        unit = plan_unit(self._name, tables, self._attempt.policy, settings)
+        suspects = tables if settings.sweep else late
+        if not (parents := purged_parents(unit.cascade, suspects, self._warehouse.purged_keys)):
+            return None
+        batch = self._done[-1].wave.last + 1 if unit.backlog else 0
+        self._wave = Wave(batch, batch, batch, cleared=0) if batch else None
+        return replace(unit, cascade=LateChildren(unit.cascade, parents, batch))
+
+    def _write(self, unit: UnitPlan, bases: Bases, name: str, is_first: bool) -> Rewrite:
         more_to_come = bool(self._wave) and self._wave.last < self._wave.final
         written = self._rewriter.write(unit, bases[name], more_to_come)
         if is_first:
@@ -197,6 +240,9 @@ class UnitRun:
             counts = "; ".join(f"{rows} in {link}" for link, rows in staged.dangling.items())
             message = f"Retained rows now point at a deleted shared row: {counts}"
             self._attempt.log_once(self._name, "VALIDATE", "WARNING", message=message)
+        if staged.is_sweep and staged.versions:
+            message = f"Deleted {sum(each.rows_deleted for each in reports)} late children"
+            self._attempt.log_once(self._name, "SWEEP", "INFO", message=message)
         if staged.wave:
             self._log_wave(staged, staged.wave)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.operators.batching import Backlog
 from ebbtide.operators.cascade import Cascade
+from ebbtide.operators.late_children import LateChildren
 from ebbtide.operators.payloads import clear_payloads, uncleared
 from ebbtide.plans.policy import Link, Policy, PolicyError
 from ebbtide.plans.settings import Action, PurgeSettings
@@ -67,13 +68,18 @@ class UnitPlan:
         names = self.cascade.policy.leaf_first()
         return [name for name in names if self.action is Action.DELETE or self.payloads(name)]
 
+    @property
+    def is_sweep(self) -> bool:
+        """Whether only the late children of purged rows go, and no row for its age."""
+        return isinstance(self.cascade, LateChildren)
+
     def payloads(self, name: str) -> list[str]:
         return self.cascade.policy.payload_columns(name, self.cascade.tables[name])
 
     def drops_all_old_rows(self, name: str, dated_by: str) -> bool:
         """Whether every row of the table goes, unseen, if this column lies before the cutoff."""
         table = self.cascade.policy.table(name)
-        needs_rows = self.backlog or self.archives or table.needs_child
+        needs_rows = self.backlog or self.archives or self.is_sweep or table.needs_child
         return self.action is Action.DELETE and table.date_column == dated_by and not needs_rows
 
     def affected(self, name: str, rows: DataFrame | None = None) -> DataFrame:

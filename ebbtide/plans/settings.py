@@ -87,6 +87,7 @@ _READERS = {
     "waves": _limit,
     "parallel_units": _limit,
     "archive": _switch,
+    "sweep": _switch,
     "measure": lambda value: Measure(_word(value)),
     "protect_shared": _switch,
     "purge_childless": _switch,
@@ -112,6 +113,8 @@ class PurgeSettings:
         protect_shared: keep a referenced row while a retained row still points at it.
         purge_childless: also delete old roots that the policy keeps for having no child.
         require_all_tables: refuse to run, instead of skipping, if a selected table is missing.
+        sweep: also delete the rows whose parent an earlier run has purged. A dry run does not
+            count them.
     """
 
     as_of: datetime = field(default_factory=datetime.now)
@@ -128,6 +131,7 @@ class PurgeSettings:
     protect_shared: bool = False
     purge_childless: bool = False
     require_all_tables: bool = False
+    sweep: bool = False
 
     def __post_init__(self) -> None:
         for name, read in _READERS.items():
@@ -202,6 +206,7 @@ class PurgeSettings:
             "batches": self.batch_size and (self.batches or "ALL"),
             "waves": (self.waves or "ALL") if self.batch_size and self.batches != 1 else None,
             "archive": "Y" if self.archive else None,
+            "sweep": "Y" if self.sweep else None,
             "protect_shared": "Y" if self.protect_shared else None,
             "purge_childless": "Y" if self.purge_childless else None,
         }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ebbtide.functions.expressions import quoted
 from ebbtide.sources.files import Location
+from ebbtide.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -37,3 +38,9 @@ class PurgedKeys:
         reader = self.root.spark.read.schema(present.schema)
         purged = reader.parquet(folder.uri, recursiveFileLookup=True)
         return purged.join(present, list(key), "left_anti")
+
+    def among(self, wanted: DataFrame, table: str, rows: DataFrame) -> DataFrame:
+        """Those ``wanted`` keys that are ``gone_from`` the table. For few, nothing is shuffled."""
+        key = wanted.columns
+        present = pin(rows.selectExpr(*map(quoted, key)).join(wanted, key, "left_semi"))
+        return self.gone_from(table, key, present).join(wanted, key, "left_semi")

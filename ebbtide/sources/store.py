@@ -218,6 +218,12 @@ class TableStore(Mapping[str, DataFrame]):
             folders += appended
         return folders
 
+    def appended_since(self, number: int, until: Version) -> Version:
+        """``until`` with just the folders appended from a version on, in use or rewritten since."""
+        versions = (self.published(until.table, each) for each in range(number, until.number + 1))
+        folders = (folder for version in versions for folder in version.appended or ())
+        return replace(until, folders=tuple(folders))
+
     def require_publishable(self, version: Version) -> None:
         """Raise ``VersionConflict`` if ``commit`` would."""
         if self.replacement(version.table, version.number):

@@ -10,6 +10,7 @@ import pytest
 
 from ebbtide import Link, Policy, PurgeSettings, Table, Warehouse, plan_purge, run_purge
 from ebbtide.jobs import waves
+from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.purge import reconcile_runs, resume_purge, unfinished_purges
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.throughput import delete_batches
@@ -201,3 +202,58 @@ def test_rows_that_never_stop_arriving_are_neither_lost_nor_doubled(shop, arrive
     run_purge(shop, POLICY, WHOLE).require_success()
     assert len(staged) == 2
     assert_purged(shop, arrive.all)
+
+
+def test_a_child_that_comes_after_the_wave_of_its_parent_is_swept_up(shop, arrive, monkeypatch):
+    late = [(0, "late"), (0, "late"), (15, "late"), (88, "late")]
+    after_staging(monkeypatch, lambda number, _: number == 2 and arrive("item", late))
+    result = run_purge(shop, POLICY, replace(BATCHED, waves=2)).require_success()
+
+    assert_purged(shop, arrive.all)
+    assert [(each.rows_deleted, each.rows_after) for each in result.reports] == [(26, 20), (12, 8)]
+    assert [each.batch_number for each in logged(shop, "COMMIT")] == [3, 6, 7]
+    assert set(column(reconcile_runs(shop), "verdict")) == {"MATCH"}
+
+
+def test_a_child_that_comes_during_the_publication_is_swept_up_once_across_a_stop(
+    spark, shop, arrive, monkeypatch
+):
+    def troubled(version, publish=shop.store.publish):
+        if (version.table, version.number) == ("sale", 2):
+            raise KeyboardInterrupt
+        publish(version)
+        if (version.table, version.number) == ("item", 1):
+            arrive("item", [(3, "late"), (15, "late")])
+
+    monkeypatch.setattr(shop.store, "publish", troubled)
+    with pytest.raises(KeyboardInterrupt):
+        run_purge(shop, POLICY, replace(WHOLE, archive=True))
+    restarted = Warehouse(spark, shop.root.uri, shop.source)
+    result = resume_purge(restarted, *unfinished_purges(restarted)).require_success()
+
+    assert_purged(restarted, arrive.all)
+    assert [each.rows_affected for each in logged(restarted, "DELETE")] == [25, 12]
+    assert restarted.tables["cold-storage/item"].count() == 25
+    # Only the folder of the late rows was written again.
+    assert set(shop.store.published("item", 1).folders) < set(shop.store.current("item").folders)
+
+    # A run that has ended deletes nothing more, as its log would not show that.
+    arrive("item", [(4, "later")])
+    assert resume_purge(restarted, result.run_id).reports == result.reports
+    assert 4 in column(restarted.tables["item"], "sale") and len(logged(restarted, "SWEEP")) == 1
+
+
+def test_a_sweep_on_request_takes_the_dependents_of_late_children_and_no_orphan(spark, shop):
+    tables = [*POLICY.tables, Table("note", "M")]
+    policy = Policy(tables, [*POLICY.links, Link("note", "item", "about", "scan")])
+    shop.source["note"] = local_frame(spark, zip([*"abc", "scan", None]), "about string")
+    run_purge(shop, policy, WHOLE).require_success()
+    # Sale 1 was purged, sale 2 comes back, and there never was a sale 88.
+    shop.append("item", local_frame(spark, [(1, "a"), (2, "b"), (88, "c")], SCHEMAS["item"]))
+    shop.append("sale", local_frame(spark, [(2, NEW)], SCHEMAS["sale"]))
+    cluster_for_purge(shop, policy.only(["sale", "item"]))
+
+    result = run_purge(shop, policy, replace(WHOLE, sweep="Y")).require_success()
+    assert [each.rows_deleted for each in result.reports] == [1, 1, 0]
+    assert bag(shop.tables["note"]) == bag(zip(["b", "c", None]))
+    assert bag(shop.tables["item"].where("scan <> 'scan'")) == bag([(2, "b"), (88, "c")])
