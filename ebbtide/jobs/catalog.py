@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from ebbtide.functions.values import PAYLOAD_TYPES
 from ebbtide.jobs.moves import require_same_rows
 from ebbtide.jobs.purge import PurgeResult, run_purge
 from ebbtide.jobs.reclaim import files_needed
-from ebbtide.operators.access_paths import in_buckets
+from ebbtide.operators.access_paths import in_buckets, path_name
 from ebbtide.operators.frames import local_frame
 from ebbtide.plans.policy import DATE_TYPES, Policy
 from ebbtide.plans.settings import PurgeSettings
@@ -39,44 +39,43 @@ STATISTICS_SCHEMA = (
 )
 
 
-def path_columns(policy: Policy, name: str) -> list[str]:
-    """The single columns by which a purge selects a table's rows: its date, or its keys."""
-    keys = (link.target_columns for link in policy.links_into(name))
-    columns = [policy.table(name).date_column, *(key[0] for key in keys if len(key) == 1)]
-    return list(dict.fromkeys(filter(None, columns)))
+def path_keys(policy: Policy, name: str) -> list[Sequence[str]]:
+    """The columns by which a purge selects a table's rows: its date, or each of its keys."""
+    keys = (tuple(link.target_columns) for link in policy.links_into(name))
+    return list(dict.fromkeys(filter(all, [(policy.table(name).date_column,), *keys])))
 
 
 def create_access_paths(
     warehouse: CatalogWarehouse, policy: Policy, target_file_bytes: int | None = None
 ) -> DataFrame:
-    """Give each of the ``path_columns`` a way to find a value without reading the whole table.
+    """Give each of the ``path_keys`` a way to find a value without reading the whole table.
 
     A root is stored in the order of its date, so that statistics in its files skip all other dates.
     Another table is bucketed by its first key, unless it has buckets already, and gets an index for
     each other key. A purge of the warehouse uses all these, and keeps them current.
 
-    Each column is reported as ``CREATED``, ``SKIPPED`` if it has its path, or ``MISSING`` if its
-    table is.
+    Each is reported as ``CREATED``, ``SKIPPED`` if it has its path, or ``MISSING`` if its table is.
+    The columns of a composite key share one path, and are listed with commas.
     """
     store, (tables, bases) = warehouse.store, warehouse.open_settled(policy.names)
     policy = policy.fitted(tables)
     policy.only(tables).check(tables)
 
-    def create(name: str, column: str) -> str:
+    def create(name: str, key: Sequence[str]) -> str:
         if name not in tables:
             return "MISSING"
-        if column.lower() in store.access_paths(name):
+        if path_name(key) in store.access_paths(name):
             return "SKIPPED"
-        own, is_date = store.definition(name), column == policy.table(name).date_column
+        own, is_date = store.definition(name), key == (policy.table(name).date_column,)
         if own.buckets and not is_date:
-            index = store.build_index(name, warehouse.source[name], own, column)
-            index.assign(warehouse.spark, warehouse.source.qualified(index_name(name, column)))
+            index = store.build_index(name, warehouse.source[name], own, key)
+            index.assign(warehouse.spark, warehouse.source.qualified(index_name(name, key)))
         else:
-            _organise(warehouse, bases[name], column, is_date, target_file_bytes)
+            _organise(warehouse, bases[name], key, is_date, target_file_bytes)
         return "CREATED"
 
     def prepare(name: str) -> list[tuple[str, str, str]]:
-        return [(name, column, create(name, column)) for column in path_columns(policy, name)]
+        return [(name, ",".join(key), create(name, key)) for key in path_keys(policy, name)]
 
     report = sum(run_each(warehouse.spark, prepare, policy.names).values(), [])
     for line in report:
@@ -86,18 +85,23 @@ def create_access_paths(
 
 
 def _organise(
-    warehouse: CatalogWarehouse, base: Version, column: str, is_date: bool, file_bytes: int | None
+    warehouse: CatalogWarehouse,
+    base: Version,
+    key: Sequence[str],
+    is_date: bool,
+    file_bytes: int | None,
 ) -> None:
     store, rows = warehouse.store, warehouse.source[base.table]
     own = store.definition(base.table)
     files = files_needed(warehouse.spark, data_files(rows).size_bytes, file_bytes)
     if is_date:
+        (column,) = key
         own = replace(own, properties={**own.properties, SORTED_BY: column})
         arranged = Layout(PartsBy.MONTH, column).arrange(rows, max(files, 2))
     else:
         buckets = min(max(2 ** (files - 1).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
-        own = replace(own, bucketed_by=[column], bucket_order=[column], buckets=buckets)
-        arranged = in_buckets(rows, column, buckets)
+        own = replace(own, bucketed_by=key, bucket_order=key, buckets=buckets)
+        arranged = in_buckets(rows, key, buckets)
     staged = store.stage(store.draft(base, own), arranged)
     require_same_rows({base.table: rows}, {base.table: [store.read(staged)]})
     store.publish(store.with_indexes(staged))

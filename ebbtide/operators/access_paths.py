@@ -1,15 +1,18 @@
 """Finding a table's expired rows through its buckets and indexes, without shuffling any of it.
 
-An *access path* of a key column is a table that Spark knows to be bucketed by it, with the position
-of every row: the table itself, or an index beside it. Only the expired keys are shuffled, to their
-buckets. The positions that they meet come back to a plain scan as bitmaps; see ``positions``.
+An *access path* of a key, of one column or several, is a table that Spark knows to be bucketed by
+it, with the position of every row: the table itself, or an index beside it. Only the expired keys
+are shuffled, to their buckets. The positions that they meet come back to a plain scan as bitmaps;
+see ``positions``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import all_present, quoted
@@ -20,38 +23,57 @@ from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import POSITION, Shares, located, split_at
 from ebbtide.operators.skew import hot_keys
 
+# Each hot value of a composite key is a filter of its own, so only the hottest are set apart.
+MAX_HOT_TUPLES = 128
 
-def index_rows(rows: DataFrame, column: str) -> DataFrame:
-    """Every value of a column that is not null, with the ``POSITION`` of its row."""
-    return located(rows).where(all_present([column])).select(quoted(column), *POSITION)
 
+def path_name(key: Sequence[str]) -> str:
+    return ",".join(key).lower()
 
-def in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+
+def has_value(key: Sequence[str], values: Sequence[object]) -> Column:
+    """Whether each column of a key has its value, in a form that reaches the files."""
+    pairs = zip(key, values, strict=True)
+    return reduce(and_, (F.col(quoted(column)) == F.lit(value) for column, value in pairs))
+
+
+def index_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every value of a key that has no null part, with the ``POSITION`` of its row."""
+    return located(rows).where(all_present(key)).select(*map(quoted, key), *POSITION)
+
+
+def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
     """Deal rows to writers that each fill a few buckets. A hot value is shared among many."""
-    bucket = F.pmod(F.hash(quoted(column)), buckets)
+    columns = list(map(quoted, key))
+    bucket = F.pmod(F.hash(*columns), buckets)
     told_apart = rows.withColumn("_origin", F.spark_partition_id())
-    return told_apart.repartitionByRange(buckets, bucket, quoted(column), "_origin").drop("_origin")
+    return told_apart.repartitionByRange(buckets, bucket, *columns, "_origin").drop("_origin")
+
+
+def _is_hot(path: DataFrame, key: Sequence[str]) -> Column:
+    hot = hot_keys(path, key).orderBy(F.desc("_hot")).drop("_hot").collect()
+    if len(key) == 1:
+        return F.col(quoted(key[0])).isin([value for (value,) in hot])
+    return reduce(or_, (has_value(key, values) for values in hot[:MAX_HOT_TUPLES]), F.lit(False))
 
 
-def positions_of(path: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def positions_of(path: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The positions in an access path whose value is in a key set.
 
     A bucket is read by one task, so the few hot values are left out of that join, by a filter that
     skips their row groups. They are looked up in a scan of their own, which splits the files.
     """
-    keys = keys.drop(MARK).toDF(column)
-    hot = [] if fits_broadcast(keys) else [row[0] for row in hot_keys(path, [column]).collect()]
-    is_hot = F.col(quoted(column)).isin(hot)
-    in_bucket = path.where(~is_hot).join(keys, column, "left_semi")
-    apart = path.where(is_hot).join(F.broadcast(keys.where(is_hot)), column, "left_semi")
+    keys = keys.drop(MARK).toDF(*key)
+    is_hot = F.lit(False) if fits_broadcast(keys) else _is_hot(path, key)
+    in_bucket = path.where(~is_hot).join(keys, list(key), "left_semi")
+    apart = path.where(is_hot).join(F.broadcast(keys.where(is_hot)), list(key), "left_semi")
     return in_bucket.union(apart).select(*POSITION)
 
 
 def divide_by_paths(cascade: Cascade, name: str, paths: Mapping[str, DataFrame]) -> Shares | None:
-    """Divide a table through the ``paths`` of its columns; None unless each link has one."""
-    links = cascade.policy.links_into(name)
-    columns = {link: ",".join(link.target_columns).lower() for link in links}
-    if not (cascade.follows_links_only(name) and paths.keys() >= set(columns.values())):
+    """Divide a table through ``paths``, by ``path_name``; None unless each link has one."""
+    own = {link: path_name(link.target_columns) for link in cascade.policy.links_into(name)}
+    if not (cascade.follows_links_only(name) and paths.keys() >= set(own.values())):
         return None
-    found = (positions_of(paths[own], cascade.keys(link), own) for link, own in columns.items())
+    found = (positions_of(paths[own[way]], cascade.keys(way), way.target_columns) for way in own)
     return split_at(cascade.tables[name], stack(found))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.concurrency import Once, run_each
 from ebbtide.functions.expressions import quoted, text
-from ebbtide.operators.access_paths import in_buckets, index_rows
+from ebbtide.operators.access_paths import has_value, in_buckets, index_rows, path_name
 from ebbtide.operators.positions import POSITION, located
 from ebbtide.plans.settings import SettingsError
 from ebbtide.sources.files import Location
@@ -36,8 +36,8 @@ def details(spark: SparkSession, table: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
 
-def index_name(table: str, column: str) -> str:
-    return f"{table}__by_{column}".lower()
+def index_name(table: str, key: Sequence[str]) -> str:
+    return f"{table}__by_{'__'.join(key)}".lower()
 
 
 @dataclass(frozen=True)
@@ -143,30 +143,32 @@ class CatalogStore(TableStore):
         return Definition.of(self.spark, self.catalog.qualified(name))
 
     def indexes(self, name: str) -> dict[str, Definition]:
-        """The indexes of a table by column, whether they are current or not."""
-        names = {column: index_name(name, column) for column in self.catalog[name].columns}
-        return {by: self.definition(own) for by, own in names.items() if own in self.catalog}
+        """The indexes of a table by their own names, whether they are current or not."""
+        prefix = index_name(name, ())
+        found = {own: self.definition(own) for own in self.catalog if own.startswith(prefix)}
+        return {own: one for own, one in found.items() if own == index_name(name, one.bucketed_by)}
 
     def access_paths(self, name: str) -> dict[str, DataFrame]:
-        """By column in lower case, the current access paths: all its values, with their positions.
+        """By ``path_name``, the current access paths: all values of a key, with their positions.
 
         An index is current only if the table has not changed since it was built.
         """
         own = self.definition(name)
-        direct = own.properties.get(SORTED_BY), len(own.bucketed_by) == 1 and own.bucketed_by[0]
-        paths = {column: index_rows(self.catalog[name], column) for column in filter(None, direct)}
-        for column, index in self.indexes(name).items():
+        direct = SORTED_BY in own.properties and [own.properties[SORTED_BY]], own.bucketed_by
+        paths = {path_name(key): index_rows(self.catalog[name], key) for key in direct if key}
+        for table, index in self.indexes(name).items():
             if index.properties.get(INDEX_OF) == own.state(self.spark):
-                paths[column] = self.catalog[index_name(name, column)]
-        return {column.lower(): path for column, path in paths.items()}
-
-    def find(self, name: str, column: str, value: Any) -> DataFrame:
-        """The rows with a value. Its access path, if there is one, tells the files to read."""
-        rows, has_value = located(self.catalog[name]), F.col(quoted(column)) == value
-        if path := self.access_paths(name).get(column.lower()):
-            files = path.where(has_value).select(POSITION[0]).distinct().collect()
+                paths[path_name(index.bucketed_by)] = self.catalog[table]
+        return paths
+
+    def find(self, name: str, key: str | Sequence[str], *values: Any) -> DataFrame:
+        """The rows with a value of a key. Its access path, if any, tells the files to read."""
+        key = [key] if isinstance(key, str) else key
+        rows, is_wanted = located(self.catalog[name]), has_value(key, values)
+        if path := self.access_paths(name).get(path_name(key)):
+            files = path.where(is_wanted).select(POSITION[0]).distinct().collect()
             rows = rows.where(F.col(POSITION[0]).isin([file for (file,) in files]))
-        return rows.where(has_value).drop(*POSITION)
+        return rows.where(is_wanted).drop(*POSITION)
 
     def draft(self, base: Version, definition: Definition | None = None) -> Version:
         """Begin the version after ``base``, by default stored as the table is now."""
@@ -185,20 +187,23 @@ class CatalogStore(TableStore):
         schema, folder = rows.schema.jsonValue(), drafted.location.rpartition("/")[2]
         return Version(base.table, base.number + 1, schema, (folder,), notes=base.notes)
 
-    def build_index(self, name: str, rows: DataFrame, own: Definition, column: str) -> Definition:
-        """Index one column of the ``rows`` that lie where ``own`` says, without publishing it."""
-        entries, buckets = index_rows(rows, column), max(own.buckets, 1)
-        folder = (self.root / "indexes" / index_name(name, column)).fresh_folder()
+    def build_index(
+        self, name: str, rows: DataFrame, own: Definition, key: Sequence[str]
+    ) -> Definition:
+        """Index one key of the ``rows`` that lie where ``own`` says, without publishing it."""
+        entries, buckets = index_rows(rows, key), max(own.buckets, 1)
+        folder = (self.root / "indexes" / index_name(name, key)).fresh_folder()
         built_from = {INDEX_OF: own.state(self.spark)}
         columns = entries.schema.toNullable().toDDL()
-        index = Definition(folder.uri, columns, (), [column], [column], buckets, built_from)
-        index.write(in_buckets(entries, column, buckets), self.catalog.qualified(name))
+        index = Definition(folder.uri, columns, (), key, key, buckets, built_from)
+        index.write(in_buckets(entries, key, buckets), self.catalog.qualified(name))
         return index
 
     def with_indexes(self, staged: Version) -> Version:
         """Complete a draft with a new index for each that the table has."""
         built = staged.table, self.read(staged), Definition(**staged.notes["definition"])
-        indexes = {by: asdict(self.build_index(*built, by)) for by in self.indexes(staged.table)}
+        keys = (index.bucketed_by for index in self.indexes(staged.table).values())
+        indexes = {path_name(key): asdict(self.build_index(*built, key)) for key in keys}
         return staged.noting(indexes=indexes)
 
     def require_publishable(self, version: Version) -> None:
@@ -209,7 +214,7 @@ class CatalogStore(TableStore):
         if "definition" in version.notes:
             self._require_unchanged(version)
             table, indexes = version.table, version.notes["indexes"]
-            named = {index_name(table, column): index for column, index in indexes.items()}
+            named = {index_name(table, index["bucketed_by"]): index for index in indexes.values()}
             for name, definition in {table: version.notes["definition"], **named}.items():
                 Definition(**definition).assign(self.spark, self.catalog.qualified(name))
         super().publish(version)

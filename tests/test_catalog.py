@@ -58,8 +58,8 @@ def shop(spark, tmp_path, database, rows):
     return warehouse
 
 
-def assert_purged(spark, database, rows, settings):
-    for name, expected in plan_purge(rows, POLICY, settings).results().items():
+def assert_purged(spark, database, rows, settings, policy=POLICY):
+    for name, expected in plan_purge(rows, policy, settings).results().items():
         assert bag(spark.table(f"{database}.{name}")) == bag(expected)
 
 
@@ -89,6 +89,36 @@ def test_two_purges_keep_the_paths_and_shuffle_no_child(spark, shop, database, r
     assert sorted(shop.source) == ["item", "item__by_resold", "sale"]
 
 
+def test_paths_of_composite_keys_shuffle_no_child(spark, tmp_path, database, rows, monkeypatch):
+    def measured(table, expired, split_at=access_paths.split_at):
+        moved.append(shuffled_rows(expired))
+        return split_at(table, expired)
+
+    def parts(of, till, number):
+        return f"STRING({of} % 7) AS {till}", f"nullif({of} DIV 7, 3) AS {number}"
+
+    sold, resold, moved = ("Till", "number"), ("other_till", "other_number"), []
+    rows["sale"] = rows["sale"].selectExpr(*parts("sale", *sold), "day")
+    rows["item"] = rows["item"].selectExpr(*parts("sale", *sold), *parts("resold", *resold))
+    policy = replace(POLICY, links=[Link("item", "sale", key, sold) for key in (sold, resold)])
+    shop = CatalogWarehouse(spark, str(tmp_path / "warehouse"), database)
+    for name, table in rows.items():
+        shop.register(name, table)
+    paths = ["day", "Till,number", "other_till,other_number"]
+    assert column(create_access_paths(shop, policy), "column_name") == paths
+
+    # These 200 sales include the hot one.
+    settings = replace(SETTINGS, as_of=date(2024, 1, 21))
+    monkeypatch.setattr(access_paths, "split_at", measured)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_purge(shop, policy, settings).require_success()
+    assert 0 < max(moved) <= 400
+    assert_purged(spark, database, rows, settings, policy)
+    assert column(create_access_paths(shop, policy), "outcome") == ["SKIPPED"] * 3
+    wanted = bag(shop.source["item"].where("other_till = '5' AND other_number = 285"))
+    assert wanted and bag(shop.store.find("item", resold, "5", 285)) == wanted
+
+
 def test_an_insert_makes_an_index_stale_and_stops_a_purge_under_way(
     spark, shop, database, rows, monkeypatch
 ):
