@@ -3,13 +3,17 @@
 It is a table of blocks of eight words, in each of which a key sets one bit (Putze, Sanders and
 Singler, 2007). So it is built by an ordinary aggregation and probed by an ordinary broadcast join,
 at two bytes per key or less.
+
+Where even that is too much, the filter holds ranges of neighbouring keys instead: the key's last
+whole number loses its low bits. Ids are mostly handed out in the order of time, so billions of old
+ones fall into few ranges, which hardly a young one shares.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from pyspark.sql import types as T
 
 from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.values import type_of
-from ebbtide.sources.scratch import pin
+from ebbtide.sources.scratch import pin, pin_counted
 
 WORDS = [f"_word_{place}" for place in range(8)]
 # One absent key in a thousand passes at the first load, and one in thirty at the second.
@@ -27,6 +31,8 @@ MAX_BLOCKS = 2**20
 # Rows that bypass a shuffle are scanned a second time, which pays only if few others pass.
 MAX_PASSING_SHARE = 0.25
 SAMPLE_SHARE, MIN_SAMPLE_ROWS = 0.01, 100
+# The numbers of low bits that are tried, to make the ranges of too many keys fit.
+SHIFTS = range(3, 43, 3)
 
 _HASHED_AS_COMPARED = T.StringType(), T.BinaryType(), T.DateType(), T.LongType()
 
@@ -36,10 +42,26 @@ def _hashed_types(rows: DataFrame, key: Sequence[str]) -> list[T.DataType]:
     return [T.LongType() if isinstance(kind, T.IntegralType) else kind for kind in kinds]
 
 
-def _hashed(rows: DataFrame, key: Sequence[str], size: int) -> tuple[DataFrame, list[str]]:
+def _values(rows: DataFrame, key: Sequence[str], shift: int) -> str:
+    """SQL for the parts of a key, with its last whole number less ``shift`` low bits."""
+    kinds = dict(zip(map(quoted, key), _hashed_types(rows, key), strict=True))
+    values = {column: f"CAST({column} AS {kind.simpleString()})" for column, kind in kinds.items()}
+    for column in [column for column, kind in kinds.items() if kind == T.LongType()][-1:]:
+        values[column] = f"shiftright({values[column]}, {shift})"
+    return ", ".join(values.values())
+
+
+def _finest_ranges(keys: DataFrame, key: Sequence[str]) -> tuple[int, int] | None:
+    """The least shift at which the keys fit into a filter, and about how many ranges it leaves."""
+    if (count := keys.count()) <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        return 0, count
+    estimates = (f"approx_count_distinct(xxhash64({_values(keys, key, by)}))" for by in SHIFTS)
+    tried = zip(SHIFTS, keys.selectExpr(*estimates).first(), strict=True)
+    return next((each for each in tried if each[1] <= MAX_BLOCKS * KEYS_PER_BLOCK), None)
+
+
+def _hashed(rows: DataFrame, values: str, size: int) -> tuple[DataFrame, list[str]]:
     """The rows with the ``_filter_block`` of their key, and SQL for its bit in each word."""
-    typed = zip(key, _hashed_types(rows, key), strict=True)
-    values = ", ".join(f"CAST({quoted(column)} AS {kind.simpleString()})" for column, kind in typed)
     block, further = f"pmod(xxhash64({values}), {size})", f"xxhash64(1, {values})"
     bits = [f"shiftleft(1L, INT((_bits >> {6 * place}) & 63))" for place in range(len(WORDS))]
     return rows.select("*", *named(_filter_block=block, _bits=further)), bits
@@ -47,31 +69,49 @@ def _hashed(rows: DataFrame, key: Sequence[str], size: int) -> tuple[DataFrame,
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Those of ``size`` blocks that hold a key."""
+    """Those of ``size`` blocks that hold a key, or a range of ``2 ** shift`` keys.
+
+    ``strays`` are some keys that the blocks would let pass, though they are not in the set.
+    """
 
     blocks: DataFrame
     size: int
+    shift: int = 0
+    strays: DataFrame | None = None
 
     @classmethod
     def of(cls, keys: DataFrame, key: Sequence[str]) -> BloomFilter | None:
-        """The filter of some distinct keys; None if they are too many for ``MAX_BLOCKS``."""
-        if (count := keys.count()) > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        """The filter of some distinct keys; None if not even their ranges fit ``MAX_BLOCKS``."""
+        if not (ranges := _finest_ranges(keys, key)):
             return None
+        shift, count = ranges
         size = min(max(math.ceil(count / KEYS_PER_BLOCK), 1), MAX_BLOCKS)
-        hashed, bits = _hashed(keys, key, size)
+        hashed, bits = _hashed(keys, _values(keys, key, shift), size)
         words = {word: f"bit_or({bit})" for word, bit in zip(WORDS, bits, strict=True)}
-        return cls(pin(hashed.groupBy("_filter_block").agg(*named(**words))), size)
+        return cls(pin(hashed.groupBy("_filter_block").agg(*named(**words))), size, shift)
+
+    def exact_for(self, hot: DataFrame, keys: DataFrame, key: Sequence[str]) -> BloomFilter:
+        """This filter of ``keys``, but never wrong on the few ``hot_keys`` of a table."""
+        passing = self.probe(hot.selectExpr(*map(quoted, key)), key, "_stray").where("_stray")
+        members = keys.join(F.broadcast(hot), list(key), "left_semi")
+        strays, count = pin_counted(passing.join(members, list(key), "left_anti"))
+        return replace(self, strays=strays) if count else self
 
     def probe(self, rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
         """Add a column that is false where the key is surely not in the set, and otherwise true."""
-        hashed, bits = _hashed(rows, key, self.size)
+        hashed, bits = _hashed(rows, _values(rows, key, self.shift), self.size)
         are_set = " AND ".join(map("({} & {}) <> 0".format, WORDS, bits))
-        passes = f"({all_present(key)} AND {are_set}) IS TRUE AS {quoted(name)}"
         probed = hashed.join(F.broadcast(self.blocks), "_filter_block", "left")
+        if self.strays:
+            probed = probed.join(F.broadcast(self.strays), list(key), "left")
+            are_set += " AND _stray IS NULL"
+        passes = f"({all_present(key)} AND {are_set}) IS TRUE AS {quoted(name)}"
         return probed.selectExpr(*map(quoted, rows.columns), passes)
 
 
-def screen_for(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> BloomFilter | None:
+def screen_for(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], hot: DataFrame | None = None
+) -> BloomFilter | None:
     """A filter of ``keys``, if a sample shows that it would turn most of the ``rows`` away.
 
     There is none for types whose equal values may hash differently, such as collated text.
@@ -84,5 +124,7 @@ def screen_for(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> BloomFil
     is_large = len(sample.take(MIN_SAMPLE_ROWS)) == MIN_SAMPLE_ROWS
     if not is_large or not (screen := BloomFilter.of(keys, key)):
         return None
+    if hot and screen.shift:
+        screen = screen.exact_for(hot, keys, key)
     (share,) = screen.probe(sample, key, "_passes").selectExpr("avg(INT(_passes))").first()
     return screen if share <= MAX_PASSING_SHARE else None

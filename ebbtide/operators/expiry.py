@@ -164,9 +164,9 @@ def would_shuffle(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> bool:
 
 def shuffling_lookup(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:
     """Prepare a join that ``would_shuffle``, so that it moves few rows and spreads them evenly."""
-    can_screen = is_stored(rows) and is_stored(keys)
-    screen = screen_for(rows, keys.toDF(*on, MARK), on) if can_screen else None
-    return Lookup(keys, on, hot_keys(rows, on), screen)
+    hot, can_screen = hot_keys(rows, on), is_stored(rows) and is_stored(keys)
+    screen = screen_for(rows, keys.toDF(*on, MARK), on, hot) if can_screen else None
+    return Lookup(keys, on, hot, screen)
 
 
 def lookup_for(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:

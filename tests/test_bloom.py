@@ -9,6 +9,7 @@ import pytest
 from ebbtide import Cascade, Link, Policy, Table
 from ebbtide.operators import bloom
 from ebbtide.operators.bloom import BloomFilter, screen_for
+from ebbtide.operators.expiry import cascade_child
 from ebbtide.sources.scratch import pin
 from tests.support import bag, session_settings, shuffled_rows
 
@@ -53,6 +54,24 @@ def test_a_filter_passes_every_key_and_few_others_even_when_full(spark, monkeypa
     assert BloomFilter.of(rows.where("id <= 3200"), key) is None
 
 
+def test_keys_beyond_the_size_limit_are_screened_by_their_ranges(spark, family, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 10)
+    # Old sales have the low ids, negative ones too, apart from a few that were back-dated.
+    is_old = "(sale BETWEEN -4000 AND 0 OR sale BETWEEN 64 AND 700 OR sale % 5000 = 4999)"
+    keys = pin(spark.range(-4_000, 30_000).toDF("sale").where(is_old))
+    screen = BloomFilter.of(keys, ["sale"])
+    assert keys.count() > 7 * 10 * bloom.MAX_KEYS_PER_BLOCK
+    assert screen.shift > 0 and screen.blocks.count() <= 10
+    assert screen.probe(keys, ["sale"], "passes").where("NOT passes").isEmpty()
+
+    # The hot sale 1 shares its range with an old one, and goes round the shuffle all the same.
+    split = cascade_child(family["item"], keys, ["sale"])
+    assert 0 < shuffled_rows(split.retained) - keys.count() < CHILDREN / 20
+    assert bag(split.retained) == bag(family["item"].where(f"{is_old} IS NOT TRUE"))
+    # Keys that lie all over the table leave no range free.
+    assert screen_for(family["item"], family["sale"].where("sale % 20 = 0"), ["sale"]) is None
+
+
 def test_no_filter_is_used_where_it_would_not_pay_or_not_be_exact(family):
     assert screen_for(family["item"], family["sale"], ["sale"]) is None
     collated = family["item"].selectExpr("STRING(sale) COLLATE UTF8_LCASE AS sale")
