@@ -135,6 +135,11 @@ def _assign(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield {"vec_id": rows["vec_id"], "cluster": winners, "distance": distances}
 
 
+def _members(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    schema = "vec_id long, cluster int, distance long"
+    return map_partitions(vectors, partial(_assign, centroids), schema)
+
+
 def _quantised(embeddings: DataFrame, method: KMeans) -> DataFrame:
     vectors = embeddings.selectExpr(
         "BIGINT(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding"
@@ -185,6 +190,25 @@ def cluster_embeddings(embeddings: DataFrame, method: KMeans) -> Clustering:
             earlier, centroids = centroids, _moved(vectors, centroids)
             if np.array_equal(earlier, centroids):
                 break
-        schema = "vec_id long, cluster int, distance long"
-        members = keep(map_partitions(vectors, partial(_assign, centroids), schema))
+        members = keep(_members(vectors, centroids))
+        return Clustering(members, _described(members, centroids))
+
+
+def assign_embeddings(embeddings: DataFrame, clusters: DataFrame, method: KMeans) -> Clustering:
+    """Give further vectors to the ``clusters`` that ``method`` has found, in one pass.
+
+    The centroids stay where they are. Counts and inertia are those of these vectors alone, so that
+    they can be held against the earlier ones to see whether the data has drifted.
+
+    Odd vectors, ties, repeated rows, other columns and an empty table are treated as by
+    ``cluster_embeddings``. Clusters that are not numbered from 0 without a gap, or do not fit the
+    method, raise a ``ValueError``.
+    """
+    known = sorted(clusters.select("cluster", "centroid").take(method.k + 1))
+    shapes = [(number, len(centroid)) for number, centroid in known]
+    if not known or shapes != list(enumerate([method.dimensions] * method.k))[: len(known)]:
+        raise ValueError("expected clusters 0, 1, ... of the method's number and dimensions")
+    centroids = np.array([row.centroid for row in known], np.int64)
+    with in_steps(embeddings.sparkSession) as keep:
+        members = keep(_members(_quantised(embeddings, method), centroids))
         return Clustering(members, _described(members, centroids))

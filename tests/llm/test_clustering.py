@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from ebbtide.llm import clustering
-from ebbtide.llm.clustering import KMeans, Tournament, cluster_embeddings
+from ebbtide.llm.clustering import KMeans, Tournament, assign_embeddings, cluster_embeddings
 from ebbtide.llm.queries import embedding_clusters
 from ebbtide.operators.frames import local_frame
 from tests.llm.corpora import with_clashes
@@ -87,6 +87,25 @@ def test_odd_vectors_are_left_out_and_the_rest_match_brute_force(spark, k, round
         assert row.inertia == sum(distance for *_, distance in expected)
 
 
+def test_further_vectors_go_to_the_nearest_of_the_known_centroids(spark):
+    chance, method = random.Random(3), KMeans(5, dimensions=2, rounds=2, scale=1)
+    points = [(key, [float(chance.randint(-4, 4)) for _ in range(2)]) for key in range(160)]
+    clusters = cluster_embeddings(local_frame(spark, points[:60], SCHEMA), method).clusters
+    odd = [(900, None), (901, [math.nan, 0.0]), (None, [0.0, 0.0]), points[-1]]
+    further = with_clashes(local_frame(spark, points[60:] + odd, SCHEMA), ["cluster", "vector"])
+    members, described = assign_embeddings(further, clusters, method)
+
+    centroids = lloyd(points[:60], method)[1]
+    expected = [(key, *nearest(vector, centroids)) for key, vector in points[60:]]
+    assert bag(members) == bag(expected)
+    assert [row.centroid for row in sorted(described.collect())] == centroids
+    assert described.first().inertia == sum(distance for *_, distance in expected)
+    assert assign_embeddings(further.limit(0), clusters, method).members.isEmpty()
+    for unfit in (clusters.limit(0), clusters.where("cluster <> 1"), clusters.union(clusters)):
+        with pytest.raises(ValueError, match="expected clusters"):
+            assign_embeddings(further, unfit, method)
+
+
 def test_an_empty_table_has_no_clusters(spark):
     members, clusters = cluster_embeddings(local_frame(spark, [], SCHEMA), KMeans(4, 2))
     assert members.columns == ["vec_id", "cluster", "distance"]
