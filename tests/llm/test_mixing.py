@@ -88,6 +88,16 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
     assert {epoch for _, epoch, *_ in expected} >= {0, 1}
 
 
+def test_equal_draws_go_by_id(spark):
+    # A session of its own, in which every hash gives the same draw.
+    tied = spark.newSession()
+    tied.udf.register("shiftrightunsigned", lambda hashed, bits: 0, "long")
+    documents = corpus(tied, [("en", "a", 3)] * 20).orderBy(F.desc("doc_id")).repartition(3)
+    chosen = mix_sources(documents, Recipe(total_tokens=14))
+    expected = [(key, 3 * key, min(3, 14 - 3 * key)) for key in range(5)]
+    assert bag(chosen.select("doc_id", "token_offset", "tokens_taken")) == bag(expected)
+
+
 def test_the_query_spends_its_budget_by_the_domain_weights(spark, sample_dir):
     _, texts = run_sql(sample_dir, "SELECT text FROM documents")
     words = sum(len(text.split()) for (text,) in texts)

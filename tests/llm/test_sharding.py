@@ -105,3 +105,5 @@ def test_the_sample_is_read_back_whole_from_even_shards(spark, sample_dir):
     assert bag(found.select("doc_id", "size", "text_crc32", "law")) == bag(expected)
     sources = {row["doc_id"]: row["source"] for row in documents}
     assert_even(found.select("doc_id", "shard", "slot").collect(), sources, 8)
+    rows, sharding = [(key, None, own) for key, own in sources.items()], Sharding(8, seed=2025)
+    assert bag(found.select("doc_id", "shard", "slot")) == bag(interleaved(rows, sharding))

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ebbtide.llm import queries
-from ebbtide.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from ebbtide.llm.pieces import PieceModel, _Segmenter, decode_pieces, encode_pieces
 from ebbtide.llm.token_files import TokenFiles, TokenLayout
 from ebbtide.llm.vocabularies import JsonTokenizer, tokenizer_path
 from ebbtide.operators.frames import local_frame
@@ -77,6 +77,26 @@ def test_a_unigram_model_gets_the_most_likely_pieces(pieces, tmp_path):
         assert sum(map(library.get_score, ids)) == sum(map(library.get_score, library.encode(text)))
 
 
+def segmentations(word, pieces):
+    heads = (piece for piece in pieces if word.startswith(piece))
+    found = [[head, *rest] for head in heads for rest in segmentations(word[len(head) :], pieces)]
+    return found if word else [[]]
+
+
+@settings(deadline=None)
+@given(
+    longer=st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(-4, -2)),
+    words=st.lists(st.text("ab", max_size=8)),
+)
+def test_of_equally_likely_segmentations_the_longer_last_piece_wins(longer, words):
+    def merit(pieces):
+        return sum(map(scores.get, pieces)), [len(piece) for piece in reversed(pieces)]
+
+    scores = {"a": -1, "b": -1, **longer}
+    expected = [max(segmentations(word, scores), key=merit) for word in words]
+    assert sorted(_Segmenter(scores, is_bpe=False).segment(words)) == list(enumerate(expected))
+
+
 def test_the_piece_query_agrees_with_the_library(spark, sample_dir, sample_texts, piece_library):
     found = queries.piece_round_trip(spark, sample_dir).orderBy("doc_id").collect()
     expected = [(id, piece_library.encode(text)) for id, text in sample_texts]
