@@ -195,6 +195,8 @@ def _rewrite(
         touched = base.layout.parts_of(unit.affected(name, rows))
         rows, kept = store.read(base, touched), base.folders_outside(touched)
     shares = shares or divide(rows, partial(unit.cascade.split, name), bool(unit.payloads(name)))
+    if unit.action is Action.CLEAR and sets_apart:
+        return _clear_apart(unit, rows, shares, base, store)
     if unit.action is Action.CLEAR:
         written = _clear(shares, unit.payloads(name), base, store)
         return written._replace(version=written.version.including(kept))
@@ -234,6 +236,20 @@ def _archive(rows: DataFrame, shares: Shares, retained: Version, store: TableSto
     return added.added_to(base)
 
 
+def _clear_apart(
+    unit: UnitPlan, rows: DataFrame, shares: Shares, base: Version, store: TableStore
+) -> Rewrite:
+    """Clear a wave's rows, and store those that have not expired apart.
+
+    Cleared rows are not spared: one may take the place of its equal in a later batch.
+    """
+    due = Shares([replace(each, rows=each.rows.where(each.is_expired)) for each in shares.splits])
+    clear = partial(_clear, due, unit.payloads(base.table), base, store)
+    writes = (partial(stage_shares, store, base, *half) for half in _apart(unit, base.table, rows))
+    cleared, young, later = run_together(store.spark, clear, *writes)
+    return cleared._replace(version=joined([young, later, cleared.version]), spared=young.folders)
+
+
 def _clear(shares: Shares, columns: Sequence[str], base: Version, store: TableStore) -> Rewrite:
     write = partial(_write_cleared, columns=columns, base=base, store=store)
     staged, counts = zip(*write_shares(store, shares.splits, write))

@@ -15,7 +15,7 @@ from ebbtide.jobs.purge import reconcile_runs, resume_purge, unfinished_purges
 from ebbtide.operators.frames import local_frame
 from ebbtide.operators.throughput import delete_batches
 from ebbtide.streaming.views import live_progress
-from tests.support import bag, column
+from tests.support import bag, column, session_settings
 
 OLD, NEW = date(2025, 1, 1), date(2025, 6, 20)
 POLICY = Policy(
@@ -134,6 +134,20 @@ def test_a_failing_batch_loses_only_itself(shop, monkeypatch):
     assert bag(reconcile_runs(shop).select("batches", "verdict")) == {(3, "MATCH"): 2}
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["small", "as-if-large"])
+def test_later_waves_of_clearing_rewrite_only_the_backlog(spark, shop, monkeypatch, limit):
+    shop.adopt("item")
+    staged = after_staging(monkeypatch, lambda *_: None)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        result = run_purge(shop, POLICY, replace(BATCHED, mode="CLOB_ONLY", waves=2))
+
+    assert [each.payload_cells for each in result.require_success().reports] == [24, 0]
+    assert_purged(shop, shop.source, settings=replace(WHOLE, mode="CLOB_ONLY"))
+    first, second = (each.versions["item"] for each in staged)
+    rewritten = shop.store.read(second.without(first.folders))
+    assert bag(rewritten) == {(key, ""): 2 for key in range(12)}
+
+
 def test_clearing_in_waves_counts_each_cell_once(spark, shop):
     policy = replace(POLICY, links=[*POLICY.links, Link("item", "sale", "resold", "sale")])
     policy = replace(policy, tables=[*policy.tables, Table("visit", "V", date_column="day")])
