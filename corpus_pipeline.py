@@ -69,7 +69,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``lang``, ``source``, ``token_ids`` and ``n_tokens`` for every row.
 
-    The ids decode to exactly the text. Null and empty texts have none.
+    The ids decode to exactly the text, however long it is. Null and empty texts have none, repeated
+    rows each give a row, and other columns are left out.
     """
     encoded = encode_pieces(docs, PieceModel.load(tokenizer_path(PIECE_MODEL)))
     size = F.size("token_ids").cast("long").alias("n_tokens")
