@@ -57,14 +57,15 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def with_salt(rows: DataFrame) -> DataFrame:
     """Add the ``SALT`` that ``salted_lookup`` needs.
 
-    It is the row's position in its Parquet file, which sets even exact copies apart. Other rows are
-    salted by their numbers and dates, or by their text if they have fewer than two of those.
+    It comes from the row's position in its Parquet file, which sets even exact copies apart. That
+    is hashed, or a key that recurs at a fixed stride would fill only some of its lanes. Other rows
+    are salted by their numbers and dates, or by their text if they have fewer than two of those.
     Unlike a random number, either is the same when a lost task is run again.
     """
     if SALT in rows.columns:
         return rows
     if (placed := with_row_index(rows, SALT)) is not None:
-        return placed
+        return placed.withColumn(SALT, F.xxhash64(SALT))
     plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
     plain = [field for field in plain if not isinstance(field.dataType, VariantType)]
     short = [field for field in plain if not isinstance(field.dataType, StringType | BinaryType)]

@@ -12,11 +12,11 @@ from ebbtide import CORE_POLICY, Cascade, FolderTables, Link, Policy, Table
 from ebbtide.operators.expiry import cascade_child, expire_by_age
 from ebbtide.operators.outlook import retention_what_if
 from ebbtide.operators.preview import never_expiring
-from ebbtide.operators.skew import running_total
+from ebbtide.operators.skew import in_lanes, running_total, with_salt
 from ebbtide.operators.snapshots import largest_segments
 from ebbtide.sources.layout import Layout, PartsBy
 from tests.extracts import CUTOFF
-from tests.support import bag, executed_plan, session_settings
+from tests.support import bag, column, executed_plan, session_settings
 
 # Thresholds at which a few megabytes are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -126,3 +126,13 @@ def test_nothing_but_the_few_hot_keys_is_forced_to_broadcast(tables):
 def test_top_segments_are_cut_down_before_the_shuffle(spark, awkward_dir):
     history = FolderTables(spark, awkward_dir)["space_snapshot"]
     assert re.search("WindowGroupLimit.*Partial", executed_plan(largest_segments(history)))
+
+
+@pytest.mark.parametrize("lanes", [42, 43, 45])
+def test_a_hot_key_that_recurs_at_a_fixed_stride_fills_all_its_lanes(spark, tmp_path, lanes):
+    every_third = spark.range(0, 90_000, 1, 2).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    every_third.write.parquet(path := str(tmp_path / "rows"))
+    hot = spark.sql(f"SELECT 0L AS key, {lanes} AS _hot")
+    dealt = in_lanes(with_salt(spark.read.parquet(path)), ["key"], hot).where("key = 0")
+    sizes = column(dealt.groupBy("_lane").count(), "count")
+    assert len(sizes) == lanes and max(sizes) < 1.25 * 30_000 / lanes
