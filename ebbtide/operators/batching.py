@@ -4,6 +4,10 @@ The expired rows of each root are numbered in key order, or by date where it has
 number of their batch travels through the cascade as their mark. A row is known by its place in its
 Parquet file, so tables without a key can be divided, and exact copies of a row can part. Only the
 rows of the batches at hand are ranked; see ``selection``.
+
+Cleared rows stay in the backlog, so a clearing run must find where the last one ended. For that,
+the values that order a row travel as its mark. The least of them to reach a payload is a bound, and
+a count of the rows up to it gives its batch.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbtide.concurrency import Once
 from ebbtide.functions.expressions import named, quoted
@@ -24,8 +29,8 @@ from ebbtide.operators.expiry import MARK, Lookup, Rule, Split, cascade_any, fol
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import has_positions, is_stored
 from ebbtide.operators.payloads import uncleared
-from ebbtide.operators.selection import first_rows
-from ebbtide.plans.policy import Link, Policy, Table
+from ebbtide.operators.selection import first_rows, up_to
+from ebbtide.plans.policy import Link, LinkKind, Policy, Table
 from ebbtide.sources.scratch import pin
 
 _POSITION = {
@@ -53,30 +58,46 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.select("*", *named(**_POSITION))
 
 
-def _marked(backlog: Cascade, positions: Callable[[str], DataFrame]) -> Cascade:
-    """The cascade from the rows at the ``positions`` of each counted table."""
+def _from_counted(backlog: Cascade, choose: Callable[[str, DataFrame], Split]) -> Cascade:
+    """The cascade from the rows that ``choose`` lets expire, given each counted table by name."""
     built, rules = Once(), {}
 
-    def by_position(name: str, rows: DataFrame) -> Split:
-        chosen = built.get(name, lambda: pin(positions(name)))
-        split = cascade_any(_located(rows), [Lookup(chosen, list(_POSITION))])
-        return replace(split, columns=rows.columns)
-
     def with_last_child(link: Link, rows: DataFrame) -> Split:
         def rule() -> Rule:
-            children = by_position(link.child, backlog.tables[link.child])
+            children = choose(link.child, backlog.tables[link.child])
             return following(pin(children.released_keys(link.child_columns)), link.parent_columns)
 
         return built.get(link, rule)(rows)
 
     for root in backlog.policy.roots:
         name, _ = counted_table(backlog.policy, root)
-        rules[name] = partial(by_position, name)
+        rules[name] = partial(choose, name)
         if link := _counted_link(backlog.policy, root):
             rules[root.name] = partial(with_last_child, link)
     return Cascade(backlog.tables, backlog.policy, rules, pin_keys=True)
 
 
+def _marked(backlog: Cascade, positions: Callable[[str], DataFrame]) -> Cascade:
+    """The cascade from the rows at the ``positions`` of each counted table."""
+    built = Once()
+
+    def by_position(name: str, rows: DataFrame) -> Split:
+        chosen = built.get(name, lambda: pin(positions(name)))
+        split = cascade_any(_located(rows), [Lookup(chosen, list(_POSITION))])
+        return replace(split, columns=rows.columns)
+
+    return _from_counted(backlog, by_position)
+
+
+def _least_uncleared(cascade: Cascade) -> DataFrame:
+    """As ``bound``, the least mark of the expired rows that still have a payload to empty."""
+    marks = []
+    for name, rows in cascade.tables.items():
+        pending = uncleared(cascade.split(name), cascade.policy.payload_columns(name, rows))
+        marks.append(pending.rows.selectExpr(f"{pending.mark_if_expired} AS mark"))
+    return stack(marks).selectExpr("min(mark) AS bound")
+
+
 class _FromBatch(Cascade):
     """The rows of another cascade that no batch before ``first`` has reached."""
 
@@ -130,12 +151,14 @@ class Backlog:
         """How many batches come before the first that has a payload left to empty."""
 
         def count() -> int:
-            marks, everything = [], _marked(self.cascade, partial(self._numbered, None, 0))
-            for name, rows in everything.tables.items():
-                payloads = everything.policy.payload_columns(name, rows)
-                pending = uncleared(everything.split(name), payloads)
-                marks.append(pending.rows.selectExpr(f"{pending.mark_if_expired} AS batch"))
-            return stack(marks).selectExpr("coalesce(min(batch) - 1, 0)").first()[0]
+            kinds = {link.kind for link in self.cascade.policy.links}
+            # A row that waits for several roots goes with the last, which only numbers can tell.
+            if len(self._orders) > 1 and LinkKind.LAST_REFERRER in kinds:
+                numbered = _marked(self.cascade, partial(self._numbered, 1, None, 0))
+                firsts = _least_uncleared(numbered).first()
+            else:
+                firsts = map(self._first_uncleared_batch, self._orders)
+            return min(filter(None, firsts), default=1) - 1
 
         return self._built.get(None, count) if self._clearing and self._orders else 0
 
@@ -148,30 +171,53 @@ class Backlog:
 
         def positions(name: str) -> DataFrame:
             passed_over = self.cleared_batches() if cleared is None else cleared
-            return self._numbered(last, -passed_over if self._clearing else first - 1, name)
+            return self._numbered(first, last, -passed_over if self._clearing else first - 1, name)
 
         marked = _marked(self.cascade, positions)
         return _FromBatch(marked, first) if self._clearing else marked
 
+    def _first_uncleared_batch(self, counted: str) -> int:
+        """The first batch of a counted table that reaches a payload to empty; 0 if none does."""
+        waiting, _ = self._waiting(counted)
+
+        def by_order(name: str, rows: DataFrame) -> Split:
+            if name != counted:
+                unmarked = rows.withColumn("_order", F.lit(None).cast(waiting.schema))
+                return Split(unmarked, rows.columns, "false", "true", "_order")
+            order = f"struct({', '.join(self._order(name))})"
+            split = self.cascade.split(name, _located(rows))
+            return replace(split, columns=rows.columns, mark=order)
+
+        bound = pin(_least_uncleared(_from_counted(self.cascade, by_order)))
+        return math.ceil(up_to(waiting, bound).count() / self._size)
+
+    def _order(self, name: str) -> list[str]:
+        """SQL for the values that order the rows of a counted table, without ties."""
+        rows, order = self.cascade.tables[name], list(map(quoted, self._orders[name]))
+        if self._clearing:
+            # Positions change with every rewrite. These keep the cleared rows of a tie ahead.
+            payloads = self.cascade.policy.payload_columns(name, rows)
+            order.append(f"{logical_bytes(rows.schema[each] for each in payloads)} > 0 AS _due")
+            order.append(f"{present_cells(payloads)} AS _cells")
+        return [*order, *_POSITION]
+
     def _waiting(self, name: str) -> tuple[DataFrame, int]:
         """What orders the expired rows of a counted table, and how many they are."""
 
         def find() -> tuple[DataFrame, int]:
-            rows, order = self.cascade.tables[name], list(map(quoted, self._orders[name]))
-            if self._clearing:
-                # Positions change with every rewrite. These keep the cleared rows of a tie ahead.
-                payloads = self.cascade.policy.payload_columns(name, rows)
-                order.append(f"{logical_bytes(rows.schema[each] for each in payloads)} > 0 AS _due")
-                order.append(f"{present_cells(payloads)} AS _cells")
-            found = self.cascade.split(name, _located(rows)).expired.selectExpr(*order, *_POSITION)
+            expired = self.cascade.split(name, _located(self.cascade.tables[name])).expired
+            found = expired.selectExpr(*self._order(name))
             found = found if is_stored(found) else pin(found)
             return found, found.count()
 
         return self._built.get(name, find)
 
-    def _numbered(self, last: int | None, shift: int, name: str) -> DataFrame:
-        """The key set of the positions in a table's batches, numbered ``1 + shift`` to ``last``."""
-        rows, count = self._waiting(name)
-        taken = first_rows(rows, "_place", last and (last - shift) * self._size, count)
+    def _numbered(self, first: int, last: int | None, shift: int, name: str) -> DataFrame:
+        """The key set of the positions in a table's batches, numbered ``1 + shift`` to ``last``.
+
+        Those before ``first`` are not told apart, and share some lower number.
+        """
+        (rows, count), earlier = self._waiting(name), (first - 1 - shift) * self._size
+        taken = first_rows(rows, "_place", last and (last - shift) * self._size, count, earlier)
         number = f"(_place - 1) DIV {self._size} + {1 + shift}"
         return taken.selectExpr(*_POSITION, f"{number} AS {MARK}")

@@ -2,12 +2,16 @@
 
 A sample gives a row that almost surely comes after the n-th, and only the rows up to it are kept as
 candidates (Floyd and Rivest, 1975). A count proves that they are enough. Each such step is a filter
-that reaches the files, and leaves a few hundred times fewer rows beyond the n-th.
+that reaches the files, and leaves a few hundred times fewer rows beyond an early n-th. Leading rows
+whose places do not matter are cut off in the same way, and are only counted.
+
+A *bound* is a DataFrame of one row, whose column ``bound`` holds a row of the table as a struct.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,42 +23,83 @@ SAMPLE_ROWS = 4_000
 # So many narrow rows are sorted faster by one task than by several.
 ONE_TASK_ROWS = 100_000
 
+_BEFORE, _AFTER = -1, 1
 
-def _narrowed(rows: DataFrame, count: int, n: int, seed: int) -> DataFrame:
-    """The rows up to a sampled one that lies four standard deviations beyond the n-th."""
-    order, rate = list(map(quoted, rows.columns)), SAMPLE_ROWS / count
-    sample = rows.where(F.pmod(F.xxhash64(F.lit(seed), *order), 2**62) < int(rate * 2**62))
-    leading = sample.orderBy(*order).limit(math.ceil(n * rate + 4 * math.sqrt(n * rate)) + 8)
-    found = leading.select(F.max(F.struct(*order)).alias("bound"))
-    bound = rows.sparkSession.createDataFrame(found.toArrow(), found.schema)
+
+class _Stretch(NamedTuple):
+    """``size`` consecutive ``rows``. ``passed`` rows come before them, up to the bound ``start``."""
+
+    rows: DataFrame
+    size: int
+    passed: int = 0
+    start: DataFrame | None = None
+
+
+def up_to(rows: DataFrame, bound: DataFrame) -> DataFrame:
+    """The rows that do not come after a bound; none if it is null."""
+    order = list(map(quoted, rows.columns))
     # The test of the first column follows from the other, but only it can be pushed down.
     first, first_bound = F.col(order[0]), bound.selectExpr(f"bound.{order[0]}").scalar()
     within = rows.where(first.isNull() | (first <= first_bound))
     return within.where(F.struct(*order) <= bound.scalar())
 
 
-def _candidates(rows: DataFrame, count: int, n: int) -> tuple[DataFrame, int]:
-    """At most ``2 * n + SAMPLE_ROWS`` of the rows, the first n among them, and their count."""
-    seed = 0
-    while count > 2 * n + SAMPLE_ROWS:
-        fewer, seed = _narrowed(rows, count, n, seed), seed + 1
-        if (left := fewer.count()) >= n:
-            rows, count = fewer, left
-    return rows, count
+def _after(rows: DataFrame, bound: DataFrame) -> DataFrame:
+    order = list(map(quoted, rows.columns))
+    first_bound = bound.selectExpr(f"bound.{order[0]} AS value")
+    if first_bound.where("value IS NULL").isEmpty():
+        rows = rows.where(F.col(order[0]) >= first_bound.scalar())
+    return rows.where(F.struct(*order) > bound.scalar())
+
+
+def _sampled_bound(stretch: _Stretch, place: int, side: int, seed: int) -> DataFrame:
+    """A sampled row that lies four standard deviations to one ``side`` of a place in a stretch."""
+    rows, rate = stretch.rows, SAMPLE_ROWS / stretch.size
+    order, margin = list(map(quoted, rows.columns)), 4 * math.sqrt(place * rate) + 8
+    sample = rows.where(F.pmod(F.xxhash64(F.lit(seed), *order), 2**62) < int(rate * 2**62))
+    leading = sample.orderBy(*order).limit(max(math.ceil(place * rate + side * margin), 1))
+    found = leading.select(F.max(F.struct(*order)).alias("bound"))
+    return rows.sparkSession.createDataFrame(found.toArrow(), found.schema)
+
 
+def _candidates(rows: DataFrame, count: int, skip: int, n: int) -> _Stretch:
+    """At most ``2 * (n - skip) + SAMPLE_ROWS`` rows, those from ``skip + 1`` to n among them."""
+    stretch, seed = _Stretch(rows, count), 0
+    while stretch.size > 2 * (n - skip) + SAMPLE_ROWS:
+        before, needed = skip - stretch.passed, n - stretch.passed
+        if before > stretch.size - needed:
+            bound = _sampled_bound(stretch, before, _BEFORE, seed)
+            cut = stretch.size - (fewer := _after(stretch.rows, bound)).count()
+            if cut <= before:
+                stretch = _Stretch(fewer, stretch.size - cut, stretch.passed + cut, bound)
+        else:
+            fewer = up_to(stretch.rows, _sampled_bound(stretch, needed, _AFTER, seed))
+            if (left := fewer.count()) >= needed:
+                stretch = stretch._replace(rows=fewer, size=left)
+        seed += 1
+    return stretch
 
-def first_rows(rows: DataFrame, name: str, n: int | None, count: int | None = None) -> DataFrame:
+
+def first_rows(
+    rows: DataFrame, name: str, n: int | None, count: int | None = None, unranked: int = 0
+) -> DataFrame:
     """The first ``n`` rows, or all, in the order of their columns, with their place from 1.
 
+    The first ``unranked`` of them have the place 0 instead, and need not be sorted.
+
     Nulls come first, and no two rows may be equal. The rows are read several times, so pin them
     unless they come straight from files. Giving their ``count`` saves one reading.
     """
     count = rows.count() if count is None else count
-    n = count if n is None else n
-    rows, count = _candidates(rows, count, n)
+    n = count if n is None else min(n, count)
+    stretch = _candidates(rows, count, min(unranked, n), n)
     order = list(map(quoted, rows.columns))
-    if count > ONE_TASK_ROWS:
-        numbered = number_rows(rows, name, order)
+    if stretch.size > ONE_TASK_ROWS:
+        numbered = number_rows(stretch.rows, name, order)
     else:
-        numbered = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    return numbered.where(F.col(name) <= n)
+        numbered = stretch.rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    place = F.col(name).cast("long") + stretch.passed
+    taken = numbered.where(place <= n).withColumn(name, F.when(place > unranked, place).otherwise(0))
+    if not stretch.passed:
+        return taken
+    return taken.union(up_to(rows, stretch.start).withColumn(name, F.lit(0)))

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
 
 import pytest
 
-from ebbtide import Policy, Table
+from ebbtide import Link, Policy, Table
 from ebbtide.operators import batching, selection
 from ebbtide.operators.batching import Backlog
+from ebbtide.operators.frames import local_frame
 from ebbtide.operators.selection import first_rows
-from tests.support import column, shuffled_rows
+from ebbtide.plans.policy import LinkKind
+from tests.support import bag, column, shuffled_rows
+
+OLD, CUTOFF = date(2020, 1, 1), date(2025, 1, 1)
 
 
 @pytest.mark.parametrize("n", [1, 700, 5_000, None])
@@ -38,3 +43,56 @@ def test_the_rows_shuffled_follow_the_batch_not_the_backlog(spark, tmp_path, mon
     monkeypatch.setattr(batching, "first_rows", measured)
     assert sorted(column(backlog.batches(last=1).split("sale").expired, "id")) == list(range(100))
     assert 100 <= sum(moved) <= 200 + selection.SAMPLE_ROWS
+
+
+@pytest.mark.parametrize("unranked, n", [(900, 910), (4_000, 4_600), (5_990, None), (7_000, 7_010)])
+def test_unranked_rows_are_those_before_the_stretch(spark, monkeypatch, unranked, n):
+    monkeypatch.setattr(selection, "SAMPLE_ROWS", 400)
+    monkeypatch.setattr(selection, "ONE_TASK_ROWS", 500)
+    tied = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN md5(STRING(id)) ELSE '1' END AS `a key`"
+    rows = spark.range(0, 6_000, 1, 4).selectExpr(tied, "xxhash64(id) AS position")
+    ordered = sorted(rows.collect(), key=lambda row: (row[0] or "", row[1]))
+    expected = [(*row, place * (place > unranked)) for place, row in enumerate(ordered[:n], 1)]
+    assert bag(first_rows(rows, "place", n, unranked=unranked)) == bag(expected)
+
+
+@pytest.mark.parametrize("size", [50_000, 500_000])
+def test_a_clearing_run_ranks_only_the_batch_where_the_last_ended(spark, monkeypatch, size):
+    sale = Table("sale", "M", date_column="day", unique_keys="id")
+    policy = Policy([sale, Table("item", "M")], [Link("item", "sale", "id")], payload_names="scan")
+    ids, done, moved = spark.range(0, size, 1, 8), size * 3 // 5, []
+    tables = {
+        "sale": ids.selectExpr("id", f"DATE '{OLD}' AS day"),
+        "item": ids.selectExpr("id", f"IF(id < {done + 30}, '', 'scan') AS scan"),
+    }
+
+    def measured(*arguments):
+        moved.append(shuffled_rows((ranked := first_rows(*arguments)).where("_place > 0")))
+        return ranked
+
+    monkeypatch.setattr(batching, "first_rows", measured)
+    backlog = Backlog(tables, policy, CUTOFF, size=100, clearing=True)
+    assert backlog.cleared_batches() == done // 100 and not moved
+    taken = backlog.batches(last=1).split("item").expired
+    assert sorted(column(taken, "id")) == list(range(done, done + 100))
+    assert 100 <= sum(moved) <= 200 + selection.SAMPLE_ROWS
+
+
+@pytest.mark.parametrize("kind", [LinkKind.ANY_REFERRER, LinkKind.LAST_REFERRER])
+@pytest.mark.parametrize("roots", [["sale"], ["sale", "visit"]], ids="-".join)
+def test_a_clearing_run_starts_at_the_first_batch_to_reach_a_payload(spark, roots, kind):
+    dated = [Table(name, "M", date_column="day", unique_keys=name) for name in roots]
+    links = [*(Link("item", name, name) for name in roots), Link("item", "file", "file", kind=kind)]
+    policy = Policy([*dated, Table("item", "M"), Table("file", "M")], links, payload_names="scan")
+    old_rows, items = [(key, OLD) for key in range(1, 21)], [(1, 1, 1), (19, 6, 2), (11, 20, 2)]
+    tables = {name: local_frame(spark, old_rows, f"{name} long, day date") for name in roots}
+    tables["item"] = local_frame(spark, items, "sale long, visit long, file long")
+
+    def cleared_batches(*scans):
+        files = local_frame(spark, enumerate(scans, 1), "file long, scan string")
+        return Backlog({**tables, "file": files}, policy, CUTOFF, 2, True).cleared_batches()
+
+    batches = [ceil(min(item[: len(roots)]) / 2) for item in items if item[-1] == 2]
+    first = max(batches) if kind is LinkKind.LAST_REFERRER else min(batches)
+    assert cleared_batches("", "scan", "of a file that nothing names") == first - 1
+    assert cleared_batches(None, "", "of a file that nothing names") == 0
