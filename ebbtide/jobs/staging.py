@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
+from functools import partial
 from operator import attrgetter
 from typing import Any, NamedTuple
 
@@ -63,15 +64,18 @@ class TableReport:
         """The report on the waves so far and the next."""
         if later.outcome == Outcome.FAILED:
             return replace(self, outcome=Outcome.FAILED)
-        if later.outcome != Outcome.PURGED:
+        if later.outcome not in (Outcome.PURGED, Outcome.PREVIEWED):
             return later
         taken = (name for name in _ADDED_UP if getattr(later, name) is not None)
+        sums = {name: getattr(self, name) + getattr(later, name) for name in taken}
+        if later.outcome == Outcome.PREVIEWED:
+            return replace(self, **sums)
         return replace(
             later,
             rows_before=later.rows_before + self.rows_deleted,
             file_bytes_before=self.file_bytes_before,
             cleared=summed_clearings(self.cleared, later.cleared),
-            **{name: getattr(self, name) + getattr(later, name) for name in taken},
+            **sums,
         )
 
 
@@ -255,9 +259,13 @@ def _count_batches(warehouse: Warehouse, unit: UnitPlan) -> str:
 
 def _keep_keys(warehouse: Warehouse, unit: UnitPlan) -> None:
     """Note the keys of the parents that are about to go, for the filter on their late children."""
-    cascades = (link for link in unit.cascade.policy.links if link.kind is LinkKind.CASCADE)
-    for parent, link in {(link.parent, link.parent_columns): link for link in cascades}.items():
-        warehouse.purged_keys.add(*parent, unit.cascade.keys(link))
+    cascade = unit.cascade
+    links = (link for link in cascade.policy.links if link.kind is LinkKind.CASCADE)
+    going = {(link.parent, link.parent_columns): partial(cascade.keys, link) for link in links}
+    for table in cascade.self_referencing:
+        going[table.name, table.primary_key] = partial(cascade.own_keys, table)
+    for parent, keys in going.items():
+        warehouse.purged_keys.add(*parent, keys())
 
 
 def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:

@@ -12,6 +12,7 @@ Rows that are appended to the unit's tables while a wave is written are caught u
 commit: the wave is judged anew on the grown tables, and only what has changed is written.
 A row that comes too late for that, or for the wave that took its parent, would stay for ever as an
 orphan. So one more wave, the *sweep*, deletes such rows. In a run by batches it is one more batch.
+A dry run counts a sweep that is asked for, on the tables as its other deletions would leave them.
 """
 
 from __future__ import annotations
@@ -107,7 +108,8 @@ class UnitRun:
             self._commit(self._stage_or_fail(self._plan))
         if self._needs_sweep():
             self._rewriter = Rewriter(self._warehouse.store)
-            self._commit(replace(self._stage_or_fail(self._plan_sweep), is_sweep=True))
+            plan = self._preview_sweep if self._settings.dry_run else self._plan_sweep
+            self._commit(replace(self._stage_or_fail(plan), is_sweep=True))
         by_table: dict[str, list[TableReport]] = {}
         for report in (report for staged in self._done for report in staged.reports):
             by_table.setdefault(report.table_name, []).append(report)
@@ -177,12 +179,15 @@ class UnitRun:
 
     def _needs_sweep(self) -> bool:
         """A unit that has failed has no sweep, nor has one whose totals are in the log already."""
-        last, store = self._done[-1], self._warehouse.store
+        unit, last = self._whole, self._done[-1]
+        if unit.action is not Action.DELETE or not (unit.links or unit.cascade.self_referencing):
+            return False
+        if any(report.outcome == Outcome.PREVIEWED for report in last.reports):
+            return self._settings.sweep
         totals = (kind[:2] for kind in self._attempt.logged if not kind[-1])
-        has_ended = last.is_sweep or not last.versions or (self._name, self._operation) in totals
-        if has_ended or self._whole.action is not Action.DELETE or not self._whole.links:
+        if last.is_sweep or not last.versions or (self._name, self._operation) in totals:
             return False
-        latest = {name: store.current(name) for name in self._whole.changed}
+        latest = {name: self._warehouse.store.current(name) for name in unit.changed}
         return self._settings.sweep or bool(self._latecomers(latest))
 
     def _latecomers(self, bases: Bases) -> dict[str, Version]:
@@ -208,6 +213,14 @@ class UnitRun:
         self._wave = Wave(batch, batch, batch, cleared=0) if batch else None
         return replace(unit, cascade=LateChildren(unit.cascade, parents, batch))
 
+    def _preview_sweep(self, tables: Tables, bases: Bases) -> UnitPlan | None:
+        """None if there is no late child among the rows that the purge itself would leave."""
+        purge, unbatched = self._plan(tables, bases), replace(self._settings, batch_size=None)
+        left = {**tables, **{name: purge.result(name) for name in purge.changed}}
+        unit = plan_unit(self._name, left, self._attempt.policy, unbatched)
+        parents = purged_parents(unit.cascade, left, self._warehouse.purged_keys)
+        return replace(unit, cascade=LateChildren(unit.cascade, parents)) if parents else None
+
     def _write(self, unit: UnitPlan, bases: Bases, name: str, is_first: bool) -> Rewrite:
         more_to_come = bool(self._wave) and self._wave.last < self._wave.final
         written = self._rewriter.write(unit, bases[name], more_to_come)
@@ -240,8 +253,8 @@ class UnitRun:
             counts = "; ".join(f"{rows} in {link}" for link, rows in staged.dangling.items())
             message = f"Retained rows now point at a deleted shared row: {counts}"
             self._attempt.log_once(self._name, "VALIDATE", "WARNING", message=message)
-        if staged.is_sweep and staged.versions:
-            message = f"Deleted {sum(each.rows_deleted for each in reports)} late children"
+        if staged.is_sweep and (late := sum(each.rows_expired or 0 for each in reports)):
+            message = f"{'Counted' if self._settings.dry_run else 'Deleted'} {late} late children"
             self._attempt.log_once(self._name, "SWEEP", "INFO", message=message)
         if staged.wave:
             self._log_wave(staged, staged.wave)

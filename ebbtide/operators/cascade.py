@@ -75,17 +75,27 @@ class Cascade:
     def split(self, name: str, rows: DataFrame | None = None) -> Split:
         """Divide a table, or other ``rows`` of its kind, such as a sample or new arrivals."""
         rows = self.tables[name] if rows is None else rows
-        can_expire = name in self._roots or self.policy.links_into(name)
-        if not (can_expire and (table := self.policy.table(name)).self_references):
+        if not (table := next((one for one in self.self_referencing if one.name == name), None)):
             return self._own_split(name, rows)
 
         def extended() -> Split:
-            whole = partial(self._own_split, name, self.tables[name])
-            keys = self._key_sets.get(name, lambda: closure(whole(), table))
-            return with_dependents(self._own_split(name, rows), table, keys)
+            return with_dependents(self._own_split(name, rows), table, self.own_keys(table))
 
         return self._prepared.get((name, rows), extended)
 
+    @property
+    def self_referencing(self) -> list[Table]:
+        """The tables whose rows can expire, and then take other rows of their table along."""
+        tables = (table for table in self.policy.tables if table.self_references)
+        return [one for one in tables if one.name in self._roots or self.policy.links_into(one.name)]
+
+    def own_keys(self, table: Table) -> DataFrame:
+        """The key set through which the rows of a ``self_referencing`` table follow each other."""
+        return self._key_sets.get(table.name, partial(self._closure, table))
+
+    def _closure(self, table: Table) -> DataFrame:
+        return closure(self._own_split(table.name, self.tables[table.name]), table)
+
     def follows_links_only(self, name: str) -> bool:
         """Whether a table's rows expire exactly when a link's ``keys`` hold their key."""
         has_own_rule = name in self._roots or self.policy.table(name).self_references

@@ -14,15 +14,19 @@ from pyspark.sql import DataFrame
 from ebbtide.functions.expressions import all_present, quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.expiry import MARK, Split, key_set
-from ebbtide.plans.policy import Link, LinkKind
+from ebbtide.operators.self_references import closure, references
+from ebbtide.plans.policy import Link, LinkKind, Table
 from ebbtide.sources.purged_keys import PurgedKeys
 from ebbtide.sources.scratch import pin
 
+# Purged keys by the link that names them, or by the table whose own rows do.
+Parents = Mapping[Link | str, DataFrame]
+
 
 def purged_parents(
     cascade: Cascade, suspects: Mapping[str, DataFrame], purged: PurgedKeys
-) -> dict[Link, DataFrame]:
-    """For each link that has any, the purged keys that ``suspects`` of its child table name."""
+) -> Parents:
+    """The purged keys that the ``suspects`` of each table name, wherever there are any."""
     found = {}
     for link in cascade.policy.links:
         if link.kind is LinkKind.CASCADE and link.child in suspects:
@@ -30,7 +34,12 @@ def purged_parents(
             named = suspects[link.child].where(all_present(own)).selectExpr(*map(quoted, own))
             wanted = pin(named.toDF(*key).distinct())
             found[link] = pin(purged.among(wanted, link.parent, cascade.tables[link.parent]))
-    return {link: keys for link, keys in found.items() if not keys.isEmpty()}
+    for table in cascade.self_referencing:
+        if table.name in suspects:
+            named = references(suspects[table.name], table).select("source")
+            wanted = pin(named.toDF(*table.primary_key).distinct())
+            found[table.name] = pin(purged.among(wanted, table.name, cascade.tables[table.name]))
+    return {way: keys for way, keys in found.items() if not keys.isEmpty()}
 
 
 class LateChildren(Cascade):
@@ -39,7 +48,7 @@ class LateChildren(Cascade):
     No root expires in it, however old: the next purge takes that together with its children.
     """
 
-    def __init__(self, whole: Cascade, parents: Mapping[Link, DataFrame], batch: int = 0) -> None:
+    def __init__(self, whole: Cascade, parents: Parents, batch: int = 0) -> None:
         self._parents, self._mark = parents, f"{batch}L"
         rules = {root.name: self._retain_all for root in whole.policy.roots}
         super().__init__(whole.tables, whole.policy, rules, pin_keys=True)
@@ -55,3 +64,9 @@ class LateChildren(Cascade):
             return pin(key_set(both, link.parent_columns, self._mark))
 
         return self._key_sets.get(link, with_purged) if link in self._parents else expiring
+
+    def _closure(self, table: Table) -> DataFrame:
+        if table.name not in self._parents:
+            return super()._closure(table)
+        gone = key_set(self._parents[table.name], table.primary_key, self._mark)
+        return closure(self._own_split(table.name, self.tables[table.name]), table, gone)

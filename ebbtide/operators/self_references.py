@@ -28,12 +28,14 @@ def references(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*named(source=f"explode({_referenced(rows, table)})", target=quoted(key)))
 
 
-def closure(own: Split, table: Table) -> DataFrame:
+def closure(own: Split, table: Table, gone: DataFrame | None = None) -> DataFrame:
     """The key set of the rows that expire by the table's ``own`` rule, and of all their dependents.
 
-    Each has the least mark of the rows that make it expire.
+    Each has the least mark of the rows that make it expire. The key set of rows that are already
+    ``gone`` is part of it too, with their dependents.
     """
     seeds = own.expired_keys(table.primary_key).toDF("node", "value")
+    seeds = seeds if gone is None else seeds.union(gone)
     edges = references(own.rows, table).where("source <> target").distinct()
     return spread_least(edges, seeds).toDF(*table.primary_key, MARK)
 

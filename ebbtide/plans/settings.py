@@ -113,8 +113,7 @@ class PurgeSettings:
         protect_shared: keep a referenced row while a retained row still points at it.
         purge_childless: also delete old roots that the policy keeps for having no child.
         require_all_tables: refuse to run, instead of skipping, if a selected table is missing.
-        sweep: also delete the rows whose parent an earlier run has purged. A dry run does not
-            count them.
+        sweep: also delete the rows whose parent an earlier run has purged.
     """
 
     as_of: datetime = field(default_factory=datetime.now)

@@ -92,3 +92,19 @@ def test_a_reference_must_be_declared_and_fit_the_key(forum):
         with pytest.raises(PolicyError, match=fault):
             Policy([replace(POST, self_references=path)]).check(forum.source)
     assert Policy.from_dict(POLICY.to_dict()) == POLICY
+
+
+@pytest.mark.parametrize("policy", [POLICY, Policy([POST])], ids=["with-votes", "alone"])
+def test_a_sweep_takes_late_answers_to_a_purged_row_with_their_dependents(spark, tmp_path, policy):
+    first = [(1, date(2025, 1, 1), None, None), (2, NEW, 1, None), (3, NEW, 1, None)]
+    source = {"post": local_frame(spark, first, SCHEMA), "vote": spark.range(4, 10, 1, 1)}
+    forum = Warehouse(spark, str(tmp_path), source)
+    run_purge(forum, policy, SETTINGS).require_success()
+    # Post 2 went with post 1, post 3 comes back, and there never was a post 88.
+    late = [(4, NEW, 2, None), (5, NEW, 6, [([4],)]), (6, NEW, 5, None), (None, NEW, 1, None)]
+    sound = [(3, NEW, None, None), (7, NEW, 3, None), (8, NEW, 88, None)]
+    forum.append("post", local_frame(spark, [*late, *sound], SCHEMA))
+
+    run_purge(forum, policy, replace(SETTINGS, sweep=True)).require_success()
+    assert sorted(column(forum.tables["post"], "id")) == [3, 7, 8]
+    assert min(column(forum.tables["vote"], "id")) == (7 if policy.links else 4)

@@ -271,3 +271,25 @@ def test_a_sweep_on_request_takes_the_dependents_of_late_children_and_no_orphan(
     assert [each.rows_deleted for each in result.reports] == [1, 1, 0]
     assert bag(shop.tables["note"]) == bag(zip(["b", "c", None]))
     assert bag(shop.tables["item"].where("scan <> 'scan'")) == bag([(2, "b"), (88, "c")])
+
+
+@pytest.mark.parametrize("settings", [WHOLE, replace(BATCHED, waves=1)], ids=["whole", "batched"])
+def test_a_dry_run_counts_what_a_sweep_would_delete_and_each_row_once(spark, shop, settings):
+    tables = [*POLICY.tables, Table("note", "M")]
+    policy = Policy(tables, [*POLICY.links, Link("note", "item", "about", "scan")])
+    shop.source["note"] = local_frame(spark, zip("abcd"), "about string")
+    run_purge(shop, policy, WHOLE).require_success()
+    # Note b is about an item of the purged sale 2, and about one of sale 30, which is due.
+    items = [(1, "a"), (2, "b"), (30, "b"), (88, "c")]
+    shop.append("item", local_frame(spark, items, SCHEMAS["item"]))
+    shop.append("sale", local_frame(spark, [(30, OLD)], SCHEMAS["sale"]))
+
+    counted = run_purge(shop, policy, replace(settings, sweep=True, dry_run=True)).require_success()
+    done = run_purge(shop, policy, replace(settings, sweep=True)).require_success()
+    figures = [(each.rows_before, each.rows_expired) for each in counted.reports]
+    assert figures == [(each.rows_before, each.rows_deleted) for each in done.reports]
+    assert figures == [(4, 2), (22, 3), (9, 1)]
+    assert [each.rows_after for each in counted.reports] == [4, 22, 9]
+    messages = {each.message for each in logged(shop, "SWEEP")}
+    assert messages == {"Counted 3 late children", "Deleted 3 late children"}
+    assert set(column(reconcile_runs(shop), "verdict")) == {"MATCH"}
