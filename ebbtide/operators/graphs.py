@@ -89,16 +89,29 @@ def shortest_paths(
     return stack(levels)
 
 
+def _likely_chains(graph: _Graph) -> DataFrame:
+    """One edge into each node, from the parent that most likely continues a chain.
+
+    That parent has a parent itself, and the fewest children: leaps through a hub would all end
+    together, and leave the chain among its children to be walked.
+    """
+    ends = graph.edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    shapes = named(is_root="bool_and(leaves)", children="count_if(leaves)")
+    best = "min(struct(is_root, children, source)).source"
+    return graph.step(one_row_per(ends, ["node"], *shapes), source=best).toDF("target", "source")
+
+
 def spread_least(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """The ``seeds`` and every ``node`` that they reach, with the least ``value`` that gets there.
 
     Nodes may be of any type that sorts. A pass starts only from the values that the one before it
     has lowered. In a deep graph, each node also leaps to one of its ancestors, twice as far in
     every pass, so that the passes down a chain or a tree grow with the logarithm of its depth.
+    Where a node has several parents, the choice among them affects only the number of passes.
     """
     graph, steps = _Graph(edges), 0
     known = lowered = pin(seeds)
-    leaps = one_row_per(graph.edges, ["target"], *named(source="min(source)"))
+    leaps = _likely_chains(graph)
     while True:
         offers = [graph.step(lowered, value="min(value)")]
         for _ in range(STEPS_PER_PASS - 1):

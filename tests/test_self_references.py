@@ -66,10 +66,12 @@ def test_a_purge_in_batches_takes_the_closure_and_its_children(forum):
     assert set(column(forum.tables["vote"], "id")) == set(range(80)) - gone
 
 
-def test_a_long_chain_takes_passes_in_the_logarithm_of_its_length(spark, monkeypatch):
+@pytest.mark.parametrize("parents", ["id", "id, -1, -10 - id"], ids=["alone", "with-hub-and-root"])
+def test_a_long_chain_takes_passes_in_the_logarithm_of_its_length(spark, monkeypatch, parents):
     pins, pin = [], graphs.pin
     monkeypatch.setattr(graphs, "pin", lambda rows: pins.append(rows.columns) or pin(rows))
-    edges = spark.range(0, 600, 1, 1).selectExpr("id AS source", "id + 1 AS target")
+    chain = spark.range(0, 600, 1, 1).selectExpr(f"explode(array({parents}))", "id + 1")
+    edges = chain.toDF("source", "target").union(spark.sql("SELECT -2L, -1L"))
     seeds = local_frame(spark, [(9, 2), (550, 1)], "node long, value int")
     found = graphs.spread_least(edges, seeds)
     assert bag(found) == bag((node, 2 if node < 550 else 1) for node in range(9, 601))
