@@ -257,9 +257,9 @@ def purge_all_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _numbered(table: str, order: str) -> str:
+def _numbered(table: str, order: str, size: int) -> str:
     return f"""{table}_batches AS (
-        SELECT *, (row_number() OVER (ORDER BY {order}) + 999) // 1000 AS batch
+        SELECT *, (row_number() OVER (ORDER BY {order}) - 1) // {size} + 1 AS batch
         FROM judged_{table} WHERE expired)"""
 
 
@@ -267,21 +267,28 @@ def _batch_of(choose: str, table: str, column: str) -> str:
     return f"(SELECT {choose}(batch) FROM {table}_batches b WHERE b.{column} = t.{column})"
 
 
-PURGE_ALL_IN_BATCHES_SQL = f"""
-WITH {sql.EXPIRY_CTES},
-{_numbered("bulk_payment", "bulk_payment_id")}, {_numbered("audit_trail", "audit_id")},
-{_numbered("file_integration", "integration_date")}, {_numbered("spec_trt_log", "dtlog")},
-{_numbered("directory_dispatching", "file_dispatching_id")},
+def _batch_ctes(size: int) -> str:
+    """``<table>_batches`` gives the expired rows of every business table their ``batch``."""
+    return f"""{sql.EXPIRY_CTES},
+{_numbered("bulk_payment", "bulk_payment_id", size)},
+{_numbered("audit_trail", "audit_id", size)},
+{_numbered("file_integration", "integration_date", size)},
+{_numbered("spec_trt_log", "dtlog", size)},
+{_numbered("directory_dispatching", "file_dispatching_id", size)},
 payment_batches AS (
     SELECT *, {_batch_of("min", "bulk_payment", "bulk_payment_id")} AS batch FROM payment t),
 payment_audit_batches AS (
-    SELECT least({_batch_of("min", "bulk_payment", "bulk_payment_id")},
-                 {_batch_of("min", "payment", "payment_id")}) AS batch FROM payment_audit t),
+    SELECT *, least({_batch_of("min", "bulk_payment", "bulk_payment_id")},
+                    {_batch_of("min", "payment", "payment_id")}) AS batch FROM payment_audit t),
 audit_archive_batches AS (
-    SELECT {_batch_of("min", "audit_trail", "audit_archive_id")} AS batch FROM audit_archive t),
+    SELECT *, {_batch_of("min", "audit_trail", "audit_archive_id")} AS batch FROM audit_archive t),
 file_dispatching_batches AS (
     SELECT {_batch_of("max", "directory_dispatching", "file_dispatching_id")} AS batch
-    FROM file_dispatching t),
+    FROM file_dispatching t)"""
+
+
+PURGE_ALL_IN_BATCHES_SQL = f"""
+WITH {_batch_ctes(1000)},
 counted AS (
     SELECT table_name, batch, count(*) AS rows_deleted
     FROM ({sql.union_all(f"SELECT '{t}' table_name, batch FROM {t}_batches" for t in sql.PLACES)})
@@ -293,6 +300,41 @@ SELECT if(batch = 1, 1, 2) AS run_number, table_name, greatest(batch - 1, 1) AS
 FROM counted JOIN expiry USING (table_name)"""
 
 
+def clear_payloads_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the expired payloads of payments and audit logs in batches of 250, over three runs.
+
+    Two runs take one batch each and the third the rest. No row is deleted, so each must find from
+    the tables where the one before it ended. Per run and payload column: what it emptied.
+    """
+    warehouse, policy = new_warehouse(spark, data_dir), CORE_POLICY.for_units(*_CLEARED_UNITS)
+
+    def run(number: int, batches: int | str) -> DataFrame:
+        settings = replace(SETTINGS, mode="CLOB_ONLY", batch_size=250, batches=batches, waves=1)
+        report = run_purge(warehouse, policy, settings).require_success().tables()
+        cleared = report.selectExpr(f"{number} AS run_number", "table_name", "inline(cleared)")
+        return cleared.drop("payload_cells")
+
+    return stack(run(*each) for each in enumerate((1, 1, "ALL"), 1))
+
+
+_CLEARED_UNITS = "PAYMENTS", "AUDIT_LOGS"
+_CLEARED = [each for each in sql.PAYLOADS if sql.PLACES[each[0]][1] in _CLEARED_UNITS]
+_CELLS_BY_BATCH = sql.union_all(
+    f"SELECT '{table}' AS table_name, batch, {sql.length_of(column)} AS size FROM {table}_batches"
+    for table, column in _CLEARED
+)
+
+CLEAR_PAYLOADS_IN_BATCHES_SQL = f"""
+WITH {_batch_ctes(250)},
+emptied AS (
+    SELECT *, least(dense_rank() OVER (PARTITION BY unit ORDER BY batch), 3) AS run_number
+    FROM ({_CELLS_BY_BATCH}) JOIN tables USING (table_name) WHERE batch IS NOT NULL AND size > 0),
+grid(run_number, table_name, column_name) AS (
+    FROM (VALUES (1), (2), (3)), (VALUES {", ".join(map(str, _CLEARED))}))
+SELECT grid.*, count(size) AS changed_cells, {sql.total("size")} AS bytes_freed
+FROM grid LEFT JOIN emptied USING (run_number, table_name) GROUP BY ALL"""
+
+
 def purge_space_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge the payments, and show from the run's snapshots what that freed in each component."""
     result = _purge(spark, data_dir, depth="PAYMENTS", measure="LOGICAL_BYTES")
