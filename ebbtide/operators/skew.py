@@ -65,7 +65,7 @@ def with_salt(rows: DataFrame) -> DataFrame:
     if SALT in rows.columns:
         return rows
     if (placed := with_row_index(rows, SALT)) is not None:
-        return placed.withColumn(SALT, F.xxhash64(SALT))
+        return placed.withColumn(SALT, F.hash(SALT))
     plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
     plain = [field for field in plain if not isinstance(field.dataType, VariantType)]
     short = [field for field in plain if not isinstance(field.dataType, StringType | BinaryType)]
