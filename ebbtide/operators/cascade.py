@@ -87,7 +87,8 @@ class Cascade:
     def self_referencing(self) -> list[Table]:
         """The tables whose rows can expire, and then take other rows of their table along."""
         tables = (table for table in self.policy.tables if table.self_references)
-        return [one for one in tables if one.name in self._roots or self.policy.links_into(one.name)]
+        links_into = self.policy.links_into
+        return [table for table in tables if table.name in self._roots or links_into(table.name)]
 
     def own_keys(self, table: Table) -> DataFrame:
         """The key set through which the rows of a ``self_referencing`` table follow each other."""

@@ -27,7 +27,7 @@ _BEFORE, _AFTER = -1, 1
 
 
 class _Stretch(NamedTuple):
-    """``size`` consecutive ``rows``. ``passed`` rows come before them, up to the bound ``start``."""
+    """``size`` consecutive ``rows``, after ``passed`` others that end at the bound ``start``."""
 
     rows: DataFrame
     size: int
@@ -99,7 +99,8 @@ def first_rows(
     else:
         numbered = stretch.rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
     place = F.col(name).cast("long") + stretch.passed
-    taken = numbered.where(place <= n).withColumn(name, F.when(place > unranked, place).otherwise(0))
+    shown = F.when(place > unranked, place).otherwise(0)
+    taken = numbered.where(place <= n).withColumn(name, shown)
     if not stretch.passed:
         return taken
     return taken.union(up_to(rows, stretch.start).withColumn(name, F.lit(0)))
