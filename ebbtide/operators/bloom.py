@@ -30,7 +30,7 @@ KEYS_PER_BLOCK, MAX_KEYS_PER_BLOCK = 32, 64
 MAX_BLOCKS = 2**20
 # Rows that bypass a shuffle are scanned a second time, which pays only if few others pass.
 MAX_PASSING_SHARE = 0.25
-SAMPLE_SHARE, MIN_SAMPLE_ROWS = 0.01, 100
+SAMPLE_SHARE, MIN_SAMPLE_ROWS, MAX_SAMPLE_ROWS = 0.01, 100, 10_000
 # The numbers of low bits that are tried, to make the ranges of too many keys fit.
 SHIFTS = range(3, 43, 3)
 
@@ -114,15 +114,20 @@ def screen_for(
 ) -> BloomFilter | None:
     """A filter of ``keys``, if a sample shows that it would turn most of the ``rows`` away.
 
-    There is none for types whose equal values may hash differently, such as collated text.
+    None is built where too many sampled rows hold one of the keys, as those would pass any filter.
+    Nor is there one for types whose equal values may hash differently, such as collated text.
     """
     kinds = _hashed_types(rows, key)
     is_exact = all(kind in _HASHED_AS_COMPARED or isinstance(kind, T.DecimalType) for kind in kinds)
     if not is_exact or kinds != _hashed_types(keys, key):
         return None
-    sample = rows.selectExpr(*map(quoted, key)).sample(SAMPLE_SHARE, seed=0)
-    is_large = len(sample.take(MIN_SAMPLE_ROWS)) == MIN_SAMPLE_ROWS
-    if not is_large or not (screen := BloomFilter.of(keys, key)):
+    sampled = rows.selectExpr(*map(quoted, key)).sample(SAMPLE_SHARE, seed=0)
+    drawn = sampled.orderBy(F.rand(1)).limit(MAX_SAMPLE_ROWS).toArrow()
+    if len(drawn) < MIN_SAMPLE_ROWS:
+        return None
+    sample = keys.sparkSession.createDataFrame(drawn, sampled.schema)
+    members = keys.join(F.broadcast(sample), list(key)).count()
+    if members > MAX_PASSING_SHARE * len(drawn) or not (screen := BloomFilter.of(keys, key)):
         return None
     if hot and screen.shift:
         screen = screen.exact_for(hot, keys, key)

@@ -22,7 +22,7 @@ from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
 from ebbtide.operators.bloom import BloomFilter, screen_for
 from ebbtide.operators.frames import stack
-from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by, is_stored
+from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by, is_light, is_stored
 from ebbtide.operators.skew import hot_keys, one_row_per, salted_lookup, with_salt
 from ebbtide.sources.scratch import pin
 
@@ -113,12 +113,26 @@ class Lookup(NamedTuple):
     screen: BloomFilter | None = None
 
 
+def _hinted(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A key set for a join to ``rows`` in which neither side is broadcast unless it ``is_light``.
+
+    Left to itself, Spark broadcasts millions of keys, or a table's whole key column, because their
+    files are small. Every job that does so builds its own hash table on the driver.
+    """
+    if is_light(keys):
+        return F.broadcast(keys)
+    return keys if is_light(rows) and not fits_broadcast(keys) else keys.hint("merge")
+
+
 def _looked_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     """Add, under each name, the mark that its lookup finds."""
+    joined = rows
     for mark, (keys, on, hot, _) in lookups.items():
-        lookup = keys.toDF(*on, mark)
-        rows = salted_lookup(rows, lookup, on, hot) if hot else rows.join(lookup, list(on), "left")
-    return rows
+        if hot:
+            joined = salted_lookup(joined, keys.toDF(*on, mark), on, hot, hint="merge")
+        else:
+            joined = joined.join(_hinted(keys, rows).toDF(*on, mark), list(on), "left")
+    return joined
 
 
 def _screened(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
@@ -135,8 +149,8 @@ def _screened(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
 def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
     """A row expires, once, if any of its keys is in a key set. Null and orphan keys stay.
 
-    No key set is forced to broadcast, as most of a table can be expired: Spark decides by size. On
-    the way to ``retained``, rows caught by one key set are dropped before the next is joined.
+    Only a light key set is broadcast, as most of a table can be expired. On the way to
+    ``retained``, rows caught by one key set are dropped before the next is joined.
     """
     if not parents:
         return Split(rows, rows.columns, "false", "true", "NULL")
@@ -159,7 +173,7 @@ def cascade_any(rows: DataFrame, parents: Sequence[Lookup]) -> Split:
 
 
 def would_shuffle(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> bool:
-    return not (fits_broadcast(rows) or fits_broadcast(keys) or is_bucketed_by(rows, on))
+    return not (fits_broadcast(rows) or is_light(keys) or is_bucketed_by(rows, on))
 
 
 def shuffling_lookup(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:
@@ -182,7 +196,7 @@ def following(keys: DataFrame, on: Sequence[str]) -> Rule:
 def sized_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The key set of ``keys``, pinned to learn its size unless it or ``rows`` is plainly small."""
     distinct = key_set(keys, on)
-    return distinct if fits_broadcast(rows) or fits_broadcast(distinct) else pin(distinct)
+    return distinct if fits_broadcast(rows) or is_light(distinct) else pin(distinct)
 
 
 def cascade_child(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
@@ -200,7 +214,8 @@ def spare_childless(parents: Split, key: Sequence[str], childless: DataFrame) ->
     """Retain parents without a child after all. Those retained anyway bypass the join."""
     doomed = f"{parents.is_expired} AND {all_present(key)}"
     safe = f"{parents.is_retained} OR NOT {all_present(key)}"
-    reviewed = parents.rows.where(doomed).join(childless.toDF(*key, "_spared"), list(key), "left")
+    spared = _hinted(childless, parents.rows).toDF(*key, "_spared")
+    reviewed = parents.rows.where(doomed).join(spared, list(key), "left")
     return replace(
         parents,
         rows=parents.rows.where(safe).unionByName(reviewed, allowMissingColumns=True),

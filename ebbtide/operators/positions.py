@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.expressions import named, total
 from ebbtide.operators.expiry import Rule, Split
 from ebbtide.operators.frames import stack
-from ebbtide.operators.inspection import fits_broadcast, has_positions
+from ebbtide.operators.inspection import has_positions, is_light
 from ebbtide.sources.scratch import pin
 
 WORDS_PER_BLOCK = 8
@@ -91,7 +91,7 @@ def split_at(rows: DataFrame, expired: DataFrame, max_blocks: int = MAX_BROADCAS
 def divide(rows: DataFrame, rule: Rule, is_wide: bool = True) -> Shares:
     """Apply a rule by joins, or by position where those would shuffle a wide table."""
     joined = rule(rows)
-    would_shuffle = not all(map(fits_broadcast, joined.key_sets))
+    would_shuffle = not all(map(is_light, joined.key_sets))
     if would_shuffle and is_wide and has_positions(rows):
         return split_by_position(rows, rule)
     return Shares([joined])

@@ -12,7 +12,7 @@ from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.cascade import Cascade
 from ebbtide.operators.expiry import MARK, cascade_any, key_set, lookup_for
 from ebbtide.operators.frames import local_frame
-from ebbtide.operators.inspection import fits_broadcast
+from ebbtide.operators.inspection import is_light
 from ebbtide.operators.skew import SALT, with_salt
 from ebbtide.plans.policy import Link
 from ebbtide.sources.scratch import pin, temporary_pins
@@ -75,7 +75,7 @@ class LateRowFilter:
         lookups, spark = [], self._warehouse.spark
         for link, keys in closed.items():
             on = list(link.target_columns)
-            if not fits_broadcast(keys):
+            if not is_light(keys):
                 keys = pin(keys.join(pin(key_set(batch, on), spark), on, "left_semi"))
             lookups.append(lookup_for(batch, keys, on))
         return cascade_any(batch, lookups).retained

@@ -77,3 +77,8 @@ def test_no_filter_is_used_where_it_would_not_pay_or_not_be_exact(family):
     collated = family["item"].selectExpr("STRING(sale) COLLATE UTF8_LCASE AS sale")
     assert screen_for(collated, collated.limit(1), ["sale"]) is None
     assert screen_for(family["item"], family["sale"].selectExpr("'2' AS sale"), ["sale"]) is None
+
+
+def test_no_filter_is_built_for_keys_that_most_rows_hold(family, monkeypatch):
+    monkeypatch.setattr(BloomFilter, "of", lambda *_: pytest.fail("a filter was built"))
+    assert screen_for(family["item"], family["sale"], ["sale"]) is None
