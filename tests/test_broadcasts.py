@@ -7,6 +7,7 @@ import re
 import pytest
 
 from ebbtide import Cascade, Link, Policy, Table
+from ebbtide.operators.batching import Backlog
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.sources.scratch import pin
 from tests.extracts import CUTOFF
@@ -37,3 +38,9 @@ def assert_divides_without_broadcast(split, expired_rows):
 def test_neither_many_keys_nor_a_whole_key_column_is_broadcast(family):
     cascade = Cascade.by_age(family, POLICY, CUTOFF, pin_keys=True)
     assert_divides_without_broadcast(cascade.split("item"), OLD_SALES)
+
+
+def test_a_large_wave_broadcasts_neither_its_positions_nor_its_keys(family):
+    wave = Backlog(family, POLICY, CUTOFF, size=1000).batches(last=180)
+    for name in POLICY.names:
+        assert_divides_without_broadcast(wave.split(name), 180_000)
