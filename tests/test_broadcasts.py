@@ -44,3 +44,9 @@ def test_a_large_wave_broadcasts_neither_its_positions_nor_its_keys(family):
     wave = Backlog(family, POLICY, CUTOFF, size=1000).batches(last=180)
     for name in POLICY.names:
         assert_divides_without_broadcast(wave.split(name), 180_000)
+
+
+def test_a_large_wave_of_a_table_without_a_key_is_not_broadcast(family):
+    policy = Policy([Table("sale", "M", date_column="day")], [])
+    wave = Backlog(family, policy, CUTOFF, size=1000).batches(last=None)
+    assert_divides_without_broadcast(wave.split("sale"), OLD_SALES)
