@@ -9,6 +9,7 @@ import pytest
 from ebbtide import Cascade, Link, Policy, Table
 from ebbtide.operators.batching import Backlog
 from ebbtide.operators.inspection import fits_broadcast
+from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin
 from tests.extracts import CUTOFF
 from tests.support import executed_plan
@@ -50,3 +51,12 @@ def test_a_large_wave_of_a_table_without_a_key_is_not_broadcast(family):
     policy = Policy([Table("sale", "M", date_column="day")], [])
     wave = Backlog(family, policy, CUTOFF, size=1000).batches(last=None)
     assert_divides_without_broadcast(wave.split("sale"), OLD_SALES)
+
+
+@pytest.mark.parametrize("is_batched", [False, True])
+def test_payloads_go_by_position_once_the_keys_are_too_many_to_broadcast(family, is_batched):
+    whole = Cascade.by_age(family, POLICY, CUTOFF, pin_keys=True)
+    cascade = Backlog(family, POLICY, CUTOFF, size=1000).batches(None) if is_batched else whole
+    (split,), expired_rows = divide(family["item"], lambda rows: cascade.split("item", rows))
+    assert expired_rows == OLD_SALES
+    assert not re.search("Exchange (hash|range)|_mark", executed_plan(split.retained))
