@@ -9,7 +9,7 @@ from threading import Event
 import pytest
 
 from ebbtide import Link, Policy, PurgeSettings, Table, Warehouse, plan_purge, run_purge
-from ebbtide.jobs import waves
+from ebbtide.jobs import rewrite, waves
 from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.purge import reconcile_runs, resume_purge, unfinished_purges
 from ebbtide.operators.frames import local_frame
@@ -203,6 +203,39 @@ def test_an_old_parent_that_arrives_late_takes_its_waiting_children(shop, arrive
     assert 77 not in column(shop.tables["item"], "sale")
 
 
+def test_a_late_parent_has_only_the_retained_children_judged_again(shop, arrive, monkeypatch):
+    def watched(unit, rows, base, *others, write=rewrite._rewrite):
+        judged[base.table].append(rows.count())
+        return write(unit, rows, base, *others)
+
+    def deliver(number, unit):
+        if number == 1:
+            arrive("sale", [(77, OLD)])
+            arrive("item", [(77, "late"), (15, "late")])
+
+    judged = {name: [] for name in SCHEMAS}
+    for name in SCHEMAS:
+        shop.adopt(name)
+    monkeypatch.setattr(rewrite, "_rewrite", watched)
+    after_staging(monkeypatch, deliver)
+    item, _ = run_purge(shop, POLICY, replace(WHOLE, archive=True)).require_success().reports
+
+    assert_purged(shop, arrive.all)
+    assert (item.rows_deleted, item.arrivals_expired, item.rows_after) == (26, 1, 18)
+    archived = bag(shop.tables["cold-storage/item"])
+    assert archived + bag(shop.tables["item"]) == bag(arrive.all["item"])
+    assert judged["item"] == [42, 18 + 2]
+
+
+def test_children_stay_if_an_arrival_pushes_their_parent_out_of_a_batch(shop, arrive, monkeypatch):
+    for name in SCHEMAS:
+        shop.adopt(name)
+    after_staging(monkeypatch, lambda number, _: number == 1 and arrive("sale", [(-1, OLD)]))
+    run_purge(shop, POLICY, replace(BATCHED, batches=1)).require_success()
+    assert bag(shop.tables["sale"]) == bag(SALES[1:])
+    assert bag(shop.tables["item"]) == bag(item for item in ITEMS if item[0] != 0)
+
+
 def test_rows_that_never_stop_arriving_are_neither_lost_nor_doubled(shop, arrive, monkeypatch):
     def between_tables(version, publish=shop.store.publish):
         publish(version)
