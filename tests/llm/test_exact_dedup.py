@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import time
+import timeit
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
-from ebbtide.llm import queries
+from ebbtide.llm import exact_dedup, queries
 from ebbtide.llm.exact_dedup import combine_groups, drop_exact_duplicates, exact_duplicates
 from ebbtide.operators.frames import local_frame
 from ebbtide.sources.scratch import pin
@@ -66,3 +69,12 @@ def test_stored_documents_are_dropped_by_position_where_they_have_one(spark, cla
 
 def test_an_empty_table_has_no_groups(spark):
     assert exact_duplicates(numbered(spark, [])).collect() == []
+
+
+def test_indented_text_costs_about_what_prose_does():
+    def seconds(line):
+        texts = pa.array([line * 200] * 1000)
+        tries = timeit.repeat(lambda: exact_dedup._normalised(texts), "", time.thread_time, 5, 1)
+        return min(tries)
+
+    assert seconds("\n            x = f(y)") < 6 * seconds("some more words here ")

@@ -7,12 +7,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ebbtide.llm import queries
+from ebbtide.llm import near_dedup, queries
 from ebbtide.llm.arrays import offsets_of
 from ebbtide.llm.components import least_reachable
 from ebbtide.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
+from ebbtide.llm.parity import least_differences, parity_bitmaps
 from ebbtide.llm.prefix_filter import pairs_across_components
 from ebbtide.llm.set_sketch import JointLikelihood, merge, sketch
 from ebbtide.operators.frames import local_frame
@@ -82,6 +84,28 @@ def test_registers_and_the_estimate_follow_the_similarity(elements, size, start,
     assert likelihood.estimate()[0] == pytest.approx((size - start) / stop, abs=0.03)
 
 
+def test_bitmaps_of_any_two_lengths_never_overstate_a_difference(elements):
+    sets = [elements[start:][:size] for start in (0, 3) for size in (0, 1, 32, 33, 512, 520, 3000)]
+    bitmaps = parity_bitmaps(np.concatenate(sets), offsets_of(list(map(len, sets))))
+    pairs = list(combinations(range(len(sets)), 2))
+    bounds = least_differences(*(bitmaps.take(list(ends)) for ends in zip(*pairs)))
+    exact = np.array([len(np.setxor1d(sets[first], sets[second])) for first, second in pairs])
+    assert (bounds <= exact).all() and (bounds[exact == 1] == 1).all()
+
+
+def test_near_misses_are_ruled_out_before_their_texts_are_fetched():
+    chance, similarity = random.Random(4), Similarity()
+    edits = [chance.sample(range(1000), 14) for _ in range(30)] + [[7], [500]]
+    texts = [" ".join("?" if at in own else f"w{at}" for at in range(1000)) for own in edits]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    sketches = pa.record_batch(near_dedup._sketches(similarity, batch))
+    mine, theirs = (sketches.take(list(ends)) for ends in zip(*combinations(range(len(texts)), 2)))
+    names = [*mine.schema.names, "other_id", *(f"other_{each}" for each in mine.schema.names[1:])]
+    left = near_dedup._plausible(similarity, pa.record_batch(mine.columns + theirs.columns, names))
+    pairs, links = set(zip(*(ids.to_pylist() for ids in left.values()))), similar_pairs(texts, 5)
+    assert links and links <= pairs and len(pairs - links) < (len(mine) - len(links)) / 4
+
+
 def test_the_query_agrees_with_sql(spark, sample_dir):
     found = queries.near_duplicate_groups(spark, sample_dir)
     assert_matches_sql(found, sample_dir, queries.NEAR_DUPLICATE_GROUPS_SQL)
