@@ -13,10 +13,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbtide.llm import queries
+from ebbtide.llm import corpus, queries, repeats
 from ebbtide.llm.repeats import remove_repeats
 from ebbtide.llm.suffix_array import common_prefixes, contains, sort_suffixes
+from ebbtide.operators import skew
 from ebbtide.operators.frames import local_frame
+from ebbtide.sources.scratch import pin
 from tests.llm.corpora import AS_IF_LARGE, ODD_TEXTS, numbered, prose, with_clashes
 from tests.support import bag, run_sql, session_settings
 
@@ -99,5 +101,36 @@ def test_a_string_does_not_cross_documents_and_a_cut_leaves_valid_text(spark):
     assert bag(found) == bag([*unchanged, (4, "x.", b"x\xa9."), (5, "y,", b"y\xa8,")])
 
 
+def test_a_small_corpus_leaves_few_files_however_many_partitions_it_passes(spark, monkeypatch):
+    chance, files = random.Random(5), {}
+    shared = [prose(chance, 20) for _ in range(30)]
+    texts = [f"{prose(chance, 9)} {chance.choice(shared)} {chance.choice(shared)}" for _ in shared]
+
+    def counting_pin(rows):
+        stored = pin(rows)
+        if "text" not in rows.columns:
+            files[tuple(rows.columns)] = len(stored.inputFiles())
+        return stored
+
+    for module in corpus, repeats, skew:
+        monkeypatch.setattr(module, "pin", counting_pin)
+    scattered = {
+        "spark.sql.shuffle.partitions": "23",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, AS_IF_LARGE | scattered):
+        found = sorted(remove_repeats(pin(numbered(spark, texts)), 40).collect())
+    assert [row.kept for row in found] == [kept for _, _, kept in brute_force(texts, 40)]
+    assert list(files.values()) == [1] * 4
+
+
+def test_a_passage_goes_by_its_bytes_however_many_words_it_has(spark):
+    short, long = (" ".join(f"{letter}{place:03}" for place in range(80)) for letter in "ab")
+    texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"]
+    found = sorted(remove_repeats(numbered(spark, texts)).collect())
+    assert len(short) == 399
+    assert [row.text for row in found] == [*texts[:2], "()", "[]"]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(numbered(spark, [])).collect() == []
