@@ -207,6 +207,7 @@ def cascade_child(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Split:
 def childless_keys(parents: Split, key: Sequence[str], children: Sequence[DataFrame]) -> DataFrame:
     """The key set of expired parents that nothing points at. ``children`` hold just their keys."""
     held = stack(child.toDF(*key) for child in children).distinct()
+    held = held if is_light(held) else held.hint("merge")
     return parents.expired_keys(key).join(held, list(key), "left_anti")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from ebbtide import Cascade, Link, Policy, Table
 from ebbtide.operators.batching import Backlog
+from ebbtide.operators.expiry import childless_keys, expire_by_age
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin
@@ -53,6 +54,14 @@ def test_a_large_wave_of_a_table_without_a_key_is_not_broadcast(family):
     assert_divides_without_broadcast(wave.split("sale"), OLD_SALES)
 
 
+def test_the_search_for_childless_parents_does_not_broadcast_the_keys_of_all_children(family):
+    parents = expire_by_age(family["sale"], "day", CUTOFF)
+    children = pin(family["item"].select("sale").where("sale >= 7"))
+    childless = childless_keys(parents, ["sale"], [children]).select("sale")
+    assert "BroadcastExchange" not in executed_plan(childless)
+    assert sorted(childless.collect()) == [(1,), (2,), (3,), (4,), (6,)]
+
+
 @pytest.mark.parametrize("is_batched", [False, True])
 def test_payloads_go_by_position_once_the_keys_are_too_many_to_broadcast(family, is_batched):
     whole = Cascade.by_age(family, POLICY, CUTOFF, pin_keys=True)
