@@ -8,22 +8,23 @@ statement looks again: it spares a row that no longer expires, and a parent that
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, pairwise
 from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbtide.concurrency import run_each
+from ebbtide.concurrency import Once, run_each, run_together
 from ebbtide.jobs.live_statements import guarded_change
 from ebbtide.jobs.purge import PurgeResult
 from ebbtide.jobs.staging import Outcome, TableReport
 from ebbtide.jobs.waves import log_operation
 from ebbtide.operators.frames import local_frame
+from ebbtide.operators.inspection import is_stored
 from ebbtide.operators.preview import preview
 from ebbtide.plans.policy import Policy
 from ebbtide.plans.purge_plan import UnitPlan, plan_purge
@@ -134,10 +135,7 @@ class _UnitPurge:
             self.journal.add(unit.name, operation, "WARNING", message=unit.gaps)
         try:
             with temporary_pins():
-                counted = preview(unit.cascade).collect() if names else []
-                counts = {row.table_name: row for row in counted}
-                batch_numbers = count(1)
-                reports = [self._purge_table(unit, counts[name], batch_numbers) for name in names]
+                reports = list(self._purge_tables(unit, names))
         except Exception as error:
             logger.exception("unit %s of run %s failed", unit.name, self.journal.run_id)
             self.journal.add_error(unit.name, operation, error)
@@ -145,6 +143,23 @@ class _UnitPurge:
         reports += [TableReport(name, Outcome.SKIPPED) for name in unit.skipped]
         return reports + [TableReport(name, Outcome.MISSING) for name in unit.missing]
 
+    def _purge_tables(self, unit: UnitPlan, names: Sequence[str]) -> Iterator[TableReport]:
+        """While the database changes a table, Spark counts the unit and deals out the next one."""
+        built, numbers = Once(), count(1)
+
+        def waves(name: str) -> Iterable[DataFrame]:
+            return built.get(name, partial(self._waves, unit, name))
+
+        def counts() -> dict[str, Row]:
+            counted = built.get(None, lambda: preview(unit.cascade).collect())
+            return {row.table_name: row for row in counted}
+
+        for name, following in pairwise([*names, *names[-1:]]):
+            spark = unit.tables[name].sparkSession
+            change = partial(self._change, unit, name, waves(name), numbers)
+            changed, counted, _ = run_together(spark, change, counts, partial(waves, following))
+            yield self._report(unit, counted[name], changed)
+
     def _pending(self, unit: UnitPlan, name: str) -> DataFrame:
         """The expired rows of a table, less those that an earlier call has deleted."""
         expired = unit.cascade.split(name).expired
@@ -153,25 +168,36 @@ class _UnitPurge:
         remaining = pin(self.database.read(expired.sparkSession, name, []))
         return expired.join(remaining, ROW_ID, "left_semi")
 
-    def _purge_table(self, unit: UnitPlan, counts: Row, numbers: Iterator[int]) -> TableReport:
-        """Each commit is logged as a batch. A table without any gets one event of its own."""
+    def _waves(self, unit: UnitPlan, name: str) -> Iterable[DataFrame]:
+        """The ids are pinned, or dividing them into ranges would run the cascade's joins twice."""
+        if self.settings.dry_run or name not in unit.changed:
+            return ()
+        pending = self._pending(unit, name).select(ROW_ID)
+        pending = pending if is_stored(pending) else pin(pending)
+        row_count = pending.count()
+        return self.database.waves(pending, row_count, self.rows_per_commit) if row_count else ()
+
+    def _change(
+        self, unit: UnitPlan, name: str, waves: Iterable[DataFrame], numbers: Iterator[int]
+    ) -> int:
+        """Change a table's rows and say how many they were. Each commit is logged as a batch."""
+        manner = self.rows_per_commit, name if unit.action is Action.DELETE else None
+        log, changed = partial(self._log, unit, name), 0
+        for wave in waves:
+            statement = guarded_change(unit, name, self.database, self.settings.cutoff)
+            with self.turn:
+                commits = self.database.change_rows(wave, *statement, *manner)
+            for (rows, seconds), number in zip(commits, numbers):
+                log(rows_affected=rows, batch_number=number, elapsed_seconds=seconds)
+                changed += rows
+            self.journal.flush()
+        return changed
+
+    def _report(self, unit: UnitPlan, counts: Row, changed: int) -> TableReport:
+        """A table with nothing to commit gets one event of its own."""
         name, dry_run = counts.table_name, self.settings.dry_run
-        event = unit.name, log_operation(unit.action, dry_run), "SUCCESS"
-        log = partial(self.journal.add, *event, table_name=unit.policy.qualified(name))
-        changed = 0
         if dry_run or not counts.expired_rows or name not in unit.changed:
-            log(rows_affected=counts.expired_rows if dry_run else 0)
-        else:
-            statement = guarded_change(unit, name, self.database, self.settings.cutoff)
-            manner = self.rows_per_commit, name if unit.action is Action.DELETE else None
-            pending = self._pending(unit, name)
-            for wave in self.database.waves(pending, counts.expired_rows, self.rows_per_commit):
-                with self.turn:
-                    commits = self.database.change_rows(wave, *statement, *manner)
-                for (rows, seconds), number in zip(commits, numbers):
-                    log(rows_affected=rows, batch_number=number, elapsed_seconds=seconds)
-                    changed += rows
-                self.journal.flush()
+            self._log(unit, name, rows_affected=counts.expired_rows if dry_run else 0)
         return TableReport(
             name,
             Outcome.PREVIEWED if dry_run else Outcome.PURGED,
@@ -179,3 +205,7 @@ class _UnitPurge:
             rows_expired=counts.expired_rows,
             rows_deleted=changed if unit.action is Action.DELETE else 0,
         )
+
+    def _log(self, unit: UnitPlan, name: str, **values: object) -> None:
+        event = unit.name, log_operation(unit.action, self.settings.dry_run), "SUCCESS"
+        self.journal.add(*event, table_name=unit.policy.qualified(name), **values)

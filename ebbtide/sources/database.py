@@ -105,8 +105,11 @@ class Database:
             cursor.execute(count_left, filled)
             return len(listed) - cursor.fetchone()[0]
 
+        def values(ids: pa.Array) -> list:
+            return ids.to_numpy().tolist() if pa.types.is_integer(ids.type) else ids.to_pylist()
+
         def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ids = (row_id for batch in batches for row_id in batch[ROW_ID].to_pylist())
+            ids = (row_id for batch in batches for row_id in values(batch[ROW_ID]))
             with closing(connect()) as connection, closing(connection.cursor()) as cursor:
                 for chunk in batched(ids, rows_per_commit):
                     started = time.monotonic()
@@ -122,18 +125,17 @@ class Database:
         """Deal the ids of rows out for ``change_rows``, in ascending runs, ``writers`` at a time.
 
         A task gets about ``COMMITS_PER_TASK`` commits, so that progress shows between the waves and
-        a lost task has little to repeat.
+        a lost task has little to repeat. Where there are several waves, all runs are sorted at once
+        and stored in a file each, so that the database does not wait for a shuffle between them.
         """
         tasks = max(self.writers, math.ceil(row_count / (rows_per_commit * COMMITS_PER_TASK)))
         ranged = rows.select(ROW_ID).repartitionByRange(tasks, ROW_ID)
         if tasks == self.writers:
-            yield ranged.sortWithinPartitions(ROW_ID)
-            return
-        wave_of = f"spark_partition_id() DIV {self.writers} AS wave"
-        dealt = pin(ranged.selectExpr(ROW_ID, wave_of), partition_by="wave")
-        for wave in range(math.ceil(tasks / self.writers)):
-            ids = dealt.where(f"wave = {wave}").repartitionByRange(self.writers, ROW_ID)
-            yield ids.sortWithinPartitions(ROW_ID)
+            return iter([ranged.sortWithinPartitions(ROW_ID)])
+        runs = ranged.selectExpr(ROW_ID, f"spark_partition_id() DIV {self.writers} AS wave")
+        dealt = pin(runs.sortWithinPartitions("wave", ROW_ID), partition_by="wave")
+        waves = range(math.ceil(tasks / self.writers))
+        return (dealt.where(f"wave = {wave}").coalesce(self.writers) for wave in waves)
 
     def _bound(self, statement: str) -> str:
         head, *pieces = statement.split("?")

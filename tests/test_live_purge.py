@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from threading import Event
 
 import pytest
 from pyspark.sql.types import StringType
@@ -15,9 +16,9 @@ from ebbtide import CORE_POLICY, PurgeSettings, plan_purge
 from ebbtide.cli import SUCCEEDED, main
 from ebbtide.jobs.live_purge import purge_database
 from ebbtide.operators.throughput import batch_size_throughput
-from ebbtide.sources.database import Database
+from ebbtide.sources.database import ROW_ID, Database
 from tests.extracts import NEW
-from tests.support import bag, data_files
+from tests.support import bag, data_files, executed_plan
 
 SETTINGS = PurgeSettings(date(2025, 7, 1))
 STATEMENTS = CORE_POLICY.for_units("BANK_STATEMENTS")
@@ -96,6 +97,40 @@ def test_a_large_table_goes_in_waves_and_every_commit_is_logged(
     assert (speed.batch_size, speed.total_rows) == (7, report.rows_expired)
 
 
+def test_waves_hold_ascending_runs_that_need_no_further_shuffle(spark, database):
+    ids = spark.range(0, 4000, 1, 3).selectExpr(f"id * 7 % 4000 AS {ROW_ID}")
+    runs = {}
+    for number, wave in enumerate(database.waves(ids, 4000, rows_per_commit=7)):
+        plan = executed_plan(wave)
+        assert "Exchange" not in plan and "Sort" not in plan
+        for task, row_id in wave.selectExpr("spark_partition_id()", ROW_ID).collect():
+            runs.setdefault((number, task), []).append(row_id)
+    assert set(runs) == {(wave, task) for wave in range(3) for task in range(database.writers)}
+    assert [row_id for run in sorted(runs.values()) for row_id in run] == list(range(4000))
+
+
+def test_the_next_table_is_dealt_out_while_the_database_works(purge, database, tables, monkeypatch):
+    waves, change_rows = Database.waves, Database.change_rows
+    dealt, both_dealt, waited = [], Event(), []
+
+    def dealing(self, *arguments):
+        dealt.append(of_table := waves(self, *arguments))
+        if len(dealt) == 2:
+            both_dealt.set()
+        return of_table
+
+    def waiting(self, *arguments):
+        waited.append(both_dealt.wait(60))
+        return change_rows(self, *arguments)
+
+    monkeypatch.setattr(Database, "waves", dealing)
+    monkeypatch.setattr(Database, "change_rows", waiting)
+    purge(STATEMENTS).require_success()
+
+    assert waited == [True, True]
+    assert_holds(database, plan_purge(tables, STATEMENTS, SETTINGS).results())
+
+
 def test_row_ids_may_be_text_and_tables_may_go_by_other_names(purge, database, tables):
     execute(database, "ALTER TABLE directory_dispatching RENAME TO pieces")
     unusual = replace(
