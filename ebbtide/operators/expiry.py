@@ -21,6 +21,7 @@ from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
 from ebbtide.operators.bloom import BloomFilter, screen_for
+from ebbtide.operators.broadcasts import broadcast_lookup
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by, is_light, is_stored
 from ebbtide.operators.skew import hot_keys, one_row_per, salted_lookup, with_salt
@@ -130,6 +131,8 @@ def _looked_up(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     for mark, (keys, on, hot, _) in lookups.items():
         if hot:
             joined = salted_lookup(joined, keys.toDF(*on, mark), on, hot, hint="merge")
+        elif is_light(keys):
+            joined = broadcast_lookup(joined, keys.toDF(*on, mark), on)
         else:
             joined = joined.join(_hinted(keys, rows).toDF(*on, mark), list(on), "left")
     return joined

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.expressions import named, total
+from ebbtide.operators.broadcasts import broadcast_lookup
 from ebbtide.operators.expiry import Rule, Split
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import has_positions, is_light
@@ -81,8 +82,10 @@ def split_at(rows: DataFrame, expired: DataFrame, max_blocks: int = MAX_BROADCAS
 
     def split_of(share: int) -> Split:
         scan, marks = (each.where(f"{share_of} = {share}") for each in (located(rows), bitmaps))
-        strategy = "broadcast" if sizes.get(share, 0) <= max_blocks else "merge"
-        joined = scan.join(marks.hint(strategy), list(_BLOCK), "left")
+        if sizes.get(share, 0) <= max_blocks:
+            joined = broadcast_lookup(scan, marks, list(_BLOCK))
+        else:
+            joined = scan.join(marks.hint("merge"), list(_BLOCK), "left")
         return Split(joined, rows.columns, f"{bit} = 1", f"{bit} = 0", "true")
 
     return Shares([split_of(share) for share in range(shares)], expired_rows)

@@ -83,20 +83,30 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
-def shuffled_rows(rows: DataFrame) -> int:
-    """Run a query, and add up the rows that the steps of its plan have shuffled."""
+def _executed_steps(rows: DataFrame) -> Iterator:
     rows.collect()
-    pending, written = [rows._jdf.queryExecution().executedPlan()], 0
+    pending = [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         if node.nodeName() == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
-        elif node.metrics().contains("shuffleRecordsWritten"):
-            written += node.metrics().apply("shuffleRecordsWritten").value()
+        else:
+            yield node
         pending += [node.children().apply(place) for place in range(node.children().size())]
-    return written
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and add up the rows that the steps of its plan have shuffled."""
+    metrics, written = (step.metrics() for step in _executed_steps(rows)), "shuffleRecordsWritten"
+    return sum(each.apply(written).value() for each in metrics if each.contains(written))
+
+
+def broadcast_bytes(rows: DataFrame) -> int:
+    """Run a query, and add up the memory that its broadcasts have taken on the driver."""
+    steps = (step for step in _executed_steps(rows) if step.nodeName() == "BroadcastExchange")
+    return sum(step.metrics().apply("dataSize").value() for step in steps)
 
 
 def data_files(folder: object) -> set[Path]:

@@ -8,12 +8,13 @@ import pytest
 
 from ebbtide import Cascade, Link, Policy, Table
 from ebbtide.operators.batching import Backlog
-from ebbtide.operators.expiry import childless_keys, expire_by_age
+from ebbtide.operators.expiry import cascade_child, childless_keys, expire_by_age
+from ebbtide.operators.frames import local_frame
 from ebbtide.operators.inspection import fits_broadcast
 from ebbtide.operators.positions import divide
 from ebbtide.sources.scratch import pin
 from tests.extracts import CUTOFF
-from tests.support import executed_plan
+from tests.support import bag, broadcast_bytes, executed_plan
 
 SALES, OLD_SALES = 250_000, 200_000
 SALE = Table("sale", "M", date_column="day", unique_keys="sale")
@@ -69,3 +70,28 @@ def test_payloads_go_by_position_once_the_keys_are_too_many_to_broadcast(family,
     (split,), expired_rows = divide(family["item"], lambda rows: cascade.split("item", rows))
     assert expired_rows == OLD_SALES
     assert not re.search("Exchange (hash|range)|_mark", executed_plan(split.retained))
+
+
+def test_the_positions_of_a_small_wave_take_little_memory(family):
+    expired = Backlog(family, POLICY, CUTOFF, size=1000).batches(last=1).split("sale").expired
+    assert 0 < broadcast_bytes(expired) < 2**21
+    assert sorted(expired.select("sale").collect()) == [(key,) for key in range(1250) if key % 5]
+
+
+def test_the_bitmaps_of_a_small_table_take_little_memory(family):
+    cascade = Cascade.by_age(family, POLICY, CUTOFF, pin_keys=True)
+    (split,), _ = divide(family["item"], lambda rows: cascade.split("item", rows))
+    assert 0 < broadcast_bytes(counted := split.retained.selectExpr("count(*)")) < 2**21
+    assert counted.collect() == [(SALES - OLD_SALES,)]
+
+
+def test_wide_keys_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(
+        "ebbtide.operators.broadcasts._hash_of", lambda key: f"(xxhash64({', '.join(key)}) & 1)"
+    )
+    hits, misses = [(1, 2), (1, 2), (3, 4), (5, 6)], [(2, 1), (1, 4), (1, None), (None, None)]
+    rows = local_frame(spark, hits + misses, "shop long, `sale no` long")
+    keys = pin(local_frame(spark, [*hits, (1, None)], rows.schema))
+    split = cascade_child(rows, keys, rows.columns)
+    assert "xxhash64" in executed_plan(split.retained)
+    assert (bag(split.expired), bag(split.retained)) == (bag(hits), bag(misses))
