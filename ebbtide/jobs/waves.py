@@ -6,7 +6,8 @@ published table by table, leaves first, and logged. The next wave is planned on
 tables, so a run that stops keeps all that it has committed, and goes on from there.
 
 A wave that fails before its commit changes nothing. It is tried again in halves, until a single
-batch fails: that one ends the unit, and all batches before it stand.
+batch fails: that one ends the unit, and all batches before it stand. After a second failure the
+fault is taken to last, so the half that must hold it is halved again without being tried whole.
 
 Rows that are appended to the unit's tables while a wave is written are caught up with before the
 commit: the wave is judged anew on the grown tables, and only what has changed is written.
@@ -98,7 +99,7 @@ class UnitRun:
         self._rewriter = Rewriter(attempt.warehouse.store)
         self._done: list[StagedUnit] = []
         self._wave: Wave | None = None
-        self._halfway_points: list[int] = []
+        self._failed: list[Wave] = []
 
     def execute(self) -> list[TableReport]:
         """Finish the waves that earlier attempts have committed, and then do the others."""
@@ -137,7 +138,7 @@ class UnitRun:
                     self._journal.add_error(self._name, self._operation, error, message=message)
                     names = self._whole.policy.names
                     return StagedUnit([TableReport(name, Outcome.FAILED) for name in names])
-                self._halfway_points.append((wave.first + wave.last) // 2)
+                self._failed.append(wave)
                 message = f"{wave} failed, and will be tried in halves: {error}"
                 self._journal.add(self._name, "RETRY", "WARNING", message=message)
 
@@ -173,10 +174,18 @@ class UnitRun:
             done, cleared, final = 0, unit.backlog.cleared_batches(), settings.batches or math.inf
             final = max(min(unit.backlog.batch_count() - cleared, final), 1)
         per_wave = math.ceil(final / (settings.waves or final))
-        ends = final, done + per_wave - done % per_wave, *self._halfway_points
+        ends = final, done + per_wave - done % per_wave, *self._halfway_points(done)
         self._wave = wave = Wave(done + 1, min(end for end in ends if end > done), final, cleared)
         return replace(unit, cascade=unit.backlog.batches(wave.last, wave.first, cleared))
 
+    def _halfway_points(self, done: int) -> list[int]:
+        """The batches at which a wave ends early, while a failing one is sought after ``done``."""
+        if self._failed and self._failed[-1].last <= done:
+            # All that failed last has been committed since, so the fault has passed.
+            self._failed.clear()
+        points = [(wave.first + wave.last) // 2 for wave in self._failed]
+        return [*points, (done + 1 + self._failed[-1].last) // 2] if len(points) > 1 else points
+
     def _needs_sweep(self) -> bool:
         """A unit that has failed has no sweep, nor has one whose totals are in the log already."""
         unit, last = self._whole, self._done[-1]

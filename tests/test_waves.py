@@ -134,6 +134,35 @@ def test_a_failing_batch_loses_only_itself(shop, monkeypatch):
     assert bag(reconcile_runs(shop).select("batches", "verdict")) == {(3, "MATCH"): 2}
 
 
+def test_batches_that_must_hold_a_lasting_fault_are_not_tried_together_again(shop, monkeypatch):
+    tried = []
+
+    def refuse(number, unit):
+        sales = column(unit.cascade.split("sale").expired, "sale")
+        tried.append((min(sales), max(sales)))
+        if 5 in sales:
+            raise OSError("sale 5 is locked")
+
+    after_staging(monkeypatch, refuse)
+    result = run_purge(shop, POLICY, replace(BATCHED, batch_size=1, waves=1))
+
+    assert tried == [(0, 11), (0, 5), (0, 2), (3, 4), (5, 5)]
+    assert result.failed_units == ["M"] and bag(shop.tables["sale"]) == bag(SALES[5:])
+
+
+@pytest.mark.parametrize(("failures", "commits"), [(1, [3, 6]), (2, [2, 3, 6])])
+def test_waves_are_whole_again_once_a_fault_has_passed(shop, monkeypatch, failures, commits):
+    def refuse(number, unit):
+        if number <= failures:
+            raise OSError("the store is busy")
+
+    after_staging(monkeypatch, refuse)
+    run_purge(shop, POLICY, replace(BATCHED, waves=1)).require_success()
+
+    assert [each.batch_number for each in logged(shop, "COMMIT")] == commits
+    assert_purged(shop, shop.source)
+
+
 @pytest.mark.parametrize("limit", ["10m", "-1"], ids=["small", "as-if-large"])
 def test_later_waves_of_clearing_rewrite_only_the_backlog(spark, shop, monkeypatch, limit):
     shop.adopt("item")
