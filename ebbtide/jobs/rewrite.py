Plan and verify the later waves of a purge on its backlog alone

Symptom: purge_with_failed_batch read every table of a unit in full several times for each wave, although after the first wave only the backlog can change.
Evidence: on the large input a wave of four batches still counted 1.4 million rows before it wrote and judged all 0.9 million audit rows for its log; each link check read about 3 million keys.
Fix: later waves are planned on the backlog's folders, each folder is counted once, and the spared rows are shown once to need no parent in the backlog; any orphan found, and any arrival, brings back the check of the whole tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3906 -> 2948 s, shuffle 8.58 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 6.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 277 -> 210 MB; at 6 GB of input CPU 14104 -> 10564 s, shuffle 53.58 -> 34.64 GB, spill 0.19 -> 0.00 GB, read 64.56 -> 41.53 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 3889 -> 3215 s, shuffle 7.45 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.42 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 277 -> 218 MB.

@@ -32,7 +32,7 @@ from ebbtide.operators.expiry import MARK, Lookup, Split, cascade_any
 from ebbtide.operators.payloads import clear_payloads
 from ebbtide.operators.positions import Shares, divide
 from ebbtide.operators.preview import CLEARING_MEASURES, clearing_measures
-from ebbtide.plans.purge_plan import UnitPlan
+from ebbtide.plans.purge_plan import Halves, UnitPlan
 from ebbtide.plans.settings import Action
 from ebbtide.sources.catalog import CatalogStore
 from ebbtide.sources.store import TableStore, Version, part_name
@@ -104,6 +104,18 @@ class Rewriter:
             self._spared = {}
         self._folders, self._drafts = folders, {}
 
+    def halves(self, unit: UnitPlan, bases: Mapping[str, Version]) -> dict[str, Halves]:
+        """The tables of a deletion that can be planned on its backlog alone; otherwise none.
+
+        All must be set apart, since a spared row can hold on to a row of another table. And none
+        may have grown during the wave, since an arrival can make a spared row expire.
+        """
+        is_unchanged = self._folders == {name: base.folders for name, base in bases.items()}
+        are_apart = all(self._spared.get(name) for name in unit.changed)
+        if unit.action is not Action.DELETE or not (is_unchanged and are_apart):
+            return {}
+        return {name: Halves.of(bases[name], self._spared[name]) for name in unit.changed}
+
     def write(self, unit: UnitPlan, base: Version, more_to_come: bool = False) -> Rewrite:
         """Stage a table for the present wave: for the first time, or again to catch up."""
         name, store = base.table, self._store
@@ -157,10 +169,10 @@ def _catch_up(unit: UnitPlan, base: Version, store: TableStore, draft: _Draft) -
     That fails where an old parent has arrived after its children. What the draft retains is then
     purged once more or, if a row that it took may have to stay, the table is written anew.
     """
-    earlier_rows, kept = draft.unit.cascade.tables[base.table], draft.written.version
+    kept = draft.written.version
 
-    def fates(plan: UnitPlan) -> Row:
-        placed = earlier_rows.select("*", *named(_place=_PLACE))
+    def fates(plan: UnitPlan, rows: DataFrame) -> Row:
+        placed = rows.select("*", *named(_place=_PLACE))
         doomed = plan.cascade.split(base.table, placed).expired
         return doomed.selectExpr("count(*)", "bit_xor(_place)").first()
 
@@ -174,7 +186,11 @@ def _catch_up(unit: UnitPlan, base: Version, store: TableStore, draft: _Draft) -
     if _deletes_no_fewer(unit, draft.unit, base.table):
         is_unchanged = unit.affected(base.table, store.read(kept)).isEmpty()
         return with_arrivals(() if is_unchanged else kept.folders)
-    then, now = run_together(store.spark, partial(fates, draft.unit), partial(fates, unit))
+    then, now = run_together(
+        store.spark,
+        partial(fates, draft.unit, draft.unit.cascade.tables[base.table]),
+        partial(fates, unit, draft.unit.tables[base.table]),
+    )
     return with_arrivals() if then == now else write_retained(unit, base, store)
 
 

@@ -6,12 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from functools import partial
-from operator import attrgetter
+from operator import add, attrgetter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.concurrency import run_each, run_together
+from ebbtide.concurrency import Once, run_each, run_together
 from ebbtide.functions.expressions import named
 from ebbtide.functions.values import present_cells
 from ebbtide.jobs.moves import VerificationError
@@ -21,7 +21,7 @@ from ebbtide.operators.integrity import check_written_purge
 from ebbtide.operators.preview import payload_impact, preview
 from ebbtide.operators.self_references import references
 from ebbtide.plans.policy import Link, LinkKind
-from ebbtide.plans.purge_plan import UnitPlan
+from ebbtide.plans.purge_plan import Halves, UnitPlan
 from ebbtide.plans.settings import Action
 from ebbtide.sources.footprint import Footprint, footprints
 from ebbtide.sources.store import TableStore, Version
@@ -138,8 +138,59 @@ class StagedUnit:
         return not self.wave or self.wave.last == self.wave.final
 
 
+class Verifier:
+    """Checks the ``Halves`` of a unit wave after wave. Folders never change, so each only once."""
+
+    def __init__(self, store: TableStore) -> None:
+        self._store = store
+        self._sizes: dict[Sequence[str], Footprint] = {}
+        self._spared_orphans = Once()
+
+    def measure(self, tables: Mapping[str, Halves]) -> dict[str, Footprint]:
+        """The footprint of each table, for which only new halves are counted."""
+        new = {
+            f"{kind} {name}": half
+            for name, halves in tables.items()
+            for kind, half in halves._asdict().items()
+            if half.folders not in self._sizes
+        }
+        counted = footprints({label: self._store.read(half) for label, half in new.items()})
+        self._sizes |= {new[label].folders: size for label, size in counted.items()}
+        return {
+            name: Footprint(*map(add, self._sizes[spared.folders], self._sizes[backlog.folders]))
+            for name, (spared, backlog) in tables.items()
+        }
+
+    def rules_out_orphans(self, unit: UnitPlan, left: Mapping[str, Halves]) -> bool:
+        """Whether each half by itself shows that no row ``left`` by a wave has lost its parent.
+
+        That is so if the spared rows could lose the whole backlog, and the backlog has lost none of
+        its own parents. Orphans that the policy asks for must be counted in the whole tables.
+        """
+        kinds = {link.kind for link in unit.links}
+        if not unit.halves or LinkKind.ANY_REFERRER in kinds:
+            return False
+
+        def spared_orphans() -> dict[Link, int]:
+            spared = {name: self._store.read(each.spared) for name, each in left.items()}
+            return _new_orphans(unit, unit.tables, spared)
+
+        spared_folders = tuple(each.spared.folders for each in left.values())
+        if self._spared_orphans.get(spared_folders, spared_orphans):
+            return False
+        self.measure(left)
+        if not any(self._sizes[each.backlog.folders].row_count for each in left.values()):
+            return True
+        backlog = {name: self._store.read(each.backlog) for name, each in left.items()}
+        return not _new_orphans(unit, unit.cascade.tables, backlog)
+
+
 def stage_unit(
-    unit: UnitPlan, warehouse: Warehouse, dry_run: bool, write: Callable[[str], Rewrite]
+    unit: UnitPlan,
+    warehouse: Warehouse,
+    dry_run: bool,
+    write: Callable[[str], Rewrite],
+    verifier: Verifier,
 ) -> StagedUnit:
     """Carry out the plan for a unit, with a function that stages each of its tables by name."""
     if not unit.cascade.tables:
@@ -149,7 +200,7 @@ def stage_unit(
     else:
         staged, batches, _ = run_together(
             warehouse.spark,
-            lambda: _rewrite(warehouse.store, unit, write),
+            lambda: _rewrite(warehouse.store, unit, write, verifier),
             lambda: _count_batches(warehouse, unit) if unit.backlog and unit.changed else None,
             lambda: _keep_keys(warehouse, unit) if unit.action is Action.DELETE else None,
         )
@@ -217,16 +268,23 @@ def _count(spark: SparkSession, unit: UnitPlan) -> StagedUnit:
     )
 
 
-def _rewrite(store: TableStore, unit: UnitPlan, write: Callable[[str], Rewrite]) -> StagedUnit:
+def _rewrite(
+    store: TableStore, unit: UnitPlan, write: Callable[[str], Rewrite], verifier: Verifier
+) -> StagedUnit:
     spark, tables, clearing = store.spark, unit.cascade.tables, unit.action is Action.CLEAR
     writes, before = run_together(
-        spark, lambda: run_each(spark, write, unit.changed), lambda: footprints(tables)
+        spark,
+        lambda: run_each(spark, write, unit.changed),
+        lambda: verifier.measure(unit.halves) if unit.halves else footprints(tables),
     )
     written = run_each(spark, lambda name: store.read(writes[name].version), writes)
+    left = {name: Halves.of(one.version, one.spared) for name, one in writes.items() if one.spared}
+    undivided = {name: rows for name, rows in written.items() if name not in left}
+    keeps_links = clearing or verifier.rules_out_orphans(unit, left)
     after, dangling = run_together(
         spark,
-        lambda: before | footprints(written),
-        lambda: {} if clearing else _verify_links(unit, written),
+        lambda: before | verifier.measure(left) | footprints(undivided),
+        lambda: {} if keeps_links else _verify_links(unit, written),
     )
 
     reports = []
@@ -268,18 +326,28 @@ def _keep_keys(warehouse: Warehouse, unit: UnitPlan) -> None:
         warehouse.purged_keys.add(*parent, keys())
 
 
-def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Fail if a retained row has lost its parent, except where the policy asks for just that."""
+def _new_orphans(
+    unit: UnitPlan, before: Mapping[str, DataFrame], written: Mapping[str, DataFrame]
+) -> dict[Link, int]:
+    """For each link that has any, the rows whose parent was there ``before`` and is not written."""
     after, checked = {**unit.tables, **written}, unit.links
     for table in filter(attrgetter("self_references"), unit.cascade.policy.tables):
         after[pointers := f"references of {table.name}"] = references(after[table.name], table)
         checked.append(Link(pointers, table.name, "source", table.primary_key))
     links = {(link.child, link.label, link.parent): link for link in checked}
+    found = check_written_purge(before, after, checked).collect() if links else ()
+    return {
+        links[row.child_table, row.child_column, row.parent_table]: row.new_orphans
+        for row in found
+        if row.new_orphans
+    }
+
+
+def _verify_links(unit: UnitPlan, written: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Fail if a retained row has lost its parent, except where the policy asks for just that."""
     dangling = {}
-    for row in check_written_purge(unit.tables, after, checked).collect() if links else ():
-        link = links[row.child_table, row.child_column, row.parent_table]
-        if row.new_orphans and link.kind is not LinkKind.ANY_REFERRER:
-            raise VerificationError(f"{row.new_orphans} rows would lose their parent in {link}")
-        if row.new_orphans:
-            dangling[str(link)] = row.new_orphans
+    for link, orphans in _new_orphans(unit, unit.tables, written).items():
+        if link.kind is not LinkKind.ANY_REFERRER:
+            raise VerificationError(f"{orphans} rows would lose their parent in {link}")
+        dangling[str(link)] = orphans
     return dangling

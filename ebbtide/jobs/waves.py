@@ -3,7 +3,8 @@
 A *wave* is what a unit writes, verifies and commits at once: all of its expired rows or, in a run
 by batches, some whole batches. It is *committed* by storing a record of what it wrote, and then
 published table by table, leaves first, and logged. The next wave is planned on the published
-tables, so a run that stops keeps all that it has committed, and goes on from there.
+tables, so a run that stops keeps all that it has committed, and goes on from there. Once a deletion
+has stored its backlog apart, its waves are planned on that alone.
 
 A wave that fails before its commit changes nothing. It is tried again in halves, until a single
 batch fails: that one ends the unit, and all batches before it stand. After a second failure the
@@ -33,6 +34,7 @@ from ebbtide.jobs.staging import (
     Outcome,
     StagedUnit,
     TableReport,
+    Verifier,
     Wave,
     count_arrivals,
     stage_unit,
@@ -97,6 +99,7 @@ class UnitRun:
         self._operation = log_operation(whole.action, attempt.settings.dry_run)
         self._opened = whole.tables, {name: bases[name] for name in whole.tables}
         self._rewriter = Rewriter(attempt.warehouse.store)
+        self._verifier = Verifier(attempt.warehouse.store)
         self._done: list[StagedUnit] = []
         self._wave: Wave | None = None
         self._failed: list[Wave] = []
@@ -152,7 +155,7 @@ class UnitRun:
             if not (unit := plan(tables, bases)):
                 return StagedUnit([], seconds=time.monotonic() - started)
             write = partial(self._write, unit, bases, is_first=not catch_ups)
-            staged = stage_unit(unit, warehouse, dry_run, write)
+            staged = stage_unit(unit, warehouse, dry_run, write, self._verifier)
             has_grown = staged.versions and any(map(warehouse.store.arrivals, bases.values()))
             if not has_grown or catch_ups == MAX_CATCH_UPS:
                 break
@@ -163,9 +166,12 @@ class UnitRun:
             warehouse.store.require_publishable(version)
         return replace(staged, wave=self._wave, seconds=time.monotonic() - started)
 
-    def _plan(self, tables: Tables, _: Bases) -> UnitPlan:
-        settings = self._settings
-        unit = plan_unit(self._name, tables, self._attempt.policy, settings, not settings.dry_run)
+    def _plan(self, tables: Tables, bases: Bases) -> UnitPlan:
+        settings, store = self._settings, self._warehouse.store
+        halves = self._rewriter.halves(self._whole, bases)
+        judged = {**tables, **{name: store.read(each.backlog) for name, each in halves.items()}}
+        unit = plan_unit(self._name, judged, self._attempt.policy, settings, not settings.dry_run)
+        unit = replace(unit, tables={name: tables[name] for name in unit.tables}, halves=halves)
         if not (unit.backlog and unit.changed) or settings.dry_run:
             return unit
         if self._done:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,18 @@ from ebbtide.operators.late_children import LateChildren
 from ebbtide.operators.payloads import clear_payloads, uncleared
 from ebbtide.plans.policy import Link, Policy, PolicyError
 from ebbtide.plans.settings import Action, PurgeSettings
+from ebbtide.sources.store import Version
+
+
+class Halves(NamedTuple):
+    """A table whose ``backlog`` is stored apart from the rows that have not expired."""
+
+    spared: Version
+    backlog: Version
+
+    @classmethod
+    def of(cls, version: Version, spared: Sequence[str]) -> Halves:
+        return cls(replace(version, folders=tuple(spared)), version.without(spared))
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +42,7 @@ class UnitPlan:
             of it, and its marks are their numbers.
         archives: whether deleted rows go into cold storage.
         absent_columns: the optional columns that its tables lack.
+        halves: its tables as an earlier wave has left them, if the cascade reads just the backlog.
     """
 
     name: str
@@ -40,6 +54,7 @@ class UnitPlan:
     backlog: Backlog | None = None
     archives: bool = False
     absent_columns: Sequence[str] = ()
+    halves: Mapping[str, Halves] = field(default_factory=dict)
 
     @property
     def missing(self) -> list[str]:

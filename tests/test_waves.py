@@ -9,7 +9,7 @@ from threading import Event
 import pytest
 
 from ebbtide import Link, Policy, PurgeSettings, Table, Warehouse, plan_purge, run_purge
-from ebbtide.jobs import rewrite, waves
+from ebbtide.jobs import rewrite, staging, waves
 from ebbtide.jobs.layout import cluster_for_purge
 from ebbtide.jobs.purge import reconcile_runs, resume_purge, unfinished_purges
 from ebbtide.operators.frames import local_frame
@@ -88,6 +88,65 @@ def test_each_wave_is_published_and_logged_before_the_next_is_written(shop, monk
         assert shop.store.read(replace(first, folders=tuple(carried))).count() == young
 
 
+def test_later_waves_judge_count_and_verify_only_the_backlog(shop, monkeypatch):
+    def counting(tables, count=staging.footprints):
+        sizes = count(tables)
+        counted.extend(size.row_count for size in sizes.values())
+        return sizes
+
+    def checking(before, after, links, check=staging.check_written_purge):
+        checked.append(after["item"].count())
+        return check(before, after, links)
+
+    judged, counted, checked = [], [], []
+    monkeypatch.setattr(staging, "footprints", counting)
+    monkeypatch.setattr(staging, "check_written_purge", checking)
+    after_staging(monkeypatch, lambda _, unit: judged.append(unit.cascade.tables["item"].count()))
+    run_purge(shop, POLICY, BATCHED).require_success()
+
+    assert judged == [42, 16, 8]
+    # The tables at the start, all that the first wave leaves, and the backlog after the second.
+    assert sum(counted) == 62 + 50 + 12
+    # All items that the first wave leaves, the spared ones, and the backlog after the second.
+    assert checked == [34, 18, 8]
+
+
+def test_a_later_wave_does_not_take_a_parent_from_a_spared_row(shop):
+    guard = Link("item", "sale", "resold", "sale", kind="check_only")
+    shop.source["item"] = shop.source["item"].selectExpr("*", "IF(sale = 15, 9L, NULL) AS resold")
+    policy = replace(POLICY, links=[*POLICY.links, guard])
+    assert run_purge(shop, policy, replace(BATCHED, batch_size=4)).failed_units == ["M"]
+
+    assert bag(shop.tables["sale"]) == bag(SALES[8:])
+    (error,) = shop.log.read().where("status = 'ERROR'").collect()
+    assert "2 rows would lose their parent" in error.error_message
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["small", "as-if-large"])
+def test_waves_over_null_and_repeated_keys_and_shared_rows(spark, shop, limit):
+    shared = Link("item", "file", "file", kind="last_referrer")
+    policy = replace(
+        POLICY, tables=[*POLICY.tables, Table("file", "M")], links=[*POLICY.links, shared]
+    )
+    # Sale 1 straddles two waves, sale 3 has a young namesake, and a young item holds on to file 2.
+    sales = [*((key, OLD) for key in [None, 1, 1, 2, 3, 4]), (3, NEW), (5, NEW), (6, None)]
+    items = [(1, None, 1), (2, "", 2), (2, "", 2), (3, "a", 1), (4, "b", None), (5, "c", 2)]
+    shop.source["sale"] = local_frame(spark, sales, SCHEMAS["sale"])
+    items.append((None, "d", 3))
+    shop.source["item"] = local_frame(spark, items, f"{SCHEMAS['item']}, file long")
+    shop.source["file"] = local_frame(spark, zip([1, 2, 3, 4, None]), "file long")
+    shop.adopt("item")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        run_purge(shop, policy, BATCHED).require_success()
+
+    assert_purged(shop, shop.source, policy)
+    batches = shop.log.read().where("operation = 'DELETE' AND batch_number IS NOT NULL")
+    taken = {"sale": {1: 2, 2: 2, 3: 2}, "item": {1: 1, 2: 2, 3: 2}, "file": {3: 1}}
+    assert bag(batches.select("table_name", "batch_number", "rows_affected")) == bag(
+        (policy.qualified(name), *batch) for name in taken for batch in taken[name].items()
+    )
+
+
 def test_a_unit_is_published_while_another_is_still_being_written(shop, monkeypatch):
     shop.source["visit"], published = shop.source["sale"], Event()
     policy = Policy([*POLICY.tables, Table("visit", "V", date_column="day")], POLICY.links)
