Find the rows of a wave once, for its log, its check and its write

Symptom: the batched purge in reconcile_own_runs joined each table to the same keys for the batch log, again for the expected total or the row positions, and again to set the backlog apart.
Evidence: on the large input the first wave sent the keys of payment_audit through joins in four jobs, which shuffled 8, 19, 54 and 63 MB.
Fix: the batches are counted first; their totals are what the written tables are verified against, their positions drive the write, and the later waves' rows are the backlog's positions less those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3022 -> 2325 s, shuffle 7.19 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 4.65 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 277 -> 210 MB; at 6 GB of input CPU 9551 -> 7009 s, shuffle 44.33 -> 30.18 GB, spill 0.19 -> 0.00 GB, read 35.12 -> 27.18 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 2850 -> 2370 s, shuffle 6.84 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 277 -> 218 MB.

@@ -9,21 +9,24 @@ from functools import partial
 from operator import add, attrgetter
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ebbtide.concurrency import Once, run_each, run_together
-from ebbtide.functions.expressions import named
+from ebbtide.functions.expressions import named, text, total
 from ebbtide.functions.values import present_cells
 from ebbtide.jobs.moves import VerificationError
-from ebbtide.jobs.rewrite import Rewrite, summed_clearings
+from ebbtide.jobs.rewrite import Rewrite, Taken, summed_clearings
 from ebbtide.operators.frames import stack_tables, sum_by_table
 from ebbtide.operators.integrity import check_written_purge
+from ebbtide.operators.positions import POSITION, located, needs_positions
 from ebbtide.operators.preview import payload_impact, preview
 from ebbtide.operators.self_references import references
 from ebbtide.plans.policy import Link, LinkKind
 from ebbtide.plans.purge_plan import Halves, UnitPlan
 from ebbtide.plans.settings import Action
+from ebbtide.sources.catalog import CatalogStore
 from ebbtide.sources.footprint import Footprint, footprints
+from ebbtide.sources.scratch import pin
 from ebbtide.sources.store import TableStore, Version
 from ebbtide.sources.warehouse import Warehouse
 
@@ -189,7 +192,7 @@ def stage_unit(
     unit: UnitPlan,
     warehouse: Warehouse,
     dry_run: bool,
-    write: Callable[[str], Rewrite],
+    write: Callable[[str, Taken | None], Rewrite],
     verifier: Verifier,
 ) -> StagedUnit:
     """Carry out the plan for a unit, with a function that stages each of its tables by name."""
@@ -198,10 +201,11 @@ def stage_unit(
     elif dry_run:
         staged = _count(warehouse.spark, unit)
     else:
-        staged, batches, _ = run_together(
+        store, is_batched = warehouse.store, unit.backlog and unit.changed
+        batches, taken = _count_batches(warehouse, unit) if is_batched else (None, {})
+        staged, _ = run_together(
             warehouse.spark,
-            lambda: _rewrite(warehouse.store, unit, write, verifier),
-            lambda: _count_batches(warehouse, unit) if unit.backlog and unit.changed else None,
+            lambda: _rewrite(store, unit, lambda name: write(name, taken.get(name)), verifier),
             lambda: _keep_keys(warehouse, unit) if unit.action is Action.DELETE else None,
         )
         staged = replace(staged, batches=batches)
@@ -301,18 +305,42 @@ def _rewrite(
     return StagedUnit(reports, {each.table: each for each in versions if each}, dangling)
 
 
-def _count_batches(warehouse: Warehouse, unit: UnitPlan) -> str:
-    """Store the rows or cells that each batch takes from each table, and return where."""
-    counted = {}
+def _count_batches(warehouse: Warehouse, unit: UnitPlan) -> tuple[str, dict[str, Taken]]:
+    """Store the rows or cells that each batch takes from each table, and return where.
+
+    For a deletion, what goes from each table is returned too, so that it need not be found again.
+    """
+    clearing = unit.action is Action.CLEAR
+    # Catalog tables are searched through their access paths instead.
+    placed = [] if clearing or isinstance(warehouse.store, CatalogStore) else unit.changed
+    positions = run_each(warehouse.spark, partial(_pin_positions, unit), placed)
+    counted, totals = {}, {}
     for name in unit.changed:
-        split, clearing = unit.cascade.split(name), unit.action is Action.CLEAR
-        amount = present_cells(unit.payloads(name)) if clearing else "1L"
-        taken = named(batch_number=split.mark, amount=amount)
-        counted[unit.policy.qualified(name)] = split.rows.where(split.is_expired).select(*taken)
+        table = unit.policy.qualified(name)
+        totals[name] = total("rows_affected", where=f"table_name = {text(table)}")
+        if positions.get(name):
+            counted[table] = positions[name].selectExpr("batch_number", "1L AS amount")
+        else:
+            split = unit.cascade.split(name)
+            amount = present_cells(unit.payloads(name)) if clearing else "1L"
+            taken = named(batch_number=split.mark, amount=amount)
+            counted[table] = split.rows.where(split.is_expired).select(*taken)
     batches = stack_tables(counted).groupBy("table_name", "batch_number")
+    counts, seen = batches.agg(*named(rows_affected="sum(amount)")), Observation()
     folder = (warehouse.records / "batches").fresh_folder()
-    batches.agg(*named(rows_affected="sum(amount)")).write.parquet(folder.uri)
-    return folder.uri
+    counts.observe(seen, *named(**totals)).write.parquet(folder.uri)
+    deleted = [] if clearing else unit.changed
+    return folder.uri, {name: Taken(seen.get.get(name, 0), positions.get(name)) for name in deleted}
+
+
+def _pin_positions(unit: UnitPlan, name: str) -> DataFrame | None:
+    """The position and batch of each row that goes, if the table is to be divided by position."""
+    rows = unit.cascade.tables[name]
+    if not needs_positions(rows, unit.cascade.split(name), bool(unit.payloads(name))):
+        return None
+    split = unit.cascade.split(name, located(rows))
+    going = split.rows.where(split.is_expired)
+    return pin(going.select(*POSITION, *named(batch_number=split.mark)))
 
 
 def _keep_keys(warehouse: Warehouse, unit: UnitPlan) -> None:

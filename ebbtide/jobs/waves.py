@@ -28,7 +28,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from ebbtide.jobs.rewrite import Rewrite, Rewriter
+from ebbtide.jobs.rewrite import Rewrite, Rewriter, Taken
 from ebbtide.jobs.staging import (
     BATCH_SCHEMA,
     Outcome,
@@ -236,9 +236,11 @@ class UnitRun:
         parents = purged_parents(unit.cascade, left, self._warehouse.purged_keys)
         return replace(unit, cascade=LateChildren(unit.cascade, parents)) if parents else None
 
-    def _write(self, unit: UnitPlan, bases: Bases, name: str, is_first: bool) -> Rewrite:
+    def _write(
+        self, unit: UnitPlan, bases: Bases, name: str, taken: Taken | None, is_first: bool
+    ) -> Rewrite:
         more_to_come = bool(self._wave) and self._wave.last < self._wave.final
-        written = self._rewriter.write(unit, bases[name], more_to_come)
+        written = self._rewriter.write(unit, bases[name], more_to_come, taken)
         if is_first:
             self._journal.add(
                 self._name,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,15 @@ _BLOCK = {
 }
 _OFFSET = f"INT(_metadata.row_index % {BLOCK_ROWS})"
 POSITION = (*_BLOCK, "_offset")
+_WORDS = [
+    f"bit_or(IF(_offset DIV 64 = {word}, shiftleft(1L, _offset % 64), 0L))"
+    for word in range(WORDS_PER_BLOCK)
+]
+
+
+@dataclass(frozen=True, kw_only=True)
+class _PlacedSplit(Split):
+    bitmaps: DataFrame
 
 
 class Shares(NamedTuple):
@@ -43,6 +53,11 @@ class Shares(NamedTuple):
     splits: list[Split]
     expired_rows: int | None = None
 
+    @property
+    def bitmaps(self) -> DataFrame | None:
+        """The expired positions of all shares, if the table was divided by position."""
+        return next((one.bitmaps for one in self.splits if isinstance(one, _PlacedSplit)), None)
+
     def rows(self, choose: Callable[[Split], DataFrame]) -> DataFrame:
         """The chosen rows of all shares. Several are written in turn, to hold one broadcast."""
         chosen = list(map(choose, self.splits))
@@ -67,12 +82,24 @@ def split_at(rows: DataFrame, expired: DataFrame, max_blocks: int = MAX_BROADCAS
     Files are dealt out by hash, so shares are planned at half the limit. One that exceeds it all
     the same, because of a single huge file, is joined without a broadcast.
     """
-    words = (
-        f"bit_or(IF(_offset DIV 64 = {word}, shiftleft(1L, _offset % 64), 0L))"
-        for word in range(WORDS_PER_BLOCK)
-    )
-    bitmaps = pin(expired.groupBy(*_BLOCK).agg(*named(_words=f"array({', '.join(words)})")))
+    return _split_by_bitmaps(rows, pin(_bitmaps_of(expired, _WORDS)), max_blocks)
+
+
+def split_sparing(rows: DataFrame, bitmaps: DataFrame, spared: DataFrame) -> Shares:
+    """Divide a table by its ``Shares.bitmaps``, but retain the rows at each ``spared`` position."""
+    both = bitmaps.unionByName(spared.select(*POSITION), allowMissingColumns=True)
+    words = [f"bit_or(_words[{place}]) & ~{word}" for place, word in enumerate(_WORDS)]
+    fewer = _bitmaps_of(both, words).where("exists(_words, word -> word <> 0)")
+    return _split_by_bitmaps(rows, pin(fewer))
+
 
+def _bitmaps_of(placed: DataFrame, words: list[str]) -> DataFrame:
+    return placed.groupBy(*_BLOCK).agg(*named(_words=f"array({', '.join(words)})"))
+
+
+def _split_by_bitmaps(
+    rows: DataFrame, bitmaps: DataFrame, max_blocks: int = MAX_BROADCAST_BLOCKS
+) -> Shares:
     bits = "aggregate(_words, 0, (bits, word) -> bits + bit_count(word))"
     blocks, expired_rows = bitmaps.selectExpr("count(*)", total(bits)).first()
     shares = 1 if blocks <= max_blocks else math.ceil(2 * blocks / max_blocks)
@@ -86,15 +113,20 @@ def split_at(rows: DataFrame, expired: DataFrame, max_blocks: int = MAX_BROADCAS
             joined = broadcast_lookup(scan, marks, list(_BLOCK))
         else:
             joined = scan.join(marks.hint("merge"), list(_BLOCK), "left")
-        return Split(joined, rows.columns, f"{bit} = 1", f"{bit} = 0", "true")
+        is_expired, is_retained = f"{bit} = 1", f"{bit} = 0"
+        return _PlacedSplit(joined, rows.columns, is_expired, is_retained, "true", bitmaps=bitmaps)
 
     return Shares([split_of(share) for share in range(shares)], expired_rows)
 
 
+def needs_positions(rows: DataFrame, joined: Split, is_wide: bool) -> bool:
+    """Whether a split by joins would shuffle a wide table that can be divided by position."""
+    return is_wide and not all(map(is_light, joined.key_sets)) and has_positions(rows)
+
+
 def divide(rows: DataFrame, rule: Rule, is_wide: bool = True) -> Shares:
     """Apply a rule by joins, or by position where those would shuffle a wide table."""
     joined = rule(rows)
-    would_shuffle = not all(map(is_light, joined.key_sets))
-    if would_shuffle and is_wide and has_positions(rows):
+    if needs_positions(rows, joined, is_wide):
         return split_by_position(rows, rule)
     return Shares([joined])

@@ -14,7 +14,7 @@ from ebbtide.operators.expiry import cascade_child
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import has_positions
 from ebbtide.operators.payloads import clear_payload_by_keys
-from ebbtide.operators.positions import split_by_position
+from ebbtide.operators.positions import located, split_by_position, split_sparing
 from tests.support import assert_same_rows, executed_plan, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -64,6 +64,16 @@ def test_a_file_too_large_for_a_broadcast_is_still_divided(spark, wide, rule):
     assert_same_rows(retained, rule(one_file).retained)
 
 
+def test_spared_positions_are_retained_whether_they_had_expired_or_not(wide, rule):
+    expired, spared = "key % 3 = 0 AND half = 0", "key % 5 = 0 OR key IS NULL"
+    bitmaps = split_by_position(wide.where("half = 0"), rule).bitmaps
+    (split,), count = split_sparing(wide, bitmaps, located(wide).where(spared))
+    is_expired = f"({expired} AND NOT ({spared}))"
+    assert count == wide.where(is_expired).count() > 0
+    assert_same_rows(split.expired, wide.where(is_expired))
+    assert_same_rows(split.retained, wide.where(f"{is_expired} IS NOT TRUE"))
+
+
 @pytest.mark.parametrize("mode", ["FULL", "CLOB_ONLY"])
 def test_a_purge_turns_to_positions_when_keys_are_too_many(spark, warehouse, monkeypatch, mode):
     settings, by_position = PurgeSettings(date(2025, 7, 1), mode=mode), []
