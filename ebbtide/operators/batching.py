@@ -74,7 +74,7 @@ def _from_counted(backlog: Cascade, choose: Callable[[str, DataFrame], Split]) -
         rules[name] = partial(choose, name)
         if link := _counted_link(backlog.policy, root):
             rules[root.name] = partial(with_last_child, link)
-    return Cascade(backlog.tables, backlog.policy, rules, pin_keys=True)
+    return backlog.from_roots(rules, pin_keys=True)
 
 
 def _marked(backlog: Cascade, positions: Callable[[str], DataFrame]) -> Cascade:

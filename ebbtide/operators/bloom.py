@@ -110,9 +110,13 @@ class BloomFilter:
 
 
 def screen_for(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], hot: DataFrame | None = None
+    rows: DataFrame,
+    keys: DataFrame,
+    key: Sequence[str],
+    hot: DataFrame | None = None,
+    rate: float = SAMPLE_SHARE,
 ) -> BloomFilter | None:
-    """A filter of ``keys``, if a sample shows that it would turn most of the ``rows`` away.
+    """A filter of ``keys``, if a sample at this ``rate`` shows that it turns most ``rows`` away.
 
     None is built where too many sampled rows hold one of the keys, as those would pass any filter.
     Nor is there one for types whose equal values may hash differently, such as collated text.
@@ -121,7 +125,7 @@ def screen_for(
     is_exact = all(kind in _HASHED_AS_COMPARED or isinstance(kind, T.DecimalType) for kind in kinds)
     if not is_exact or kinds != _hashed_types(keys, key):
         return None
-    sampled = rows.selectExpr(*map(quoted, key)).sample(SAMPLE_SHARE, seed=0)
+    sampled = rows.selectExpr(*map(quoted, key)).sample(rate, seed=0)
     drawn = sampled.orderBy(F.rand(1)).limit(MAX_SAMPLE_ROWS).toArrow()
     if len(drawn) < MIN_SAMPLE_ROWS:
         return None

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ebbtide.concurrency import Once
 from ebbtide.functions.expressions import named, quoted
 from ebbtide.operators.expiry import (
+    KeySample,
     Lookup,
     Rule,
     Split,
@@ -21,8 +22,9 @@ from ebbtide.operators.expiry import (
     spare_childless,
     would_shuffle,
 )
-from ebbtide.operators.inspection import fits_broadcast
+from ebbtide.operators.inspection import fits_broadcast, is_stored
 from ebbtide.operators.self_references import closure, with_dependents
+from ebbtide.operators.skew import HOT_KEY_SAMPLE, hot_keys
 from ebbtide.plans.policy import Link, LinkKind, Policy, PolicyError, Table
 from ebbtide.sources.scratch import pin
 
@@ -51,7 +53,7 @@ class Cascade:
         self._roots = {policy.table(name).name: rule for name, rule in roots.items()}
         self._key_rules: dict[str, Rule] = {}
         self._pin_keys = pin_keys
-        self._key_sets, self._prepared = Once(), Once()
+        self._key_sets, self._prepared, self._samples = Once(), Once(), Once()
 
     @classmethod
     def by_age(
@@ -72,6 +74,12 @@ class Cascade:
             cascade._roots[root.name] = rule
         return cascade
 
+    def from_roots(self, roots: Mapping[str, Rule], pin_keys: bool = False) -> Cascade:
+        """The cascade through the same tables from other roots. The two share their samples."""
+        other = Cascade(self.tables, self.policy, roots, pin_keys)
+        other._samples = self._samples
+        return other
+
     def split(self, name: str, rows: DataFrame | None = None) -> Split:
         """Divide a table, or other ``rows`` of its kind, such as a sample or new arrivals."""
         rows = self.tables[name] if rows is None else rows
@@ -129,8 +137,21 @@ class Cascade:
         """Prepare the join of ``rows`` to a key set. The table is sampled once, if at all."""
         if not would_shuffle(rows, keys, on := link.target_columns):
             return Lookup(keys, on)
-        prepare = partial(shuffling_lookup, self.tables[link.target], keys, on)
-        return self._prepared.get((link, keys), prepare)
+        table = self.tables[link.target]
+        sample = self._samples.get(link, partial(self._sample, link)) if is_stored(table) else None
+        return self._prepared.get((link, keys), partial(shuffling_lookup, table, keys, on, sample))
+
+    def _sample(self, link: Link) -> KeySample:
+        """Sample the target of a link. One scan of the table serves all links into it."""
+        links = *self.policy.links_into(link.target), link
+        columns = {column.lower(): quoted(column) for one in links for column in one.target_columns}
+
+        def draw() -> DataFrame:
+            keys = self.tables[link.target].selectExpr(*columns.values())
+            return pin(keys.sample(HOT_KEY_SAMPLE, seed=0))
+
+        stored = self._samples.get((link.target, *columns), draw)
+        return KeySample(hot_keys(stored, link.target_columns, rate=1.0), stored, rate=1.0)
 
     def keys(self, link: Link) -> DataFrame:
         """The key set through which rows at the link's target expire."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.expressions import all_present, named, quoted
 from ebbtide.functions.times import timestamp
 from ebbtide.functions.values import type_of
-from ebbtide.operators.bloom import BloomFilter, screen_for
+from ebbtide.operators.bloom import SAMPLE_SHARE, BloomFilter, screen_for
 from ebbtide.operators.broadcasts import broadcast_lookup
 from ebbtide.operators.frames import stack
 from ebbtide.operators.inspection import fits_broadcast, is_bucketed_by, is_light, is_stored
@@ -179,10 +179,21 @@ def would_shuffle(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> bool:
     return not (fits_broadcast(rows) or is_light(keys) or is_bucketed_by(rows, on))
 
 
-def shuffling_lookup(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> Lookup:
+class KeySample(NamedTuple):
+    """A table's ``hot_keys``, and ``rows`` that give a sample of its keys when drawn at a rate."""
+
+    hot: DataFrame
+    rows: DataFrame
+    rate: float
+
+
+def shuffling_lookup(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], sample: KeySample | None = None
+) -> Lookup:
     """Prepare a join that ``would_shuffle``, so that it moves few rows and spreads them evenly."""
-    hot, can_screen = hot_keys(rows, on), is_stored(rows) and is_stored(keys)
-    screen = screen_for(rows, keys.toDF(*on, MARK), on, hot) if can_screen else None
+    hot, population, rate = sample or KeySample(hot_keys(rows, on), rows, SAMPLE_SHARE)
+    can_screen = is_stored(rows) and is_stored(keys)
+    screen = screen_for(population, keys.toDF(*on, MARK), on, hot, rate) if can_screen else None
     return Lookup(keys, on, hot, screen)
 
 

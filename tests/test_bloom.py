@@ -8,6 +8,7 @@ import pytest
 
 from ebbtide import Cascade, Link, Policy, Table
 from ebbtide.operators import bloom
+from ebbtide.operators.batching import Backlog
 from ebbtide.operators.bloom import BloomFilter, screen_for
 from ebbtide.operators.expiry import cascade_child
 from ebbtide.sources.scratch import pin
@@ -45,6 +46,24 @@ def test_with_few_rows_expired_under_a_tenth_of_a_child_is_shuffled(family):
     assert bag(split.retained) == bag(family["item"].where(f"({is_old}) IS NOT TRUE"))
 
 
+def test_one_sample_of_a_table_serves_all_its_links_and_batches(family, monkeypatch):
+    def watched(rows, *arguments, sample=type(family["item"]).sample, **options):
+        sampled.append(set(rows.inputFiles()))
+        return sample(rows, *arguments, **options)
+
+    sampled, backlog = [], Backlog(family, POLICY, date(2025, 1, 1), size=100)
+    monkeypatch.setattr(type(family["item"]), "sample", watched)
+    splits = [each.split("item") for each in (backlog.cascade, backlog.batches(last=5))]
+    assert sampled.count(set(family["item"].inputFiles())) == 1
+
+    is_old = " OR ".join(f"({key} % 50 = 0 AND {key} < 25000)" for key in ("sale", "resold"))
+    for split in splits:
+        assert bag(split.retained) == bag(family["item"].where(f"({is_old}) IS NOT TRUE"))
+    link, whole = POLICY.links[0], backlog.cascade
+    lookup = whole.lookup(link, family["item"], whole.keys(link))
+    assert lookup.screen and bag(lookup.hot.select("sale")) == {(1,): 1}
+
+
 def test_a_filter_passes_every_key_and_few_others_even_when_full(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 50)
     rows, key = spark.range(20_000).selectExpr("id", "md5(STRING(id)) AS code"), ["id", "code"]
